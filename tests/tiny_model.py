@@ -1,0 +1,70 @@
+"""A made-up ONNX sentiment model that adds up word weights, for exercising ``OnnxClassifier``.
+
+The file is written by hand in the protobuf wire format, so that the ``onnx`` package is not needed.
+"""
+
+import json
+from collections.abc import Mapping
+from pathlib import Path
+
+import numpy as np
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
+
+_FLOAT, _INT64 = 1, 7
+
+
+def _varint(number: int) -> bytes:
+    return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + _varint(number >> 7)
+
+
+def _message(*fields: tuple[int, int | str | bytes]) -> bytes:
+    encoded = b""
+    for number, value in fields:
+        if isinstance(value, int):
+            encoded += _varint(number << 3) + _varint(value)
+        else:
+            data = value.encode() if isinstance(value, str) else value
+            encoded += _varint(number << 3 | 2) + _varint(len(data)) + data
+    return encoded
+
+
+def _port(name: str, element_type: int, *dimensions: str) -> bytes:
+    shape = _message(*((1, _message((2, dimension))) for dimension in dimensions))
+    return _message((1, name), (2, _message((1, _message((1, element_type), (2, shape))))))
+
+
+def _constant(name: str, element_type: int, values: np.ndarray) -> bytes:
+    shape = ((1, size) for size in values.shape)
+    return _message(*shape, (2, element_type), (8, name), (9, values.tobytes()))
+
+
+def _node(operation: str, inputs: list[str], output: str) -> bytes:
+    return _message(*((1, name) for name in inputs), (2, output), (4, operation))
+
+
+def write_tiny_model(folder: Path, weights: Mapping[str, int]) -> str:
+    """Write a model whose label is the sign of the words' total weight, and return its folder."""
+    folder.mkdir(parents=True)
+    vocabulary = {word: number for number, word in enumerate(["[UNK]", *weights])}
+    tokenizer = Tokenizer(models.WordLevel(vocabulary, unk_token="[UNK]"))
+    tokenizer.normalizer = normalizers.Lowercase()
+    tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex("[^a-z]+"), "removed")
+    tokenizer.save(str(folder / "tokenizer.json"))
+
+    labels = {"id2label": {"0": "Neutral", "1": "Positive", "2": "Negative"}}
+    (folder / "config.json").write_text(json.dumps(labels))
+
+    votes = np.array([[0, weight, -weight] for weight in [0, *weights.values()]], np.float32)
+    graph = _message(
+        (1, _node("Gather", ["votes", "input_ids"], "word_votes")),
+        (1, _node("ReduceSum", ["word_votes", "axes"], "summed")),
+        (1, _node("Squeeze", ["summed", "axes"], "logits")),
+        (2, "word_weights"),
+        (5, _constant("votes", _FLOAT, votes)),
+        (5, _constant("axes", _INT64, np.array([1], np.int64))),
+        (11, _port("input_ids", _INT64, "texts", "tokens")),
+        (11, _port("attention_mask", _INT64, "texts", "tokens")),
+        (12, _port("logits", _FLOAT, "texts", "labels")),
+    )
+    (folder / "model.onnx").write_bytes(_message((1, 8), (7, graph), (8, _message((2, 13)))))
+    return str(folder)

@@ -1,0 +1,84 @@
+"""Scoring news with a pretrained language model that was exported to ONNX.
+
+This needs the packages ``onnxruntime`` and ``tokenizers`` on the executors.
+"""
+
+import json
+from functools import cached_property
+from pathlib import Path
+
+import numpy as np
+
+from tickloom.operators.sentiment import DEFAULT_BATCH_SIZE
+
+
+class OnnxClassifier:
+    """A sequence classifier that each task loads once, on first use.
+
+    A text longer than the model's ``max_tokens`` is cut into as many windows as it takes, and
+    their logits are averaged by length, so the end of a long article counts as much as its start.
+
+    Args:
+        model_dir: a folder with ``model.onnx``, ``tokenizer.json`` and a ``config.json`` that has
+            ``id2label``. Executors must see it at this path, for instance through ``--archives``.
+        max_tokens: the longest input that the model takes.
+        batch_size: texts per call, and windows per run of the model.
+    """
+
+    def __init__(
+        self, model_dir: str, max_tokens: int = 512, batch_size: int = DEFAULT_BATCH_SIZE
+    ) -> None:
+        self.model_dir = Path(model_dir)
+        self.max_tokens = max_tokens
+        self.batch_size = batch_size
+
+    def __reduce__(self):
+        return type(self), (str(self.model_dir), self.max_tokens, self.batch_size)
+
+    def __call__(self, texts: list[str]) -> list[str]:
+        windows = [
+            (owner, window)
+            for owner, first in enumerate(self._tokenizer.encode_batch_fast(texts))
+            for window in (first, *first.overflowing)
+        ]
+        totals = np.zeros((len(texts), len(self._labels)))
+        for start in range(0, len(windows), self.batch_size):
+            owners, encodings = zip(*windows[start : start + self.batch_size], strict=True)
+            lengths = np.array([len(encoding) for encoding in encodings])
+            logits = self._logits(encodings, lengths)
+            np.add.at(totals, list(owners), logits * np.maximum(lengths, 1)[:, None])
+        return [self._labels[str(best)] for best in totals.argmax(axis=1)]
+
+    def _logits(self, encodings, lengths: np.ndarray) -> np.ndarray:
+        mask = np.arange(max(lengths.max(), 1)) < lengths[:, None]
+        token_ids = np.zeros(mask.shape, np.int64)
+        token_ids[mask] = [token for encoding in encodings for token in encoding.ids]
+        inputs = {
+            "input_ids": token_ids,
+            "attention_mask": mask.astype(np.int64),
+            "token_type_ids": np.zeros_like(token_ids),
+        }
+        wanted = {port.name: inputs[port.name] for port in self._session.get_inputs()}
+        return self._session.run(None, wanted)[0]
+
+    @cached_property
+    def _labels(self) -> dict[str, str]:
+        return json.loads((self.model_dir / "config.json").read_text("utf-8"))["id2label"]
+
+    @cached_property
+    def _tokenizer(self):
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(str(self.model_dir / "tokenizer.json"))
+        tokenizer.no_padding()
+        tokenizer.enable_truncation(self.max_tokens)
+        return tokenizer
+
+    @cached_property
+    def _session(self):
+        import onnxruntime
+
+        # Spark already runs one task per core.
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        return onnxruntime.InferenceSession(self.model_dir / "model.onnx", options)
