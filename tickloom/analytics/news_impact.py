@@ -20,9 +20,9 @@ def next_session_sentiment(bars: DataFrame, scored: DataFrame) -> DataFrame:
     It is an as-of join. Articles are first added up by the close that follows them, which bounds a
     ticker's rows by the calendar; a bar then gets what has accumulated since the bar before it.
     """
-    session = first_close_date(F.col("published_utc"))
+    session = first_close_date(F.col("published_utc")).alias("date")
     by_close = (
-        scored.select("ticker", "sentiment_score", F.col("date").alias("day"), session.alias("date"))
+        scored.select("ticker", "sentiment_score", F.col("date").alias("day"), session)
         .groupBy(*DAY_KEY)
         .agg(
             F.sum("sentiment_score").alias("sent_sum"),

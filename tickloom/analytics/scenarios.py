@@ -26,9 +26,16 @@ from tickloom.operators.ledger import (
     value_accounts,
 )
 from tickloom.operators.metrics import METRICS, performance_metrics
-from tickloom.operators.portfolio import size_positions, with_volatility
+from tickloom.operators.portfolio import size_positions
+from tickloom.operators.rolling import rolling_zscore
 from tickloom.operators.sentiment import daily_sentiment
-from tickloom.operators.signals import alpha_signals, with_blend, with_signals
+from tickloom.operators.signals import (
+    alpha_signals,
+    with_blend,
+    with_regime,
+    with_signals,
+    with_volatility,
+)
 from tickloom.operators.splits import SPLIT_KEY, rows_by_split
 from tickloom.operators.validation import BOOKED_VALUES
 from tickloom.runtime import checkpointed, collect_at_most, spread
@@ -88,9 +95,8 @@ def sweep_ledgers(features: DataFrame, configs: Mapping[int, StrategyConfig]) ->
         for config_id, config in configs.items()
     ]
     settings = _settings_by(F.col("config_id"), configs)
-    regime = signals.volatility_regime(F.col("volatility"), settings.vol_regime_threshold)
-    alphas = rows.select("*", F.inline(F.array(*variants)))
-    alphas = with_blend(alphas.select("*", "signals.*", regime.alias("regime")))
+    alphas = rows.select("*", F.inline(F.array(*variants))).select("*", "signals.*")
+    alphas = with_blend(with_regime(alphas, settings))
     return _book_variants(size_positions(alphas, settings), "config_id", settings)
 
 
@@ -154,9 +160,13 @@ def news_timing_comparison(
         *bars.columns, F.col("sent_mean").alias("known_mean")
     )
     both = spread(feature_store(known_at_close, daily_sentiment(scored)), "ticker")
-    same_day = alpha_signals(returns_panel(both, config), config)
-    swapped = {"same_day": F.col("alpha_combined"), "sent_mean": F.col("known_mean")}
-    alphas = alpha_signals(same_day.withColumns(swapped), config)
+    same_day = alpha_signals(with_volatility(returns_panel(both, config)), config)
+    rescored = rolling_zscore(same_day, config.z_window, known_score=F.col("known_mean"))
+    swapped = {
+        "same_day": F.col("alpha_combined"),
+        "alpha_sentiment": signals.winsorize(F.col("known_score")),
+    }
+    alphas = with_blend(rescored.withColumns(swapped))
     runs = {"same_day": F.col("same_day"), "next_session": F.col("alpha_combined")}
 
     def of(run: str, name: str) -> Column:
@@ -172,7 +182,8 @@ def news_timing_comparison(
     sharpes = [
         performance.sharpe(F.col(f"{run}_strategy_ret_1d")).alias(f"{run}_sharpe") for run in runs
     ]
-    return days.groupBy("ticker").agg(*returns, *sharpes, F.avg(weight_gap).alias("mean_weight_gap"))
+    mean_gap = F.avg(weight_gap).alias("mean_weight_gap")
+    return days.groupBy("ticker").agg(*returns, *sharpes, mean_gap)
 
 
 def cost_sensitivity(
@@ -206,9 +217,13 @@ def _settings_by(config_id: Column, configs: Mapping[int, StrategyConfig]) -> Co
 
 def _book_blends(alphas: DataFrame, blends: dict[str, Column], config: StrategyConfig) -> DataFrame:
     """One ledger per ticker and ``variant``, each sized from another blended signal."""
+    pairs = [
+        F.struct(F.lit(name).alias("variant"), blend.alias("alpha_combined"))
+        for name, blend in blends.items()
+    ]
+    # Unlike `unpivot`, `inline` lets Spark see that the rows are still partitioned by ticker.
     kept = [*DAY_KEY, "ret_1d", "adv_dollars_20d", "volatility"]
-    wide = with_volatility(alphas).withColumns(blends)
-    variants = wide.unpivot(kept, list(blends), "variant", "alpha_combined")
+    variants = with_volatility(alphas).select(*kept, F.inline(F.array(*pairs)))
     return _book_variants(size_positions(variants, config), "variant", config)
 
 

@@ -29,18 +29,16 @@ def _on_fridays(rows: DataFrame) -> DataFrame:
 
 def signal_rank_ic(alphas: DataFrame) -> DataFrame:
     """Per date and signal, the rank correlation across tickers with next week's return."""
-    pairs = (
-        alphas.unpivot([*DAY_KEY, "fwd_ret_5d"], ALL_SIGNALS, "signal", "value")
-        .dropna()
-        .select(*DAY_KEY, "signal", _rank_key("value").alias("x"), _rank_key("fwd_ret_5d").alias("y"))
-    )
+    keys = [_rank_key("value").alias("x"), _rank_key("fwd_ret_5d").alias("y")]
+    signals = alphas.unpivot([*DAY_KEY, "fwd_ret_5d"], ALL_SIGNALS, "signal", "value")
+    pairs = signals.dropna().select(*DAY_KEY, "signal", *keys)
     by_signal = Series(("date", "signal"), ("x", "ticker"))
     by_return = Series(("date", "signal"), ("y", "ticker"))
     ranked = by_signal.with_average_rank(by_signal.split(checkpointed(pairs)), "x_rank")
     ranked = by_return.with_average_rank(by_return.resplit(ranked), "y_rank")
     tickers = F.count("*")
     rank_ic = F.when(tickers >= 3, correlation(F.col("x_rank"), F.col("y_rank")))
-    return ranked.groupBy("date", "signal").agg(tickers.alias("n_tickers"), rank_ic.alias("rank_ic"))
+    return ranked.groupBy(*by_signal.keys).agg(tickers.alias("n_tickers"), rank_ic.alias("rank_ic"))
 
 
 def signal_decay(alphas: DataFrame, horizons: Sequence[int] = (1, 5, 10, 20)) -> DataFrame:
@@ -68,9 +66,10 @@ def signal_decay(alphas: DataFrame, horizons: Sequence[int] = (1, 5, 10, 20)) ->
 
 def alpha_quintile_returns(alphas: DataFrame) -> DataFrame:
     """Each Friday, sort tickers into five groups by blended signal and average their next week."""
-    rows = _on_fridays(alphas).select(*DAY_KEY, "alpha_combined", "fwd_ret_5d").dropna()
+    rank_key = _rank_key("alpha_combined").alias("rank_key")
+    fridays = _on_fridays(alphas).select(*DAY_KEY, "alpha_combined", "fwd_ret_5d", rank_key)
     by_alpha = Series(("date",), ("rank_key", "ticker"))
-    rows = by_alpha.split(checkpointed(rows.withColumn("rank_key", _rank_key("alpha_combined"))))
+    rows = by_alpha.split(checkpointed(fridays).dropna())
     placed = by_alpha.accumulate(rows, place=running_count(), places=running_count().overall())
     quintile = F.floor(5 * (F.col("place") - 1) / F.col("places")).cast("int") + 1
     groups = placed.groupBy("date", quintile.alias("quintile")).agg(
@@ -89,14 +88,13 @@ def weekly_top_alphas(targets: DataFrame, top: int = 10) -> DataFrame:
 
     Spark applies the limit before the shuffle too, so no task sorts a whole Friday.
     """
-    candidates = _on_fridays(targets).where(
-        (F.col("liquidity_ok") == 1) & F.col("alpha_combined").isNotNull()
-    )
-    strongest = Window.partitionBy("date").orderBy(_rank_key("alpha_combined").desc(), "ticker")
+    candidates = _on_fridays(targets).where(F.col("liquidity_ok") == 1)
+    strength = _rank_key("alpha_combined").desc_nulls_last()
+    strongest = Window.partitionBy("date").orderBy(strength, "ticker")
     picked_last_week = F.lag("date").over(history()).eqNullSafe(F.date_sub("date", 7))
     return (
         candidates.withColumn("alpha_rank", F.row_number().over(strongest))
-        .where(F.col("alpha_rank") <= top)
+        .where((F.col("alpha_rank") <= top) & F.col("alpha_combined").isNotNull())
         .select("date", "alpha_rank", "ticker", "regime", "alpha_combined", "target_weight_raw")
         .withColumn("is_new", ~picked_last_week)
     )

@@ -21,7 +21,7 @@ from tickloom.functions.accounting import BPS_PER_UNIT
 from tickloom.functions.numeric import TRADING_DAYS
 from tickloom.functions.sizing import VOLATILITY_FLOOR
 from tickloom.operators.ledger import rebalance_calendar
-from tickloom.operators.portfolio import size_positions, with_volatility
+from tickloom.operators.portfolio import size_positions
 from tickloom.schemas import DAY_KEY
 
 _MAX_BISECTIONS = 60
@@ -57,7 +57,7 @@ def vol_target_calibration(
         return pa.table([[value] for value in row], schema=_RESULT)
 
     is_sized = (F.col("liquidity_ok") == 1) & (F.col("annual_vol") > VOLATILITY_FLOOR)
-    histories = size_positions(with_volatility(alphas), config).select(
+    histories = size_positions(alphas, config).select(
         *DAY_KEY,
         "ret_1d",
         "exec_cost_bps",

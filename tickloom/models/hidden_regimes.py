@@ -42,7 +42,7 @@ class RegimeModel:
         return cls(*(np.array(values) for values in json_scan(spark, path, _SAVED).first()))
 
     def filtered(self, returns: np.ndarray) -> np.ndarray:
-        """State probabilities given the returns so far: (day, sequence) to (day, state, sequence)."""
+        """Probabilities by (day, state, sequence), each given the returns up to its day."""
         deviations = self.deviations[:, None]
         log_density = -0.5 * (returns[:, None, :] / deviations) ** 2 - np.log(deviations)
         states = np.empty_like(log_density)
@@ -83,11 +83,8 @@ STARTING_MODEL = RegimeModel(np.array([0.01, 0.03]), np.array([[0.95, 0.05], [0.
 def return_sequences(panel: DataFrame) -> DataFrame:
     """One row per ticker, with its ``dates`` and log ``returns`` in date order."""
     days = F.sort_array(F.collect_list(F.struct("date", "logret_1d"))).alias("days")
-    return (
-        panel.groupBy("ticker")
-        .agg(days)
-        .select("ticker", F.col("days.date").alias("dates"), F.col("days.logret_1d").alias("returns"))
-    )
+    columns = [F.col("days.date").alias("dates"), F.col("days.logret_1d").alias("returns")]
+    return panel.groupBy("ticker").agg(days).select("ticker", *columns)
 
 
 def fit_regime_model(

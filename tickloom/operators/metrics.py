@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import performance
 from tickloom.functions.accounting import drawdown
 from tickloom.operators.ledger import BY_TICKER, booking_order
-from tickloom.operators.rolling import trailing_moments
+from tickloom.operators.rolling import trailing_statistic
 from tickloom.operators.series import running_count, running_max
 
 METRICS = [
@@ -63,15 +63,15 @@ def performance_metrics(ledger: DataFrame, by: Sequence[str] = BY_TICKER) -> Dat
 
 def tearsheet_series(ledger: DataFrame) -> DataFrame:
     """The four curves of a tear sheet: value, drawdown, weight and rolling Sharpe ratio."""
-    returns = F.col("strategy_ret_1d")
-    curves = trailing_moments(
-        with_peaks(ledger), booking_order(ledger), ROLLING_SHARPE_ROWS, recent=returns
+    curves = trailing_statistic(
+        with_peaks(ledger),
+        booking_order(ledger),
+        ROLLING_SHARPE_ROWS,
+        lambda _, mean, deviation: performance.rolling_sharpe(mean, deviation),
+        rolling_sharpe_63d=F.col("strategy_ret_1d"),
     )
-    sharpe = performance.rolling_sharpe(F.col("recent.mean"), F.col("recent.deviation"))
     row = [name for name in ("ingest_seq", "ticker", "date") if name in ledger.columns]
-    return curves.select(
-        *row, "nav", "drawdown", "position_weight", sharpe.alias("rolling_sharpe_63d")
-    )
+    return curves.select(*row, "nav", "drawdown", "position_weight", "rolling_sharpe_63d")
 
 
 def metrics_summary(metrics: DataFrame) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from tickloom.config import DEFAULTS, Settings, StrategyConfig
 from tickloom.functions import sizing
 from tickloom.functions.numeric import annualised
-from tickloom.operators.signals import known_volatility
+from tickloom.operators.signals import with_volatility
 from tickloom.schemas import DAY_KEY
 
 _STEPS = ["annual_vol", "base_weight", "vol_scale"]
 
 
 def size_positions(alphas: DataFrame, config: Settings = DEFAULTS) -> DataFrame:
-    """Add every step of sizing to rows that carry their daily ``volatility``."""
+    """Add every step of sizing, from the daily ``volatility`` to the weight and its cost."""
     volatility = F.col("volatility")
     limits = {
         "liquidity_ok": sizing.liquidity_flag(F.col("adv_dollars_20d"), config.min_adv_dollars),
@@ -23,21 +23,16 @@ def size_positions(alphas: DataFrame, config: Settings = DEFAULTS) -> DataFrame:
     }
     weight = sizing.target_weight(F.col("base_weight"), F.col("vol_scale"), F.col("liquidity_ok"))
     cost = sizing.execution_cost(volatility, config.base_cost_bps, config.slip_bps)
-    sized = alphas.withColumns(limits)
+    sized = with_volatility(alphas).withColumns(limits)
     return sized.withColumns({"target_weight_raw": weight, "exec_cost_bps": cost})
 
 
-def with_volatility(alphas: DataFrame) -> DataFrame:
-    """Add the daily ``volatility`` that sizing works from."""
-    return alphas.withColumn("volatility", known_volatility())
-
-
 def portfolio_targets(alphas: DataFrame, config: StrategyConfig = DEFAULTS) -> DataFrame:
     """Add ``liquidity_ok``, ``target_weight_raw`` and ``exec_cost_bps``; none is ever null.
 
     The turnover cap belongs to the ledger, which decides how fast a target is approached.
     """
-    return size_positions(with_volatility(alphas), config).drop("volatility", *_STEPS)
+    return size_positions(alphas, config).drop("volatility", *_STEPS)
 
 
 def sizing_breakdown(alphas: DataFrame, config: StrategyConfig = DEFAULTS) -> DataFrame:
@@ -48,5 +43,5 @@ def sizing_breakdown(alphas: DataFrame, config: StrategyConfig = DEFAULTS) -> Da
         .when(F.col("vol_scale") < 1, "vol_target")
         .otherwise("none")
     )
-    sized = size_positions(with_volatility(alphas), config)
+    sized = size_positions(alphas, config)
     return sized.select(*DAY_KEY, *_STEPS, "target_weight_raw", limited_by.alias("limited_by"))

@@ -7,37 +7,44 @@ of running sums, this loses no precision to values that have left the window.
 """
 
 import math
+import sys
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.numeric import EPSILON, is_number
+from tickloom.functions.numeric import EPSILON
 from tickloom.functions.windows import so_far
 from tickloom.operators.series import Series, is_split, max_series_rows, running_count
 
 TICKER_HISTORY = Series(("ticker",), ("date",))
 
+Statistic = Callable[[Column, Column, Column], Column]
+"""A formula of a row's value, the trailing mean and the trailing sample standard deviation."""
 
-def trailing_moments(rows: DataFrame, series: Series, length: int, **values: Column) -> DataFrame:
-    """Add, per keyword, a struct of the ``value`` and its trailing ``mean`` and ``deviation``.
 
-    The window is the last ``length`` rows, the current one included. The struct is null unless all
-    of them have a value. The sample deviation is exactly 0 if the values are all equal.
+def trailing_statistic(
+    rows: DataFrame, series: Series, length: int, statistic: Statistic, **values: Column
+) -> DataFrame:
+    """Add, per keyword, ``statistic`` over the last ``length`` values, the current one included.
+
+    The result is null unless all of them exist. The deviation is exactly 0 if they are all equal.
     """
     # As NaN, a missing value spoils every aggregate that it is part of.
     marked = rows.withColumns({name: F.coalesce(x, F.lit(math.nan)) for name, x in values.items()})
     numbered = series.accumulate(marked, _place=running_count())
     blocked = numbered.withColumn("_block", F.ceil(F.col("_place") / length))
-    if not is_split(rows):
-        merged = _merge_blocks(blocked, series.keys, length, list(values))
-        return merged.select(*rows.columns, *values)
-
-    # A long series is worked on in stretches, each with a copy of the block just before it.
-    blocks = math.ceil(max_series_rows(rows) / length)
-    home, following = (F.floor((F.col("_block") + ahead) / blocks) for ahead in (0, 1))
-    stretches = blocked.withColumn("_stretch", F.explode(F.sequence(home, following)))
-    merged = _merge_blocks(stretches, (*series.keys, "_stretch"), length, list(values))
-    return merged.where(F.col("_stretch") == home).select(*rows.columns, *values)
+    if is_split(rows):
+        # A long series is worked on in stretches, each with a copy of the block just before it.
+        blocks = math.ceil(max_series_rows(rows) / length)
+        home, following = (F.floor((F.col("_block") + ahead) / blocks) for ahead in (0, 1))
+        stretches = blocked.withColumn("_stretch", F.explode(F.sequence(home, following)))
+        parts = _window_parts(stretches, (*series.keys, "_stretch"), length, list(values))
+        parts = parts.where(F.col("_stretch") == home)
+    else:
+        parts = _window_parts(blocked, series.keys, length, list(values))
+    results = [_merge_parts(name, length, statistic).alias(name) for name in values]
+    return parts.select(*rows.columns, *results)
 
 
 def rolling_zscore(rows: DataFrame, length: int, **values: Column) -> DataFrame:
@@ -46,49 +53,44 @@ def rolling_zscore(rows: DataFrame, length: int, **values: Column) -> DataFrame:
     The score is null unless all ``length`` values exist, and exactly 0 if they are all equal.
     """
 
-    def score(moments: Column) -> Column:
-        distance = (moments["value"] - moments["mean"]) / (moments["deviation"] + EPSILON)
-        return F.when(moments["deviation"] == 0, 0.0).otherwise(distance)
+    def score(value: Column, mean: Column, deviation: Column) -> Column:
+        return F.when(deviation == 0, 0.0).otherwise((value - mean) / (deviation + EPSILON))
 
-    moments = trailing_moments(rows, TICKER_HISTORY, length, **values)
-    return moments.withColumns({name: score(F.col(name)) for name in values})
+    return trailing_statistic(rows, TICKER_HISTORY, length, score, **values)
 
 
-def _merge_blocks(
-    rows: DataFrame, keys: tuple[str, ...], length: int, names: list[str]
+def _window_parts(
+    rows: DataFrame, keys: Sequence[str], length: int, names: Sequence[str]
 ) -> DataFrame:
+    """Describe each row's window by its newer part, in the row's block, and its older part."""
     in_block = Window.partitionBy(*keys, "_block")
     rest_of_block = in_block.orderBy(F.desc("_place")).rowsBetween(Window.unboundedPreceding, -1)
     start_of_block = so_far(in_block.orderBy("_place"))
     in_order = Window.partitionBy(*keys).orderBy("_block", "_place")
 
-    def summary(name: str, frame: WindowSpec) -> Column:
-        mean, variance = F.avg(name).over(frame), F.var_pop(name).over(frame)
-        return F.struct(mean.alias("mean"), variance.alias("variance"))
-
+    moments = {f"mean_{name}": F.avg(name) for name in names}
+    moments |= {f"variance_{name}": F.var_pop(name) for name in names}
     # The rest of the block, seen from `length` rows back, is the older part of this row's window.
-    looked_back = {f"_old_{name}": F.lag(f"_old_{name}", length).over(in_order) for name in names}
-    looked_back |= {f"_first_{name}": F.lag(name, length - 1).over(in_order) for name in names}
-    old_share = (F.col("_block") * length - F.col("_place")) / length
+    older = {f"_old_{name}": F.lag(f"_rest_{name}", length).over(in_order) for name in moments}
+    share = F.col("_old_share")
+    gaps = {
+        f"_gap_{moment}": F.when(share == 0, 0.0).otherwise(F.expr(f"_old_{moment} - _{moment}"))
+        for moment in moments
+    }
     return (
-        rows.withColumns({f"_old_{name}": summary(name, rest_of_block) for name in names})
-        .withColumns({f"_new_{name}": summary(name, start_of_block) for name in names})
-        .withColumns(looked_back)
-        .withColumns({name: _merged_moments(name, old_share, length) for name in names})
+        rows.withColumns({f"_rest_{name}": of.over(rest_of_block) for name, of in moments.items()})
+        .withColumns({f"_{name}": of.over(start_of_block) for name, of in moments.items()})
+        .withColumns(older | {"_old_share": F.pmod(-F.col("_place"), length) / length})
+        .withColumns(gaps)
     )
 
 
-def _merged_moments(name: str, old_share: Column, length: int) -> Column:
-    value, new = F.col(name), F.col(f"_new_{name}")
-    old = F.when(old_share > 0, F.col(f"_old_{name}")).otherwise(new)
-    gap = old["mean"] - new["mean"]
-    within = old_share * old["variance"] + (1 - old_share) * new["variance"]
-    # The means of equal values can differ in their last bit; their variances are exactly 0.
-    is_flat = (within == 0) & (F.col(f"_first_{name}") == value)
-    between = F.when(is_flat, 0.0).otherwise(old_share * (1 - old_share) * gap * gap)
-    moments = F.struct(
-        value.alias("value"),
-        (new["mean"] + old_share * gap).alias("mean"),
-        F.sqrt((within + between) * (length / (length - 1))).alias("deviation"),
-    )
-    return F.when(is_number(gap), moments)
+def _merge_parts(name: str, length: int, statistic: Statistic) -> Column:
+    value, share, gap = F.col(name), F.col("_old_share"), F.col(f"_gap_mean_{name}")
+    mean = F.col(f"_mean_{name}") + share * gap
+    # Equal values have a variance of exactly 0, but their means may differ by rounding.
+    is_rounding = F.abs(gap) <= F.abs(value) * (length * sys.float_info.epsilon)
+    between = F.when(is_rounding, 0.0).otherwise((1 - share) * gap * gap)
+    variance = F.col(f"_variance_{name}") + share * (F.col(f"_gap_variance_{name}") + between)
+    deviation = F.sqrt(variance * (length / (length - 1)))
+    return F.nanvl(statistic(value, mean, deviation), F.lit(None))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.config import DEFAULTS, StrategyConfig
+from tickloom.config import DEFAULTS, Settings, StrategyConfig
 from tickloom.functions import signals
 from tickloom.functions.market import lookback_return
 from tickloom.functions.windows import forward_fill
@@ -11,20 +11,26 @@ from tickloom.operators.cleaning import time_order
 from tickloom.operators.rolling import rolling_zscore
 from tickloom.schemas import DAY_KEY, SIGNALS
 
-REPORT_COLUMNS = [*DAY_KEY, *SIGNALS, "regime", "alpha_combined"]
+SIGNAL_COLUMNS = [*SIGNALS, "regime", "alpha_combined"]
+REPORT_COLUMNS = [*DAY_KEY, *SIGNAL_COLUMNS]
 
 _SCORES = ["z_trend", "z_reversion", "z_sentiment"]
 _PARTS = ["trend_part", "reversion_part", "sentiment_part"]
 
 
-def known_volatility() -> Column:
+def known_volatility(rows: DataFrame) -> Column:
     """The ticker's latest daily volatility, or 0 while there is none yet."""
-    return forward_fill(F.col("vol_21d"))
+    return F.col("volatility") if "volatility" in rows.columns else forward_fill(F.col("vol_21d"))
 
 
-def with_regime(panel: DataFrame, config: StrategyConfig = DEFAULTS) -> DataFrame:
+def with_volatility(panel: DataFrame) -> DataFrame:
+    """Add ``known_volatility`` as the column ``volatility``, for all later steps to share."""
+    return panel.withColumn("volatility", known_volatility(panel))
+
+
+def with_regime(panel: DataFrame, config: Settings = DEFAULTS) -> DataFrame:
     """Add each row's volatility ``regime``. A ticker starts out in ``risk_on``."""
-    regime = signals.volatility_regime(known_volatility(), config.vol_regime_threshold)
+    regime = signals.volatility_regime(known_volatility(panel), config.vol_regime_threshold)
     return panel.withColumn("regime", regime)
 
 
@@ -56,7 +62,8 @@ def with_signals(features: DataFrame, config: StrategyConfig = DEFAULTS) -> Data
 
 def alpha_signals(features: DataFrame, config: StrategyConfig = DEFAULTS) -> DataFrame:
     """Add the three signals, the regime and the blend. No value depends on a later row."""
-    return with_blend(with_regime(with_signals(features, config), config))
+    alphas = with_blend(with_signals(with_regime(features, config), config))
+    return alphas.select(*features.columns, *SIGNAL_COLUMNS)
 
 
 def signal_breakdown(features: DataFrame, config: StrategyConfig = DEFAULTS) -> DataFrame:

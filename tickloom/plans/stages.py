@@ -23,7 +23,7 @@ from tickloom.plans.controls import KillSwitch, environment_switch, log_problems
 from tickloom.runtime import spread
 from tickloom.sources import workspace as datasets
 from tickloom.sources.inputs import Inputs
-from tickloom.sources.workspace import Workspace
+from tickloom.sources.workspace import Dataset, Workspace
 
 logger = logging.getLogger(__name__)
 
@@ -51,9 +51,11 @@ def store_daily_sentiment(workspace: Workspace, scored: DataFrame) -> DataFrame:
     return workspace.write(datasets.DAILY_SENTIMENT, time_order(daily_sentiment(scored)))
 
 
-def merge_features(workspace: Workspace) -> DataFrame:
-    """Store the panel with its daily sentiment, as Parquet and as CSV."""
-    merged = feature_store(workspace.read(datasets.PANEL), workspace.read(datasets.DAILY_SENTIMENT))
+def merge_features(
+    workspace: Workspace, sentiment: Dataset = datasets.DAILY_SENTIMENT
+) -> DataFrame:
+    """Store the panel with its daily ``sentiment``, as Parquet and as CSV."""
+    merged = feature_store(workspace.read(datasets.PANEL), workspace.read(sentiment))
     features = workspace.write(datasets.FEATURES, merged)
     workspace.write(datasets.FEATURES_CSV, features)
     return features

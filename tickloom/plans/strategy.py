@@ -1,4 +1,4 @@
-"""The whole strategy as one lazy plan, from raw feeds to the ledger, with nothing stored between."""
+"""The whole strategy as one lazy plan, from raw feeds to metrics with nothing stored between."""
 
 from dataclasses import dataclass
 
@@ -12,7 +12,7 @@ from tickloom.operators.ledger import position_ledger
 from tickloom.operators.metrics import performance_metrics
 from tickloom.operators.portfolio import portfolio_targets
 from tickloom.operators.sentiment import Classifier, article_scores, daily_sentiment
-from tickloom.operators.signals import alpha_signals
+from tickloom.operators.signals import alpha_signals, with_volatility
 from tickloom.operators.validation import REQUIRED_COLUMNS, guard_targets
 from tickloom.runtime import spread
 from tickloom.sources import workspace as datasets
@@ -63,7 +63,8 @@ class Strategy:
 
     def targets(self) -> DataFrame:
         """The signals with their target weights and execution costs."""
-        return portfolio_targets(self.signals(), self.config)
+        alphas = alpha_signals(with_volatility(self.features()), self.config)
+        return portfolio_targets(alphas, self.config)
 
     def ledger(self, *keep: str) -> DataFrame:
         """Every ticker's daily account, with the target columns in ``keep`` carried along."""

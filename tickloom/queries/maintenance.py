@@ -30,7 +30,9 @@ def scoped_rerun_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.table.read().withColumn("rerun", F.col(LOAD_NO) == SECOND_LOAD).drop(LOAD_NO)
 
 
-def bars_incremental_merge(spark: SparkSession, data_dir: str, cut: datetime = MID_2023) -> DataFrame:
+def bars_incremental_merge(
+    spark: SparkSession, data_dir: str, cut: datetime = MID_2023
+) -> DataFrame:
     """The clean bar table after merging the bars loaded before ``cut``, and then the others."""
     raw_bars = Inputs(spark, data_dir).raw_bars()
     table = incremental.CleanBarTable(spark, scratch_folder(spark))

@@ -7,7 +7,7 @@ from tickloom.operators import portfolio, signals
 from tickloom.operators.features import returns_panel
 from tickloom.operators.splits import walk_forward_splits
 from tickloom.queries.common import default_strategy, market_panel
-from tickloom.schemas import DAY_KEY
+from tickloom.schemas import DAILY_SENTIMENT
 from tickloom.sources.inputs import Inputs
 
 
@@ -25,7 +25,7 @@ def next_session_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per panel row, the sentiment of the articles that were first known at its close."""
     strategy = default_strategy(spark, data_dir)
     bars = news_impact.next_session_sentiment(strategy.bars(), strategy.article_scores())
-    return returns_panel(bars).select(*DAY_KEY, "sent_mean", "sent_sum", "sent_count", "moved_count")
+    return returns_panel(bars).select(*DAILY_SENTIMENT.names, "moved_count")
 
 
 def news_event_study(spark: SparkSession, data_dir: str) -> DataFrame:

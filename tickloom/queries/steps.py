@@ -164,8 +164,7 @@ def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each panel row's latest known volatility; 0 during warm-up."""
-    known = signals.known_volatility().alias("volatility")
-    return market_panel(spark, data_dir).select(*DAY_KEY, known)
+    return signals.with_volatility(market_panel(spark, data_dir)).select(*DAY_KEY, "volatility")
 
 
 # Sentiment and signals

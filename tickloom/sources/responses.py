@@ -30,7 +30,8 @@ def read_response_files(spark: SparkSession, folder: str, schema: StructType) ->
     """Read a folder of downloads as a table of ``schemas.BAR_RESPONSES`` or ``NEWS_PAGES``.
 
     Bar responses are stored as ``ticker=<ticker>/<response_id>.json``, and news pages as
-    ``ticker=<ticker>/page_no=<page_no>/<response_id>.json``.
+    ``ticker=<ticker>/page_no=<page_no>/<response_id>.json``. Folder names are escaped the way
+    Spark's ``partitionBy`` escapes them.
     """
     in_folder_names = [field for field in schema if field.name not in ("response_id", "body")]
     reader = spark.read.schema(StructType([StructField("body", StringType()), *in_folder_names]))

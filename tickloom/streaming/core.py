@@ -51,7 +51,8 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 def stream_writer(stream: DataFrame, folder: str, every: str | None) -> DataStreamWriter:
     """A writer that runs ``every`` so often, or without that until it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    return writer.trigger(**trigger)
 
 
 def start_loads(
