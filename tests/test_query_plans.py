@@ -55,10 +55,13 @@ def test_only_the_classifier_runs_in_python_and_no_text_is_shuffled(large, sampl
     assert not re.search("article_url|publisher|loaded_at", "".join(nodes(plan, "Scan")))
 
 
-def test_repeats_are_dropped_before_the_shuffle(large, sample_dir):
-    for query in (steps.dedup_bars, steps.dedup_news):
-        below_shuffle = explained(query(large, sample_dir), "simple").split("Exchange")[1]
-        assert "partial_min_by" in below_shuffle
+@pytest.mark.parametrize(
+    ("query", "combiner"),
+    [(steps.dedup_bars, "partial_min_by"), (steps.dedup_news, "row_number(), 1, Partial")],
+)
+def test_repeats_are_dropped_before_the_shuffle(large, sample_dir, query, combiner):
+    below_shuffle = explained(query(large, sample_dir), "simple").split("Exchange")[1]
+    assert combiner in below_shuffle
 
 
 def test_a_filter_on_the_ticker_reaches_both_scans(large, sample_dir):

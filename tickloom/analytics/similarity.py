@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from tickloom.operators.series import Series, running_count
+from tickloom.operators.series import Series, max_series_rows, running_count
 from tickloom.runtime import checkpointed
 
 MISS_RATE = 0.001
@@ -49,8 +49,7 @@ def approx_similar_tickers(
         .withColumn("signature", _signature(F.col("returns"), seed))
     )
     flip_chance = math.acos(threshold) / math.pi
-    bands = _bands(vectors.count(), flip_chance, seed)
-    pairs = _candidates(vectors.select("ticker", "signature"), bands, flip_chance, tile_size)
+    pairs = _candidates(vectors.select("ticker", "signature"), flip_chance, seed, tile_size)
     for side in "ab":
         renamed = [F.col(name).alias(f"{name}_{side}") for name in ("ticker", "norm", "returns")]
         pairs = pairs.join(vectors.select(*renamed), f"ticker_{side}")
@@ -93,19 +92,20 @@ def _bands(tickers: int, flip_chance: float, seed: int) -> Column:
     return F.from_json(F.lit(json.dumps(masks.tolist())), ArrayType(ArrayType(LongType())))
 
 
-def _candidates(
-    signatures: DataFrame, bands: Column, flip_chance: float, tile_size: int
-) -> DataFrame:
+def _candidates(signatures: DataFrame, flip_chance: float, seed: int, tile_size: int) -> DataFrame:
     """Each pair of tickers that shares a band and has close signatures, once."""
+    tickers = signatures.count()
+    bands = _bands(tickers, flip_chance, seed)
     words = range(_WORDS)
     masked = [F.col("signature")[word].bitwiseAND(F.col("mask")[word]) for word in words]
     entries = signatures.select("*", F.posexplode(bands).alias("band", "mask")).select(
         "ticker", "signature", "band", F.xxhash64(*masked).alias("bucket")
     )
     buckets = Series(("band", "bucket"), ("ticker",))
-    members = buckets.accumulate(
-        buckets.split(entries), place=running_count(), places=running_count().overall()
-    ).where(F.col("places") > 1)
+    if tickers > max_series_rows(entries):
+        entries = buckets.split(entries)
+    placed = buckets.accumulate(entries, place=running_count(), places=running_count().overall())
+    members = placed.where(F.col("places") > 1)
     tile, last_tile = (F.floor((F.col(name) - 1) / tile_size) for name in ("place", "places"))
 
     def side(own: str, other: str, other_tiles: Column) -> DataFrame:

@@ -45,12 +45,12 @@ def dollar_volume(close: Column, volume: Column) -> Column:
 
 def adv_shares(volume: Column, rows: int = VOLUME_LOOKBACK) -> Column:
     """Average daily volume in shares."""
-    return rolling(F.avg, volume, rows)
+    return rolling(F.sum, volume, rows) / rows
 
 
 def adv_dollars(dollars: Column, rows: int = VOLUME_LOOKBACK) -> Column:
     """Average daily volume in dollars."""
-    return rolling(F.avg, dollars, rows)
+    return rolling(F.sum, dollars, rows) / rows
 
 
 def rolling_volatility(daily_return: Column, rows: int) -> Column:

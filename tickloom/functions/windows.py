@@ -4,6 +4,7 @@ These windows are for tables with one row per ticker and date. The calendar boun
 to about 250 rows a year, so no ticker can be much larger than another.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, Window, WindowSpec
@@ -21,9 +22,11 @@ def so_far(window: WindowSpec) -> WindowSpec:
 
 
 def rolling(aggregate: Callable[[Column], Column], value: Column, length: int) -> Column:
-    """``aggregate`` of the ticker's last ``length`` values; null unless they all exist."""
+    """A sum, mean or deviation of the ticker's last ``length`` values; null unless all exist."""
+    # A missing value spoils the aggregate as NaN, which is cheaper than counting each frame.
     frame = history().rowsBetween(1 - length, Window.currentRow)
-    return F.when(F.count(value).over(frame) == length, aggregate(value).over(frame))
+    result = aggregate(F.coalesce(value, F.lit(math.nan))).over(frame)
+    return F.when(F.row_number().over(history()) >= length, F.nanvl(result, F.lit(None)))
 
 
 def forward_fill(value: Column, default: float = 0.0) -> Column:

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 FILE_POSITION = "file_position"
 
@@ -18,20 +19,26 @@ def arrival_columns(rows: DataFrame) -> list[str]:
 
 
 def first_values(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
-    """Aggregates that give every column but ``keys`` as it is in a group's earliest row.
-
-    Without an arrival order the lowest values win, so the choice never depends on partitioning.
-    """
-    others = [name for name in rows.columns if name not in keys]
-    order = arrival_columns(rows)
-    arrival = F.col(order[0]) if len(order) == 1 else F.struct(*(order or others))
-    return [F.min_by(name, arrival).alias(name) for name in others]
+    """Aggregates that give every column but ``keys`` as it is in a group's earliest row."""
+    order = _earliest_first(rows, keys)
+    arrival = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+    return [F.min_by(name, arrival).alias(name) for name in rows.columns if name not in keys]
 
 
 def first_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The earliest row of each key; null keys count as equal.
 
-    Being an aggregate, this drops repeats before the shuffle, however many one key has, and reads
-    only the columns that are used afterwards.
+    Repeats are dropped before the shuffle, however many one key has. For numbers a hash aggregate
+    does that. Text would make an aggregate sort, and then a top-1 window is the cheaper plan.
     """
-    return rows.groupBy(*keys).agg(*first_values(rows, keys)).select(*rows.columns)
+    if not any(field.dataType == StringType() for field in rows.schema if field.name not in keys):
+        return rows.groupBy(*keys).agg(*first_values(rows, keys)).select(*rows.columns)
+    # The sort is fastest when its first column is the key with the most distinct values.
+    copies = Window.partitionBy(*reversed(keys)).orderBy(*_earliest_first(rows, keys))
+    numbered = rows.withColumn("_copy_no", F.row_number().over(copies))
+    return numbered.where(F.col("_copy_no") == 1).drop("_copy_no")
+
+
+def _earliest_first(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """Without an arrival order the lowest values come first, so partitioning never decides."""
+    return arrival_columns(rows) or [name for name in rows.columns if name not in keys]

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tickloom.errors import InvalidConfig
 from tickloom.functions.sentiment import NEUTRAL, label_score, news_text, normalised_label
-from tickloom.operators.cleaning import clean_news
+from tickloom.operators.cleaning import article_key, clean_news
+from tickloom.operators.copies import arrival_columns
 from tickloom.operators.features import feature_store
 from tickloom.schemas import DAY_KEY
 
@@ -75,7 +76,10 @@ def article_scores(raw_news: DataFrame, classifier: Classifier | None) -> DataFr
     Scoring before deduplicating keeps all text out of the shuffle, at the price of also scoring
     the repeats. With a costly model, use ``score_news`` on ``clean_news`` instead.
     """
-    return clean_news(score_news(raw_news, classifier), keep=["sentiment_score"])
+    needed = {"ticker", "published_utc", *article_key(raw_news), *arrival_columns(raw_news)}
+    unused = [name for name in raw_news.columns if name not in needed]
+    scores = score_news(raw_news, classifier).drop("sentiment_label", *unused)
+    return clean_news(scores, keep=["sentiment_score"])
 
 
 def daily_sentiment(scored: DataFrame) -> DataFrame:

@@ -123,6 +123,12 @@ class Series:
         """The window over a table with one row per segment."""
         return Window.partitionBy(*self.keys).orderBy(SEGMENT)
 
+    def attach(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
+        """Join a table with a few rows per key to ``rows``, keeping their segments apart."""
+        if is_split(rows):
+            per_key = rows.select(*self.groups(rows)).distinct().join(per_key, list(self.keys))
+        return rows.join(per_key, self.groups(rows), how)
+
     def accumulate(self, rows: DataFrame, **totals: Running) -> DataFrame:
         """Add one column per keyword, holding that running total."""
         window = Window.partitionBy(*self.groups(rows)).orderBy(*self.order)

@@ -22,7 +22,7 @@ from tickloom.operators.ledger import booking_order, position_ledger
 from tickloom.operators.sentiment import Classifier, score_news
 from tickloom.operators.series import running_max
 from tickloom.plans.controls import log_problems
-from tickloom.runtime import spread
+from tickloom.runtime import checkpointed, spread
 from tickloom.schemas import BAR_VALUES, DAY_KEY
 from tickloom.sources.loads import DELETED, LOAD_NO, AppendTable, UpsertTable
 
@@ -48,14 +48,17 @@ class CleanBarTable:
 
     def merge(self, load_no: int, raw_bars: DataFrame) -> None:
         """Merge a load. A bad first copy is stored as deleted, and so blocks later good ones."""
-        seen = self.table.read_with_deleted(before=load_no).select(*DAY_KEY, "ingest_seq")
-        first = _first_arrivals(cleaning.dedup_bars(raw_bars), seen, DAY_KEY)
-        is_bad = cleaning.bar_fault().isNotNull()
-        self.table.commit(load_no, lambda: first.withColumn(DELETED, is_bad))
+        self.table.commit(load_no, lambda: self._first_copies(load_no, raw_bars))
 
-    def read(self, before: float = math.inf) -> DataFrame:
+    def read(self, before: float = math.inf, near: DataFrame | None = None) -> DataFrame:
         """The clean bars, each with the ``load_no`` that brought it."""
-        return self.table.read(before).drop("ingest_seq")
+        return self.table.read(before, near).drop("ingest_seq")
+
+    def _first_copies(self, load_no: int, raw_bars: DataFrame) -> DataFrame:
+        seen = self.table.read_with_deleted(before=load_no, near=raw_bars.select(*DAY_KEY))
+        copies = cleaning.dedup_bars(raw_bars)
+        first = _first_arrivals(copies, seen.select(*DAY_KEY, "ingest_seq"), DAY_KEY)
+        return first.withColumn(DELETED, cleaning.bar_fault().isNotNull())
 
 
 class BarHistory:
@@ -67,21 +70,18 @@ class BarHistory:
 
     def upsert(self, load_no: int, bars: DataFrame) -> DataFrame:
         """Upsert clean bars, and return the whole history with what this load did to each row."""
-        change_type = (
-            F.when(F.col("stored").isNull(), "inserted")
-            .when(
-                F.array(*BAR_VALUES) == F.array(*(f"stored.{name}" for name in BAR_VALUES)),
-                "unchanged",
-            )
-            .otherwise("updated")
-        )
-        stored = self.table.read(before=load_no).select(*schemas.BARS.names)
-        compared = _with_stored(bars, stored, DAY_KEY).withColumn("change_type", change_type)
-        self.table.commit(load_no, lambda: compared)
+        self.table.commit(load_no, lambda: self._compared(load_no, bars))
         in_this_load = F.when(F.col(LOAD_NO) == load_no, F.col("change_type")).otherwise("kept")
         history = self.table.read(before=load_no + 1)
         return history.withColumn("change_type", in_this_load).drop(LOAD_NO)
 
+    def _compared(self, load_no: int, bars: DataFrame) -> DataFrame:
+        stored = self.table.read(before=load_no, near=bars.select(*DAY_KEY))
+        is_same = F.array(*BAR_VALUES) == F.array(*(f"stored.{name}" for name in BAR_VALUES))
+        change_type = F.when(F.col("stored").isNull(), "inserted").when(is_same, "unchanged")
+        compared = _with_stored(bars, stored.select(*schemas.BARS.names), DAY_KEY)
+        return compared.withColumn("change_type", change_type.otherwise("updated"))
+
 
 class PanelTable:
     """A stored returns panel whose tickers can be rerun one by one."""
@@ -118,6 +118,13 @@ class DailySentimentTable:
         votes = added.select(*DAY_KEY, "sentiment_score", F.lit(1).alias("sign"))
         if withdrawn is not None:
             votes = votes.union(withdrawn.select(*DAY_KEY, "sentiment_score", F.lit(-1)))
+        self.table.commit(load_no, lambda: self._changed_days(load_no, votes))
+
+    def read(self, before: float = math.inf, near: DataFrame | None = None) -> DataFrame:
+        """One row per ticker and day with articles."""
+        return self.table.read(before, near).drop(LOAD_NO)
+
+    def _changed_days(self, load_no: int, votes: DataFrame) -> DataFrame:
         moves = (
             votes.where(F.col("date").isNotNull())
             .groupBy(*DAY_KEY)
@@ -126,11 +133,11 @@ class DailySentimentTable:
                 F.sum("sign").alias("sent_count"),
             )
         )
-        stored = self.table.read(before=load_no).select(*DAY_KEY, "sent_sum", "sent_count")
+        stored = self.read(before=load_no, near=votes.select(*DAY_KEY)).drop("sent_mean")
         total, count = (
             F.col(name) + F.zeroifnull(F.col("stored")[name]) for name in ("sent_sum", "sent_count")
         )
-        days = _with_stored(moves, stored, DAY_KEY).withColumns(
+        return _with_stored(moves, stored, DAY_KEY).withColumns(
             {
                 "sent_mean": F.try_divide(total, count),
                 "sent_sum": total,
@@ -138,11 +145,6 @@ class DailySentimentTable:
                 DELETED: count == 0,
             }
         )
-        self.table.commit(load_no, lambda: days)
-
-    def read(self, before: float = math.inf) -> DataFrame:
-        """One row per ticker and day with articles."""
-        return self.table.read(before).drop(LOAD_NO)
 
 
 class SentimentTables:
@@ -175,9 +177,10 @@ class SentimentTables:
         self.daily.update(load_no, changes, withdrawn)
 
     def _score_new_articles(self, load_no: int, raw_news: DataFrame) -> DataFrame:
-        seen = self.articles.read_with_deleted(before=load_no)
+        news = cleaning.normalise_news(raw_news)
+        seen = self.articles.read_with_deleted(before=load_no, near=news.select(*self._KEY))
         seen = seen.select(*self._KEY, "ingest_seq", "date", "sentiment_score")
-        copies = cleaning.dedup_news(cleaning.normalise_news(raw_news))
+        copies = cleaning.dedup_news(news)
         return score_news(_first_arrivals(copies, seen, self._KEY), self.classifier).withColumns(
             {
                 "replaced_date": F.col("stored.date"),
@@ -211,13 +214,13 @@ class FeatureTables:
     def _changed_rows(self, load_no: int) -> DataFrame:
         new_bars = self.bars.table.changes(load_no).select("ticker")
         new_days = self.sentiment.daily.table.changes(load_no).select("ticker")
-        touched = new_bars.union(new_days).distinct()
+        touched = checkpointed(new_bars.union(new_days).distinct())
         bars, daily, stored = (
             rows.drop(LOAD_NO).join(touched, "ticker", "left_semi")
             for rows in (
-                self.bars.read(before=load_no + 1),
-                self.sentiment.daily.read(before=load_no + 1),
-                self.table.read(before=load_no),
+                self.bars.read(before=load_no + 1, near=touched),
+                self.sentiment.daily.read(before=load_no + 1, near=touched),
+                self.table.read(before=load_no, near=touched),
             )
         )
         rebuilt = returns_panel(spread(feature_store(bars, daily), "ticker"), self.config)
@@ -256,9 +259,10 @@ class AccountBook:
     def _booked_rows(self, load_no: int, targets: DataFrame) -> DataFrame:
         state = self.state.read(before=load_no).select("ticker", F.struct("*").alias("state"))
         is_new = F.struct("date", "ingest_seq") > F.struct("state.date", "state.ingest_seq")
-        new_rows = targets.join(state, "ticker", "left").where(F.col("state").isNull() | is_new)
         accounts = booking_order(targets)
-        ledger = position_ledger(accounts.split(new_rows), self.config, opening=F.col("state"))
+        continued = accounts.attach(accounts.split(targets), state, "left")
+        new_rows = continued.where(F.col("state").isNull() | is_new)
+        ledger = position_ledger(new_rows, self.config, opening=F.col("state"))
         highest = running_max(F.greatest("nav", "state.peak_nav"))
         peaks = accounts.accumulate(ledger, peak_nav=highest)
         return peaks.withColumn("drawdown", drawdown(F.col("nav"), F.col("peak_nav")))

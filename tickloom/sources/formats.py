@@ -32,6 +32,12 @@ def require_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that it drops any join with it."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*columns).limit(0)
+
+
 def csv_scan_exact(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files whose header names exactly the columns of ``schema``.
 

@@ -42,7 +42,7 @@ class Inputs:
 
     def target_feed(self) -> DataFrame:
         """Daily targets that outside models hand in for backtesting."""
-        return self._table("target_feed", schemas.TARGET_FEED)
+        return self._table("target_feed", schemas.TARGET_FEED, may_differ=True)
 
     def news_labels(self) -> DataFrame:
         """Sentiment labels that people gave to articles."""
@@ -60,19 +60,21 @@ class Inputs:
         """Words with their sentiment weights."""
         return self._table("sentiment_terms", schemas.SENTIMENT_TERMS)
 
-    def _table(self, name: str, schema: StructType) -> DataFrame:
+    def _table(self, name: str, schema: StructType, may_differ: bool = False) -> DataFrame:
+        """``may_differ`` is for tables whose jobs look at which columns they really have."""
         path = f"{self.folder}/{name}"
         if exists(self.spark, f"{path}.parquet"):
-            return parquet_scan(self.spark, f"{path}.parquet")
+            return parquet_scan(self.spark, f"{path}.parquet", None if may_differ else schema)
         if exists(self.spark, f"{path}.csv"):
             return csv_scan(self.spark, f"{path}.csv", schema)
         raise MissingInput(f"{self.folder} has neither {name}.parquet nor {name}.csv")
 
     def _feed(self, name: str, schema: StructType) -> DataFrame:
-        rows = self._table(name, StructType([*schema, schemas.RESPONSE_ID, schemas.ELEMENT_NO]))
+        with_origin = StructType([*schema, schemas.RESPONSE_ID, schemas.ELEMENT_NO])
+        rows = self._table(name, with_origin, may_differ=True)
         return rows if arrival_columns(rows) else with_file_position(rows)
 
     def _downloads(self, name: str, schema: StructType) -> DataFrame:
         if exists(self.spark, f"{self.folder}/{name}"):
             return read_response_files(self.spark, f"{self.folder}/{name}", schema)
-        return self._table(name, schema).select(*schema.names)
+        return self._table(name, schema)

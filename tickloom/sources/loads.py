@@ -7,7 +7,7 @@ rising order, by one writer.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +16,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from tickloom.errors import InvalidConfig
 from tickloom.sources.files import completed_at, list_names
-from tickloom.sources.formats import parquet_sink
+from tickloom.sources.formats import empty_table, parquet_sink
 
 LOAD_NO = "load_no"
 """The column that says which load wrote a row."""
@@ -24,6 +24,9 @@ LOAD_NO = "load_no"
 DELETED = "deleted"
 """In an ``UpsertTable``, true on a row which says that its key has no rows."""
 
+MAX_BROADCAST_KEYS = 4_000_000
+"""Up to this many keys of a load are sent to every executor, as hashes of 8 bytes each."""
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -37,7 +40,7 @@ class AppendTable:
         """Store a load's rows. If it is already stored, ``make_rows`` is not even called."""
         if self._is_complete("load", load_no):
             return
-        if any(later > load_no for later in self._numbers("load")):
+        if self._loads(after=load_no):
             raise InvalidConfig(f"{self.path} already holds a load after {load_no}")
         self._write("load", load_no, make_rows().withColumn(LOAD_NO, F.lit(load_no)))
 
@@ -47,7 +50,7 @@ class AppendTable:
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table as it stands, or as it stood ``before`` a load."""
-        return self._scan("load", self._numbers("load", before))
+        return self._scan("load", self._loads(before))
 
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema, StructField(LOAD_NO, IntegerType())])
@@ -58,10 +61,13 @@ class AppendTable:
     def _is_complete(self, kind: str, number: int) -> bool:
         return completed_at(self.spark, self._folder(kind, number)) is not None
 
-    def _numbers(self, kind: str, before: float = math.inf, after: int = -1) -> list[int]:
+    def _newest_first(self, kind: str, before: float, after: int = -1) -> Iterator[int]:
         names = (name.partition("-") for name in list_names(self.spark, self.path))
-        numbers = sorted(int(number) for prefix, _, number in names if prefix == kind)
-        return [n for n in numbers if after < n < before and self._is_complete(kind, n)]
+        numbers = sorted((int(n) for prefix, _, n in names if prefix == kind), reverse=True)
+        return (n for n in numbers if after < n < before and self._is_complete(kind, n))
+
+    def _loads(self, before: float = math.inf, after: int = -1) -> list[int]:
+        return sorted(self._newest_first("load", before, after))
 
     def _write(self, kind: str, number: int, rows: DataFrame) -> None:
         parquet_sink(rows.select(*self._stored_schema().names), self._folder(kind, number))
@@ -69,8 +75,7 @@ class AppendTable:
     def _scan(self, kind: str, numbers: Sequence[int]) -> DataFrame:
         schema = self._stored_schema()
         if not numbers:
-            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(1).select(*columns).limit(0)
+            return empty_table(self.spark, schema)
         folders = [self._folder(kind, number) for number in numbers]
         return self.spark.read.schema(schema).parquet(*folders)
 
@@ -89,27 +94,33 @@ class UpsertTable(AppendTable):
     def commit(self, load_no: int, make_rows: Callable[[], DataFrame]) -> None:
         """Store a load's rows, which may carry a ``DELETED`` column."""
         super().commit(load_no, make_rows)
-        snapshot = max(self._numbers("snapshot"), default=-1)
-        recent = self._numbers("load", after=snapshot)
+        recent = self._loads(after=self._snapshot_no())
         if len(recent) >= self.snapshot_every:
             self._write("snapshot", recent[-1], self.read_with_deleted())
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The table as it stands, or as it stood ``before`` a load."""
-        return self.read_with_deleted(before).where(~F.col(DELETED)).drop(DELETED)
-
-    def read_with_deleted(self, before: float = math.inf) -> DataFrame:
-        """The latest rows of every key that was ever written, deletions included."""
-        snapshots = self._numbers("snapshot", before)[-1:]
-        loads = self._numbers("load", before, after=max(snapshots, default=-1))
-        if snapshots:
-            base = self._scan("snapshot", snapshots)
+    def read(self, before: float = math.inf, near: DataFrame | None = None) -> DataFrame:
+        """The table as it stands, or as it stood ``before`` a load.
+
+        With ``near``, rows may be left out unless their values in its columns occur in it.
+        """
+        return self.read_with_deleted(before, near).where(~F.col(DELETED)).drop(DELETED)
+
+    def read_with_deleted(
+        self, before: float = math.inf, near: DataFrame | None = None
+    ) -> DataFrame:
+        """Like ``read``, with a row marked ``DELETED`` for each key that was deleted last."""
+        snapshot_no = self._snapshot_no(before)
+        loads = self._loads(before, after=snapshot_no)
+        if snapshot_no >= 0:
+            base = self._scan("snapshot", [snapshot_no])
+        elif loads:
+            base = self._scan("load", [loads.pop(0)])
         else:
-            base, loads = self._scan("load", loads[:1]), loads[1:]
+            return self._scan("load", [])
+        base, recent = _thinned([base, self._scan("load", loads)], near)
         if not loads:
             return base
 
-        recent = self._scan("load", loads)
         same_key = [F.col(f"base.{key}").eqNullSafe(F.col(f"recent.{key}")) for key in self.keys]
         untouched = base.alias("base").join(recent.alias("recent"), same_key, "left_anti")
         if len(loads) > 1:
@@ -117,6 +128,9 @@ class UpsertTable(AppendTable):
             recent = recent.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
         return untouched.unionByName(recent)
 
+    def _snapshot_no(self, before: float = math.inf) -> int:
+        return next(self._newest_first("snapshot", before), -1)
+
     def _stored_schema(self) -> StructType:
         return super()._stored_schema().add(DELETED, BooleanType())
 
@@ -124,3 +138,15 @@ class UpsertTable(AppendTable):
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         super()._write(kind, number, rows)
+
+
+def _thinned(scans: list[DataFrame], near: DataFrame | None) -> list[DataFrame]:
+    """Filter stored rows where they are read, so that a small load never shuffles a large table.
+
+    A load with too many keys for that is left to meet the table in an ordinary shuffle.
+    """
+    if near is None or near.count() > MAX_BROADCAST_KEYS:
+        return scans
+    key_hash = F.xxhash64(*near.columns)
+    hashes = F.broadcast(near.select(key_hash.alias("_wanted")))
+    return [rows.join(hashes, key_hash == F.col("_wanted"), "left_semi") for rows in scans]

@@ -18,7 +18,8 @@ from pyspark.sql.types import (
 from tickloom import schemas
 from tickloom.functions.calendar import epoch_millis_date
 from tickloom.operators.series import Series, running_sum
-from tickloom.sources.formats import require_path
+from tickloom.sources.files import list_names
+from tickloom.sources.formats import empty_table, require_path
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -33,9 +34,11 @@ def read_response_files(spark: SparkSession, folder: str, schema: StructType) ->
     ``ticker=<ticker>/page_no=<page_no>/<response_id>.json``. Folder names are escaped the way
     Spark's ``partitionBy`` escapes them.
     """
+    if not list_names(spark, require_path(spark, folder)):
+        return empty_table(spark, schema)
     in_folder_names = [field for field in schema if field.name not in ("response_id", "body")]
     reader = spark.read.schema(StructType([StructField("body", StringType()), *in_folder_names]))
-    files = reader.text(require_path(spark, folder), wholetext=True, pathGlobFilter="*.json")
+    files = reader.text(folder, wholetext=True, pathGlobFilter="*.json")
     name = F.col("_metadata.file_name")
     misnamed = F.raise_error(F.format_string("%s is not named <response_id>.json", name))
     response_id = F.coalesce(F.substring_index(name, ".", 1).try_cast("long"), misnamed)

@@ -65,20 +65,25 @@ class LiveTargetStream:
         is_bar = F.col("close").isNotNull()
         self.recent_bars.commit(load_no, lambda: self._recent(load_no, arrivals.where(is_bar)))
         self.daily.update(load_no, arrivals.where(~is_bar))
-        self.targets.commit(load_no, lambda: self._latest_targets(arrivals))
+        self.targets.commit(load_no, lambda: self._latest_targets(load_no, arrivals))
 
     def _recent(self, load_no: int, new_bars: DataFrame) -> DataFrame:
         config = self.config
         signal_rows = max(config.mom_lookback, config.rev_lookback) + config.z_window
         bars_needed = 1 + max(signal_rows, config.vol_lookback, VOLUME_LOOKBACK)
-        stored = _of_tickers(self.recent_bars.read(before=load_no), new_bars)
+        stored = self._stored_bars(new_bars, before=load_no)
         age = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("date")))
-        bars = stored.drop(LOAD_NO).unionByName(new_bars.select(*schemas.BARS.names))
+        bars = stored.unionByName(new_bars.select(*schemas.BARS.names))
         return bars.withColumn("age", age).where(F.col("age") <= bars_needed)
 
-    def _latest_targets(self, arrivals: DataFrame) -> DataFrame:
-        bars = _of_tickers(self.recent_bars.read(), arrivals)
-        daily = _of_tickers(self.daily.read(), arrivals)
+    def _stored_bars(self, arrivals: DataFrame, before: int) -> DataFrame:
+        tickers = arrivals.select("ticker").distinct()
+        bars = self.recent_bars.read(before, near=tickers).drop(LOAD_NO)
+        return bars.join(tickers, "ticker", "left_semi")
+
+    def _latest_targets(self, load_no: int, arrivals: DataFrame) -> DataFrame:
+        bars = self._stored_bars(arrivals, before=load_no + 1)
+        daily = self.daily.read(near=arrivals.select("ticker").distinct())
         features = returns_panel(feature_store(bars, daily), self.config)
         return latest_rows(portfolio_targets(alpha_signals(features, self.config), self.config))
 
@@ -118,11 +123,7 @@ class LedgerStream:
         arrivals = Series(("ticker",), ("ingest_seq",))
         latest_sound = running_max(F.when(fault.isNull(), F.col("date"))).before()
         rows = arrivals.accumulate(arrivals.split(targets), booked_here=latest_sound)
-        stored = self.book.state.read(before=load_no)
-        rows = rows.join(stored.select("ticker", F.col("date").alias("booked")), "ticker", "left")
+        state = self.book.state.read(before=load_no)
+        rows = arrivals.attach(rows, state.select("ticker", F.col("date").alias("booked")), "left")
         stale = F.when(F.col("date") <= F.greatest("booked_here", "booked"), "already_booked")
         return rows.select(*targets.columns, F.coalesce(fault, stale).alias("reason"))
-
-
-def _of_tickers(rows: DataFrame, arrivals: DataFrame) -> DataFrame:
-    return rows.join(arrivals.select("ticker").distinct(), "ticker", "left_semi")

@@ -1,7 +1,7 @@
 """Alerts on changes of a ticker's volatility regime."""
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -38,8 +38,9 @@ class RegimeAlertStream:
         """Start, or continue from the checkpoint."""
         close = F.when(bar_fault().isNull(), F.col("close")).alias("close")
         track = partial(_track_regime, self.config.vol_lookback, self.config.vol_regime_threshold)
+        bars = raw_bars.select("ticker", "ingest_seq", F.unix_date("date").alias("day"), close)
         alerts = (
-            raw_bars.select("ticker", "ingest_seq", F.unix_date("date").alias("day"), close)
+            bars.mapInPandas(lambda chunks: map(_advancing, chunks), bars.schema)
             .groupBy("ticker")
             .applyInPandasWithState(track, _CHANGES, _STATE, "append", "NoTimeout")
             .select("ticker", F.date_from_unix_date("day").alias("date"), "regime", "vol_21d")
@@ -60,7 +61,8 @@ def _track_regime(
     state: GroupState,
 ) -> Iterator[pd.DataFrame]:
     last_day, old_closes, was_risk_off = state.get if state.exists else (-np.inf, [], False)
-    bars = _advancing_rows(chunks, last_day)
+    bars = reduce(lambda kept, chunk: _advancing(pd.concat([kept, chunk])), chunks, None)
+    bars = bars[bars["day"] > last_day]
     if bars.empty:
         return
     accepted = bars.dropna(subset="close")
@@ -80,14 +82,12 @@ def _track_regime(
     state.update((int(bars["day"].max()), closes[-lookback:].tolist(), bool(risk_off[-1])))
 
 
-def _advancing_rows(chunks: Iterator[pd.DataFrame], last_day: float) -> pd.DataFrame:
-    """The rows dated after all that arrived before them.
+def _advancing(bars: pd.DataFrame) -> pd.DataFrame:
+    """The rows dated after all rows of their ticker that arrived before them.
 
-    Filtering after each chunk keeps at most one row per date in memory, however many arrive.
+    A row that fails this among some rows fails it among all. So it is applied before the shuffle,
+    and again after each chunk of a ticker, which keeps at most one row per date in memory.
     """
-    kept = None
-    for chunk in chunks:
-        rows = pd.concat([kept, chunk]).sort_values("ingest_seq")
-        latest_before = np.maximum.accumulate(np.append(last_day, rows["day"]))[:-1]
-        kept = rows[rows["day"] > latest_before]
-    return kept
+    ordered = bars.sort_values("ingest_seq", ignore_index=True)
+    is_latest = ordered["day"] == ordered.groupby("ticker")["day"].cummax()
+    return ordered[is_latest].drop_duplicates(["ticker", "day"])
