@@ -22,7 +22,8 @@ HISTORIES = {"A": 720, "a": 700, " A": 150, 'Ü,"x"': 130, "FLAT": 120, "NA": 2,
 _DAYS = weekdays(760, date(2021, 3, 30))
 _NEAR_TERMS = ["GAIN", "re-gain", "lossless", "gainé", "ſoars"]
 _WORDS = [*TERMS, *_NEAR_TERMS, "利益", "null", '"a,b"', "\r\n"]
-_TIMES = ["Z", ".1234567Z", "-05:00", "+09:30", "", " ", "Z\n"]
+_ODD_TIMES = ["2022-02-30T10:00:00Z", "0001-01-01T00:00:00Z", "9999-12-31T23:59:59Z"]
+_ZONES = ["Z", ".1234567Z", "-05:00", "+09:30", "", " ", "Z\n"]
 
 
 def write_awkward_tables(folder: Path) -> str:
@@ -83,10 +84,10 @@ def _article(rng: random.Random, day: date) -> dict:
         return rng.choice([None, "", *[" ".join(rng.choices(_WORDS, k=4))] * 8])
 
     clock = rng.choice(["02:00:00", "20:00:00", "20:00:01", "21:00:00", "23:30:00"])
-    zone = rng.choices(_TIMES, [20, 3, 3, 3, 1, 1, 1])[0]
+    zone = rng.choices(_ZONES, [20, 3, 3, 3, 1, 1, 1])[0]
     return {
         "id": rng.choice([None, "", *[f"n{rng.randrange(2500)}"] * 30]),
-        "published_utc": rng.choice([None, "2022-02-30T10:00:00Z", *[f"{day}T{clock}{zone}"] * 40]),
+        "published_utc": rng.choice([None, *_ODD_TIMES, *[f"{day}T{clock}{zone}"] * 80]),
         "title": text(),
         "description": text(),
         "article_url": rng.choice([None, "", *[f"https://example.com/{rng.randrange(900)}"] * 9]),

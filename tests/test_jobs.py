@@ -132,17 +132,6 @@ def test_a_resumed_run_redoes_only_what_is_unfinished_or_stale(workspace, inputs
     assert workspace.completed_at(datasets.METRICS) == finished
 
 
-def test_the_command_line_runs_the_jobs_one_by_one(workspace, inputs, capsys):
-    options = ["--input", inputs.folder, "--output", workspace.root, "--vol-target", "0.3"]
-    assert cli.main(["panel", *options]) == 1
-    assert "run the 'clean' job first" in capsys.readouterr().err
-    for job in ("clean", "panel", "features", "signals", "targets", "backtest"):
-        assert cli.main([job, *options]) == 0
-    config = StrategyConfig(vol_target=0.3)
-    expected = Strategy(inputs.raw_bars(), inputs.raw_news(), lexicon(inputs), config).metrics()
-    assert_same_rows(workspace.read(datasets.METRICS), expected)
-
-
 def test_scratch_space_lies_in_the_configured_folder(spark, tmp_path):
     session = Mock(sparkContext=spark.sparkContext, conf={CHECKPOINT_SETTING: str(tmp_path)})
     assert Path(scratch_folder(session)).parent == tmp_path

@@ -7,35 +7,34 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import FRIDAY, MONDAY, table, tuples
+from tests.rows import FRIDAY, MONDAY, table, tuples, values
 from tickloom import schemas
 from tickloom.errors import JobStopped
 from tickloom.queries import plain_sql
 from tickloom.sources.inputs import Inputs
 from tickloom.streaming.accounts import LedgerStream, LiveTargetStream
 from tickloom.streaming.alerts import RegimeAlertStream
-from tickloom.streaming.core import landing_stream
+from tickloom.streaming.core import RAW_BARS, RAW_NEWS
 from tickloom.streaming.feeds import DailySentimentStream, NewsPageStream
-from tickloom.streaming.replay import Feed, replay
+from tickloom.streaming.replay import arrival_slices, replay
 
 
-def land(spark, folder, schema, rows):
-    table(spark, schema, rows).write.mode("append").parquet(str(folder))
-    return landing_stream(spark, str(folder), schema)
+def land(spark, folder, feed, rows):
+    table(spark, feed.schema, rows).write.mode("append").parquet(str(folder / feed.name))
+    return feed.stream(spark, str(folder))
 
 
 def test_a_batch_that_was_stored_but_not_confirmed_counts_once(spark, tmp_path):
     job = DailySentimentStream(spark, str(tmp_path), classifier=None)
     article = ("T", "a", f"{MONDAY}T12:00:00Z")
-    job.start(land(spark, tmp_path / "in", schemas.RAW_NEWS, [(1, *article)])).awaitTermination()
+    job.start(land(spark, tmp_path, RAW_NEWS, [(1, *article)])).awaitTermination()
     # As if the job had died between writing its table and recording the batch as done.
     for confirmation in Path(tmp_path, "checkpoint", "commits").iterdir():
         confirmation.unlink()
     later = [(2, *article), (3, "T", "b", article[2])]
-    stream = land(spark, tmp_path / "in", schemas.RAW_NEWS, later)
+    stream = land(spark, tmp_path, RAW_NEWS, later)
     query = job.start(stream, every="100 milliseconds")
     query.processAllAvailable()
     query.stop()
@@ -45,7 +44,7 @@ def test_a_batch_that_was_stored_but_not_confirmed_counts_once(spark, tmp_path):
 def test_alerts_do_not_depend_on_batches_or_on_how_a_batch_is_chunked(spark, awkward_dir, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
-    bars = Feed(Inputs(session, awkward_dir).raw_bars(), schemas.RAW_BARS)
+    bars = Inputs(session, awkward_dir).raw_bars()
     alerts = replay(RegimeAlertStream(session, str(tmp_path)), bars, batches=5)
     assert_same_rows(alerts, run_sql(plain_sql("stream_regime_alerts"), awkward_dir))
 
@@ -54,7 +53,7 @@ def test_unreadable_pages_are_reported(spark, tmp_path):
     # Made-up bodies: one cut off and stored twice, one merely without results.
     pages = table(spark, schemas.NEWS_PAGES, [(1, "T", 1, '{"res')] * 2 + [(2, "T", 1, "{}")])
     job = NewsPageStream(spark, str(tmp_path))
-    assert replay(job, Feed(pages, schemas.NEWS_PAGES, "response_id"), batches=1).isEmpty()
+    assert replay(job, pages, batches=1).isEmpty()
     assert tuples(job.unreadable.read(), "response_id") == [(1,)]
 
 
@@ -68,7 +67,7 @@ def test_refused_target_rows_are_reported_with_the_reason(spark, tmp_path):
         (6, "T", FRIDAY, 1, 0, 1, -1),
     ]
     job = LedgerStream(spark, str(tmp_path))
-    targets = Feed(table(spark, schemas.TARGET_FEED, rows), schemas.TARGET_FEED)
+    targets = table(spark, schemas.TARGET_FEED, rows)
     assert tuples(replay(job, targets, batches=2), "date") == [(MONDAY,)]
     assert dict(tuples(job.refused.read(), "ingest_seq", "reason")) == {
         1: "null_date",
@@ -81,8 +80,8 @@ def test_refused_target_rows_are_reported_with_the_reason(spark, tmp_path):
 
 def test_the_kill_switch_stops_live_targets_and_a_restart_loses_nothing(spark, tmp_path):
     rows = [(1, "T", MONDAY, 1, 1, 1, 1, 1), (2, "T", FRIDAY, 1, 1, 1, 2, 1)]
-    bars = land(spark, tmp_path / "bars", schemas.RAW_BARS, rows)
-    news = land(spark, tmp_path / "news", schemas.RAW_NEWS, [])
+    bars = land(spark, tmp_path, RAW_BARS, rows)
+    news = land(spark, tmp_path, RAW_NEWS, [])
     switch = iter([True, False, True, False, False])
     job = LiveTargetStream(spark, str(tmp_path), None, kill_switch=lambda: next(switch))
     with pytest.raises(JobStopped):
@@ -95,6 +94,5 @@ def test_the_kill_switch_stops_live_targets_and_a_restart_loses_nothing(spark, t
 
 
 def test_slices_cover_a_table_in_order(spark):
-    rows = spark.range(100).select(F.col("id").alias("ingest_seq"))
-    slices = [[seq for (seq,) in tuples(part)] for part in Feed(rows, rows.schema).slices(4)]
+    slices = [values(part, "id", "id") for part in arrival_slices(spark.range(100), "id", 4)]
     assert sum(slices, []) == list(range(100)) and min(map(len, slices)) > 20

@@ -9,14 +9,20 @@ from dataclasses import dataclass, fields
 from pyspark.ml import PipelineModel
 
 from tickloom.config import StrategyConfig
-from tickloom.errors import InvalidConfig, MissingInput, TickloomError
+from tickloom.errors import InvalidConfig, TickloomError
 from tickloom.models.lexicon import LexiconClassifier
 from tickloom.models.pretrained import OnnxClassifier
 from tickloom.operators.sentiment import Classifier
 from tickloom.plans import ingest, runs, stages
+from tickloom.plans.incremental import FeatureTables
+from tickloom.queries.catalog import QUERIES
 from tickloom.runtime import build_session
 from tickloom.sources.inputs import Inputs
-from tickloom.sources.workspace import IMPORTED_SENTIMENT, Workspace
+from tickloom.sources.workspace import IMPORTED_SENTIMENT, PARQUET, Dataset, Workspace
+from tickloom.streaming.accounts import LedgerStream, LiveTargetStream
+from tickloom.streaming.alerts import RegimeAlertStream
+from tickloom.streaming.core import StreamingJob
+from tickloom.streaming.feeds import CleanBarStream, DailySentimentStream, NewsPageStream
 
 
 @dataclass(frozen=True)
@@ -29,7 +35,8 @@ class Jobs:
 
     def ingest(self) -> None:
         """Turn the scoped tickers' JSON downloads into raw and clean datasets."""
-        ingest.ingest_and_clean(self._inputs().run_scopes(), self._inputs(), self.workspace)
+        inputs = self._inputs()
+        ingest.ingest_and_clean(inputs.run_scopes(), inputs, self.workspace, self.options.strict)
 
     def clean(self) -> None:
         """Clean the raw bar and news tables."""
@@ -87,10 +94,50 @@ class Jobs:
         """Finish a run that was stopped, with the parameters that it started with."""
         runs.resume_run(self.workspace, self._classifier())
 
+    def refresh(self) -> None:
+        """Merge the input folder's bars and news into a stored feature store, as --load-no."""
+        inputs, path = self._inputs(), f"{self.workspace.root}/incremental"
+        tables = FeatureTables(inputs.spark, path, self._classifier(), self.config)
+        tables.refresh(self._required("load_no"), inputs.raw_bars(), inputs.raw_news())
+
+    def stream(self) -> None:
+        """Run the --stream job over the Parquet files that land in <input>/<table>/."""
+        name = self._required("stream")
+        job = self._streaming_job(name, f"{self.workspace.root}/streams/{name}")
+        streams = [feed.stream(self.workspace.spark, self._required("input")) for feed in job.feeds]
+        job.start(*streams, every=self.options.every).awaitTermination()
+
+    def query(self) -> None:
+        """Store the result of a ready-made --query as Parquet."""
+        name = self._required("query")
+        result = QUERIES[name](self.workspace.spark, self._required("input"))
+        self.workspace.write(Dataset(f"queries/{name}", PARQUET, "query"), result)
+
+    def _required(self, option: str):
+        value = getattr(self.options, option)
+        if value is None:
+            raise InvalidConfig(f"the '{self.options.job}' job needs {_flag(option)}")
+        return value
+
     def _inputs(self) -> Inputs:
-        if self.options.input is None:
-            raise MissingInput(f"the '{self.options.job}' job needs --input")
-        return Inputs(self.workspace.spark, self.options.input)
+        return Inputs(self.workspace.spark, self._required("input"))
+
+    def _streaming_job(self, name: str, folder: str) -> StreamingJob:
+        spark = self.workspace.spark
+        match name:
+            case "clean-bars":
+                return CleanBarStream(spark, folder)
+            case "news-pages":
+                return NewsPageStream(spark, folder)
+            case "sentiment":
+                return DailySentimentStream(spark, folder, self._classifier())
+            case "targets":
+                return LiveTargetStream(spark, folder, self._classifier(), self.config)
+            case "alerts":
+                return RegimeAlertStream(spark, folder, self.config)
+            case "ledger":
+                return LedgerStream(spark, folder, self.config)
+        raise InvalidConfig(f"unknown stream {name!r}")
 
     def _classifier(self) -> Classifier | None:
         match self.options.classifier.split(":", 1):
@@ -137,10 +184,21 @@ def _parser() -> argparse.ArgumentParser:
         default="lexicon",
         help="lexicon (the default), none, learned:<folder> or onnx:<folder>",
     )
+    single = parser.add_argument_group("options of single jobs")
+    single.add_argument("--strict", action="store_true", help="fail on a download without bars")
+    single.add_argument("--load-no", type=int, help="higher than that of every earlier load")
+    single.add_argument(
+        "--stream", help="clean-bars, news-pages, sentiment, targets, alerts or ledger"
+    )
+    single.add_argument("--every", help="keep a stream running, with a batch this often")
+    single.add_argument("--query", choices=QUERIES, metavar="NAME", help="see tickloom.queries")
     parameters = parser.add_argument_group("strategy parameters")
     for field in fields(StrategyConfig):
-        flag = "--" + field.name.replace("_", "-")
         parameters.add_argument(
-            flag, type=field.type, default=field.default, metavar="X", help="default: %(default)s"
+            _flag(field.name), type=field.type, default=field.default, help="default: %(default)s"
         )
     return parser
+
+
+def _flag(option: str) -> str:
+    return "--" + option.replace("_", "-")

@@ -21,7 +21,7 @@ SEGMENT = "_segment"
 """The column that ``Series.split`` adds. It rises in the order that the rows were split in."""
 
 MAX_ROWS_SETTING = "spark.tickloom.maxSeriesRows"
-_DEFAULT_MAX_ROWS = 100_000
+_DEFAULT_MAX_ROWS = 500_000
 
 
 def max_series_rows(rows: DataFrame) -> int:
@@ -141,9 +141,10 @@ class Series:
                 return carried
             return F.coalesce(total.combine(carried, F.col(name)), carried, F.col(name))
 
-        rows = checkpointed(rows)
+        # Left lazy, the summaries would double the size of the plan with every call.
+        summaries = checkpointed(self._carried_totals(rows, window, totals))
         return (
-            rows.join(self._carried_totals(rows, window, totals), self.groups(rows))
+            rows.join(summaries, self.groups(rows))
             .withColumns({name: total.over(window) for name, total in totals.items()})
             .withColumns({name: across_segments(name, total) for name, total in totals.items()})
             .drop("_carried")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.config import DEFAULTS, StrategyConfig
-from tickloom.operators.cleaning import time_order
+from tickloom.operators.cleaning import history_order
 from tickloom.operators.features import feature_store, returns_panel
 from tickloom.operators.ledger import booking_order, position_ledger
 from tickloom.operators.metrics import metrics_summary, performance_metrics, tearsheet_series
@@ -48,7 +48,7 @@ def store_scored_news(
 
 def store_daily_sentiment(workspace: Workspace, scored: DataFrame) -> DataFrame:
     """Add scored articles up by ticker and day, and store the result in date order."""
-    return workspace.write(datasets.DAILY_SENTIMENT, time_order(daily_sentiment(scored)))
+    return workspace.write(datasets.DAILY_SENTIMENT, history_order(daily_sentiment(scored)))
 
 
 def merge_features(

@@ -2,50 +2,48 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom import schemas
 from tickloom.queries.common import lexicon
 from tickloom.runtime import scratch_folder
 from tickloom.sources.inputs import Inputs
 from tickloom.streaming.accounts import LedgerStream, LiveTargetStream
 from tickloom.streaming.alerts import RegimeAlertStream
 from tickloom.streaming.feeds import CleanBarStream, DailySentimentStream, NewsPageStream
-from tickloom.streaming.replay import Feed, replay
+from tickloom.streaming.replay import replay
 
 
 def stream_clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars, cleaned as they arrive."""
-    bars = Feed(Inputs(spark, data_dir).raw_bars(), schemas.RAW_BARS)
-    return replay(CleanBarStream(spark, scratch_folder(spark)), bars)
+    job = CleanBarStream(spark, scratch_folder(spark))
+    return replay(job, Inputs(spark, data_dir).raw_bars())
 
 
 def stream_news_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean articles of the JSON news pages, taken as the pages land."""
-    pages = Feed(Inputs(spark, data_dir).news_pages(), schemas.NEWS_PAGES, arrival="response_id")
-    return replay(NewsPageStream(spark, scratch_folder(spark)), pages)
+    job = NewsPageStream(spark, scratch_folder(spark))
+    return replay(job, Inputs(spark, data_dir).news_pages())
 
 
 def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sentiment, kept current as articles arrive."""
     inputs = Inputs(spark, data_dir)
-    news = Feed(inputs.raw_news(), schemas.RAW_NEWS)
-    return replay(DailySentimentStream(spark, scratch_folder(spark), lexicon(inputs)), news)
+    job = DailySentimentStream(spark, scratch_folder(spark), lexicon(inputs))
+    return replay(job, inputs.raw_news())
 
 
 def stream_live_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's latest signal and target weight, kept current from both feeds."""
     inputs = Inputs(spark, data_dir)
-    bars = Feed(inputs.raw_bars(), schemas.RAW_BARS)
-    news = Feed(inputs.raw_news(), schemas.RAW_NEWS)
-    return replay(LiveTargetStream(spark, scratch_folder(spark), lexicon(inputs)), bars, news)
+    job = LiveTargetStream(spark, scratch_folder(spark), lexicon(inputs))
+    return replay(job, inputs.raw_bars(), inputs.raw_news())
 
 
 def stream_regime_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every change of a ticker's volatility regime."""
-    bars = Feed(Inputs(spark, data_dir).raw_bars(), schemas.RAW_BARS)
-    return replay(RegimeAlertStream(spark, scratch_folder(spark)), bars)
+    job = RegimeAlertStream(spark, scratch_folder(spark))
+    return replay(job, Inputs(spark, data_dir).raw_bars())
 
 
 def stream_position_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger, booked as target rows arrive."""
-    targets = Feed(Inputs(spark, data_dir).target_feed(), schemas.TARGET_FEED)
-    return replay(LedgerStream(spark, scratch_folder(spark)), targets)
+    job = LedgerStream(spark, scratch_folder(spark))
+    return replay(job, Inputs(spark, data_dir).target_feed())

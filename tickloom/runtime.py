@@ -81,8 +81,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution merges partitions by their size alone; an explicit count keeps them apart.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return rows.repartition(int(initial or settings.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -20,7 +20,7 @@ from tickloom.plans.incremental import AccountBook, DailySentimentTable
 from tickloom.runtime import cached
 from tickloom.schemas import DAY_KEY
 from tickloom.sources.loads import LOAD_NO, AppendTable, UpsertTable
-from tickloom.streaming.core import start_loads
+from tickloom.streaming.core import RAW_BARS, RAW_NEWS, TARGET_FEED, start_loads
 from tickloom.streaming.feeds import new_article_scores, new_clean_bars
 
 
@@ -31,6 +31,8 @@ class LiveTargetStream:
     out of them. So just those are stored, and a batch recomputes them for the tickers it touches.
     """
 
+    feeds = (RAW_BARS, RAW_NEWS)
+
     def __init__(
         self,
         spark: SparkSession,
@@ -91,6 +93,8 @@ class LiveTargetStream:
 class LedgerStream:
     """Books target rows as they arrive. Rows are judged singly, and never revised once booked."""
 
+    feeds = (TARGET_FEED,)
+
     def __init__(self, spark: SparkSession, folder: str, config: StrategyConfig = DEFAULTS) -> None:
         refused = StructType([*schemas.TARGET_FEED, StructField("reason", StringType())])
         self.folder = folder

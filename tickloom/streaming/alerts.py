@@ -14,7 +14,7 @@ from pyspark.sql.streaming.state import GroupState
 from tickloom.config import DEFAULTS, StrategyConfig
 from tickloom.functions.signals import RISK_OFF, RISK_ON
 from tickloom.operators.cleaning import bar_fault
-from tickloom.streaming.core import stream_writer
+from tickloom.streaming.core import RAW_BARS, stream_writer
 
 _CHANGES = "ticker string, day int, regime string, vol_21d double"
 _ALERTS = "ticker string, date date, regime string, vol_21d double"
@@ -29,6 +29,8 @@ class RegimeAlertStream:
     date, its regime and one volatility window of closes.
     """
 
+    feeds = (RAW_BARS,)
+
     def __init__(self, spark: SparkSession, folder: str, config: StrategyConfig = DEFAULTS) -> None:
         self.spark = spark
         self.folder = folder

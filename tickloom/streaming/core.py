@@ -1,6 +1,7 @@
 """The parts that all streaming jobs share."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,28 +9,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tickloom import schemas
 from tickloom.operators.copies import first_values
 from tickloom.runtime import cached
 
 
+@dataclass(frozen=True)
+class Feed:
+    """An input table as a stream: its name, its schema, and the column that orders its arrival."""
+
+    name: str
+    schema: StructType
+    arrival: str = "ingest_seq"
+
+    def stream(self, spark: SparkSession, landing: str) -> DataFrame:
+        """The Parquet files that land in ``<landing>/<name>``."""
+        return spark.readStream.schema(self.schema).parquet(f"{landing}/{self.name}")
+
+
+RAW_BARS = Feed("raw_bars", schemas.RAW_BARS)
+RAW_NEWS = Feed("raw_news", schemas.RAW_NEWS)
+NEWS_PAGES = Feed("news_pages", schemas.NEWS_PAGES, arrival="response_id")
+TARGET_FEED = Feed("target_feed", schemas.TARGET_FEED)
+
+
 class StreamingJob(Protocol):
-    """A job with its own ``folder``. ``start`` takes one stream per feed; ``read`` the result."""
+    """A job with its own ``folder``, whose ``start`` takes a stream of each of its ``feeds``."""
 
+    feeds: Sequence[Feed]
     folder: str
     start: Callable[..., StreamingQuery]
     read: Callable[[], DataFrame]
 
 
-def landing_stream(
-    spark: SparkSession, folder: str, schema: StructType, max_batch_size: str | None = None
-) -> DataFrame:
-    """Stream the Parquet files that land in ``folder``, at most ``max_batch_size`` at a time."""
-    reader = spark.readStream.schema(schema)
-    if max_batch_size:
-        reader = reader.option("maxBytesPerTrigger", max_batch_size)
-    return reader.parquet(folder)
-
-
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Emit each key's earliest row, once, in the batch that brings it. Needs update mode.
 

@@ -13,7 +13,7 @@ from tickloom.plans.incremental import DailySentimentTable
 from tickloom.schemas import DAY_KEY
 from tickloom.sources.loads import LOAD_NO, AppendTable
 from tickloom.sources.responses import parse_bodies, result_elements, unreadable_pages
-from tickloom.streaming.core import first_arrivals, start_loads
+from tickloom.streaming.core import NEWS_PAGES, RAW_BARS, RAW_NEWS, first_arrivals, start_loads
 
 _ARTICLE_KEY = ["ticker", "id"]
 _ELEMENT_KEY = ["response_id", "element_no"]
@@ -34,6 +34,8 @@ def new_article_scores(raw_news: DataFrame, classifier: Classifier | None) -> Da
 class CleanBarStream:
     """Appends clean bars to a table. A bad first copy also blocks copies in later batches."""
 
+    feeds = (RAW_BARS,)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
         self.bars = AppendTable(spark, f"{folder}/bars", schemas.BARS)
@@ -53,6 +55,8 @@ class CleanBarStream:
 class DailySentimentStream:
     """Scores articles and upserts the days on which they were published, however long ago."""
 
+    feeds = (RAW_NEWS,)
+
     def __init__(self, spark: SparkSession, folder: str, classifier: Classifier | None) -> None:
         self.folder = folder
         self.classifier = classifier
@@ -71,6 +75,8 @@ class DailySentimentStream:
 class NewsPageStream:
     """Appends the clean articles of JSON news pages to a table, and reports unreadable pages."""
 
+    feeds = (NEWS_PAGES,)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         articles = StructType([schemas.RESPONSE_ID, schemas.ELEMENT_NO, *schemas.ARTICLES])
         pages = StructType([schemas.RESPONSE_ID, schemas.TICKER, schemas.PAGE_NO])

@@ -1,44 +1,34 @@
 """Backfilling a streaming job from stored tables."""
 
-from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tickloom.streaming.core import StreamingJob, landing_stream
+from tickloom.streaming.core import StreamingJob
 
 
-@dataclass(frozen=True)
-class Feed:
-    """A stored table, the schema to stream it with, and the column that gives its arrival order."""
+def arrival_slices(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
+    """The rows as ``count`` parts of about equal size that follow one another in ``arrival``."""
+    shares = [number / count for number in range(count)]
+    starts = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or [0] * count
+    cuts = [F.lit(True), *(F.col(arrival) >= start for start in starts[1:]), F.lit(False)]
+    return [rows.where(from_here & ~from_next) for from_here, from_next in pairwise(cuts)]
 
-    rows: DataFrame
-    schema: StructType
-    arrival: str = "ingest_seq"
 
-    def slices(self, count: int) -> list[DataFrame]:
-        """The table as ``count`` consecutive parts of about equal size."""
-        arrival = F.col(self.arrival)
-        shares = [number / count for number in range(count)]
-        starts = self.rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or [0] * count
-        cuts = [F.lit(True), *(arrival >= start for start in starts[1:]), F.lit(False)]
-        rows = self.rows.select(*self.schema.names)
-        return [rows.where(cuts[number] & ~cuts[number + 1]) for number in range(count)]
-
-
-def replay(job: StreamingJob, *feeds: Feed, batches: int = 3) -> DataFrame:
-    """Land the feeds in the job's folder slice by slice, and return what it has stored at the end.
+def replay(job: StreamingJob, *tables: DataFrame, batches: int = 3) -> DataFrame:
+    """Land one table per feed slice by slice, and return what the job has stored at the end.
 
     The job is started after each slice and runs until it has caught up. A file source orders files
     by their modification time only, so that wait is what guarantees the arrival order.
     """
-    spark = feeds[0].rows.sparkSession
-    landings = {f"{job.folder}/landing-{number}": feed for number, feed in enumerate(feeds)}
-    slices = {path: feed.slices(batches) for path, feed in landings.items()}
-    for batch in range(batches):
-        for path in landings:
-            slices[path][batch].write.mode("append").parquet(path)
-        streams = [landing_stream(spark, path, feed.schema) for path, feed in landings.items()]
-        job.start(*streams).awaitTermination()
+    spark, landing = tables[0].sparkSession, f"{job.folder}/landing"
+    sliced = [
+        arrival_slices(rows.select(*feed.schema.names), feed.arrival, batches)
+        for rows, feed in zip(tables, job.feeds, strict=True)
+    ]
+    for slices in zip(*sliced, strict=True):
+        for rows, feed in zip(slices, job.feeds, strict=True):
+            rows.write.mode("append").parquet(f"{landing}/{feed.name}")
+        job.start(*(feed.stream(spark, landing) for feed in job.feeds)).awaitTermination()
     return job.read()
