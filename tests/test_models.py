@@ -32,6 +32,11 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def model_path(tmp_path):
+    return str(tmp_path / "model")
+
+
 def frame(statement, data_dir):
     return run_sql(plain_sql(statement), data_dir).to_pandas(date_as_object=False)
 
@@ -88,7 +93,7 @@ def test_gate_weights_equal_coordinate_descent(spark, data_dir):
         np.testing.assert_allclose(np.array(found[regime], dtype=float), expected, atol=1e-9)
 
 
-def test_direction_model_equals_logistic_regression_and_reloads(spark, sample_dir, tmp_path):
+def test_direction_model_equals_logistic_regression_and_reloads(spark, sample_dir, model_path):
     rows = labelled_signals(sample_dir)
     train, test = rows[rows.label_date < TEST_FROM], rows[rows.date >= TEST_FROM]
     x, fit = with_intercept(train), np.zeros(4)
@@ -97,27 +102,27 @@ def test_direction_model_equals_logistic_regression_and_reloads(spark, sample_di
         fit += np.linalg.solve((x.T * p * (1 - p)) @ x, x.T @ ((train.fwd_ret_5d > 0) - p))
 
     alphas = default_strategy(spark, sample_dir).signals()
-    scored = forecasts.return_direction_model(alphas, fits.TEST_FROM, str(tmp_path))
+    scored = forecasts.return_direction_model(alphas, fits.TEST_FROM, model_path)
     found = values(scored.where(F.col("went_up").isNotNull()), "up_probability", "ticker", "date")
     np.testing.assert_allclose(found, 1 / (1 + np.exp(-with_intercept(test) @ fit)), atol=1e-3)
 
     later = spark.createDataFrame(test[SIGNALS].head(1))
-    reloaded = forecasts.with_up_probability(later, PipelineModel.load(str(tmp_path)))
+    reloaded = forecasts.with_up_probability(later, PipelineModel.load(model_path))
     assert values(reloaded, "up_probability") == pytest.approx(found[:1])
 
 
-def test_direction_model_is_undecided_without_both_outcomes(spark, awkward_dir, tmp_path):
+def test_direction_model_is_undecided_without_both_outcomes(spark, awkward_dir, model_path):
     alphas = default_strategy(spark, awkward_dir).signals()
-    scored = forecasts.return_direction_model(alphas, date(2000, 1, 1), str(tmp_path))
+    scored = forecasts.return_direction_model(alphas, date(2000, 1, 1), model_path)
     assert set(values(scored, "up_probability")) == {0.5}
-    assert PipelineModel.load(str(tmp_path)).stages == []
+    assert PipelineModel.load(model_path).stages == []
 
 
-def test_the_learned_classifier_beats_the_lexicon_on_later_articles(spark, sample_dir, tmp_path):
+def test_the_learned_classifier_beats_the_lexicon_on_later_articles(spark, sample_dir, model_path):
     inputs = Inputs(spark, sample_dir)
     news = clean_news(inputs.raw_news())
     later = text_classifier.train_sentiment_classifier(
-        news, inputs.news_labels(), lexicon(inputs), fits.TEST_FROM, str(tmp_path)
+        news, inputs.news_labels(), lexicon(inputs), fits.TEST_FROM, model_path
     ).toArrow()
     statement = expand_sql("SELECT * FROM {labelled_articles} WHERE date >= DATE '2023-01-01'")
     assert_same_rows(later.drop_columns("predicted_score"), run_sql(statement, sample_dir))
@@ -126,7 +131,7 @@ def test_the_learned_classifier_beats_the_lexicon_on_later_articles(spark, sampl
     accuracy = scores.eq(labelled.true_score, axis=0).mean()
     assert accuracy.predicted_score >= max(0.8, accuracy.baseline_score + 0.05)
 
-    rescored = score_news(news, PipelineModel.load(str(tmp_path)))
+    rescored = score_news(news, PipelineModel.load(model_path))
     predicted = set(zip(labelled.id, labelled.predicted_score, strict=True))
     assert predicted <= set(tuples(rescored, "id", "sentiment_score"))
 
@@ -148,7 +153,7 @@ def path_weights(returns, deviations, transitions):
     return paths, weights / weights.sum()
 
 
-def test_hidden_regimes_equal_a_sum_over_all_paths(spark, tmp_path):
+def test_hidden_regimes_equal_a_sum_over_all_paths(spark, model_path):
     rng = np.random.default_rng(4)
     sequences = {"A": rng.normal(0, 0.01, 9), "B": rng.normal(0, 0.04, 6), "C": np.zeros(1)}
     sequences["B"][3] = -5.0
@@ -169,9 +174,9 @@ def test_hidden_regimes_equal_a_sum_over_all_paths(spark, tmp_path):
             rows.append((ticker, day, returns[known - 1]))
             expected.append((weights @ paths[:, -1], weights @ deviations[paths[:, -1]]))
     panel = table(spark, "ticker string, date date, logret_1d double", reversed(rows))
-    found = tuples(hidden_regimes.hidden_regime_model(panel, str(tmp_path)))
+    found = tuples(hidden_regimes.hidden_regime_model(panel, model_path))
     np.testing.assert_allclose([row[2:] for row in found], expected, rtol=0, atol=1e-10)
-    saved = hidden_regimes.RegimeModel.load(spark, str(tmp_path))
+    saved = hidden_regimes.RegimeModel.load(spark, model_path)
     np.testing.assert_allclose(saved.transitions, transitions, rtol=0, atol=1e-10)
 
 

@@ -55,6 +55,14 @@ def test_an_empty_csv_dataset_replaces_the_old_one_and_keeps_its_header(spark, t
     assert formats.csv_scan(spark, str(tmp_path), KEYED).columns == KEYED.names
 
 
+@pytest.mark.parametrize("sink", [formats.csv_sink, formats.parquet_sink, formats.json_sink])
+def test_a_sink_never_wipes_a_folder_that_is_not_a_dataset(spark, tmp_path, sink):
+    write(tmp_path / "notes.txt", "keep me")
+    with pytest.raises(InvalidConfig, match="notes.txt"):
+        sink(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_metrics_json_has_ten_decimals_and_keeps_nulls(spark, tmp_path):
     metrics = table(spark, "ticker string, sharpe double, win_rate double", [("T", None, 1 / 3)])
     formats.metrics_json_sink(metrics, str(tmp_path))
@@ -130,6 +138,15 @@ def test_a_load_counts_once_and_only_when_complete(spark, tmp_path):
         stored.commit(0, lambda: table(spark, KEYED, []))
 
 
+@pytest.mark.parametrize(("limit", "keys"), [(2, [None, "a"]), (1, [None, "a", "b"])])
+def test_only_a_small_load_filters_the_stored_rows(spark, tmp_path, monkeypatch, limit, keys):
+    monkeypatch.setattr("tickloom.sources.loads.MAX_BROADCAST_KEYS", limit)
+    stored = UpsertTable(spark, str(tmp_path), KEYED, ["key"])
+    stored.commit(0, lambda: table(spark, KEYED, [("a", 1), ("b", 1), (None, 1)]))
+    near = table(spark, "key string", [("a",), (None,)])
+    assert values(stored.read(near=near), "key", "key") == keys
+
+
 @pytest.mark.parametrize("snapshot_every", [2, 100])
 def test_upserts_replace_and_delete_by_key(spark, tmp_path, snapshot_every):
     stored = UpsertTable(spark, str(tmp_path), KEYED, ["key"], snapshot_every)

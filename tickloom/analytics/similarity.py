@@ -7,6 +7,7 @@ meet in a bucket, and only those whose whole signatures are close as well are co
 
 import json
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ TILE_SIZE = 1_000
 
 _WORDS = 16
 _BITS = 64 * _WORDS
+_PAIRS = "ticker_a string, ticker_b string, similarity double, shared_days long"
 
 
 def approx_similar_tickers(
@@ -38,49 +40,52 @@ def approx_similar_tickers(
 
     A date without a row counts as a return of 0. Every pair that is returned is exact.
     """
+    days = F.collect_list(F.struct(F.unix_date("date").alias("day"), "logret_1d")).alias("days")
     vectors = checkpointed(
         panel.groupBy("ticker")
-        .agg(
-            F.collect_list(F.struct(F.unix_date("date"), "logret_1d")).alias("days"),
-            F.sqrt(F.sum(F.col("logret_1d") ** 2)).alias("norm"),
-        )
-        .where((F.size("days") >= min_rows) & (F.col("norm") > 0))
-        .select("ticker", "norm", F.map_from_entries("days").alias("returns"))
-        .withColumn("signature", _signature(F.col("returns"), seed))
+        .agg(days, F.bool_or(F.col("logret_1d") != 0).alias("moves"))
+        .where((F.size("days") >= min_rows) & F.col("moves"))
+        .select("ticker", "days", _signature(F.col("days"), seed).alias("signature"))
     )
     flip_chance = math.acos(threshold) / math.pi
     pairs = _candidates(vectors.select("ticker", "signature"), flip_chance, seed, tile_size)
     for side in "ab":
-        renamed = [F.col(name).alias(f"{name}_{side}") for name in ("ticker", "norm", "returns")]
-        pairs = pairs.join(vectors.select(*renamed), f"ticker_{side}")
+        renamed = vectors.select("ticker", "days").toDF(f"ticker_{side}", f"days_{side}")
+        pairs = pairs.join(renamed, f"ticker_{side}")
+    return pairs.mapInArrow(_compare, _PAIRS).where(F.col("similarity") >= threshold)
 
-    products = F.map_values(F.map_zip_with("returns_a", "returns_b", lambda _, a, b: a * b))
-    dot = F.aggregate("products", F.lit(0.0), lambda total, product: total + product)
-    return (
-        pairs.withColumn("products", F.array_compact(products))
-        .select(
-            "ticker_a",
-            "ticker_b",
-            (dot / (F.col("norm_a") * F.col("norm_b"))).alias("similarity"),
-            F.size("products").cast("long").alias("shared_days"),
-        )
-        .where(F.col("similarity") >= threshold)
-    )
+
+def _days_and_returns(entries: pa.StructArray) -> list[np.ndarray]:
+    return [field.to_numpy() for field in entries.flatten()]
 
 
-def _signature(returns: Column, seed: int) -> Column:
+def _signature(days: Column, seed: int) -> Column:
     @F.arrow_udf(ArrayType(LongType()))
-    def sign_bits(days: pa.Array, values: pa.Array) -> pa.Array:
-        calendar, day_index = np.unique(days.flatten().to_numpy(), return_inverse=True)
-        matrix = np.zeros((len(days), len(calendar)))
-        matrix[days.value_parent_indices().to_numpy(), day_index] = values.flatten().to_numpy()
+    def sign_bits(vectors: pa.Array) -> pa.Array:
+        day_numbers, returns = _days_and_returns(vectors.flatten())
+        calendar, day_index = np.unique(day_numbers, return_inverse=True)
+        matrix = np.zeros((len(vectors), len(calendar)))
+        matrix[vectors.value_parent_indices().to_numpy(), day_index] = returns
         # Seeding by the day gives every task the same projections without sending them around.
         generators = (np.random.default_rng([seed, day]) for day in calendar.astype(np.uint32))
         projections = np.array([generator.standard_normal(_BITS) for generator in generators])
         words = np.packbits(matrix @ projections > 0, axis=1).view(np.int64)
         return pa.array(words.tolist(), pa.list_(pa.int64()))
 
-    return sign_bits(F.map_keys(returns), F.map_values(returns))
+    return sign_bits(days)
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The exact cosine and the number of shared days of each pair."""
+    for pairs in batches:
+        cosines, shared_days = np.empty(len(pairs)), np.empty(len(pairs), np.int64)
+        for row, vectors in enumerate(zip(pairs["days_a"], pairs["days_b"], strict=True)):
+            (days_a, a), (days_b, b) = (_days_and_returns(vector.values) for vector in vectors)
+            _, in_a, in_b = np.intersect1d(days_a, days_b, assume_unique=True, return_indices=True)
+            cosines[row] = a[in_a] @ b[in_b] / math.sqrt((a @ a) * (b @ b))
+            shared_days[row] = len(in_a)
+        columns = [pairs["ticker_a"], pairs["ticker_b"], cosines, shared_days]
+        yield pa.record_batch(columns, ["ticker_a", "ticker_b", "similarity", "shared_days"])
 
 
 def _bands(tickers: int, flip_chance: float, seed: int) -> Column:
@@ -118,18 +123,14 @@ def _candidates(signatures: DataFrame, flip_chance: float, seed: int, tile_size:
         )
 
     differing = [F.col("signature_a")[w].bitwiseXOR(F.col("signature_b")[w]) for w in words]
-
-    def agrees_on(mask: Column) -> Column:
-        return sum(F.bit_count(differing[word].bitwiseAND(mask[word])) for word in words) == 0
-
     # Four standard deviations above the distance that a pair at the threshold is expected to have.
     limit = _BITS * flip_chance + 4 * math.sqrt(_BITS * flip_chance * (1 - flip_chance))
     is_close = sum(F.bit_count(word) for word in differing) <= limit
-    met_earlier = F.exists(F.slice(bands, 1, F.col("band")), agrees_on)
     return (
         side("a", "b", F.sequence(tile, last_tile))
         .hint("merge")
         .join(side("b", "a", F.sequence(F.lit(0), tile)), [*buckets.keys, "tile_a", "tile_b"])
-        .where((F.col("ticker_a") < F.col("ticker_b")) & is_close & ~met_earlier)
+        .where((F.col("ticker_a") < F.col("ticker_b")) & is_close)
         .select("ticker_a", "ticker_b")
+        .distinct()
     )

@@ -117,7 +117,7 @@ def return_direction_model(
     """Learn whether next week's return is positive, save the model, and score the later rows."""
     rows = checkpointed(_usable_rows(alphas).withColumn("went_up", F.col(LABEL) > 0))
     model = fit_direction_model(rows.where(F.col("label_date") < test_from))
-    model.write().overwrite().save(model_path)
+    model.save(model_path)
     scored = with_up_probability(rows.where(F.col("date") >= test_from), model)
     return scored.select(*DAY_KEY, "went_up", "up_probability")
 

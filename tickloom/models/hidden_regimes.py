@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from tickloom.runtime import checkpointed
-from tickloom.sources.formats import json_scan, json_sink
+from tickloom.sources.formats import json_scan
 
 MIN_DEVIATION = 1e-4
 
@@ -32,9 +32,9 @@ class RegimeModel:
     transitions: np.ndarray
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the parameters as JSON."""
+        """Store the parameters as JSON, at a path that does not exist yet."""
         columns = [F.lit(getattr(self, name).tolist()).alias(name) for name in _SAVED.names]
-        json_sink(spark.range(1, numPartitions=1).select(*columns), path)
+        spark.range(1, numPartitions=1).select(*columns).write.json(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

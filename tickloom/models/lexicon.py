@@ -27,8 +27,9 @@ class LexiconClassifier:
     batch_size = 10_000
 
     def __init__(self, weights: Mapping[str, int]) -> None:
-        self._terms = pa.array(list(weights), pa.string())
-        self._weights = np.array(list(weights.values()), dtype=np.float64)
+        terms = [term for term in weights if term]
+        self._terms = pa.array(terms, pa.string())
+        self._weights = np.array([weights[term] for term in terms], dtype=np.float64)
 
     @classmethod
     def from_table(cls, terms: DataFrame) -> Self:

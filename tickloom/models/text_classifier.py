@@ -67,7 +67,7 @@ def train_sentiment_classifier(
     articles = checkpointed(articles.join(agreed_scores(labels), "id", "left"))
     examples = articles.where((F.col("date") < test_from) & F.col("true_score").isNotNull())
     model = fit_text_classifier(examples.withColumn("text", article_text(examples)))
-    model.write().overwrite().save(model_path)
+    model.save(model_path)
 
     later = articles.where(F.col("date") >= test_from)
     for name, classifier in {"baseline_score": baseline, "predicted_score": model}.items():

@@ -20,7 +20,8 @@ from tickloom.operators.signals import alpha_report, alpha_signals
 from tickloom.operators.splits import walk_forward_splits
 from tickloom.operators.validation import bookable_rows, sanity_checks
 from tickloom.plans.controls import KillSwitch, environment_switch, log_problems, stop_if
-from tickloom.runtime import spread
+from tickloom.runtime import cached, spread
+from tickloom.schemas import LEDGER_VALUES
 from tickloom.sources import workspace as datasets
 from tickloom.sources.inputs import Inputs
 from tickloom.sources.workspace import Dataset, Workspace
@@ -104,11 +105,13 @@ def store_ledger(
 
 def store_report(workspace: Workspace, ledger: DataFrame) -> DataFrame:
     """Store a ledger's metrics, in full and as JSON, and the tables of its tear sheet."""
-    logger.info("Walk-forward splits available: %d", walk_forward_splits(ledger).count())
-    ledger = booking_order(ledger).split(ledger)
-    metrics = workspace.write(datasets.METRICS, performance_metrics(ledger))
+    accounts = booking_order(ledger)
+    with cached(ledger.select(*accounts.keys, *accounts.order, *LEDGER_VALUES)) as rows:
+        logger.info("Walk-forward splits available: %d", walk_forward_splits(rows).count())
+        segments = accounts.split(rows)
+        metrics = workspace.write(datasets.METRICS, performance_metrics(segments))
+        workspace.write(datasets.TEARSHEET, tearsheet_series(segments))
     workspace.write(datasets.METRICS_JSON, metrics.drop("n_days"))
-    workspace.write(datasets.TEARSHEET, tearsheet_series(ledger))
     workspace.write(datasets.SUMMARY, metrics_summary(metrics))
     return metrics
 

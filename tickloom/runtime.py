@@ -16,6 +16,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Windows cost much per byte, so even small partitions are worth a core each.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember every key that they have seen, which takes a store that lives on disk.

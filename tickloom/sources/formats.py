@@ -1,16 +1,21 @@
-"""CSV, Parquet and JSON datasets. Writers replace what is there; readers never infer types."""
+"""CSV, Parquet and JSON datasets. Writers replace an earlier one; readers never infer types."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tickloom import schemas
-from tickloom.errors import MissingInput
+from tickloom.errors import InvalidConfig, MissingInput
 from tickloom.operators.copies import FILE_POSITION
-from tickloom.sources.files import exists
+from tickloom.sources.files import exists, list_names
 
 METRIC_DECIMALS = 10
 
+# What Spark leaves in a dataset's folder: parts, its own markers, and checksums of both.
+_DATASET_FILE = re.compile(r"\.?(part-|_SUCCESS|_temporary|__magic|spark-staging-)")
+
 # RFC 4180 with a header. Spark's defaults would escape quotes with a backslash, trim white space
 # and end a record at a line break inside quotes.
 _CSV = {"header": True, "escape": '"', "encoding": "UTF-8", "timeZone": "UTC"}
@@ -68,7 +73,7 @@ def with_file_position(rows: DataFrame) -> DataFrame:
 
 def csv_sink(rows: DataFrame, path: str) -> None:
     """Write CSV that ``csv_scan`` reads back undamaged. An empty table keeps its header."""
-    rows.write.mode("overwrite").options(**_CSV_WRITE).csv(path)
+    _replacing(rows, path).options(**_CSV_WRITE).csv(path)
 
 
 def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -79,7 +84,7 @@ def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = Non
 
 def parquet_sink(rows: DataFrame, path: str) -> None:
     """Write a Parquet dataset."""
-    rows.write.mode("overwrite").parquet(path)
+    _replacing(rows, path).parquet(path)
 
 
 def json_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -89,7 +94,7 @@ def json_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def json_sink(rows: DataFrame, path: str) -> None:
     """Write one JSON object per row, null fields included."""
-    rows.write.mode("overwrite").json(path, ignoreNullFields=False)
+    _replacing(rows, path).json(path, ignoreNullFields=False)
 
 
 def metrics_json_sink(metrics: DataFrame, path: str) -> None:
@@ -113,3 +118,11 @@ def ticker_files_scan(
         name = F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
     ticker = F.left(name, F.length(name) - len(suffix))
     return reader.csv(require_path(spark, folder)).select(ticker.alias("ticker"), *stored.names)
+
+
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces a dataset, and refuses a path that holds anything else."""
+    for name in list_names(rows.sparkSession, path):
+        if not _DATASET_FILE.match(name):
+            raise InvalidConfig(f"{path} is not a dataset that can be replaced: it holds {name}")
+    return rows.write.mode("overwrite")

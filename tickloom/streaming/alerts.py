@@ -1,7 +1,7 @@
 """Alerts on changes of a ticker's volatility regime."""
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -63,33 +63,39 @@ def _track_regime(
     state: GroupState,
 ) -> Iterator[pd.DataFrame]:
     last_day, old_closes, was_risk_off = state.get if state.exists else (-np.inf, [], False)
-    bars = reduce(lambda kept, chunk: _advancing(pd.concat([kept, chunk])), chunks, None)
-    bars = bars[bars["day"] > last_day]
-    if bars.empty:
-        return
-    accepted = bars.dropna(subset="close")
-    closes = np.concatenate([old_closes, accepted["close"]])
+    bars = _advancing(next(chunks))
+    for chunk in chunks:
+        bars = _advancing(pd.concat([bars, chunk]))
+    days, new_closes = bars["day"].to_numpy(), bars["close"].to_numpy()
+    accepted = (days > last_day) & ~np.isnan(new_closes)
+
+    closes = np.append(old_closes, new_closes[accepted])
     returns = closes[1:] / closes[:-1] - 1
     risk_off = np.array([was_risk_off])
     if len(returns) >= lookback:
         volatility = sliding_window_view(returns, lookback).std(axis=1, ddof=1)
         risk_off = np.append(risk_off, volatility > threshold)
-        measured = {
-            "ticker": key[0],
-            "day": accepted["day"].to_numpy()[-len(volatility) :],
-            "regime": np.where(risk_off[1:], RISK_OFF, RISK_ON),
-            "vol_21d": volatility,
-        }
-        yield pd.DataFrame(measured)[risk_off[1:] != risk_off[:-1]]
-    state.update((int(bars["day"].max()), closes[-lookback:].tolist(), bool(risk_off[-1])))
+        changed = risk_off[1:] != risk_off[:-1]
+        if changed.any():
+            yield pd.DataFrame(
+                {
+                    "ticker": key[0],
+                    "day": days[accepted][-len(volatility) :][changed],
+                    "regime": np.where(risk_off[1:][changed], RISK_OFF, RISK_ON),
+                    "vol_21d": volatility[changed],
+                }
+            )
+    state.update((int(max(last_day, days[-1])), closes[-lookback:].tolist(), bool(risk_off[-1])))
 
 
 def _advancing(bars: pd.DataFrame) -> pd.DataFrame:
-    """The rows dated after all rows of their ticker that arrived before them.
+    """The rows dated after all rows of their ticker that arrived before them, in arrival order.
 
     A row that fails this among some rows fails it among all. So it is applied before the shuffle,
     and again after each chunk of a ticker, which keeps at most one row per date in memory.
     """
-    ordered = bars.sort_values("ingest_seq", ignore_index=True)
-    is_latest = ordered["day"] == ordered.groupby("ticker")["day"].cummax()
-    return ordered[is_latest].drop_duplicates(["ticker", "day"])
+    tickers, _ = pd.factorize(bars["ticker"].to_numpy())
+    order = np.lexsort((bars["ingest_seq"].to_numpy(), tickers))
+    # Each ticker's days are lifted above those of the one before, so one running maximum serves.
+    latest = np.maximum.accumulate(((tickers << 32) + bars["day"].to_numpy())[order])
+    return bars.take(order[np.diff(latest, prepend=-np.inf) > 0])
