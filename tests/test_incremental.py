@@ -2,11 +2,13 @@
 
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.rows import table, tuples, weekdays
 from tickloom import schemas
+from tickloom.errors import MissingInput
 from tickloom.operators.cleaning import clean_market
 from tickloom.operators.ledger import position_ledger
 from tickloom.plans import incremental
@@ -75,6 +77,8 @@ def test_articles_are_scored_once_and_an_earlier_copy_withdraws_a_later_one(spar
     second = raw_news(spark, (20, "a", 0, "again"), (1, "b", 0, "negative"))
     tables.merge(2, second)
     interrupt(tables.daily.table, 2)
+    with pytest.raises(MissingInput, match="load 2 stopped midway"):
+        tables.merge(3, raw_news(spark))
     tables.classifier = lambda texts: 1 / 0
     tables.merge(2, second)
     assert tuples(tables.daily.read()) == [("T", DAYS[0], 0.0, 0.0, 2)]

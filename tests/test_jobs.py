@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.rows import table, tuples, weekdays
 from tickloom import cli, schemas
+from tickloom.analytics.scenarios import accepted_configs
 from tickloom.config import StrategyConfig
 from tickloom.errors import FailedDownload, InvalidConfig, JobStopped, MissingInput
-from tickloom.plans import ingest, runs, stages
+from tickloom.plans import ingest, stages
+from tickloom.plans.runs import Run
 from tickloom.plans.strategy import Strategy
 from tickloom.queries.common import lexicon
 from tickloom.runtime import CHECKPOINT_SETTING, scratch_folder, shared_folder
@@ -32,10 +34,6 @@ def parts(workspace, dataset):
     return sorted(Path(workspace.path(dataset)).glob("part-*"))
 
 
-def unusable_classifier():
-    return lambda texts: 1 / 0
-
-
 @pytest.mark.parametrize(
     ("job", "earlier_job"),
     [
@@ -45,7 +43,7 @@ def unusable_classifier():
         (stages.export_alpha_report, "signals"),
         (stages.build_targets, "signals"),
         (stages.run_backtest, "targets"),
-        (lambda workspace: runs.resume_run(workspace, None), "run"),
+        (lambda workspace: Run(workspace, None).from_feeds(None, resume=True), "run"),
     ],
 )
 def test_a_job_without_its_input_names_the_job_to_run_first(workspace, job, earlier_job):
@@ -116,22 +114,32 @@ def test_a_resumed_run_redoes_only_what_is_unfinished_or_stale(workspace, inputs
     stages.run_backtest(workspace, inputs=inputs)
     stale_since = workspace.completed_at(datasets.METRICS)
     with pytest.raises(JobStopped):
-        runs.run_from_feeds(inputs, workspace, classifier, config, kill_switch=lambda: True)
+        Run(workspace, classifier, config, kill_switch=lambda: True).from_feeds(inputs)
     assert workspace.completed_at(datasets.TARGETS) is None
     assert workspace.completed_at(datasets.METRICS) == stale_since
 
     # As if the run had died while it was writing the panel.
     Path(workspace.path(datasets.PANEL), "_SUCCESS").unlink()
     parts(workspace, datasets.PANEL)[0].write_text("the start of a file")
-    resumed = runs.resume_run(workspace, unusable_classifier())
+    with pytest.raises(InvalidConfig, match="was started with"):
+        Run(workspace, classifier).from_feeds(inputs, resume=True)
+    restart = Run(workspace, classifier=lambda texts: 1 / 0, config=config)
+    no_feeds = Inputs(inputs.spark, f"{workspace.root}/absent")
+    resumed = restart.from_feeds(no_feeds, resume=True)
     uninterrupted = Strategy(inputs.raw_bars(), inputs.raw_news(), classifier, config)
     assert_same_rows(resumed, uninterrupted.metrics())
 
     finished = workspace.completed_at(datasets.METRICS)
-    runs.resume_run(workspace, unusable_classifier())
+    restart.from_feeds(no_feeds, resume=True)
     assert workspace.completed_at(datasets.METRICS) == finished
 
 
+def test_invalid_configurations_are_reported_and_left_out(inputs, caplog):
+    assert sorted(accepted_configs(inputs.strategy_configs())) == [0, 1, 2, 3, 4]
+    assert caplog.text.count("Rejected configuration") == 5
+    assert "Rejected configuration 5: unknown rebalance_freq 'w-fri'" in caplog.text
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark, tmp_path):
     session = Mock(sparkContext=spark.sparkContext, conf={CHECKPOINT_SETTING: str(tmp_path)})
     assert Path(scratch_folder(session)).parent == tmp_path

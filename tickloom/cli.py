@@ -13,8 +13,9 @@ from tickloom.errors import InvalidConfig, TickloomError
 from tickloom.models.lexicon import LexiconClassifier
 from tickloom.models.pretrained import OnnxClassifier
 from tickloom.operators.sentiment import Classifier
-from tickloom.plans import ingest, runs, stages
+from tickloom.plans import ingest, stages
 from tickloom.plans.incremental import FeatureTables
+from tickloom.plans.runs import Run
 from tickloom.queries.catalog import QUERIES
 from tickloom.runtime import build_session
 from tickloom.sources.inputs import Inputs
@@ -56,7 +57,7 @@ class Jobs:
         stages.build_feature_store(self.workspace, self._classifier())
 
     def import_sentiment(self) -> None:
-        """Merge the panel with the input folder's <ticker>_sentiment_daily.csv files instead."""
+        """Merge the panel with <input>/<ticker>_sentiment_daily.csv files instead."""
         ingest.import_sentiment_files(self.workspace, self._inputs().folder)
         stages.merge_features(self.workspace, IMPORTED_SENTIMENT)
 
@@ -82,20 +83,15 @@ class Jobs:
 
     def run(self) -> None:
         """Run every job from 'clean' to 'backtest'."""
-        runs.run_from_feeds(self._inputs(), self.workspace, self._classifier(), self.config)
+        self._run().from_feeds(self._inputs(), self.options.resume)
 
     def run_downloads(self) -> None:
         """Run every job from 'ingest' to 'backtest'."""
-        inputs, classifier = self._inputs(), self._classifier()
-        scopes = inputs.run_scopes()
-        runs.run_from_downloads(scopes, inputs, self.workspace, classifier, self.config)
-
-    def resume(self) -> None:
-        """Finish a run that was stopped, with the parameters that it started with."""
-        runs.resume_run(self.workspace, self._classifier())
+        inputs = self._inputs()
+        self._run().from_downloads(inputs.run_scopes(), inputs, self.options.resume)
 
     def refresh(self) -> None:
-        """Merge the input folder's bars and news into a stored feature store, as --load-no."""
+        """Merge the raw bars and news into a stored feature store, as --load-no."""
         inputs, path = self._inputs(), f"{self.workspace.root}/incremental"
         tables = FeatureTables(inputs.spark, path, self._classifier(), self.config)
         tables.refresh(self._required("load_no"), inputs.raw_bars(), inputs.raw_news())
@@ -122,6 +118,9 @@ class Jobs:
     def _inputs(self) -> Inputs:
         return Inputs(self.workspace.spark, self._required("input"))
 
+    def _run(self) -> Run:
+        return Run(self.workspace, self._classifier(), self.config)
+
     def _streaming_job(self, name: str, folder: str) -> StreamingJob:
         spark = self.workspace.spark
         match name:
@@ -185,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
         help="lexicon (the default), none, learned:<folder> or onnx:<folder>",
     )
     single = parser.add_argument_group("options of single jobs")
+    single.add_argument("--resume", action="store_true", help="keep a run's finished stages")
     single.add_argument("--strict", action="store_true", help="fail on a download without bars")
     single.add_argument("--load-no", type=int, help="higher than that of every earlier load")
     single.add_argument(

@@ -20,7 +20,11 @@ from tickloom.schemas import BAR_VALUES, DAY_KEY
 
 
 def scope_filter(rows: DataFrame, scopes: DataFrame) -> DataFrame:
-    """Keep the rows whose ticker has a scope and whose date lies in it, both ends included."""
+    """Keep the rows whose ticker has a scope and whose date lies in it, both ends included.
+
+    Spark broadcasts scopes that are small enough. Otherwise this is a plain semi join, in which
+    adaptive execution splits the partition of a very large ticker.
+    """
     ranges = scopes.select(F.col("ticker").alias("scope_ticker"), "start_date", "end_date")
     in_range = F.col("date").between(F.col("start_date"), F.col("end_date"))
     return rows.join(ranges, (F.col("ticker") == F.col("scope_ticker")) & in_range, "left_semi")

@@ -1,12 +1,14 @@
 """Queries that run the strategy's jobs, from the market panel to the metrics."""
 
 from contextlib import suppress
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.errors import JobStopped
 from tickloom.operators.cleaning import clean_news
-from tickloom.plans import runs, stages
+from tickloom.plans import stages
+from tickloom.plans.runs import Run
 from tickloom.queries.common import clean_bars, default_strategy, lexicon, market_panel
 from tickloom.schemas import DAY_KEY
 from tickloom.sources import workspace as datasets
@@ -62,17 +64,17 @@ def strategy_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_strategy_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of a run of all jobs over the scoped tickers' JSON downloads."""
     inputs = Inputs(spark, data_dir)
-    workspace = Workspace.scratch(spark)
-    return runs.run_from_downloads(inputs.run_scopes(), inputs, workspace, lexicon(inputs))
+    run = Run(Workspace.scratch(spark), lexicon(inputs))
+    return run.from_downloads(inputs.run_scopes(), inputs)
 
 
 def strategy_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of a run that the kill switch stops before sizing, and that is then resumed."""
     inputs = Inputs(spark, data_dir)
-    workspace, classifier = Workspace.scratch(spark), lexicon(inputs)
+    run = Run(Workspace.scratch(spark), lexicon(inputs))
     with suppress(JobStopped):
-        runs.run_from_feeds(inputs, workspace, classifier, kill_switch=lambda: True)
-    return runs.resume_run(workspace, classifier)
+        replace(run, kill_switch=lambda: True).from_feeds(inputs)
+    return run.from_feeds(inputs, resume=True)
 
 
 def _workspace_with(dataset: Dataset, rows: DataFrame) -> Workspace:

@@ -49,7 +49,7 @@ def csv_scan_exact(spark: SparkSession, path: str, schema: StructType) -> DataFr
     An empty field is null, except in string columns that ``schema`` declares as never null.
     """
     rows = spark.read.options(**_CSV_READ).schema(schema).csv(require_path(spark, path))
-    never_null = [field.name for field in schema if not field.nullable or field.name == "ticker"]
+    never_null = [field.name for field in schema if not field.nullable]
     return rows.fillna("", never_null)
 
 
@@ -108,7 +108,8 @@ def ticker_files_scan(
 ) -> DataFrame:
     """Read one-ticker CSV files named ``<ticker><suffix>`` as one table with a ticker column.
 
-    Percent escapes in a name are decoded, and files with other endings are ignored.
+    Files with other endings are ignored. Percent escapes in a name are decoded; a leading dot or
+    underscore needs one, because Spark takes such files to be hidden.
     """
     stored = StructType([field for field in schema if field != schemas.TICKER])
     reader = spark.read.options(**_CSV_READ, pathGlobFilter=f"*{suffix}").schema(stored)

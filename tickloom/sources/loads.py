@@ -42,7 +42,11 @@ class AppendTable:
             return
         if self._loads(after=load_no):
             raise InvalidConfig(f"{self.path} already holds a load after {load_no}")
-        self._write("load", load_no, make_rows().withColumn(LOAD_NO, F.lit(load_no)))
+        self._write("load", load_no, make_rows().withColumn(LOAD_NO, F.lit(load_no).cast("int")))
+
+    def latest_load(self, before: float = math.inf) -> int | None:
+        """The number of the last complete load; ``None`` if there is none."""
+        return next(self._newest_first("load", before), None)
 
     def changes(self, load_no: int) -> DataFrame:
         """The rows that one load wrote."""
@@ -101,7 +105,8 @@ class UpsertTable(AppendTable):
     def read(self, before: float = math.inf, near: DataFrame | None = None) -> DataFrame:
         """The table as it stands, or as it stood ``before`` a load.
 
-        With ``near``, rows may be left out unless their values in its columns occur in it.
+        ``near`` holds key columns. It says that only rows with those values are needed, so that
+        others may be left out.
         """
         return self.read_with_deleted(before, near).where(~F.col(DELETED)).drop(DELETED)
 
