@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
+from tests.rows import values
 from tickloom import cli
 from tickloom.config import StrategyConfig
 from tickloom.plans.incremental import FeatureTables
@@ -37,6 +38,14 @@ def test_the_jobs_one_by_one_give_the_result_of_the_single_plan(run, workspace,
     assert_same_rows(workspace.read(datasets.METRICS), expected)
 
 
+def test_a_trained_classifier_scores_the_news(run, workspace):
+    assert run("train-classifier") == run("clean") == run("panel") == 0
+    assert run("features", "--classifier", f"learned:{workspace.root}/classifier") == 0
+    scored = workspace.read(datasets.SCORED_NEWS)
+    assert scored.count() == workspace.read(datasets.CLEAN_NEWS).count()
+    assert set(values(scored, "sentiment_score")) == {-1.0, 0.0, 1.0}
+
+
 def test_a_query_is_stored_under_its_name(run, workspace, awkward_dir):
     assert run("query", "--query", "bar_gaps") == 0
     stored = workspace.spark.read.parquet(f"{workspace.root}/queries/bar_gaps")

@@ -138,7 +138,7 @@ def test_the_learned_classifier_beats_the_lexicon_on_later_articles(spark, sampl
 
 @pytest.mark.parametrize(("scores", "learned"), [([], 0.0), ([-1], -1.0), ([1, 1], 1.0)])
 def test_the_classifier_copes_with_missing_classes(spark, scores, learned):
-    examples = table(spark, "text string, true_score int", [("word", score) for score in scores])
+    examples = table(spark, "title string, true_score int", [("word", score) for score in scores])
     model = text_classifier.fit_text_classifier(examples)
     scored = score_news(table(spark, "title string", [("other",), ("",)]), model)
     assert values(scored, "sentiment_score") == [learned] * 2

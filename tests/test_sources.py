@@ -134,7 +134,7 @@ def test_a_load_counts_once_and_only_when_complete(spark, tmp_path):
     assert tuples(stored.read()) == [("a", 1, 1)]
     stored.commit(2, lambda: table(spark, KEYED, [("a", 2)]))
     assert tuples(stored.read()) == [("a", 1, 1), ("a", 2, 2)]
-    with pytest.raises(InvalidConfig, match="after 0"):
+    with pytest.raises(InvalidConfig, match="above 2"):
         stored.commit(0, lambda: table(spark, KEYED, []))
 
 
@@ -147,13 +147,23 @@ def test_only_a_small_load_filters_the_stored_rows(spark, tmp_path, monkeypatch,
     assert values(stored.read(near=near), "key", "key") == keys
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 100])
-def test_upserts_replace_and_delete_by_key(spark, tmp_path, snapshot_every):
-    stored = UpsertTable(spark, str(tmp_path), KEYED, ["key"], snapshot_every)
-    loads = [{"a": 1, "b": 1, None: 1}, {"a": None, None: 2}, {}, {"a": 4, "b": None}, {"c": 5}]
+@pytest.mark.parametrize(
+    ("compact_every", "bystanders", "kinds"),
+    [
+        (100, 0, {"load"}),
+        (1, 0, {"load", "snapshot"}),
+        (1, 12, {"load", "digest", "snapshot"}),
+        (1, 100, {"load", "digest"}),
+    ],
+)
+def test_upserts_replace_and_delete_by_key(spark, tmp_path, compact_every, bystanders, kinds):
+    stored = UpsertTable(spark, str(tmp_path), KEYED, ["key"], compact_every)
+    first = dict.fromkeys(["a", "b", None, *map(str, range(bystanders))], 1)
+    loads = [first, {"a": None, None: 2}, {}, {"a": 4, "b": None}, {"c": 5}]
     for load_no, load in enumerate(loads):
         rows = table(spark, KEYED, load.items()).withColumn(DELETED, F.col("value").isNull())
         stored.commit(load_no, lambda rows=rows: rows)
+    assert {folder.name.split("-")[0] for folder in tmp_path.iterdir()} == kinds
     expected = {}
     for load_no, load in enumerate(loads):
         expected = {key: value for key, value in (expected | load).items() if value is not None}

@@ -30,6 +30,7 @@ from tickloom.operators.portfolio import size_positions
 from tickloom.operators.rolling import rolling_zscore
 from tickloom.operators.sentiment import daily_sentiment
 from tickloom.operators.signals import (
+    VOLATILITY,
     alpha_signals,
     with_blend,
     with_regime,
@@ -89,7 +90,7 @@ def sweep_ledgers(features: DataFrame, configs: Mapping[int, StrategyConfig]) ->
     variants = [
         F.struct(
             F.lit(config_id).cast("long").alias("config_id"),
-            F.col(volatility_name(config)).alias("volatility"),
+            F.col(volatility_name(config)).alias(VOLATILITY),
             F.col(signals_name(config)).alias("signals"),
         )
         for config_id, config in configs.items()
@@ -222,7 +223,7 @@ def _book_blends(alphas: DataFrame, blends: dict[str, Column], config: StrategyC
         for name, blend in blends.items()
     ]
     # Unlike `unpivot`, `inline` lets Spark see that the rows are still partitioned by ticker.
-    kept = [*DAY_KEY, "ret_1d", "adv_dollars_20d", "volatility"]
+    kept = [*DAY_KEY, "ret_1d", "adv_dollars_20d", VOLATILITY]
     variants = with_volatility(alphas).select(*kept, F.inline(F.array(*pairs)))
     return _book_variants(size_positions(variants, config), "variant", config)
 

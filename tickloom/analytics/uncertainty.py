@@ -14,6 +14,7 @@ from tickloom.operators.ledger import booking_order
 from tickloom.operators.series import is_split, max_series_rows, running_count
 from tickloom.runtime import checkpointed, spread
 
+_BOUNDS = ("sharpe_low", "sharpe_high")
 _DRAWS_IN_MEMORY = 100_000
 
 
@@ -29,16 +30,6 @@ def sharpe_confidence_interval(
     An account too long for one task is dealt at random into parts. Each part is bootstrapped, and
     the distances of its bounds from its own ratio are scaled to the account's length and averaged.
     """
-    returns = F.col("strategy_ret_1d")
-    rows = ledger.withColumn("part", F.lit(0))
-    if is_split(ledger):
-        accounts = booking_order(ledger)
-        parts_needed = F.ceil(F.col("length") / max_series_rows(ledger))
-        rows = accounts.accumulate(ledger, length=running_count().overall())
-        rows = rows.withColumn("part", F.pmod(F.xxhash64(*accounts.order), parts_needed))
-    gathered = F.sort_array(F.collect_list(returns)).alias("returns")
-    parts = rows.groupBy("ticker", "part").agg(gathered, performance.sharpe(returns).alias("own"))
-    parts = checkpointed(spread(parts, "ticker", "part"))
 
     @F.arrow_udf(ArrayType(DoubleType()))
     def bounds(samples: pa.Array, seeds: pa.Array) -> pa.Array:
@@ -49,27 +40,38 @@ def sharpe_confidence_interval(
         ]
         return pa.array(found, pa.list_(pa.float64()))
 
-    spreads = [
-        F.avg((F.col("bounds")[side] - F.col("own")) * F.sqrt(F.size("returns"))).alias(name)
-        for side, name in enumerate(("sharpe_low", "sharpe_high"))
+    parts = checkpointed(spread(_account_parts(ledger), "ticker", "part"))
+    distances = [
+        F.avg((F.col("bounds")[side] - F.col("own_sharpe")) * F.sqrt(F.size("returns"))).alias(name)
+        for side, name in enumerate(_BOUNDS)
     ]
     widths = (
         parts.withColumn("bounds", bounds("returns", F.xxhash64("ticker", "part", F.lit(seed))))
         .groupBy("ticker")
-        .agg(*spreads)
+        .agg(*distances)
     )
     return (
-        parts.select("ticker", F.explode("returns").alias("strategy_ret_1d"))
+        parts.select("ticker", F.explode("returns").alias("ret"))
         .groupBy("ticker")
-        .agg(F.count("*").alias("n_rows"), performance.sharpe(returns).alias("sharpe"))
+        .agg(F.count("*").alias("n_rows"), performance.sharpe(F.col("ret")).alias("sharpe"))
         .where(F.col("n_rows") >= min_rows)
         .join(widths, "ticker")
-        .withColumns(
-            {
-                name: F.col("sharpe") + F.col(name) / F.sqrt("n_rows")
-                for name in ("sharpe_low", "sharpe_high")
-            }
-        )
+        .withColumns({name: F.col("sharpe") + F.col(name) / F.sqrt("n_rows") for name in _BOUNDS})
+    )
+
+
+def _account_parts(ledger: DataFrame) -> DataFrame:
+    """The sorted ``returns`` of each account, in as few random parts as keep each one small."""
+    rows = ledger.withColumn("part", F.lit(0))
+    if is_split(ledger):
+        accounts = booking_order(ledger)
+        parts_needed = F.ceil(F.col("length") / max_series_rows(ledger))
+        rows = accounts.accumulate(ledger, length=running_count().overall())
+        rows = rows.withColumn("part", F.pmod(F.hash(*accounts.order), parts_needed.cast("int")))
+    returns = F.col("strategy_ret_1d")
+    return rows.groupBy("ticker", "part").agg(
+        F.sort_array(F.collect_list(returns)).alias("returns"),
+        performance.sharpe(returns).alias("own_sharpe"),
     )
 
 

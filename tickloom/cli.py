@@ -12,12 +12,14 @@ from tickloom.config import StrategyConfig
 from tickloom.errors import InvalidConfig, TickloomError
 from tickloom.models.lexicon import LexiconClassifier
 from tickloom.models.pretrained import OnnxClassifier
+from tickloom.models.text_classifier import fit_text_classifier, labelled_articles
+from tickloom.operators.cleaning import clean_news
 from tickloom.operators.sentiment import Classifier
 from tickloom.plans import ingest, stages
 from tickloom.plans.incremental import FeatureTables
 from tickloom.plans.runs import Run
 from tickloom.queries.catalog import QUERIES
-from tickloom.runtime import build_session
+from tickloom.runtime import build_session, cached
 from tickloom.sources.inputs import Inputs
 from tickloom.sources.workspace import IMPORTED_SENTIMENT, PARQUET, Dataset, Workspace
 from tickloom.streaming.accounts import LedgerStream, LiveTargetStream
@@ -61,6 +63,13 @@ class Jobs:
         ingest.import_sentiment_files(self.workspace, self._inputs().folder)
         stages.merge_features(self.workspace, IMPORTED_SENTIMENT)
 
+    def train_classifier(self) -> None:
+        """Learn a classifier from the labelled news, and save it in <output>/classifier."""
+        inputs = self._inputs()
+        examples = labelled_articles(clean_news(inputs.raw_news()), inputs.news_labels())
+        with cached(examples.dropna(subset="true_score")) as labelled:
+            fit_text_classifier(labelled).save(f"{self.workspace.root}/classifier")
+
     def signals(self) -> None:
         """Add the signals, the regime and their blend to the feature store."""
         stages.build_signals(self.workspace, self.config)

@@ -19,13 +19,11 @@ def news_text(title: Column | None, description: Column | None) -> Column:
 
 def normalised_label(label: Column) -> Column:
     """The label in lower case; a missing label is neutral."""
-    return F.coalesce(F.lower(label), F.lit(NEUTRAL))
+    # The first use of `lower` takes a JVM seconds to load Unicode tables, so plain labels skip it.
+    return F.when(label.isin(*LABELS), label).otherwise(F.coalesce(F.lower(label), F.lit(NEUTRAL)))
 
 
 def label_score(label: Column) -> Column:
     """1 for a label that contains "positive" in any case, else -1 for "negative", else 0."""
-    return (
-        F.when(label.rlike(f"(?i){POSITIVE}"), 1.0)
-        .when(label.rlike(f"(?i){NEGATIVE}"), -1.0)
-        .otherwise(0.0)
-    )
+    text = normalised_label(label)
+    return F.when(text.contains(POSITIVE), 1.0).when(text.contains(NEGATIVE), -1.0).otherwise(0.0)

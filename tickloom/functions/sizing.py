@@ -36,8 +36,12 @@ def target_weight(base_weight: Column, scale: Column, liquidity_ok: Column) -> C
 
 
 def execution_cost(
-    volatility: Column, base_bps: Column | float, slip_bps: Column | float
+    volatility: Column,
+    base_bps: Column | float,
+    slip_bps: Column | float,
+    stress_bps: float = STRESS_SLIPPAGE_BPS,
+    stress_volatility: float = STRESS_VOLATILITY,
 ) -> Column:
     """The cost of a trade in basis points: commission, slippage and a surcharge for volatility."""
-    stress = clip(volatility / STRESS_VOLATILITY, 0.0, 1.0)
-    return base_bps + slip_bps + STRESS_SLIPPAGE_BPS * stress
+    stress = clip(volatility / stress_volatility, 0.0, 1.0)
+    return base_bps + slip_bps + stress_bps * stress

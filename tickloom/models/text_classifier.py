@@ -31,13 +31,20 @@ _WORDS = r"""
 """
 
 
+def labelled_articles(news: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each clean article once, with the ``true_score`` that its labels agree on, if any."""
+    articles = distinct_articles(news).select("id", "date", "title", "description")
+    return articles.join(agreed_scores(labels), "id", "left")
+
+
 def fit_text_classifier(examples: DataFrame) -> PipelineModel:
-    """Fit naive Bayes to rows of ``text`` and ``true_score``; without rows, all news is neutral.
+    """Fit naive Bayes to articles with a ``true_score``; without any, all news is neutral.
 
     Fitting is a single aggregate, and the model's size does not depend on the vocabulary. Pass the
     result, or ``PipelineModel.load`` of a saved one, to any job as its classifier.
     """
-    named = examples.withColumn("name", F.get(F.lit(list(LABELS)), F.col("true_score") + 1))
+    name = F.get(F.lit(list(LABELS)), F.col("true_score") + 1)
+    named = examples.select(article_text(examples).alias("text"), name.alias("name"))
     classes = StringIndexer(inputCol="name", outputCol="label").fit(named)
     if not classes.labels:
         always_neutral = f"SELECT *, '{NEUTRAL}' AS sentiment_label FROM __THIS__"
@@ -63,10 +70,9 @@ def train_sentiment_classifier(
     Returns each later article with its true score, if it has one, and the scores that the
     ``baseline`` and the new model give it.
     """
-    articles = distinct_articles(news).select("id", "date", "title", "description")
-    articles = checkpointed(articles.join(agreed_scores(labels), "id", "left"))
+    articles = checkpointed(labelled_articles(news, labels))
     examples = articles.where((F.col("date") < test_from) & F.col("true_score").isNotNull())
-    model = fit_text_classifier(examples.withColumn("text", article_text(examples)))
+    model = fit_text_classifier(examples)
     model.save(model_path)
 
     later = articles.where(F.col("date") >= test_from)

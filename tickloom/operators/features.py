@@ -9,22 +9,27 @@ from tickloom.functions import market
 from tickloom.schemas import DAY_KEY
 
 
-def returns_panel(bars: DataFrame, config: StrategyConfig = DEFAULTS) -> DataFrame:
+def returns_panel(
+    bars: DataFrame,
+    config: StrategyConfig = DEFAULTS,
+    forward_rows: int = market.FORWARD_HORIZON,
+    volume_rows: int = market.VOLUME_LOOKBACK,
+) -> DataFrame:
     """Add returns, volatility and liquidity to clean bars.
 
     A ticker's first bar has no return and is dropped, after it has counted in the volume averages.
-    The volatility column is called ``vol_21d`` whatever its lookback.
+    Columns keep their names, such as ``vol_21d``, whatever their lookbacks.
     """
     close, volume = F.col("close"), F.col("volume")
     returns = {
         "ret_1d": market.simple_return(close),
         "logret_1d": market.log_return(close),
-        "fwd_ret_5d": market.forward_return(close),
+        "fwd_ret_5d": market.forward_return(close, forward_rows),
         "dollar_volume": market.dollar_volume(close, volume),
     }
     statistics = {
-        "adv_shares_20d": market.adv_shares(volume),
-        "adv_dollars_20d": market.adv_dollars(F.col("dollar_volume")),
+        "adv_shares_20d": market.adv_shares(volume, volume_rows),
+        "adv_dollars_20d": market.adv_dollars(F.col("dollar_volume"), volume_rows),
         "vol_21d": market.rolling_volatility(F.col("ret_1d"), config.vol_lookback),
         "hl_range": market.hl_range(F.col("high"), F.col("low"), close),
     }

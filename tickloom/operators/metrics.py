@@ -61,12 +61,12 @@ def performance_metrics(ledger: DataFrame, by: Sequence[str] = BY_TICKER) -> Dat
     return with_peaks(ledger, by).groupBy(*by).agg(F.count("*").alias("n_days"), *metrics)
 
 
-def tearsheet_series(ledger: DataFrame) -> DataFrame:
+def tearsheet_series(ledger: DataFrame, sharpe_rows: int = ROLLING_SHARPE_ROWS) -> DataFrame:
     """The four curves of a tear sheet: value, drawdown, weight and rolling Sharpe ratio."""
     curves = trailing_statistic(
         with_peaks(ledger),
         booking_order(ledger),
-        ROLLING_SHARPE_ROWS,
+        sharpe_rows,
         lambda _, mean, deviation: performance.rolling_sharpe(mean, deviation),
         rolling_sharpe_63d=F.col("strategy_ret_1d"),
     )

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from tickloom.config import DEFAULTS, Settings, StrategyConfig
 from tickloom.functions import sizing
 from tickloom.functions.numeric import annualised
-from tickloom.operators.signals import with_volatility
+from tickloom.operators.signals import VOLATILITY, with_volatility
 from tickloom.schemas import DAY_KEY
 
 _STEPS = ["annual_vol", "base_weight", "vol_scale"]
 
 
 def size_positions(alphas: DataFrame, config: Settings = DEFAULTS) -> DataFrame:
-    """Add every step of sizing, from the daily ``volatility`` to the weight and its cost."""
-    volatility = F.col("volatility")
+    """Add every step of sizing, from the daily volatility to the weight and its cost."""
+    volatility = F.col(VOLATILITY)
     limits = {
         "liquidity_ok": sizing.liquidity_flag(F.col("adv_dollars_20d"), config.min_adv_dollars),
         "annual_vol": annualised(volatility),
@@ -32,7 +32,7 @@ def portfolio_targets(alphas: DataFrame, config: StrategyConfig = DEFAULTS) -> D
 
     The turnover cap belongs to the ledger, which decides how fast a target is approached.
     """
-    return size_positions(alphas, config).drop("volatility", *_STEPS)
+    return size_positions(alphas, config).drop(VOLATILITY, *_STEPS)
 
 
 def sizing_breakdown(alphas: DataFrame, config: StrategyConfig = DEFAULTS) -> DataFrame:

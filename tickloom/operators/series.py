@@ -108,8 +108,8 @@ class Series:
         The check is one pre-aggregated pass over the key columns.
         """
         rows = rows.drop(SEGMENT)
-        longest = rows.groupBy(*self.keys).count().agg(F.max("count")).first()[0]
-        return self._cut(rows) if (longest or 0) > max_series_rows(rows) else rows
+        too_long = rows.groupBy(*self.keys).count().where(F.col("count") > max_series_rows(rows))
+        return rows if too_long.isEmpty() else self._cut(rows)
 
     def resplit(self, rows: DataFrame) -> DataFrame:
         """``split`` for rows that already went through it with these keys, in another order."""

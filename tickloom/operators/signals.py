@@ -14,18 +14,20 @@ from tickloom.schemas import DAY_KEY, SIGNALS
 SIGNAL_COLUMNS = [*SIGNALS, "regime", "alpha_combined"]
 REPORT_COLUMNS = [*DAY_KEY, *SIGNAL_COLUMNS]
 
+VOLATILITY = "_volatility"
+
 _SCORES = ["z_trend", "z_reversion", "z_sentiment"]
 _PARTS = ["trend_part", "reversion_part", "sentiment_part"]
 
 
 def known_volatility(rows: DataFrame) -> Column:
     """The ticker's latest daily volatility, or 0 while there is none yet."""
-    return F.col("volatility") if "volatility" in rows.columns else forward_fill(F.col("vol_21d"))
+    return F.col(VOLATILITY) if VOLATILITY in rows.columns else forward_fill(F.col("vol_21d"))
 
 
 def with_volatility(panel: DataFrame) -> DataFrame:
-    """Add ``known_volatility`` as the column ``volatility``, for all later steps to share."""
-    return panel.withColumn("volatility", known_volatility(panel))
+    """Add ``known_volatility`` as the column ``VOLATILITY``, for all later steps to share."""
+    return panel.withColumn(VOLATILITY, known_volatility(panel))
 
 
 def with_regime(panel: DataFrame, config: Settings = DEFAULTS) -> DataFrame:
@@ -34,9 +36,9 @@ def with_regime(panel: DataFrame, config: Settings = DEFAULTS) -> DataFrame:
     return panel.withColumn("regime", regime)
 
 
-def with_blend(alphas: DataFrame) -> DataFrame:
+def with_blend(alphas: DataFrame, gate: signals.Gate = signals.GATE) -> DataFrame:
     """Add ``alpha_combined``, the three signals weighted by the row's regime."""
-    blend = signals.gated_alpha(F.col("regime"), [F.col(name) for name in SIGNALS])
+    blend = signals.gated_alpha(F.col("regime"), [F.col(name) for name in SIGNALS], gate)
     return alphas.withColumn("alpha_combined", blend)
 
 
@@ -60,9 +62,11 @@ def with_signals(features: DataFrame, config: StrategyConfig = DEFAULTS) -> Data
     return with_scores(features, config).withColumns(_clipped_scores()).drop(*_SCORES)
 
 
-def alpha_signals(features: DataFrame, config: StrategyConfig = DEFAULTS) -> DataFrame:
+def alpha_signals(
+    features: DataFrame, config: StrategyConfig = DEFAULTS, gate: signals.Gate = signals.GATE
+) -> DataFrame:
     """Add the three signals, the regime and the blend. No value depends on a later row."""
-    alphas = with_blend(with_signals(with_regime(features, config), config))
+    alphas = with_blend(with_signals(with_regime(features, config), config), gate)
     return alphas.select(*features.columns, *SIGNAL_COLUMNS)
 
 

@@ -164,7 +164,8 @@ def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each panel row's latest known volatility; 0 during warm-up."""
-    return signals.with_volatility(market_panel(spark, data_dir)).select(*DAY_KEY, "volatility")
+    panel = market_panel(spark, data_dir)
+    return panel.select(*DAY_KEY, signals.known_volatility(panel).alias("volatility"))
 
 
 # Sentiment and signals

@@ -25,6 +25,7 @@ _SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # One plan can outgrow the default of 100, and evicted code is compiled and warmed up anew.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every expression costs several JVM calls each.

@@ -21,12 +21,17 @@ from tickloom.sources.formats import empty_table, parquet_sink
 LOAD_NO = "load_no"
 """The column that says which load wrote a row."""
 
+NO_LOAD = -1
+"""Lower than the number of any load."""
+
 DELETED = "deleted"
 """In an ``UpsertTable``, true on a row which says that its key has no rows."""
 
 MAX_BROADCAST_KEYS = 4_000_000
 """Up to this many keys of a load are sent to every executor, as hashes of 8 bytes each."""
 
+_SNAPSHOT_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -40,21 +45,22 @@ class AppendTable:
         """Store a load's rows. If it is already stored, ``make_rows`` is not even called."""
         if self._is_complete("load", load_no):
             return
-        if self._loads(after=load_no):
-            raise InvalidConfig(f"{self.path} already holds a load after {load_no}")
+        latest = self.latest_load()
+        if load_no <= latest:
+            raise InvalidConfig(f"a new load of {self.path} needs a number above {latest}")
         self._write("load", load_no, make_rows().withColumn(LOAD_NO, F.lit(load_no).cast("int")))
 
-    def latest_load(self, before: float = math.inf) -> int | None:
-        """The number of the last complete load; ``None`` if there is none."""
-        return next(self._newest_first("load", before), None)
+    def latest_load(self, before: float = math.inf) -> int:
+        """The number of the last complete load, or ``NO_LOAD``."""
+        return self._latest("load", before)
 
     def changes(self, load_no: int) -> DataFrame:
         """The rows that one load wrote."""
-        return self._scan("load", [load_no])
+        return self._scan([self._folder("load", load_no)])
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table as it stands, or as it stood ``before`` a load."""
-        return self._scan("load", self._loads(before))
+        return self._scan(list(self._loads(before)))
 
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema, StructField(LOAD_NO, IntegerType())])
@@ -65,22 +71,27 @@ class AppendTable:
     def _is_complete(self, kind: str, number: int) -> bool:
         return completed_at(self.spark, self._folder(kind, number)) is not None
 
-    def _newest_first(self, kind: str, before: float, after: int = -1) -> Iterator[int]:
+    def _numbers(self, kind: str, before: float, after: int) -> list[int]:
         names = (name.partition("-") for name in list_names(self.spark, self.path))
-        numbers = sorted((int(n) for prefix, _, n in names if prefix == kind), reverse=True)
-        return (n for n in numbers if after < n < before and self._is_complete(kind, n))
+        numbers = (int(number) for prefix, _, number in names if prefix == kind)
+        return sorted(number for number in numbers if after < number < before)
 
-    def _loads(self, before: float = math.inf, after: int = -1) -> list[int]:
-        return sorted(self._newest_first("load", before, after))
+    def _latest(self, kind: str, before: float, after: int = NO_LOAD) -> int:
+        newest_first = reversed(self._numbers(kind, before, after))
+        return next((number for number in newest_first if self._is_complete(kind, number)), NO_LOAD)
+
+    def _loads(self, before: float = math.inf, after: int = NO_LOAD) -> Iterator[str]:
+        for number in self._numbers("load", before, after):
+            if self._is_complete("load", number):
+                yield self._folder("load", number)
 
     def _write(self, kind: str, number: int, rows: DataFrame) -> None:
         parquet_sink(rows.select(*self._stored_schema().names), self._folder(kind, number))
 
-    def _scan(self, kind: str, numbers: Sequence[int]) -> DataFrame:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = self._stored_schema()
-        if not numbers:
+        if not folders:
             return empty_table(self.spark, schema)
-        folders = [self._folder(kind, number) for number in numbers]
         return self.spark.read.schema(schema).parquet(*folders)
 
 
@@ -88,19 +99,25 @@ class AppendTable:
 class UpsertTable(AppendTable):
     """A table in which a load's rows replace all earlier rows with the same ``keys``.
 
-    Reading lays the recent loads over the latest snapshot. Only the recent loads are grouped by
-    key, and a new snapshot is written whenever ``snapshot_every`` of them have piled up.
+    Reading lays the recent changes over a base, and only those changes are grouped by key. Every
+    ``compact_every`` loads they are merged into one digest. The base is only rewritten, as a new
+    snapshot, once they have grown to a fair share of it, so small loads stay cheap.
     """
 
     keys: Sequence[str]
-    snapshot_every: int = 16
+    compact_every: int = 16
 
     def commit(self, load_no: int, make_rows: Callable[[], DataFrame]) -> None:
         """Store a load's rows, which may carry a ``DELETED`` column."""
         super().commit(load_no, make_rows)
-        recent = self._loads(after=self._snapshot_no())
-        if len(recent) >= self.snapshot_every:
-            self._write("snapshot", recent[-1], self.read_with_deleted())
+        base, *recent = self._layers()
+        if len(recent) <= self.compact_every:
+            return
+        changes = self._scan(recent)
+        if changes.count() >= _SNAPSHOT_SHARE * self._scan([base]).count():
+            self._write("snapshot", self.latest_load(), self.read_with_deleted())
+        else:
+            self._write("digest", self.latest_load(), self._latest_rows(changes))
 
     def read(self, before: float = math.inf, near: DataFrame | None = None) -> DataFrame:
         """The table as it stands, or as it stood ``before`` a load.
@@ -114,27 +131,28 @@ class UpsertTable(AppendTable):
         self, before: float = math.inf, near: DataFrame | None = None
     ) -> DataFrame:
         """Like ``read``, with a row marked ``DELETED`` for each key that was deleted last."""
-        snapshot_no = self._snapshot_no(before)
-        loads = self._loads(before, after=snapshot_no)
-        if snapshot_no >= 0:
-            base = self._scan("snapshot", [snapshot_no])
-        elif loads:
-            base = self._scan("load", [loads.pop(0)])
-        else:
-            return self._scan("load", [])
-        base, recent = _thinned([base, self._scan("load", loads)], near)
-        if not loads:
+        layers = self._layers(before)
+        if not layers:
+            return self._scan([])
+        base, recent = _thinned([self._scan(layers[:1]), self._scan(layers[1:])], near)
+        if len(layers) == 1:
             return base
-
         same_key = [F.col(f"base.{key}").eqNullSafe(F.col(f"recent.{key}")) for key in self.keys]
         untouched = base.alias("base").join(recent.alias("recent"), same_key, "left_anti")
-        if len(loads) > 1:
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(LOAD_NO)))
-            recent = recent.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        return untouched.unionByName(recent)
-
-    def _snapshot_no(self, before: float = math.inf) -> int:
-        return next(self._newest_first("snapshot", before), -1)
+        return untouched.unionByName(recent if len(layers) == 2 else self._latest_rows(recent))
+
+    def _layers(self, before: float = math.inf) -> list[str]:
+        """The base, which is a snapshot or the first load, then any digest, then later loads."""
+        snapshot = self._latest("snapshot", before)
+        digest = self._latest("digest", before, after=snapshot)
+        layers = [] if snapshot == NO_LOAD else [self._folder("snapshot", snapshot)]
+        if digest != NO_LOAD:
+            layers = [*(layers or [next(self._loads())]), self._folder("digest", digest)]
+        return [*layers, *self._loads(before, after=max(snapshot, digest))]
+
+    def _latest_rows(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(LOAD_NO)))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
     def _stored_schema(self) -> StructType:
         return super()._stored_schema().add(DELETED, BooleanType())

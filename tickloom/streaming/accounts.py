@@ -65,27 +65,24 @@ class LiveTargetStream:
     def _apply(self, load_no: int, arrivals: DataFrame) -> None:
         stop_if(self.kill_switch, "live targets")
         is_bar = F.col("close").isNotNull()
-        self.recent_bars.commit(load_no, lambda: self._recent(load_no, arrivals.where(is_bar)))
+        touched, new_bars = arrivals.select("ticker").distinct(), arrivals.where(is_bar)
+        self.recent_bars.commit(load_no, lambda: self._recent(load_no, touched, new_bars))
         self.daily.update(load_no, arrivals.where(~is_bar))
-        self.targets.commit(load_no, lambda: self._latest_targets(load_no, arrivals))
+        self.targets.commit(load_no, lambda: self._latest_targets(load_no))
 
-    def _recent(self, load_no: int, new_bars: DataFrame) -> DataFrame:
+    def _recent(self, load_no: int, touched: DataFrame, new_bars: DataFrame) -> DataFrame:
         config = self.config
         signal_rows = max(config.mom_lookback, config.rev_lookback) + config.z_window
         bars_needed = 1 + max(signal_rows, config.vol_lookback, VOLUME_LOOKBACK)
-        stored = self._stored_bars(new_bars, before=load_no)
+        stored = self.recent_bars.read(before=load_no, near=touched).drop(LOAD_NO)
+        old_bars = stored.join(touched, "ticker", "left_semi")
+        bars = old_bars.unionByName(new_bars.select(*schemas.BARS.names))
         age = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("date")))
-        bars = stored.unionByName(new_bars.select(*schemas.BARS.names))
         return bars.withColumn("age", age).where(F.col("age") <= bars_needed)
 
-    def _stored_bars(self, arrivals: DataFrame, before: int) -> DataFrame:
-        tickers = arrivals.select("ticker").distinct()
-        bars = self.recent_bars.read(before, near=tickers).drop(LOAD_NO)
-        return bars.join(tickers, "ticker", "left_semi")
-
-    def _latest_targets(self, load_no: int, arrivals: DataFrame) -> DataFrame:
-        bars = self._stored_bars(arrivals, before=load_no + 1)
-        daily = self.daily.read(near=arrivals.select("ticker").distinct())
+    def _latest_targets(self, load_no: int) -> DataFrame:
+        bars = self.recent_bars.changes(load_no)
+        daily = self.daily.read(near=bars.select(*DAY_KEY))
         features = returns_panel(feature_store(bars, daily), self.config)
         return latest_rows(portfolio_targets(alpha_signals(features, self.config), self.config))
 
