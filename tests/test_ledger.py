@@ -47,6 +47,13 @@ def test_schedule_capital_and_cap_are_configurable(spark):
     assert tuples(ledger, "position_weight", "nav") == [(0.4, 10.0), (0.8, 10.0), (1.0, 10.0)]
 
 
+def test_a_ledger_can_be_booked_again_under_other_terms(spark):
+    targets = feed(spark, [(day, 0.01, 1.0) for day in weekdays(7)])
+    daily = StrategyConfig(rebalance_freq="B")
+    rebooked = position_ledger(position_ledger(targets), daily)
+    assert_same_rows(rebooked, position_ledger(targets, daily))
+
+
 def test_segments_stay_exact_when_the_weight_never_forgets_its_start(spark, short_segments):
     targets = bookable_rows(feed(spark, [(FRIDAY, 0.0, 1.0)] * 4 * short_segments))
     ledger = position_ledger(targets, StrategyConfig(max_turnover=2**-10))

@@ -200,6 +200,17 @@ def test_risk_parity_gives_every_account_the_same_risk(spark, data_dir):
     np.testing.assert_allclose(risks, risks.mean(), rtol=1e-10)
 
 
+def test_risk_parity_needs_no_matrix_for_a_very_long_ledger(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    returns = rng.normal(0, 0.01, (4, 60)) + rng.normal(0, 0.01, 60) * [[1], [2], [-1], [0]]
+    days = list(product("ABCD", weekdays(60)))
+    rows = [(*day, value) for day, value in zip(days, returns.ravel(), strict=True)]
+    ledger = table(spark, "ticker string, date date, strategy_ret_1d double", rows)
+    with_matrix = risk_parity_allocation(ledger)
+    monkeypatch.setattr("tickloom.models.risk_parity.MAX_MATRIX_DATES", 59)
+    assert_same_rows(risk_parity_allocation(ledger), with_matrix)
+
+
 def test_risk_parity_fails_rather_than_return_unconverged_shares(spark, sample_dir):
     with pytest.raises(NotConverged):
         risk_parity_allocation(feed_ledger(spark, sample_dir), max_steps=1)

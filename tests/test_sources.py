@@ -84,6 +84,16 @@ def test_csv_feeds_without_sequence_numbers_arrive_in_file_order(spark, tmp_path
         inputs.target_feed()
 
 
+def test_a_large_bar_file_is_shared_among_tasks_and_keeps_its_order(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    lines = [f"2024-01-01,T,1,1,1,{close},1\n" for close in range(500, 0, -1)]
+    write(tmp_path / "raw_bars.csv", "date,ticker,open,high,low,close,volume\n" + "".join(lines))
+    raw = Inputs(session, str(tmp_path)).raw_bars()
+    assert raw.select(F.spark_partition_id()).distinct().count() > 5
+    assert tuples(clean_market(raw), "close") == [(500.0,)]
+
+
 def test_tickers_are_read_from_file_names(spark, tmp_path):
     header, suffix = "date,sent_mean,sent_sum,sent_count\r\n", "_sentiment_daily.csv"
     names = {"BRK.b": "BRK.b", "a_b": "a_b", "a b+c": "a b+c", "N%2FA": "N/A", "é%": "é%"}

@@ -30,11 +30,12 @@ def _on_fridays(rows: DataFrame) -> DataFrame:
 def signal_rank_ic(alphas: DataFrame) -> DataFrame:
     """Per date and signal, the rank correlation across tickers with next week's return."""
     keys = [_rank_key("value").alias("x"), _rank_key("fwd_ret_5d").alias("y")]
-    signals = alphas.unpivot([*DAY_KEY, "fwd_ret_5d"], ALL_SIGNALS, "signal", "value")
+    stored = checkpointed(alphas.select(*DAY_KEY, "fwd_ret_5d", *ALL_SIGNALS))
+    signals = stored.unpivot([*DAY_KEY, "fwd_ret_5d"], ALL_SIGNALS, "signal", "value")
     pairs = signals.dropna().select(*DAY_KEY, "signal", *keys)
     by_signal = Series(("date", "signal"), ("x", "ticker"))
     by_return = Series(("date", "signal"), ("y", "ticker"))
-    ranked = by_signal.with_average_rank(by_signal.split(checkpointed(pairs)), "x_rank")
+    ranked = by_signal.with_average_rank(by_signal.split(pairs), "x_rank")
     ranked = by_return.with_average_rank(by_return.resplit(ranked), "y_rank")
     tickers = F.count("*")
     rank_ic = F.when(tickers >= 3, correlation(F.col("x_rank"), F.col("y_rank")))

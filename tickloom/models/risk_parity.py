@@ -11,6 +11,7 @@ pass over the accounts per step.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +20,15 @@ from pyspark.sql import functions as F
 
 from tickloom.errors import NotConverged
 from tickloom.functions.sizing import VOLATILITY_FLOOR
-from tickloom.runtime import checkpointed, collect_at_most
+from tickloom.runtime import checkpointed
 from tickloom.schemas import DAY_KEY
 
 COVARIANCE_SHRINKAGE = 0.5
 """The covariance of two different accounts is multiplied by this."""
 
-MAX_DATES = 8_000
-"""Each step exchanges a dates-by-dates matrix: 5 MB for three years, 512 MB at this limit."""
+MAX_MATRIX_DATES = 3_000
+"""Up to here a step exchanges a dates-by-dates matrix: 5 MB for three years, 72 MB at the limit.
+A longer ledger takes several passes per step instead, each exchanging two vectors."""
 
 _OWN = (1 - COVARIANCE_SHRINKAGE) / COVARIANCE_SHRINKAGE
 _ACCOUNTS_AT_ONCE = 2_048
@@ -58,15 +60,24 @@ class _Book:
                 u = np.exp(-np.arcsinh(z @ self.returns / (2 * math.sqrt(_OWN)))) / math.sqrt(_OWN)
                 yield group["ticker"].filter(varies), volatility[varies], z, u
 
-    def partial_sums(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A task's part of the implied book (row 0) and of how it falls as this book rises."""
-        sums = np.zeros((len(self.calendar) + 1, len(self.calendar)))
+    def partial_sums(
+        self, moves: np.ndarray | None, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """A task's part of the implied book (row 0), and of how it falls with each of ``moves``.
+
+        ``None`` stands for one move per date, which raises this book on that date alone.
+        """
+        sums = np.zeros((1 + len(self.calendar if moves is None else moves), len(self.calendar)))
         for _, _, z, u in self.accounts(batches):
             sums[0] += u @ z
             weighted = z * (u / np.sqrt(1 + _OWN * u**2))[:, None]
-            sums[1:] += weighted.T @ weighted
+            sums[1:] += (weighted.T if moves is None else moves @ weighted.T) @ weighted
         yield _as_rows(np.arange(len(sums)), sums)
 
+    def sums(self, accounts: DataFrame, moves: np.ndarray | None) -> np.ndarray:
+        """``partial_sums`` over all accounts."""
+        return _add_matrices(accounts.mapInArrow(partial(self.partial_sums, moves), _MATRIX_ROWS))
+
     def weights(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each account's volatility and its share up to a common factor."""
         for tickers, volatility, _, u in self.accounts(batches):
@@ -93,7 +104,7 @@ def risk_parity_allocation(
         .agg(F.collect_list(day).alias("days"), F.sum("rows").alias("rows"))
     )
     dates = accounts.select(F.explode("days.day")).distinct()
-    calendar = np.sort([day for (day,) in collect_at_most(dates, MAX_DATES, "ledger dates")])
+    calendar = np.sort(dates.toArrow()[0].to_numpy())
     eligible = accounts.where(F.col("rows") >= min_rows).drop("rows")
 
     book = _solve(eligible, _Book(calendar, np.zeros(len(calendar))), tolerance, max_steps)
@@ -107,21 +118,38 @@ def _solve(accounts: DataFrame, book: _Book, tolerance: float, max_steps: int) -
     """Newton's method, halving any step that leaves the book further from reproducing itself."""
     if not len(book.calendar):
         return book
+    has_matrix = len(book.calendar) <= MAX_MATRIX_DATES
+    moves = None if has_matrix else np.empty((0, len(book.calendar)))
     best_miss, step = math.inf, np.zeros_like(book.returns)
     for _ in range(max_steps):
         trial = replace(book, returns=book.returns + step)
-        sums = _add_matrices(accounts.mapInArrow(trial.partial_sums, _MATRIX_ROWS))
+        sums = trial.sums(accounts, moves)
         miss = sums[0] - trial.returns
         if np.linalg.norm(miss) >= best_miss:
             step /= 2
             continue
         book, best_miss = trial, np.linalg.norm(miss)
-        step = np.linalg.solve(np.eye(len(miss)) + sums[1:], miss)
+        if has_matrix:
+            step = np.linalg.solve(np.eye(len(miss)) + sums[1:], miss)
+        else:
+            step = _matrix_free_step(accounts, book, miss)
         if np.linalg.norm(step) <= tolerance * (1 + np.linalg.norm(book.returns)):
             return replace(book, returns=book.returns + step)
     raise NotConverged(f"the capital shares have not converged in {max_steps} steps")
 
 
+def _matrix_free_step(accounts: DataFrame, book: _Book, miss: np.ndarray) -> np.ndarray:
+    """Newton's step to within a thousandth, by conjugate gradients."""
+    step, residual, move = np.zeros_like(miss), miss, miss
+    while np.linalg.norm(residual) > 1e-3 * np.linalg.norm(miss):
+        response = move + book.sums(accounts, move[None])[1]
+        size = residual @ residual
+        stride = size / (move @ response)
+        step, residual = step + stride * move, residual - stride * response
+        move = residual + (residual @ residual) / size * move
+    return step
+
+
 def _add_matrices(rows: DataFrame) -> np.ndarray:
     """Add up the tasks' matrices on the cluster, row by row, and fetch only the total."""
 

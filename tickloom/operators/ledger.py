@@ -112,6 +112,7 @@ def position_ledger(
         opening: a struct with the ``position_weight`` and ``nav`` that the row's account
             continues from; null for an account that opens with these rows.
     """
+    targets = targets.drop(*LEDGER_VALUES)
     weight, nav = 0.0, None
     if opening is not None:
         weight, nav = F.zeroifnull(opening["position_weight"]), opening["nav"]

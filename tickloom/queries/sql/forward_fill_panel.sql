@@ -3,7 +3,8 @@ spans AS (SELECT ticker, min(date) AS first_date, max(date) AS last_date FROM ba
 days AS (
     SELECT ticker, date
     FROM spans
-    JOIN (SELECT DISTINCT date FROM bars WHERE isodow(date) <= 5) ON date BETWEEN first_date AND last_date
+    JOIN (SELECT DISTINCT date FROM bars WHERE isodow(date) <= 5)
+        ON date BETWEEN first_date AND last_date
 )
 SELECT days.ticker, days.date, bars.date AS bar_date, close, coalesce(vol_21d, 0) AS vol,
        bars.date < days.date AS is_filled

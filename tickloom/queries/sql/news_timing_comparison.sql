@@ -5,7 +5,8 @@ WITH runs AS (
 ),
 features AS (
     SELECT *
-    FROM runs JOIN {returns_panel} USING (ticker, date), (SELECT * EXCLUDE (variant) FROM {default_config})
+    FROM runs JOIN {returns_panel} USING (ticker, date),
+         (SELECT * EXCLUDE (variant) FROM {default_config})
 ),
 alphas AS (SELECT * FROM {configured_signals}),
 targets AS (SELECT *, 0 AS ingest_seq FROM {configured_sizing}),
@@ -19,5 +20,6 @@ SELECT ticker,
        max(sharpe) FILTER (variant = 'same_day') AS same_day_sharpe,
        max(sharpe) FILTER (variant = 'next_session') AS next_session_sharpe,
        max(mean_gap) AS mean_weight_gap
-FROM {account_metrics} JOIN (SELECT ticker, avg(gap) AS mean_gap FROM gaps GROUP BY ticker) USING (ticker)
+FROM {account_metrics}
+JOIN (SELECT ticker, avg(gap) AS mean_gap FROM gaps GROUP BY ticker) USING (ticker)
 GROUP BY ticker

@@ -13,7 +13,8 @@ WITH blends AS (
     )
 ),
 alphas AS (
-    SELECT * REPLACE (blend.key AS variant, if(alpha_combined IS NULL, 0, blend.value) AS alpha_combined)
+    SELECT * REPLACE (blend.key AS variant,
+                      if(alpha_combined IS NULL, 0, blend.value) AS alpha_combined)
     FROM blends
 ),
 targets AS (SELECT *, 0 AS ingest_seq FROM {configured_sizing}),

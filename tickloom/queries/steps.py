@@ -185,7 +185,7 @@ def sentiment_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three scores before clipping."""
+    """The 60-row z-scores of trend, reversion and sentiment, before clipping."""
     scores = signals.with_scores(default_strategy(spark, data_dir).features())
     return scores.select(*DAY_KEY, "z_trend", "z_reversion", "z_sentiment")
 
@@ -197,27 +197,27 @@ def winsorize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alpha_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trend signal."""
+    """The trend signal: the clipped z-score of the 20-row return."""
     return _of_targets(spark, data_dir, "alpha_trend")
 
 
 def alpha_reversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reversion signal."""
+    """The reversion signal: the clipped z-score of the 5-row return, negated."""
     return _of_targets(spark, data_dir, "alpha_reversion")
 
 
 def alpha_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sentiment signal."""
+    """The sentiment signal: the clipped z-score of the day's mean article score."""
     return _of_targets(spark, data_dir, "alpha_sentiment")
 
 
 def volatility_regime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each panel row's regime."""
+    """Whether each panel row is calm (risk_on) or volatile (risk_off)."""
     return signals.with_regime(market_panel(spark, data_dir)).select(*DAY_KEY, "regime")
 
 
 def gated_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The blend of the three signals."""
+    """The three signals, blended with the weights of the day's regime."""
     return _of_targets(spark, data_dir, "alpha_combined")
 
 
@@ -235,12 +235,12 @@ def sigmoid_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vol_target_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The factor by which the volatility target cuts that weight."""
+    """The factor by which the volatility target cuts each day's weight."""
     return _of_sizing(spark, data_dir, "vol_scale")
 
 
 def target_weight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weight after both limits."""
+    """The wanted weight after the volatility and liquidity limits."""
     return _of_targets(spark, data_dir, "target_weight_raw")
 
 

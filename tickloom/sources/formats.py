@@ -43,22 +43,28 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
-def csv_scan_exact(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def csv_scan_exact(
+    spark: SparkSession, path: str, schema: StructType, multi_line: bool = True
+) -> DataFrame:
     """Read CSV files whose header names exactly the columns of ``schema``.
 
     An empty field is null, except in string columns that ``schema`` declares as never null.
+    Without ``multi_line``, no field may hold a line break, but many tasks can share one file.
     """
-    rows = spark.read.options(**_CSV_READ).schema(schema).csv(require_path(spark, path))
+    reader = spark.read.options(**_CSV_READ).schema(schema)
+    rows = reader.csv(require_path(spark, path), multiLine=multi_line)
     never_null = [field.name for field in schema if not field.nullable]
     return rows.fillna("", never_null)
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def csv_scan(
+    spark: SparkSession, path: str, schema: StructType, multi_line: bool = True
+) -> DataFrame:
     """Read the columns of ``schema`` that the header names, in whatever order they are stored."""
     header = spark.read.options(**_CSV_READ).csv(require_path(spark, path)).columns
     declared = {field.name: field for field in schema if field.name in header}
     stored = StructType([declared.get(name, StructField(name, StringType())) for name in header])
-    return csv_scan_exact(spark, path, stored).select(*declared)
+    return csv_scan_exact(spark, path, stored, multi_line).select(*declared)
 
 
 def with_file_position(rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tickloom import schemas
 from tickloom.errors import MissingInput
@@ -66,7 +66,8 @@ class Inputs:
         if exists(self.spark, f"{path}.parquet"):
             return parquet_scan(self.spark, f"{path}.parquet", None if may_differ else schema)
         if exists(self.spark, f"{path}.csv"):
-            return csv_scan(self.spark, f"{path}.csv", schema)
+            has_text = any(f.dataType == StringType() and f != schemas.TICKER for f in schema)
+            return csv_scan(self.spark, f"{path}.csv", schema, multi_line=has_text)
         raise MissingInput(f"{self.folder} has neither {name}.parquet nor {name}.csv")
 
     def _feed(self, name: str, schema: StructType) -> DataFrame:
