@@ -10,6 +10,7 @@ from tickloom.operators.rolling import TICKER_HISTORY, rolling_zscore
 from tickloom.operators.series import (
     SEGMENT,
     Series,
+    is_cut,
     is_split,
     latest,
     running_count,
@@ -47,9 +48,10 @@ def test_short_series_are_left_alone(spark, short_segments):
     assert not is_split(TICKER_HISTORY.split(history(spark, np.ones(short_segments))))
 
 
-def test_no_segment_exceeds_the_limit(spark, short_segments):
+def test_only_long_series_are_cut_and_no_segment_exceeds_the_limit(spark, short_segments):
     rows = TICKER_HISTORY.split(history(spark, np.ones(500)))
     assert max(values(rows.groupBy("ticker", SEGMENT).count(), "count")) <= short_segments
+    assert values(rows.where(~is_cut()), "ticker") == ["U"]
 
 
 def test_running_totals(spark, prepare):

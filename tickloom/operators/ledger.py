@@ -16,7 +16,7 @@ from tickloom.config import DEFAULTS, Settings
 from tickloom.functions import accounting
 from tickloom.functions.calendar import is_rebalance_day
 from tickloom.functions.numeric import scan
-from tickloom.operators.series import Series, is_split, latest, running_product
+from tickloom.operators.series import Series, is_cut, is_split, latest, running_product
 from tickloom.runtime import checkpointed
 from tickloom.schemas import LEDGER_VALUES
 
@@ -54,16 +54,13 @@ def capped_position(
         F.first(F.lit(max_turnover)).alias("cap"),
         F.first(F.lit(opening_weight)).alias("opening"),
     )
+    gathered = gathered.withColumn("wanted", F.col("trades.target_weight_raw"))
     if is_split(targets):
-        gathered = _chain_segments(checkpointed(gathered), accounts)
+        gathered = _chain_segments(gathered, accounts)
 
     weights = scan(F.col("wanted"), F.col("opening"), _rebalance)
     rows = F.arrays_zip(F.concat("trades", "holds").alias("row"), weights.alias("traded_to"))
-    traded = (
-        gathered.withColumn("wanted", F.col("trades.target_weight_raw"))
-        .select(*groups, F.inline(rows))
-        .select(*groups, "row.*", "traded_to")
-    )
+    traded = gathered.select(*groups, F.inline(rows)).select(*groups, "row.*", "traded_to")
     held = latest(F.col("traded_to"))
     held_weights = {"previous_weight": held.before(), "position_weight": held}
     return accounts.accumulate(traded, **held_weights).select(
@@ -134,13 +131,13 @@ def _chain_segments(gathered: DataFrame, accounts: Series) -> DataFrame:
     second pass normally only confirms the first.
     """
     groups = accounts.groups(gathered)
-    wanted = F.col("trades.target_weight_raw")
-    closing = F.when(F.size(wanted) > 0, F.aggregate(wanted, "guess", _rebalance))
+    segments = checkpointed(gathered.where(is_cut()).select(*groups, "wanted", "cap", "opening"))
+    closing = F.when(F.size("wanted") > 0, F.aggregate("wanted", "guess", _rebalance))
     handed_on = F.coalesce(latest(closing).before().over(accounts.segments()), F.col("opening"))
-    guesses = gathered.select(*groups, F.col("opening").alias("guess"))
+    guesses = segments.select(*groups, F.col("opening").alias("guess"))
+    improved = [F.col("guess").alias("old_guess"), handed_on.alias("guess")]
     while True:
-        folded = gathered.join(guesses, groups).select(*groups, "guess", handed_on.alias("opening"))
-        openings = checkpointed(folded)
-        if openings.where(F.col("opening") != F.col("guess")).isEmpty():
-            return gathered.drop("opening").join(openings.drop("guess"), groups)
-        guesses = openings.select(*groups, F.col("opening").alias("guess"))
+        guesses = checkpointed(segments.join(guesses, groups).select(*groups, *improved))
+        if guesses.where(F.col("guess") != F.col("old_guess")).isEmpty():
+            chained = gathered.join(guesses, groups, "left")
+            return chained.withColumn("opening", F.coalesce("guess", "opening"))

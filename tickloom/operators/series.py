@@ -1,9 +1,10 @@
 """Running totals over ordered rows, also where one key holds a large share of the table.
 
 A window sends all rows of a key to one task. That is the cheapest plan while keys are small, and
-unusable once one is not. ``Series.split`` measures the longest key and, only if it is too long,
-cuts the table into ordered segments of bounded size. The other methods then work inside each
-segment and carry one summary row per segment across the cuts. Results are the same either way.
+unusable once one is not. ``Series.split`` finds the keys that are too long, if any, and cuts their
+rows into ordered segments of bounded size. The other methods then work inside each segment and
+carry one summary row per segment across the cuts. Results are the same either way, and only the
+rows of long keys are read more than once.
 """
 
 import operator
@@ -20,9 +21,14 @@ from tickloom.runtime import checkpointed
 SEGMENT = "_segment"
 """The column that ``Series.split`` adds. It rises in the order that the rows were split in."""
 
+_UNCUT = -1
+
 MAX_ROWS_SETTING = "spark.tickloom.maxSeriesRows"
 _DEFAULT_MAX_ROWS = 500_000
 
+# Well below that, so that a task gets several segments and hashing spreads them evenly.
+_SEGMENT_ROWS = 20_000
+
 
 def max_series_rows(rows: DataFrame) -> int:
     """The most rows of one key that a single task is given."""
@@ -30,10 +36,15 @@ def max_series_rows(rows: DataFrame) -> int:
 
 
 def is_split(rows: DataFrame) -> bool:
-    """Whether ``rows`` were cut into segments."""
+    """Whether any series in ``rows`` was cut into segments."""
     return SEGMENT in rows.columns
 
 
+def is_cut() -> Column:
+    """Whether a row of a split table belongs to one of the series that were cut."""
+    return F.col(SEGMENT) != _UNCUT
+
+
 @dataclass(frozen=True)
 class Running:
     """An aggregate of ``value`` from a series' first row to the current one, skipping nulls.
@@ -103,17 +114,25 @@ class Series:
     order: tuple[str, ...]
 
     def split(self, rows: DataFrame) -> DataFrame:
-        """Cut ``rows`` into segments if any series is too long for one task.
+        """Cut the series that are too long for one task into segments.
 
-        The check is one pre-aggregated pass over the key columns.
+        Finding them is one pre-aggregated pass over the key columns.
         """
-        rows = rows.drop(SEGMENT)
-        too_long = rows.groupBy(*self.keys).count().where(F.col("count") > max_series_rows(rows))
-        return rows if too_long.isEmpty() else self._cut(rows)
+        rows, keys = rows.drop(SEGMENT), list(self.keys)
+        too_long = rows.groupBy(keys).count().where(F.col("count") > max_series_rows(rows))
+        if too_long.isEmpty():
+            return rows
+        # Each of these keys stands for hundreds of thousands of rows, so they are few.
+        long_keys = F.broadcast(checkpointed(too_long.select(keys)))
+        short, long = (rows.join(long_keys, keys, how) for how in ("left_anti", "left_semi"))
+        both = short.withColumn(SEGMENT, F.lit(_UNCUT)).unionByName(self._cut(long))
+        return both.select(*rows.columns, SEGMENT)
 
     def resplit(self, rows: DataFrame) -> DataFrame:
         """``split`` for rows that already went through it with these keys, in another order."""
-        return self._cut(rows.drop(SEGMENT)) if is_split(rows) else rows
+        if not is_split(rows):
+            return rows
+        return rows.where(~is_cut()).unionByName(self._cut(rows.where(is_cut())))
 
     def groups(self, rows: DataFrame) -> list[str]:
         """The columns that identify the rows which one task may hold."""
@@ -126,7 +145,9 @@ class Series:
     def attach(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
         """Join a table with a few rows per key to ``rows``, keeping their segments apart."""
         if is_split(rows):
-            per_key = rows.select(*self.groups(rows)).distinct().join(per_key, list(self.keys))
+            segments = rows.where(is_cut()).select(*self.groups(rows)).distinct()
+            for_segments = segments.join(per_key, list(self.keys))
+            per_key = for_segments.unionByName(per_key.withColumn(SEGMENT, F.lit(_UNCUT)))
         return rows.join(per_key, self.groups(rows), how)
 
     def accumulate(self, rows: DataFrame, **totals: Running) -> DataFrame:
@@ -136,15 +157,15 @@ class Series:
             return rows.withColumns({name: total.over(window) for name, total in totals.items()})
 
         def across_segments(name: str, total: Running) -> Column:
-            carried = F.col("_carried")[name]
+            carried, own = F.col("_carried")[name], F.col(name)
             if total.is_overall:
-                return carried
-            return F.coalesce(total.combine(carried, F.col(name)), carried, F.col(name))
+                return F.coalesce(carried, own)
+            return F.coalesce(total.combine(carried, own), carried, own)
 
         # Left lazy, the summaries would double the size of the plan with every call.
-        summaries = checkpointed(self._carried_totals(rows, window, totals))
+        summaries = checkpointed(self._carried_totals(rows.where(is_cut()), window, totals))
         return (
-            rows.join(summaries, self.groups(rows))
+            rows.join(summaries, self.groups(rows), "left")
             .withColumns({name: total.over(window) for name, total in totals.items()})
             .withColumns({name: across_segments(name, total) for name, total in totals.items()})
             .drop("_carried")
@@ -153,24 +174,26 @@ class Series:
     def with_average_rank(self, rows: DataFrame, name: str) -> DataFrame:
         """Rank rows from 1 by the first ``order`` column; equal values share their mean rank."""
         value = self.order[0]
+        window = Window.partitionBy(*self.groups(rows)).orderBy(value)
+        own_rank = (F.rank().over(window) + F.count("*").over(window)) / 2
         if not is_split(rows):
-            window = Window.partitionBy(*self.keys).orderBy(value)
-            return rows.withColumn(name, (F.rank().over(window) + F.count("*").over(window)) / 2)
+            return rows.withColumn(name, own_rank)
         pieces = [*self.groups(rows), value]
         ties = Window.partitionBy(*self.keys, value)
-        rank = (F.min("first").over(ties) + F.max("last").over(ties)) / 2
+        shared_rank = (F.min("first").over(ties) + F.max("last").over(ties)) / 2
         ranks = (
-            self.accumulate(rows.select(*self.groups(rows), *self.order), place=running_count())
+            self.accumulate(rows.where(is_cut()), _place=running_count())
             .groupBy(*pieces)
-            .agg(F.min("place").alias("first"), F.max("place").alias("last"))
-            .select(*pieces, rank.alias(name))
+            .agg(F.min("_place").alias("first"), F.max("_place").alias("last"))
+            .select(*pieces, shared_rank.alias(name))
         )
-        return rows.join(ranks, pieces)
+        return rows.join(ranks, pieces, "left").withColumn(name, F.coalesce(name, own_rank))
 
     def _cut(self, rows: DataFrame) -> DataFrame:
         columns = [*self.keys, *self.order]
         ordered = rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
-        segment = F.floor(F.monotonically_increasing_id() / max_series_rows(rows))
+        size = min(_SEGMENT_ROWS, max_series_rows(rows))
+        segment = F.floor(F.monotonically_increasing_id() / size)
         # Range bounds are sampled anew on every run, so the cuts are stored before they are used.
         return checkpointed(ordered.withColumn(SEGMENT, segment))
 
