@@ -69,9 +69,9 @@ class Tokenizer:
         decoded = [None if ids is None else decode(ids.to_numpy().tolist()) for ids in rows]
         return pa.array(decoded, pa.binary())
 
-    def encode_words(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each word as it is spelled after a space. Words hold no line break."""
-        lines = "".join(f" {word}\n" for word in words.to_pylist())
+    def encode_each(self, strings: pa.Array) -> pa.ListArray:
+        """Like ``encode``, but faster for many short strings. They must hold no line feed."""
+        lines = "\n".join([*strings.to_numpy(zero_copy_only=False), ""])
         ids = self._by_line.encode_to_numpy(lines, allowed_special="all")
         breaks = np.flatnonzero(ids == self.size)
         bounds = np.concatenate([[0], breaks - np.arange(len(breaks))])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.tables import stored
 
-_STEPS_PER_TABLE = 5
+_STEPS_PER_TABLE = 2
 
 
 def personalised_pagerank(

@@ -1,11 +1,18 @@
 """Each corpus operator as a report on the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.bpe import Tokenizer, encode_and_decode
+from tickloom.llm.decontamination import find_leaks
+from tickloom.llm.html_extraction import extract_main_text, fit_content_weights, label_by_markup
 from tickloom.llm.language_id import identify_languages, train_language_models
+from tickloom.llm.lm_scoring import score_texts, train_language_model
+from tickloom.llm.near_duplicates import jaccard_classes
 from tickloom.llm.quality import judge_quality
+from tickloom.llm.secret_labels import labelled_findings
+from tickloom.llm.secret_model import train_secret_model
+from tickloom.llm.secret_scan import BASE_KINDS, MODEL_KIND, scan_secrets
 from tickloom.llm.tables import in_fold, read_table
 from tickloom.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from tickloom.llm.warc import read_warc, write_warc
@@ -21,6 +28,29 @@ URL_RULES = (
 )
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and the places of the secrets in each document, never the secrets themselves."""
+    docs = read_table(spark, data_dir, "documents")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        places = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(places, ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(of_kind(kind)).cast("long").alias(f"n_{kind}")
+
+    return scan_secrets(docs, train_secret_model(labelled_findings(docs))).select(
+        "doc_id",
+        *map(counted, BASE_KINDS),
+        F.sha2(listed(of_kind(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        counted(MODEL_KIND),
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed, by the crawl policy or else by its host's standing."""
     judged = judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
@@ -42,6 +72,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(docs, labels).select("doc_id", *counts, "base_failed", "kept", *reasons)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and the most similar one."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    closest = F.get("leaks", 0)
+    return find_leaks(docs, benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("long").alias("n_items"),
+        closest["item_id"].alias("item_id"),
+        F.coalesce(closest["similarity"], F.lit(0.0)).alias("similarity"),
+    )
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded bytes."""
     encoded = encode_and_decode(read_table(spark, data_dir, "documents"), Tokenizer.load())
@@ -61,3 +104,26 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_warc(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error"
     )
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and how many documents are directly similar to it."""
+    return jaccard_classes(read_table(spark, data_dir, "documents"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, by weights learned from the pages that mark theirs."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_content_weights(label_by_markup(pages)))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under language models learned from six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    docs = docs.select("doc_id", "text", in_fold(7, 2).alias("held_out"))
+    model = train_language_model(docs.where(~F.col("held_out")), Tokenizer.load())
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "n_subwords"
+    )
