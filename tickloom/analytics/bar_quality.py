@@ -13,7 +13,7 @@ from tickloom.functions.calendar import (
 from tickloom.functions.market import rolling_volatility, simple_return
 from tickloom.functions.windows import forward_fill, history, so_far
 from tickloom.operators.cleaning import bar_fault, dedup_bars
-from tickloom.runtime import checkpointed
+from tickloom.runtime import broadcast_if_small, checkpointed
 from tickloom.schemas import BAR_VALUES, DAY_KEY
 
 JUMP_FACTOR = 2.0
@@ -83,7 +83,8 @@ def suspect_bars(bars: DataFrame) -> DataFrame:
 
 def market_days(bars: DataFrame) -> DataFrame:
     """The weekdays on which any ticker has a bar. The calendar bounds it: 262 rows a year."""
-    return F.broadcast(bars.where(~is_weekend(F.col("date"))).select("date").distinct())
+    days = bars.where(~is_weekend(F.col("date"))).select("date").distinct()
+    return broadcast_if_small(checkpointed(days))
 
 
 def bar_gaps(raw_bars: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.windows import so_far
-from tickloom.runtime import checkpointed
+from tickloom.runtime import broadcast_if_small, checkpointed
 
 SEGMENT = "_segment"
 """The column that ``Series.split`` adds. It rises in the order that the rows were split in."""
@@ -122,8 +122,7 @@ class Series:
         too_long = rows.groupBy(keys).count().where(F.col("count") > max_series_rows(rows))
         if too_long.isEmpty():
             return rows
-        # Each of these keys stands for hundreds of thousands of rows, so they are few.
-        long_keys = F.broadcast(checkpointed(too_long.select(keys)))
+        long_keys = broadcast_if_small(checkpointed(too_long.select(keys)))
         short, long = (rows.join(long_keys, keys, how) for how in ("left_anti", "left_semi"))
         both = short.withColumn(SEGMENT, F.lit(_UNCUT)).unionByName(self._cut(long))
         return both.select(*rows.columns, SEGMENT)

@@ -6,11 +6,14 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.errors import InvalidConfig
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+MAX_BROADCAST_ROWS = 500_000
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -89,6 +92,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(initial or settings.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
+    """Mark a stored table of short rows for broadcast if it has few; else a join shuffles it."""
+    return F.broadcast(narrow_rows) if narrow_rows.count() <= MAX_BROADCAST_ROWS else narrow_rows
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a table that is small by nature, and fail rather than fetch it if it is not."""
     fetched = rows.take(limit + 1)
