@@ -1,6 +1,7 @@
 """CSV, JSON downloads and load-by-load tables. The damaged texts are made up for the tests."""
 
 import json
+import random
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -31,7 +32,9 @@ def stored_text(folder: Path) -> str:
 
 def test_csv_keeps_every_text(spark, tmp_path):
     texts = ["a,b", 'a"b', '"', '\\"', "\\", "a\r\nb", "a\nb", "\r", " a ", "\t", "NA", "null"]
-    texts += ["#x", "\ufeffx", "é😀利", "x" * 100_000, "", None]
+    texts += ["#x", "\ufeffx", "é😀利", "x" * 100_000, "", None, 'q\0"']
+    rng = random.Random(1)
+    texts += ["".join(rng.choices('a\0\0"",\\\r\n ', k=rng.randint(1, 8))) for _ in range(3_000)]
     numbered = [(text, n, text) for n, text in enumerate(texts)]
     rows = table(spark, "first string, n int, last string", numbered)
     formats.csv_sink(rows, str(tmp_path))
@@ -111,6 +114,9 @@ def test_only_a_complete_json_object_is_readable(spark):
     broken = [None, "", "null", "5", f"[{whole}]", whole[:-1], whole[:-2], whole.replace('"', "'")]
     broken += [whole + tail for tail in (" x", "}", "]", "{}", ",{}", ', "more": 1')]
     broken += [whole.replace("0}", value) for value in ("NaN}", "abc}", "0},")]
+    # These would close an array or an object that the reader put around them.
+    breakouts = ['],"x":[1', '],"closed":true}', ',{"seal":0}]}', f'],"values":[{{}},{whole}']
+    broken += [whole + tail for tail in breakouts]
     rows = [(number, "T", body) for number, body in enumerate(readable + broken)]
     parsed = responses.parse_bar_responses(table(spark, schemas.BAR_RESPONSES, rows))
     assert values(parsed, "readable", "response_id") == [body in readable for *_, body in rows]
@@ -120,11 +126,15 @@ def test_only_a_complete_json_object_is_readable(spark):
 
 def test_a_value_of_the_wrong_type_spoils_only_itself(spark, tmp_path):
     results = [{"t": 86_400_000, "o": "1.5", "h": {"x": 1}, "l": True, "c": 2}, 7, {"v": 3.5}]
+    results += ['{"t": 0, "c": 1}', [{"c": 1}], {"note": 'a "quoted" \\', "c": 4}]
     write(tmp_path / "ticker=007" / "12.json", json.dumps({"results": results}, indent=1))
     assert tuples(responses.bars_from_json(spark, str(tmp_path))) == [
         (12, 1, "007", date(1970, 1, 2), None, None, None, 2.0, None),
         (12, 2, "007", None, None, None, None, None, None),
         (12, 3, "007", None, None, None, None, None, 3.5),
+        (12, 4, "007", None, None, None, None, None, None),
+        (12, 5, "007", None, None, None, None, None, None),
+        (12, 6, "007", None, None, None, None, 4.0, None),
     ]
 
 

@@ -13,13 +13,23 @@ from tickloom.sources.files import exists, list_names
 
 METRIC_DECIMALS = 10
 
-# What Spark leaves in a dataset's folder: parts, its own markers, and checksums of both.
-_DATASET_FILE = re.compile(r"\.?(part-|_SUCCESS|_temporary|__magic|spark-staging-)")
+RUN_MARKER = "_RUN-"
+"""How the name of the empty file starts that says which run wrote a dataset."""
+
+# What a dataset's folder may hold: parts, markers, and checksums of both.
+_DATASET_FILE = re.compile(rf"\.?(part-|_SUCCESS|{RUN_MARKER}|_temporary|__magic|spark-staging-)")
 
 # RFC 4180 with a header. Spark's defaults would escape quotes with a backslash, trim white space
 # and end a record at a line break inside quotes.
 _CSV = {"header": True, "escape": '"', "encoding": "UTF-8", "timeZone": "UTC"}
-_CSV_READ = {**_CSV, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
+_CSV_READ = {
+    **_CSV,
+    "multiLine": True,
+    "mode": "FAILFAST",
+    "enforceSchema": False,
+    # Left unset, this is U+0000, which the parser would then drop from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+}
 _CSV_WRITE = {
     **_CSV,
     "ignoreLeadingWhiteSpace": False,

@@ -6,14 +6,7 @@ full contributes nothing and never stops the others.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
 from tickloom import schemas
 from tickloom.functions.calendar import epoch_millis_date
@@ -22,6 +15,7 @@ from tickloom.sources.files import list_names
 from tickloom.sources.formats import empty_table, require_path
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 # The feed's names for the values of a bar.
 _BAR_FIELDS = {"open": "o", "high": "h", "low": "l", "close": "c", "volume": "v"}
@@ -50,12 +44,12 @@ def parse_bodies(responses: DataFrame, element: StructType) -> DataFrame:
     body, document = F.col("body"), F.col("document")
     # An element that is not an object voids a typed array. That is rare, so only such a body is
     # parsed again, one element at a time.
-    texts = F.get(_envelope(body, StringType())["documents"], 0)["results"]
-    one_by_one = F.transform(texts, lambda text: F.from_json(text, element, _STRICT_JSON))
-    is_whole = F.col("envelope.closed") & (F.size("envelope.documents") == 1)
+    one_by_one = F.transform(_objects(body), lambda text: F.from_json(text, element, _STRICT_JSON))
+    seals = [F.get("sealed", place)["seal"] == F.xxhash64(body) for place in (0, 2)]
+    is_whole = (F.size("sealed") == 3) & seals[0] & seals[1]
     return (
-        responses.withColumn("envelope", _envelope(body, element))
-        .withColumn("document", F.when(is_whole, F.get("envelope.documents", 0)))
+        responses.withColumn("sealed", _sealed(body, ArrayType(element)))
+        .withColumn("document", F.when(is_whole, F.get("sealed", 1)))
         .withColumns(
             {
                 "readable": document.isNotNull(),
@@ -63,7 +57,7 @@ def parse_bodies(responses: DataFrame, element: StructType) -> DataFrame:
                 "next_url": document["next_url"],
             }
         )
-        .drop("body", "envelope", "document")
+        .drop("body", "sealed", "document")
     )
 
 
@@ -137,12 +131,25 @@ def news_from_json(spark: SparkSession, folder: str) -> DataFrame:
     return flatten_news(parse_news_pages(read_response_files(spark, folder, schemas.NEWS_PAGES)))
 
 
-def _envelope(body: Column, element: DataType) -> Column:
-    """Parse ``body`` inside a wrapper whose last field is only reached if all of it is JSON.
+def _sealed(body: Column, results: DataType) -> Column:
+    """Parse ``body`` in an array, between two seals that hold its hash.
 
-    On its own, ``from_json`` stops after the first value and ignores whatever follows.
+    On its own, ``from_json`` stops after the first value and ignores whatever follows. A body that
+    is anything but one value displaces a seal, and cannot bring its own.
     """
-    document = StructType().add("results", ArrayType(element)).add("next_url", StringType())
-    schema = StructType().add("documents", ArrayType(document)).add("closed", BooleanType())
-    wrapped = F.concat(F.lit('{"documents":['), body, F.lit('],"closed":true}'))
-    return F.from_json(wrapped, schema, _STRICT_JSON)
+    document = StructType().add("results", results).add("next_url", StringType())
+    schema = StructType().add("values", ArrayType(document.add("seal", LongType())))
+    seal = F.format_string('{"seal":%s}', F.xxhash64(body))
+    wrapped = F.concat(F.lit('{"values":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
+    return F.from_json(wrapped, schema, _STRICT_JSON)["values"]
+
+
+def _objects(body: Column) -> Column:
+    """The JSON text of each element of ``results`` that is an object; null for any other.
+
+    A string can look like an object, so kinds are read from a copy in which all strings are empty.
+    """
+    strings = ArrayType(StringType())
+    texts, whole = (F.get(_sealed(body, kind), 1)["results"] for kind in (strings, StringType()))
+    shapes = F.from_json(F.regexp_replace(whole, _JSON_STRING, '""'), strings, _STRICT_JSON)
+    return F.zip_with(texts, shapes, lambda text, shape: F.when(shape.startswith("{"), text))
