@@ -66,9 +66,10 @@ def test_similar_tickers_in_the_sample(spark, sample_dir):
     assert_finds_the_similar_pairs(fits.approx_similar_tickers(spark, sample_dir), panel)
 
 
-def test_similar_tickers_with_a_crowd_of_copies_and_pairs_near_the_threshold(spark):
+@pytest.mark.parametrize(("crowd", "tile_size"), [(20, 6), (300, 64)])
+def test_similar_tickers_with_a_crowd_of_copies_and_pairs_near_the_threshold(spark, crowd, tile_size):
     rng = np.random.default_rng(5)
-    copies = np.tile(rng.normal(size=90), (20, 1))
+    copies = np.tile(rng.normal(size=90), (crowd, 1))
     cousins = rng.normal(size=90) + 0.5 * rng.normal(size=(39, 90))
     matrix = np.vstack([copies, cousins, np.zeros(90)])
     rows = [
@@ -77,7 +78,7 @@ def test_similar_tickers_with_a_crowd_of_copies_and_pairs_near_the_threshold(spa
         for day, value in zip(weekdays(90), returns, strict=True)
     ]
     panel = table(spark, "ticker string, date date, logret_1d double", rows)
-    found = approx_similar_tickers(panel, tile_size=6)
+    found = approx_similar_tickers(panel, tile_size=tile_size)
     assert_finds_the_similar_pairs(found, pd.DataFrame(rows, columns=panel.columns))
 
 
@@ -100,14 +101,17 @@ def test_sharpe_intervals_match_a_larger_bootstrap_and_repeat(spark, data_dir):
     assert tuples(backtests.sharpe_confidence_interval(spark, data_dir)) == intervals
 
 
-def test_sharpe_interval_of_an_account_too_long_for_one_task(spark):
-    session = spark.newSession()
-    session.conf.set(MAX_ROWS_SETTING, "500")
-    returns = np.random.default_rng(7).standard_t(5, 3_000) / 100
+def test_sharpe_interval_of_many_blocks_is_the_same_however_the_account_is_cut(spark):
+    # The returns drift, so that a block alone would give a wrong picture of the account.
+    returns = np.random.default_rng(7).standard_t(5, 3_000) / 100 + np.linspace(-0.03, 0.04, 3_000)
     rows = [("T", day, value) for day, value in zip(weekdays(3_000), returns, strict=True)]
-    ledger = table(session, "ticker string, date date, strategy_ret_1d double", rows)
-    [(_, count, _, low, high)] = tuples(
-        sharpe_confidence_interval(booking_order(ledger).split(ledger))
-    )
-    assert count == len(returns)
+    intervals = []
+    for limit in (500, 5_000):
+        session = spark.newSession()
+        session.conf.set(MAX_ROWS_SETTING, str(limit))
+        ledger = table(session, "ticker string, date date, strategy_ret_1d double", rows)
+        split = booking_order(ledger).split(ledger)
+        intervals += tuples(sharpe_confidence_interval(split, block_rows=428))
+    (_, count, _, low, high), uncut = intervals
+    assert count == len(returns) and intervals[0] == pytest.approx(uncut, abs=1e-12)
     assert_interval_is_plausible(returns, low, high)

@@ -2,12 +2,12 @@
 
 Each ticker's returns are reduced to the signs of random projections (Charikar's SimHash): two
 tickers differ in a bit with probability angle / pi. Tickers that agree on all bits of some band
-meet in a bucket, and only those whose whole signatures are close as well are compared exactly.
+meet in a bucket, and those whose whole signatures are close as well are candidates. Candidates are
+dealt into blocks, and two blocks that share a candidate pair are compared by one matrix product.
 """
 
 import json
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -49,23 +49,24 @@ def approx_similar_tickers(
     )
     flip_chance = math.acos(threshold) / math.pi
     pairs = _candidates(vectors.select("ticker", "signature"), flip_chance, seed, tile_size)
-    for side in "ab":
-        renamed = vectors.select("ticker", "days").toDF(f"ticker_{side}", f"days_{side}")
-        pairs = pairs.join(renamed, f"ticker_{side}")
-    return pairs.mapInArrow(_compare, _PAIRS).where(F.col("similarity") >= threshold)
+    tiles = _tiles(checkpointed(pairs), vectors.drop("signature"), tile_size).groupBy("low", "high")
+    return tiles.applyInArrow(lambda tile: _similar_pairs(tile, threshold), _PAIRS)
 
 
-def _days_and_returns(entries: pa.StructArray) -> list[np.ndarray]:
-    return [field.to_numpy() for field in entries.flatten()]
+def _dense(histories: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The days of some histories, and for each history and day the return and whether it has one."""
+    days, returns = (field.to_numpy() for field in histories.flatten().flatten())
+    calendar, day_index = np.unique(days, return_inverse=True)
+    matrix, has_row = np.zeros((2, len(histories), len(calendar)))
+    cells = histories.value_parent_indices().to_numpy(), day_index
+    matrix[cells], has_row[cells] = returns, 1
+    return calendar, matrix, has_row
 
 
 def _signature(days: Column, seed: int) -> Column:
     @F.arrow_udf(ArrayType(LongType()))
     def sign_bits(vectors: pa.Array) -> pa.Array:
-        day_numbers, returns = _days_and_returns(vectors.flatten())
-        calendar, day_index = np.unique(day_numbers, return_inverse=True)
-        matrix = np.zeros((len(vectors), len(calendar)))
-        matrix[vectors.value_parent_indices().to_numpy(), day_index] = returns
+        calendar, matrix, _ = _dense(vectors)
         # Seeding by the day gives every task the same projections without sending them around.
         generators = (np.random.default_rng([seed, day]) for day in calendar.astype(np.uint32))
         projections = np.array([generator.standard_normal(_BITS) for generator in generators])
@@ -75,17 +76,47 @@ def _signature(days: Column, seed: int) -> Column:
     return sign_bits(days)
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The exact cosine and the number of shared days of each pair."""
-    for pairs in batches:
-        cosines, shared_days = np.empty(len(pairs)), np.empty(len(pairs), np.int64)
-        for row, vectors in enumerate(zip(pairs["days_a"], pairs["days_b"], strict=True)):
-            (days_a, a), (days_b, b) = (_days_and_returns(vector.values) for vector in vectors)
-            _, in_a, in_b = np.intersect1d(days_a, days_b, assume_unique=True, return_indices=True)
-            cosines[row] = a[in_a] @ b[in_b] / math.sqrt((a @ a) * (b @ b))
-            shared_days[row] = len(in_a)
-        columns = [pairs["ticker_a"], pairs["ticker_b"], cosines, shared_days]
-        yield pa.record_batch(columns, ["ticker_a", "ticker_b", "similarity", "shared_days"])
+def _tiles(pairs: DataFrame, vectors: DataFrame, tile_size: int) -> DataFrame:
+    """The vectors of each two blocks, ``low`` and ``high``, that hold a candidate pair.
+
+    Tickers with the same first partner share a block, or a few if they are many. So a vector is
+    copied once for each block of its cluster, and not once for each partner.
+    """
+    ends = pairs.withColumn("ticker", F.explode(F.array("ticker_a", "ticker_b")))
+    anchors = ends.groupBy("ticker").agg(F.min("ticker_a").alias("anchor"))
+    parts = anchors.groupBy("anchor").agg(F.ceil(F.count("*") / tile_size).alias("parts"))
+    block = F.xxhash64("anchor", F.pmod(F.hash("ticker"), "parts")).alias("block")
+    blocks = checkpointed(anchors.join(parts, "anchor").select("ticker", block))
+    for side in "ab":
+        pairs = pairs.join(blocks.toDF(f"ticker_{side}", side), f"ticker_{side}")
+    return (
+        pairs.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+        .distinct()
+        .withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+        .join(blocks, "block")
+        .join(vectors, "ticker")
+    )
+
+
+def _similar_pairs(tile: pa.Table, threshold: float) -> pa.Table:
+    """The exact cosine and the shared days of the similar pairs across a tile's blocks."""
+    tile = tile.sort_by("ticker")
+    _, returns, has_row = _dense(tile["days"].combine_chunks())
+    units = returns / np.linalg.norm(returns, axis=1, keepdims=True)
+    block = tile["block"].to_numpy()
+    low, high = (np.flatnonzero(block == tile[end][0].as_py()) for end in ("low", "high"))
+    cosines, shared_days = units[low] @ units[high].T, has_row[low] @ has_row[high].T
+    is_own = (block[low, None] != block[high]) | (low[:, None] < high)
+    found = np.nonzero(is_own & (cosines >= threshold))
+    first, second = np.sort([low[found[0]], high[found[1]]], axis=0)
+    return pa.table(
+        {
+            "ticker_a": tile["ticker"].take(first),
+            "ticker_b": tile["ticker"].take(second),
+            "similarity": cosines[found],
+            "shared_days": shared_days[found].astype(np.int64),
+        }
+    )
 
 
 def _bands(tickers: int, flip_chance: float, seed: int) -> Column:
@@ -104,13 +135,13 @@ def _candidates(signatures: DataFrame, flip_chance: float, seed: int, tile_size:
     words = range(_WORDS)
     masked = [F.col("signature")[word].bitwiseAND(F.col("mask")[word]) for word in words]
     entries = signatures.select("*", F.posexplode(bands).alias("band", "mask")).select(
-        "ticker", "signature", "band", F.xxhash64(*masked).alias("bucket")
+        "ticker", "band", F.xxhash64(*masked).alias("bucket")
     )
     buckets = Series(("band", "bucket"), ("ticker",))
     if tickers > max_series_rows(entries):
         entries = buckets.split(entries)
     placed = buckets.accumulate(entries, place=running_count(), places=running_count().overall())
-    members = placed.where(F.col("places") > 1)
+    members = placed.where(F.col("places") > 1).join(signatures, "ticker")
     tile, last_tile = (F.floor((F.col(name) - 1) / tile_size) for name in ("place", "places"))
 
     def side(own: str, other: str, other_tiles: Column) -> DataFrame:

@@ -4,17 +4,15 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from tickloom.functions import performance
-from tickloom.functions.numeric import EPSILON, TRADING_DAYS
 from tickloom.operators.ledger import booking_order
-from tickloom.operators.series import is_split, max_series_rows, running_count
+from tickloom.operators.series import running_count
 from tickloom.runtime import checkpointed, spread
 
-_BOUNDS = ("sharpe_low", "sharpe_high")
+_MOMENTS = "array<struct<draws: long, mean: double, squares: double>>"
 _DRAWS_IN_MEMORY = 100_000
 
 
@@ -24,65 +22,86 @@ def sharpe_confidence_interval(
     resamples: int = 1_000,
     min_rows: int = 60,
     seed: int = 0,
+    block_rows: int = 10_000,
 ) -> DataFrame:
     """Bootstrap an interval around each account's Sharpe ratio. The same input gives the same one.
 
-    An account too long for one task is dealt at random into parts. Each part is bootstrapped, and
-    the distances of its bounds from its own ratio are scaled to the account's length and averaged.
+    A resample draws as many returns as the account has, from all of them. Its draws are dealt at
+    random among blocks of ``block_rows`` returns, each block sums up its own, and those moments are
+    merged. So no task holds more than a block, and the method is the same at any length.
     """
 
-    @F.arrow_udf(ArrayType(DoubleType()))
-    def bounds(samples: pa.Array, seeds: pa.Array) -> pa.Array:
-        tails = [(1 - confidence) / 2, (1 + confidence) / 2]
-        found = [
-            np.quantile(_resampled_sharpes(sample.values.to_numpy(), resamples, own_seed), tails)
-            for sample, own_seed in zip(samples, seeds.to_numpy().view(np.uint64), strict=True)
-        ]
-        return pa.array(found, pa.list_(pa.float64()))
-
-    parts = checkpointed(spread(_account_parts(ledger), "ticker", "part"))
-    distances = [
-        F.avg((F.col("bounds")[side] - F.col("own_sharpe")) * F.sqrt(F.size("returns"))).alias(name)
-        for side, name in enumerate(_BOUNDS)
-    ]
-    widths = (
-        parts.withColumn("bounds", bounds("returns", F.xxhash64("ticker", "part", F.lit(seed))))
+    def moments(returns: pa.Array, seeds: pa.Array, block: pa.Array, n_rows: pa.Array) -> pa.Array:
+        parts = []
+        places = zip(seeds.to_numpy().view(np.uint64), block.to_pylist(), n_rows.to_pylist())
+        for own, (account, number, length) in zip(returns, places, strict=True):
+            draws = _draws_in_block(account, number, length, block_rows, resamples)
+            generator = np.random.default_rng([account, number])
+            parts.append(_resampled_moments(own.values.to_numpy(), draws, generator))
+        bounds = pa.array(resamples * np.arange(len(parts) + 1), pa.int32())
+        return pa.ListArray.from_arrays(bounds, pa.concat_arrays(parts))
+
+    counts = {"row_no": running_count(), "n_rows": running_count().overall()}
+    blocks = (
+        booking_order(ledger)
+        .accumulate(ledger, **counts)
+        .where(F.col("n_rows") >= min_rows)
+        .groupBy("ticker", "n_rows", F.floor((F.col("row_no") - 1) / block_rows).alias("block"))
+        .agg(F.sort_array(F.collect_list("strategy_ret_1d")).alias("returns"))
+    )
+    blocks = checkpointed(spread(blocks, "ticker", "block"))
+    account_seed = F.xxhash64("ticker", F.lit(seed))
+    drawn = F.arrow_udf(moments, _MOMENTS)("returns", account_seed, "block", "n_rows")
+    by_block = blocks.select("ticker", "n_rows", F.posexplode(drawn).alias("resample", "own"))
+    tails = {"sharpe_low": (1 - confidence) / 2, "sharpe_high": (1 + confidence) / 2}
+    bounds = (
+        _merged_sharpes(by_block)
         .groupBy("ticker")
-        .agg(*distances)
+        .agg(*(F.percentile("sharpe", tail).alias(name) for name, tail in tails.items()))
     )
     return (
-        parts.select("ticker", F.explode("returns").alias("ret"))
-        .groupBy("ticker")
-        .agg(F.count("*").alias("n_rows"), performance.sharpe(F.col("ret")).alias("sharpe"))
-        .where(F.col("n_rows") >= min_rows)
-        .join(widths, "ticker")
-        .withColumns({name: F.col("sharpe") + F.col(name) / F.sqrt("n_rows") for name in _BOUNDS})
+        blocks.select("ticker", "n_rows", F.explode("returns").alias("ret"))
+        .groupBy("ticker", "n_rows")
+        .agg(performance.sharpe(F.col("ret")).alias("sharpe"))
+        .join(bounds, "ticker")
     )
 
 
-def _account_parts(ledger: DataFrame) -> DataFrame:
-    """The sorted ``returns`` of each account, in as few random parts as keep each one small."""
-    rows = ledger.withColumn("part", F.lit(0))
-    if is_split(ledger):
-        accounts = booking_order(ledger)
-        parts_needed = F.ceil(F.col("length") / max_series_rows(ledger))
-        rows = accounts.accumulate(ledger, length=running_count().overall())
-        rows = rows.withColumn("part", F.pmod(F.hash(*accounts.order), parts_needed.cast("int")))
-    returns = F.col("strategy_ret_1d")
-    return rows.groupBy("ticker", "part").agg(
-        F.sort_array(F.collect_list(returns)).alias("returns"),
-        performance.sharpe(returns).alias("own_sharpe"),
-    )
+def _merged_sharpes(by_block: DataFrame) -> DataFrame:
+    """Each resample's Sharpe ratio, from the moments of its draws in every block."""
+    keys, draws, mean = ["ticker", "resample", "n_rows"], F.col("own.draws"), F.col("own.mean")
+    overall = F.sum(draws / F.col("n_rows") * mean).over(Window.partitionBy(*keys))
+    squares = F.sum(F.col("own.squares") + draws * (mean - F.col("overall")) ** 2)
+    deviation = F.sqrt(F.try_divide(squares, F.col("n_rows") - 1))
+    sharpe = performance.sharpe_of(F.first("overall"), deviation).alias("sharpe")
+    return by_block.withColumn("overall", overall).groupBy(*keys).agg(sharpe)
+
+
+def _draws_in_block(seed: int, block: int, n_rows: int, block_rows: int, resamples: int) -> np.ndarray:
+    """How many of each resample's draws fall into one block: its part of a multinomial.
+
+    The blocks are halved again and again, and a binomial divides the draws between the halves. Its
+    seed depends on the halves alone, so all blocks agree on it without meeting.
+    """
+    first, stop, draws = 0, math.ceil(n_rows / block_rows), np.full(resamples, n_rows)
+    while stop - first > 1:
+        middle = (first + stop) // 2
+        share = (middle - first) * block_rows / (min(stop * block_rows, n_rows) - first * block_rows)
+        lower = np.random.default_rng([seed, first, stop]).binomial(draws, share)
+        first, stop, draws = (first, middle, lower) if block < middle else (middle, stop, draws - lower)
+    return draws
 
 
-def _resampled_sharpes(returns: np.ndarray, resamples: int, seed: int) -> np.ndarray:
-    if returns.min() == returns.max():
-        return np.zeros(resamples)
-    generator = np.random.default_rng(seed)
+def _resampled_moments(
+    returns: np.ndarray, draws: np.ndarray, generator: np.random.Generator
+) -> pa.StructArray:
+    """The number, the mean and the squared deviations of each resample's draws from a block."""
+    means, squares = np.empty((2, len(draws)))
     at_once = max(1, _DRAWS_IN_MEMORY // len(returns))
-    ratios = []
-    for done in range(0, resamples, at_once):
-        drawn = generator.choice(returns, (min(at_once, resamples - done), len(returns)))
-        mean, deviation = drawn.mean(axis=1), drawn.std(axis=1, ddof=1)
-        ratios.append(np.where(deviation < EPSILON, 0.0, mean / np.maximum(deviation, EPSILON)))
-    return math.sqrt(TRADING_DAYS) * np.concatenate(ratios)
+    for start in range(0, len(draws), at_once):
+        some = slice(start, start + at_once)
+        counts = np.arange(draws[some].max()) < draws[some, None]
+        drawn = generator.choice(returns, counts.shape)
+        means[some] = drawn.sum(axis=1, where=counts) / np.maximum(draws[some], 1)
+        squares[some] = np.square(drawn - means[some, None]).sum(axis=1, where=counts)
+    return pa.StructArray.from_arrays([draws, means, squares], ["draws", "mean", "squares"])

@@ -1,4 +1,4 @@
-"""Performance measures. All but ``rolling_sharpe`` are aggregates over an account's rows.
+"""Performance measures. Most are aggregates over an account's rows.
 
 ``row_no`` is any column that rises in booking order. There is no risk-free rate, and days in cash
 count like any other.
@@ -44,9 +44,12 @@ def avg_daily_return(returns: Column) -> Column:
 
 def sharpe(returns: Column) -> Column:
     """The annualised Sharpe ratio; 0 if returns do not vary, null for a single row."""
-    deviation = F.stddev_samp(returns)
-    ratio = annualised(F.try_divide(avg_daily_return(returns), deviation))
-    return F.when(deviation < EPSILON, 0.0).otherwise(ratio)
+    return sharpe_of(avg_daily_return(returns), F.stddev_samp(returns))
+
+
+def sharpe_of(mean: Column, deviation: Column) -> Column:
+    """``sharpe`` of daily returns that have this mean and sample standard deviation."""
+    return F.when(deviation < EPSILON, 0.0).otherwise(annualised(F.try_divide(mean, deviation)))
 
 
 def max_drawdown(nav: Column, peak_nav: Column) -> Column:

@@ -4,14 +4,13 @@ The covariance matrix has a cell for every pair of accounts, so it is never buil
 account's centred returns scaled to length 1, and ``u`` its share times its volatility, equal risk
 means ``u * (own * u + z . book) = 1``, where ``book`` is the sum of ``u * z`` over all accounts
 and ``own`` reflects the shrinkage. Given ``book``, which has one entry per date, each account
-solves that quadratic by itself. Newton's method finds the ``book`` that reproduces itself, in one
-pass over the accounts per step.
+solves that quadratic by itself. Newton's method finds the ``book`` that reproduces itself, with
+conjugate gradients for its steps, so a pass over the accounts exchanges one vector of dates.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.errors import NotConverged
+from tickloom.functions.numeric import EPSILON
 from tickloom.functions.sizing import VOLATILITY_FLOOR
 from tickloom.runtime import checkpointed
 from tickloom.schemas import DAY_KEY
@@ -26,13 +26,9 @@ from tickloom.schemas import DAY_KEY
 COVARIANCE_SHRINKAGE = 0.5
 """The covariance of two different accounts is multiplied by this."""
 
-MAX_MATRIX_DATES = 3_000
-"""Up to here a step exchanges a dates-by-dates matrix: 5 MB for three years, 72 MB at the limit.
-A longer ledger takes several passes per step instead, each exchanging two vectors."""
-
 _OWN = (1 - COVARIANCE_SHRINKAGE) / COVARIANCE_SHRINKAGE
 _ACCOUNTS_AT_ONCE = 2_048
-_MATRIX_ROWS = "row_no int, cells array<double>"
+_MAX_REFINEMENTS = 50
 
 
 @dataclass(frozen=True, eq=False)
@@ -60,23 +56,24 @@ class _Book:
                 u = np.exp(-np.arcsinh(z @ self.returns / (2 * math.sqrt(_OWN)))) / math.sqrt(_OWN)
                 yield group["ticker"].filter(varies), volatility[varies], z, u
 
-    def partial_sums(
-        self, moves: np.ndarray | None, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        """A task's part of the implied book (row 0), and of how it falls with each of ``moves``.
+    def miss(self, accounts: DataFrame) -> np.ndarray:
+        """The book that the accounts' answers to this one add up to, less this one."""
+        return self._total(accounts, lambda z, u: u @ z) - self.returns
+
+    def response(self, accounts: DataFrame, move: np.ndarray) -> np.ndarray:
+        """How fast ``miss`` falls as this book moves along ``move``."""
+        return move + self._total(accounts, lambda z, u: (z @ move * u**2 / (1 + _OWN * u**2)) @ z)
 
-        ``None`` stands for one move per date, which raises this book on that date alone.
-        """
-        sums = np.zeros((1 + len(self.calendar if moves is None else moves), len(self.calendar)))
-        for _, _, z, u in self.accounts(batches):
-            sums[0] += u @ z
-            weighted = z * (u / np.sqrt(1 + _OWN * u**2))[:, None]
-            sums[1:] += (weighted.T if moves is None else moves @ weighted.T) @ weighted
-        yield _as_rows(np.arange(len(sums)), sums)
+    def _total(self, accounts: DataFrame, term: Callable[..., np.ndarray]) -> np.ndarray:
+        """The sum over all accounts of ``term(z, u)``, which has an entry for each date."""
 
-    def sums(self, accounts: DataFrame, moves: np.ndarray | None) -> np.ndarray:
-        """``partial_sums`` over all accounts."""
-        return _add_matrices(accounts.mapInArrow(partial(self.partial_sums, moves), _MATRIX_ROWS))
+        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = sum((term(z, u) for _, _, z, u in self.accounts(batches)), 0 * self.returns)
+            yield pa.record_batch({"day": self.calendar, "value": sums})
+
+        by_task = accounts.mapInArrow(partial_sums, "day int, value double")
+        totals = by_task.groupBy("day").agg(F.sum("value").alias("value"))
+        return totals.toArrow().sort_by("day")["value"].to_numpy()
 
     def weights(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each account's volatility and its share up to a common factor."""
@@ -118,59 +115,30 @@ def _solve(accounts: DataFrame, book: _Book, tolerance: float, max_steps: int) -
     """Newton's method, halving any step that leaves the book further from reproducing itself."""
     if not len(book.calendar):
         return book
-    has_matrix = len(book.calendar) <= MAX_MATRIX_DATES
-    moves = None if has_matrix else np.empty((0, len(book.calendar)))
     best_miss, step = math.inf, np.zeros_like(book.returns)
     for _ in range(max_steps):
         trial = replace(book, returns=book.returns + step)
-        sums = trial.sums(accounts, moves)
-        miss = sums[0] - trial.returns
+        miss = trial.miss(accounts)
         if np.linalg.norm(miss) >= best_miss:
             step /= 2
             continue
         book, best_miss = trial, np.linalg.norm(miss)
-        if has_matrix:
-            step = np.linalg.solve(np.eye(len(miss)) + sums[1:], miss)
-        else:
-            step = _matrix_free_step(accounts, book, miss)
+        step = _newton_step(accounts, book, miss)
         if np.linalg.norm(step) <= tolerance * (1 + np.linalg.norm(book.returns)):
             return replace(book, returns=book.returns + step)
     raise NotConverged(f"the capital shares have not converged in {max_steps} steps")
 
 
-def _matrix_free_step(accounts: DataFrame, book: _Book, miss: np.ndarray) -> np.ndarray:
-    """Newton's step to within a thousandth, by conjugate gradients."""
+def _newton_step(accounts: DataFrame, book: _Book, miss: np.ndarray) -> np.ndarray:
+    """Newton's step by conjugate gradients: rough while the miss is large, and fine near the end."""
     step, residual, move = np.zeros_like(miss), miss, miss
-    while np.linalg.norm(residual) > 1e-3 * np.linalg.norm(miss):
-        response = move + book.sums(accounts, move[None])[1]
+    allowed = np.clip(np.linalg.norm(miss), 1e-4, 0.1) * np.linalg.norm(miss)
+    for _ in range(_MAX_REFINEMENTS):
+        if np.linalg.norm(residual) <= max(allowed, EPSILON):
+            break
+        response = book.response(accounts, move)
         size = residual @ residual
         stride = size / (move @ response)
         step, residual = step + stride * move, residual - stride * response
         move = residual + (residual @ residual) / size * move
     return step
-
-
-def _add_matrices(rows: DataFrame) -> np.ndarray:
-    """Add up the tasks' matrices on the cluster, row by row, and fetch only the total."""
-
-    def add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for row_no, cells in zip(batch["row_no"].to_pylist(), _as_matrix(batch), strict=True):
-                totals[row_no] = totals.get(row_no, 0.0) + cells
-        if totals:
-            yield _as_rows(np.array(list(totals)), np.array(list(totals.values())))
-
-    total = rows.repartition("row_no").mapInArrow(add_rows, _MATRIX_ROWS).toArrow()
-    return _as_matrix(total.sort_by("row_no").combine_chunks().to_batches()[0])
-
-
-def _as_rows(row_numbers: np.ndarray, matrix: np.ndarray) -> pa.RecordBatch:
-    cells = pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1])
-    return pa.record_batch(
-        {"row_no": row_numbers.astype(np.int32), "cells": cells.cast(pa.list_(pa.float64()))}
-    )
-
-
-def _as_matrix(batch: pa.RecordBatch) -> np.ndarray:
-    return batch["cells"].flatten().to_numpy().reshape(len(batch), -1)
