@@ -41,9 +41,17 @@ def short_segments(spark: SparkSession) -> Iterator[int]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Three years of feeds for thirty tickers."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def odd_dir(sample_dir: str) -> str:
+    """The sample with nulls, repeated rows and repeated keys. The folder may be absent."""
+    return str(Path(sample_dir).with_name("odd"))
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A few tickers with as many odd rows as the tables allow."""

@@ -1,6 +1,7 @@
 """Building small DataFrames from Python values."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict
 from datetime import date, timedelta
 
 import pyarrow as pa
@@ -8,6 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickloom import schemas
+from tickloom.config import DEFAULTS
+
 MONDAY = date(2024, 1, 1)
 FRIDAY = date(2024, 1, 5)
 
@@ -26,6 +30,12 @@ def table(
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def config_table(spark: SparkSession, changes: Iterable[Mapping]) -> DataFrame:
+    """One parameter set for each change to the defaults, numbered from 0."""
+    rows = [asdict(DEFAULTS) | {"config_id": n, **change} for n, change in enumerate(changes)]
+    return table(spark, schemas.STRATEGY_CONFIGS, rows)
+
+
 def values(rows: DataFrame, column: Column | str, *order: str) -> list:
     """One column as a list, sorted by ``order`` if given."""
     picked = rows.withColumn("picked", rows[column] if isinstance(column, str) else column)

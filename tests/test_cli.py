@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import values
+from tests.rows import tuples, values
 from tickloom import cli
 from tickloom.config import StrategyConfig
 from tickloom.plans.incremental import FeatureTables
@@ -38,8 +38,18 @@ def test_the_jobs_one_by_one_give_the_result_of_the_single_plan(run, workspace,
     assert_same_rows(workspace.read(datasets.METRICS), expected)
 
 
+def test_a_run_takes_a_scope_and_gate_weights(run, workspace):
+    scope = ["--tickers", "A", "ABSENT", "--end", "2021-12-31"]
+    assert run("run", *scope, "--risk-on-weights", "1", "0", "0", "--batch-size", "7") == 0
+    status = tuples(workspace.read(datasets.SCOPE_STATUS), "ticker", "status")
+    assert status == [("A", "ok"), ("ABSENT", "no_bars")]
+    calm = workspace.read(datasets.SIGNALS).where("regime = 'risk_on'").dropna().collect()
+    assert calm and all(row.alpha_combined == row.alpha_trend for row in calm)
+    assert {(row.ticker, row.date.year <= 2021) for row in calm} == {("A", True)}
+
+
 def test_a_trained_classifier_scores_the_news(run, workspace):
-    assert run("train-classifier") == run("clean") == run("panel") == 0
+    assert run("train-classifier") == run("train-classifier") == run("clean") == run("panel") == 0
     assert run("features", "--classifier", f"learned:{workspace.root}/classifier") == 0
     scored = workspace.read(datasets.SCORED_NEWS)
     assert scored.count() == workspace.read(datasets.CLEAN_NEWS).count()

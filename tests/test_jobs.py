@@ -3,6 +3,8 @@
 import csv
 import json
 import logging
+import os
+import time
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -10,9 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.rows import table, tuples, weekdays
+from tests.rows import table, tuples, values, weekdays
 from tickloom import cli, schemas
-from tickloom.analytics.scenarios import accepted_configs
+from tickloom.analytics.sweeps import accepted_configs
 from tickloom.config import StrategyConfig
 from tickloom.errors import FailedDownload, InvalidConfig, JobStopped, MissingInput
 from tickloom.plans import ingest, stages
@@ -63,7 +65,7 @@ def test_the_kill_switch_stops_a_job_before_it_reads_or_writes(workspace, job, m
 def test_strict_ingestion_fails_on_a_download_without_bars(workspace, inputs):
     with pytest.raises(FailedDownload, match="NA"):
         ingest.ingest_bars(workspace, inputs.bar_responses(), strict=True)
-    assert workspace.completed_at(datasets.RAW_BARS) is None
+    assert not workspace.has(datasets.RAW_BARS)
 
 
 def test_ingestion_reports_problems_and_a_rerun_replaces_its_output(workspace, inputs, caplog):
@@ -100,7 +102,8 @@ def test_the_backtest_stores_its_whole_report(workspace, inputs, caplog):
     stages.run_backtest(workspace, inputs=inputs)
     assert "Rejected targets: BACK, FREE, PAID, UNDATED" in caplog.text
     assert "Walk-forward splits available: 10" in caplog.text
-    ledger = workspace.read(datasets.LEDGER)
+    ledger = workspace.read(datasets.LEDGER_CSV)
+    assert_same_rows(ledger, workspace.read(datasets.LEDGER))
     assert ledger.columns == schemas.LEDGER.names
     assert workspace.read(datasets.TEARSHEET).count() == ledger.count()
     assert workspace.read(datasets.SUMMARY).count() == 60
@@ -112,11 +115,11 @@ def test_the_backtest_stores_its_whole_report(workspace, inputs, caplog):
 def test_a_resumed_run_redoes_only_what_is_unfinished_or_stale(workspace, inputs):
     classifier, config = lexicon(inputs), StrategyConfig(z_window=10, rebalance_freq="W-MON")
     stages.run_backtest(workspace, inputs=inputs)
-    stale_since = workspace.completed_at(datasets.METRICS)
     with pytest.raises(JobStopped):
         Run(workspace, classifier, config, kill_switch=lambda: True).from_feeds(inputs)
-    assert workspace.completed_at(datasets.TARGETS) is None
-    assert workspace.completed_at(datasets.METRICS) == stale_since
+    for dataset in (datasets.TARGETS, datasets.LEDGER, datasets.METRICS):
+        with pytest.raises(MissingInput):
+            workspace.read(dataset)
 
     # As if the run had died while it was writing the panel.
     Path(workspace.path(datasets.PANEL), "_SUCCESS").unlink()
@@ -129,13 +132,31 @@ def test_a_resumed_run_redoes_only_what_is_unfinished_or_stale(workspace, inputs
     uninterrupted = Strategy(inputs.raw_bars(), inputs.raw_news(), classifier, config)
     assert_same_rows(resumed, uninterrupted.metrics())
 
-    finished = workspace.completed_at(datasets.METRICS)
+    finished = parts(workspace, datasets.METRICS)
     restart.from_feeds(no_feeds, resume=True)
-    assert workspace.completed_at(datasets.METRICS) == finished
+    assert parts(workspace, datasets.METRICS) == finished
+
+
+def test_a_rerun_in_other_scopes_replaces_output_that_is_dated_in_the_future(workspace, inputs):
+    def in_threes(texts):
+        assert len(texts) <= 3
+        return ["positive"] * len(texts)
+
+    Run(workspace, None).from_feeds(inputs)
+    for path in Path(workspace.root).rglob("*"):
+        os.utime(path, (time.time() + 600,) * 2)
+    config = StrategyConfig(initial_capital=5_000, z_window=5, risk_on_weights=(0, 0, 1))
+    scopes = inputs.run_scopes()
+    report = Run(workspace, in_threes, config, batch_size=3).in_scopes(scopes, inputs)
+    feeds = inputs.raw_bars(), inputs.raw_news()
+    expected = Strategy(*feeds, lambda texts: ["positive"] * len(texts), config, scopes)
+    assert report.count() == scopes.count()
+    assert_same_rows(workspace.read(datasets.METRICS), expected.metrics())
 
 
 def test_invalid_configurations_are_reported_and_left_out(inputs, caplog):
-    assert sorted(accepted_configs(inputs.strategy_configs())) == [0, 1, 2, 3, 4]
+    accepted = accepted_configs(inputs.strategy_configs())
+    assert sorted(values(accepted, "config_id")) == [0, 1, 2, 3, 4]
     assert caplog.text.count("Rejected configuration") == 5
     assert "Rejected configuration 5: unknown rebalance_freq 'w-fri'" in caplog.text
 

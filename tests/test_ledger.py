@@ -1,6 +1,8 @@
 """Validation, booking and metrics."""
 
 from datetime import date
+from itertools import accumulate
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -17,6 +19,7 @@ from tickloom.operators.metrics import metrics_summary, performance_metrics
 from tickloom.operators.validation import bookable_rows, guard_targets, sanity_checks
 from tickloom.plans.strategy import Strategy
 from tickloom.queries.common import default_strategy
+from tickloom.runtime import checkpointed
 
 
 def feed(spark, rows, ticker="T", close=10.0, cost=20.0):
@@ -61,6 +64,21 @@ def test_segments_stay_exact_when_the_weight_never_forgets_its_start(spark, shor
     assert values(ledger, "position_weight", "ingest_seq") == expected
 
 
+@pytest.mark.parametrize(("segments_per_leg", "most_passes"), [(100, 4), (8, 7)])
+def test_a_long_chain_of_segments_is_folded_in_legs(
+    spark, short_segments, monkeypatch, segments_per_leg, most_passes
+):
+    """Alternating targets never let a weight forget its start; the steady ones in between do."""
+    passes = Mock(wraps=checkpointed)
+    monkeypatch.setattr("tickloom.operators.ledger.checkpointed", passes)
+    monkeypatch.setattr("tickloom.operators.ledger.SEGMENTS_PER_LEG", segments_per_leg)
+    wanted = [0.1] + [1.0, 0.0] * 6 * short_segments + [0.6] * 9 + [1.0, 0.0] * 2 * short_segments
+    ledger = position_ledger(bookable_rows(feed(spark, [(FRIDAY, 0.0, own) for own in wanted])))
+    expected = accumulate(wanted, lambda held, own: min(max(own, held - 0.25), held + 0.25))
+    assert values(ledger, "position_weight", "ingest_seq") == list(expected)
+    assert passes.call_count <= most_passes
+
+
 def test_metrics_of_an_idle_account_and_of_a_single_row(spark):
     idle = feed(spark, [(day, 0.01, 0.0) for day in weekdays(9)], "IDLE")
     metrics = performance_metrics(position_ledger(idle.union(feed(spark, [(FRIDAY, 0.1, 1.0)]))))

@@ -1,5 +1,6 @@
 """Fitted models, each against a slow and obvious version of the same fit, or on held-out rows."""
 
+from dataclasses import replace
 from datetime import date
 from itertools import product
 
@@ -10,14 +11,16 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import table, tuples, values, weekdays
-from tickloom.analytics.scenarios import parameter_sweep
+from tests.rows import config_table, table, tuples, values, weekdays
+from tickloom.analytics.sweeps import parameter_sweep
 from tickloom.config import StrategyConfig
 from tickloom.errors import NotConverged
 from tickloom.models import forecasts, hidden_regimes, text_classifier
 from tickloom.models.calibration import vol_target_calibration
 from tickloom.models.risk_parity import risk_parity_allocation
 from tickloom.operators.cleaning import clean_news
+from tickloom.operators.ledger import position_ledger
+from tickloom.operators.metrics import performance_metrics
 from tickloom.operators.sentiment import score_news
 from tickloom.queries import expand_sql, fits, plain_sql
 from tickloom.queries.common import default_strategy, feed_ledger, lexicon
@@ -93,6 +96,18 @@ def test_gate_weights_equal_coordinate_descent(spark, data_dir):
         np.testing.assert_allclose(np.array(found[regime], dtype=float), expected, atol=1e-9)
 
 
+def test_each_gate_is_backtested_like_a_run_configured_with_it(spark, sample_dir):
+    weights = {row[0]: row[3:6] for row in tuples(fits.learned_gate_weights(spark, sample_dir))}
+    learned = {regime: own for regime, own in weights.items() if None not in own}
+    found, strategy = fits.learned_gate_backtest(spark, sample_dir), default_strategy(spark, sample_dir)
+    assert learned
+    for name, gate in {"default": {}, "learned": learned}.items():
+        targets = replace(strategy, config=StrategyConfig().with_gate(gate)).targets()
+        expected = performance_metrics(position_ledger(targets.where(F.col("date") >= fits.TEST_FROM)))
+        own = found.where(F.col("gate") == name).drop("gate", "return_change")
+        assert_same_rows(own, expected.select(own.columns))
+
+
 def test_direction_model_equals_logistic_regression_and_reloads(spark, sample_dir, model_path):
     rows = labelled_signals(sample_dir)
     train, test = rows[rows.label_date < TEST_FROM], rows[rows.date >= TEST_FROM]
@@ -200,15 +215,15 @@ def test_risk_parity_gives_every_account_the_same_risk(spark, data_dir):
     np.testing.assert_allclose(risks, risks.mean(), rtol=1e-10)
 
 
-def test_risk_parity_needs_no_matrix_for_a_very_long_ledger(spark, monkeypatch):
+def test_risk_parity_over_thousands_of_dates(spark):
     rng = np.random.default_rng(8)
-    returns = rng.normal(0, 0.01, (4, 60)) + rng.normal(0, 0.01, 60) * [[1], [2], [-1], [0]]
-    days = list(product("ABCD", weekdays(60)))
+    returns = rng.normal(0, 0.01, (4, 3_500)) + rng.normal(0, 0.01, 3_500) * [[1], [2], [-1], [0]]
+    days = list(product("ABCD", weekdays(3_500)))
     rows = [(*day, value) for day, value in zip(days, returns.ravel(), strict=True)]
     ledger = table(spark, "ticker string, date date, strategy_ret_1d double", rows)
-    with_matrix = risk_parity_allocation(ledger)
-    monkeypatch.setattr("tickloom.models.risk_parity.MAX_MATRIX_DATES", 59)
-    assert_same_rows(risk_parity_allocation(ledger), with_matrix)
+    shares = np.array(values(risk_parity_allocation(ledger), "capital_share", "ticker"))
+    risks = shares * ((np.cov(returns) + np.diag(returns.var(axis=1, ddof=1))) @ shares)
+    np.testing.assert_allclose(risks, risks.mean(), rtol=1e-10)
 
 
 def test_risk_parity_fails_rather_than_return_unconverged_shares(spark, sample_dir):
@@ -223,10 +238,18 @@ def test_calibrated_targets_give_their_volatility_in_the_real_ledger(spark, awkw
     assert {row.status for row in found} == {"solved", "unreachable", "too_volatile"}
 
     targets = sorted({0.1, *(row.vol_target for row in found)})
-    configs = {number: StrategyConfig(vol_target=target) for number, target in enumerate(targets)}
+    configs = config_table(spark, ({"vol_target": target} for target in targets))
     swept = parameter_sweep(strategy.features(), configs).collect()
     booked = {(row.ticker, targets[row.config_id]): row.annual_vol for row in swept}
     for row in found:
         assert row.default_vol == pytest.approx(booked[row.ticker, 0.1], abs=1e-12)
         assert row.achieved_vol == pytest.approx(booked[row.ticker, row.vol_target], abs=1e-12)
         assert row.status != "solved" or abs(row.achieved_vol - 0.1) <= 1e-4
+
+
+def test_a_sweep_takes_more_than_a_thousand_configurations(spark):
+    schema = "ticker string, date date, close double, ret_1d double, adv_dollars_20d double"
+    features = table(spark, f"{schema}, sent_mean double", [("T", day, 1, 0) for day in weekdays(3)])
+    changes = [{"initial_capital": 1 + n, "mom_lookback": 1 + n % 300} for n in range(1_200)]
+    swept = parameter_sweep(features, config_table(spark, changes))
+    assert values(swept, "final_nav", "config_id") == list(range(1, 1_201))

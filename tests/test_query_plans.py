@@ -7,7 +7,14 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
+from tests.rows import config_table
+from tickloom.analytics.sweeps import parameter_sweep
+from tickloom.operators.sentiment import daily_sentiment
+from tickloom.plans import ingest, stages
 from tickloom.queries import backtests, research, steps, strategy
+from tickloom.queries.common import default_strategy
+from tickloom.sources.inputs import Inputs
+from tickloom.sources.workspace import SCORED_NEWS, SCORED_NEWS_CSV
 
 JIT_LIMIT = 8_000
 """The JVM interprets, rather than compiles, any method with more bytes than this."""
@@ -70,6 +77,23 @@ def test_a_filter_on_the_ticker_reaches_both_scans(large, sample_dir):
     assert len(scans) == 2 and all("EqualTo(ticker,T)" in scan for scan in scans)
 
 
+def test_a_sweep_has_the_same_plan_for_any_number_of_lookback_sets(large, sample_dir):
+    features, shapes = default_strategy(large, sample_dir).features(), []
+    for sets in (5, 200):
+        configs = config_table(large, ({"z_window": 2 + n, "vol_lookback": 2 + n} for n in range(sets)))
+        plan = explained(parameter_sweep(features, configs))
+        shapes.append([len(nodes(plan, name)) for name in ("Window", "Sort", "Project")])
+    assert shapes[0] == shapes[1]
+
+
+def test_the_daily_aggregate_reads_three_columns_of_the_stored_news(spark, workspace, awkward_dir):
+    news = ingest.store_clean_news(workspace, Inputs(spark, awkward_dir).raw_news())
+    stages.store_scored_news(workspace, news, classifier=None)
+    (scan,) = nodes(explained(daily_sentiment(workspace.read(SCORED_NEWS))), "Scan parquet")
+    assert "ReadSchema: struct<ticker:string,date:date,sentiment_score:double>" in scan
+    assert workspace.read(SCORED_NEWS_CSV).count() == news.count()
+
+
 def test_the_weekly_top_is_cut_before_the_shuffle(large, sample_dir):
     limits = nodes(explained(research.weekly_top_alphas(large, sample_dir)), "WindowGroupLimit")
     assert any("Partial" in limit for limit in limits)

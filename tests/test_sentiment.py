@@ -13,11 +13,10 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.rows import table, tuples
-from tickloom.errors import InvalidConfig
-from tickloom.models import lexicon
-from tickloom.models.lexicon import LexiconClassifier
+from tickloom import schemas
+from tickloom.models.lexicon import MAX_SHIPPED_TERMS, JoinedLexicon, LexiconClassifier, lexicon_of
 from tickloom.models.pretrained import OnnxClassifier
-from tickloom.operators.sentiment import score_news
+from tickloom.operators.sentiment import article_scores, score_news
 
 WEIGHTS = {"up": 1, "sinks": -2}
 PIECES = st.sampled_from(["up", "UP", "sinks", "sin\u212as", " ", "-", "é", "\x00"])
@@ -41,10 +40,20 @@ def test_an_empty_lexicon_finds_everything_neutral():
     assert LexiconClassifier({})(["up", ""]) == ["neutral", "neutral"]
 
 
-def test_a_lexicon_too_large_to_ship_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(lexicon, "MAX_TERMS", 1)
-    with pytest.raises(InvalidConfig, match="sentiment terms"):
-        LexiconClassifier.from_table(table(spark, "term string, weight int", WEIGHTS.items()))
+def test_a_lexicon_too_large_to_ship_is_joined_and_scores_alike(spark):
+    unused = [(f"term{n}", 1) for n in range(MAX_SHIPPED_TERMS)]
+    large = lexicon_of(table(spark, "term string, weight int", [*unused, *WEIGHTS.items()]))
+    news = headlines(spark, ["UP", "UP", "up-up sinks", "up é sinks", "sin\u212as", "other", "", None])
+    assert isinstance(large, JoinedLexicon)
+    assert tuples(score_news(news, large)) == tuples(score_news(news, LexiconClassifier(WEIGHTS)))
+
+
+def test_a_costly_classifier_never_sees_what_cleaning_drops(spark):
+    time = "2024-01-01T00:00:00Z"
+    rows = [(1, "T", "a", time, "kept"), (2, "T", "a", time, "repeat"), (3, "T", "b", None, "undated")]
+    raw_news = table(spark, schemas.RAW_NEWS, rows)
+    scores = article_scores(raw_news, lambda texts: [{"kept. ": "positive"}[own] for own in texts])
+    assert tuples(scores, "sentiment_score") == [(1.0,)]
 
 
 @pytest.mark.parametrize(("batch_size", "sizes"), [(None, [16, 16, 3]), (20, [20, 15])])

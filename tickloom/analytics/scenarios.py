@@ -1,23 +1,20 @@
-"""Backtests of many variants at once: other parameters, fewer signals, other costs, later news.
+"""Backtests of many variants at once: fewer signals, other gates, other costs, later news.
 
 Variants are made by repeating rows after the shuffle by ticker, and each is booked as an account
 of its own. So the feeds are read, scored and shuffled once, however many variants there are.
 """
 
-import logging
+import datetime
 from collections.abc import Mapping, Sequence
-from dataclasses import fields
+from dataclasses import replace
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.analytics.news_impact import next_session_sentiment
-from tickloom.config import DEFAULTS, Settings, StrategyConfig
-from tickloom.errors import InvalidConfig
+from tickloom.config import DEFAULTS, StrategyConfig
 from tickloom.functions import performance, signals
-from tickloom.functions.market import rolling_volatility
-from tickloom.functions.windows import forward_fill
 from tickloom.operators.features import feature_store, returns_panel
 from tickloom.operators.ledger import (
     capped_position,
@@ -25,133 +22,51 @@ from tickloom.operators.ledger import (
     rebalance_calendar,
     value_accounts,
 )
-from tickloom.operators.metrics import METRICS, performance_metrics
+from tickloom.operators.metrics import performance_metrics
 from tickloom.operators.portfolio import size_positions
 from tickloom.operators.rolling import rolling_zscore
 from tickloom.operators.sentiment import daily_sentiment
-from tickloom.operators.signals import (
-    VOLATILITY,
-    alpha_signals,
-    with_blend,
-    with_regime,
-    with_signals,
-    with_volatility,
-)
-from tickloom.operators.splits import SPLIT_KEY, rows_by_split
+from tickloom.operators.signals import VOLATILITY, alpha_signals, blend, with_blend, with_volatility
 from tickloom.operators.validation import BOOKED_VALUES
-from tickloom.runtime import checkpointed, collect_at_most, spread
-from tickloom.schemas import DAY_KEY, SIGNALS
-
-logger = logging.getLogger(__name__)
-
-MAX_CONFIGS = 1_000
-"""Parameter sets become part of the query plan, so their number is checked."""
+from tickloom.runtime import checkpointed, spread
+from tickloom.schemas import DAY_KEY
 
-SHARPE_TIE = 1e-9
-"""Sharpe ratios this close to the best count as equally good."""
+_ACCOUNT = ("ticker", "variant")
 
 
-def accepted_configs(table: DataFrame) -> dict[int, StrategyConfig]:
-    """The valid parameter sets of a table, by ``config_id``. The others are logged and left out."""
-    accepted = {}
-    for row in collect_at_most(table, MAX_CONFIGS, "strategy configurations"):
-        values = {field.name: row[field.name] for field in fields(StrategyConfig)}
-        try:
-            accepted[row.config_id] = StrategyConfig(**values)
-        except InvalidConfig as problem:
-            logger.warning("Rejected configuration %s: %s", row.config_id, problem)
-    return accepted
+def signal_ablation(alphas: DataFrame, config: StrategyConfig = DEFAULTS) -> DataFrame:
+    """Backtest the strategy with each signal, the regime gate, or all signals taken out."""
+    full = F.col("alpha_combined")
+    reduced = {
+        "no_trend": blend(config, without="alpha_trend"),
+        "no_reversion": blend(config, without="alpha_reversion"),
+        "no_sentiment": blend(config, without="alpha_sentiment"),
+        "no_gate": blend(replace(config, risk_off_weights=config.risk_on_weights)),
+    }
+    variants = {name: F.when(full.isNotNull(), own) for name, own in reduced.items()}
+    ledgers = _book_blends(alphas, {"full": full, **variants, "no_alpha": F.lit(0.0)}, config)
+    shown = ["total_return", "sharpe", "max_drawdown", "avg_turnover", "total_cost"]
+    return performance_metrics(ledgers, _ACCOUNT).select(*_ACCOUNT, *shown, _return_change("full"))
 
 
-def sweep_ledgers(features: DataFrame, configs: Mapping[int, StrategyConfig]) -> DataFrame:
-    """The ledger of every ticker under every configuration.
+def gate_comparison(
+    alphas: DataFrame,
+    gates: Mapping[str, signals.Gate],
+    start: datetime.date,
+    config: StrategyConfig = DEFAULTS,
+) -> DataFrame:
+    """Backtest each named gate against the ``default`` one, in accounts that open at ``start``.
 
-    Configurations that agree on their lookbacks share one computation of the rolling windows.
+    Earlier rows only warm up the windows. A regime that a gate leaves out keeps its weights.
     """
-    if not configs:
-        return sweep_ledgers(features, {0: DEFAULTS}).limit(0)
-
-    def volatility_name(config: StrategyConfig) -> str:
-        return f"volatility_{config.vol_lookback}"
-
-    def signals_name(config: StrategyConfig) -> str:
-        return f"signals_{config.mom_lookback}_{config.rev_lookback}_{config.z_window}"
-
-    volatilities = {
-        volatility_name(config): rolling_volatility(F.col("ret_1d"), config.vol_lookback)
-        for config in configs.values()
-    }
-    rows = features.select(*DAY_KEY, "close", "ret_1d", "adv_dollars_20d", "sent_mean")
-    rows = rows.withColumns(volatilities)
-    rows = rows.withColumns({name: forward_fill(F.col(name)) for name in volatilities})
-    for name, config in {signals_name(config): config for config in configs.values()}.items():
-        rows = with_signals(rows, config).withColumn(name, F.struct(*SIGNALS)).drop(*SIGNALS)
-
-    variants = [
-        F.struct(
-            F.lit(config_id).cast("long").alias("config_id"),
-            F.col(volatility_name(config)).alias(VOLATILITY),
-            F.col(signals_name(config)).alias("signals"),
-        )
-        for config_id, config in configs.items()
-    ]
-    settings = _settings_by(F.col("config_id"), configs)
-    alphas = rows.select("*", F.inline(F.array(*variants))).select("*", "signals.*")
-    alphas = with_blend(with_regime(alphas, settings))
-    return _book_variants(size_positions(alphas, settings), "config_id", settings)
-
-
-def parameter_sweep(features: DataFrame, configs: Mapping[int, StrategyConfig]) -> DataFrame:
-    """The metrics of every ticker under every configuration."""
-    by = ("ticker", "config_id")
-    metrics = performance_metrics(sweep_ledgers(features, configs), by)
-    return metrics.select("config_id", "ticker", *METRICS)
-
-
-def walk_forward_config_choice(ledgers: DataFrame, splits: DataFrame) -> DataFrame:
-    """Per split, the configuration with the best Sharpe ratio in training, and its test result."""
-    returns, in_test = F.col("strategy_ret_1d"), F.col("in_test")
-    scores = (
-        rows_by_split(ledgers, splits)
-        .groupBy(*SPLIT_KEY, "config_id")
-        .agg(
-            performance.sharpe(F.when(~in_test, returns)).alias("train_sharpe"),
-            performance.sharpe(F.when(in_test, returns)).alias("test_sharpe"),
-        )
-    )
-    best = F.max("train_sharpe").over(Window.partitionBy(*SPLIT_KEY))
-    chosen = ["config_id", "train_sharpe", "test_sharpe"]
-    return (
-        scores.withColumn("best", best)
-        .where(F.col("train_sharpe") >= F.col("best") - SHARPE_TIE)
-        .groupBy(*SPLIT_KEY)
-        .agg(*(F.min_by(name, "config_id").alias(name) for name in chosen))
+    blends = {name: blend(config.with_gate(gate)) for name, gate in {"default": {}, **gates}.items()}
+    ledgers = _book_blends(with_volatility(alphas).where(F.col("date") >= start), blends, config)
+    shown = ["total_return", "annual_vol", "sharpe", "max_drawdown", "avg_turnover", "total_cost"]
+    return performance_metrics(ledgers, _ACCOUNT).select(
+        "ticker", F.col("variant").alias("gate"), "n_days", *shown, _return_change("default")
     )
 
 
-def signal_ablation(alphas: DataFrame, config: StrategyConfig = DEFAULTS) -> DataFrame:
-    """Backtest the strategy with each signal, the regime gate, or all signals taken out."""
-    regime, full = F.col("regime"), F.col("alpha_combined")
-
-    def blend(without: str | None = None, gate: signals.Gate = signals.GATE) -> Column:
-        values = [F.lit(0.0) if name == without else F.col(name) for name in SIGNALS]
-        return F.when(full.isNotNull(), signals.gated_alpha(regime, values, gate))
-
-    variants = {
-        "full": full,
-        "no_trend": blend(without="alpha_trend"),
-        "no_reversion": blend(without="alpha_reversion"),
-        "no_sentiment": blend(without="alpha_sentiment"),
-        "no_gate": blend(gate=dict.fromkeys(signals.GATE, signals.GATE[signals.RISK_ON])),
-        "no_alpha": F.lit(0.0),
-    }
-    metrics = performance_metrics(_book_blends(alphas, variants, config), ("ticker", "variant"))
-    full_return = F.max(F.when(F.col("variant") == "full", F.col("total_return")))
-    change = F.col("total_return") - full_return.over(Window.partitionBy("ticker"))
-    shown = ["total_return", "sharpe", "max_drawdown", "avg_turnover", "total_cost"]
-    return metrics.select("ticker", "variant", *shown, change.alias("return_change"))
-
-
 def news_timing_comparison(
     bars: DataFrame, scored: DataFrame, config: StrategyConfig = DEFAULTS
 ) -> DataFrame:
@@ -165,9 +80,9 @@ def news_timing_comparison(
     rescored = rolling_zscore(same_day, config.z_window, known_score=F.col("known_mean"))
     swapped = {
         "same_day": F.col("alpha_combined"),
-        "alpha_sentiment": signals.winsorize(F.col("known_score")),
+        "alpha_sentiment": signals.winsorize(F.col("known_score"), config.signal_limit),
     }
-    alphas = with_blend(rescored.withColumns(swapped))
+    alphas = with_blend(rescored.withColumns(swapped), config)
     runs = {"same_day": F.col("same_day"), "next_session": F.col("alpha_combined")}
 
     def of(run: str, name: str) -> Column:
@@ -210,24 +125,21 @@ def cost_sensitivity(
     return performance_metrics(ledger, by).select("ticker", "cost_percent", "cap_percent", *shown)
 
 
-def _settings_by(config_id: Column, configs: Mapping[int, StrategyConfig]) -> Column:
-    ids = F.array(*(F.lit(key).cast("long") for key in configs))
-    settings = F.array(*(config.as_struct() for config in configs.values()))
-    return F.element_at(F.map_from_arrays(ids, settings), config_id)
+def _return_change(baseline: str) -> Column:
+    """How much more a variant's account returned than the same ticker's ``baseline`` account."""
+    of_baseline = F.max(F.when(F.col("variant") == baseline, F.col("total_return")))
+    change = F.col("total_return") - of_baseline.over(Window.partitionBy("ticker"))
+    return change.alias("return_change")
 
 
 def _book_blends(alphas: DataFrame, blends: dict[str, Column], config: StrategyConfig) -> DataFrame:
     """One ledger per ticker and ``variant``, each sized from another blended signal."""
     pairs = [
-        F.struct(F.lit(name).alias("variant"), blend.alias("alpha_combined"))
-        for name, blend in blends.items()
+        F.struct(F.lit(name).alias("variant"), own.alias("alpha_combined"))
+        for name, own in blends.items()
     ]
     # Unlike `unpivot`, `inline` lets Spark see that the rows are still partitioned by ticker.
     kept = [*DAY_KEY, "ret_1d", "adv_dollars_20d", VOLATILITY]
     variants = with_volatility(alphas).select(*kept, F.inline(F.array(*pairs)))
-    return _book_variants(size_positions(variants, config), "variant", config)
-
-
-def _book_variants(targets: DataFrame, variant: str, config: Settings) -> DataFrame:
-    needed = targets.select(*DAY_KEY, variant, *BOOKED_VALUES)
-    return position_ledger(needed, config, by=("ticker", variant))
+    targets = size_positions(variants, config).select(*DAY_KEY, "variant", *BOOKED_VALUES)
+    return position_ledger(targets, config, _ACCOUNT)

@@ -5,14 +5,16 @@ import logging
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
+from datetime import date
 
-from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
 
+from tickloom import schemas
 from tickloom.config import StrategyConfig
 from tickloom.errors import InvalidConfig, TickloomError
-from tickloom.models.lexicon import LexiconClassifier
+from tickloom.models import text_classifier
+from tickloom.models.lexicon import lexicon_of
 from tickloom.models.pretrained import OnnxClassifier
-from tickloom.models.text_classifier import fit_text_classifier, labelled_articles
 from tickloom.operators.cleaning import clean_news
 from tickloom.operators.sentiment import Classifier
 from tickloom.plans import ingest, stages
@@ -38,13 +40,16 @@ class Jobs:
 
     def ingest(self) -> None:
         """Turn the scoped tickers' JSON downloads into raw and clean datasets."""
-        inputs = self._inputs()
-        ingest.ingest_and_clean(inputs.run_scopes(), inputs, self.workspace, self.options.strict)
+        scopes = self._scopes(required=True)
+        ingest.ingest_and_clean(scopes, self._inputs(), self.workspace, self.options.strict)
 
     def clean(self) -> None:
-        """Clean the raw bar and news tables."""
-        ingest.store_clean_bars(self.workspace, self._inputs().raw_bars())
-        ingest.store_clean_news(self.workspace, self._inputs().raw_news())
+        """Clean the raw bar and news tables, or their part in the scopes."""
+        inputs, scopes = self._inputs(), self._scopes()
+        ingest.store_clean_bars(self.workspace, inputs.raw_bars(), scopes)
+        ingest.store_clean_news(self.workspace, inputs.raw_news(), scopes)
+        if scopes is not None:
+            ingest.report_scopes(self.workspace, scopes)
 
     def quarantine(self) -> None:
         """Store the raw bars that cleaning drops, with the reasons."""
@@ -56,7 +61,7 @@ class Jobs:
 
     def features(self) -> None:
         """Score the clean news and merge its daily sentiment with the panel."""
-        stages.build_feature_store(self.workspace, self._classifier())
+        stages.build_feature_store(self.workspace, self._classifier(), self.options.batch_size)
 
     def import_sentiment(self) -> None:
         """Merge the panel with <input>/<ticker>_sentiment_daily.csv files instead."""
@@ -64,11 +69,13 @@ class Jobs:
         stages.merge_features(self.workspace, IMPORTED_SENTIMENT)
 
     def train_classifier(self) -> None:
-        """Learn a classifier from the labelled news, and save it in <output>/classifier."""
+        """Learn a classifier from the labelled news, as a new version in <output>/classifier."""
         inputs = self._inputs()
-        examples = labelled_articles(clean_news(inputs.raw_news()), inputs.news_labels())
+        news = clean_news(inputs.raw_news())
+        examples = text_classifier.labelled_articles(news, inputs.news_labels())
         with cached(examples.dropna(subset="true_score")) as labelled:
-            fit_text_classifier(labelled).save(f"{self.workspace.root}/classifier")
+            model = text_classifier.fit_text_classifier(labelled)
+        text_classifier.save_version(inputs.spark, model, f"{self.workspace.root}/classifier")
 
     def signals(self) -> None:
         """Add the signals, the regime and their blend to the feature store."""
@@ -91,13 +98,16 @@ class Jobs:
         stages.run_backtest(self.workspace, self.config, self._inputs())
 
     def run(self) -> None:
-        """Run every job from 'clean' to 'backtest'."""
-        self._run().from_feeds(self._inputs(), self.options.resume)
+        """Run every job from 'clean' to 'backtest', on all tickers or on the scopes."""
+        scopes = self._scopes()
+        if scopes is None:
+            self._run().from_feeds(self._inputs(), self.options.resume)
+        else:
+            self._run().in_scopes(scopes, self._inputs(), self.options.resume)
 
     def run_downloads(self) -> None:
         """Run every job from 'ingest' to 'backtest'."""
-        inputs = self._inputs()
-        self._run().from_downloads(inputs.run_scopes(), inputs, self.options.resume)
+        self._run().from_downloads(self._scopes(required=True), self._inputs(), self.options.resume)
 
     def refresh(self) -> None:
         """Merge the raw bars and news into a stored feature store, as --load-no."""
@@ -127,8 +137,19 @@ class Jobs:
     def _inputs(self) -> Inputs:
         return Inputs(self.workspace.spark, self._required("input"))
 
+    def _scopes(self, required: bool = False) -> DataFrame | None:
+        options = self.options
+        if options.tickers:
+            dates = options.start or date.min, options.end or date.max
+            rows = [(ticker, *dates, None) for ticker in set(options.tickers)]
+            return self.workspace.spark.createDataFrame(rows, schemas.RUN_SCOPES)
+        if options.start or options.end:
+            raise InvalidConfig("--start and --end need --tickers")
+        return self._inputs().run_scopes() if required or options.scoped else None
+
     def _run(self) -> Run:
-        return Run(self.workspace, self._classifier(), self.config)
+        batch_size = self.options.batch_size
+        return Run(self.workspace, self._classifier(), self.config, batch_size=batch_size)
 
     def _streaming_job(self, name: str, folder: str) -> StreamingJob:
         spark = self.workspace.spark
@@ -152,9 +173,9 @@ class Jobs:
             case ["none"]:
                 return None
             case ["lexicon"]:
-                return LexiconClassifier.from_table(self._inputs().sentiment_terms())
+                return lexicon_of(self._inputs().sentiment_terms())
             case ["learned", path]:
-                return PipelineModel.load(path)
+                return text_classifier.load_latest(self.workspace.spark, path)
             case ["onnx", path]:
                 return OnnxClassifier(path)
         raise InvalidConfig(f"unknown classifier {self.options.classifier!r}")
@@ -192,6 +213,12 @@ def _parser() -> argparse.ArgumentParser:
         default="lexicon",
         help="lexicon (the default), none, learned:<folder> or onnx:<folder>",
     )
+    parser.add_argument("--batch-size", type=int, help="texts per call of the classifier")
+    scope = parser.add_argument_group("scope")
+    scope.add_argument("--scoped", action="store_true", help="run the input's table run_scopes")
+    scope.add_argument("--tickers", nargs="+", help="run only these tickers")
+    scope.add_argument("--start", type=date.fromisoformat, help="their first date")
+    scope.add_argument("--end", type=date.fromisoformat, help="their last date")
     single = parser.add_argument_group("options of single jobs")
     single.add_argument("--resume", action="store_true", help="keep a run's finished stages")
     single.add_argument("--strict", action="store_true", help="fail on a download without bars")
@@ -203,8 +230,12 @@ def _parser() -> argparse.ArgumentParser:
     single.add_argument("--query", choices=QUERIES, metavar="NAME", help="see tickloom.queries")
     parameters = parser.add_argument_group("strategy parameters")
     for field in fields(StrategyConfig):
+        default = field.default
+        kind = {"type": field.type}
+        if isinstance(default, tuple):
+            kind = {"type": float, "nargs": len(default), "metavar": "WEIGHT"}
         parameters.add_argument(
-            _flag(field.name), type=field.type, default=field.default, help="default: %(default)s"
+            _flag(field.name), **kind, default=default, help="default: %(default)s"
         )
     return parser
 

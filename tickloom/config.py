@@ -2,17 +2,26 @@
 
 import json
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from types import SimpleNamespace
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickloom.errors import InvalidConfig
+from tickloom.functions import market, signals, sizing
 from tickloom.functions.calendar import REBALANCE_FREQUENCIES
-from tickloom.schemas import STRATEGY_CONFIG
+from tickloom.functions.numeric import is_finite
+from tickloom.schemas import SIGNALS, STRATEGY_CONFIG, SWEPT_PARAMETERS
 
 # A standard deviation needs two values, a return one earlier row.
-_SHORTEST_LOOKBACK = {"vol_lookback": 2, "mom_lookback": 1, "rev_lookback": 1, "z_window": 2}
+_SHORTEST_LOOKBACK = {
+    **dict.fromkeys(["vol_lookback", "z_window", "sharpe_window"], 2),
+    **dict.fromkeys(["mom_lookback", "rev_lookback", "forward_horizon", "volume_lookback"], 1),
+}
+_DIVISORS = ("initial_capital", "stress_volatility")
+_GATE_FIELDS = {signals.RISK_ON: "risk_on_weights", signals.RISK_OFF: "risk_off_weights"}
 
 
 @dataclass(frozen=True)
@@ -33,6 +42,14 @@ class StrategyConfig:
         rebalance_freq: the days on which accounts trade, such as ``W-FRI``.
         initial_capital: the cash with which each account opens.
         max_turnover: the largest change of weight in one rebalance.
+        risk_on_weights: the weights of trend, reversion and sentiment in a calm ticker's blend.
+        risk_off_weights: the same for a volatile ticker.
+        signal_limit: the bound, in standard deviations, on each signal and on their blend.
+        stress_slip_bps: the most slippage that volatility adds, in basis points.
+        stress_volatility: the daily volatility at which all of that is added.
+        forward_horizon: rows spanned by the forward return, which is a label.
+        volume_lookback: rows in an average daily volume.
+        sharpe_window: rows in the tear sheet's rolling Sharpe ratio.
     """
 
     vol_lookback: int = 21
@@ -48,27 +65,67 @@ class StrategyConfig:
     rebalance_freq: str = "W-FRI"
     initial_capital: float = 100_000.0
     max_turnover: float = 0.25
+    risk_on_weights: tuple[float, ...] = signals.GATE[signals.RISK_ON]
+    risk_off_weights: tuple[float, ...] = signals.GATE[signals.RISK_OFF]
+    signal_limit: float = signals.SIGNAL_LIMIT
+    stress_slip_bps: float = sizing.STRESS_SLIPPAGE_BPS
+    stress_volatility: float = sizing.STRESS_VOLATILITY
+    forward_horizon: int = market.FORWARD_HORIZON
+    volume_lookback: int = market.VOLUME_LOOKBACK
+    sharpe_window: int = 63
 
     def __post_init__(self) -> None:
         numbers = asdict(self)
         problems = []
         if numbers.pop("rebalance_freq") not in REBALANCE_FREQUENCIES:
             problems.append(f"unknown rebalance_freq {self.rebalance_freq!r}")
+        for name in _GATE_FIELDS.values():
+            weights = tuple(map(float, numbers.pop(name)))
+            object.__setattr__(self, name, weights)
+            if len(weights) != len(SIGNALS) or not all(map(math.isfinite, weights)):
+                problems.append(f"{name} must be {len(SIGNALS)} finite numbers, not {weights}")
         for name, value in numbers.items():
             lowest = _SHORTEST_LOOKBACK.get(name, 0)
             if not math.isfinite(value) or value < lowest:
                 problems.append(f"{name} must be a finite number of at least {lowest}, not {value}")
-        if self.initial_capital == 0:
-            problems.append("initial_capital must not be 0")
+            if value == 0 and name in _DIVISORS:
+                problems.append(f"{name} must not be 0")
         if problems:
             raise InvalidConfig("; ".join(problems))
 
+    def with_gate(self, gate: signals.Gate) -> Self:
+        """The same parameters with other weights for the regimes in ``gate``."""
+        return replace(self, **{_GATE_FIELDS[regime]: own for regime, own in gate.items()})
+
     def as_struct(self) -> Column:
         """The parameters as a constant struct column."""
         return F.from_json(F.lit(json.dumps(asdict(self))), STRATEGY_CONFIG)
 
+    def varying(self, *names: str) -> SimpleNamespace:
+        """The same parameters, but with the named ones read from columns of each row."""
+        return SimpleNamespace(**asdict(self) | {name: F.col(name) for name in names})
+
 
 DEFAULTS = StrategyConfig()
 
-Settings = StrategyConfig | Column
-"""One configuration for all rows, or a struct column with the same fields for each row."""
+Settings = StrategyConfig | SimpleNamespace
+"""One configuration for all rows, or one that is ``varying`` from row to row."""
+
+
+def gate_of(config: Settings) -> signals.Gate:
+    """Each regime's weights of the three signals."""
+    return {regime: getattr(config, name) for regime, name in _GATE_FIELDS.items()}
+
+
+def config_problem() -> Column:
+    """The first reason for which a row of swept parameters is invalid; null for a valid one."""
+    frequency = F.col("rebalance_freq")
+    unknown = F.format_string("unknown rebalance_freq '%s'", frequency)
+    problems = [F.when(frequency.isin(*REBALANCE_FREQUENCIES), None).otherwise(unknown)]
+    for name in SWEPT_PARAMETERS.names:
+        if name != "rebalance_freq":
+            value, lowest = F.col(name).cast("double"), _SHORTEST_LOOKBACK.get(name, 0)
+            large_enough = value > lowest if name in _DIVISORS else value >= lowest
+            refusal = F.format_string(f"{name} cannot be %s", value)
+            problems.append(F.when(is_finite(value) & large_enough, None).otherwise(refusal))
+    return F.coalesce(*problems)

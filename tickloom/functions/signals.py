@@ -36,7 +36,9 @@ def gated_parts(regime: Column, signals: Sequence[Column], gate: Gate = GATE) ->
     ]
 
 
-def gated_alpha(regime: Column, signals: Sequence[Column], gate: Gate = GATE) -> Column:
+def gated_alpha(
+    regime: Column, signals: Sequence[Column], gate: Gate = GATE, limit: float = SIGNAL_LIMIT
+) -> Column:
     """The blended signal; null while any of the three is."""
     trend, reversion, sentiment = gated_parts(regime, signals, gate)
-    return winsorize(trend + reversion + sentiment)
+    return winsorize(trend + reversion + sentiment, limit)

@@ -1,39 +1,27 @@
 """Finding, per ticker, the ``vol_target`` at which its account really shows a wanted volatility.
 
 The sigmoid, the turnover cap and the ban on leverage all keep an account's volatility below its
-target. A search through the ledger operators would take a pass over the table for each trial
-value, so each ticker's search runs inside the task that already holds its history.
+target. A pass books several trial targets for each open ticker, as accounts of their own, and the
+next pass narrows in between the two trials that enclose the wanted volatility.
 """
 
-import math
-from collections.abc import Callable
-from itertools import accumulate
+from functools import reduce
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.config import DEFAULTS, StrategyConfig
 from tickloom.errors import NotConverged
-from tickloom.functions.accounting import BPS_PER_UNIT
-from tickloom.functions.numeric import TRADING_DAYS
-from tickloom.functions.sizing import VOLATILITY_FLOOR
-from tickloom.operators.ledger import rebalance_calendar
+from tickloom.functions import performance
+from tickloom.operators.ledger import position_ledger
 from tickloom.operators.portfolio import size_positions
+from tickloom.operators.signals import VOLATILITY, with_volatility
+from tickloom.operators.validation import BOOKED_VALUES
+from tickloom.runtime import checkpointed, spread
 from tickloom.schemas import DAY_KEY
 
-_MAX_BISECTIONS = 60
-_RESULT = pa.schema(
-    {
-        "ticker": pa.string(),
-        "default_vol": pa.float64(),
-        "status": pa.string(),
-        "vol_target": pa.float64(),
-        "achieved_vol": pa.float64(),
-    }
-)
+_FIRST_TRIALS = 9
 
 
 def vol_target_calibration(
@@ -42,70 +30,81 @@ def vol_target_calibration(
     search_range: tuple[float, float] = (0.01, 1.0),
     tolerance: float = 1e-4,
     config: StrategyConfig = DEFAULTS,
+    max_passes: int = 30,
 ) -> DataFrame:
     """One row per ticker with the target found and the annual volatility achieved at it.
 
     ``status`` is ``unreachable`` if even the highest target gives too little volatility,
     ``too_volatile`` if even the lowest gives too much, and otherwise ``solved``.
+
+    Raises:
+        NotConverged: if a ticker is still not within ``tolerance`` after ``max_passes``.
     """
+    needed = [*DAY_KEY, "ret_1d", "alpha_combined", "adv_dollars_20d", VOLATILITY]
+    histories = checkpointed(with_volatility(alphas).select(*needed))
+    grid = {*np.geomspace(*search_range, _FIRST_TRIALS).tolist(), float(config.vol_target)}
+    first = _try_targets(histories.withColumn("trials", F.lit(sorted(grid))), config)
+    at_default = F.filter("tried", lambda trial: trial["vol_target"] == config.vol_target)[0]
+    searches = first.select(
+        "ticker",
+        at_default["achieved_vol"].alias("default_vol"),
+        F.filter("tried", lambda trial: trial["vol_target"].between(*search_range)).alias("tried"),
+    )
+    settled = []
+    for _ in range(max_passes):
+        searches = checkpointed(searches.withColumn("outcome", _outcome(wanted_vol, tolerance)))
+        settled.append(searches.dropna(subset="outcome"))
+        still_open = searches.where(F.col("outcome").isNull())
+        if still_open.isEmpty():
+            outcomes = reduce(DataFrame.union, settled)
+            return outcomes.select("ticker", "default_vol", "outcome.status", "outcome.trial.*")
+        brackets = still_open.select("ticker", "default_vol", _bracket(wanted_vol).alias("bracket"))
+        trials = brackets.select("ticker", _next_trials(wanted_vol).alias("trials"))
+        results = _try_targets(histories.join(trials, "ticker"), config).join(brackets, "ticker")
+        tried = F.sort_array(F.concat("bracket", "tried")).alias("tried")
+        searches = results.select("ticker", "default_vol", tried)
+    raise NotConverged(f"no volatility target comes within {tolerance} of {wanted_vol}")
+
+
+def _try_targets(histories: DataFrame, config: StrategyConfig) -> DataFrame:
+    """Book each ticker's ``trials``, and list what was ``tried`` by rising target."""
+    variants = spread(histories, "ticker").withColumn("vol_target", F.explode("trials"))
+    targets = size_positions(variants, config.varying("vol_target"))
+    account = ("ticker", "vol_target")
+    ledgers = position_ledger(targets.select(*account, "date", *BOOKED_VALUES), config, account)
+    return (
+        ledgers.groupBy(*account)
+        .agg(performance.annual_vol(F.col("strategy_ret_1d")).alias("achieved_vol"))
+        .groupBy("ticker")
+        .agg(F.sort_array(F.collect_list(F.struct("vol_target", "achieved_vol"))).alias("tried"))
+    )
+
+
+def _outcome(wanted: float, tolerance: float) -> Column:
+    """The ``status`` and the ``trial`` with which a search ends; null while it has to go on."""
 
-    def calibrate(history: pa.Table) -> pa.Table:
-        achieved = _volatility_by_target(history.sort_by("date"), config.max_turnover)
-        status, target = _search(achieved, wanted_vol, *search_range, tolerance)
-        ticker = history["ticker"][0].as_py()
-        row = (ticker, achieved(config.vol_target), status, target, achieved(target))
-        return pa.table([[value] for value in row], schema=_RESULT)
-
-    is_sized = (F.col("liquidity_ok") == 1) & (F.col("annual_vol") > VOLATILITY_FLOOR)
-    histories = size_positions(alphas, config).select(
-        *DAY_KEY,
-        "ret_1d",
-        "exec_cost_bps",
-        F.when(is_sized, F.col("base_weight")).otherwise(0.0).alias("unscaled_weight"),
-        F.greatest("annual_vol", F.lit(VOLATILITY_FLOOR)).alias("annual_vol"),
+    def outcome(status: str, trial: Column) -> Column:
+        return F.struct(F.lit(status).alias("status"), trial.alias("trial"))
+
+    lowest, highest = F.element_at("tried", 1), F.element_at("tried", -1)
+    hits = F.filter("tried", lambda trial: F.abs(trial["achieved_vol"] - wanted) <= tolerance)
+    reachable = F.coalesce(highest["achieved_vol"] >= wanted, F.lit(False))
+    return (
+        F.when(~reachable, outcome("unreachable", highest))
+        .when(lowest["achieved_vol"] > wanted, outcome("too_volatile", lowest))
+        .when(F.size(hits) > 0, outcome("solved", F.get(hits, 0)))
     )
-    scheduled = rebalance_calendar(histories, config.rebalance_freq)
-    return scheduled.groupBy("ticker").applyInArrow(calibrate, from_arrow_schema(_RESULT))
-
-
-def _volatility_by_target(history: pa.Table, cap: float) -> Callable[[float], float | None]:
-    """The annual volatility of one ticker's ledger as a function of ``vol_target``."""
-    trades = history.filter(history["is_rebalance"])
-    unscaled, annual_vol = trades["unscaled_weight"].to_numpy(), trades["annual_vol"].to_numpy()
-    trades_so_far = np.cumsum(history["is_rebalance"].to_numpy())
-    returns = history["ret_1d"].to_numpy()[1:]
-    cost_rate = history["exec_cost_bps"].to_numpy()[1:] / BPS_PER_UNIT
-
-    def move(weight: float, target: float) -> float:
-        return min(max(target, weight - cap), weight + cap)
-
-    def achieved(vol_target: float) -> float | None:
-        if not len(returns):
-            return None
-        targets = unscaled * np.minimum(1.0, vol_target / annual_vol)
-        weights = np.array(list(accumulate(targets.tolist(), move, initial=0.0)))[trades_so_far]
-        growth = (1 + weights[:-1] * returns) * (1 - np.abs(np.diff(weights)) * cost_rate)
-        return float(np.std(np.append(0.0, growth - 1), ddof=1)) * math.sqrt(TRADING_DAYS)
-
-    return achieved
-
-
-def _search(
-    achieved: Callable[[float], float | None],
-    wanted: float,
-    low: float,
-    high: float,
-    tolerance: float,
-) -> tuple[str, float]:
-    most = achieved(high)
-    if most is None or most < wanted:
-        return "unreachable", high
-    if achieved(low) > wanted:
-        return "too_volatile", low
-    for _ in range(_MAX_BISECTIONS):
-        middle = (low + high) / 2
-        miss = achieved(middle) - wanted
-        if abs(miss) <= tolerance:
-            return "solved", middle
-        low, high = (middle, high) if miss < 0 else (low, middle)
-    raise NotConverged(f"no volatility target comes within {tolerance} of {wanted}")
+
+
+def _bracket(wanted: float) -> Column:
+    """The first trial that achieves too much, after the one before it."""
+    too_much = F.transform("tried", lambda trial: trial["achieved_vol"] > wanted)
+    return F.slice("tried", F.array_position(too_much, True).cast("int") - 1, 2)
+
+
+def _next_trials(wanted: float) -> Column:
+    """The interpolated target, one on each side of it, and the middle, which ensures progress."""
+    targets, achieved = F.col("bracket.vol_target"), F.col("bracket.achieved_vol")
+    guess = (wanted - achieved[0]) / (achieved[1] - achieved[0])
+    shares = F.array(0.8 * guess, guess, 0.8 * guess + 0.2, F.lit(0.5))
+    return F.array_distinct(F.transform(shares, lambda s: targets[0] + s * (targets[1] - targets[0])))

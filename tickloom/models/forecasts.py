@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.market import label_date
 from tickloom.functions.numeric import clip, correlation
-from tickloom.functions.signals import GATE, gated_parts
+from tickloom.functions.signals import GATE, Gate, gated_parts
 from tickloom.operators.splits import SPLIT_KEY, rows_by_split
 from tickloom.runtime import checkpointed, collect_at_most
 from tickloom.schemas import DAY_KEY, SIGNALS
@@ -64,16 +64,20 @@ def walk_forward_return_model(alphas: DataFrame, splits: DataFrame) -> DataFrame
     )
 
 
+def fit_gate(alphas: DataFrame, test_from: datetime.date) -> Gate:
+    """The weights that the labels known before ``test_from`` suggest, for a run's configuration.
+
+    A regime without training rows, or in which no signal helps, is left out.
+    """
+    known = F.col(LABEL).isNotNull() & (F.col("label_date") < test_from)
+    return _best_gate(_usable_rows(alphas).where(known))
+
+
 def learned_gate_weights(alphas: DataFrame, test_from: datetime.date) -> DataFrame:
     """Learn each regime's non-negative blend from all tickers, and test it against the gate."""
     rows = checkpointed(_usable_rows(alphas).where(F.col(LABEL).isNotNull()))
     in_training, in_test = F.col("label_date") < test_from, F.col("date") >= test_from
-    learned = dict.fromkeys(GATE, [None] * len(SIGNALS))
-    sums = rows.where(in_training).groupBy("regime").agg(_products())
-    for regime, products in collect_at_most(sums, len(GATE), "regimes"):
-        slopes = _non_negative_slopes(np.reshape(products, (_TERMS, _TERMS)))
-        if slopes.any():
-            learned[regime] = (slopes / slopes.sum()).tolist()
+    learned = dict.fromkeys(GATE, [None] * len(SIGNALS)) | _best_gate(rows.where(in_training))
 
     regime, outcome = F.col("regime"), F.when(in_test, F.col(LABEL))
     weights = gated_parts(regime, [F.lit(1.0)] * len(SIGNALS), learned)
@@ -128,6 +132,15 @@ def _usable_rows(alphas: DataFrame) -> DataFrame:
     return rows.where(F.col("alpha_combined").isNotNull())
 
 
+def _best_gate(training: DataFrame) -> Gate:
+    gate, sums = {}, training.groupBy("regime").agg(_products())
+    for regime, products in collect_at_most(sums, len(GATE), "regimes"):
+        slopes = _non_negative_slopes(np.reshape(products, (_TERMS, _TERMS)))
+        if slopes.any():
+            gate[regime] = (slopes / slopes.sum()).tolist()
+    return gate
+
+
 def _products() -> Column:
     """Aggregate: the sums of all products of 1, the signals and the label, as a flat matrix."""
     terms = [F.lit(1.0), *(F.col(name) for name in (*SIGNALS, LABEL))]

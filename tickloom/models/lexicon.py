@@ -2,18 +2,18 @@
 
 import string
 from collections.abc import Mapping
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions.sentiment import LABELS
-from tickloom.runtime import collect_at_most
 
-MAX_TERMS = 100_000
-"""The lexicon travels with every task, so its size is checked."""
+MAX_SHIPPED_TERMS = 100_000
+"""Up to here a lexicon travels with every task. A larger one is joined, with the same result."""
 
 # Lower-cases ASCII letters and turns every other byte into a blank.
 _LETTERS_ONLY = bytes(
@@ -25,18 +25,13 @@ class LexiconClassifier:
     """Labels a text by the sign of its words' total weight. A word is a run of ASCII letters."""
 
     batch_size = 10_000
+    is_cheap = True
 
     def __init__(self, weights: Mapping[str, int]) -> None:
         terms = [term for term in weights if term]
         self._terms = pa.array(terms, pa.string())
         self._weights = np.array([weights[term] for term in terms], dtype=np.float64)
 
-    @classmethod
-    def from_table(cls, terms: DataFrame) -> Self:
-        """Build the classifier from a table of ``term`` and ``weight``."""
-        rows = collect_at_most(terms.select("term", "weight"), MAX_TERMS, "sentiment terms")
-        return cls(dict(rows))
-
     def __call__(self, texts: list[str]) -> list[str]:
         letters = pa.array([text.encode().translate(_LETTERS_ONLY) for text in texts], pa.binary())
         words = pc.ascii_split_whitespace(letters.view(pa.string()))
@@ -44,3 +39,34 @@ class LexiconClassifier:
         owners = pc.list_parent_indices(words).filter(terms.is_valid()).to_numpy()
         totals = np.bincount(owners, self._weights[terms.drop_null().to_numpy()], len(texts))
         return [LABELS[sign + 1] for sign in np.sign(totals).astype(int).tolist()]
+
+
+class JoinedLexicon(Transformer):
+    """The same classifier for a table of any size, as a join of words to terms."""
+
+    def __init__(self, terms: DataFrame) -> None:
+        super().__init__()
+        self._terms = terms.select("term", "weight")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+        words = F.regexp_extract_all(lowered, F.lit("[a-z]+"), 0)
+        digest = F.sha2("text", 256)
+        totals = (
+            dataset.select("text")
+            .distinct()
+            .withColumn("_digest", digest)
+            .select("_digest", F.explode(words).alias("term"))
+            .join(self._terms, "term")
+            .groupBy("_digest")
+            .agg(F.signum(F.sum("weight")).cast("int").alias("_sign"))
+        )
+        label = F.get(F.lit(list(LABELS)), F.zeroifnull("_sign") + 1).alias("sentiment_label")
+        joined = dataset.withColumn("_digest", digest).join(totals, "_digest", "left")
+        return joined.select(*dataset.columns, label)
+
+
+def lexicon_of(terms: DataFrame) -> LexiconClassifier | JoinedLexicon:
+    """The classifier that a table of unique ``term`` and ``weight`` defines."""
+    rows = terms.select("term", "weight").take(MAX_SHIPPED_TERMS + 1)
+    return LexiconClassifier(dict(rows)) if len(rows) <= MAX_SHIPPED_TERMS else JoinedLexicon(terms)

@@ -1,17 +1,19 @@
 """A news classifier learned from hand-made labels, for when no pretrained model is at hand."""
 
 import datetime
+import re
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.analytics.news_quality import agreed_scores, distinct_articles
 from tickloom.functions.sentiment import LABELS, NEUTRAL
 from tickloom.operators.sentiment import Classifier, article_text, score_news
 from tickloom.runtime import checkpointed
+from tickloom.sources.files import list_names
 
 HASHED_FEATURES = 2**16
 
@@ -58,6 +60,17 @@ def fit_text_classifier(examples: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(classes.transform(named))
 
 
+def save_version(spark: SparkSession, model: PipelineModel, folder: str) -> None:
+    """Save the model as the next of ``folder/v1``, ``folder/v2`` and so on. Older ones stay."""
+    model.save(f"{folder}/v{_latest_version(spark, folder) + 1}")
+
+
+def load_latest(spark: SparkSession, folder: str) -> PipelineModel:
+    """The latest version in ``folder``, or the model that ``folder`` itself is."""
+    version = _latest_version(spark, folder)
+    return PipelineModel.load(f"{folder}/v{version}" if version else folder)
+
+
 def train_sentiment_classifier(
     news: DataFrame,
     labels: DataFrame,
@@ -80,3 +93,8 @@ def train_sentiment_classifier(
         score = F.col("sentiment_score").cast("int").alias(name)
         later = score_news(later, classifier).select(*later.columns, score)
     return later.drop("title", "description")
+
+
+def _latest_version(spark: SparkSession, folder: str) -> int:
+    names = list_names(spark, folder)
+    return max((int(name[1:]) for name in names if re.fullmatch("v[0-9]+", name)), default=0)

@@ -107,3 +107,18 @@ def normalise_news(raw_news: DataFrame) -> DataFrame:
 def clean_news(raw_news: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per ticker and article: the first copy, if its time is readable."""
     return project_news(dedup_news(normalise_news(raw_news)), keep)
+
+
+def bars_in_scope(raw_bars: DataFrame, scopes: DataFrame | None) -> DataFrame:
+    """The clean bars, cut down to ``scopes`` if given."""
+    return clean_market(raw_bars if scopes is None else scope_filter(raw_bars, scopes))
+
+
+def news_in_scope(raw_news: DataFrame, scopes: DataFrame | None) -> DataFrame:
+    """The clean articles, cut down to ``scopes`` if given.
+
+    Copies of an article may disagree on its date, so the dates apply only after cleaning.
+    """
+    if scopes is None:
+        return clean_news(raw_news)
+    return scope_filter(clean_news(raw_news.join(scopes, "ticker", "left_semi")), scopes)

@@ -9,12 +9,7 @@ from tickloom.functions import market
 from tickloom.schemas import DAY_KEY
 
 
-def returns_panel(
-    bars: DataFrame,
-    config: StrategyConfig = DEFAULTS,
-    forward_rows: int = market.FORWARD_HORIZON,
-    volume_rows: int = market.VOLUME_LOOKBACK,
-) -> DataFrame:
+def returns_panel(bars: DataFrame, config: StrategyConfig = DEFAULTS) -> DataFrame:
     """Add returns, volatility and liquidity to clean bars.
 
     A ticker's first bar has no return and is dropped, after it has counted in the volume averages.
@@ -24,12 +19,12 @@ def returns_panel(
     returns = {
         "ret_1d": market.simple_return(close),
         "logret_1d": market.log_return(close),
-        "fwd_ret_5d": market.forward_return(close, forward_rows),
+        "fwd_ret_5d": market.forward_return(close, config.forward_horizon),
         "dollar_volume": market.dollar_volume(close, volume),
     }
     statistics = {
-        "adv_shares_20d": market.adv_shares(volume, volume_rows),
-        "adv_dollars_20d": market.adv_dollars(F.col("dollar_volume"), volume_rows),
+        "adv_shares_20d": market.adv_shares(volume, config.volume_lookback),
+        "adv_dollars_20d": market.adv_dollars(F.col("dollar_volume"), config.volume_lookback),
         "vol_21d": market.rolling_volatility(F.col("ret_1d"), config.vol_lookback),
         "hl_range": market.hl_range(F.col("high"), F.col("low"), close),
     }

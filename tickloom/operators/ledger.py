@@ -8,20 +8,24 @@ rebalance rows gives the weights, and everything in money is a running product.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.config import DEFAULTS, Settings
 from tickloom.functions import accounting
 from tickloom.functions.calendar import is_rebalance_day
 from tickloom.functions.numeric import scan
-from tickloom.operators.series import Series, is_cut, is_split, latest, running_product
-from tickloom.runtime import checkpointed
+from tickloom.operators.series import SEGMENT, Series, is_cut, is_split, latest, running_product
+from tickloom.runtime import broadcast_if_small, checkpointed
 from tickloom.schemas import LEDGER_VALUES
 
 BY_TICKER = ("ticker",)
 
+SEGMENTS_PER_LEG = 100
+"""How many segments one task folds in a row where each needs the result of the one before."""
+
 
 def booking_order(rows: DataFrame, by: Sequence[str] = BY_TICKER) -> Series:
     """The rows of each account ``by`` date, and by arrival where a date may come twice."""
@@ -41,26 +45,33 @@ def capped_position(
 ) -> DataFrame:
     """Add the ``previous_weight`` and ``position_weight`` to rows marked with ``is_rebalance``.
 
-    The rows of one account, or of one segment of it, are gathered into an array for the fold.
-    Targets that may repeat a date must therefore come from ``bookable_rows`` or ``Series.split``.
+    The rebalance rows of one account, or of one segment of it, are gathered into an array for the
+    fold, while every other row stays on its own. Targets that may repeat a date must come from
+    ``bookable_rows`` or ``Series.split``, which bound that array.
     """
     accounts = booking_order(targets, by)
     groups = accounts.groups(targets)
     values = [name for name in targets.columns if name not in (*groups, *accounts.order)]
-    row = F.struct(*accounts.order, *values)
-    gathered = targets.groupBy(*groups).agg(
-        F.sort_array(F.collect_list(F.when(F.col("is_rebalance"), row))).alias("trades"),
-        F.collect_list(F.when(~F.col("is_rebalance"), row)).alias("holds"),
+    hold = F.when(~F.col("is_rebalance"), F.col(accounts.order[-1])).alias("hold")
+    gathered = targets.groupBy(*groups, hold).agg(
+        F.sort_array(F.collect_list(F.struct(*accounts.order, *values))).alias("row"),
         F.first(F.lit(max_turnover)).alias("cap"),
         F.first(F.lit(opening_weight)).alias("opening"),
     )
-    gathered = gathered.withColumn("wanted", F.col("trades.target_weight_raw"))
+    wanted = F.when(F.col("hold").isNull(), F.col("row.target_weight_raw"))
     if is_split(targets):
-        gathered = _chain_segments(gathered, accounts)
-
-    weights = scan(F.col("wanted"), F.col("opening"), _rebalance)
-    rows = F.arrays_zip(F.concat("trades", "holds").alias("row"), weights.alias("traded_to"))
-    traded = gathered.select(*groups, F.inline(rows)).select(*groups, "row.*", "traded_to")
+        trades = gathered.where(is_cut()).select(*groups, wanted.alias("wanted"), "cap", "opening")
+        handed_on = _segment_openings(checkpointed(trades.dropna(subset="wanted")), accounts)
+        gathered = gathered.join(handed_on, groups, "left")
+        gathered = gathered.withColumn("opening", F.coalesce("handed_on", "opening"))
+
+    folded = F.when(F.col("hold").isNull(), scan(F.col("wanted"), F.col("opening"), _rebalance))
+    rows = F.arrays_zip("row", folded.otherwise(F.array()).alias("traded_to"))
+    traded = (
+        gathered.withColumn("wanted", wanted)
+        .select(*groups, F.inline(rows))
+        .select(*groups, "row.*", "traded_to")
+    )
     held = latest(F.col("traded_to"))
     held_weights = {"previous_weight": held.before(), "position_weight": held}
     return accounts.accumulate(traded, **held_weights).select(
@@ -123,21 +134,46 @@ def _rebalance(weight: Column, target: Column) -> Column:
     return accounting.capped_move(weight, target, F.col("cap"))
 
 
-def _chain_segments(gathered: DataFrame, accounts: Series) -> DataFrame:
-    """Give each segment of a long account the weight with which the one before it closes.
+def _closing(opening: Column, wanted: Column) -> Column:
+    return F.aggregate(wanted, opening, _rebalance)
+
 
-    All segments are folded at once from a guess, and again until no opening weight changes, which
-    makes the result exact. A weight forgets its start as soon as it reaches a target, so the
-    second pass normally only confirms the first.
+def _segment_openings(segments: DataFrame, accounts: Series) -> DataFrame:
+    """The weight that is ``handed_on`` to each segment of a long account by the one before it.
+
+    All chains are folded at once, a leg at a time, and each leg starts where the last one closed.
+    So a segment is folded three times here, however long its chain is.
+    """
+    chain_key = [*accounts.keys, "chain"]
+    chained = checkpointed(segments.join(_chains(segments, accounts), accounts.groups(segments)))
+    parts = F.sort_array(F.collect_list(F.struct(SEGMENT, "wanted"))).alias("parts")
+    closings = scan(F.col("parts.wanted"), F.col("opening"), _closing).alias("closing")
+    closed = F.inline(F.arrays_zip(F.col("parts")[SEGMENT].alias(SEGMENT), closings))
+    openings, legs = chained.select(*chain_key, "opening").distinct(), []
+    for leg in range(chained.select("leg").distinct().count() or 1):
+        due = chained.where(F.col("leg") == leg).groupBy(*chain_key, "cap").agg(parts)
+        legs.append(checkpointed(due.join(openings, chain_key).select(*chain_key, closed)))
+        openings = legs[-1].groupBy(*chain_key).agg(F.max_by("closing", SEGMENT).alias("opening"))
+    handed_on = F.lag("closing").over(accounts.segments()).alias("handed_on")
+    return reduce(DataFrame.union, legs).select(*accounts.groups(segments), handed_on)
+
+
+def _chains(segments: DataFrame, accounts: Series) -> DataFrame:
+    """Each segment's ``chain``, which needs no earlier segment, and its ``leg`` of that chain.
+
+    A higher opening never closes lower. So a segment that closes alike from the account's lowest
+    and highest possible weights forgets its start, as nearly all do, and begins a new chain.
     """
-    groups = accounts.groups(gathered)
-    segments = checkpointed(gathered.where(is_cut()).select(*groups, "wanted", "cap", "opening"))
-    closing = F.when(F.size("wanted") > 0, F.aggregate("wanted", "guess", _rebalance))
-    handed_on = F.coalesce(latest(closing).before().over(accounts.segments()), F.col("opening"))
-    guesses = segments.select(*groups, F.col("opening").alias("guess"))
-    improved = [F.col("guess").alias("old_guess"), handed_on.alias("guess")]
-    while True:
-        guesses = checkpointed(segments.join(guesses, groups).select(*groups, *improved))
-        if guesses.where(F.col("guess") != F.col("old_guess")).isEmpty():
-            chained = gathered.join(guesses, groups, "left")
-            return chained.withColumn("opening", F.coalesce("guess", "opening"))
+    keys, wanted = list(accounts.keys), F.col("wanted")
+    extremes = segments.groupBy(*keys).agg(
+        F.min(F.least("opening", F.array_min(wanted))).alias("lowest"),
+        F.max(F.greatest("opening", F.array_max(wanted))).alias("highest"),
+    )
+    forgets = _closing(F.col("lowest"), wanted) == _closing(F.col("highest"), wanted)
+    place = F.row_number().over(Window.partitionBy(*keys, "chain").orderBy(SEGMENT)) - 1
+    return (
+        segments.join(broadcast_if_small(checkpointed(extremes)), keys)
+        .select(*keys, SEGMENT, forgets.alias("forgets"))
+        .withColumn("chain", F.count_if("forgets").over(accounts.segments()))
+        .withColumn("leg", F.floor(place / SEGMENTS_PER_LEG))
+    )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.config import DEFAULTS, StrategyConfig
 from tickloom.functions import performance
 from tickloom.functions.accounting import drawdown
 from tickloom.operators.ledger import BY_TICKER, booking_order
@@ -25,9 +26,6 @@ METRICS = [
 ]
 """The ten metrics of a report, in the order in which it prints them."""
 
-ROLLING_SHARPE_ROWS = 63
-"""One quarter of trading days."""
-
 
 def with_peaks(ledger: DataFrame, by: Sequence[str] = BY_TICKER) -> DataFrame:
     """Add each row's ``row_no`` in its account, the ``peak_nav`` so far and the ``drawdown``."""
@@ -61,12 +59,12 @@ def performance_metrics(ledger: DataFrame, by: Sequence[str] = BY_TICKER) -> Dat
     return with_peaks(ledger, by).groupBy(*by).agg(F.count("*").alias("n_days"), *metrics)
 
 
-def tearsheet_series(ledger: DataFrame, sharpe_rows: int = ROLLING_SHARPE_ROWS) -> DataFrame:
+def tearsheet_series(ledger: DataFrame, config: StrategyConfig = DEFAULTS) -> DataFrame:
     """The four curves of a tear sheet: value, drawdown, weight and rolling Sharpe ratio."""
     curves = trailing_statistic(
         with_peaks(ledger),
         booking_order(ledger),
-        sharpe_rows,
+        config.sharpe_window,
         lambda _, mean, deviation: performance.rolling_sharpe(mean, deviation),
         rolling_sharpe_63d=F.col("strategy_ret_1d"),
     )

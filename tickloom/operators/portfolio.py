@@ -22,7 +22,8 @@ def size_positions(alphas: DataFrame, config: Settings = DEFAULTS) -> DataFrame:
         "vol_scale": sizing.vol_target_scale(volatility, config.vol_target),
     }
     weight = sizing.target_weight(F.col("base_weight"), F.col("vol_scale"), F.col("liquidity_ok"))
-    cost = sizing.execution_cost(volatility, config.base_cost_bps, config.slip_bps)
+    stress = config.stress_slip_bps, config.stress_volatility
+    cost = sizing.execution_cost(volatility, config.base_cost_bps, config.slip_bps, *stress)
     sized = with_volatility(alphas).withColumns(limits)
     return sized.withColumns({"target_weight_raw": weight, "exec_cost_bps": cost})
 

@@ -24,11 +24,12 @@ Statistic = Callable[[Column, Column, Column], Column]
 
 
 def trailing_statistic(
-    rows: DataFrame, series: Series, length: int, statistic: Statistic, **values: Column
+    rows: DataFrame, series: Series, length: int | Column, statistic: Statistic, **values: Column
 ) -> DataFrame:
     """Add, per keyword, ``statistic`` over the last ``length`` values, the current one included.
 
     The result is null unless all of them exist. The deviation is exactly 0 if they are all equal.
+    A ``length`` that is a column must be constant within a series.
     """
     # As NaN, a missing value spoils every aggregate that it is part of.
     marked = rows.withColumns({name: F.coalesce(x, F.lit(math.nan)) for name, x in values.items()})
@@ -36,7 +37,7 @@ def trailing_statistic(
     blocked = numbered.withColumn("_block", F.ceil(F.col("_place") / length))
     if is_split(rows):
         # A long series is worked on in stretches, each with a copy of the block just before it.
-        blocks = math.ceil(max_series_rows(rows) / length)
+        blocks = F.ceil(max_series_rows(rows) / F.lit(length))
         home, following = (F.floor((F.col("_block") + ahead) / blocks) for ahead in (0, 1))
         stretches = blocked.withColumn("_stretch", F.explode(F.sequence(home, following)))
         parts = _window_parts(stretches, (*series.keys, "_stretch"), length, list(values))
@@ -52,26 +53,31 @@ def rolling_zscore(rows: DataFrame, length: int, **values: Column) -> DataFrame:
 
     The score is null unless all ``length`` values exist, and exactly 0 if they are all equal.
     """
+    return trailing_statistic(rows, TICKER_HISTORY, length, zscore, **values)
 
-    def score(value: Column, mean: Column, deviation: Column) -> Column:
-        return F.when(deviation == 0, 0.0).otherwise((value - mean) / (deviation + EPSILON))
 
-    return trailing_statistic(rows, TICKER_HISTORY, length, score, **values)
+def zscore(value: Column, mean: Column, deviation: Column) -> Column:
+    """The ``Statistic`` behind ``rolling_zscore``."""
+    return F.when(deviation == 0, 0.0).otherwise((value - mean) / (deviation + EPSILON))
 
 
 def _window_parts(
-    rows: DataFrame, keys: Sequence[str], length: int, names: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], length: int | Column, names: Sequence[str]
 ) -> DataFrame:
     """Describe each row's window by its newer part, in the row's block, and its older part."""
     in_block = Window.partitionBy(*keys, "_block")
     rest_of_block = in_block.orderBy(F.desc("_place")).rowsBetween(Window.unboundedPreceding, -1)
     start_of_block = so_far(in_block.orderBy("_place"))
-    in_order = Window.partitionBy(*keys).orderBy("_block", "_place")
+    if isinstance(length, Column):
+        # A lag must be a constant, and among the rows at one place in their blocks it is 1.
+        in_order, back = Window.partitionBy(*keys, F.col("_place") % length).orderBy("_block"), 1
+    else:
+        in_order, back = Window.partitionBy(*keys).orderBy("_block", "_place"), length
 
     moments = {f"mean_{name}": F.avg(name) for name in names}
     moments |= {f"variance_{name}": F.var_pop(name) for name in names}
     # The rest of the block, seen from `length` rows back, is the older part of this row's window.
-    older = {f"_old_{name}": F.lag(f"_rest_{name}", length).over(in_order) for name in moments}
+    older = {f"_old_{name}": F.lag(f"_rest_{name}", back).over(in_order) for name in moments}
     share = F.col("_old_share")
     gaps = {
         f"_gap_{moment}": F.when(share == 0, 0.0).otherwise(F.expr(f"_old_{moment} - _{moment}"))
@@ -85,7 +91,7 @@ def _window_parts(
     )
 
 
-def _merge_parts(name: str, length: int, statistic: Statistic) -> Column:
+def _merge_parts(name: str, length: int | Column, statistic: Statistic) -> Column:
     value, share, gap = F.col(name), F.col("_old_share"), F.col(f"_gap_mean_{name}")
     mean = F.col(f"_mean_{name}") + share * gap
     # Equal values have a variance of exactly 0, but their means may differ by rounding.

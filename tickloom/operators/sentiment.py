@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.errors import InvalidConfig
 from tickloom.functions.sentiment import NEUTRAL, label_score, news_text, normalised_label
-from tickloom.operators.cleaning import article_key, clean_news
+from tickloom.operators.cleaning import article_key, clean_news, news_in_scope
 from tickloom.operators.copies import arrival_columns
 from tickloom.operators.features import feature_store
 from tickloom.schemas import DAY_KEY
@@ -70,12 +70,21 @@ def score_news(
     return label_to_score(labelled, "sentiment_label")
 
 
-def article_scores(raw_news: DataFrame, classifier: Classifier | None) -> DataFrame:
-    """The clean articles' scores, for when their text is not needed afterwards.
+def is_cheap(classifier: Classifier | None) -> bool:
+    """Whether scoring a text costs less than shuffling it, as the classifier's ``is_cheap`` says."""
+    return classifier is None or getattr(classifier, "is_cheap", False)
 
-    Scoring before deduplicating keeps all text out of the shuffle, at the price of also scoring
-    the repeats. With a costly model, use ``score_news`` on ``clean_news`` instead.
+
+def article_scores(
+    raw_news: DataFrame, classifier: Classifier | None, scopes: DataFrame | None = None
+) -> DataFrame:
+    """The scores of the clean articles in ``scopes``, for when their text is not needed afterwards.
+
+    A classifier that ``is_cheap`` runs before deduplication, which keeps all text out of the
+    shuffle. Any other sees only the articles that are kept.
     """
+    if scopes is not None or not is_cheap(classifier):
+        return score_news(news_in_scope(raw_news, scopes), classifier)
     needed = {"ticker", "published_utc", *article_key(raw_news), *arrival_columns(raw_news)}
     unused = [name for name in raw_news.columns if name not in needed]
     scores = score_news(raw_news, classifier).drop("sentiment_label", *unused)

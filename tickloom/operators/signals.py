@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.config import DEFAULTS, Settings, StrategyConfig
+from tickloom.config import DEFAULTS, Settings, StrategyConfig, gate_of
 from tickloom.functions import signals
 from tickloom.functions.market import lookback_return
 from tickloom.functions.windows import forward_fill
@@ -36,10 +36,15 @@ def with_regime(panel: DataFrame, config: Settings = DEFAULTS) -> DataFrame:
     return panel.withColumn("regime", regime)
 
 
-def with_blend(alphas: DataFrame, gate: signals.Gate = signals.GATE) -> DataFrame:
-    """Add ``alpha_combined``, the three signals weighted by the row's regime."""
-    blend = signals.gated_alpha(F.col("regime"), [F.col(name) for name in SIGNALS], gate)
-    return alphas.withColumn("alpha_combined", blend)
+def blend(config: Settings = DEFAULTS, without: str | None = None) -> Column:
+    """The three signals weighted by the row's regime, with the one named ``without`` as 0."""
+    values = [F.lit(0.0) if name == without else F.col(name) for name in SIGNALS]
+    return signals.gated_alpha(F.col("regime"), values, gate_of(config), config.signal_limit)
+
+
+def with_blend(alphas: DataFrame, config: Settings = DEFAULTS) -> DataFrame:
+    """Add the ``blend`` as ``alpha_combined``."""
+    return alphas.withColumn("alpha_combined", blend(config))
 
 
 def with_scores(features: DataFrame, config: StrategyConfig = DEFAULTS) -> DataFrame:
@@ -59,14 +64,12 @@ def with_scores(features: DataFrame, config: StrategyConfig = DEFAULTS) -> DataF
 
 def with_signals(features: DataFrame, config: StrategyConfig = DEFAULTS) -> DataFrame:
     """Add ``alpha_trend``, ``alpha_reversion`` and ``alpha_sentiment``, the clipped scores."""
-    return with_scores(features, config).withColumns(_clipped_scores()).drop(*_SCORES)
+    return with_scores(features, config).withColumns(clipped_scores(config)).drop(*_SCORES)
 
 
-def alpha_signals(
-    features: DataFrame, config: StrategyConfig = DEFAULTS, gate: signals.Gate = signals.GATE
-) -> DataFrame:
+def alpha_signals(features: DataFrame, config: StrategyConfig = DEFAULTS) -> DataFrame:
     """Add the three signals, the regime and the blend. No value depends on a later row."""
-    alphas = with_blend(with_signals(with_regime(features, config), config), gate)
+    alphas = with_blend(with_signals(with_regime(features, config), config), config)
     return alphas.select(*features.columns, *SIGNAL_COLUMNS)
 
 
@@ -76,7 +79,8 @@ def signal_breakdown(features: DataFrame, config: StrategyConfig = DEFAULTS) ->
         f"return_{rows}": lookback_return(F.col("close"), rows)
         for rows in (config.mom_lookback, config.rev_lookback)
     }
-    parts = signals.gated_parts(F.col("regime"), list(_clipped_scores().values()))
+    clipped = list(clipped_scores(config).values())
+    parts = signals.gated_parts(F.col("regime"), clipped, gate_of(config))
     return with_scores(with_regime(features.withColumns(returns), config), config).select(
         *DAY_KEY,
         *returns,
@@ -90,6 +94,7 @@ def alpha_report(alphas: DataFrame) -> DataFrame:
     return time_order(alphas.select(*(name for name in REPORT_COLUMNS if name in alphas.columns)))
 
 
-def _clipped_scores() -> dict[str, Column]:
+def clipped_scores(config: Settings = DEFAULTS) -> dict[str, Column]:
+    """Each signal, from the column that holds its score."""
     pairs = zip(SIGNALS, _SCORES, strict=True)
-    return {signal: signals.winsorize(F.col(score)) for signal, score in pairs}
+    return {signal: signals.winsorize(F.col(score), config.signal_limit) for signal, score in pairs}

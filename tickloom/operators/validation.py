@@ -64,12 +64,18 @@ def bookable_rows(targets: DataFrame) -> DataFrame:
     Such a ticker's arrival order is its booking order, so the ledger can reuse the partitioning
     of the check, and its segments if there are any.
     """
+    accepted = judge_targets(targets).where(~F.col("_rejected") & has_finite_values())
+    return accepted.drop("_previous_date", "_rejected")
+
+
+def judge_targets(targets: DataFrame) -> DataFrame:
+    """Add what both ``sanity_checks`` and ``bookable_rows`` need, so that they can share one pass."""
+    if "_rejected" in targets.columns:
+        return targets
     is_faulty = _first_true(broken_rules(F.col("_previous_date"))).isNotNull()
-    judged = _arrivals(targets).accumulate(
+    return _arrivals(targets).accumulate(
         _with_previous_date(targets), _rejected=running_max(is_faulty).overall()
     )
-    accepted = judged.where(~F.col("_rejected") & has_finite_values())
-    return accepted.drop("_previous_date", "_rejected")
 
 
 def guard_targets(targets: DataFrame) -> DataFrame:
@@ -89,6 +95,8 @@ def _arrivals(targets: DataFrame) -> Series:
 
 def _with_previous_date(targets: DataFrame) -> DataFrame:
     require_target_columns(targets)
+    if "_previous_date" in targets.columns:
+        return targets
     arrivals = _arrivals(targets)
     previous_date = latest(F.col("date")).before()
     return arrivals.accumulate(arrivals.split(targets), _previous_date=previous_date)

@@ -18,9 +18,9 @@ from tickloom.operators.portfolio import portfolio_targets
 from tickloom.operators.sentiment import Classifier, daily_sentiment, score_news
 from tickloom.operators.signals import alpha_report, alpha_signals
 from tickloom.operators.splits import walk_forward_splits
-from tickloom.operators.validation import bookable_rows, sanity_checks
+from tickloom.operators.validation import bookable_rows, judge_targets, sanity_checks
 from tickloom.plans.controls import KillSwitch, environment_switch, log_problems, stop_if
-from tickloom.runtime import cached, spread
+from tickloom.runtime import checkpointed, spread
 from tickloom.schemas import LEDGER_VALUES
 from tickloom.sources import workspace as datasets
 from tickloom.sources.inputs import Inputs
@@ -44,12 +44,16 @@ def store_scored_news(
     batch_size: int | None = None,
 ) -> DataFrame:
     """Score clean news and store it, so that the classifier runs once per article."""
-    return workspace.write(datasets.SCORED_NEWS, score_news(news, classifier, batch_size))
+    scored = workspace.write(datasets.SCORED_NEWS, score_news(news, classifier, batch_size))
+    workspace.write(datasets.SCORED_NEWS_CSV, scored)
+    return scored
 
 
 def store_daily_sentiment(workspace: Workspace, scored: DataFrame) -> DataFrame:
-    """Add scored articles up by ticker and day, and store the result in date order."""
-    return workspace.write(datasets.DAILY_SENTIMENT, history_order(daily_sentiment(scored)))
+    """Add scored articles up by ticker and day, and store that, also as CSV in date order."""
+    daily = workspace.write(datasets.DAILY_SENTIMENT, daily_sentiment(scored))
+    workspace.write(datasets.DAILY_SENTIMENT_CSV, history_order(daily))
+    return daily
 
 
 def merge_features(
@@ -98,19 +102,23 @@ def store_ledger(
     workspace: Workspace, targets: DataFrame, config: StrategyConfig = DEFAULTS
 ) -> DataFrame:
     """Validate targets, report the tickers that fail, and store the ledger of the others."""
-    rejected = sanity_checks(targets).where(~F.col("passed"))
+    judged = checkpointed(judge_targets(targets))
+    rejected = sanity_checks(judged).where(~F.col("passed"))
     log_problems(workspace.write(datasets.REJECTED_TICKERS, rejected), "Rejected targets")
-    return workspace.write(datasets.LEDGER, position_ledger(bookable_rows(targets), config))
+    ledger = workspace.write(datasets.LEDGER, position_ledger(bookable_rows(judged), config))
+    workspace.write(datasets.LEDGER_CSV, ledger)
+    return ledger
 
 
-def store_report(workspace: Workspace, ledger: DataFrame) -> DataFrame:
-    """Store a ledger's metrics, in full and as JSON, and the tables of its tear sheet."""
+def store_report(
+    workspace: Workspace, ledger: DataFrame, config: StrategyConfig = DEFAULTS
+) -> DataFrame:
+    """Store a stored ledger's metrics, in full and as JSON, and the tables of its tear sheet."""
     accounts = booking_order(ledger)
-    with cached(ledger.select(*accounts.keys, *accounts.order, *LEDGER_VALUES)) as rows:
-        logger.info("Walk-forward splits available: %d", walk_forward_splits(rows).count())
-        segments = accounts.split(rows)
-        metrics = workspace.write(datasets.METRICS, performance_metrics(segments))
-        workspace.write(datasets.TEARSHEET, tearsheet_series(segments))
+    logger.info("Walk-forward splits available: %d", walk_forward_splits(ledger).count())
+    segments = accounts.split(ledger.select(*accounts.keys, *accounts.order, *LEDGER_VALUES))
+    metrics = workspace.write(datasets.METRICS, performance_metrics(segments))
+    workspace.write(datasets.TEARSHEET, tearsheet_series(segments, config))
     workspace.write(datasets.METRICS_JSON, metrics.drop("n_days"))
     workspace.write(datasets.SUMMARY, metrics_summary(metrics))
     return metrics
@@ -125,4 +133,4 @@ def run_backtest(
     """Book and report the stored targets, or the target feed of ``inputs`` if given."""
     stop_if(kill_switch, "backtest")
     targets = inputs.target_feed() if inputs else workspace.read(datasets.TARGETS)
-    return store_report(workspace, store_ledger(workspace, targets, config))
+    return store_report(workspace, store_ledger(workspace, targets, config), config)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tickloom import schemas
 from tickloom.config import DEFAULTS, StrategyConfig
-from tickloom.operators.cleaning import clean_market
+from tickloom.operators.cleaning import bars_in_scope
 from tickloom.operators.features import feature_store, returns_panel
 from tickloom.operators.ledger import position_ledger
 from tickloom.operators.metrics import performance_metrics
@@ -23,18 +23,20 @@ from tickloom.sources.workspace import Workspace
 class Strategy:
     """Every stage of the strategy over raw bars and news, under one configuration.
 
-    The plan up to the metrics has four shuffles, none of which carries text: one to deduplicate
-    each feed, one to add news up by day, and one by ticker that serves every later step.
+    The plan up to the metrics has four shuffles: one to deduplicate each feed, one to add news up
+    by day, and one by ticker that serves every later step. With the lexicon, none carries text.
+    Given ``scopes``, only those tickers and dates are run, and warm-up starts inside them.
     """
 
     raw_bars: DataFrame
     raw_news: DataFrame
     classifier: Classifier | None
     config: StrategyConfig = DEFAULTS
+    scopes: DataFrame | None = None
 
     def bars(self) -> DataFrame:
         """The clean bars."""
-        return clean_market(self.raw_bars)
+        return bars_in_scope(self.raw_bars, self.scopes)
 
     def panel(self) -> DataFrame:
         """Returns, volatility and liquidity per ticker and day."""
@@ -42,7 +44,7 @@ class Strategy:
 
     def article_scores(self) -> DataFrame:
         """The clean articles with their scores."""
-        return article_scores(self.raw_news, self.classifier)
+        return article_scores(self.raw_news, self.classifier, self.scopes)
 
     def bars_with_sentiment(self) -> DataFrame:
         """The clean bars with each day's sentiment, partitioned by ticker.
@@ -76,5 +78,5 @@ class Strategy:
         return performance_metrics(self.ledger())
 
     def store_ledger(self, workspace: Workspace) -> DataFrame:
-        """Run the plan in one pass and store the ledger."""
-        return workspace.write(datasets.LEDGER, self.ledger())
+        """Run the plan in one pass and store the ledger as CSV."""
+        return workspace.write(datasets.LEDGER_CSV, self.ledger())

@@ -2,19 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.models.lexicon import LexiconClassifier
+from tickloom.models.lexicon import lexicon_of
 from tickloom.operators.cleaning import clean_market
 from tickloom.operators.features import returns_panel
 from tickloom.operators.ledger import position_ledger
+from tickloom.operators.sentiment import Classifier
 from tickloom.operators.validation import bookable_rows
 from tickloom.plans.strategy import Strategy
 from tickloom.runtime import spread
 from tickloom.sources.inputs import Inputs
 
 
-def lexicon(inputs: Inputs) -> LexiconClassifier:
+def lexicon(inputs: Inputs) -> Classifier:
     """The classifier that the folder's sentiment terms define."""
-    return LexiconClassifier.from_table(inputs.sentiment_terms())
+    return lexicon_of(inputs.sentiment_terms())
 
 
 def default_strategy(spark: SparkSession, data_dir: str) -> Strategy:

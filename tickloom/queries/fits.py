@@ -4,13 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.analytics import similarity
+from tickloom.analytics import scenarios, similarity
 from tickloom.models import calibration, forecasts, hidden_regimes, risk_parity, text_classifier
 from tickloom.models.regime_threshold import fit_regime_threshold
 from tickloom.operators.cleaning import clean_news
 from tickloom.operators.splits import walk_forward_splits
 from tickloom.queries.common import default_strategy, feed_ledger, lexicon, market_panel
-from tickloom.runtime import scratch_folder
+from tickloom.runtime import checkpointed, scratch_folder
 from tickloom.sources.inputs import Inputs
 
 TEST_FROM = date(2023, 1, 1)
@@ -67,6 +67,15 @@ def learned_gate_weights(
     return forecasts.learned_gate_weights(default_strategy(spark, data_dir).signals(), test_from)
 
 
+def learned_gate_backtest(
+    spark: SparkSession, data_dir: str, test_from: date = TEST_FROM
+) -> DataFrame:
+    """Each ticker's backtest after the training period, with the learned and the hand-set gate."""
+    alphas = checkpointed(default_strategy(spark, data_dir).signals())
+    gates = {"learned": forecasts.fit_gate(alphas, test_from)}
+    return scenarios.gate_comparison(alphas, gates, test_from)
+
+
 def return_direction_model(
     spark: SparkSession, data_dir: str, test_from: date = TEST_FROM
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.analytics import news_impact, regimes, scenarios, signal_research, trading
+from tickloom.analytics import news_impact, regimes, scenarios, signal_research, sweeps, trading
 from tickloom.operators import portfolio, signals
 from tickloom.operators.features import returns_panel
 from tickloom.operators.splits import walk_forward_splits
@@ -81,16 +81,16 @@ def news_timing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's metrics under every valid parameter set."""
-    configs = scenarios.accepted_configs(Inputs(spark, data_dir).strategy_configs())
-    return scenarios.parameter_sweep(default_strategy(spark, data_dir).features(), configs)
+    configs = sweeps.accepted_configs(Inputs(spark, data_dir).strategy_configs())
+    return sweeps.parameter_sweep(default_strategy(spark, data_dir).features(), configs)
 
 
 def walk_forward_config_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker and split, the parameter set that did best so far, and how it did next."""
     strategy = default_strategy(spark, data_dir)
-    configs = scenarios.accepted_configs(Inputs(spark, data_dir).strategy_configs())
-    ledgers = scenarios.sweep_ledgers(strategy.features(), configs)
-    return scenarios.walk_forward_config_choice(ledgers, walk_forward_splits(strategy.panel()))
+    configs = sweeps.accepted_configs(Inputs(spark, data_dir).strategy_configs())
+    ledgers = sweeps.sweep_ledgers(strategy.features(), configs)
+    return sweeps.walk_forward_config_choice(ledgers, walk_forward_splits(strategy.panel()))
 
 
 def trade_blotter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,6 +68,12 @@ def full_strategy_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.from_downloads(inputs.run_scopes(), inputs)
 
 
+def scoped_strategy_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scope's status and metrics, from a run over just its dates of the raw feeds."""
+    inputs = Inputs(spark, data_dir)
+    return Run(Workspace.scratch(spark), lexicon(inputs)).in_scopes(inputs.run_scopes(), inputs)
+
+
 def strategy_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of a run that the kill switch stops before sizing, and that is then resumed."""
     inputs = Inputs(spark, data_dir)

@@ -1,6 +1,7 @@
 """Declared schemas of the feeds and of the datasets that the stages store."""
 
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DateType,
     DoubleType,
@@ -98,7 +99,7 @@ SENTIMENT_TERMS = StructType([*_strings("term"), StructField("weight", IntegerTy
 RUN_SCOPES = StructType(
     [TICKER, *_fields(DateType(), "start_date", "end_date"), *_strings("objective")]
 )
-STRATEGY_CONFIG = StructType(
+SWEPT_PARAMETERS = StructType(
     [
         *_fields(IntegerType(), "vol_lookback", "mom_lookback", "rev_lookback", "z_window"),
         *_doubles("vol_regime_threshold", "max_position", "min_adv_dollars", "vol_target"),
@@ -107,4 +108,12 @@ STRATEGY_CONFIG = StructType(
         *_doubles("initial_capital", "max_turnover"),
     ]
 )
-STRATEGY_CONFIGS = StructType([StructField("config_id", LongType()), *STRATEGY_CONFIG])
+STRATEGY_CONFIGS = StructType([StructField("config_id", LongType()), *SWEPT_PARAMETERS])
+STRATEGY_CONFIG = StructType(
+    [
+        *SWEPT_PARAMETERS,
+        *_fields(ArrayType(DoubleType()), "risk_on_weights", "risk_off_weights"),
+        *_doubles("signal_limit", "stress_slip_bps", "stress_volatility"),
+        *_fields(IntegerType(), "forward_horizon", "volume_lookback", "sharpe_window"),
+    ]
+)

@@ -28,9 +28,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [path.rpartition("/")[2] for path in listing.splitlines()]
 
 
-def completed_at(spark: SparkSession, dataset: str) -> int | None:
-    """When the dataset was finished, in epoch milliseconds; ``None`` if absent or half written."""
-    file_system, marker = _locate(spark, f"{dataset}/{SUCCESS_MARKER}")
-    if not file_system.exists(marker):
-        return None
-    return file_system.getFileStatus(marker).getModificationTime()
+def is_complete(spark: SparkSession, dataset: str) -> bool:
+    """Whether the dataset is neither absent nor half written."""
+    return exists(spark, f"{dataset}/{SUCCESS_MARKER}")
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is one."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from tickloom.errors import InvalidConfig
-from tickloom.sources.files import completed_at, list_names
+from tickloom.sources.files import is_complete, list_names
 from tickloom.sources.formats import empty_table, parquet_sink
 
 LOAD_NO = "load_no"
@@ -69,7 +69,7 @@ class AppendTable:
         return f"{self.path}/{kind}-{number:010d}"
 
     def _is_complete(self, kind: str, number: int) -> bool:
-        return completed_at(self.spark, self._folder(kind, number)) is not None
+        return is_complete(self.spark, self._folder(kind, number))
 
     def _numbers(self, kind: str, before: float, after: int) -> list[int]:
         names = (name.partition("-") for name in list_names(self.spark, self.path))

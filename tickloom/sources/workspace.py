@@ -1,6 +1,11 @@
-"""The output folder of a run, and the datasets that its jobs keep there."""
+"""The output folder of a run, and the datasets that its jobs keep there.
+
+Jobs read each other's output as Parquet, by column and in parallel. The CSV and JSON datasets are
+for people and other tools.
+"""
 
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
@@ -13,7 +18,7 @@ from tickloom.errors import MissingInput
 from tickloom.operators.series import SEGMENT
 from tickloom.runtime import scratch_folder
 from tickloom.sources import formats
-from tickloom.sources.files import completed_at
+from tickloom.sources.files import is_complete, list_names, touch
 
 logger = logging.getLogger(__name__)
 
@@ -46,24 +51,30 @@ RUN_CONFIG = Dataset("run/config", JSON, "run", schemas.STRATEGY_CONFIG)
 SPECS = Dataset("run/specs", JSON, "ingest", schemas.SPECS)
 RAW_BARS = Dataset("raw/bars", CSV, "ingest", schemas.INGESTED_BARS)
 RAW_NEWS = Dataset("raw/news", CSV, "ingest", schemas.RAW_NEWS)
-CLEAN_BARS = Dataset("clean/bars", CSV, "clean", schemas.BARS)
-CLEAN_NEWS = Dataset("clean/news", CSV, "clean", schemas.CLEAN_NEWS)
+CLEAN_BARS = Dataset("clean/bars", PARQUET, "clean")
+CLEAN_BARS_CSV = Dataset("clean/bars_csv", CSV, "clean", schemas.BARS)
+CLEAN_NEWS = Dataset("clean/news", PARQUET, "clean")
+CLEAN_NEWS_CSV = Dataset("clean/news_csv", CSV, "clean", schemas.CLEAN_NEWS)
 PANEL = Dataset("features/panel", PARQUET, "panel")
 PANEL_CSV = Dataset("features/panel_csv", CSV, "panel", schemas.PANEL)
-SCORED_NEWS = Dataset("sentiment/scored", CSV, "features", schemas.SCORED_NEWS)
-DAILY_SENTIMENT = Dataset("sentiment/daily", CSV, "features", schemas.DAILY_SENTIMENT)
+SCORED_NEWS = Dataset("sentiment/scored", PARQUET, "features")
+SCORED_NEWS_CSV = Dataset("sentiment/scored_csv", CSV, "features", schemas.SCORED_NEWS)
+DAILY_SENTIMENT = Dataset("sentiment/daily", PARQUET, "features")
+DAILY_SENTIMENT_CSV = Dataset("sentiment/daily_csv", CSV, "features", schemas.DAILY_SENTIMENT)
 IMPORTED_SENTIMENT = Dataset("sentiment/imported", PARQUET, "import-sentiment")
 FEATURES = Dataset("features/store", PARQUET, "features")
 FEATURES_CSV = Dataset("features/store_csv", CSV, "features", schemas.FEATURES)
 SIGNALS = Dataset("features/signals", PARQUET, "signals")
 TARGETS = Dataset("portfolio/targets", PARQUET, "targets")
-LEDGER = Dataset("backtest/ledger", CSV, "backtest", schemas.LEDGER)
+LEDGER = Dataset("backtest/ledger", PARQUET, "backtest")
+LEDGER_CSV = Dataset("backtest/ledger_csv", CSV, "backtest", schemas.LEDGER)
 METRICS = Dataset("backtest/metrics", PARQUET, "backtest")
 METRICS_JSON = Dataset("backtest/metrics_json", ROUNDED_JSON, "backtest")
 ALPHA_REPORT = Dataset("reports/alphas", CSV, "export", schemas.ALPHA_REPORT)
 TEARSHEET = Dataset("reports/tearsheet", PARQUET, "backtest")
 SUMMARY = Dataset("reports/summary", PARQUET, "backtest")
 INGEST_STATUS = Dataset("reports/ingest_status", PARQUET, "ingest")
+SCOPE_STATUS = Dataset("reports/scope_status", PARQUET, "clean")
 FAILED_DOWNLOADS = Dataset("problems/failed_downloads", PARQUET, "ingest")
 UNREADABLE_PAGES = Dataset("problems/unreadable_pages", PARQUET, "ingest")
 QUARANTINED_BARS = Dataset("problems/quarantined_bars", PARQUET, "quarantine")
@@ -72,7 +83,11 @@ REJECTED_TICKERS = Dataset("problems/rejected_tickers", PARQUET, "backtest")
 
 @dataclass(frozen=True)
 class Workspace:
-    """An output folder on any file system that all executors can reach."""
+    """An output folder on any file system that all executors can reach.
+
+    Every dataset is marked with the id of the run that was the latest when it was written. One from
+    an earlier run counts as missing, whatever the times of its files say.
+    """
 
     spark: SparkSession
     root: str
@@ -86,23 +101,31 @@ class Workspace:
         """Where ``dataset`` is kept."""
         return f"{self.root}/{dataset.folder}"
 
-    def completed_at(self, dataset: Dataset) -> int | None:
-        """When ``dataset`` was last written in full; ``None`` if it never was."""
-        return completed_at(self.spark, self.path(dataset))
+    def begin_run(self, config: DataFrame) -> None:
+        """Store a new run's configuration under a new id, which outdates all other datasets."""
+        RUN_CONFIG.format.write(config, self.path(RUN_CONFIG))
+        touch(self.spark, f"{self.path(RUN_CONFIG)}/{formats.RUN_MARKER}{uuid.uuid4().hex}")
+
+    def has(self, dataset: Dataset) -> bool:
+        """Whether ``dataset`` was written in full since the latest run began."""
+        complete = is_complete(self.spark, self.path(dataset))
+        return complete and self._run_markers(dataset) == self._run_markers(RUN_CONFIG)
 
     def write(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
         """Replace ``dataset`` and return it as stored, so that later steps do not recompute it."""
         rows = rows.drop(SEGMENT)
         dataset.format.write(rows, self.path(dataset))
+        for marker in self._run_markers(RUN_CONFIG):
+            touch(self.spark, f"{self.path(dataset)}/{marker}")
         logger.info("Wrote %s", self.path(dataset))
         declared = {field.name: field for field in dataset.schema or []}
         stored = StructType([declared.get(field.name, field) for field in rows.schema])
         return dataset.format.read(self.spark, self.path(dataset), stored)
 
     def require(self, dataset: Dataset) -> str:
-        """The path of an earlier job's output. One that is half written counts as missing."""
+        """The path of an earlier job's output. One that is half written or outdated is missing."""
         path = self.path(dataset)
-        if self.completed_at(dataset) is None:
+        if not self.has(dataset):
             raise MissingInput(f"{path} is missing; run the '{dataset.made_by}' job first")
         return path
 
@@ -110,3 +133,7 @@ class Workspace:
         """Read the output of an earlier job."""
         read = formats.csv_scan if dataset.format is CSV else dataset.format.read
         return read(self.spark, self.require(dataset), dataset.schema)
+
+    def _run_markers(self, dataset: Dataset) -> list[str]:
+        names = list_names(self.spark, self.path(dataset))
+        return [name for name in names if name.startswith(formats.RUN_MARKER)]

@@ -8,7 +8,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tickloom import schemas
 from tickloom.analytics.trading import latest_rows
 from tickloom.config import DEFAULTS, StrategyConfig
-from tickloom.functions.market import VOLUME_LOOKBACK
 from tickloom.operators.features import feature_store, returns_panel
 from tickloom.operators.portfolio import portfolio_targets
 from tickloom.operators.sentiment import Classifier
@@ -21,7 +20,7 @@ from tickloom.runtime import cached
 from tickloom.schemas import DAY_KEY
 from tickloom.sources.loads import LOAD_NO, AppendTable, UpsertTable
 from tickloom.streaming.core import RAW_BARS, RAW_NEWS, TARGET_FEED, start_loads
-from tickloom.streaming.feeds import new_article_scores, new_clean_bars
+from tickloom.streaming.feeds import batch_scores, new_articles, new_clean_bars
 
 
 class LiveTargetStream:
@@ -54,8 +53,8 @@ class LiveTargetStream:
     ) -> StreamingQuery:
         """Start, or continue from the checkpoint. The kill switch is checked before every batch."""
         stop_if(self.kill_switch, "live targets")
-        scores = new_article_scores(raw_news, self.classifier)
-        arrivals = new_clean_bars(raw_bars).unionByName(scores, allowMissingColumns=True)
+        articles = new_articles(raw_news, self.classifier)
+        arrivals = new_clean_bars(raw_bars).unionByName(articles, allowMissingColumns=True)
         return start_loads(arrivals, self.folder, self._apply, every)
 
     def read(self) -> DataFrame:
@@ -67,13 +66,13 @@ class LiveTargetStream:
         is_bar = F.col("close").isNotNull()
         touched, new_bars = arrivals.select("ticker").distinct(), arrivals.where(is_bar)
         self.recent_bars.commit(load_no, lambda: self._recent(load_no, touched, new_bars))
-        self.daily.update(load_no, arrivals.where(~is_bar))
+        self.daily.update(load_no, batch_scores(arrivals.where(~is_bar), self.classifier))
         self.targets.commit(load_no, lambda: self._latest_targets(load_no))
 
     def _recent(self, load_no: int, touched: DataFrame, new_bars: DataFrame) -> DataFrame:
         config = self.config
         signal_rows = max(config.mom_lookback, config.rev_lookback) + config.z_window
-        bars_needed = 1 + max(signal_rows, config.vol_lookback, VOLUME_LOOKBACK)
+        bars_needed = 1 + max(signal_rows, config.vol_lookback, config.volume_lookback)
         stored = self.recent_bars.read(before=load_no, near=touched).drop(LOAD_NO)
         old_bars = stored.join(touched, "ticker", "left_semi")
         bars = old_bars.unionByName(new_bars.select(*schemas.BARS.names))

@@ -7,9 +7,10 @@ from pyspark.sql.types import StructType
 
 from tickloom import schemas
 from tickloom.operators.cleaning import normalise_news, valid_bars
-from tickloom.operators.sentiment import Classifier, score_news
+from tickloom.operators.sentiment import Classifier, is_cheap, score_news
 from tickloom.plans.controls import log_problems
 from tickloom.plans.incremental import DailySentimentTable
+from tickloom.runtime import checkpointed
 from tickloom.schemas import DAY_KEY
 from tickloom.sources.loads import LOAD_NO, AppendTable
 from tickloom.sources.responses import parse_bodies, result_elements, unreadable_pages
@@ -24,11 +25,30 @@ def new_clean_bars(raw_bars: DataFrame) -> DataFrame:
     return valid_bars(first_arrivals(raw_bars.select("ingest_seq", *schemas.BARS.names), DAY_KEY))
 
 
-def new_article_scores(raw_news: DataFrame, classifier: Classifier | None) -> DataFrame:
-    """The stream of the scores of dated first copies. No text enters the shuffle or the state."""
-    scored = score_news(normalise_news(raw_news), classifier)
-    scores = scored.select(*_ARTICLE_KEY, "ingest_seq", "date", "sentiment_score")
-    return first_arrivals(scores, _ARTICLE_KEY).where(F.col("date").isNotNull())
+def new_articles(raw_news: DataFrame, classifier: Classifier | None) -> DataFrame:
+    """The stream from whose batches ``batch_scores`` takes the scores of dated first copies.
+
+    No text enters the state. A cheap classifier has replaced it by then; for any other, the
+    articles bypass the state and meet the numbers of the first copies in the batch.
+    """
+    news = normalise_news(raw_news)
+    if is_cheap(classifier):
+        scored = score_news(news, classifier)
+        scores = scored.select(*_ARTICLE_KEY, "ingest_seq", "date", "sentiment_score")
+        return first_arrivals(scores, _ARTICLE_KEY).where(F.col("date").isNotNull())
+    firsts = first_arrivals(news.select(*_ARTICLE_KEY, "ingest_seq"), _ARTICLE_KEY)
+    numbers = firsts.withColumnRenamed("ingest_seq", "first_seq")
+    return news.unionByName(numbers, allowMissingColumns=True)
+
+
+def batch_scores(batch: DataFrame, classifier: Classifier | None) -> DataFrame:
+    """The ticker, date and ``sentiment_score`` of each new article in a batch of ``new_articles``."""
+    if is_cheap(classifier):
+        return batch
+    firsts = batch.select(F.col("first_seq").alias("ingest_seq"))
+    articles = batch.where(F.col("date").isNotNull()).join(firsts, "ingest_seq", "left_semi")
+    scored = score_news(articles.dropDuplicates(["ingest_seq"]), classifier)
+    return checkpointed(scored.select(*DAY_KEY, "sentiment_score"))
 
 
 class CleanBarStream:
@@ -64,13 +84,15 @@ class DailySentimentStream:
 
     def start(self, raw_news: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or continue from the checkpoint."""
-        scores = new_article_scores(raw_news, self.classifier)
-        return start_loads(scores, self.folder, self.daily.update, every)
+        return start_loads(new_articles(raw_news, self.classifier), self.folder, self._apply, every)
 
     def read(self) -> DataFrame:
         """The daily sentiment so far."""
         return self.daily.read()
 
+    def _apply(self, load_no: int, batch: DataFrame) -> None:
+        self.daily.update(load_no, batch_scores(batch, self.classifier))
+
 
 class NewsPageStream:
     """Appends the clean articles of JSON news pages to a table, and reports unreadable pages."""
