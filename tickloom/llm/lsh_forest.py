@@ -22,9 +22,9 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 
 from tickloom.errors import InvalidConfig
 from tickloom.llm.batches import bounds_of, lists, ranges, raw_bytes, runs, whole_groups
-from tickloom.llm.tables import broadcast_if_small, let, stored
+from tickloom.llm.tables import let, stored
 from tickloom.llm.words import distinct, mix
-from tickloom.runtime import spread
+from tickloom.runtime import broadcast_if_small, spread
 
 # A set's load is its number of shingles, but at least this, so that one limit bounds both the
 # sets and the shingles of a group.

@@ -26,9 +26,9 @@ from tickloom.llm.batches import (
 )
 from tickloom.llm.graphs import connected_components
 from tickloom.llm.lsh_forest import MIN_LOAD, Forest, parts_for, plan_visits
-from tickloom.llm.tables import broadcast_if_small, spare_name, stored
+from tickloom.llm.tables import spare_name, stored
 from tickloom.llm.words import distinct, hashed_words, shingles
-from tickloom.runtime import spread
+from tickloom.runtime import broadcast_if_small, spread
 
 _ID_TYPE = "struct<unnamed: boolean, doc_id: long, text_hash: long>"
 # A home receives its visitors in shifts of this many times its own capacity.

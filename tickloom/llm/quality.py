@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tickloom.errors import InvalidConfig
 from tickloom.llm.binomial import upper_bound
-from tickloom.llm.tables import broadcast_if_small, let, stored, with_fields
+from tickloom.llm.tables import let, stored, with_fields
+from tickloom.runtime import broadcast_if_small
 
 # The value of each measure at which a text starts to look like junk.
 NOMINAL_LIMITS = {

@@ -75,7 +75,9 @@ _SPARE_PROSE = "please find the latest report and all of its figures in our shar
 _PLAINLY_HARMLESS = re.compile(r"[0-9.+/-]+|[A-Za-z._-]{3,}[0-9]{1,4}(?:[._-][A-Za-z._-]+)?")
 
 
-def labelled_findings(docs: DataFrame, max_documents: int = 2000, planted: int = 10_000) -> DataFrame:
+def labelled_findings(
+    docs: DataFrame, max_documents: int = 2000, planted: int = 10_000, seed: int = 0
+) -> DataFrame:
     """Findings to train on, from a sample of at most ``max_documents`` documents.
 
     The sample's own candidates are secrets if a base pattern covers them, harmless if they plainly
@@ -93,9 +95,9 @@ def labelled_findings(docs: DataFrame, max_documents: int = 2000, planted: int =
     prose = [row.word for row in drawn.collect()] + _SPARE_PROSE.split()
     names = [word.lower() for word in prose if word.isascii() and word.isalpha() and len(word) > 2]
 
-    def plant(seeds: pa.Array) -> pa.Array:
-        made = [_planted(random.Random(seed), prose, names) for seed in seeds.to_pylist()]
-        return pa.array(made, _FINDING_TYPE)
+    def plant(numbers: pa.Array) -> pa.Array:
+        generators = (random.Random(f"{seed} {number}") for number in numbers.to_pylist())
+        return pa.array([_planted(rng, prose, names) for rng in generators], _FINDING_TYPE)
 
     own = map_texts(whole_text(), own_findings, f"array<struct<{_FINDING}>>")
     made_up = docs.sparkSession.range(planted).select(F.arrow_udf(plant, _FINDING)("id").alias("f"))

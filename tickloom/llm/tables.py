@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from tickloom.runtime import scratch_folder
 
-MAX_BROADCAST_ROWS = 500_000
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a data folder."""
@@ -26,11 +24,6 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
-    """Mark a table of short rows for broadcast if it has few of them; else a join shuffles it."""
-    return F.broadcast(narrow_rows) if narrow_rows.count() <= MAX_BROADCAST_ROWS else narrow_rows
-
-
 def spare_name(rows: DataFrame) -> str:
     """A column name that ``rows`` does not use."""
     return "_" * (1 + max(map(len, rows.columns), default=0))

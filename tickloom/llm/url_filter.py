@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.graphs import personalised_pagerank
-from tickloom.llm.tables import broadcast_if_small, spare_name, stored
+from tickloom.llm.tables import spare_name, stored
+from tickloom.runtime import broadcast_if_small
 
 ALLOW, BLOCK = "allow", "block"
 
