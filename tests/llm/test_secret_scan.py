@@ -26,34 +26,39 @@ KEY = "Zq8Xw3Lm0Pv7Rt2Ys5Kd9Hb4Nc6Jf1Ga"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    texts = [None, "", *(f"{prose(60, seed)} {seed}.25.0.17 token={seed}{HEX}" for seed in range(40))]
+    texts = [None, "", *(f"{prose(60, n)} {n}.25.0.17 token={n}{HEX}" for n in range(40))]
     return train_secret_model(labelled_findings(documents(spark, texts)))
 
 
 def plain_spans(text):
-    assign = r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    name = "(?ia)(password|passwd|secret|token|api_?key)"
+    kinds = [
+        ("assign", name + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     return [
-        (kind, *hit.span(group))
+        (kind, *hit.span(), hit.start(group))
         for kind, pattern, group, least in kinds
         for hit in re.finditer(pattern, text)
         if len(hit[group]) >= least
     ]
 
 
-PIECES = ["Token", "API_KEY", "ſecret", "=", ":", " ", '"', "AKIA", "0123ABCD", HEX[:12], "x", "😀"]
+PIECES = ["Token", "API_KEY", "ſecret", "AKIA", "0123ABCD", HEX[:12], *'=: "x😀']
 
 
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.sampled_from(PIECES), max_size=14).map("".join))
 def test_base_spans_equal_the_plain_patterns(text):
-    assert [span[:3] for span in base_spans(text)] == plain_spans(text)
+    assert [span[:4] for span in base_spans(text)] == plain_spans(text)
 
 
 def test_candidates_are_whole_runs_with_a_digit_or_an_inner_capital():
     text = f"Plain Wording, short1 camelCased key=ab+cd/12.x== ends2024. é{HEX}"
     found = [(own.value, covered) for _, own, covered in candidates(text, base_spans(text))]
-    assert found == [("camelCased", False), ("ab+cd/12.x==", False), ("ends2024", False), (HEX, True)]
+    uncovered = [(value, False) for value in ("camelCased", "ab+cd/12.x==", "ends2024")]
+    assert found == [*uncovered, (HEX, True)]
 
 
 def test_held_out_findings_meet_the_recall_and_are_calibrated(spark, model):
@@ -83,7 +88,8 @@ def test_gradients_equal_finite_differences(model):
 
     for name, gradient in secret_model._gradients(weights, codes, labels).items():
         move = 1e-7 * rng.standard_normal(gradient.shape)
-        assert loss(name, move) - loss(name, -move) == pytest.approx(2 * np.vdot(gradient, move), 1e-4)
+        change = loss(name, move) - loss(name, -move)
+        assert change == pytest.approx(2 * np.vdot(gradient, move), 1e-4)
 
 
 def test_the_threshold_allows_only_the_misses_that_the_test_can_afford():
@@ -96,7 +102,7 @@ def test_odd_rows_are_scanned_whole_and_base_spans_always_stay(spark, model):
     long = prose(200_000, 1)
     rows = [(None, None), (None, ""), *[(1, f"😀 token={HEX}")] * 2, (2, f"{long} {KEY * 500}.")]
     docs = table(spark, DOCUMENTS, rows).withColumn("secrets", F.lit("clashes"))
-    base = [("assign", 8, 40), ("hex", 8, 40)]
+    base = [("assign", 2, 40), ("hex", 8, 40)]
     added = ("model", len(long) + 1, len(long) + 1 + 500 * len(KEY))
     for scanner, last in [(model, [added]), (replace(model, threshold=2.0), [])]:
         found = scan_secrets(docs, scanner).orderBy("doc_id").select("secrets").collect()

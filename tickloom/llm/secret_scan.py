@@ -27,27 +27,33 @@ _HEX_RUN = re.compile(r"[0-9a-f][0-9a-f]{23,}")
 # A candidate is a run of these characters with a digit in it, or a capital after a small letter.
 # The pattern starts at that sign, which prose seldom has, and so skips prose quickly.
 _RUN_CHARS = string.ascii_letters + string.digits + "+/_.-"
-_RUN_FROM_SIGN = re.compile(r"[0-9A-Z](?:(?<=[0-9])|(?<=[a-z][A-Z]))[A-Za-z0-9+/_.-]*(?:==?(?!\w))?")
+_RUN_FROM_SIGN = re.compile(
+    r"[0-9A-Z](?:(?<=[0-9])|(?<=[a-z][A-Z]))[A-Za-z0-9+/_.-]*(?:==?(?!\w))?"
+)
 _MIN_CANDIDATE_CHARS = 8
 
-_SPAN = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "probability": pa.float64()}
-)
+_SPANS = "array<struct<kind: string, start: long, end: long, value_at: long, probability: double>>"
+_PLACES = dict.fromkeys(["start", "end", "value_at"], pa.int64())
+_SPAN = pa.struct({"kind": pa.string(), **_PLACES, "probability": pa.float64()})
 
 
 class Span(NamedTuple):
-    """A secret's place in code points, without ``end``. Only the network gives a probability."""
+    """A finding's place in code points, without ``end``. Only the network gives a probability.
+
+    An assignment starts with its name, and the secret itself at ``value_at``.
+    """
 
     kind: str
     start: int
     end: int
+    value_at: int
     probability: float | None = None
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     """Add the ``secrets`` of the whole text, ordered by start and then by kind.
 
-    The kinds are ``assign`` (the value given to a name such as password), ``access`` (a cloud
+    The kinds are ``assign`` (a name such as password, with its value), ``access`` (a cloud
     access key), ``hex`` (24 or more hexadecimal digits) and ``model``. The network scores every
     candidate, and adds those that reach its threshold and that base spans do not already cover; it
     never removes a base span. A null or empty text has none. Nothing is shuffled.
@@ -56,12 +62,11 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     def scan(texts: pa.Array) -> pa.Array:
         return pa.array(_find_secrets(texts.to_pylist(), model), pa.list_(_SPAN))
 
-    returns = "array<struct<kind: string, start: long, end: long, probability: double>>"
-    return docs.withColumn("secrets", map_texts(whole_text(), scan, returns))
+    return docs.withColumn("secrets", map_texts(whole_text(), scan, _SPANS))
 
 
 def redact_secrets(docs: DataFrame, model: SecretModel, mask: str = "[SECRET]") -> DataFrame:
-    """Replace each span of ``scan_secrets`` by ``mask``, and overlapping ones by a single mask.
+    """Replace each secret that ``scan_secrets`` finds by ``mask``, and overlapping ones by one.
 
     Every row stays. Texts without a secret, null ones included, are unchanged.
     """
@@ -77,10 +82,11 @@ def redact_secrets(docs: DataFrame, model: SecretModel, mask: str = "[SECRET]")
 def base_spans(text: str) -> list[Span]:
     """The leftmost matches of each base pattern that do not overlap one of their own kind."""
     assigned = _ASSIGNMENT.finditer(text) if "=" in text or ":" in text else ()
+    long_enough = (hit for hit in assigned if len(hit[2]) >= _MIN_ASSIGNED_CHARS)
     return [
-        *(Span("assign", *hit.span(2)) for hit in assigned if len(hit[2]) >= _MIN_ASSIGNED_CHARS),
-        *(Span("access", *hit.span()) for hit in _ACCESS_KEY.finditer(text)),
-        *(Span("hex", *hit.span()) for hit in _HEX_RUN.finditer(text)),
+        *(Span("assign", *hit.span(), hit.start(2)) for hit in long_enough),
+        *(Span("access", *hit.span(), hit.start()) for hit in _ACCESS_KEY.finditer(text)),
+        *(Span("hex", *hit.span(), hit.start()) for hit in _HEX_RUN.finditer(text)),
     ]
 
 
@@ -95,7 +101,8 @@ def candidates(text: str, known: list[Span]) -> Iterator[tuple[int, Candidate, b
         value, done = text[start : sign.end()].rstrip("."), sign.end()
         if len(value) >= _MIN_CANDIDATE_CHARS:
             end = start + len(value)
-            before, after = text[max(start - BEFORE_CHARS, 0) : start], text[end : end + AFTER_CHARS]
+            before = text[max(start - BEFORE_CHARS, 0) : start]
+            after = text[end : end + AFTER_CHARS]
             yield start, Candidate(before, value, after), bool(known and covered[start:end].all())
 
 
@@ -105,7 +112,7 @@ def _find_secrets(texts: list[str], model: SecretModel) -> list[list[Span]]:
     chances = model.probabilities([candidate for _, _, candidate, _ in seen])
     for (own, start, candidate, covered), chance in zip(seen, chances.tolist()):
         if chance >= model.threshold and not covered:
-            own.append(Span(MODEL_KIND, start, start + len(candidate.value), chance))
+            own.append(Span(MODEL_KIND, start, start + len(candidate.value), start, chance))
     # Spans were gathered kind by kind, and the sort is stable.
     return [sorted(own, key=lambda span: span.start) for own in spans]
 
@@ -113,8 +120,8 @@ def _find_secrets(texts: list[str], model: SecretModel) -> list[list[Span]]:
 def _masked(text: str, spans: list[Span], mask: str) -> str | None:
     """The redacted text, or None if there is nothing to redact and so nothing to send back."""
     parts, done = [], 0
-    for span in spans:
-        if span.start >= done:
-            parts += [text[done : span.start], mask]
+    for span in sorted(spans, key=lambda span: span.value_at):
+        if span.value_at >= done:
+            parts += [text[done : span.value_at], mask]
         done = max(done, span.end)
     return "".join([*parts, text[done:]]) if spans else None
