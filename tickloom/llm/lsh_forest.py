@@ -1,9 +1,10 @@
 """Candidate search among shingle sets with a MinHash LSH forest (Bawa et al., 2005).
 
-A set's signature is cut into one label per tree, and each tree is the prefix trie of its labels.
-Two sets are candidates if they lie under one node of some trie. The matched prefix is shortened
-until a pair at the threshold is found with the target recall. Where a trie is sparse it is
-shortened further, as long as the node stays small, which costs little and misses even less.
+A set's signature is cut into one label per tree, and each tree is the prefix trie of its labels. A
+node is named by its path, so the tries are a table of nodes, sorted by path, that labels are merged
+with. Two sets are candidates if they lie under one node. Each set shortens its matched prefix until
+a pair at the threshold is found with the target recall. Where a trie is sparse it shortens it
+further, as long as the node stays small, which costs little and misses even less.
 
 Candidate pairs never become rows. Every set gets a *home*, a group of bounded size that it shares
 with its likely partners, and the search only says which homes a set has to visit.
@@ -115,7 +116,7 @@ def plan_visits(sets: DataFrame, forest: Forest) -> DataFrame:
 
 
 def parts_for(capacity: int) -> Column:
-    """Into how many parts a group of sets must be cut for each to load like ``capacity`` small sets."""
+    """Aggregate: into how many parts, each as heavy as ``capacity`` small sets, a group falls."""
     return F.ceil(F.sum(F.greatest("size", F.lit(MIN_LOAD))) / (capacity * MIN_LOAD))
 
 
@@ -126,12 +127,14 @@ def _matched_nodes(sets: DataFrame, forest: Forest) -> DataFrame:
     label_bytes = _SYMBOL_BYTES * forest.depth
 
     def node(prefix: Column) -> Column:
-        return F.xxhash64("tree", F.substring("label", 1, _SYMBOL_BYTES * prefix))
+        root = F.unhex(F.lpad(F.hex("tree"), 4, "0"))
+        return F.concat(root, F.substring("label", 1, _SYMBOL_BYTES * prefix))
 
     labels = (
         sets.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1))))
         .withColumn("label", F.substring("signature", F.col("tree") * label_bytes + 1, label_bytes))
-        .select("id", "tree", "label", node(F.lit(shortest)).alias("top"))
+        .select("id", "tree", "label")
+        .withColumn("top", F.xxhash64("tree", F.substring("label", 1, _SYMBOL_BYTES * shortest)))
     )
     # Most sets are alone even under the shortest prefix, and their branches are never built.
     branching = labels.groupBy("top").count().where(F.col("count") > 1).select("top")
@@ -144,7 +147,7 @@ def _matched_nodes(sets: DataFrame, forest: Forest) -> DataFrame:
         F.count("*").alias("members"), F.min(F.xxhash64("id")).alias("anchor")
     )
     may_stop = (F.col("prefix") == longest) | (F.col("members") <= forest.small_node)
-    stops = paths.join(tries.where(F.col("members") > 1), "node").where(may_stop)
+    stops = paths.join(tries.where(F.col("members") > 1).hint("merge"), "node").where(may_stop)
 
     def shortest_per_tree(ordered: Column) -> Column:
         return F.filter(
