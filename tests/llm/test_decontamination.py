@@ -21,7 +21,8 @@ def planted(passage: str, seed: int) -> str:
 
 def test_fingerprints_equal_a_vote_in_each_window():
     rng = np.random.default_rng(1)
-    hashes, weights = rng.integers(1 << 64, size=9000, dtype=np.uint64), rng.integers(1, MAX_WEIGHT + 1, 9000)
+    hashes = rng.integers(1 << 64, size=9000, dtype=np.uint64)
+    weights = rng.integers(1, MAX_WEIGHT + 1, len(hashes))
     votes = (2.0 * np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64) - 1) * weights[:, None]
     for sizes in ([1, 13, 63], [64, 300]):
         windows = {size: np.arange(0, len(hashes) - size + 1, 7) for size in sizes}
@@ -43,7 +44,7 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
 def test_copies_are_found_in_one_pass_or_in_several(spark):
     restyled = {size: item.upper().replace(" ", ",\n“") for size, item in ITEMS.items()}
     copies = [(size, planted(restyled[size], seed), "copy") for size in ITEMS for seed in range(4)]
-    changed = [(size, planted(edited(ITEMS[size], 1, size), size), "edit") for size in range(20, 70)]
+    changed = [(n, planted(edited(ITEMS[n], 1, n), n), "edit") for n in range(20, 70)]
     reordered = [(size, " ".join(sorted(ITEMS[size].split())), "clean") for size in range(20, 70)]
     clean = [(seed, prose(300, 1000 + seed, "bb"), "clean") for seed in range(50)]
     docs = table(spark, DOCUMENTS, copies + changed + reordered + clean)
@@ -59,7 +60,8 @@ def test_copies_are_found_in_one_pass_or_in_several(spark):
 
 def test_a_shared_template_weighs_less_than_an_item_s_own_words(spark):
     template, own = prose(40, 1), prose(20, 2, "cc")
-    items = [(0, f"{template} {own}"), *((n, f"{template} {prose(20, 9 + n)}") for n in range(1, 10))]
+    endings = [own, *(prose(20, seed) for seed in range(10, 19))]
+    items = [(n, f"{template} {ending}") for n, ending in enumerate(endings)]
     docs = documents(spark, [f"one two {template} {own}x", f"{template} {prose(20, 3, 'bb')}"])
     found = by_id(find_leaks(docs, table(spark, BENCHMARK, items)))
     shared = 38 * math.log(2) / math.log(11)
@@ -70,8 +72,9 @@ def test_a_shared_template_weighs_less_than_an_item_s_own_words(spark):
 
 def test_odd_rows_and_items_have_defined_results(spark):
     item = ITEMS[30]
-    benchmark = table(spark, BENCHMARK, [(1, item), (1, item), (None, item), (2, None), (3, "ba da")])
-    rows = [(None, item), (None, item), (1, None), (2, ""), (3, "ba da"), (4, f"{prose(250_000, 1)} {item}")]
+    items = [(1, item), (1, item), (None, item), (2, None), (3, "ba da")]
+    benchmark, late = table(spark, BENCHMARK, items), f"{prose(250_000, 1)} {item}"
+    rows = [(None, item), (None, item), (1, None), (2, ""), (3, "ba da"), (4, late)]
     docs = table(spark, DOCUMENTS, rows).withColumn("leaks", F.lit("mine"))
     assert values(find_leaks(docs, benchmark), F.size("leaks"), "doc_id") == [2, 2, 0, 0, 0, 2]
     kept = drop_contaminated(docs, benchmark)

@@ -17,7 +17,7 @@ from tickloom.llm.near_duplicates import drop_near_duplicates, jaccard_classes
 def all_pairs(texts):
     """Each text's id, class and number of links."""
     split = [(text or "").lower().split() for text in texts]
-    sets = [{tuple(own[at : at + 5]) for at in range(max(len(own) - 4, bool(own)))} for own in split]
+    sets = [{tuple(w[at : at + 5]) for at in range(max(len(w) - 4, bool(w)))} for w in split]
     classes, links = list(range(len(texts))), Counter()
     for a, b in itertools.combinations(range(len(texts)), 2):
         if sets[a] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
@@ -30,7 +30,9 @@ def all_pairs(texts):
 def varied_texts():
     hot, passage, long = prose(150, 1), prose(60, 2), prose(30_000, 3)
     numbered = [f"w{n}" for n in range(105)]
-    chain = itertools.accumulate(range(12), lambda text, n: edited(text, 2, n), initial=prose(120, 4))
+    chain = [prose(120, 4)]
+    for seed in range(12):
+        chain.append(edited(chain[-1], 2, seed))
     return [
         *(edited(hot, 1 + seed % 3, seed) for seed in range(120)),
         *[hot] * 20,
@@ -49,7 +51,7 @@ def varied_texts():
 
 @pytest.mark.parametrize("tight", [False, True])
 def test_links_and_classes_equal_those_of_all_pairs(spark, monkeypatch, tight):
-    """When tight, the large group needs several tiles, homes and shifts, and nothing is broadcast."""
+    """When tight, the large group needs many tiles, homes and shifts, and no hint is given."""
     forest = Forest(small_node=3, block_sets=8) if tight else Forest()
     if tight:
         monkeypatch.setattr("tickloom.runtime.MAX_BROADCAST_ROWS", -1)
@@ -70,7 +72,8 @@ def test_one_row_of_each_class_stays_whatever_its_id(spark):
 
 def test_the_prefix_is_shortened_until_the_recall_is_reached():
     targets = (0.9, 0.999, 0.99999)
-    assert [Forest(target_recall=recall, depth=12).needed_prefix for recall in targets] == [11, 7, 5]
+    forests = [Forest(target_recall=recall, depth=12) for recall in targets]
+    assert [forest.needed_prefix for forest in forests] == [11, 7, 5]
     with pytest.raises(InvalidConfig, match="cannot reach"):
         Forest(trees=2)
 
@@ -79,7 +82,8 @@ def test_signatures_agree_as_often_as_sets_overlap():
     forest, rng = Forest(), np.random.default_rng(1)
     agreements = []
     for shingles in rng.integers(1 << 63, size=(300, 100), dtype=np.uint64):
-        a, b = (np.frombuffer(forest.signature(own), "<u2") for own in (shingles[:90], shingles[10:]))
+        sets = shingles[:90], shingles[10:]
+        a, b = (np.frombuffer(forest.signature(own), "<u2") for own in sets)
         agreements.append((a == b).reshape(forest.trees, forest.depth))
     assert np.mean(agreements) == pytest.approx(0.8, abs=0.01)
     assert np.all(agreements, axis=2).mean() == pytest.approx(0.8**forest.depth, abs=0.02)

@@ -40,7 +40,8 @@ def test_counts_equal_a_plain_loop_and_use_no_python(spark):
     half = " ".join(f"w{n}" for n in range(30))
     texts += [None, "a a a", "a a a a", prose(49, 1), prose(50, 1), prose(150_000, 2)]
     texts += [f"{half} {'x ' * 30}", f"{half} {'x ' * 31}"]
-    measured = measure_quality(documents(spark, texts).repartition(2).withColumn("n_words", F.lit("")))
+    docs = documents(spark, texts).repartition(2).withColumn("n_words", F.lit("clashes"))
+    measured = measure_quality(docs)
     for row in measured.collect():
         assert [row[name] for name in COUNTS] == plain_counts(row.text or "")
     assert not re.search("Python|Pandas", measured._jdf.queryExecution().executedPlan().toString())
@@ -62,13 +63,16 @@ def test_the_bound_is_where_the_exact_tail_equals_the_error(spark):
 def test_each_stratum_gets_a_cutoff_that_limits_its_false_rejections(spark):
     """Good and bad overlap, so the fewest errors alone would reject far too many good ones."""
     rng, rows, labels = random.Random(2), [], []
-    for stratum, scale, n_labelled in [("x", 1, 2000), (None, 3, 2000), ("y", 1, 140), ("z", 1, 140)]:
+    strata = [("x", 1, 2000), (None, 3, 2000), ("y", 1, 140), ("z", 1, 140)]
+    for stratum, scale, n_labelled in strata:
         for place in range(4000):
             good = place % 2
             labels += [(len(rows), good)] * (place < n_labelled)
-            rows.append((len(rows), stratum, scale * rng.lognormvariate(0.5 - good / 2, 0.3), False))
+            severity = scale * rng.lognormvariate(0.5 - good / 2, 0.3)
+            rows.append((len(rows), stratum, severity, False))
     measured = table(spark, MEASURED, rows)
-    cutoffs = calibrate_cutoffs(measured, table(spark, LABELS, labels + labels + [(0, None)])).cache()
+    repeated = table(spark, LABELS, labels + labels + [(0, None)])
+    cutoffs = calibrate_cutoffs(measured, repeated).cache()
     found = by_id(cutoffs, "stratum")
     assert {name for name, row in found.items() if row.pooled} == {"y", "z"}
     assert found["x"].n_good == 1000 and found["y"].n_good == 140
@@ -82,7 +86,8 @@ def test_each_stratum_gets_a_cutoff_that_limits_its_false_rejections(spark):
 
 
 def test_a_document_at_its_cutoff_is_kept(spark):
-    measured = table(spark, MEASURED, [(0, "x", 2.0, False), (1, "x", 2.01, False), (2, "new", 9.0, False)])
+    rows = [(0, "x", 2.0, False), (1, "x", 2.01, False), (2, "new", 9.0, False)]
+    measured = table(spark, MEASURED, rows)
     cutoffs = table(spark, "stratum string, cutoff double, risk_bound double", [("x", 2.0, 0.01)])
     assert values(apply_cutoffs(measured, cutoffs), "kept", "doc_id") == [True, False, True]
 

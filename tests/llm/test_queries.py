@@ -137,10 +137,12 @@ def test_digests_are_those_of_the_ids_and_of_the_text(with_documents, tokenizer)
 
 
 def test_main_texts_are_the_articles(results, sample_dir):
-    found = {r["page_id"]: r["text"] for r in results[queries.main_texts, "sample"].result().to_pylist()}
+    rows = results[queries.main_texts, "sample"].result().to_pylist()
+    found = {row["page_id"]: row["text"] for row in rows}
     for page in rows_of(sample_dir, "pages"):
         article = re.search("(?s)<article>(.*)</article>", page["html"])[1]
-        assert found[page["page_id"]] == " ".join(html.unescape(re.sub("<.*?>", " ", article)).split())
+        words = html.unescape(re.sub("<.*?>", " ", article)).split()
+        assert found[page["page_id"]] == " ".join(words)
 
 
 def test_every_stage_of_the_pipeline_takes_effect(results, tokenizer):

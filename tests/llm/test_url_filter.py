@@ -49,7 +49,8 @@ def test_distrust_flows_against_links_and_trust_along_them(spark):
         (5, "http://press.test/", linking("poker.test")),
         (6, "http://poker.test/", ""),
     ]
-    judged = judge_urls(table(spark, PAGES, rows), rule_table(spark, URL_RULES), Propagation(steps=2))
+    rules = rule_table(spark, URL_RULES)
+    judged = judge_urls(table(spark, PAGES, rows), rules, Propagation(steps=2))
     found = by_id(judged, "page_id")
     assert {page for page, row in found.items() if row.verdict == "block"} == {0, 1, 2, 6}
     assert [found[page].distrust for page in range(4)] == pytest.approx([1, 0.85, 0.85**2, 0])
@@ -57,8 +58,9 @@ def test_distrust_flows_against_links_and_trust_along_them(spark):
 
 
 def test_edges_are_links_to_other_hosts_and_ties_to_parent_domains(spark):
-    html = "<a href=//b.test>1</a> <a href='/own'>2</a> <a data-href='//c.test'>" + linking("m.a.test")
-    edges = host_edges(table(spark, PAGES, [(0, "http://m.a.test/", html), (1, "http://10.0.0.1/")]))
+    html = "<a href=//b.test>1</a> <a href='/own'>2</a> <a data-href='//c.test'>"
+    rows = [(0, "http://m.a.test/", html + linking("m.a.test")), (1, "http://10.0.0.1/")]
+    edges = host_edges(table(spark, PAGES, rows))
     assert tuples(edges) == [("a.test", "m.a.test"), ("m.a.test", "a.test"), ("m.a.test", "b.test")]
 
 
@@ -66,7 +68,8 @@ def test_ranks_equal_the_powers_of_the_link_matrix(spark):
     links = np.random.default_rng(1).random((30, 30)) < 0.08
     edges = [("g", *map(int, pair)) for pair in np.argwhere(links)]
     seeds = table(spark, "graph string, node long", [("g", 0), ("g", 1)])
-    ranks = personalised_pagerank(table(spark, "graph string, src long, dst long", edges), seeds, 0.8, 5)
+    graph = table(spark, "graph string, src long, dst long", edges)
+    ranks = personalised_pagerank(graph, seeds, damping=0.8, steps=5)
     step = 0.8 * (links / np.maximum(links.sum(axis=1, keepdims=True), 1)).T
     expected = sum(np.linalg.matrix_power(step, k)[:, :2].sum(axis=1) for k in range(6))
     found = {row.node: row["rank"] for row in ranks.collect()}

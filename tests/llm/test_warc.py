@@ -62,9 +62,10 @@ def test_no_pages_give_no_records_and_an_old_folder_is_refused(spark, tmp_path):
 
 # These records are damaged on purpose.
 INTACT = gzip.decompress(record(b"some payload"))
+WRONG_DIGEST = {"WARC-Payload-Digest": "sha1:" + "0" * 40}
 DAMAGED = {
     "warc-block-digest does not match": gzip.compress(INTACT.replace(b"some", b"same")),
-    "warc-payload-digest does not match": record(b"x", **{"WARC-Payload-Digest": "sha1:" + "0" * 40}),
+    "warc-payload-digest does not match": record(b"x", **WRONG_DIGEST),
     "does not end at its content length": gzip.compress(INTACT.replace(b": 12\r", b": 11\r")),
     "has no content length": gzip.compress(INTACT.replace(b"Content-Length", b"Length")),
     "no WARC record": gzip.compress(b"plain text"),

@@ -49,7 +49,9 @@ class LeakSearch:
     words_per_pass: int = 50_000
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+) -> DataFrame:
     """Add ``contaminated`` and the ``leaks`` in the whole text, most similar first.
 
     A leak is an item's best ``similarity``, its ``item_id`` and the ``first_word`` of the earliest
@@ -113,7 +115,8 @@ class _Matcher:
             first = max(start, bounds[row])
             stop = min(start + len(self._item_words[item]), bounds[row + 1])
             similarity = self._similarity(item, all_shingles[first : stop - width + 1])
-            if similarity >= self.search.min_similarity and similarity > best[row].get(item, [0])[0]:
+            is_better = item not in best[row] or similarity > best[row][item][0]
+            if is_better and similarity >= self.search.min_similarity:
                 item_id = self.items["item_id"][item].as_py()
                 best[row][item] = (similarity, item_id, first - bounds[row])
         return pa.array([list(leaks.values()) for leaks in best], pa.list_(_LEAK))

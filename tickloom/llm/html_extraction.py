@@ -46,7 +46,8 @@ class ContentWeights:
     @classmethod
     def from_counts(cls, counts: dict[tuple[str, str], tuple[int, int]]) -> "ContentWeights":
         """From how often each zone and kind was content, and how often it was seen."""
-        tags = [slash + name for name in (*BLOCK_TAGS, *INLINE_TAGS, "other") for slash in ("", "/")]
+        names = [*BLOCK_TAGS, *INLINE_TAGS, "other"]
+        tags = [*names, *(f"/{name}" for name in names)]
         scores = {}
         for zone, cost in _TAG_COST.items():
             for kind in (WORDS, LINK_WORDS, *tags):

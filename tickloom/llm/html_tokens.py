@@ -1,4 +1,4 @@
-"""A page as a sequence of tags and runs of words, each with the zone of the page that it lies in."""
+"""A page as a sequence of tags and runs of words, each with the zone that it lies in."""
 
 import re
 from collections import Counter
@@ -14,8 +14,8 @@ WORDS, LINK_WORDS = "#words", "#link words"
 # HTML elements by how they lay out text, and those that have no end tag or may omit it.
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset "
-    "figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html li main menu nav ol "
-    "p pre section summary table tbody td tfoot th thead tr ul".split()
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html li main menu nav "
+    "ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 INLINE_TAGS = frozenset(
     "a abbr b cite code del em font i img ins kbd mark q s small span strong sub sup time u".split()

@@ -37,12 +37,14 @@ _BLOCKS_PER_SHIFT = 8
 _MAX_POSTINGS = 8
 
 
-def jaccard_classes(docs: DataFrame, shingle_words: int = 5, forest: Forest = Forest()) -> DataFrame:
+def jaccard_classes(
+    docs: DataFrame, shingle_words: int = 5, forest: Forest = Forest()
+) -> DataFrame:
     """Each row's ``doc_id``, ``class_id`` and ``n_links``, and no other column.
 
     Two rows are linked if the similarity of their whole texts reaches the forest's threshold. Words
-    lie between ASCII blanks and are lower-cased, and shingles are compared as 64-bit hashes. A class
-    is all that links connect, named by its smallest non-null ``doc_id``.
+    lie between ASCII blanks and are lower-cased, and shingles are compared as 64-bit hashes. A
+    class is all that links connect, named by its smallest non-null ``doc_id``.
 
     A text shorter than a shingle is one shingle. A null, empty or blank text is linked to nothing.
     A repeated row is a copy like any other.

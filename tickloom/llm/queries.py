@@ -124,6 +124,6 @@ def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = docs.select("doc_id", "text", in_fold(7, 2).alias("held_out"))
     model = train_language_model(docs.where(~F.col("held_out")), Tokenizer.load())
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    return score_texts(docs, model).select(
-        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "n_subwords"
-    )
+    counts = ["n_tokens", "n_known", train_tokens]
+    scored = score_texts(docs, model)
+    return scored.select("doc_id", "held_out", *counts, "base_score", "score", "n_subwords")

@@ -1,6 +1,6 @@
-"""Labelled findings for a corpus that nobody has reviewed yet.
+"""Labelled findings for a corpus in which nobody has labelled any.
 
-Reviewed findings are the best training data, and can be added to these or used in their place.
+Findings labelled by hand are the best training data, and can join these or take their place.
 Every credential made here is random and opens nothing.
 """
 
@@ -47,8 +47,9 @@ _KEY_FORMATS = (
 # The shapes of numbers, addresses, dates, versions, paths and names, which are never secrets.
 # Of a mail address, the part after the @ is the candidate.
 _HARMLESS_FORMATS = (
-    "{d8-19}", "{d3}-{d4}", "+{d1-2}-{d3}-{d3}-{d4}", "{d1-3}.{d1-3}.{d1-3}.{d1-3}", "{d4-9}.{d2-6}",
-    "20{d2}-{d2}-{d2}", "20{d2}-{d2}-{d2}T{d2}", "v{d1}.{d2}.{d1-2}-rc{d1}", "978-{d1}-{d4}-{d4}-{d1}",
+    "{d8-19}", "{d3}-{d4}", "+{d1-2}-{d3}-{d3}-{d4}", "{d1-3}.{d1-3}.{d1-3}.{d1-3}",
+    "{d4-9}.{d2-6}", "20{d2}-{d2}-{d2}", "20{d2}-{d2}-{d2}T{d2}", "v{d1}.{d2}.{d1-2}-rc{d1}",
+    "978-{d1}-{d4}-{d4}-{d1}",
     "{c3-10}.{d1-4}", "{word}.{word}{d1-4}", "{word}@{word}{d1}.{word}.org",
     "{c3-8}.{d1-3}@{c2-6}{d1-2}.{c4-12}.{c2-3}", "{c3-8}.{d1-3}@mail{d1}.{c4-12}.com",
     "{word}_{word}_{d1-4}.pdf", "{word}-{d1}.{d1-2}.{d1}", "{d4}-{d4}-{d4}-{d4}",

@@ -152,14 +152,14 @@ def _page_record(page: dict, date: str, level: int) -> bytes:
     block = header_block("HTTP/1.1 200 OK", http)
     if not original:
         return gzip_record(headers, block + page["payload"], level)
-    reference = {
+    pointer = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(original, digest, date),
         "WARC-Refers-To-Target-URI": _target_uri(original),
         "WARC-Refers-To-Date": date,
         "WARC-Refers-To-Page-ID": original["page_id"],
     }
-    return gzip_record(headers | reference, block, level)
+    return gzip_record(headers | pointer, block, level)
 
 
 def _record_id(page: dict, digest: str, date: str) -> str:

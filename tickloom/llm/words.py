@@ -25,7 +25,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 def hashed_words(texts: pa.Array, keep_punctuation: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all lower-cased words, end to end, and the bounds of each text among them.
 
-    A word is whatever lies between ASCII blanks, or without punctuation a run of letters and digits.
+    A word is all that lies between ASCII blanks or, without punctuation, letters and digits.
     """
     texts = pc.binary_join_element_wise(pc.utf8_lower(texts).cast(pa.string()), "", " ")
     if not keep_punctuation:
