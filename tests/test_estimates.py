@@ -67,7 +67,7 @@ def test_similar_tickers_in_the_sample(spark, sample_dir):
 
 
 @pytest.mark.parametrize(("crowd", "tile_size"), [(20, 6), (300, 64)])
-def test_similar_tickers_with_a_crowd_of_copies_and_pairs_near_the_threshold(spark, crowd, tile_size):
+def test_similar_tickers_in_a_crowd_of_copies_and_near_the_threshold(spark, crowd, tile_size):
     rng = np.random.default_rng(5)
     copies = np.tile(rng.normal(size=90), (crowd, 1))
     cousins = rng.normal(size=90) + 0.5 * rng.normal(size=(39, 90))

@@ -99,11 +99,13 @@ def test_gate_weights_equal_coordinate_descent(spark, data_dir):
 def test_each_gate_is_backtested_like_a_run_configured_with_it(spark, sample_dir):
     weights = {row[0]: row[3:6] for row in tuples(fits.learned_gate_weights(spark, sample_dir))}
     learned = {regime: own for regime, own in weights.items() if None not in own}
-    found, strategy = fits.learned_gate_backtest(spark, sample_dir), default_strategy(spark, sample_dir)
+    found = fits.learned_gate_backtest(spark, sample_dir)
+    strategy = default_strategy(spark, sample_dir)
     assert learned
     for name, gate in {"default": {}, "learned": learned}.items():
         targets = replace(strategy, config=StrategyConfig().with_gate(gate)).targets()
-        expected = performance_metrics(position_ledger(targets.where(F.col("date") >= fits.TEST_FROM)))
+        later = targets.where(F.col("date") >= fits.TEST_FROM)
+        expected = performance_metrics(position_ledger(later))
         own = found.where(F.col("gate") == name).drop("gate", "return_change")
         assert_same_rows(own, expected.select(own.columns))
 
@@ -249,7 +251,8 @@ def test_calibrated_targets_give_their_volatility_in_the_real_ledger(spark, awkw
 
 def test_a_sweep_takes_more_than_a_thousand_configurations(spark):
     schema = "ticker string, date date, close double, ret_1d double, adv_dollars_20d double"
-    features = table(spark, f"{schema}, sent_mean double", [("T", day, 1, 0) for day in weekdays(3)])
+    rows = [("T", day, 1, 0) for day in weekdays(3)]
+    features = table(spark, f"{schema}, sent_mean double", rows)
     changes = [{"initial_capital": 1 + n, "mom_lookback": 1 + n % 300} for n in range(1_200)]
     swept = parameter_sweep(features, config_table(spark, changes))
     assert values(swept, "final_nav", "config_id") == list(range(1, 1_201))

@@ -80,7 +80,8 @@ def test_a_filter_on_the_ticker_reaches_both_scans(large, sample_dir):
 def test_a_sweep_has_the_same_plan_for_any_number_of_lookback_sets(large, sample_dir):
     features, shapes = default_strategy(large, sample_dir).features(), []
     for sets in (5, 200):
-        configs = config_table(large, ({"z_window": 2 + n, "vol_lookback": 2 + n} for n in range(sets)))
+        changes = [{"z_window": 2 + n, "vol_lookback": 2 + n} for n in range(sets)]
+        configs = config_table(large, changes)
         plan = explained(parameter_sweep(features, configs))
         shapes.append([len(nodes(plan, name)) for name in ("Window", "Sort", "Project")])
     assert shapes[0] == shapes[1]

@@ -43,14 +43,16 @@ def test_an_empty_lexicon_finds_everything_neutral():
 def test_a_lexicon_too_large_to_ship_is_joined_and_scores_alike(spark):
     unused = [(f"term{n}", 1) for n in range(MAX_SHIPPED_TERMS)]
     large = lexicon_of(table(spark, "term string, weight int", [*unused, *WEIGHTS.items()]))
-    news = headlines(spark, ["UP", "UP", "up-up sinks", "up é sinks", "sin\u212as", "other", "", None])
+    titles = ["UP", "UP", "up-up sinks", "up é sinks", "sin\u212as", "other", "", None]
+    news = headlines(spark, titles)
     assert isinstance(large, JoinedLexicon)
     assert tuples(score_news(news, large)) == tuples(score_news(news, LexiconClassifier(WEIGHTS)))
 
 
 def test_a_costly_classifier_never_sees_what_cleaning_drops(spark):
     time = "2024-01-01T00:00:00Z"
-    rows = [(1, "T", "a", time, "kept"), (2, "T", "a", time, "repeat"), (3, "T", "b", None, "undated")]
+    articles = [("a", time, "kept"), ("a", time, "repeat"), ("b", None, "undated")]
+    rows = [(seq, "T", *article) for seq, article in enumerate(articles)]
     raw_news = table(spark, schemas.RAW_NEWS, rows)
     scores = article_scores(raw_news, lambda texts: [{"kept. ": "positive"}[own] for own in texts])
     assert tuples(scores, "sentiment_score") == [(1.0,)]

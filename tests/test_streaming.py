@@ -43,12 +43,13 @@ def test_a_batch_that_was_stored_but_not_confirmed_counts_once(spark, tmp_path):
 
 def test_a_costly_classifier_sees_only_dated_first_copies(spark, tmp_path):
     time = f"{MONDAY}T12:00:00Z"
-    rows = [(1, "T", "a", time, "kept"), (2, "T", "a", time, "repeat"), (3, "T", "b", None, "undated")]
-    rows += [(4, "T", "a", time, "repeat"), (5, "T", "b", time, "repeat"), (6, "T", None, time, "kept")]
+    articles = [("a", time, "kept"), ("a", time, "repeat"), ("b", None, "undated")]
+    articles += [("a", time, "repeat"), ("b", time, "repeat"), (None, time, "kept")]
+    news = table(spark, schemas.RAW_NEWS, [(n, "T", *own) for n, own in enumerate(articles)])
     job = DailySentimentStream(
         spark, str(tmp_path), lambda texts: [{"kept. ": "positive"}[own] for own in texts]
     )
-    assert tuples(replay(job, table(spark, schemas.RAW_NEWS, rows), batches=2), "sent_sum") == [(2,)]
+    assert tuples(replay(job, news, batches=2), "sent_sum") == [(2,)]
 
 
 def test_alerts_do_not_depend_on_batches_or_on_how_a_batch_is_chunked(spark, awkward_dir, tmp_path):

@@ -30,7 +30,7 @@ def frame(spark):
     def build(**columns):
         size = max(len(own) for own in columns.values() if isinstance(own, list))
         columns = {"ticker": "T", "date": weekdays(size)} | columns
-        filled = {name: own if isinstance(own, list) else [own] * size for name, own in columns.items()}
+        filled = {name: x if isinstance(x, list) else [x] * size for name, x in columns.items()}
         return spark.createDataFrame(pa.table(filled)).coalesce(1)
 
     return build
@@ -103,7 +103,8 @@ def test_market_features(frame):
 
 
 def test_warm_up_ends_on_panel_rows_19_21_and_80(frame):
-    bars = frame(close=[10.0 + n * n % 7 for n in range(90)], volume=1.0, high=1.0, low=1.0, sent_mean=0.0)
+    closes = [10.0 + n * n % 7 for n in range(90)]
+    bars = frame(close=closes, volume=1.0, high=1.0, low=1.0, sent_mean=0.0)
     rows = alpha_signals(returns_panel(bars)).orderBy("date").collect()
     names = ["adv_dollars_20d", "vol_21d", "alpha_sentiment", "alpha_reversion", "alpha_combined"]
     assert [1 + sum(row[name] is None for row in rows) for name in names] == [19, 21, 60, 65, 80]
@@ -115,7 +116,8 @@ def test_a_rise_helps_trend_and_hurts_reversion_under_any_gate_limit_and_stress(
     stress = {"stress_slip_bps": 40, "stress_volatility": 0.04}
     config = StrategyConfig(**lookbacks, **stress, signal_limit=0.5, risk_on_weights=(0.9, 0.1, 0))
     last = portfolio_targets(alpha_signals(features, config), config).where(f"date = '{WED}'")
-    assert_rows(last.select(*schemas.SIGNALS, "alpha_combined", "exec_cost_bps"), (0.5, -0.5, 0, 0.4, 25))
+    found = last.select(*schemas.SIGNALS, "alpha_combined", "exec_cost_bps")
+    assert_rows(found, (0.5, -0.5, 0, 0.4, 25))
 
 
 def test_a_month_end_that_february_cut_back_stays_cut_back(frame):
@@ -130,7 +132,8 @@ def test_a_month_end_that_february_cut_back_stays_cut_back(frame):
 def test_account_reports(ledger, frame):
     tracking = math.sqrt(0.126875 / 3) * ROOT_252
     assert_rows(accounts.buy_and_hold_comparison(ledger), ("T", 0.2, 0.26, -0.06, tracking, 0.5))
-    assert_rows(accounts.period_returns(ledger, ["month"]), ("T", "month", MON, 5, 0.2, 0.75, 6, 120))
+    months = accounts.period_returns(ledger, ["month"])
+    assert_rows(months, ("T", "month", MON, 5, 0.2, 0.75, 6, 120))
     assert_rows(accounts.drawdown_episodes(ledger), ("T", 1, WED, WED, FRI, 2, -0.2))
     assert_rows(accounts.tail_risk(ledger, [5, 21]), ("T", 5, 1, 0.2, 0.2), ("T", 21, 2, 0, 0.1))
     split = frame(split_no=[1], train_start=MON, test_start=THU, test_end=FRI).drop("date")
@@ -220,7 +223,8 @@ def test_signal_rankings(frame):
 
 def test_news_counts_at_the_first_close_that_knew_it(frame):
     # New York closes at 21:00 UTC in January.
-    times = [datetime(2024, 1, day, 21, minute, tzinfo=UTC) for day, minute in [(5, 0), (5, 1), (6, 0)]]
+    clocks = [(5, 21, 0), (5, 21, 1), (6, 12, 0)]
+    times = [datetime(2024, 1, *clock, tzinfo=UTC) for clock in clocks]
     scored = frame(date=[FRI, FRI, SAT], published_utc=times, sentiment_score=[1.0, -1.0, 0.0])
     found = news_impact.next_session_sentiment(frame(date=[FRI, NEXT_MON]), scored)
     assert_rows(found, ("T", FRI, 1, 1, 1, 0), ("T", NEXT_MON, -0.5, -1, 2, 2))
@@ -228,7 +232,10 @@ def test_news_counts_at_the_first_close_that_knew_it(frame):
 
 def test_event_study(frame):
     features = frame(
-        ticker=["A", "A", "B"], date=[MON, TUE, TUE], ret_1d=[0.1, 0.3, 0.1], sent_sum=[2.0, 1.0, -1.0]
+        ticker=["A", "A", "B"],
+        date=[MON, TUE, TUE],
+        ret_1d=[0.1, 0.3, 0.1],
+        sent_sum=[2.0, 1.0, -1.0],
     )
     found = news_impact.news_event_study(features)
     assert_rows(found, ("positive", 0, 1, 0.1, 0), ("positive", 1, 1, 0.3, 0.1))
@@ -270,5 +277,6 @@ def test_news_feed_reports(spark, frame):
     assert dict(tuples(outcomes, "outcome", "share")) == shares
 
     pages = [(1, "T", 1, "{"), (2, "T", 1, "{}"), (3, "T", 3, '{"next_url": "more"}')]
-    audit = news_quality.news_paging_audit(parse_news_pages(table(spark, schemas.NEWS_PAGES, pages)))
+    parsed = parse_news_pages(table(spark, schemas.NEWS_PAGES, pages))
+    audit = news_quality.news_paging_audit(parsed)
     assert tuples(audit) == [("T", 3, 1, 3, 1, True, False)]

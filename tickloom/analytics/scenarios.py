@@ -59,7 +59,8 @@ def gate_comparison(
 
     Earlier rows only warm up the windows. A regime that a gate leaves out keeps its weights.
     """
-    blends = {name: blend(config.with_gate(gate)) for name, gate in {"default": {}, **gates}.items()}
+    compared = {"default": {}, **gates}
+    blends = {name: blend(config.with_gate(gate)) for name, gate in compared.items()}
     ledgers = _book_blends(with_volatility(alphas).where(F.col("date") >= start), blends, config)
     shown = ["total_return", "annual_vol", "sharpe", "max_drawdown", "avg_turnover", "total_cost"]
     return performance_metrics(ledgers, _ACCOUNT).select(

@@ -54,7 +54,7 @@ def approx_similar_tickers(
 
 
 def _dense(histories: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The days of some histories, and for each history and day the return and whether it has one."""
+    """The days of some histories, and by history and day the return and whether there is one."""
     days, returns = (field.to_numpy() for field in histories.flatten().flatten())
     calendar, day_index = np.unique(days, return_inverse=True)
     matrix, has_row = np.zeros((2, len(histories), len(calendar)))

@@ -77,7 +77,9 @@ def _merged_sharpes(by_block: DataFrame) -> DataFrame:
     return by_block.withColumn("overall", overall).groupBy(*keys).agg(sharpe)
 
 
-def _draws_in_block(seed: int, block: int, n_rows: int, block_rows: int, resamples: int) -> np.ndarray:
+def _draws_in_block(
+    seed: int, block: int, n_rows: int, block_rows: int, resamples: int
+) -> np.ndarray:
     """How many of each resample's draws fall into one block: its part of a multinomial.
 
     The blocks are halved again and again, and a binomial divides the draws between the halves. Its
@@ -86,9 +88,13 @@ def _draws_in_block(seed: int, block: int, n_rows: int, block_rows: int, resampl
     first, stop, draws = 0, math.ceil(n_rows / block_rows), np.full(resamples, n_rows)
     while stop - first > 1:
         middle = (first + stop) // 2
-        share = (middle - first) * block_rows / (min(stop * block_rows, n_rows) - first * block_rows)
+        rows = min(stop * block_rows, n_rows) - first * block_rows
+        share = (middle - first) * block_rows / rows
         lower = np.random.default_rng([seed, first, stop]).binomial(draws, share)
-        first, stop, draws = (first, middle, lower) if block < middle else (middle, stop, draws - lower)
+        if block < middle:
+            stop, draws = middle, lower
+        else:
+            first, draws = middle, draws - lower
     return draws
 
 

@@ -107,4 +107,5 @@ def _next_trials(wanted: float) -> Column:
     targets, achieved = F.col("bracket.vol_target"), F.col("bracket.achieved_vol")
     guess = (wanted - achieved[0]) / (achieved[1] - achieved[0])
     shares = F.array(0.8 * guess, guess, 0.8 * guess + 0.2, F.lit(0.5))
-    return F.array_distinct(F.transform(shares, lambda s: targets[0] + s * (targets[1] - targets[0])))
+    width = targets[1] - targets[0]
+    return F.array_distinct(F.transform(shares, lambda share: targets[0] + share * width))

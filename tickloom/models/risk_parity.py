@@ -130,7 +130,7 @@ def _solve(accounts: DataFrame, book: _Book, tolerance: float, max_steps: int) -
 
 
 def _newton_step(accounts: DataFrame, book: _Book, miss: np.ndarray) -> np.ndarray:
-    """Newton's step by conjugate gradients: rough while the miss is large, and fine near the end."""
+    """The step by conjugate gradients: rough while the miss is large, and fine near the end."""
     step, residual, move = np.zeros_like(miss), miss, miss
     allowed = np.clip(np.linalg.norm(miss), 1e-4, 0.1) * np.linalg.norm(miss)
     for _ in range(_MAX_REFINEMENTS):

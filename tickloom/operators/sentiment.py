@@ -71,7 +71,7 @@ def score_news(
 
 
 def is_cheap(classifier: Classifier | None) -> bool:
-    """Whether scoring a text costs less than shuffling it, as the classifier's ``is_cheap`` says."""
+    """Whether scoring a text costs less than shuffling it, by the attribute ``is_cheap``."""
     return classifier is None or getattr(classifier, "is_cheap", False)
 
 

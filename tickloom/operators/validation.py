@@ -69,7 +69,7 @@ def bookable_rows(targets: DataFrame) -> DataFrame:
 
 
 def judge_targets(targets: DataFrame) -> DataFrame:
-    """Add what both ``sanity_checks`` and ``bookable_rows`` need, so that they can share one pass."""
+    """Add what ``sanity_checks`` and ``bookable_rows`` both need, so that they share one pass."""
     if "_rejected" in targets.columns:
         return targets
     is_faulty = _first_true(broken_rules(F.col("_previous_date"))).isNotNull()

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.analytics import accounts, scenarios, uncertainty
 from tickloom.operators import metrics, splits, validation
-from tickloom.operators.ledger import position_ledger as book
 from tickloom.plans import stages
 from tickloom.queries.common import feed_ledger, feed_targets
+from tickloom.runtime import checkpointed
 from tickloom.schemas import DAY_KEY, LEDGER_VALUES
 from tickloom.sources.inputs import Inputs
 from tickloom.sources.workspace import Workspace
@@ -46,8 +46,8 @@ def walk_forward_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's performance in every training period and in the test period after it."""
-    targets = feed_targets(spark, data_dir)
-    return accounts.walk_forward_metrics(book(targets), splits.walk_forward_splits(targets))
+    ledger = checkpointed(feed_ledger(spark, data_dir))
+    return accounts.walk_forward_metrics(ledger, splits.walk_forward_splits(ledger))
 
 
 def cost_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

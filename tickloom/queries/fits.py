@@ -55,9 +55,8 @@ def train_sentiment_classifier(
 
 def walk_forward_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker and split, a ridge regression of next week's return, and its test error."""
-    strategy = default_strategy(spark, data_dir)
-    splits = walk_forward_splits(strategy.panel())
-    return forecasts.walk_forward_return_model(strategy.signals(), splits)
+    alphas = checkpointed(default_strategy(spark, data_dir).signals())
+    return forecasts.walk_forward_return_model(alphas, walk_forward_splits(alphas))
 
 
 def learned_gate_weights(

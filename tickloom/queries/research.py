@@ -7,6 +7,7 @@ from tickloom.operators import portfolio, signals
 from tickloom.operators.features import returns_panel
 from tickloom.operators.splits import walk_forward_splits
 from tickloom.queries.common import default_strategy, market_panel
+from tickloom.runtime import checkpointed, spread
 from tickloom.schemas import DAILY_SENTIMENT
 from tickloom.sources.inputs import Inputs
 
@@ -87,10 +88,10 @@ def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_config_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker and split, the parameter set that did best so far, and how it did next."""
-    strategy = default_strategy(spark, data_dir)
+    features = checkpointed(default_strategy(spark, data_dir).features())
     configs = sweeps.accepted_configs(Inputs(spark, data_dir).strategy_configs())
-    ledgers = sweeps.sweep_ledgers(strategy.features(), configs)
-    return sweeps.walk_forward_config_choice(ledgers, walk_forward_splits(strategy.panel()))
+    ledgers = sweeps.sweep_ledgers(spread(features, "ticker"), configs)
+    return sweeps.walk_forward_config_choice(ledgers, walk_forward_splits(features))
 
 
 def trade_blotter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def new_articles(raw_news: DataFrame, classifier: Classifier | None) -> DataFram
 
 
 def batch_scores(batch: DataFrame, classifier: Classifier | None) -> DataFrame:
-    """The ticker, date and ``sentiment_score`` of each new article in a batch of ``new_articles``."""
+    """The ticker, date and ``sentiment_score`` of each article in a batch of ``new_articles``."""
     if is_cheap(classifier):
         return batch
     firsts = batch.select(F.col("first_seq").alias("ingest_seq"))
