@@ -20,7 +20,7 @@ from tickloom.runtime import cached
 from tickloom.schemas import DAY_KEY
 from tickloom.sources.loads import LOAD_NO, AppendTable, UpsertTable
 from tickloom.streaming.core import RAW_BARS, RAW_NEWS, TARGET_FEED, start_loads
-from tickloom.streaming.feeds import batch_scores, new_articles, new_clean_bars
+from tickloom.streaming.feeds import NewBars, NewScores
 
 
 class LiveTargetStream:
@@ -41,7 +41,8 @@ class LiveTargetStream:
         kill_switch: KillSwitch = environment_switch,
     ) -> None:
         self.folder = folder
-        self.classifier = classifier
+        self.new_bars = NewBars(spark, folder)
+        self.new_scores = NewScores(spark, folder, classifier)
         self.config = config
         self.kill_switch = kill_switch
         self.recent_bars = UpsertTable(spark, f"{folder}/recent_bars", schemas.BARS, ["ticker"])
@@ -53,8 +54,9 @@ class LiveTargetStream:
     ) -> StreamingQuery:
         """Start, or continue from the checkpoint. The kill switch is checked before every batch."""
         stop_if(self.kill_switch, "live targets")
-        articles = new_articles(raw_news, self.classifier)
-        arrivals = new_clean_bars(raw_bars).unionByName(articles, allowMissingColumns=True)
+        bars = raw_bars.withColumn("feed", F.lit(RAW_BARS.name))
+        news = raw_news.withColumn("feed", F.lit(RAW_NEWS.name))
+        arrivals = bars.unionByName(news, allowMissingColumns=True)
         return start_loads(arrivals, self.folder, self._apply, every)
 
     def read(self) -> DataFrame:
@@ -63,10 +65,12 @@ class LiveTargetStream:
 
     def _apply(self, load_no: int, arrivals: DataFrame) -> None:
         stop_if(self.kill_switch, "live targets")
-        is_bar = F.col("close").isNotNull()
-        touched, new_bars = arrivals.select("ticker").distinct(), arrivals.where(is_bar)
+        raw_bars, raw_news = (arrivals.where(F.col("feed") == feed.name) for feed in self.feeds)
+        new_bars = self.new_bars.of(load_no, raw_bars)
+        new_scores = self.new_scores.of(load_no, raw_news)
+        touched = new_bars.select("ticker").union(new_scores.select("ticker")).distinct()
         self.recent_bars.commit(load_no, lambda: self._recent(load_no, touched, new_bars))
-        self.daily.update(load_no, batch_scores(arrivals.where(~is_bar), self.classifier))
+        self.daily.update(load_no, new_scores)
         self.targets.commit(load_no, lambda: self._latest_targets(load_no))
 
     def _recent(self, load_no: int, touched: DataFrame, new_bars: DataFrame) -> DataFrame:

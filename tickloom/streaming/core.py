@@ -7,11 +7,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tickloom import schemas
-from tickloom.operators.copies import first_values
-from tickloom.runtime import cached
+from tickloom.operators.copies import first_copies
+from tickloom.runtime import cached, checkpointed
+from tickloom.sources.loads import UpsertTable
 
 
 @dataclass(frozen=True)
@@ -42,22 +43,21 @@ class StreamingJob(Protocol):
     read: Callable[[], DataFrame]
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Emit each key's earliest row, once, in the batch that brings it. Needs update mode.
+class SeenKeys:
+    """The keys that a stream has brought, each stored under the number of its first batch."""
 
-    ``dropDuplicates`` would keep any one of the copies within a batch, and shuffle them all. This
-    aggregate keeps the earliest and combines copies before the shuffle. Update mode emits a key
-    whenever a batch has it, and the key is new exactly when no other batch has had it.
-    """
-    batch_time = F.col("_batch_time")
-    is_new = F.min(batch_time) == F.max(batch_time)
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(*first_values(stream, keys), is_new.alias("_is_new"))
-        .where("_is_new")
-        .select(*stream.columns)
-    )
+    def __init__(self, spark: SparkSession, path: str, *keys: StructField) -> None:
+        self.keys = [key.name for key in keys]
+        self.table = UpsertTable(spark, path, StructType(list(keys)), self.keys)
+
+    def first_arrivals(self, load_no: int, batch: DataFrame) -> DataFrame:
+        """The earliest row of each key that no earlier batch had; the same rows on a replay."""
+        earlier = self.table.read(before=load_no, near=batch.select(*self.keys)).alias("earlier")
+        same_key = [F.col(f"batch.{key}").eqNullSafe(F.col(f"earlier.{key}")) for key in self.keys]
+        copies = first_copies(batch, self.keys).alias("batch")
+        new = checkpointed(copies.join(earlier, same_key, "left_anti"))
+        self.table.commit(load_no, lambda: new)
+        return new
 
 
 def stream_writer(stream: DataFrame, folder: str, every: str | None) -> DataStreamWriter:
@@ -78,8 +78,6 @@ def start_loads(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            # The stream's state only advances if the batch runs, also when all writes are skipped.
-            batch.count()
             apply(batch_id, batch)
 
-    return stream_writer(stream, folder, every).outputMode("update").foreachBatch(on_batch).start()
+    return stream_writer(stream, folder, every).foreachBatch(on_batch).start()

@@ -13,42 +13,43 @@ from tickloom.plans.incremental import DailySentimentTable
 from tickloom.runtime import checkpointed
 from tickloom.schemas import DAY_KEY
 from tickloom.sources.loads import LOAD_NO, AppendTable
-from tickloom.sources.responses import parse_bodies, result_elements, unreadable_pages
-from tickloom.streaming.core import NEWS_PAGES, RAW_BARS, RAW_NEWS, first_arrivals, start_loads
+from tickloom.sources.responses import parse_news_pages, result_elements, unreadable_pages
+from tickloom.streaming.core import NEWS_PAGES, RAW_BARS, RAW_NEWS, SeenKeys, start_loads
 
-_ARTICLE_KEY = ["ticker", "id"]
-_ELEMENT_KEY = ["response_id", "element_no"]
+_ARTICLE_KEY = schemas.TICKER, schemas.ARTICLES["id"]
 
 
-def new_clean_bars(raw_bars: DataFrame) -> DataFrame:
-    """The stream of first copies of bars that are valid."""
-    return valid_bars(first_arrivals(raw_bars.select("ingest_seq", *schemas.BARS.names), DAY_KEY))
+class NewBars:
+    """Takes from each batch of raw bars the first copies that are valid."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.seen = SeenKeys(spark, f"{folder}/seen_bars", schemas.TICKER, schemas.DATE)
+
+    def of(self, load_no: int, raw_bars: DataFrame) -> DataFrame:
+        """The clean bars that this batch adds."""
+        bars = raw_bars.select("ingest_seq", *schemas.BARS.names)
+        return valid_bars(self.seen.first_arrivals(load_no, bars))
 
 
-def new_articles(raw_news: DataFrame, classifier: Classifier | None) -> DataFrame:
-    """The stream from whose batches ``batch_scores`` takes the scores of dated first copies.
+class NewScores:
+    """Takes from each batch of raw news the scores of the first copies that are dated."""
+
+    def __init__(self, spark: SparkSession, folder: str, classifier: Classifier | None) -> None:
+        self.seen = SeenKeys(spark, f"{folder}/seen_articles", *_ARTICLE_KEY)
+        self.classifier = classifier
 
-    No text enters the state. A cheap classifier has replaced it by then; for any other, the
-    articles bypass the state and meet the numbers of the first copies in the batch.
-    """
-    news = normalise_news(raw_news)
-    if is_cheap(classifier):
-        scored = score_news(news, classifier)
-        scores = scored.select(*_ARTICLE_KEY, "ingest_seq", "date", "sentiment_score")
-        return first_arrivals(scores, _ARTICLE_KEY).where(F.col("date").isNotNull())
-    firsts = first_arrivals(news.select(*_ARTICLE_KEY, "ingest_seq"), _ARTICLE_KEY)
-    numbers = firsts.withColumnRenamed("ingest_seq", "first_seq")
-    return news.unionByName(numbers, allowMissingColumns=True)
+    def of(self, load_no: int, raw_news: DataFrame) -> DataFrame:
+        """The ticker, date and ``sentiment_score`` of each article that this batch adds.
 
+        A cheap classifier runs first, which keeps text out of the shuffle; any other runs last.
+        """
+        news, scores = normalise_news(raw_news), [*DAY_KEY, "id", "ingest_seq", "sentiment_score"]
+        if is_cheap(self.classifier):
+            return self._kept(load_no, score_news(news, self.classifier).select(*scores))
+        return checkpointed(score_news(self._kept(load_no, news), self.classifier).select(*scores))
 
-def batch_scores(batch: DataFrame, classifier: Classifier | None) -> DataFrame:
-    """The ticker, date and ``sentiment_score`` of each article in a batch of ``new_articles``."""
-    if is_cheap(classifier):
-        return batch
-    firsts = batch.select(F.col("first_seq").alias("ingest_seq"))
-    articles = batch.where(F.col("date").isNotNull()).join(firsts, "ingest_seq", "left_semi")
-    scored = score_news(articles.dropDuplicates(["ingest_seq"]), classifier)
-    return checkpointed(scored.select(*DAY_KEY, "sentiment_score"))
+    def _kept(self, load_no: int, news: DataFrame) -> DataFrame:
+        return self.seen.first_arrivals(load_no, news).where(F.col("date").isNotNull())
 
 
 class CleanBarStream:
@@ -59,17 +60,18 @@ class CleanBarStream:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
         self.bars = AppendTable(spark, f"{folder}/bars", schemas.BARS)
+        self.new_bars = NewBars(spark, folder)
 
     def start(self, raw_bars: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or continue from the checkpoint."""
-        return start_loads(new_clean_bars(raw_bars), self.folder, self._apply, every)
+        return start_loads(raw_bars, self.folder, self._apply, every)
 
     def read(self) -> DataFrame:
         """The clean bars so far."""
         return self.bars.read().drop(LOAD_NO)
 
-    def _apply(self, load_no: int, bars: DataFrame) -> None:
-        self.bars.commit(load_no, lambda: bars)
+    def _apply(self, load_no: int, raw_bars: DataFrame) -> None:
+        self.bars.commit(load_no, lambda: self.new_bars.of(load_no, raw_bars))
 
 
 class DailySentimentStream:
@@ -79,19 +81,19 @@ class DailySentimentStream:
 
     def __init__(self, spark: SparkSession, folder: str, classifier: Classifier | None) -> None:
         self.folder = folder
-        self.classifier = classifier
+        self.new_scores = NewScores(spark, folder, classifier)
         self.daily = DailySentimentTable(spark, f"{folder}/daily")
 
     def start(self, raw_news: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or continue from the checkpoint."""
-        return start_loads(new_articles(raw_news, self.classifier), self.folder, self._apply, every)
+        return start_loads(raw_news, self.folder, self._apply, every)
 
     def read(self) -> DataFrame:
         """The daily sentiment so far."""
         return self.daily.read()
 
-    def _apply(self, load_no: int, batch: DataFrame) -> None:
-        self.daily.update(load_no, batch_scores(batch, self.classifier))
+    def _apply(self, load_no: int, raw_news: DataFrame) -> None:
+        self.daily.update(load_no, self.new_scores.of(load_no, raw_news))
 
 
 class NewsPageStream:
@@ -105,27 +107,19 @@ class NewsPageStream:
         self.folder = folder
         self.articles = AppendTable(spark, f"{folder}/articles", articles)
         self.unreadable = AppendTable(spark, f"{folder}/unreadable_pages", pages)
+        self.seen = SeenKeys(spark, f"{folder}/seen_articles", *_ARTICLE_KEY)
 
     def start(self, news_pages: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start, or continue from the checkpoint.
-
-        The state holds only where each article first stood. The pages bypass it, and meet the
-        places of the new articles in the batch.
-        """
-        pages = parse_bodies(news_pages, schemas.NEWS_ELEMENT)
-        places = normalise_news(result_elements(pages)).select(*_ARTICLE_KEY, *_ELEMENT_KEY)
-        new_places = first_arrivals(places, _ARTICLE_KEY).select(*_ELEMENT_KEY)
-        both = pages.unionByName(new_places, allowMissingColumns=True)
-        return start_loads(both, self.folder, self._apply, every)
+        """Start, or continue from the checkpoint."""
+        return start_loads(news_pages, self.folder, self._apply, every)
 
     def read(self) -> DataFrame:
         """The clean articles so far."""
         return self.articles.read().drop(LOAD_NO)
 
     def _apply(self, load_no: int, batch: DataFrame) -> None:
-        is_page = F.col("element_no").isNull()
-        pages = batch.where(is_page).drop("element_no").dropDuplicates(["response_id"])
-        new = result_elements(pages).join(batch.where(~is_page), _ELEMENT_KEY, "left_semi")
-        self.articles.commit(load_no, lambda: normalise_news(new).where(F.col("date").isNotNull()))
+        pages = checkpointed(parse_news_pages(batch))
+        new = self.seen.first_arrivals(load_no, normalise_news(result_elements(pages)))
+        self.articles.commit(load_no, lambda: new.where(F.col("date").isNotNull()))
         self.unreadable.commit(load_no, lambda: unreadable_pages(pages))
         log_problems(self.unreadable.changes(load_no), "Unreadable news pages")
