@@ -4,12 +4,15 @@ No step gathers a node's neighbours: sums and minima are combined before each sh
 execution splits the joins' hot partitions. Lineage is cut by tables in the shared folder.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.tables import stored
 
 _STEPS_PER_TABLE = 2
+_ROWS_PER_TASK = 200_000
 
 
 def personalised_pagerank(
@@ -22,16 +25,19 @@ def personalised_pagerank(
     the same in a graph of any size. Divided by their sum, they are the usual probabilities.
     """
     edges = stored(edges.select("graph", F.col("src").alias("node"), "dst"))
+    seeds = stored(seeds.select("graph", "node", F.lit(1.0).alias("rank")))
+    # The session's partitions suit the corpus. A graph may be far smaller, and pays at every step.
+    tasks = math.ceil((1 + edges.count() + seeds.count()) / _ROWS_PER_TASK)
     degrees = edges.groupBy("graph", "node").agg((damping / F.count("*")).alias("share"))
-    links = stored(edges.join(degrees, ["graph", "node"]))
-    ranks = injected = stored(seeds.select("graph", "node", F.lit(1.0).alias("rank")))
+    links = stored(edges.join(degrees, ["graph", "node"]).coalesce(tasks))
+    ranks = injected = stored(seeds.coalesce(tasks))
     for step in range(1, steps + 1):
         passed = links.join(ranks, ["graph", "node"]).select(
             "graph", F.col("dst").alias("node"), (F.col("rank") * F.col("share")).alias("rank")
         )
         ranks = passed.union(injected).groupBy("graph", "node").agg(F.sum("rank").alias("rank"))
         if step % _STEPS_PER_TABLE == 0:
-            ranks = stored(ranks)
+            ranks = stored(ranks.coalesce(tasks))
     return ranks
 
 
