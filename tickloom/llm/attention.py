@@ -22,8 +22,10 @@ END = 0
 
 # Scores are capped, which spares the softmax a pass to find each row's maximum.
 _MAX_LOGIT = 30.0
+# No symbol counts as less likely than one in this many, so that no score is infinite.
+_MAX_ODDS = 1e300
 # Windows per gradient step, per pass through the network, and per pass down the tree.
-_TRAINING_WINDOWS, _ATTENTION_WINDOWS, _SCORING_WINDOWS = 64, 512, 16_384
+_TRAINING_WINDOWS, _ATTENTION_WINDOWS, _SCORING_WINDOWS = 64, 256, 32_768
 _BLOCK_ROWS = 32
 
 
@@ -101,9 +103,7 @@ class AttentionModel:
         """The natural logarithm of each whole sequence's probability."""
         totals = np.zeros(len(bounds) - 1)
         for owner, windows, scored in self._batches(symbols, bounds, _SCORING_WINDOWS):
-            parts = np.split(windows, range(_ATTENTION_WINDOWS, len(windows), _ATTENTION_WINDOWS))
-            states = np.concatenate([self._forward(part)[-1] for part in parts])
-            losses = self._losses(states, windows[:, -self.shape.stride :].ravel())
+            losses = self._losses(self._states(windows), windows[:, -self.shape.stride :].ravel())
             by_window = (losses.reshape(scored.shape) * scored) @ np.ones(self.shape.stride)
             totals -= np.bincount(owner, by_window, len(totals))
         return totals
@@ -144,6 +144,15 @@ class AttentionModel:
             inside = (places >= bounds[owner, None]) & (places < bounds[owner + 1, None])
             yield owner, np.where(inside, symbols.take(places, mode="clip"), END), inside[:, -stride:]
 
+    def _states(self, windows: np.ndarray) -> np.ndarray:
+        """The network's output for each prediction, from parts that fit the processor's cache."""
+        stride = self.shape.stride
+        states = np.empty((len(windows) * stride, self.shape.width), self.weights["symbols"].dtype)
+        for start in range(0, len(windows), _ATTENTION_WINDOWS):
+            stop = start + _ATTENTION_WINDOWS
+            states[start * stride : stop * stride] = self._forward(windows[start:stop])[-1]
+        return states
+
     def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
         w, stride, width = self.weights, self.shape.stride, self.shape.width
         read = w["symbols"].take(windows[:, :-1], axis=0)
@@ -156,10 +165,13 @@ class AttentionModel:
         attention *= self._causal_mask
         flat = attention.reshape(len(asking), -1)
         totals = flat @ np.ones((self.shape.context, 1), flat.dtype)
-        gathered = (attention @ read).reshape(-1, width) / totals
-        attended = asking + gathered @ w["value"]
-        expanded = np.maximum(attended @ w["expand"], 0)
-        states = attended + expanded @ w["contract"]
+        gathered = (attention @ read).reshape(-1, width)
+        gathered /= totals
+        attended = gathered @ w["value"]
+        attended += asking
+        expanded = attended @ w["expand"]
+        states = np.maximum(expanded, 0, out=expanded) @ w["contract"]
+        states += attended
         return read, asking, queries, attention, totals, gathered, attended, expanded, states
 
     def _losses(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -182,9 +194,9 @@ class AttentionModel:
             choosers, by_block = states.take(rows, axis=0).swapaxes(1, 2), against.swapaxes(0, 1)
             np.matmul(wrong * self.weights["choices"][nodes], choosers, out=by_block)
             by_block += wrong * tree.log_odds[nodes, None]
-            np.exp(np.minimum(against, 2 * _MAX_LOGIT, out=against), out=against)
+            np.exp(against, out=against)
             against += 1
-            losses[rows] = np.log(against, out=against).sum(axis=0)
+            losses[rows] = np.log(np.minimum(against.prod(axis=0, dtype=np.float64), _MAX_ODDS))
         return losses
 
     def _gradients(self, windows: np.ndarray, scored: np.ndarray) -> Weights:

@@ -16,15 +16,13 @@ def random_weights(seed: int, **layers: tuple[tuple[int, ...], float]) -> Weight
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
-    return np.exp(-np.logaddexp(0, -logits))
+    return 1 / (1 + np.exp(np.minimum(-logits, 80)))
 
 
 def sum_by_row(rows: np.ndarray, values: np.ndarray, n_rows: int) -> np.ndarray:
     """The gradient of a table lookup: ``values`` added up by the row that each came from."""
-    width = values.shape[-1]
-    cells = rows.reshape(-1, 1).astype(np.int64) * width + np.arange(width)
-    sums = np.bincount(cells.ravel(), values.ravel(), n_rows * width)
-    return sums.reshape(n_rows, width).astype(values.dtype)
+    rows, columns = rows.ravel().astype(np.int64), values.reshape(rows.size, values.shape[-1]).T
+    return np.array([np.bincount(rows, column, n_rows) for column in columns], values.dtype).T
 
 
 class Adam:

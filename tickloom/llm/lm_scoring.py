@@ -158,7 +158,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, max_shipped_words: int =
     found = F.struct(F.count("*").alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("logs"))
     rare_words = (
         scored.select(row, F.explode(F.col(own)["rare"]).alias("word"))
-        .join(model.vocabulary.where(F.col("n") < floor), "word")
+        # Words are unique there, so partitions are even, and hashing spares sorting both sides.
+        .join(model.vocabulary.where(F.col("n") < floor).hint("shuffle_hash"), "word")
         .groupBy(row)
         .agg(found.alias(late))
     )
@@ -219,7 +220,8 @@ def _passages(docs: DataFrame, share: float) -> DataFrame:
     text = F.make_valid_utf8("text")
     text = F.when(F.col("opens"), text).otherwise(F.regexp_replace(text, r"^\S+", ""))
     text = F.when(F.col("closes"), text).otherwise(F.regexp_extract(text, r"(?s)^(.*)\s", 1))
-    passages = docs.select(F.inline(let(whole_text().cast("binary"), drawn)))
+    whole = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    passages = docs.select(F.inline(let(whole, drawn)))
     return passages.select("draw", text.alias("text"), "closes")
 
 

@@ -55,20 +55,21 @@ def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
 
 
 def count_floors(counts: DataFrame, group: Column, limit: int) -> dict[object, int]:
-    """For each group, the lowest power of two that few enough of its counts ``n`` reach.
+    """For each group, about the lowest floor that few enough of its counts ``n`` reach.
 
-    The groups share ``limit`` rows equally. Only a histogram of 64 bins per group is fetched.
+    The groups share ``limit`` rows equally. Only a histogram is fetched, with at most eight bins
+    for each doubling of the count.
     """
-    bins = counts.groupBy(group.alias("group"), (F.length(F.bin("n")) - 1).alias("power")).count()
-    histograms = defaultdict(dict)
-    for name, power, rows in bins.collect():
-        histograms[name][power] = rows
+    bins = counts.groupBy(group.alias("group"), F.floor(8 * F.log2("n")))
+    histograms = defaultdict(list)
+    for name, _, highest, rows in bins.agg(F.max("n"), F.count("*")).collect():
+        histograms[name].append((highest, rows))
     floors = dict.fromkeys(histograms, 1)
     for name, histogram in histograms.items():
         room = limit // len(histograms)
-        for power in sorted(histogram, reverse=True):
-            room -= histogram[power]
+        for highest, rows in sorted(histogram, reverse=True):
+            room -= rows
             if room < 0:
-                floors[name] = 2 << power
+                floors[name] = highest + 1
                 break
     return floors
