@@ -22,8 +22,10 @@ SHAPE = Architecture(context=6, stride=4, width=8, hidden=5)
 @pytest.fixture(scope="module")
 def network():
     """A model with large random weights, in double precision."""
-    blank, rng = AttentionModel.from_counts(np.arange(1, N_SYMBOLS + 1), SHAPE), np.random.default_rng(1)
-    return replace(blank, weights={n: rng.normal(0, 0.4, w.shape) for n, w in blank.weights.items()})
+    rng = np.random.default_rng(1)
+    blank = AttentionModel.from_counts(np.arange(1, N_SYMBOLS + 1), SHAPE)
+    weights = {name: rng.normal(0, 0.4, layer.shape) for name, layer in blank.weights.items()}
+    return replace(blank, weights=weights)
 
 
 def textbook_distribution(model, context):
@@ -44,11 +46,13 @@ def test_batched_windows_score_each_symbol_once_from_its_past(network):
     for sequence in sequences:
         padded, total = [END] * lead + list(sequence), 0.0
         for place, symbol in enumerate(sequence):
-            chances = textbook_distribution(network, padded[place - place % SHAPE.stride : place + lead])
+            context = padded[place - place % SHAPE.stride : place + lead]
+            chances = textbook_distribution(network, context)
             assert chances.sum() == pytest.approx(1)
             total += math.log(chances[symbol])
         expected.append(total)
-    found = network.log_probabilities(np.concatenate(sequences), bounds_of(list(map(len, sequences))))
+    bounds = bounds_of([len(sequence) for sequence in sequences])
+    found = network.log_probabilities(np.concatenate(sequences), bounds)
     assert found == pytest.approx(expected)
 
 
@@ -63,7 +67,8 @@ def test_gradients_equal_finite_differences(network):
 
     for name, gradient in network._gradients(windows, scored).items():
         move = 1e-6 * rng.standard_normal(gradient.shape)
-        assert loss(name, move) - loss(name, -move) == pytest.approx(2 * np.vdot(gradient, move), 1e-4)
+        change = loss(name, move) - loss(name, -move)
+        assert change == pytest.approx(2 * np.vdot(gradient, move), 1e-4)
 
 
 def test_attention_learns_what_only_an_earlier_symbol_tells():
@@ -72,7 +77,8 @@ def test_attention_learns_what_only_an_earlier_symbol_tells():
     symbols = np.stack([keys, np.full_like(keys, 1), np.full_like(keys, 2), keys], axis=1).ravel()
     model = AttentionModel.from_counts(np.bincount(symbols) + 1, replace(SHAPE, width=16))
     trained = model.trained(symbols, 4 * np.arange(len(keys) + 1), 0.02, 0)
-    right, wrong = trained.log_probabilities(np.array([5, 1, 2, 5, 5, 1, 2, 6]), np.array([0, 4, 8]))
+    both = np.array([5, 1, 2, 5, 5, 1, 2, 6])
+    right, wrong = trained.log_probabilities(both, np.array([0, 4, 8]))
     assert right > math.log(1 / 12) and wrong < right - 3
 
 
@@ -81,7 +87,8 @@ def tokens(text):
 
 
 def test_scores_are_exact_whichever_words_are_shipped(spark, tokenizer):
-    seen = [*(prose(400, seed) for seed in range(60)), None, "", "Ünï ÜNÏ a\xa0b\vA", "twice", "twice"]
+    odd = [None, "", "Ünï ÜNÏ a\xa0b\vA", "twice", "twice"]
+    seen = [*(prose(400, seed) for seed in range(60)), *odd]
     model = train_language_model(documents(spark, seen), tokenizer, Training(words_per_task=5000))
     fresh = prose(300, 99)
     texts = [*seen[-5:], " \n", "never 漢字 seen", prose(40_000, 98), fresh, fresh[::-1]]
@@ -101,12 +108,13 @@ def test_scores_are_exact_whichever_words_are_shipped(spark, tokenizer):
 
     weights = model.network.weights
     untrained = replace(model.network, weights=weights | {"choices": 0 * weights["choices"]})
-    (before,) = values(score_texts(documents(spark, [fresh]), replace(model, network=untrained)), "score")
+    by_frequency = score_texts(documents(spark, [fresh]), replace(model, network=untrained))
+    (before,) = values(by_frequency, "score")
     assert shipped[-2].score > 0.97 * before
 
 
 def test_a_model_of_nothing_still_scores(spark, tokenizer):
-    model = train_language_model(documents(spark, []), tokenizer, Training(rounds=1))
+    model = train_language_model(documents(spark, []), tokenizer, Training(phases=1))
     (row,) = score_texts(documents(spark, ["the cat"]), model).collect()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0)
     assert row.score == pytest.approx(3 * math.log10(0.5) - 2 * math.log10(tokenizer.size - 1))

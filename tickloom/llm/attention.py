@@ -49,7 +49,7 @@ class Architecture:
 
 @dataclass(frozen=True)
 class HuffmanTree:
-    """Each symbol's path, as ``nodes`` and the ``signs`` of the choices there, between ``bounds``."""
+    """The path of each symbol, between ``bounds``: ``nodes``, and ``signs`` of the choices."""
 
     bounds: np.ndarray
     nodes: np.ndarray
@@ -71,7 +71,8 @@ class HuffmanTree:
             heapq.heappush(heap, (rare + frequent, key, left + right))
         steps = np.concatenate(paths)
         bounds = bounds_of([len(path) // 2 for path in paths])
-        return cls(bounds, steps[::2].astype(np.int32), np.float32(steps[1::2]), np.float32(log_odds))
+        nodes, signs = steps[::2].astype(np.int32), steps[1::2].astype(np.float32)
+        return cls(bounds, nodes, signs, np.array(log_odds, np.float32))
 
 
 @dataclass(frozen=True)
@@ -142,7 +143,8 @@ class AttentionModel:
             owner, first = owners[start : start + size], firsts[start : start + size, None]
             places = first + np.arange(stride - self.shape.context - 1, stride)
             inside = (places >= bounds[owner, None]) & (places < bounds[owner + 1, None])
-            yield owner, np.where(inside, symbols.take(places, mode="clip"), END), inside[:, -stride:]
+            windows = np.where(inside, symbols.take(places, mode="clip"), END)
+            yield owner, windows, inside[:, -stride:]
 
     def _states(self, windows: np.ndarray) -> np.ndarray:
         """The network's output for each prediction, from parts that fit the processor's cache."""
@@ -206,7 +208,8 @@ class AttentionModel:
         read, asking, queries, attention, totals, gathered, attended, expanded, states = forward
         targets = windows[:, -stride:].ravel()
         depths = np.diff(tree.bounds)[targets] * scored.ravel()
-        steps, row = ranges(tree.bounds[targets], depths), np.repeat(np.arange(len(targets)), depths)
+        steps = ranges(tree.bounds[targets], depths)
+        row = np.repeat(np.arange(len(targets)), depths)
         nodes, signs = tree.nodes[steps], tree.signs[steps]
         choices, chooser = w["choices"].take(nodes, axis=0), states.take(row, axis=0)
         logits = np.einsum("nw,nw->n", choices, chooser) + tree.log_odds[nodes]

@@ -31,6 +31,7 @@ from tickloom.llm.tables import count_floors, let, spare_name, stored
 # Each chunk sends a count per different word, or builds a hash table of words, so they are large.
 _CHUNK_BYTES = 16 << 20
 _PASSAGE_BYTES = 512
+_MAX_SHIPPED_WORD_BYTES = 64
 # No word holds a carriage return, so its subword is free to stand for the end.
 _END_SPELLING = "\r"
 # The symbol that all subwords share which no training text has.
@@ -43,12 +44,13 @@ class Training:
 
     Word and subword counts always cover all training text. Gradient steps read passages drawn
     evenly from all of it: the given ``share``, 1 for everything, and at least about ``min_words``.
-    In each of the ``rounds``, tasks train on ``words_per_task`` each and their weights are averaged.
+    They are read in ``phases``. In each, tasks train copies of the model on ``words_per_task``
+    words, and the copies are averaged.
     """
 
     share: float = 1 / 64
     min_words: int = 300_000
-    rounds: int = 3
+    phases: int = 3
     words_per_task: int = 200_000
     rate: float = 0.02
 
@@ -109,26 +111,29 @@ def train_language_model(
     speller, symbol_counts = _fit_speller(vocabulary, tokenizer)
     network = AttentionModel.from_counts(symbol_counts, shape)
     share = min(max(training.share, training.min_words / max(n_tokens, 1)), 1.0)
-    tasks = max(math.ceil(share * n_tokens / training.rounds / training.words_per_task), 1)
+    tasks = max(math.ceil(share * n_tokens / training.phases / training.words_per_task), 1)
     passages = stored(_passages(docs, share))
-    rates = np.linspace(training.rate, 0, training.rounds + 1).tolist()
-    for turn in range(training.rounds):
-        due = passages.where(F.pmod("draw", F.lit(training.rounds)) == turn)
+    rates = np.linspace(training.rate, 0, training.phases + 1).tolist()
+    for phase in range(training.phases):
+        due = passages.where(F.pmod("draw", F.lit(training.phases)) == phase)
         dealt = due.withColumn("task", F.pmod(F.hash("draw"), F.lit(tasks)))
-        network = _averaged_round(network, speller, dealt, rates[turn], rates[turn + 1])
+        network = _train_copies(network, speller, dealt, rates[phase], rates[phase + 1])
     return LanguageModel(vocabulary, n_tokens, n_distinct, speller, network)
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, max_shipped_words: int = 500_000) -> DataFrame:
-    """Replace ``text`` by its ``n_tokens``, ``n_known``, ``n_subwords`` and two log10 probabilities.
+def score_texts(
+    docs: DataFrame, model: LanguageModel, max_shipped_words: int = 500_000
+) -> DataFrame:
+    """Replace ``text`` by ``n_tokens``, ``n_known``, ``n_subwords`` and two log10 probabilities.
 
-    ``score`` is the attention model's and ``base_score`` the add-one word model's, both of the whole
-    text. A null or empty text is its end token alone. Rows are scored on their own, whatever their
-    ids. The counts of at most ``max_shipped_words`` frequent words travel to the tasks, and all
-    other words are joined to theirs, so that limit changes no result and the join has no hot word.
+    ``score`` is the attention model's and ``base_score`` the add-one word model's, both of the
+    whole text. A null or empty text is its end token alone. Rows are scored on their own, whatever
+    their ids. Up to ``max_shipped_words`` short and frequent words travel to the tasks, and all
+    others are joined to their counts, so that limit changes no result.
     """
     floor = count_floors(model.vocabulary, F.lit(""), max_shipped_words).get("", 1)
-    frequent = model.vocabulary.where(F.col("n") >= floor).toArrow().combine_chunks()
+    shipped = (F.col("n") >= floor) & (F.octet_length("word") <= _MAX_SHIPPED_WORD_BYTES)
+    frequent = model.vocabulary.where(shipped).toArrow().combine_chunks()
     speller, network = model.speller, model.network
 
     def score(texts: pa.Array) -> pa.Array:
@@ -153,13 +158,14 @@ def score_texts(docs: DataFrame, model: LanguageModel, max_shipped_words: int =
     row, own, late = (spare_name(docs) + part for part in ("row", "own", "late"))
     returns = "n_tokens long, n_subwords long, score double, logs double, rare array<string>"
     scores = map_texts(whole_text(), score, returns, _CHUNK_BYTES)
-    scored = stored(docs.withColumns({own: scores, row: F.monotonically_increasing_id()}).drop("text"))
+    numbered = docs.withColumns({own: scores, row: F.monotonically_increasing_id()})
+    scored = stored(numbered.drop("text"))
 
     found = F.struct(F.count("*").alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("logs"))
     rare_words = (
         scored.select(row, F.explode(F.col(own)["rare"]).alias("word"))
         # Words are unique there, so partitions are even, and hashing spares sorting both sides.
-        .join(model.vocabulary.where(F.col("n") < floor).hint("shuffle_hash"), "word")
+        .join(model.vocabulary.where(~shipped).hint("shuffle_hash"), "word")
         .groupBy(row)
         .agg(found.alias(late))
     )
@@ -225,7 +231,7 @@ def _passages(docs: DataFrame, share: float) -> DataFrame:
     return passages.select("draw", text.alias("text"), "closes")
 
 
-def _averaged_round(
+def _train_copies(
     network: AttentionModel, speller: Speller, dealt: DataFrame, first_rate: float, last_rate: float
 ) -> AttentionModel:
     """Train a copy of the network on each ``task``'s passages, and average the copies."""
