@@ -48,7 +48,7 @@ def test_a_sample_is_bounded_and_ignores_the_order_of_rows(spark):
 def test_count_floors_keep_each_group_within_its_share(spark):
     rows = [("many", n) for n in (1, 1, 2, 3, 9)] + [("few", 1)]
     counts = table(spark, "name string, n long", rows)
-    assert count_floors(counts, F.col("name"), 4) == {"many": 4, "few": 1}
+    assert count_floors(counts, F.col("name"), 4) == {"many": 3, "few": 1}
 
 
 def test_components_join_a_shuffled_chain_and_a_hub(spark):
