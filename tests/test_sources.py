@@ -158,6 +158,27 @@ def test_a_load_counts_once_and_only_when_complete(spark, tmp_path):
         stored.commit(0, lambda: table(spark, KEYED, []))
 
 
+def test_appended_loads_are_read_from_a_few_bundles(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickloom.sources.loads.FOLDERS_PER_BUNDLE", 2)
+    stored, numbers = AppendTable(spark, str(tmp_path), KEYED), [0, 1, 2, 5, 6, 8, 9]
+    for number in numbers:
+        stored.commit(number, lambda number=number: table(spark, KEYED, [("a", number)]))
+
+    def opened() -> list[str]:
+        folders = {Path(file).parent.name for file in stored.read().inputFiles()}
+        return sorted(folder.split("-")[0] for folder in folders)
+
+    assert opened() == ["bundle1", "bundle2", "load"]
+    for before in (1, 3, 6, 10):
+        assert tuples(stored.read(before)) == [("a", n, n) for n in numbers if n < before]
+    # As if the job had died while it wrote the largest bundle.
+    Path(tmp_path, "bundle2-0000000005", "_SUCCESS").unlink()
+    assert values(stored.read(), "value", "value") == numbers
+    stored.commit(9, lambda: pytest.fail("a finished load was computed again"))
+    assert opened() == ["bundle2", "load"]
+    assert values(stored.read(), "value", "value") == numbers
+
+
 @pytest.mark.parametrize(("limit", "keys"), [(2, [None, "a"]), (1, [None, "a", "b"])])
 def test_only_a_small_load_filters_the_stored_rows(spark, tmp_path, monkeypatch, limit, keys):
     monkeypatch.setattr("tickloom.sources.loads.MAX_BROADCAST_KEYS", limit)

@@ -17,7 +17,7 @@ from tickloom.sources.inputs import Inputs
 from tickloom.streaming.accounts import LedgerStream, LiveTargetStream
 from tickloom.streaming.alerts import RegimeAlertStream
 from tickloom.streaming.core import RAW_BARS, RAW_NEWS
-from tickloom.streaming.feeds import DailySentimentStream, NewsPageStream
+from tickloom.streaming.feeds import CleanBarStream, DailySentimentStream, NewsPageStream
 from tickloom.streaming.replay import arrival_slices, replay
 
 
@@ -41,6 +41,15 @@ def test_a_batch_that_was_stored_but_not_confirmed_counts_once(spark, tmp_path):
     assert tuples(job.read(), "sent_count") == [(2,)]
 
 
+def test_a_backlog_is_worked_off_in_batches_of_limited_size(spark, tmp_path):
+    for seq, day in enumerate([MONDAY, MONDAY, FRIDAY]):
+        bar = table(spark, schemas.RAW_BARS, [(seq, "T", day, 1, 1, 1, seq + 1, 1)])
+        bar.coalesce(1).write.mode("append").parquet(str(tmp_path / RAW_BARS.name))
+    job = CleanBarStream(spark, str(tmp_path))
+    job.start(RAW_BARS.stream(spark, str(tmp_path), batch_bytes=1)).awaitTermination()
+    assert tuples(job.bars.read(), "date", "close", "load_no") == [(MONDAY, 1, 0), (FRIDAY, 3, 2)]
+
+
 def test_a_costly_classifier_sees_only_dated_first_copies(spark, tmp_path):
     time = f"{MONDAY}T12:00:00Z"
     articles = [("a", time, "kept"), ("a", time, "repeat"), ("b", None, "undated")]

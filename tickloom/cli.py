@@ -119,7 +119,8 @@ class Jobs:
         """Run the --stream job over the Parquet files that land in <input>/<table>/."""
         name = self._required("stream")
         job = self._streaming_job(name, f"{self.workspace.root}/streams/{name}")
-        streams = [feed.stream(self.workspace.spark, self._required("input")) for feed in job.feeds]
+        spark, landing = self.workspace.spark, self._required("input")
+        streams = [feed.stream(spark, landing, self.options.batch_bytes) for feed in job.feeds]
         job.start(*streams, every=self.options.every).awaitTermination()
 
     def query(self) -> None:
@@ -227,6 +228,7 @@ def _parser() -> argparse.ArgumentParser:
         "--stream", help="clean-bars, news-pages, sentiment, targets, alerts or ledger"
     )
     single.add_argument("--every", help="keep a stream running, with a batch this often")
+    single.add_argument("--batch-bytes", type=int, help="the most that a stream reads per batch")
     single.add_argument("--query", choices=QUERIES, metavar="NAME", help="see tickloom.queries")
     parameters = parser.add_argument_group("strategy parameters")
     for field in fields(StrategyConfig):

@@ -9,6 +9,7 @@ rising order, by one writer.
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,12 +31,21 @@ DELETED = "deleted"
 MAX_BROADCAST_KEYS = 4_000_000
 """Up to this many keys of a load are sent to every executor, as hashes of 8 bytes each."""
 
+FOLDERS_PER_BUNDLE = 16
+"""This many loads of an ``AppendTable`` are copied into a bundle, and as many bundles likewise."""
+
 _SNAPSHOT_SHARE = 0.25
+# Enough sizes of bundle for a million loads, after which the largest ones merely add up.
+_TIERS = ("load", "bundle1", "bundle2", "bundle3", "bundle4")
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table to which each load adds rows, exactly once."""
+    """A table to which each load adds rows, exactly once.
+
+    Loads are copied into ever larger bundles, so that a reader opens few folders however long the
+    table has been growing.
+    """
 
     spark: SparkSession
     path: str
@@ -43,12 +53,13 @@ class AppendTable:
 
     def commit(self, load_no: int, make_rows: Callable[[], DataFrame]) -> None:
         """Store a load's rows. If it is already stored, ``make_rows`` is not even called."""
-        if self._is_complete("load", load_no):
-            return
-        latest = self.latest_load()
-        if load_no <= latest:
-            raise InvalidConfig(f"a new load of {self.path} needs a number above {latest}")
-        self._write("load", load_no, make_rows().withColumn(LOAD_NO, F.lit(load_no).cast("int")))
+        if not self._is_complete("load", load_no):
+            latest = self.latest_load()
+            if load_no <= latest:
+                raise InvalidConfig(f"a new load of {self.path} needs a number above {latest}")
+            rows = make_rows().withColumn(LOAD_NO, F.lit(load_no).cast("int"))
+            self._write("load", load_no, rows)
+        self._compact()
 
     def latest_load(self, before: float = math.inf) -> int:
         """The number of the last complete load, or ``NO_LOAD``."""
@@ -60,7 +71,25 @@ class AppendTable:
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table as it stands, or as it stood ``before`` a load."""
-        return self._scan(list(self._loads(before)))
+        tiers = self._tiers(before).items()
+        return self._scan([self._folder(kind, number) for kind, own in tiers for number in own])
+
+    def _compact(self) -> None:
+        tiers = self._tiers()
+        for kind, larger in pairwise(_TIERS):
+            if len(tiers[kind]) >= FOLDERS_PER_BUNDLE:
+                rows = self._scan([self._folder(kind, number) for number in tiers[kind]])
+                self._write(larger, tiers[kind][-1], rows)
+                tiers[larger].append(tiers[kind][-1])
+
+    def _tiers(self, before: float = math.inf) -> dict[str, list[int]]:
+        """The folders that hold each row once. A bundle has the number of its last load."""
+        tiers, covered = {}, NO_LOAD
+        for kind in reversed(_TIERS):
+            numbers = self._numbers(kind, before, covered)
+            tiers[kind] = [number for number in numbers if self._is_complete(kind, number)]
+            covered = max(tiers[kind], default=covered)
+        return tiers
 
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema, StructField(LOAD_NO, IntegerType())])
@@ -101,15 +130,14 @@ class UpsertTable(AppendTable):
 
     Reading lays the recent changes over a base, and only those changes are grouped by key. Every
     ``compact_every`` loads they are merged into one digest. The base is only rewritten, as a new
-    snapshot, once they have grown to a fair share of it, so small loads stay cheap.
+    snapshot, once they have grown to a fair share of it, so small loads stay cheap. A load's rows
+    may carry a ``DELETED`` column.
     """
 
     keys: Sequence[str]
     compact_every: int = 16
 
-    def commit(self, load_no: int, make_rows: Callable[[], DataFrame]) -> None:
-        """Store a load's rows, which may carry a ``DELETED`` column."""
-        super().commit(load_no, make_rows)
+    def _compact(self) -> None:
         base, *recent = self._layers()
         if len(recent) <= self.compact_every:
             return

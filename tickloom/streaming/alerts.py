@@ -5,6 +5,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ class RegimeAlertStream:
         track = partial(_track_regime, self.config.vol_lookback, self.config.vol_regime_threshold)
         bars = raw_bars.select("ticker", "ingest_seq", F.unix_date("date").alias("day"), close)
         alerts = (
-            bars.mapInPandas(lambda chunks: map(_advancing, chunks), bars.schema)
+            bars.mapInArrow(_thinned, bars.schema)
             .groupBy("ticker")
             .applyInPandasWithState(track, _CHANGES, _STATE, "append", "NoTimeout")
             .select("ticker", F.date_from_unix_date("day").alias("date"), "regime", "vol_21d")
@@ -63,10 +64,13 @@ def _track_regime(
     state: GroupState,
 ) -> Iterator[pd.DataFrame]:
     last_day, old_closes, was_risk_off = state.get if state.exists else (-np.inf, [], False)
-    bars = _advancing(next(chunks))
+    bars = [np.empty(0, np.int64)] * 3
     for chunk in chunks:
-        bars = _advancing(pd.concat([bars, chunk]))
-    days, new_closes = bars["day"].to_numpy(), bars["close"].to_numpy()
+        arrived = (chunk[name].to_numpy() for name in ("ingest_seq", "day", "close"))
+        bars = list(map(np.append, bars, arrived))
+        kept = _advancing(np.zeros_like(bars[0]), *bars[:2])
+        bars = [column[kept] for column in bars]
+    _, days, new_closes = bars
     accepted = (days > last_day) & ~np.isnan(new_closes)
 
     closes = np.append(old_closes, new_closes[accepted])
@@ -88,14 +92,20 @@ def _track_regime(
     state.update((int(max(last_day, days[-1])), closes[-lookback:].tolist(), bool(risk_off[-1])))
 
 
-def _advancing(bars: pd.DataFrame) -> pd.DataFrame:
+def _thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for bars in batches:
+        tickers = bars["ticker"].dictionary_encode("encode").indices.to_numpy().astype(np.int64)
+        order = (bars[name].to_numpy(zero_copy_only=False) for name in ("ingest_seq", "day"))
+        yield bars.take(_advancing(tickers, *order))
+
+
+def _advancing(tickers: np.ndarray, arrivals: np.ndarray, days: np.ndarray) -> np.ndarray:
     """The rows dated after all rows of their ticker that arrived before them, in arrival order.
 
     A row that fails this among some rows fails it among all. So it is applied before the shuffle,
     and again after each chunk of a ticker, which keeps at most one row per date in memory.
     """
-    tickers, _ = pd.factorize(bars["ticker"].to_numpy())
-    order = np.lexsort((bars["ingest_seq"].to_numpy(), tickers))
+    order = np.lexsort((arrivals, tickers))
     # Each ticker's days are lifted above those of the one before, so one running maximum serves.
-    latest = np.maximum.accumulate(((tickers << 32) + bars["day"].to_numpy())[order])
-    return bars.take(order[np.diff(latest, prepend=-np.inf) > 0])
+    latest = np.maximum.accumulate(((tickers << 32) + days)[order])
+    return order[np.diff(latest, prepend=-np.inf) > 0]

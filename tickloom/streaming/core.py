@@ -23,9 +23,17 @@ class Feed:
     schema: StructType
     arrival: str = "ingest_seq"
 
-    def stream(self, spark: SparkSession, landing: str) -> DataFrame:
-        """The Parquet files that land in ``<landing>/<name>``."""
-        return spark.readStream.schema(self.schema).parquet(f"{landing}/{self.name}")
+    def stream(
+        self, spark: SparkSession, landing: str, batch_bytes: int | None = None
+    ) -> DataFrame:
+        """The Parquet files that land in ``<landing>/<name>``.
+
+        With ``batch_bytes``, a backlog is worked off in batches of at most that size, or of one
+        file. They go by modification time, so the files must then land in the order of arrival.
+        """
+        limit = {} if batch_bytes is None else {"maxBytesPerTrigger": batch_bytes}
+        reader = spark.readStream.schema(self.schema).options(**limit)
+        return reader.parquet(f"{landing}/{self.name}")
 
 
 RAW_BARS = Feed("raw_bars", schemas.RAW_BARS)
