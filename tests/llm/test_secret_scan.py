@@ -77,6 +77,16 @@ def test_the_context_decides_an_ambiguous_value(model):
     assert harmless < model.threshold <= secret
 
 
+def test_numbers_stay_harmless_beside_other_numbers_and_capitals(model):
+    rng = np.random.default_rng(1)
+    addresses = [".".join(map(str, rng.integers(256, size=4))) for _ in range(20)]
+    numbers = [*addresses, *map(str, rng.integers(10**15, 10**16, 20))]
+    phones = [f"+1 ({rng.integers(200, 999)}) 555-01{n:02} " for n in range(20)]
+    leads = [*phones, *(f"{prose(5, n).upper()} " for n in range(20))]
+    crowded = [Candidate(lead, number, " and so") for lead in leads for number in numbers]
+    assert np.mean(model.probabilities(crowded) >= model.threshold) <= 0.02
+
+
 def test_gradients_equal_finite_differences(model):
     weights = {name: layer.astype(float) for name, layer in model.weights.items()}
     rng = np.random.default_rng(1)

@@ -77,7 +77,7 @@ _PLAINLY_HARMLESS = re.compile(r"[0-9.+/-]+|[A-Za-z._-]{3,}[0-9]{1,4}(?:[._-][A-
 
 
 def labelled_findings(
-    docs: DataFrame, max_documents: int = 2000, planted: int = 10_000, seed: int = 0
+    docs: DataFrame, max_documents: int = 2000, planted: int = 18_000, seed: int = 0
 ) -> DataFrame:
     """Findings to train on, from a sample of at most ``max_documents`` documents.
 
@@ -119,6 +119,14 @@ def _planted(rng: random.Random, prose: list[str], names: list[str]) -> tuple[st
         size = rng.randint(int(least), int(most or least))
         return "".join(rng.choices(_ALPHABETS[alphabet], k=size))
 
+    def surroundings() -> str:
+        """Prose, at times among other look-alikes or in capitals, which is no sign of a secret."""
+        words = rng.choices(prose, k=rng.choice([0, 1, 6, 6, 6]))
+        if rng.random() < 0.25:
+            words = [*words[: rng.randint(0, 1)], _FIELD.sub(fill, rng.choice(_HARMLESS_FORMATS))]
+            rng.shuffle(words)
+        return " ".join(words).upper() if rng.random() < 0.1 else " ".join(words)
+
     is_secret, ambiguous = rng.random() < 0.45, rng.random() < 0.3
     if is_secret:
         formats, cues = _KEY_FORMATS, _SECRET_CUES + (() if ambiguous else 2 * _NO_CUES)
@@ -130,5 +138,5 @@ def _planted(rng: random.Random, prose: list[str], names: list[str]) -> tuple[st
     cue = _FIELD.sub(fill, rng.choice(cues))
     cue = rng.choice([cue, cue, cue.capitalize(), cue.upper()]) + mailbox + at
     closing = cue[-1] if cue.endswith(('"', "'")) else rng.choice(["", "", "", ".", ",", "@", "\n"])
-    lead, tail = (" ".join(rng.choices(prose, k=rng.choice([0, 1, 6, 6, 6]))) for _ in range(2))
+    lead, tail = surroundings(), surroundings()
     return f"{lead} {cue}"[-BEFORE_CHARS:], value, f"{closing} {tail}"[:AFTER_CHARS], is_secret

@@ -56,7 +56,7 @@ def train_secret_model(
     min_recall: float = 0.98,
     confidence: float = 0.95,
     max_findings: int = 20_000,
-    epochs: int = 4,
+    epochs: int = 10,
 ) -> SecretModel:
     """Fit on a sample of at most ``max_findings`` rows of before, value, after and ``is_secret``.
 
