@@ -18,12 +18,13 @@ from tickloom.models.pretrained import OnnxClassifier
 from tickloom.operators.cleaning import clean_news
 from tickloom.operators.sentiment import Classifier
 from tickloom.plans import ingest, stages
+from tickloom.plans.catch_up import StoredRun
 from tickloom.plans.incremental import FeatureTables
 from tickloom.plans.runs import Run
 from tickloom.queries.catalog import QUERIES
 from tickloom.runtime import build_session, cached
 from tickloom.sources.inputs import Inputs
-from tickloom.sources.workspace import IMPORTED_SENTIMENT, PARQUET, Dataset, Workspace
+from tickloom.sources.workspace import IMPORTED_SENTIMENT, LEDGER, PARQUET, Dataset, Workspace
 from tickloom.streaming.accounts import LedgerStream, LiveTargetStream
 from tickloom.streaming.alerts import RegimeAlertStream
 from tickloom.streaming.core import StreamingJob
@@ -97,6 +98,10 @@ class Jobs:
         """Book and report the input folder's target feed."""
         stages.run_backtest(self.workspace, self.config, self._inputs())
 
+    def shared_capital(self) -> None:
+        """Book the ledger of 'backtest' as one portfolio with a single capital."""
+        stages.store_portfolio(self.workspace, self.workspace.read(LEDGER), self.config)
+
     def run(self) -> None:
         """Run every job from 'clean' to 'backtest', on all tickers or on the scopes."""
         scopes = self._scopes()
@@ -115,6 +120,16 @@ class Jobs:
         tables = FeatureTables(inputs.spark, path, self._classifier(), self.config)
         tables.refresh(self._required("load_no"), inputs.raw_bars(), inputs.raw_news())
 
+    def begin(self) -> None:
+        """Store a run over the raw bars and news for 'catch-up' to continue, as --load-no."""
+        inputs = self._inputs()
+        self._stored_run().begin(self._required("load_no"), inputs.raw_bars(), inputs.raw_news())
+
+    def catch_up(self) -> None:
+        """Fold the JSON downloads into the run that 'begin' stored, as --load-no."""
+        inputs, load_no = self._inputs(), self._required("load_no")
+        self._stored_run().catch_up(load_no, inputs.bar_responses(), inputs.news_pages())
+
     def stream(self) -> None:
         """Run the --stream job over the Parquet files that land in <input>/<table>/."""
         name = self._required("stream")
@@ -152,6 +167,10 @@ class Jobs:
         batch_size = self.options.batch_size
         return Run(self.workspace, self._classifier(), self.config, batch_size=batch_size)
 
+    def _stored_run(self) -> StoredRun:
+        path = f"{self.workspace.root}/stored_run"
+        return StoredRun(self.workspace.spark, path, self._classifier(), self.config)
+
     def _streaming_job(self, name: str, folder: str) -> StreamingJob:
         spark = self.workspace.spark
         match name:

@@ -41,7 +41,7 @@ def _first_arrivals(copies: DataFrame, stored: DataFrame, keys: Sequence[str]) -
     return _with_stored(copies, stored, keys).where(is_first)
 
 
-def _require_in_step(first: AppendTable, last: AppendTable, load_no: int) -> None:
+def require_in_step(first: AppendTable, last: AppendTable, load_no: int) -> None:
     """Refuse to start a load while an earlier one has reached its first table but not its last."""
     started = first.latest_load(before=load_no)
     if started != last.latest_load(before=load_no):
@@ -176,7 +176,7 @@ class SentimentTables:
 
         If a load brings an earlier copy of a stored article, the stored one is withdrawn.
         """
-        _require_in_step(self.articles, self.daily.table, load_no)
+        require_in_step(self.articles, self.daily.table, load_no)
         self.articles.commit(load_no, lambda: self._score_new_articles(load_no, raw_news))
         changes = self.articles.changes(load_no)
         withdrawn = changes.select(
@@ -217,7 +217,7 @@ class FeatureTables:
 
     def refresh(self, load_no: int, raw_bars: DataFrame, raw_news: DataFrame) -> None:
         """Merge a load, recompute the tickers that it touches, and upsert the rows that differ."""
-        _require_in_step(self.bars.table, self.table, load_no)
+        require_in_step(self.bars.table, self.table, load_no)
         self.bars.merge(load_no, raw_bars)
         self.sentiment.merge(load_no, raw_news)
         self.table.commit(load_no, lambda: self._changed_rows(load_no))
@@ -261,7 +261,7 @@ class AccountBook:
 
         Rows at or before an account's last booked one are ignored, so history is never revised.
         """
-        _require_in_step(self.ledger, self.state, load_no)
+        require_in_step(self.ledger, self.state, load_no)
         self.ledger.commit(load_no, lambda: self._booked_rows(load_no, targets))
         position = F.struct("date", "ingest_seq")
         closing = [F.max_by(name, position).alias(name) for name in self.state.schema.names[1:]]

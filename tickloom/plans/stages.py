@@ -9,6 +9,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.analytics import shared_capital
 from tickloom.config import DEFAULTS, StrategyConfig
 from tickloom.operators.cleaning import history_order
 from tickloom.operators.features import feature_store, returns_panel
@@ -124,6 +125,23 @@ def store_report(
     return metrics
 
 
+def store_portfolio(
+    workspace: Workspace, ledger: DataFrame, config: StrategyConfig = DEFAULTS
+) -> DataFrame:
+    """Book a stored ledger, of one row per ticker and date, as a portfolio with one capital.
+
+    Stores its weights after each rebalance, its metrics and its own ledger, which is returned.
+    """
+    calendar = shared_capital.portfolio_calendar(ledger, config)
+    shares = shared_capital.portfolio_weights(ledger, calendar)
+    weights = workspace.write(datasets.PORTFOLIO_WEIGHTS, shares)
+    booked = shared_capital.portfolio_ledger(ledger, calendar, weights, config)
+    portfolio = workspace.write(datasets.PORTFOLIO_LEDGER, booked)
+    metrics = performance_metrics(portfolio.withColumn("account", F.lit("all")), by=["account"])
+    workspace.write(datasets.PORTFOLIO_METRICS, metrics.drop("account", "n_days"))
+    return portfolio
+
+
 def run_backtest(
     workspace: Workspace,
     config: StrategyConfig = DEFAULTS,

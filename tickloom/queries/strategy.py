@@ -4,15 +4,19 @@ from contextlib import suppress
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.errors import JobStopped
 from tickloom.operators.cleaning import clean_news
 from tickloom.plans import stages
+from tickloom.plans.catch_up import StoredRun
 from tickloom.plans.runs import Run
 from tickloom.queries.common import clean_bars, default_strategy, lexicon, market_panel
+from tickloom.runtime import scratch_folder
 from tickloom.schemas import DAY_KEY
 from tickloom.sources import workspace as datasets
 from tickloom.sources.inputs import Inputs
+from tickloom.sources.loads import LOAD_NO
 from tickloom.sources.workspace import Dataset, Workspace
 
 
@@ -83,6 +87,22 @@ def strategy_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.from_feeds(inputs, resume=True)
 
 
+def strategy_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of a stored run after the new downloads, beside each row's earlier value."""
+    inputs = Inputs(spark, data_dir)
+    run = StoredRun(spark, scratch_folder(spark), lexicon(inputs))
+    run.begin(1, inputs.raw_bars(), inputs.raw_news())
+    earlier = run.ledger.read().select(*DAY_KEY, F.col("nav").alias("previous_nav"))
+    run.catch_up(2, inputs.bar_responses(), inputs.news_pages())
+    return run.ledger.read().drop(LOAD_NO).join(earlier, DAY_KEY, "left")
+
+
+def shared_capital_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily account of one portfolio in which all tickers share the capital."""
+    workspace = _workspace_with(datasets.LEDGER, default_strategy(spark, data_dir).ledger())
+    return stages.store_portfolio(workspace, workspace.read(datasets.LEDGER))
+
+
 def _workspace_with(dataset: Dataset, rows: DataFrame) -> Workspace:
     """A new workspace that holds the input of the job to run."""
     workspace = Workspace.scratch(rows.sparkSession)

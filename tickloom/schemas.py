@@ -88,6 +88,7 @@ LIVE_TARGETS = StructType(
         *_doubles("target_weight_raw", "exec_cost_bps"),
     ]
 )
+TARGETS = StructType([*LIVE_TARGETS, *_doubles("ret_1d", *SIGNALS)])
 LEDGER = StructType([INGEST_SEQ, TICKER, DATE, *_doubles(*TARGET_VALUES, *LEDGER_VALUES)])
 
 # Input tables.

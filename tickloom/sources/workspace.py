@@ -70,6 +70,9 @@ LEDGER = Dataset("backtest/ledger", PARQUET, "backtest")
 LEDGER_CSV = Dataset("backtest/ledger_csv", CSV, "backtest", schemas.LEDGER)
 METRICS = Dataset("backtest/metrics", PARQUET, "backtest")
 METRICS_JSON = Dataset("backtest/metrics_json", ROUNDED_JSON, "backtest")
+PORTFOLIO_WEIGHTS = Dataset("shared_capital/weights", PARQUET, "shared-capital")
+PORTFOLIO_LEDGER = Dataset("shared_capital/ledger", PARQUET, "shared-capital")
+PORTFOLIO_METRICS = Dataset("shared_capital/metrics", ROUNDED_JSON, "shared-capital")
 ALPHA_REPORT = Dataset("reports/alphas", CSV, "export", schemas.ALPHA_REPORT)
 TEARSHEET = Dataset("reports/tearsheet", PARQUET, "backtest")
 SUMMARY = Dataset("reports/summary", PARQUET, "backtest")
