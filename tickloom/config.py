@@ -93,6 +93,12 @@ class StrategyConfig:
         if problems:
             raise InvalidConfig("; ".join(problems))
 
+    @property
+    def bars_per_decision(self) -> int:
+        """How many of a ticker's latest bars its latest signal and target depend on."""
+        signal_rows = max(self.mom_lookback, self.rev_lookback) + self.z_window
+        return 1 + max(signal_rows, self.vol_lookback, self.volume_lookback)
+
     def with_gate(self, gate: signals.Gate) -> Self:
         """The same parameters with other weights for the regimes in ``gate``."""
         return replace(self, **{_GATE_FIELDS[regime]: own for regime, own in gate.items()})

@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.analytics import point_in_time
 from tickloom.errors import JobStopped
 from tickloom.operators.cleaning import clean_news
 from tickloom.plans import stages
@@ -103,6 +104,11 @@ def shared_capital_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.store_portfolio(workspace, workspace.read(datasets.LEDGER))
 
 
+def point_in_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each Friday's target and account from the data loaded by then, beside those of hindsight."""
+    return point_in_time.point_in_time_backtest(default_strategy(spark, data_dir))
+
+
 def _workspace_with(dataset: Dataset, rows: DataFrame) -> Workspace:
     """A new workspace that holds the input of the job to run."""
     workspace = Workspace.scratch(rows.sparkSession)

@@ -74,14 +74,11 @@ class LiveTargetStream:
         self.targets.commit(load_no, lambda: self._latest_targets(load_no))
 
     def _recent(self, load_no: int, touched: DataFrame, new_bars: DataFrame) -> DataFrame:
-        config = self.config
-        signal_rows = max(config.mom_lookback, config.rev_lookback) + config.z_window
-        bars_needed = 1 + max(signal_rows, config.vol_lookback, config.volume_lookback)
         stored = self.recent_bars.read(before=load_no, near=touched).drop(LOAD_NO)
         old_bars = stored.join(touched, "ticker", "left_semi")
         bars = old_bars.unionByName(new_bars.select(*schemas.BARS.names))
         age = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("date")))
-        return bars.withColumn("age", age).where(F.col("age") <= bars_needed)
+        return bars.withColumn("age", age).where(F.col("age") <= self.config.bars_per_decision)
 
     def _latest_targets(self, load_no: int) -> DataFrame:
         bars = self.recent_bars.changes(load_no)
