@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCUMENTS, documents, prose
 from tests.rows import table, values
+from tickloom.llm import lm_scoring
 from tickloom.llm.attention import END, Architecture, AttentionModel
 from tickloom.llm.batches import bounds_of
 from tickloom.llm.lm_scoring import Training, score_texts, train_language_model
@@ -113,6 +114,22 @@ def test_scores_are_exact_whichever_words_are_shipped(spark, tokenizer):
     assert shipped[-2].score > 0.97 * before
 
 
+def test_every_token_of_a_large_corpus_is_trained_on_once(spark, tokenizer, monkeypatch):
+    read = Counter()
+
+    def record(network, speller, dealt, first_rate, last_rate):
+        for passage in dealt.collect():
+            read.update(tokens(passage.text)[: None if passage.closes else -1])
+        return network
+
+    monkeypatch.setattr(lm_scoring, "_train_copies", record)
+    odd = [None, "", " " * 600, "漢😀" * 700, "x" * 512, "a\xa0b\vc\n" * 300, "twice", "twice"]
+    texts = [*(prose(4000, seed) for seed in range(100)), *odd]
+    model = train_language_model(documents(spark, texts), tokenizer)
+    assert read.total() == model.n_tokens
+    assert read == Counter(token for text in texts for token in tokens(text))
+
+
 def test_a_model_of_nothing_still_scores(spark, tokenizer):
     model = train_language_model(documents(spark, []), tokenizer, Training(phases=1))
     (row,) = score_texts(documents(spark, ["the cat"]), model).collect()

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.attention import END, Architecture, AttentionModel
@@ -26,11 +26,14 @@ from tickloom.llm.batches import (
     whole_text,
 )
 from tickloom.llm.bpe import Tokenizer
-from tickloom.llm.tables import count_floors, let, spare_name, stored
+from tickloom.llm.tables import count_floors, spare_name, stored
 
 # Each chunk sends a count per different word, or builds a hash table of words, so they are large.
 _CHUNK_BYTES = 16 << 20
-_PASSAGE_BYTES = 512
+# A passage runs on to the end of the word that holds its 512th character.
+_PASSAGE = r"(?s).{1,512}+\S*+"
+# Text with few blanks has very long words, and is spread over more tasks to fit their memory.
+_SUBWORDS_PER_TASK = 4_000_000
 _MAX_SHIPPED_WORD_BYTES = 64
 # No word holds a carriage return, so its subword is free to stand for the end.
 _END_SPELLING = "\r"
@@ -40,16 +43,12 @@ _UNSEEN = END + 1
 
 @dataclass(frozen=True)
 class Training:
-    """How much gradient descent the attention model gets.
+    """How the attention model's pass of gradient descent over all training text is arranged.
 
-    Word and subword counts always cover all training text. Gradient steps read passages drawn
-    evenly from all of it: the given ``share``, 1 for everything, and at least about ``min_words``.
-    They are read in ``phases``. In each, tasks train copies of the model on ``words_per_task``
-    words, and the copies are averaged.
+    The passages are read in ``phases``. In each, tasks train copies of the model on about
+    ``words_per_task`` words, and the copies are averaged.
     """
 
-    share: float = 1 / 64
-    min_words: int = 300_000
     phases: int = 3
     words_per_task: int = 200_000
     rate: float = 0.02
@@ -92,8 +91,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the texts of all rows, repeated or not; a null text is an empty one.
 
-    The network starts from the subword frequencies of the whole corpus. Without any row it gives
-    every subword much the same probability.
+    The network starts from the subword frequencies of the whole corpus, and then trains on every
+    token once. Without any row it gives every subword much the same probability.
     """
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,9 +109,9 @@ def train_language_model(
 
     speller, symbol_counts = _fit_speller(vocabulary, tokenizer)
     network = AttentionModel.from_counts(symbol_counts, shape)
-    share = min(max(training.share, training.min_words / max(n_tokens, 1)), 1.0)
-    tasks = max(math.ceil(share * n_tokens / training.phases / training.words_per_task), 1)
-    passages = stored(_passages(docs, share))
+    loads = max(n_tokens / training.words_per_task, symbol_counts.sum() / _SUBWORDS_PER_TASK)
+    tasks = math.ceil(loads / training.phases)
+    passages = stored(_passages(docs))
     rates = np.linspace(training.rate, 0, training.phases + 1).tolist()
     for phase in range(training.phases):
         due = passages.where(F.pmod("draw", F.lit(training.phases)) == phase)
@@ -206,29 +205,15 @@ def _fit_speller(vocabulary: DataFrame, tokenizer: Tokenizer) -> tuple[Speller,
     return Speller(tokenizer, symbols), counts + 1
 
 
-def _passages(docs: DataFrame, share: float) -> DataFrame:
-    """Cut every text into passages, and keep each with a chance of ``share``, less any cut word."""
-
-    def drawn(data: Column) -> Column:
-        def passage(start: Column) -> Column:
-            return F.struct(
-                F.xxhash64(start, "doc_id").alias("draw"),
-                F.substring(data, start, _PASSAGE_BYTES).cast("string").alias("text"),
-                (start == 1).alias("opens"),
-                (start + _PASSAGE_BYTES > size).alias("closes"),
-            )
-
-        size = F.length(data)
-        starts = F.sequence(F.lit(1), F.greatest(size, F.lit(1)), F.lit(_PASSAGE_BYTES))
-        limit = share * (1 << 32) - (1 << 31)
-        return F.transform(F.filter(starts, lambda at: F.hash("doc_id", size, at) < limit), passage)
-
-    text = F.make_valid_utf8("text")
-    text = F.when(F.col("opens"), text).otherwise(F.regexp_replace(text, r"^\S+", ""))
-    text = F.when(F.col("closes"), text).otherwise(F.regexp_extract(text, r"(?s)^(.*)\s", 1))
-    whole = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    passages = docs.select(F.inline(let(whole, drawn)))
-    return passages.select("draw", text.alias("text"), "closes")
+def _passages(docs: DataFrame) -> DataFrame:
+    """Cut every text between words into passages, of which the last ``closes`` it."""
+    # The added blank gives an empty text a passage too, for its end.
+    cut = F.regexp_extract_all(F.concat(whole_text(), F.lit(" ")), F.lit(_PASSAGE), 0)
+    texts = docs.select("doc_id", cut.alias("parts")).withColumn("n", F.size("parts"))
+    passages = texts.select("doc_id", "n", F.posexplode_outer("parts").alias("place", "text"))
+    closes = F.col("place") == F.col("n") - 1
+    draw = F.xxhash64("doc_id", "place", "text")
+    return passages.select(draw.alias("draw"), "text", closes.alias("closes"))
 
 
 def _train_copies(
