@@ -58,6 +58,21 @@ def test_copies_are_found_in_one_pass_or_in_several(spark):
     assert sorted(in_passes) == sorted(found)
 
 
+def test_every_partial_quote_that_is_similar_enough_is_found(spark):
+    items = {size: [f"w{size}x{place}" for place in range(size)] for size in range(10, 70)}
+    rows = []
+    for size, words in items.items():
+        # A quote needs half of the shingles if it stands alone, and two thirds among other words.
+        alone, among = (math.ceil(share * (size - 2) / 6) + 2 for share in (3, 4))
+        rows += [(size, " ".join(words[at : at + alone])) for at in range(size - alone + 1)]
+        for at in range(size - among + 1):
+            quote = " ".join(words[at : at + among])
+            rows.append((size, f"{prose(30 + at, at)} {quote} {prose(30, size)}"))
+    benchmark = table(spark, BENCHMARK, [(size, " ".join(own)) for size, own in items.items()])
+    found = find_leaks(table(spark, DOCUMENTS, rows), benchmark).collect()
+    assert sum([leak.item_id for leak in row.leaks] == [row.doc_id] for row in found) == len(rows)
+
+
 def test_a_shared_template_weighs_less_than_an_item_s_own_words(spark):
     template, own = prose(40, 1), prose(20, 2, "cc")
     endings = [own, *(prose(20, seed) for seed in range(10, 19))]

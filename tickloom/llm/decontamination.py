@@ -1,4 +1,4 @@
-"""Find benchmark items inside documents, verbatim or lightly edited.
+"""Find benchmark items inside documents, verbatim, cut short or lightly edited.
 
 Item lengths are rounded down to a ladder of window sizes, and every window of that size in an item
 is fingerprinted by SimHash. Overlapping windows of those sizes slide over each document, so closely
@@ -6,6 +6,9 @@ that wherever an item may lie, one of them coincides with one of its own. All fi
 the radius are found. Each hit aligns an item with a stretch of the document of exactly the item's
 length, and the weighted Jaccard similarity of their word shingles decides.
 
+An item is also filed under smaller windows, which fit into the shortest quote of it that could be
+similar enough. Those must match exactly, so no unbroken quote depends on the radius to be found.
+
 Words are lower-cased runs of letters and digits. Words and shingles weigh less the more items have
 them, so that a prompt template which all items share is little evidence for any of them.
 """
@@ -23,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import bounds_of, lists, look_up, map_texts, ranges, structs, whole_text
-from tickloom.llm.simhash import MAX_WEIGHT, HammingIndex, window_fingerprints
+from tickloom.llm.simhash import MAX_WEIGHT, ExactIndex, HammingIndex, window_fingerprints
 from tickloom.llm.tables import count_floors, spare_name, stored
 from tickloom.llm.words import hashed_words, shingles
 
@@ -38,9 +41,10 @@ _WORDS_AT_ONCE = 8192
 class LeakSearch:
     """What counts as a leak, and how it is looked for.
 
-    A verbatim copy is found at any ``radius``. A wider one finds more edited copies, and compares
-    about ten times as many fingerprints with every four bits. A pass over the documents searches
-    for items of about ``words_per_pass`` words in all, and a larger benchmark takes more passes.
+    A verbatim copy is found at any ``radius``, as is an unbroken part of one that reaches
+    ``min_similarity``. A wider radius finds more edited copies, and compares about ten times as
+    many fingerprints with every four bits. A pass over the documents searches for items of about
+    ``words_per_pass`` words in all, and a larger benchmark takes more passes.
     """
 
     min_similarity: float = 0.5
@@ -114,7 +118,7 @@ class _Matcher:
         for row, item, start in sorted(set(self._alignments(words, bounds))):
             first = max(start, bounds[row])
             stop = min(start + len(self._item_words[item]), bounds[row + 1])
-            similarity = self._similarity(item, all_shingles[first : stop - width + 1])
+            similarity = self._similarity(item, all_shingles[first : max(stop - width + 1, first)])
             is_better = item not in best[row] or similarity > best[row][item][0]
             if is_better and similarity >= self.search.min_similarity:
                 item_id = self.items["item_id"][item].as_py()
@@ -129,11 +133,22 @@ class _Matcher:
             steps = ranges(np.zeros_like(counts), counts)
             windows[size] = np.repeat(bounds[:-1], counts) + _stride(size) * steps
         for size, prints in self._fingerprints(words, windows).items():
-            index, items, places = self._indexes[size]
-            window, entry = index.search(prints)
-            starts = windows[size][window]
-            rows = np.searchsorted(bounds, starts, "right") - 1
-            yield from zip(rows.tolist(), items[entry].tolist(), (starts - places[entry]).tolist())
+            for index, items, places in self._indexes[size]:
+                window, entry = index.search(prints)
+                starts = windows[size][window]
+                rows = np.searchsorted(bounds, starts, "right") - 1
+                aligned = starts - places[entry]
+                yield from zip(rows.tolist(), items[entry].tolist(), aligned.tolist())
+
+    def _shortest_quote(self, words: np.ndarray) -> int:
+        """No fewer of an item's words in a row hold ``min_similarity`` of its weight."""
+        own = shingles(words, self.search.shingle_words)
+        # The margin keeps rounding from ruling out a quote that is exactly at the threshold.
+        needed = self.search.min_similarity * self._weight(set(own.tolist())) * (1 - 1e-9)
+        totals = np.append(0, self.shingle_rarity.weights(own).cumsum())
+        stops = np.searchsorted(totals, totals[:-1] + needed)
+        lengths = (stops - np.arange(len(own)))[stops < len(totals)]
+        return max(int(lengths.min(initial=len(own))), 1) + self.search.shingle_words - 1
 
     def _similarity(self, item: int, stretch: np.ndarray) -> float:
         wanted, found = self._item_shingles[item], set(stretch.tolist())
@@ -165,18 +180,21 @@ class _Matcher:
         return [set(shingles(words, width).tolist()) for words in self._item_words]
 
     @cached_property
-    def _indexes(self) -> dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]:
-        """By window size: the index, and each fingerprint's item and place in that item."""
+    def _indexes(self) -> dict[int, list[tuple[HammingIndex | ExactIndex, np.ndarray, np.ndarray]]]:
+        """By window size: each index, with each fingerprint's item and place in that item."""
         windows = defaultdict(list)
         for item, words in enumerate(self._item_words):
-            size = _window_size(len(words))
-            places = np.arange(len(words) - size + 1)
-            prints = self._fingerprints(words, {size: places})[size]
-            windows[size].append((prints, np.full(len(places), item), places))
-        indexes = {}
-        for size, parts in windows.items():
+            radii = {_window_size(self._shortest_quote(words)): 0}
+            radii[_window_size(len(words))] = self.search.radius
+            for size, radius in radii.items():
+                places = np.arange(len(words) - size + 1)
+                prints = self._fingerprints(words, {size: places})[size]
+                windows[size, radius].append((prints, np.full(len(places), item), places))
+        indexes = defaultdict(list)
+        for (size, radius), parts in windows.items():
             prints, items, places = map(np.concatenate, zip(*parts))
-            indexes[size] = (HammingIndex(prints, self.search.radius), items, places)
+            index = HammingIndex(prints, radius) if radius else ExactIndex(prints)
+            indexes[size].append((index, items, places))
         return indexes
 
 

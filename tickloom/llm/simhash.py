@@ -71,5 +71,20 @@ class HammingIndex:
         return np.concatenate(found, axis=1)
 
 
+class ExactIndex:
+    """Finds equal fingerprints, at less cost than a search within a radius of 0."""
+
+    def __init__(self, fingerprints: np.ndarray) -> None:
+        self._entries = np.argsort(fingerprints)
+        self._filed = fingerprints[self._entries]
+
+    def search(self, queries: np.ndarray) -> np.ndarray:
+        """Every equal pair: positions of queries above those of fingerprints."""
+        starts = self._filed.searchsorted(queries)
+        hits = np.flatnonzero(self._filed.take(starts, mode="clip") == queries)
+        sizes = self._filed.searchsorted(queries[hits], "right") - starts[hits]
+        return np.stack([np.repeat(hits, sizes), self._entries[ranges(starts[hits], sizes)]])
+
+
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T.copy()
