@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCUMENTS, by_id, documents, edited, prose
 from tests.rows import table, tuples, values
+from tickloom.llm import decontamination
 from tickloom.llm.decontamination import LeakSearch, drop_contaminated, find_leaks
 from tickloom.llm.simhash import MAX_WEIGHT, HammingIndex, window_fingerprints
 
@@ -85,6 +86,22 @@ def test_a_shared_template_weighs_less_than_an_item_s_own_words(spark):
     assert found[1].leaks == []
 
 
+def test_similarities_are_the_same_when_shared_counts_are_too_many_to_ship(spark, monkeypatch):
+    openings = [prose(20, seed) for seed in range(4)]
+    items = [(n, f"{openings[n % 4]} {prose(30, n, 'cc')}") for n in range(8)]
+    # These end in shingles that only other items share.
+    mixed = [" ".join([*item.split()[:-6], openings[(n + 1) % 4]]) for n, item in items]
+    docs = documents(spark, [None, prose(80, 9), items[0][1], f"{mixed[1]} {mixed[1]}", *mixed])
+    benchmark, search = table(spark, BENCHMARK, items), LeakSearch(words_per_pass=200)
+    shipped = by_id(find_leaks(docs, benchmark))
+    monkeypatch.setattr(decontamination, "_MAX_SHARED_FEATURES", 2)
+    joined = by_id(find_leaks(docs, benchmark, search))
+    assert sum(row.contaminated for row in joined.values()) == 10
+    for at, row in shipped.items():
+        expected = [(pytest.approx(leak[0], rel=1e-12), *leak[1:]) for leak in row.leaks]
+        assert joined[at].asDict() == row.asDict() | {"leaks": expected}
+
+
 def test_odd_rows_and_items_have_defined_results(spark):
     item = ITEMS[30]
     items = [(1, item), (1, item), (None, item), (2, None), (3, "ba da")]

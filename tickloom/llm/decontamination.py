@@ -21,17 +21,25 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import bounds_of, lists, look_up, map_texts, ranges, structs, whole_text
 from tickloom.llm.simhash import MAX_WEIGHT, ExactIndex, HammingIndex, window_fingerprints
-from tickloom.llm.tables import count_floors, spare_name, stored
+from tickloom.llm.tables import spare_name, stored
 from tickloom.llm.words import hashed_words, shingles
 
 _LEAKS = "array<struct<similarity: double, item_id: long, first_word: long>>"
 _LEAK = pa.struct({"similarity": pa.float64(), "item_id": pa.int64(), "first_word": pa.int64()})
+_STRETCHES = (
+    "array<struct<item: long, item_id: long, first_word: long, common: double, whole: double,"
+    " others: array<long>>>"
+)
+_STRETCH = pa.struct(
+    dict.fromkeys(["item", "item_id", "first_word"], pa.int64())
+    | {"common": pa.float64(), "whole": pa.float64(), "others": pa.list_(pa.int64())}
+)
+# Up to this many counts of shared shingles travel to the tasks. More are joined instead.
 _MAX_SHARED_FEATURES = 1_000_000
 _WEIGHT_SLOTS = 1 << 20
 _WORDS_AT_ONCE = 8192
@@ -61,7 +69,8 @@ def find_leaks(
     A leak is an item's best ``similarity``, its ``item_id`` and the ``first_word`` of the earliest
     stretch that reaches it. Null and empty texts are clean, as all are if the benchmark is empty.
     An item that is null or shorter than a shingle matches nothing, and a repeated one counts once.
-    Documents are never shuffled.
+    Documents are not shuffled, unless the items share over a million shingles. Their counts are
+    then joined to the candidate stretches, with the same results.
     """
     found = _with_leaks(docs, benchmark, search, "leaks")
     return found.withColumn("contaminated", F.size("leaks") > 0)
@@ -111,19 +120,39 @@ class _Matcher:
     search: LeakSearch
 
     def leaks(self, texts: pa.Array) -> pa.Array:
+        """The leaks of each text. This needs the rarities of all shingles."""
+        best = [{} for _ in range(len(texts))]
+        for row, item, first_word, stretch in self._stretches(texts):
+            similarity = self._similarity(item, stretch)
+            is_better = item not in best[row] or similarity > best[row][item][0]
+            if is_better and similarity >= self.search.min_similarity:
+                best[row][item] = (similarity, self.items["item_id"][item].as_py(), first_word)
+        return pa.array([list(leaks.values()) for leaks in best], pa.list_(_LEAK))
+
+    def candidates(self, texts: pa.Array) -> pa.Array:
+        """The stretches that may be leaks. This needs the rarities of these items' shingles only.
+
+        Each has a weight in ``common`` with the item's ``whole``, and ``others`` yet to be weighed.
+        """
+        possible = [[] for _ in range(len(texts))]
+        for row, item, first_word, stretch in self._stretches(texts):
+            wanted, found = self._item_shingles[item], set(stretch.tolist())
+            common, whole = self._weight(wanted & found), self._item_weights[item]
+            if common / whole >= self.search.min_similarity:
+                others = np.fromiter(found - wanted, np.uint64).view(np.int64)
+                item_id = self.items["item_id"][item].as_py()
+                possible[row].append((item, item_id, first_word, common, whole, others))
+        return pa.array(possible, pa.list_(_STRETCH))
+
+    def _stretches(self, texts: pa.Array) -> Iterator[tuple[int, int, int, np.ndarray]]:
+        """For each alignment, in order: the text, the item, its first word and the shingles."""
         words, bounds = hashed_words(texts, keep_punctuation=False)
         width = self.search.shingle_words
         all_shingles = shingles(words, width)
-        best = [{} for _ in range(len(texts))]
         for row, item, start in sorted(set(self._alignments(words, bounds))):
             first = max(start, bounds[row])
             stop = min(start + len(self._item_words[item]), bounds[row + 1])
-            similarity = self._similarity(item, all_shingles[first : max(stop - width + 1, first)])
-            is_better = item not in best[row] or similarity > best[row][item][0]
-            if is_better and similarity >= self.search.min_similarity:
-                item_id = self.items["item_id"][item].as_py()
-                best[row][item] = (similarity, item_id, first - bounds[row])
-        return pa.array([list(leaks.values()) for leaks in best], pa.list_(_LEAK))
+            yield row, item, first - bounds[row], all_shingles[first : max(stop - width + 1, first)]
 
     def _alignments(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """For each near fingerprint: the text, the item, and the word at which it would start."""
@@ -179,6 +208,10 @@ class _Matcher:
         width = self.search.shingle_words
         return [set(shingles(words, width).tolist()) for words in self._item_words]
 
+    @cached_property
+    def _item_weights(self) -> list[float]:
+        return list(map(self._weight, self._item_shingles))
+
     @cached_property
     def _indexes(self) -> dict[int, list[tuple[HammingIndex | ExactIndex, np.ndarray, np.ndarray]]]:
         """By window size: each index, with each fingerprint's item and place in that item."""
@@ -201,18 +234,56 @@ class _Matcher:
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch, name: str) -> DataFrame:
     items = stored(_hashed_items(benchmark, search.shingle_words))
     n_items, n_words = items.select(F.count("*"), F.sum(F.size("words"))).first()
-    word_rarity, shingle_rarity = _rarities(items, n_items)
+    word_rarity, shared = _word_rarity(items, n_items), stored(_shared(items, "shingles"))
+    shipped = _rarity(shared, n_items) if shared.count() <= _MAX_SHARED_FEATURES else None
     passes = math.ceil((n_words or 0) / search.words_per_pass)
     found = docs.withColumn(name, F.array().cast(_LEAKS))
     for turn in range(passes):
         due = items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(passes)) == turn)
-        matcher = _Matcher(due.drop("shingles").toArrow(), word_rarity, shingle_rarity, search)
-        leaks = F.concat(name, map_texts(whole_text(), matcher.leaks, _LEAKS))
+        own = due.select(F.explode("shingles").alias("feature"))
+        rarity = shipped or _rarity(shared.join(own, "feature", "left_semi"), n_items)
+        matcher = _Matcher(due.drop("shingles").toArrow(), word_rarity, rarity, search)
         # Storing between passes keeps a task from holding more than one index.
-        found = (stored(found) if turn else found).withColumn(name, F.sort_array(leaks, False))
+        found = stored(found) if turn else found
+        if shipped:
+            leaks = F.concat(name, map_texts(whole_text(), matcher.leaks, _LEAKS))
+            found = found.withColumn(name, F.sort_array(leaks, False))
+        else:
+            found = _with_joined_leaks(found, matcher, shared, name)
     return found
 
 
+def _with_joined_leaks(
+    docs: DataFrame, matcher: _Matcher, shared: DataFrame, name: str
+) -> DataFrame:
+    """Add the matcher's leaks to those in ``name``, weighing its candidates by a join."""
+    row, own = (spare_name(docs) + part for part in ("row", "own"))
+    candidates = map_texts(whole_text(), matcher.candidates, _STRETCHES)
+    numbered = stored(docs.withColumns({own: candidates, row: F.monotonically_increasing_id()}))
+
+    n_items = F.lit(matcher.shingle_rarity.n_items)
+    weight = F.log1p(n_items / F.coalesce("n", F.lit(1))) / F.log1p(n_items)
+    weights = F.collect_list(F.when(F.col("feature").isNotNull(), weight))
+    # Adding in sorted order lets equally similar stretches tie to the last bit.
+    others = F.aggregate(F.sort_array(weights), F.lit(0.0), lambda total, one: total + one)
+    leak = F.struct("similarity", "item_id", "first_word")
+    verified = (
+        numbered.select(row, F.posexplode(own).alias("place", "stretch"))
+        .select(row, "place", "stretch.*")
+        .withColumn("feature", F.explode_outer("others"))
+        .join(shared, "feature", "left")
+        .groupBy(row, "place", "item", "item_id", "first_word", "common", "whole")
+        .agg((F.col("common") / (F.col("whole") + others)).alias("similarity"))
+        .where(F.col("similarity") >= matcher.search.min_similarity)
+        .groupBy(row, "item")
+        .agg(F.max_by(leak, F.struct("similarity", -F.col("first_word"))).alias("leak"))
+        .groupBy(row)
+        .agg(F.collect_list("leak").alias(own))
+    )
+    leaks = F.sort_array(F.concat(name, F.coalesce(own, F.array().cast(_LEAKS))), False)
+    return numbered.drop(own).join(verified, row, "left").withColumn(name, leaks).drop(row, own)
+
+
 def _hashed_items(benchmark: DataFrame, width: int) -> DataFrame:
     def features(texts: pa.Array) -> pa.Array:
         words, bounds = hashed_words(texts, keep_punctuation=False)
@@ -231,18 +302,19 @@ def _hashed_items(benchmark: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _rarities(items: DataFrame, n_items: int) -> Iterator[_Rarity]:
-    """The rarities of words and then of shingles, counted over all items."""
-    sets = F.array(F.array_distinct("words"), F.array_distinct("shingles"))
-    shared = stored(
-        items.select(F.posexplode(sets).alias("kind", "features"))
-        .select("kind", F.explode("features").alias("feature"))
-        .groupBy("kind", "feature")
-        .agg(F.count("*").alias("n"))
-        .where(F.col("n") > 1)
-    )
-    floor = max(count_floors(shared, F.col("kind"), _MAX_SHARED_FEATURES).values(), default=1)
-    listed = shared.where(F.col("n") >= floor).toArrow().sort_by("feature")
-    for kind in range(2):
-        own = listed.filter(pc.equal(listed["kind"], kind))
-        yield _Rarity(own["feature"].to_numpy(), own["n"].to_numpy(), n_items)
+def _shared(items: DataFrame, column: str) -> DataFrame:
+    """Each ``feature`` in the column that several items have, and their number ``n``."""
+    features = items.select(F.explode(F.array_distinct(column)).alias("feature"))
+    return features.groupBy("feature").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+
+
+def _word_rarity(items: DataFrame, n_items: int) -> _Rarity:
+    """For each slot of the fingerprints' weight table, the shared word with the highest hash."""
+    slots = _shared(items, "words").groupBy(F.col("feature").bitwiseAND(_WEIGHT_SLOTS - 1))
+    last = slots.agg(F.max(F.struct("feature", "n")).alias("word"))
+    return _rarity(last.select("word.*"), n_items)
+
+
+def _rarity(counts: DataFrame, n_items: int) -> _Rarity:
+    listed = counts.toArrow().sort_by("feature")
+    return _Rarity(listed["feature"].to_numpy(), listed["n"].to_numpy(), n_items)
