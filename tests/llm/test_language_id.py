@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import DOCUMENTS, SYLLABLES, documents, prose
+from tests.llm.corpus import DOCUMENTS, SYLLABLES, by_id, documents, prose
 from tests.rows import table, tuples, values
 from tickloom.llm import language_id
 from tickloom.llm.language_id import (
@@ -63,10 +63,26 @@ def test_code_lengths_are_exact_wherever_pieces_end(models, monkeypatch):
         np.testing.assert_allclose(models.code_lengths(pa.array(texts)), expected)
 
 
-def test_pruned_trees_fit_their_budget_and_still_give_distributions(spark):
-    pruned = train_language_models(table(spark, DOCUMENTS, TRAINING), ORDER, max_grams=600)
-    for tree in pruned.trees.values():
-        assert 0 < len(tree.grams) <= 200
+@pytest.mark.parametrize("max_grams", [600, 4000])
+def test_results_are_the_same_however_few_grams_a_pass_takes(spark, max_grams):
+    twin = [(None, text, "zz") for _, text, lang in TRAINING if lang == "aa"]
+    training = table(spark, DOCUMENTS, TRAINING + twin)
+    texts = [None, "", "12", "n", "k ☃", *(prose(30, 99, lang) for lang in SYLLABLES)]
+    docs, split = documents(spark, texts), train_language_models(training, ORDER, max_grams)
+    expected = by_id(identify_languages(docs, train_language_models(training, ORDER)))
+    found = by_id(identify_languages(docs, split))
+    for at, row in expected.items():
+        score = pytest.approx(row.score, rel=1e-12)
+        assert found[at].asDict() == row.asDict() | {"score": score}
+    clear = {at for at, row in expected.items() if row.score > 0.65}
+    assert by_id(keep_identified(docs, split)).keys() == clear
+
+
+def test_trees_beyond_the_budget_go_whole_and_alone_and_give_distributions(spark, models):
+    split = train_language_models(table(spark, DOCUMENTS, TRAINING), ORDER, max_grams=600)
+    for lang, due in zip(SYLLABLES, split.passes(), strict=True):
+        (tree,) = due.trees.values()
+        assert np.array_equal(tree.grams, models.trees[lang].grams)
         for context in (b"aba", b"r d", b"???"):
             grams = int.from_bytes(b"\1" + context + b"\0") + np.arange(256)
             assert np.exp2(-tree.bits(grams, ORDER)).sum() == pytest.approx(1)

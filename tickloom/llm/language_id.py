@@ -21,12 +21,13 @@ from tickloom.llm.batches import (
     look_up,
     map_texts,
     raw_bytes,
+    runs,
     segment_sums,
     structs,
     text_chunks,
     whole_text,
 )
-from tickloom.llm.tables import count_floors, stored, with_fields
+from tickloom.llm.tables import spare_name, stored, with_fields
 
 UNDETERMINED = "und"
 
@@ -78,11 +79,15 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """The context trees of all learned languages, in the order of their names."""
+    """The context trees of learned languages, in the order of their names."""
 
     order: int
     trees: dict[str, ContextTree]
 
+    def passes(self) -> Iterator["LanguageModels"]:
+        """The models of each pass over the texts. These need only one."""
+        yield self
+
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each language (column) needs for each whole text (row)."""
         lengths = np.zeros((len(texts), len(self.trees)))
@@ -108,13 +113,33 @@ class LanguageModels:
         )
 
 
-def train_language_models(
-    docs: DataFrame, order: int = 3, max_grams: int = 2_000_000
-) -> LanguageModels:
+@dataclass(frozen=True)
+class StoredLanguageModels:
+    """The stored ``counts`` of languages whose trees are built one of the ``groups`` at a time."""
+
+    order: int
+    counts: DataFrame
+    groups: list[list[str]]
+
+    def passes(self) -> Iterator[LanguageModels]:
+        """The models of each pass over the texts, in the order of the languages' names."""
+        for group in self.groups:
+            due = self.counts.where(F.col("lang").isin(group)).toArrow().sort_by("gram")
+            trees = {}
+            for lang in group:
+                own = due.filter(pc.equal(due["lang"], lang))
+                trees[lang] = ContextTree.from_counts(own["gram"].to_numpy(), own["n"].to_numpy())
+            yield LanguageModels(self.order, trees)
+
+
+Models = LanguageModels | StoredLanguageModels
+
+
+def train_language_models(docs: DataFrame, order: int = 3, max_grams: int = 2_000_000) -> Models:
     """Count the contexts of up to ``order`` bytes in every whole text that has a ``lang``.
 
-    The trees travel to every task, so they share a budget of ``max_grams`` entries. A language that
-    exceeds its share loses its rarest entries, whose bytes are then coded in shorter contexts.
+    Trees are always whole. A pass over the texts takes trees of ``max_grams`` entries in all to the
+    tasks, or a single larger one. More languages take more passes, so that limit changes no result.
     """
     if not 0 <= order <= 6:
         raise InvalidConfig("the context order must be from 0 to 6")
@@ -137,30 +162,45 @@ def train_language_models(
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
     )
-    floors = count_floors(counts, F.col("lang"), max_grams)
-    if not floors:
-        return LanguageModels(order, {})
-    floor = F.map_from_arrays(F.lit(list(floors)), F.lit(list(floors.values())))[F.col("lang")]
-    kept = counts.where(F.col("n") >= floor).toArrow().sort_by("gram")
-    trees = {}
-    for lang in sorted(floors):
-        own = kept.filter(pc.equal(kept["lang"], lang))
-        trees[lang] = ContextTree.from_counts(own["gram"].to_numpy(), own["n"].to_numpy())
-    return LanguageModels(order, trees)
-
-
-def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
+    sizes = dict(sorted(counts.groupBy("lang").count().collect()))
+    groups = [list(sizes)[run] for run in runs(np.array(list(sizes.values())), max_grams)]
+    models = StoredLanguageModels(order, counts, groups)
+    return models if len(groups) > 1 else next(models.passes(), LanguageModels(order, {}))
+
+
+def identify_languages(docs: DataFrame, models: Models) -> DataFrame:
     """Add ``lang_pred``, its posterior ``score`` and its ``code_bits``, from the whole text alone.
 
     A text that is null or has no letter gets ``und``, 0 and null, as every text does if no
     language was learned. A tie goes to the language whose name sorts first. Nothing is shuffled.
     """
-    return with_fields(docs, _prediction(models))
+    name = spare_name(docs)
+    return with_fields(_with_prediction(docs, models, name), F.col(name)).drop(name)
 
 
-def keep_identified(docs: DataFrame, models: LanguageModels, min_score: float = 0.65) -> DataFrame:
+def keep_identified(docs: DataFrame, models: Models, min_score: float = 0.65) -> DataFrame:
     """The unchanged rows whose language has a score above ``min_score``; ``und`` never has."""
-    return docs.where(_prediction(models)["score"] > min_score)
+    name = spare_name(docs)
+    return _with_prediction(docs, models, name).where(F.col(name)["score"] > min_score).drop(name)
+
+
+def _with_prediction(docs: DataFrame, models: Models, name: str) -> DataFrame:
+    passes = models.passes()
+    found = docs.withColumn(name, _prediction(next(passes)))
+    for due in passes:
+        # Storing between passes keeps a task from holding more than one group of trees.
+        found = stored(found).withColumn(name, _merged(F.col(name), _prediction(due)))
+    return found
+
+
+def _merged(earlier: Column, later: Column) -> Column:
+    """The prediction among the languages of both. A tie goes to the earlier one."""
+    best = F.when(later["code_bits"] < earlier["code_bits"], later).otherwise(earlier)
+
+    def odds(part: Column) -> Column:
+        return F.try_divide(F.pow(2.0, best["code_bits"] - part["code_bits"]), part["score"])
+
+    return best.withField("score", F.coalesce(1 / (odds(earlier) + odds(later)), F.lit(0.0)))
 
 
 def _prediction(models: LanguageModels) -> Column:
