@@ -71,6 +71,30 @@ def test_held_out_findings_meet_the_recall_and_are_calibrated(spark, model):
     assert np.mean((chances - secret) ** 2) < 0.01 and abs(chances.mean() - secret.mean()) < 0.01
 
 
+def test_the_value_after_a_cue_is_masked_whatever_its_characters(spark, model):
+    # These passwords are made up for the test.
+    cued = {
+        "log in with pwd={} today": "P@ssw0rd!",
+        "passphrase: {}": "correcthorsebattery",
+        'set passphrase = "{}" there': "correct horse battery",
+        "the password is {}, he said": "Tr0ub4dor&3",
+        "see db://admin:{}@host/main": "h#nt3r!x",
+    }
+    clean = ["the password is required", "a token of thanks", "the secret garden", "pwd="]
+    docs = documents(spark, [*(text.format(value) for text, value in cued.items()), *clean])
+    expected = [*(text.format("[SECRET]") for text in cued), *clean]
+    assert values(redact_secrets(docs, model), "text", "doc_id") == expected
+
+
+def test_the_recall_holds_when_whole_texts_are_scanned(spark, model):
+    other = documents(spark, [prose(400, seed) for seed in range(100, 110)])
+    secrets = labelled_findings(other, planted=3000, seed=1).where("is_secret")
+    found = scan_secrets(secrets.withColumn("text", F.concat("before", "value", "after")), model)
+    start, end = F.length("before"), F.length("before") + F.length("value")
+    masked = F.exists("secrets", lambda span: (span["value_at"] <= start) & (span["end"] >= end))
+    assert found.select(F.avg(masked.cast("int"))).first()[0] >= 0.98
+
+
 def test_the_context_decides_an_ambiguous_value(model):
     cues = ["the password is ", "fixed in commit "]
     secret, harmless = model.probabilities([Candidate(cue, "9f3c1e7ab2d4", " ok") for cue in cues])

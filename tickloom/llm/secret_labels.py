@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.batches import map_texts, whole_text
 from tickloom.llm.secret_model import AFTER_CHARS, BEFORE_CHARS
-from tickloom.llm.secret_scan import base_spans, candidates
+from tickloom.llm.secret_scan import base_spans, candidates, cued_values
 from tickloom.llm.tables import bounded_sample, stored
 
 _FINDING = "before string, value string, after string, is_secret boolean"
@@ -35,6 +35,8 @@ _ALPHABETS = {
     "a": string.ascii_letters + string.digits,
     "b": string.ascii_letters + string.digits + "+/",
     "u": string.ascii_letters + string.digits + "-_",
+    "s": "!@#$%^&*?",
+    "p": string.ascii_letters + string.digits + "!@#$%^&*?",
 }
 _FIELD = re.compile(r"\{(?:([wW])ord|(\w)(\d+)(?:-(\d+))?)\}")
 
@@ -65,6 +67,22 @@ _SECRET_CUES = (
     "api key ", "secret key is ", 'SECRET_KEY = "', "access_key=", "private_key: '", "credential ",
     "token ", "--password ", "://admin:",
 )
+# Passwords that people choose. Those of letters alone are only told from prose where assigned.
+_PASSWORD_FORMATS = ("{a1-4}{s1}{p4-12}", "{Word}{s1}{d1-4}", "{word}{d1-4}{s0-1}", "{U1}{s1}{l6}!")
+_PASSPHRASE_FORMATS = ("{word}{word}{word}", "{word}-{word}", "{c6-24}")
+_ASSIGNING_CUES = (
+    "passphrase: ", "passphrase=", 'passphrase = "', "pwd=", "pwd: ", "DB_PASS=", "password=",
+    "password: ", 'password": "', 'SECRET_KEY = "',
+)
+# Only quotes tell where a value with blanks ends.
+_QUOTED_FORMATS = ("{word} {word} {word}", "{word} {word}")
+_QUOTING_CUES = tuple(cue for cue in _SECRET_CUES + _ASSIGNING_CUES if cue.endswith(('"', "'")))
+# Prose about credentials, in which the next word is no secret.
+_PROSE_FORMATS = ("{word}", "{word}", "{Word}", "{c1-4}", "{c2-12}", "{d1-3}", "{word})", "{word}?")
+_PROSE_CUES = (
+    "password ", "password is ", "passphrase ", "secret ", "secret is ", "token ", "token is ",
+    "bearer ", "auth ", "credential ", "credentials ", "api key ", "private key is ", "pwd ",
+)
 _HARMLESS_CUES = (
     "commit ", "revision ", "request id ", "order ", "invoice no. ", "build=", 'id="', "uuid: ",
     "serial number ", "model ", "ticket #", "version: ", "tracking code ", "user ", "see ", "ref=",
@@ -106,8 +124,9 @@ def labelled_findings(
 
 
 def _certain_findings(text: str) -> Iterator[tuple[str, str, str, bool]]:
-    for _, candidate, covered in candidates(text, base_spans(text)):
-        if covered or _PLAINLY_HARMLESS.fullmatch(candidate.value):
+    cued = {start for start, _ in cued_values(text)}
+    for start, candidate, covered in candidates(text, base_spans(text)):
+        if covered or (start not in cued and _PLAINLY_HARMLESS.fullmatch(candidate.value)):
             yield (*candidate, covered)
 
 
@@ -132,11 +151,22 @@ def _planted(rng: random.Random, prose: list[str], names: list[str]) -> tuple[st
         formats, cues = _KEY_FORMATS, _SECRET_CUES + (() if ambiguous else 2 * _NO_CUES)
     else:
         formats, cues = _HARMLESS_FORMATS, _HARMLESS_CUES + 2 * _NO_CUES
-    filled = _FIELD.sub(fill, rng.choice(_AMBIGUOUS_FORMATS if ambiguous else formats))
-    shouted = not is_secret and rng.random() < 0.15
-    mailbox, at, value = (filled.upper() if shouted else filled).rpartition("@")
+    if ambiguous:
+        formats = _AMBIGUOUS_FORMATS
+    elif rng.random() < 0.3:
+        chosen = [
+            (_PASSWORD_FORMATS, _SECRET_CUES + _ASSIGNING_CUES),
+            (_PASSPHRASE_FORMATS, _ASSIGNING_CUES),
+            (_QUOTED_FORMATS, _QUOTING_CUES),
+        ]
+        formats, cues = rng.choice(chosen) if is_secret else (_PROSE_FORMATS, _PROSE_CUES)
+    mailbox, at, value = "", "", _FIELD.sub(fill, rng.choice(formats))
+    if not is_secret:
+        mailbox, at, value = (value.upper() if rng.random() < 0.15 else value).rpartition("@")
     cue = _FIELD.sub(fill, rng.choice(cues))
     cue = rng.choice([cue, cue, cue.capitalize(), cue.upper()]) + mailbox + at
     closing = cue[-1] if cue.endswith(('"', "'")) else rng.choice(["", "", "", ".", ",", "@", "\n"])
+    if cue.startswith("://"):
+        closing = "@"
     lead, tail = surroundings(), surroundings()
     return f"{lead} {cue}"[-BEFORE_CHARS:], value, f"{closing} {tail}"[:AFTER_CHARS], is_secret

@@ -32,6 +32,19 @@ _RUN_FROM_SIGN = re.compile(
 )
 _MIN_CANDIDATE_CHARS = 8
 
+# The value after a credential cue is a candidate too, whatever its characters and its length: all
+# between its quotes, up to the host of an address, or else up to the next blank.
+_CUE = re.compile(
+    r"""(?: pass(?:word|wd|phrase) | pwd | secret | token | credentials?
+          | (?<![a-z]) (?:bearer | auth) | (?<=_) pass | (?<![a-z]) pass (?=["']?[ \t]*[:=])
+          | (?:api|access|private) [ _-]? key )
+        (?:[ _-]? key)?+ (?:["']? [ \t]*+ (?:=>|:=|[:=]) [ \t]*+ | [ \t]++ (?:is :? [ \t]++)?+)
+      | (?P<address> :// [^\s:/@]*+ : (?=[^\s/]+@) )""",
+    re.IGNORECASE | re.ASCII | re.VERBOSE,
+)
+_CUED_VALUE = re.compile(r""""((?:\\.|[^"\n])*+)"|'((?:\\.|[^'\n])*+)'|["']?(\S*[^\s.,;"'])""")
+_ADDRESS_PASSWORD = re.compile(r"([^\s/]+)@")
+
 _SPANS = "array<struct<kind: string, start: long, end: long, value_at: long, probability: double>>"
 _PLACES = dict.fromkeys(["start", "end", "value_at"], pa.int64())
 _SPAN = pa.struct({"kind": pa.string(), **_PLACES, "probability": pa.float64()})
@@ -95,15 +108,29 @@ def candidates(text: str, known: list[Span]) -> Iterator[tuple[int, Candidate, b
     covered = np.zeros(len(text) if known else 0, bool)
     for span in known:
         covered[span.start : span.end] = True
+    for start, end in sorted({*_runs(text), *cued_values(text)}, key=lambda at: (at[0], -at[1])):
+        before, after = text[max(start - BEFORE_CHARS, 0) : start], text[end : end + AFTER_CHARS]
+        candidate = Candidate(before, text[start:end], after)
+        yield start, candidate, bool(known and covered[start:end].all())
+
+
+def cued_values(text: str) -> Iterator[tuple[int, int]]:
+    """The start and the end of each value after a credential cue, unless it is part of another."""
+    done = 0
+    for cue in _CUE.finditer(text):
+        pattern = _ADDRESS_PASSWORD if cue["address"] else _CUED_VALUE
+        if cue.end() >= done and (hit := pattern.match(text, cue.end())) and hit[hit.lastindex]:
+            start, done = hit.span(hit.lastindex)
+            yield start, done
+
+
+def _runs(text: str) -> Iterator[tuple[int, int]]:
     done = 0
     for sign in _RUN_FROM_SIGN.finditer(text):
         start = done + len(text[done : sign.start()].rstrip(_RUN_CHARS))
         value, done = text[start : sign.end()].rstrip("."), sign.end()
         if len(value) >= _MIN_CANDIDATE_CHARS:
-            end = start + len(value)
-            before = text[max(start - BEFORE_CHARS, 0) : start]
-            after = text[end : end + AFTER_CHARS]
-            yield start, Candidate(before, value, after), bool(known and covered[start:end].all())
+            yield start, start + len(value)
 
 
 def _find_secrets(texts: list[str], model: SecretModel) -> list[list[Span]]:
@@ -111,8 +138,10 @@ def _find_secrets(texts: list[str], model: SecretModel) -> list[list[Span]]:
     seen = [(own, *found) for text, own in zip(texts, spans) for found in candidates(text, own)]
     chances = model.probabilities([candidate for _, _, candidate, _ in seen])
     for (own, start, candidate, covered), chance in zip(seen, chances.tolist()):
-        if chance >= model.threshold and not covered:
-            own.append(Span(MODEL_KIND, start, start + len(candidate.value), start, chance))
+        end = start + len(candidate.value)
+        reported = own and own[-1].kind == MODEL_KIND and end <= own[-1].end
+        if chance >= model.threshold and not covered and not reported:
+            own.append(Span(MODEL_KIND, start, end, start, chance))
     # Spans were gathered kind by kind, and the sort is stable.
     return [sorted(own, key=lambda span: span.start) for own in spans]
 
