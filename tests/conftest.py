@@ -30,6 +30,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def large(spark: SparkSession) -> SparkSession:
+    """A session that plans as it would for large tables, and shows the whole plan up front."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
 @pytest.fixture
 def short_segments(spark: SparkSession) -> Iterator[int]:
     """Make every series of more than 40 rows count as too long for one task."""

@@ -1,12 +1,11 @@
 """The properties of the physical plans that decide whether the jobs scale."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.plans import explained, nodes
 from tests.rows import config_table
 from tickloom.analytics.sweeps import parameter_sweep
 from tickloom.operators.sentiment import daily_sentiment
@@ -20,26 +19,6 @@ JIT_LIMIT = 8_000
 """The JVM interprets, rather than compiles, any method with more bytes than this."""
 
 
-@pytest.fixture(scope="module")
-def large(spark):
-    """A session that plans as it would for large tables, and shows the whole plan up front."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    return session
-
-
-def explained(rows, mode="formatted"):
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
-
-
-def nodes(plan, name):
-    """The descriptions of the plan's nodes of one kind."""
-    return re.findall(rf"^\(\d+\) {name}\b.*?(?=\n\n)", plan, re.MULTILINE | re.DOTALL)
-
-
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.calendar import is_rebalance_day, utc_date
-from tickloom.operators.cleaning import article_key, normalise_news, scope_filter, valid_bars
+from tickloom.operators.cleaning import article_key, normalise_news, valid_bars
 from tickloom.operators.copies import first_copies
 from tickloom.operators.features import returns_panel
 from tickloom.operators.ledger import capped_position, value_accounts
 from tickloom.operators.portfolio import portfolio_targets
+from tickloom.operators.scopes import scope_filter
 from tickloom.operators.sentiment import score_news
 from tickloom.operators.signals import alpha_signals
 from tickloom.plans.strategy import Strategy

@@ -44,6 +44,10 @@ class Jobs:
         scopes = self._scopes(required=True)
         ingest.ingest_and_clean(scopes, self._inputs(), self.workspace, self.options.strict)
 
+    def sort_feeds(self) -> None:
+        """Copy the raw bars and news to <output>/feeds by ticker, so scoped runs read less."""
+        ingest.sort_feeds(self._inputs(), f"{self.workspace.root}/feeds")
+
     def clean(self) -> None:
         """Clean the raw bar and news tables, or their part in the scopes."""
         inputs, scopes = self._inputs(), self._scopes()

@@ -16,20 +16,10 @@ from tickloom import schemas
 from tickloom.functions.calendar import parse_instant, utc_date
 from tickloom.functions.numeric import is_number
 from tickloom.operators.copies import arrival_columns, first_copies
+from tickloom.operators.scopes import Scopes, scope_filter
 from tickloom.schemas import BAR_VALUES, DAY_KEY
 
 
-def scope_filter(rows: DataFrame, scopes: DataFrame) -> DataFrame:
-    """Keep the rows whose ticker has a scope and whose date lies in it, both ends included.
-
-    Spark broadcasts scopes that are small enough. Otherwise this is a plain semi join, in which
-    adaptive execution splits the partition of a very large ticker.
-    """
-    ranges = scopes.select(F.col("ticker").alias("scope_ticker"), "start_date", "end_date")
-    in_range = F.col("date").between(F.col("start_date"), F.col("end_date"))
-    return rows.join(ranges, (F.col("ticker") == F.col("scope_ticker")) & in_range, "left_semi")
-
-
 def time_order(rows: DataFrame) -> DataFrame:
     """Sort by ticker, date and arrival, for output. A large ticker spans consecutive files."""
     return rows.orderBy(*DAY_KEY, *arrival_columns(rows))
@@ -121,4 +111,5 @@ def news_in_scope(raw_news: DataFrame, scopes: DataFrame | None) -> DataFrame:
     """
     if scopes is None:
         return clean_news(raw_news)
-    return scope_filter(clean_news(raw_news.join(scopes, "ticker", "left_semi")), scopes)
+    wanted = Scopes(scopes)
+    return wanted.days_of(clean_news(wanted.tickers_of(raw_news)))

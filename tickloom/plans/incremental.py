@@ -21,6 +21,7 @@ from tickloom.functions.accounting import drawdown
 from tickloom.operators import cleaning
 from tickloom.operators.features import feature_store, returns_panel
 from tickloom.operators.ledger import booking_order, position_ledger
+from tickloom.operators.scopes import scope_filter
 from tickloom.operators.sentiment import Classifier, score_news
 from tickloom.operators.series import running_max
 from tickloom.plans.controls import log_problems
@@ -109,7 +110,7 @@ class PanelTable:
 
     def rerun(self, load_no: int, bars: DataFrame, scopes: DataFrame) -> None:
         """Rebuild each scoped ticker from its range. A scope without bars is reported instead."""
-        in_scope = cleaning.scope_filter(bars, scopes)
+        in_scope = scope_filter(bars, scopes)
         self.rebuild(load_no, in_scope)
         rebuilt = self.table.changes(load_no).where(F.col(DELETED))
         self.failures.commit(load_no, lambda: scopes.join(rebuilt, "ticker", "left_anti"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
-from tickloom.operators import cleaning, sentiment
+from tickloom.operators import cleaning, scopes, sentiment
 from tickloom.plans import ingest, stages
 from tickloom.queries.common import lexicon
 from tickloom.runtime import scratch_folder
@@ -31,7 +31,7 @@ def ingest_news(spark: SparkSession, data_dir: str) -> DataFrame:
 def scope_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw bars of the tickers and date ranges that the run scopes ask for."""
     inputs = Inputs(spark, data_dir)
-    in_scope = cleaning.scope_filter(inputs.raw_bars(), inputs.run_scopes())
+    in_scope = scopes.scope_filter(inputs.raw_bars(), inputs.run_scopes())
     return in_scope.select("ingest_seq", *schemas.BARS.names)
 
 
