@@ -25,11 +25,6 @@ def time_order(rows: DataFrame) -> DataFrame:
     return rows.orderBy(*DAY_KEY, *arrival_columns(rows))
 
 
-def history_order(daily: DataFrame) -> DataFrame:
-    """Keep each ticker's days together and in order, without the sampling pass of a full sort."""
-    return daily.repartition("ticker").sortWithinPartitions(*DAY_KEY)
-
-
 def bar_fault() -> Column:
     """The first reason for which a bar's values are unusable; null for a good bar."""
     complete = functools.reduce(operator.and_, (is_number(F.col(name)) for name in BAR_VALUES))

@@ -1,6 +1,6 @@
 """The market panel, and the feature store that adds news sentiment to it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom import schemas
@@ -8,6 +8,8 @@ from tickloom.config import DEFAULTS, StrategyConfig
 from tickloom.functions import market
 from tickloom.schemas import DAY_KEY
 
+_SENTIMENT = ["sent_mean", "sent_sum", "sent_count"]
+
 
 def returns_panel(bars: DataFrame, config: StrategyConfig = DEFAULTS) -> DataFrame:
     """Add returns, volatility and liquidity to clean bars.
@@ -35,4 +37,19 @@ def feature_store(panel: DataFrame, daily_sentiment: DataFrame) -> DataFrame:
     """Add each day's sentiment to the panel; 0 without news. News of other days is not used."""
     # Daily sentiment is about as large as the panel, whatever the planner's estimate says.
     daily = daily_sentiment.select(*schemas.DAILY_SENTIMENT.names).hint("merge")
-    return panel.join(daily, DAY_KEY, "left").fillna(0, ["sent_mean", "sent_sum", "sent_count"])
+    return panel.join(daily, DAY_KEY, "left").fillna(0, _SENTIMENT)
+
+
+def merge_sentiment(panel: DataFrame, daily_sentiment: DataFrame) -> DataFrame:
+    """``feature_store`` for tables that are bucketed by ticker, which it does not shuffle.
+
+    Spark would partition them anew for a join on ticker and date. Sorted into one sequence instead,
+    a day's sentiment is the row just before its bar.
+    """
+    news = daily_sentiment.select(*DAY_KEY, F.struct("date", *_SENTIMENT).alias("_news"))
+    is_bar = F.col("_news").isNull()
+    before = F.lag("_news").over(Window.partitionBy("ticker").orderBy("date", is_bar))
+    bars = panel.unionByName(news, allowMissingColumns=True).withColumn("_before", before)
+    same_day = F.when(F.col("_before.date") == F.col("date"), F.col("_before"))
+    values = [same_day[name].alias(name) for name in _SENTIMENT]
+    return bars.where(is_bar).select(*panel.columns, *values).fillna(0, _SENTIMENT)

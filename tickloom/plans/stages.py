@@ -1,7 +1,8 @@
 """The strategy's stages as jobs: each reads what an earlier one stored, and stores its own output.
 
 A job whose input is missing fails with the name of the job to run first. A rerun replaces its
-earlier output.
+earlier output. The stored tables are bucketed by ticker, so no job from the panel to the report
+shuffles a row.
 """
 
 import logging
@@ -11,8 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.analytics import shared_capital
 from tickloom.config import DEFAULTS, StrategyConfig
-from tickloom.operators.cleaning import history_order
-from tickloom.operators.features import feature_store, returns_panel
+from tickloom.operators.features import merge_sentiment, returns_panel
 from tickloom.operators.ledger import booking_order, position_ledger
 from tickloom.operators.metrics import metrics_summary, performance_metrics, tearsheet_series
 from tickloom.operators.portfolio import portfolio_targets
@@ -21,7 +21,7 @@ from tickloom.operators.signals import alpha_report, alpha_signals
 from tickloom.operators.splits import walk_forward_splits
 from tickloom.operators.validation import bookable_rows, judge_targets, sanity_checks
 from tickloom.plans.controls import KillSwitch, environment_switch, log_problems, stop_if
-from tickloom.runtime import checkpointed, spread
+from tickloom.runtime import spread
 from tickloom.schemas import LEDGER_VALUES
 from tickloom.sources import workspace as datasets
 from tickloom.sources.inputs import Inputs
@@ -53,7 +53,7 @@ def store_scored_news(
 def store_daily_sentiment(workspace: Workspace, scored: DataFrame) -> DataFrame:
     """Add scored articles up by ticker and day, and store that, also as CSV in date order."""
     daily = workspace.write(datasets.DAILY_SENTIMENT, daily_sentiment(scored))
-    workspace.write(datasets.DAILY_SENTIMENT_CSV, history_order(daily))
+    workspace.write(datasets.DAILY_SENTIMENT_CSV, daily)
     return daily
 
 
@@ -61,7 +61,7 @@ def merge_features(
     workspace: Workspace, sentiment: Dataset = datasets.DAILY_SENTIMENT
 ) -> DataFrame:
     """Store the panel with its daily ``sentiment``, as Parquet and as CSV."""
-    merged = feature_store(workspace.read(datasets.PANEL), workspace.read(sentiment))
+    merged = merge_sentiment(workspace.read(datasets.PANEL), workspace.read(sentiment))
     features = workspace.write(datasets.FEATURES, merged)
     workspace.write(datasets.FEATURES_CSV, features)
     return features
@@ -103,7 +103,7 @@ def store_ledger(
     workspace: Workspace, targets: DataFrame, config: StrategyConfig = DEFAULTS
 ) -> DataFrame:
     """Validate targets, report the tickers that fail, and store the ledger of the others."""
-    judged = checkpointed(judge_targets(targets))
+    judged = judge_targets(targets)
     rejected = sanity_checks(judged).where(~F.col("passed"))
     log_problems(workspace.write(datasets.REJECTED_TICKERS, rejected), "Rejected targets")
     ledger = workspace.write(datasets.LEDGER, position_ledger(bookable_rows(judged), config))

@@ -82,14 +82,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def partition_count(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition ``rows`` ahead of work that costs much per byte.
 
     Adaptive execution merges partitions by their size alone; an explicit count keeps them apart.
     """
-    settings = rows.sparkSession.conf
-    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return rows.repartition(int(initial or settings.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(partition_count(rows.sparkSession), *keys)
 
 
 def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:

@@ -16,8 +16,13 @@ METRIC_DECIMALS = 10
 RUN_MARKER = "_RUN-"
 """How the name of the empty file starts that says which run wrote a dataset."""
 
+BUCKET_MARKER = "_BUCKETS-"
+"""How the name of the empty file starts that says how many buckets a dataset has."""
+
 # What a dataset's folder may hold: parts, markers, and checksums of both.
-_DATASET_FILE = re.compile(rf"\.?(part-|_SUCCESS|{RUN_MARKER}|_temporary|__magic|spark-staging-)")
+_DATASET_FILE = re.compile(
+    rf"\.?(part-|_SUCCESS|{RUN_MARKER}|{BUCKET_MARKER}|_temporary|__magic|spark-staging-)"
+)
 
 # RFC 4180 with a header. Spark's defaults would escape quotes with a backslash, trim white space
 # and end a record at a line break inside quotes.
@@ -89,7 +94,7 @@ def with_file_position(rows: DataFrame) -> DataFrame:
 
 def csv_sink(rows: DataFrame, path: str) -> None:
     """Write CSV that ``csv_scan`` reads back undamaged. An empty table keeps its header."""
-    _replacing(rows, path).options(**_CSV_WRITE).csv(path)
+    replacing(rows, path).options(**_CSV_WRITE).csv(path)
 
 
 def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -100,7 +105,7 @@ def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = Non
 
 def parquet_sink(rows: DataFrame, path: str) -> None:
     """Write a Parquet dataset."""
-    _replacing(rows, path).parquet(path)
+    replacing(rows, path).parquet(path)
 
 
 def json_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -110,7 +115,7 @@ def json_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def json_sink(rows: DataFrame, path: str) -> None:
     """Write one JSON object per row, null fields included."""
-    _replacing(rows, path).json(path, ignoreNullFields=False)
+    replacing(rows, path).json(path, ignoreNullFields=False)
 
 
 def metrics_json_sink(metrics: DataFrame, path: str) -> None:
@@ -137,7 +142,7 @@ def ticker_files_scan(
     return reader.csv(require_path(spark, folder)).select(ticker.alias("ticker"), *stored.names)
 
 
-def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces a dataset, and refuses a path that holds anything else."""
     for name in list_names(rows.sparkSession, path):
         if not _DATASET_FILE.match(name):

@@ -1,7 +1,8 @@
 """The output folder of a run, and the datasets that its jobs keep there.
 
-Jobs read each other's output as Parquet, by column and in parallel. The CSV and JSON datasets are
-for people and other tools.
+Jobs read each other's output as Parquet, by column and in parallel. Tables with a row per ticker
+and day are bucketed by ticker, so one shuffle serves all jobs. The CSV and JSON datasets are for
+people and other tools.
 """
 
 import logging
@@ -15,9 +16,9 @@ from pyspark.sql.types import StructType
 
 from tickloom import schemas
 from tickloom.errors import MissingInput
-from tickloom.operators.series import SEGMENT
+from tickloom.operators.series import SEGMENT, is_split
 from tickloom.runtime import scratch_folder
-from tickloom.sources import formats
+from tickloom.sources import buckets, formats
 from tickloom.sources.files import is_complete, list_names, touch
 
 logger = logging.getLogger(__name__)
@@ -33,6 +34,7 @@ class Format:
 
 CSV = Format(formats.csv_sink, formats.csv_scan_exact)
 PARQUET = Format(formats.parquet_sink, formats.parquet_scan)
+BY_TICKER = Format(buckets.bucketed_sink, buckets.bucketed_scan)
 JSON = Format(formats.json_sink, formats.json_scan)
 ROUNDED_JSON = Format(formats.metrics_json_sink, formats.json_scan)
 
@@ -51,22 +53,22 @@ RUN_CONFIG = Dataset("run/config", JSON, "run", schemas.STRATEGY_CONFIG)
 SPECS = Dataset("run/specs", JSON, "ingest", schemas.SPECS)
 RAW_BARS = Dataset("raw/bars", CSV, "ingest", schemas.INGESTED_BARS)
 RAW_NEWS = Dataset("raw/news", CSV, "ingest", schemas.RAW_NEWS)
-CLEAN_BARS = Dataset("clean/bars", PARQUET, "clean")
+CLEAN_BARS = Dataset("clean/bars", BY_TICKER, "clean")
 CLEAN_BARS_CSV = Dataset("clean/bars_csv", CSV, "clean", schemas.BARS)
 CLEAN_NEWS = Dataset("clean/news", PARQUET, "clean")
 CLEAN_NEWS_CSV = Dataset("clean/news_csv", CSV, "clean", schemas.CLEAN_NEWS)
-PANEL = Dataset("features/panel", PARQUET, "panel")
+PANEL = Dataset("features/panel", BY_TICKER, "panel")
 PANEL_CSV = Dataset("features/panel_csv", CSV, "panel", schemas.PANEL)
 SCORED_NEWS = Dataset("sentiment/scored", PARQUET, "features")
 SCORED_NEWS_CSV = Dataset("sentiment/scored_csv", CSV, "features", schemas.SCORED_NEWS)
-DAILY_SENTIMENT = Dataset("sentiment/daily", PARQUET, "features")
+DAILY_SENTIMENT = Dataset("sentiment/daily", BY_TICKER, "features")
 DAILY_SENTIMENT_CSV = Dataset("sentiment/daily_csv", CSV, "features", schemas.DAILY_SENTIMENT)
-IMPORTED_SENTIMENT = Dataset("sentiment/imported", PARQUET, "import-sentiment")
-FEATURES = Dataset("features/store", PARQUET, "features")
+IMPORTED_SENTIMENT = Dataset("sentiment/imported", BY_TICKER, "import-sentiment")
+FEATURES = Dataset("features/store", BY_TICKER, "features")
 FEATURES_CSV = Dataset("features/store_csv", CSV, "features", schemas.FEATURES)
-SIGNALS = Dataset("features/signals", PARQUET, "signals")
-TARGETS = Dataset("portfolio/targets", PARQUET, "targets")
-LEDGER = Dataset("backtest/ledger", PARQUET, "backtest")
+SIGNALS = Dataset("features/signals", BY_TICKER, "signals")
+TARGETS = Dataset("portfolio/targets", BY_TICKER, "targets")
+LEDGER = Dataset("backtest/ledger", BY_TICKER, "backtest")
 LEDGER_CSV = Dataset("backtest/ledger_csv", CSV, "backtest", schemas.LEDGER)
 METRICS = Dataset("backtest/metrics", PARQUET, "backtest")
 METRICS_JSON = Dataset("backtest/metrics_json", ROUNDED_JSON, "backtest")
@@ -115,9 +117,13 @@ class Workspace:
         return complete and self._run_markers(dataset) == self._run_markers(RUN_CONFIG)
 
     def write(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
-        """Replace ``dataset`` and return it as stored, so that later steps do not recompute it."""
+        """Replace ``dataset`` and return it as stored, so that later steps do not recompute it.
+
+        Rows in which a ticker was too long for one task are never bucketed.
+        """
+        form = PARQUET if dataset.format is BY_TICKER and is_split(rows) else dataset.format
         rows = rows.drop(SEGMENT)
-        dataset.format.write(rows, self.path(dataset))
+        form.write(rows, self.path(dataset))
         for marker in self._run_markers(RUN_CONFIG):
             touch(self.spark, f"{self.path(dataset)}/{marker}")
         logger.info("Wrote %s", self.path(dataset))
