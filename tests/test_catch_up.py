@@ -1,14 +1,18 @@
 """A stored run follows downloads, survives a stop, and does no work twice."""
 
 import json
+import math
 from calendar import timegm
 
 import pytest
 
-from tests.rows import FRIDAY, MONDAY, table, tuples
+from tests.compare import assert_same_rows
+from tests.rows import FRIDAY, MONDAY, table, tuples, weekdays
 from tickloom import schemas
+from tickloom.config import StrategyConfig
 from tickloom.errors import JobStopped, MissingInput
 from tickloom.plans.catch_up import StoredRun
+from tickloom.plans.strategy import Strategy
 
 
 def test_a_stopped_update_is_finished_and_a_repeated_one_changes_nothing(spark, tmp_path):
@@ -36,3 +40,49 @@ def test_a_stopped_update_is_finished_and_a_repeated_one_changes_nothing(spark,
         run.catch_up(load_no, *downloads)
         assert tuples(run.ledger.read(), "ticker", "close", "load_no") == [("T", 6, 2), ("U", 5, 1)]
     assert tuples(run.failed_downloads.changes(2), "ticker", "reason") == [("U", "unreadable")]
+
+
+def test_a_load_writes_only_the_days_that_it_reaches_and_equals_a_whole_run(spark, tmp_path):
+    config = StrategyConfig(3, 3, 2, 4, volume_lookback=2, forward_horizon=2, min_adv_dollars=0)
+    days, title_as_label = weekdays(81), list
+
+    def bar(ticker, day, shock=0):
+        return ticker, days[day], 1, 1, 1, 50 + math.sin(day * len(ticker)) + shock, 9
+
+    def article(day):
+        return {"id": str(day), "published_utc": f"{days[day]}T12:00:00Z", "title": "positive"}
+
+    def feeds(bars, news_days):
+        news = [{"ingest_seq": day, "ticker": "TALKED OF", **article(day)} for day in news_days]
+        raw_bars = table(spark, schemas.RAW_BARS, [(0, *own) for own in bars.values()])
+        return raw_bars, table(spark, schemas.RAW_NEWS, news)
+
+    def download(ticker, day, *numbers):
+        element = {"t": 1000 * timegm(day.timetuple()), **dict(zip("ohlcv", numbers))}
+        return ticker, json.dumps({"results": [element]})
+
+    # Made-up downloads: a new day for each ticker, a revised close, and a late bar and article.
+    stored = dict.fromkeys(["NEXT", "REVISED", "TALKED OF"], range(80))
+    stored |= {"SUSPENDED": range(20), "GAP": [day for day in range(80) if day != 70]}
+    history = {(name, day): bar(name, day) for name, own in stored.items() for day in own}
+    fresh = {(name, 80): bar(name, 80) for name in stored}
+    fresh |= {own: bar(*own, 1) for own in [("REVISED", 40), ("GAP", 70), ("N", 79), ("N", 80)]}
+    prices = [(number, *download(*own)) for number, own in enumerate(fresh.values())]
+    pages = [(1, "TALKED OF", 1, json.dumps({"results": [article(60)]}))]
+    downloads = table(spark, schemas.BAR_RESPONSES, prices), table(spark, schemas.NEWS_PAGES, pages)
+    run = StoredRun(spark, str(tmp_path), title_as_label, config)
+    run.begin(1, *feeds(history, [58]))
+    run.catch_up(2, *downloads)
+
+    def written(stage):
+        return dict(tuples(stage.changes(2).groupBy("ticker").count()))
+
+    only_extended = dict.fromkeys(["NEXT", "SUSPENDED", "N"], 1)
+    assert written(run.targets) == only_extended | {"REVISED": 8 + 1, "TALKED OF": 9, "GAP": 9}
+    assert written(run.ledger) == only_extended | {"REVISED": 41, "TALKED OF": 21, "GAP": 11}
+    # The new day, and the one whose forward return it fills in.
+    assert written(run.features)["NEXT"] == 2
+    whole = Strategy(*feeds(history | fresh, [58, 60]), title_as_label, config)
+    assert_same_rows(run.features.read().drop("load_no"), whole.features())
+    assert_same_rows(run.read_ledger(), whole.ledger())
+    assert_same_rows(run.metrics.read().drop("load_no"), whole.metrics().drop("n_days"))

@@ -63,9 +63,10 @@ def test_a_query_is_stored_under_its_name(run, workspace, awkward_dir):
 
 
 def test_a_first_refresh_builds_the_feature_store(run, workspace, awkward_dir):
-    assert run("refresh", "--load-no", "0") == 0
-    stored = FeatureTables(workspace.spark, f"{workspace.root}/incremental", None).table.read()
-    assert_same_rows(stored.drop("load_no"), run_sql(plain_sql("feature_store"), awkward_dir))
+    assert run("refresh", "--load-no", "0") == run("compact-loads") == 0
+    stored = FeatureTables(workspace.spark, f"{workspace.root}/incremental", None).read()
+    assert all("_compacted" in file for file in stored.inputFiles())
+    assert_same_rows(stored, run_sql(plain_sql("feature_store"), awkward_dir))
 
 
 def test_a_stream_catches_up_with_its_landing_folder(run, workspace, awkward_dir, tmp_path):

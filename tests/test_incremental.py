@@ -35,7 +35,7 @@ def title_as_label():
 
 
 def interrupt(stored, load_no):
-    Path(stored.path, f"load-{load_no:010d}", "_SUCCESS").unlink()
+    Path(stored.path, f"load_no={load_no}", "_SUCCESS").unlink()
 
 
 def test_the_earliest_bar_decides_whichever_load_brings_it(spark, tmp_path):
@@ -65,9 +65,9 @@ def test_a_rerun_reports_scopes_without_bars_and_leaves_their_rows(spark, tmp_pa
     scopes = table(spark, schemas.RUN_SCOPES, [("T", DAYS[1], DAYS[1]), ("U", DAYS[5], DAYS[6])])
     panel.rerun(2, bars, scopes)
     interrupt(panel.table, 2)
-    assert tuples(panel.table.read(), "ticker") == [("T",), ("U",)]
+    assert tuples(panel.read(), "ticker") == [("T",), ("U",)]
     panel.rerun(2, bars, scopes)
-    assert tuples(panel.table.read(), "ticker") == [("U",)]
+    assert tuples(panel.read(), "ticker") == [("U",)]
     assert tuples(panel.failures.read(), "ticker") == [("U",)]
 
 
@@ -95,7 +95,7 @@ def test_a_refresh_writes_only_the_rows_that_differ(spark, tmp_path):
     changed = [("T", DAYS[day]) for day in (2, 6, 11)]
     assert tuples(features.table.changes(1), "ticker", "date") == changed
     rebuilt = Strategy(bars[0].union(bars[1]), news[1], title_as_label()).features()
-    assert_same_rows(features.table.read().drop("load_no"), rebuilt)
+    assert_same_rows(features.read(), rebuilt)
 
 
 def test_accounts_continue_from_their_state_and_never_book_a_row_twice(spark, tmp_path):

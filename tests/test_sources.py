@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.compare import assert_same_rows
+from tests.plans import rows_scanned
 from tests.rows import MONDAY, table, tuples, values
 from tickloom import schemas
 from tickloom.errors import InvalidConfig, MissingInput
 from tickloom.operators.cleaning import clean_market, clean_news
 from tickloom.sources import formats, responses
 from tickloom.sources.inputs import Inputs
-from tickloom.sources.loads import DELETED, AppendTable, UpsertTable
+from tickloom.sources.loads import AppendTable, UpsertTable, near
 
 KEYED = StructType().add("key", "string").add("value", "integer")
 
@@ -150,7 +151,7 @@ def test_a_load_counts_once_and_only_when_complete(spark, tmp_path):
     stored = AppendTable(spark, str(tmp_path), KEYED)
     stored.commit(1, lambda: table(spark, KEYED, [("a", 1)]))
     stored.commit(1, lambda: pytest.fail("a finished load was computed again"))
-    write(tmp_path / "load-0000000002" / "part-0.parquet", "the start of a file")
+    write(tmp_path / "load_no=2" / "part-0.parquet", "the start of a file")
     assert tuples(stored.read()) == [("a", 1, 1)]
     stored.commit(2, lambda: table(spark, KEYED, [("a", 2)]))
     assert tuples(stored.read()) == [("a", 1, 1), ("a", 2, 2)]
@@ -158,24 +159,25 @@ def test_a_load_counts_once_and_only_when_complete(spark, tmp_path):
         stored.commit(0, lambda: table(spark, KEYED, []))
 
 
-def test_appended_loads_are_read_from_a_few_bundles(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tickloom.sources.loads.FOLDERS_PER_BUNDLE", 2)
+def test_compacted_loads_are_read_from_one_folder(spark, tmp_path):
     stored, numbers = AppendTable(spark, str(tmp_path), KEYED), [0, 1, 2, 5, 6, 8, 9]
     for number in numbers:
         stored.commit(number, lambda number=number: table(spark, KEYED, [("a", number)]))
+        if number == 6:
+            stored.compact()
 
-    def opened() -> list[str]:
-        folders = {Path(file).parent.name for file in stored.read().inputFiles()}
-        return sorted(folder.split("-")[0] for folder in folders)
+    def opened() -> int:
+        return len({Path(file).parent for file in stored.read().inputFiles()})
 
-    assert opened() == ["bundle1", "bundle2", "load"]
+    assert opened() == 3
     for before in (1, 3, 6, 10):
         assert tuples(stored.read(before)) == [("a", n, n) for n in numbers if n < before]
-    # As if the job had died while it wrote the largest bundle.
-    Path(tmp_path, "bundle2-0000000005", "_SUCCESS").unlink()
+    assert tuples(spark.read.parquet(str(tmp_path))) == tuples(stored.read())
+    # As if the job had died while it was compacting.
+    Path(tmp_path, "_compacted", "load_no=6", "_SUCCESS").unlink()
     assert values(stored.read(), "value", "value") == numbers
-    stored.commit(9, lambda: pytest.fail("a finished load was computed again"))
-    assert opened() == ["bundle2", "load"]
+    stored.compact()
+    assert opened() == 1
     assert values(stored.read(), "value", "value") == numbers
 
 
@@ -184,29 +186,30 @@ def test_only_a_small_load_filters_the_stored_rows(spark, tmp_path, monkeypatch,
     monkeypatch.setattr("tickloom.sources.loads.MAX_BROADCAST_KEYS", limit)
     stored = UpsertTable(spark, str(tmp_path), KEYED, ["key"])
     stored.commit(0, lambda: table(spark, KEYED, [("a", 1), ("b", 1), (None, 1)]))
-    near = table(spark, "key string", [("a",), (None,)])
-    assert values(stored.read(near=near), "key", "key") == keys
-
-
-@pytest.mark.parametrize(
-    ("compact_every", "bystanders", "kinds"),
-    [
-        (100, 0, {"load"}),
-        (1, 0, {"load", "snapshot"}),
-        (1, 12, {"load", "digest", "snapshot"}),
-        (1, 100, {"load", "digest"}),
-    ],
-)
-def test_upserts_replace_and_delete_by_key(spark, tmp_path, compact_every, bystanders, kinds):
-    stored = UpsertTable(spark, str(tmp_path), KEYED, ["key"], compact_every)
-    first = dict.fromkeys(["a", "b", None, *map(str, range(bystanders))], 1)
+    wanted = near(table(spark, "key string", [("a",), (None,)]))
+    assert values(stored.read(only=wanted), "key", "key") == keys
+
+
+def test_a_load_decodes_little_more_than_its_own_days(large, tmp_path):
+    day = F.date_from_unix_date((F.col("id") % 1_000).cast("int")).alias("date")
+    history = large.range(400_000, numPartitions=1).select(day, "id")
+    stored = UpsertTable(large, str(tmp_path), history.schema, ["date", "id"])
+    stored.commit(0, lambda: history)
+    found = stored.read(only=near(history.where("id IN (998, 999)")))
+    assert rows_scanned(found) <= 20_000 and values(found, "id", "id") == [998, 999]
+
+
+@pytest.mark.parametrize("compacted_after", [(), (1, 3)])
+def test_upserts_replace_by_key(spark, tmp_path, compacted_after):
+    stored = UpsertTable(spark, str(tmp_path), KEYED, ["key"])
+    first = dict.fromkeys(["a", "b", "z", None], 1)
     loads = [first, {"a": None, None: 2}, {}, {"a": 4, "b": None}, {"c": 5}]
     for load_no, load in enumerate(loads):
-        rows = table(spark, KEYED, load.items()).withColumn(DELETED, F.col("value").isNull())
-        stored.commit(load_no, lambda rows=rows: rows)
-    assert {folder.name.split("-")[0] for folder in tmp_path.iterdir()} == kinds
+        stored.commit(load_no, lambda load=load: table(spark, KEYED, load.items()))
+        if load_no in compacted_after:
+            stored.compact()
     expected = {}
     for load_no, load in enumerate(loads):
-        expected = {key: value for key, value in (expected | load).items() if value is not None}
+        expected |= load
         rows = tuples(stored.read(before=load_no + 1), "key", "value")
         assert len(rows) == len(expected) and dict(rows) == expected

@@ -41,6 +41,17 @@ def test_a_batch_that_was_stored_but_not_confirmed_counts_once(spark, tmp_path):
     assert tuples(job.read(), "sent_count") == [(2,)]
 
 
+def test_a_batch_touches_only_its_own_keys_in_the_state_store(spark, tmp_path):
+    job = CleanBarStream(spark, str(tmp_path))
+    first = [(seq, f"T{seq}", MONDAY, 1, 1, 1, 1, 1) for seq in range(500)]
+    job.start(land(spark, tmp_path, RAW_BARS, first)).awaitTermination()
+    second = [first[0], *((seq, "T1", FRIDAY, 1, 1, 1, seq, 1) for seq in range(900, 500, -1))]
+    query = job.start(land(spark, tmp_path, RAW_BARS, second))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 2
+    assert tuples(job.bars.changes(1), "ticker", "close") == [("T1", 501)]
+
+
 def test_a_backlog_is_worked_off_in_batches_of_limited_size(spark, tmp_path):
     for seq, day in enumerate([MONDAY, MONDAY, FRIDAY]):
         bar = table(spark, schemas.RAW_BARS, [(seq, "T", day, 1, 1, 1, seq + 1, 1)])

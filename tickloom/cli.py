@@ -4,7 +4,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,6 @@ from tickloom.config import StrategyConfig
 from tickloom.errors import InvalidConfig, TickloomError
 from tickloom.models import text_classifier
 from tickloom.models.lexicon import lexicon_of
-from tickloom.models.pretrained import OnnxClassifier
 from tickloom.operators.cleaning import clean_news
 from tickloom.operators.sentiment import Classifier
 from tickloom.plans import ingest, stages
@@ -30,6 +29,8 @@ from tickloom.streaming.alerts import RegimeAlertStream
 from tickloom.streaming.core import StreamingJob
 from tickloom.streaming.feeds import CleanBarStream, DailySentimentStream, NewsPageStream
 
+STREAMS = ("clean-bars", "news-pages", "sentiment", "targets", "alerts", "ledger")
+
 
 @dataclass(frozen=True)
 class Jobs:
@@ -120,8 +121,7 @@ class Jobs:
 
     def refresh(self) -> None:
         """Merge the raw bars and news into a stored feature store, as --load-no."""
-        inputs, path = self._inputs(), f"{self.workspace.root}/incremental"
-        tables = FeatureTables(inputs.spark, path, self._classifier(), self.config)
+        inputs, tables = self._inputs(), self._feature_tables()
         tables.refresh(self._required("load_no"), inputs.raw_bars(), inputs.raw_news())
 
     def begin(self) -> None:
@@ -136,12 +136,19 @@ class Jobs:
 
     def stream(self) -> None:
         """Run the --stream job over the Parquet files that land in <input>/<table>/."""
-        name = self._required("stream")
-        job = self._streaming_job(name, f"{self.workspace.root}/streams/{name}")
+        job = self._streaming_job(self._required("stream"))
         spark, landing = self.workspace.spark, self._required("input")
         streams = [feed.stream(spark, landing, self.options.batch_bytes) for feed in job.feeds]
         job.start(*streams, every=self.options.every).awaitTermination()
 
+    def compact_loads(self) -> None:
+        """Merge the loads of the tables that 'refresh', 'catch-up' and 'stream' keep."""
+        unscored = replace(self, options=argparse.Namespace(classifier="none"))
+        streams = map(unscored._streaming_job, STREAMS)
+        for job in (unscored._feature_tables(), unscored._stored_run(), *streams):
+            for table in job.tables:
+                table.compact()
+
     def query(self) -> None:
         """Store the result of a ready-made --query as Parquet."""
         name = self._required("query")
@@ -171,12 +178,16 @@ class Jobs:
         batch_size = self.options.batch_size
         return Run(self.workspace, self._classifier(), self.config, batch_size=batch_size)
 
+    def _feature_tables(self) -> FeatureTables:
+        path = f"{self.workspace.root}/incremental"
+        return FeatureTables(self.workspace.spark, path, self._classifier(), self.config)
+
     def _stored_run(self) -> StoredRun:
         path = f"{self.workspace.root}/stored_run"
         return StoredRun(self.workspace.spark, path, self._classifier(), self.config)
 
-    def _streaming_job(self, name: str, folder: str) -> StreamingJob:
-        spark = self.workspace.spark
+    def _streaming_job(self, name: str) -> StreamingJob:
+        spark, folder = self.workspace.spark, f"{self.workspace.root}/streams/{name}"
         match name:
             case "clean-bars":
                 return CleanBarStream(spark, folder)
@@ -200,8 +211,6 @@ class Jobs:
                 return lexicon_of(self._inputs().sentiment_terms())
             case ["learned", path]:
                 return text_classifier.load_latest(self.workspace.spark, path)
-            case ["onnx", path]:
-                return OnnxClassifier(path)
         raise InvalidConfig(f"unknown classifier {self.options.classifier!r}")
 
 
@@ -235,7 +244,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--classifier",
         default="lexicon",
-        help="lexicon (the default), none, learned:<folder> or onnx:<folder>",
+        help="lexicon (the default), none or learned:<folder>",
     )
     parser.add_argument("--batch-size", type=int, help="texts per call of the classifier")
     scope = parser.add_argument_group("scope")
@@ -247,9 +256,7 @@ def _parser() -> argparse.ArgumentParser:
     single.add_argument("--resume", action="store_true", help="keep a run's finished stages")
     single.add_argument("--strict", action="store_true", help="fail on a download without bars")
     single.add_argument("--load-no", type=int, help="higher than that of every earlier load")
-    single.add_argument(
-        "--stream", help="clean-bars, news-pages, sentiment, targets, alerts or ledger"
-    )
+    single.add_argument("--stream", help=", ".join(STREAMS))
     single.add_argument("--every", help="keep a stream running, with a batch this often")
     single.add_argument("--batch-bytes", type=int, help="the most that a stream reads per batch")
     single.add_argument("--query", choices=QUERIES, metavar="NAME", help="see tickloom.queries")

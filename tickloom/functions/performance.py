@@ -23,8 +23,12 @@ def total_return(nav: Column, row_no: Column) -> Column:
 
 def annual_return(nav: Column, row_no: Column) -> Column:
     """The total return as a yearly rate; null if more than everything was lost."""
-    growth = 1.0 + total_return(nav, row_no)
-    return F.when(growth >= 0, F.pow(growth, TRADING_DAYS / F.count("*")) - 1.0)
+    return yearly_rate(total_return(nav, row_no), F.count("*"))
+
+
+def yearly_rate(total: Column, days: Column) -> Column:
+    """``annual_return`` of an account that returned ``total`` over so many ``days``."""
+    return F.when(1.0 + total >= 0, F.pow(1.0 + total, TRADING_DAYS / days) - 1.0)
 
 
 def compound_return(returns: Column) -> Column:

@@ -1,26 +1,32 @@
 """A stored run of the whole strategy that follows new price and news downloads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickloom import schemas
 from tickloom.config import DEFAULTS, StrategyConfig
+from tickloom.functions.windows import history, so_far
 from tickloom.operators.cleaning import clean_market
 from tickloom.operators.features import feature_store, returns_panel
 from tickloom.operators.ledger import position_ledger
-from tickloom.operators.metrics import METRICS, performance_metrics
+from tickloom.operators.metrics import METRICS
 from tickloom.operators.portfolio import portfolio_targets
 from tickloom.operators.sentiment import Classifier
 from tickloom.operators.signals import alpha_signals
+from tickloom.operators.totals import TOTALS, metrics_from_totals, with_totals
 from tickloom.operators.validation import REQUIRED_COLUMNS, guard_targets
 from tickloom.plans.controls import KillSwitch, environment_switch, log_problems, stop_if
 from tickloom.plans.incremental import BarHistory, SentimentTables, require_in_step
+from tickloom.plans.lookback import first_days, rows_before, rows_from
 from tickloom.runtime import checkpointed, spread
+from tickloom.schemas import DAY_KEY
 from tickloom.sources import responses
-from tickloom.sources.loads import AppendTable, UpsertTable
+from tickloom.sources.loads import LOAD_NO, AppendTable, UpsertTable, near
 
-_LEDGER = StructType([field for field in schemas.LEDGER if field != schemas.INGEST_SEQ])
+_LEDGER = StructType([*(field for field in schemas.LEDGER if field != schemas.INGEST_SEQ), TOTALS])
 _METRICS = StructType([schemas.TICKER, *(StructField(name, DoubleType()) for name in METRICS)])
 _FAILURES = StructType([schemas.RESPONSE_ID, schemas.TICKER]).add("reason", "string")
 _PAGES = StructType([schemas.RESPONSE_ID, schemas.TICKER, schemas.PAGE_NO])
@@ -29,9 +35,13 @@ _PAGES = StructType([schemas.RESPONSE_ID, schemas.TICKER, schemas.PAGE_NO])
 class StoredRun:
     """Every stage of the strategy as a table that always equals a run over all data so far.
 
-    A load scores only its new articles, and rebooks only the tickers whose bars or sentiment it
-    changes. One that stopped midway is finished by running it again under the same number. Give
-    every load the same classifier and configuration.
+    A load scores only its new articles. It recomputes each ticker from one lookback before its
+    first changed day, and writes only the days that a change can reach. An account continues from
+    the stored row before them, whose running totals also carry its metrics on. So a new day costs
+    about one row per ticker in each table, however long the history is.
+
+    A load that stopped midway is finished by running it again under the same number. Give every
+    load the same classifier and configuration.
     """
 
     def __init__(
@@ -46,12 +56,17 @@ class StoredRun:
         self.kill_switch = kill_switch
         self.bars = BarHistory(spark, f"{path}/bars")
         self.sentiment = SentimentTables(spark, f"{path}/sentiment", classifier)
-        self.features = UpsertTable(spark, f"{path}/features", schemas.FEATURES, ["ticker"])
-        self.targets = UpsertTable(spark, f"{path}/targets", schemas.TARGETS, ["ticker"])
-        self.ledger = UpsertTable(spark, f"{path}/ledger", _LEDGER, ["ticker"])
+        self.features = UpsertTable(spark, f"{path}/features", schemas.FEATURES, DAY_KEY)
+        self.targets = UpsertTable(spark, f"{path}/targets", schemas.TARGETS, DAY_KEY)
+        self.ledger = UpsertTable(spark, f"{path}/ledger", _LEDGER, DAY_KEY)
         self.metrics = UpsertTable(spark, f"{path}/metrics", _METRICS, ["ticker"])
         self.failed_downloads = AppendTable(spark, f"{path}/failed_downloads", _FAILURES)
         self.unreadable_pages = AppendTable(spark, f"{path}/unreadable_pages", _PAGES)
+        self.tables = (
+            *(self.bars.table, *self.sentiment.tables),
+            *(self.features, self.targets, self.ledger, self.metrics),
+            *(self.failed_downloads, self.unreadable_pages),
+        )
 
     def begin(self, load_no: int, raw_bars: DataFrame, raw_news: DataFrame) -> None:
         """Run the strategy over the history, as the first load."""
@@ -71,29 +86,67 @@ class StoredRun:
         log_problems(self.failed_downloads.changes(load_no), "Price downloads without bars")
         log_problems(self.unreadable_pages.changes(load_no), "Unreadable news pages")
 
-        known = self.sentiment.articles.read_with_deleted(before=load_no)
+        known = self.sentiment.articles.read(before=load_no)
         after_known = F.col("ingest_seq") + (known.agg(F.max("ingest_seq")).first()[0] or 0)
         articles = responses.flatten_news(pages).withColumn("ingest_seq", after_known)
         self._apply(load_no, responses.flatten_bars(prices), articles)
 
+    def read_ledger(self) -> DataFrame:
+        """Every ticker's daily account as it stands."""
+        return self.ledger.read().drop(LOAD_NO, TOTALS.name)
+
     def _apply(self, load_no: int, raw_bars: DataFrame, raw_news: DataFrame) -> None:
-        config = self.config
         self.bars.upsert(load_no, clean_market(raw_bars))
         self.sentiment.merge(load_no, raw_news)
-        self.features.commit(load_no, lambda: self._touched_features(load_no))
+        recent = cache(lambda: checkpointed(self._features(self._recent_days(load_no))))
+        self.features.commit(load_no, lambda: recent().where("features_change"))
         stop_if(self.kill_switch, "targets")
-        alphas = alpha_signals(spread(self.features.changes(load_no), "ticker"), config)
-        self.targets.commit(load_no, lambda: portfolio_targets(alphas, config))
-        targets = guard_targets(self.targets.changes(load_no).select(*REQUIRED_COLUMNS))
-        self.ledger.commit(load_no, lambda: position_ledger(spread(targets, "ticker"), config))
-        self.metrics.commit(load_no, lambda: performance_metrics(self.ledger.changes(load_no)))
-
-    def _touched_features(self, load_no: int) -> DataFrame:
-        new_bars = self.bars.table.changes(load_no).where(F.col("change_type") != "unchanged")
-        new_days = self.sentiment.daily.table.changes(load_no).select("ticker")
-        touched = checkpointed(new_bars.select("ticker").union(new_days).distinct())
-        bars, daily = (
-            table.read(before=load_no + 1, near=touched).join(touched, "ticker", "left_semi")
-            for table in (self.bars.table, self.sentiment.daily)
-        )
-        return returns_panel(spread(feature_store(bars, daily), "ticker"), self.config)
+        self.targets.commit(load_no, lambda: self._sized(recent()).where("target_changes"))
+        self.ledger.commit(load_no, lambda: self._rebooked(load_no))
+        self.metrics.commit(load_no, lambda: metrics_from_totals(self.ledger.changes(load_no)))
+
+    def _recent_days(self, load_no: int) -> DataFrame:
+        """Bars and sentiment from a lookback before each ticker's first change, changes marked."""
+        table, after = self.bars.table, load_no + 1
+        is_new = (F.col(LOAD_NO) == load_no) & (F.col("change_type") != "unchanged")
+        new_days = self.sentiment.daily.table.changes(load_no).select(*DAY_KEY)
+        starts = first_days(table.changes(load_no).where(is_new).select(*DAY_KEY).union(new_days))
+        lookback = self.config.bars_per_decision + self.config.forward_horizon
+        earlier = rows_before(table, load_no, starts, lookback)
+        bars = checkpointed(rows_from(table, after, starts).unionByName(earlier))
+        daily = self.sentiment.daily.read(before=after, only=near(bars.select(*DAY_KEY)))
+        marked = bars.join(new_days.withColumn("new_news", F.lit(True)), DAY_KEY, "left")
+        return feature_store(marked.fillna(False, "new_news").withColumn("new_bar", is_new), daily)
+
+    def _features(self, days: DataFrame) -> DataFrame:
+        """The features of those days, and whether a change reaches each one's row and target."""
+        config, new_bar, new_news = self.config, F.col("new_bar"), F.col("new_news")
+        reach = {
+            "bar_before": _within(new_bar, max(config.vol_lookback, config.volume_lookback)),
+            "bar_after": F.max(new_bar).over(history().rowsBetween(1, config.forward_horizon)),
+            "target_changes": _within(new_bar | new_news, config.bars_per_decision - 1),
+        }
+        features = returns_panel(spread(days, "ticker").withColumns(reach), config)
+        # No bar is ever taken away, so a forward return that is null now was null before.
+        new_label = F.col("bar_after") & F.col("fwd_ret_5d").isNotNull()
+        return features.withColumn("features_change", F.col("bar_before") | new_news | new_label)
+
+    def _sized(self, features: DataFrame) -> DataFrame:
+        alphas = alpha_signals(spread(features, "ticker"), self.config)
+        return portfolio_targets(alphas, self.config)
+
+    def _rebooked(self, load_no: int) -> DataFrame:
+        """Each account from its first changed target on, continued from the row before that."""
+        starts, opening = first_days(self.targets.changes(load_no)), F.col("opening")
+        targets = rows_from(self.targets, load_no + 1, starts).select(*REQUIRED_COLUMNS)
+        state = F.struct("position_weight", "nav", TOTALS.name).alias("opening")
+        openings = rows_before(self.ledger, load_no, starts, 1).select("ticker", state)
+        continued = spread(guard_targets(targets), "ticker").join(openings, "ticker", "left")
+        ledger = position_ledger(continued, self.config, opening=opening)
+        return with_totals(ledger, opening[TOTALS.name])
+
+
+def _within(happens: Column, rows: int) -> Column:
+    """Whether ``happens`` holds on this row or on one of so many of its ticker's before it."""
+    so_often = F.count_if(happens).over(so_far(history()))
+    return so_often > F.lag(so_often, rows + 1, 0).over(history())

@@ -27,7 +27,7 @@ from tickloom.operators.series import running_max
 from tickloom.plans.controls import log_problems
 from tickloom.runtime import checkpointed, spread
 from tickloom.schemas import BAR_VALUES, DAY_KEY
-from tickloom.sources.loads import DELETED, LOAD_NO, AppendTable, UpsertTable
+from tickloom.sources.loads import LOAD_NO, AppendTable, KeyFilter, UpsertTable, near
 
 
 def _with_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,18 +57,17 @@ class CleanBarTable:
         self.table = UpsertTable(spark, path, schema, DAY_KEY)
 
     def merge(self, load_no: int, raw_bars: DataFrame) -> None:
-        """Merge a load. A bad first copy is stored as deleted, and so blocks later good ones."""
+        """Merge a load. A bad first copy is stored too, and so blocks later good ones."""
         self.table.commit(load_no, lambda: self._first_copies(load_no, raw_bars))
 
-    def read(self, before: float = math.inf, near: DataFrame | None = None) -> DataFrame:
+    def read(self, before: float = math.inf, only: KeyFilter | None = None) -> DataFrame:
         """The clean bars, each with the ``load_no`` that brought it."""
-        return self.table.read(before, near).drop("ingest_seq")
+        return cleaning.valid_bars(self.table.read(before, only)).drop("ingest_seq")
 
     def _first_copies(self, load_no: int, raw_bars: DataFrame) -> DataFrame:
-        seen = self.table.read_with_deleted(before=load_no, near=raw_bars.select(*DAY_KEY))
+        seen = self.table.read(before=load_no, only=near(raw_bars.select(*DAY_KEY)))
         copies = cleaning.dedup_bars(raw_bars)
-        first = _first_arrivals(copies, seen.select(*DAY_KEY, "ingest_seq"), DAY_KEY)
-        return first.withColumn(DELETED, cleaning.bar_fault().isNotNull())
+        return _first_arrivals(copies, seen.select(*DAY_KEY, "ingest_seq"), DAY_KEY)
 
 
 class BarHistory:
@@ -86,7 +85,7 @@ class BarHistory:
         return history.withColumn("change_type", in_this_load).drop(LOAD_NO)
 
     def _compared(self, load_no: int, bars: DataFrame) -> DataFrame:
-        stored = self.table.read(before=load_no, near=bars.select(*DAY_KEY))
+        stored = self.table.read(before=load_no, only=near(bars.select(*DAY_KEY)))
         is_same = F.array(*BAR_VALUES) == F.array(*(f"stored.{name}" for name in BAR_VALUES))
         change_type = F.when(F.col("stored").isNull(), "inserted").when(is_same, "unchanged")
         compared = _with_stored(bars, stored.select(*schemas.BARS.names), DAY_KEY)
@@ -103,16 +102,19 @@ class PanelTable:
 
     def rebuild(self, load_no: int, bars: DataFrame) -> None:
         """Replace all rows of the tickers in ``bars`` by the panel of these bars alone."""
-        # A ticker with a single bar has no panel row, yet its old rows must go.
-        cleared = bars.select("ticker").distinct().withColumn(DELETED, F.lit(True))
-        panel = returns_panel(bars, self.config).withColumn(DELETED, F.lit(False))
-        self.table.commit(load_no, lambda: panel.unionByName(cleared, allowMissingColumns=True))
+        # A ticker with a single bar has no panel row, so an undated one displaces its old rows.
+        panel, undated = returns_panel(bars, self.config), bars.select("ticker").distinct()
+        self.table.commit(load_no, lambda: panel.unionByName(undated, allowMissingColumns=True))
+
+    def read(self) -> DataFrame:
+        """The panel, each row with the ``load_no`` that built it."""
+        return self.table.read().where(F.col("date").isNotNull())
 
     def rerun(self, load_no: int, bars: DataFrame, scopes: DataFrame) -> None:
         """Rebuild each scoped ticker from its range. A scope without bars is reported instead."""
         in_scope = scope_filter(bars, scopes)
         self.rebuild(load_no, in_scope)
-        rebuilt = self.table.changes(load_no).where(F.col(DELETED))
+        rebuilt = self.table.changes(load_no).where(F.col("date").isNull())
         self.failures.commit(load_no, lambda: scopes.join(rebuilt, "ticker", "left_anti"))
         log_problems(self.failures.changes(load_no), "Scopes without bars", logging.ERROR)
 
@@ -130,9 +132,9 @@ class DailySentimentTable:
             votes = votes.union(withdrawn.select(*DAY_KEY, "sentiment_score", F.lit(-1)))
         self.table.commit(load_no, lambda: self._changed_days(load_no, votes))
 
-    def read(self, before: float = math.inf, near: DataFrame | None = None) -> DataFrame:
+    def read(self, before: float = math.inf, only: KeyFilter | None = None) -> DataFrame:
         """One row per ticker and day with articles."""
-        return self.table.read(before, near).drop(LOAD_NO)
+        return self.table.read(before, only).where(F.col("sent_count") > 0).drop(LOAD_NO)
 
     def _changed_days(self, load_no: int, votes: DataFrame) -> DataFrame:
         moves = (
@@ -143,17 +145,12 @@ class DailySentimentTable:
                 F.sum("sign").alias("sent_count"),
             )
         )
-        stored = self.read(before=load_no, near=votes.select(*DAY_KEY)).drop("sent_mean")
+        stored = self.read(before=load_no, only=near(votes.select(*DAY_KEY))).drop("sent_mean")
         total, count = (
             F.col(name) + F.zeroifnull(F.col("stored")[name]) for name in ("sent_sum", "sent_count")
         )
         return _with_stored(moves, stored, DAY_KEY).withColumns(
-            {
-                "sent_mean": F.try_divide(total, count),
-                "sent_sum": total,
-                "sent_count": count,
-                DELETED: count == 0,
-            }
+            {"sent_mean": F.try_divide(total, count), "sent_sum": total, "sent_count": count}
         )
 
 
@@ -171,6 +168,7 @@ class SentimentTables:
         self.classifier = classifier
         self.articles = UpsertTable(spark, f"{path}/articles", schema, self._KEY)
         self.daily = DailySentimentTable(spark, f"{path}/daily")
+        self.tables = self.articles, self.daily.table
 
     def merge(self, load_no: int, raw_news: DataFrame) -> None:
         """Score the load's new articles, and only those, and update the days that they touch.
@@ -189,14 +187,13 @@ class SentimentTables:
 
     def _score_new_articles(self, load_no: int, raw_news: DataFrame) -> DataFrame:
         news = cleaning.normalise_news(raw_news)
-        seen = self.articles.read_with_deleted(before=load_no, near=news.select(*self._KEY))
+        seen = self.articles.read(before=load_no, only=near(news.select(*self._KEY)))
         seen = seen.select(*self._KEY, "ingest_seq", "date", "sentiment_score")
         copies = cleaning.dedup_news(news)
         return score_news(_first_arrivals(copies, seen, self._KEY), self.classifier).withColumns(
             {
                 "replaced_date": F.col("stored.date"),
                 "replaced_score": F.col("stored.sentiment_score"),
-                DELETED: F.col("date").isNull(),
             }
         )
 
@@ -215,6 +212,7 @@ class FeatureTables:
         self.bars = CleanBarTable(spark, f"{path}/bars")
         self.sentiment = SentimentTables(spark, f"{path}/sentiment", classifier)
         self.table = UpsertTable(spark, f"{path}/features", schemas.FEATURES, DAY_KEY)
+        self.tables = self.bars.table, *self.sentiment.tables, self.table
 
     def refresh(self, load_no: int, raw_bars: DataFrame, raw_news: DataFrame) -> None:
         """Merge a load, recompute the tickers that it touches, and upsert the rows that differ."""
@@ -223,16 +221,21 @@ class FeatureTables:
         self.sentiment.merge(load_no, raw_news)
         self.table.commit(load_no, lambda: self._changed_rows(load_no))
 
+    def read(self, before: float = math.inf, only: KeyFilter | None = None) -> DataFrame:
+        """The feature store. A day that has lost its row is stored without values, and left out."""
+        return self.table.read(before, only).where(F.col("close").isNotNull()).drop(LOAD_NO)
+
     def _changed_rows(self, load_no: int) -> DataFrame:
         new_bars = self.bars.table.changes(load_no).select("ticker")
         new_days = self.sentiment.daily.table.changes(load_no).select("ticker")
         touched = checkpointed(new_bars.union(new_days).distinct())
+        nearby = near(touched)
         bars, daily, stored = (
             rows.drop(LOAD_NO).join(touched, "ticker", "left_semi")
             for rows in (
-                self.bars.read(before=load_no + 1, near=touched),
-                self.sentiment.daily.read(before=load_no + 1, near=touched),
-                self.table.read(before=load_no, near=touched),
+                self.bars.read(before=load_no + 1, only=nearby),
+                self.sentiment.daily.read(before=load_no + 1, only=nearby),
+                self.read(before=load_no, only=nearby),
             )
         )
         rebuilt = returns_panel(spread(feature_store(bars, daily), "ticker"), self.config)
@@ -241,7 +244,7 @@ class FeatureTables:
             rebuilt.select(*DAY_KEY, values.alias("new"))
             .join(stored.select(*DAY_KEY, values.alias("old")), DAY_KEY, "full")
             .where(~F.col("new").eqNullSafe(F.col("old")))
-            .select(*DAY_KEY, "new.*", F.col("new").isNull().alias(DELETED))
+            .select(*DAY_KEY, "new.*")
         )
 
 
@@ -256,6 +259,7 @@ class AccountBook:
         self.config = config
         self.ledger = AppendTable(spark, f"{path}/ledger", booked)
         self.state = UpsertTable(spark, f"{path}/state", state, ["ticker"])
+        self.tables = self.ledger, self.state
 
     def book(self, load_no: int, targets: DataFrame) -> None:
         """Append validated rows to the ledger and save the state of the accounts that they move.

@@ -27,7 +27,7 @@ def scoped_rerun_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = incremental.PanelTable(spark, scratch_folder(spark))
     panel.rebuild(FIRST_LOAD, bars)
     panel.rerun(SECOND_LOAD, bars, Inputs(spark, data_dir).run_scopes())
-    return panel.table.read().withColumn("rerun", F.col(LOAD_NO) == SECOND_LOAD).drop(LOAD_NO)
+    return panel.read().withColumn("rerun", F.col(LOAD_NO) == SECOND_LOAD).drop(LOAD_NO)
 
 
 def bars_incremental_merge(
@@ -72,9 +72,8 @@ def feature_store_refresh(
     features = incremental.FeatureTables(spark, scratch_folder(spark), lexicon(inputs))
     for load_no, in_load in _two_loads("loaded_at", cut).items():
         features.refresh(load_no, raw_bars.where(in_load), raw_news.where(in_load))
-    earlier = features.table.read(before=SECOND_LOAD).select(*DAY_KEY, F.lit(False).alias("is_new"))
-    refreshed = features.table.read().drop(LOAD_NO)
-    return refreshed.join(earlier, DAY_KEY, "left").fillna(True, "is_new")
+    earlier = features.read(before=SECOND_LOAD).select(*DAY_KEY, F.lit(False).alias("is_new"))
+    return features.read().join(earlier, DAY_KEY, "left").fillna(True, "is_new")
 
 
 def ledger_carry_forward(

@@ -17,7 +17,6 @@ from tickloom.runtime import scratch_folder
 from tickloom.schemas import DAY_KEY
 from tickloom.sources import workspace as datasets
 from tickloom.sources.inputs import Inputs
-from tickloom.sources.loads import LOAD_NO
 from tickloom.sources.workspace import Dataset, Workspace
 
 
@@ -93,9 +92,9 @@ def strategy_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     run = StoredRun(spark, scratch_folder(spark), lexicon(inputs))
     run.begin(1, inputs.raw_bars(), inputs.raw_news())
-    earlier = run.ledger.read().select(*DAY_KEY, F.col("nav").alias("previous_nav"))
+    earlier = run.read_ledger().select(*DAY_KEY, F.col("nav").alias("previous_nav"))
     run.catch_up(2, inputs.bar_responses(), inputs.news_pages())
-    return run.ledger.read().drop(LOAD_NO).join(earlier, DAY_KEY, "left")
+    return run.read_ledger().join(earlier, DAY_KEY, "left")
 
 
 def shared_capital_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

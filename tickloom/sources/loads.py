@@ -1,23 +1,23 @@
 """Parquet tables that change one numbered load at a time.
 
-Each load writes only what it changes, into a folder of its own, and counts once Spark has marked
-that folder complete. So readers never see half a load, a load that stopped midway is simply
-written again, and one that finished is skipped when it is replayed. Loads must be applied in
-rising order, by one writer.
+A table is partitioned by ``load_no``. A load overwrites its own partition, with only the rows that
+it changes, and counts once Spark has marked that complete. So readers never see half a load, one
+that stopped midway is simply written again, and one that finished is skipped when it is replayed.
+Loads must be applied in rising order, by one writer.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tickloom.errors import InvalidConfig
 from tickloom.sources.files import is_complete, list_names
-from tickloom.sources.formats import empty_table, parquet_sink
+from tickloom.sources.formats import empty_table, parquet_scan, parquet_sink
 
 LOAD_NO = "load_no"
 """The column that says which load wrote a row."""
@@ -25,27 +25,19 @@ LOAD_NO = "load_no"
 NO_LOAD = -1
 """Lower than the number of any load."""
 
-DELETED = "deleted"
-"""In an ``UpsertTable``, true on a row which says that its key has no rows."""
-
 MAX_BROADCAST_KEYS = 4_000_000
 """Up to this many keys of a load are sent to every executor, as hashes of 8 bytes each."""
 
-FOLDERS_PER_BUNDLE = 16
-"""This many loads of an ``AppendTable`` are copied into a bundle, and as many bundles likewise."""
+MAX_LISTED_DAYS = 100
+"""Up to this many days of a load are named to the scan. More are covered by their range."""
 
-_SNAPSHOT_SHARE = 0.25
-# Enough sizes of bundle for a million loads, after which the largest ones merely add up.
-_TIERS = ("load", "bundle1", "bundle2", "bundle3", "bundle4")
+KeyFilter = Callable[[DataFrame], DataFrame]
+"""Drops stored rows by their key columns alone, where they are read."""
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table to which each load adds rows, exactly once.
-
-    Loads are copied into ever larger bundles, so that a reader opens few folders however long the
-    table has been growing.
-    """
+    """A table to which each load adds rows, exactly once."""
 
     spark: SparkSession
     path: str
@@ -53,151 +45,116 @@ class AppendTable:
 
     def commit(self, load_no: int, make_rows: Callable[[], DataFrame]) -> None:
         """Store a load's rows. If it is already stored, ``make_rows`` is not even called."""
-        if not self._is_complete("load", load_no):
+        if not is_complete(self.spark, _partition(self.path, load_no)):
             latest = self.latest_load()
             if load_no <= latest:
                 raise InvalidConfig(f"a new load of {self.path} needs a number above {latest}")
-            rows = make_rows().withColumn(LOAD_NO, F.lit(load_no).cast("int"))
-            self._write("load", load_no, rows)
-        self._compact()
+            rows = make_rows().select(*self.schema.names).sortWithinPartitions(self._sort_column)
+            parquet_sink(rows, _partition(self.path, load_no))
 
     def latest_load(self, before: float = math.inf) -> int:
         """The number of the last complete load, or ``NO_LOAD``."""
-        return self._latest("load", before)
+        return next(self._complete(self.path, before), NO_LOAD)
 
-    def changes(self, load_no: int) -> DataFrame:
-        """The rows that one load wrote."""
-        return self._scan([self._folder("load", load_no)])
+    def changes(self, *load_nos: int) -> DataFrame:
+        """The rows that these loads wrote."""
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
+        return reader.parquet(*(_partition(self.path, load_no) for load_no in load_nos))
 
-    def read(self, before: float = math.inf) -> DataFrame:
+    def read(self, before: float = math.inf, only: KeyFilter | None = None) -> DataFrame:
         """The table as it stands, or as it stood ``before`` a load."""
-        tiers = self._tiers(before).items()
-        return self._scan([self._folder(kind, number) for kind, own in tiers for number in own])
-
-    def _compact(self) -> None:
-        tiers = self._tiers()
-        for kind, larger in pairwise(_TIERS):
-            if len(tiers[kind]) >= FOLDERS_PER_BUNDLE:
-                rows = self._scan([self._folder(kind, number) for number in tiers[kind]])
-                self._write(larger, tiers[kind][-1], rows)
-                tiers[larger].append(tiers[kind][-1])
-
-    def _tiers(self, before: float = math.inf) -> dict[str, list[int]]:
-        """The folders that hold each row once. A bundle has the number of its last load."""
-        tiers, covered = {}, NO_LOAD
-        for kind in reversed(_TIERS):
-            numbers = self._numbers(kind, before, covered)
-            tiers[kind] = [number for number in numbers if self._is_complete(kind, number)]
-            covered = max(tiers[kind], default=covered)
-        return tiers
-
-    def _stored_schema(self) -> StructType:
-        return StructType([*self.schema, StructField(LOAD_NO, IntegerType())])
-
-    def _folder(self, kind: str, number: int) -> str:
-        return f"{self.path}/{kind}-{number:010d}"
-
-    def _is_complete(self, kind: str, number: int) -> bool:
-        return is_complete(self.spark, self._folder(kind, number))
-
-    def _numbers(self, kind: str, before: float, after: int) -> list[int]:
-        names = (name.partition("-") for name in list_names(self.spark, self.path))
-        numbers = (int(number) for prefix, _, number in names if prefix == kind)
-        return sorted(number for number in numbers if after < number < before)
+        merged = next(self._complete(self._compacted, before), NO_LOAD)
+        loads = list(self._complete(self.path, before, after=merged))
+        if merged != NO_LOAD:
+            base = parquet_scan(self.spark, _partition(self._compacted, merged), self._stored_schema)
+        elif loads:
+            base = self.changes(loads.pop())
+        else:
+            return empty_table(self.spark, self._stored_schema)
+        only = only or (lambda rows: rows)
+        if not loads:
+            return only(base)
+        return self._combined(only(base), only(self.changes(*loads)), len(loads))
 
-    def _latest(self, kind: str, before: float, after: int = NO_LOAD) -> int:
-        newest_first = reversed(self._numbers(kind, before, after))
-        return next((number for number in newest_first if self._is_complete(kind, number)), NO_LOAD)
+    def compact(self) -> None:
+        """Copy the table into one sorted dataset, which readers then open instead of its loads.
 
-    def _loads(self, before: float = math.inf, after: int = NO_LOAD) -> Iterator[str]:
-        for number in self._numbers("load", before, after):
-            if self._is_complete("load", number):
-                yield self._folder("load", number)
+        This only adds files, so it may run while the table is being read or loaded.
+        """
+        latest = self.latest_load()
+        copy = _partition(self._compacted, latest)
+        if latest != NO_LOAD and not is_complete(self.spark, copy):
+            rows = self.read(before=latest + 1)
+            parquet_sink(rows.orderBy(self._sort_column, self.schema.names[0]), copy)
+
+    def _combined(self, base: DataFrame, later: DataFrame, n_loads: int) -> DataFrame:
+        return base.unionByName(later)
+
+    def _complete(self, folder: str, before: float, after: int = NO_LOAD) -> Iterator[int]:
+        """The numbers of the folder's complete partitions, newest first."""
+        names = (name.partition("=") for name in list_names(self.spark, folder))
+        for number in sorted((int(no) for key, _, no in names if key == LOAD_NO), reverse=True):
+            if after < number < before and is_complete(self.spark, _partition(folder, number)):
+                yield number
+
+    @property
+    def _stored_schema(self) -> StructType:
+        return StructType([*self.schema]).add(LOAD_NO, "integer")
 
-    def _write(self, kind: str, number: int, rows: DataFrame) -> None:
-        parquet_sink(rows.select(*self._stored_schema().names), self._folder(kind, number))
+    @property
+    def _compacted(self) -> str:
+        return f"{self.path}/_compacted"
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = self._stored_schema()
-        if not folders:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+    @property
+    def _sort_column(self) -> str:
+        """Files are sorted by date, if there is one, so that a scan for recent days skips most."""
+        return "date" if "date" in self.schema.names else self.schema.names[0]
 
 
 @dataclass(frozen=True)
 class UpsertTable(AppendTable):
-    """A table in which a load's rows replace all earlier rows with the same ``keys``.
-
-    Reading lays the recent changes over a base, and only those changes are grouped by key. Every
-    ``compact_every`` loads they are merged into one digest. The base is only rewritten, as a new
-    snapshot, once they have grown to a fair share of it, so small loads stay cheap. A load's rows
-    may carry a ``DELETED`` column.
-    """
+    """A table in which a load's rows replace all earlier rows with the same ``keys``."""
 
     keys: Sequence[str]
-    compact_every: int = 16
-
-    def _compact(self) -> None:
-        base, *recent = self._layers()
-        if len(recent) <= self.compact_every:
-            return
-        changes = self._scan(recent)
-        if changes.count() >= _SNAPSHOT_SHARE * self._scan([base]).count():
-            self._write("snapshot", self.latest_load(), self.read_with_deleted())
-        else:
-            self._write("digest", self.latest_load(), self._latest_rows(changes))
-
-    def read(self, before: float = math.inf, near: DataFrame | None = None) -> DataFrame:
-        """The table as it stands, or as it stood ``before`` a load.
 
-        ``near`` holds key columns. It says that only rows with those values are needed, so that
-        others may be left out.
-        """
-        return self.read_with_deleted(before, near).where(~F.col(DELETED)).drop(DELETED)
-
-    def read_with_deleted(
-        self, before: float = math.inf, near: DataFrame | None = None
-    ) -> DataFrame:
-        """Like ``read``, with a row marked ``DELETED`` for each key that was deleted last."""
-        layers = self._layers(before)
-        if not layers:
-            return self._scan([])
-        base, recent = _thinned([self._scan(layers[:1]), self._scan(layers[1:])], near)
-        if len(layers) == 1:
-            return base
-        same_key = [F.col(f"base.{key}").eqNullSafe(F.col(f"recent.{key}")) for key in self.keys]
-        untouched = base.alias("base").join(recent.alias("recent"), same_key, "left_anti")
-        return untouched.unionByName(recent if len(layers) == 2 else self._latest_rows(recent))
-
-    def _layers(self, before: float = math.inf) -> list[str]:
-        """The base, which is a snapshot or the first load, then any digest, then later loads."""
-        snapshot = self._latest("snapshot", before)
-        digest = self._latest("digest", before, after=snapshot)
-        layers = [] if snapshot == NO_LOAD else [self._folder("snapshot", snapshot)]
-        if digest != NO_LOAD:
-            layers = [*(layers or [next(self._loads())]), self._folder("digest", digest)]
-        return [*layers, *self._loads(before, after=max(snapshot, digest))]
-
-    def _latest_rows(self, rows: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(LOAD_NO)))
-        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-
-    def _stored_schema(self) -> StructType:
-        return super()._stored_schema().add(DELETED, BooleanType())
+    def _combined(self, base: DataFrame, later: DataFrame, n_loads: int) -> DataFrame:
+        """Only the later loads are ranked. The base, which holds most rows, is merely filtered."""
+        same_key = [F.col(f"base.{key}").eqNullSafe(F.col(f"later.{key}")) for key in self.keys]
+        untouched = base.alias("base").join(later.alias("later"), same_key, "left_anti")
+        if n_loads > 1:
+            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(LOAD_NO)))
+            later = later.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return untouched.unionByName(later)
 
-    def _write(self, kind: str, number: int, rows: DataFrame) -> None:
-        if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
-        super()._write(kind, number, rows)
 
+def near(keys: DataFrame) -> KeyFilter:
+    """Keeps the stored rows that have one of these ``keys``, and may keep others.
 
-def _thinned(scans: list[DataFrame], near: DataFrame | None) -> list[DataFrame]:
-    """Filter stored rows where they are read, so that a small load never shuffles a large table.
-
-    A load with too many keys for that is left to meet the table in an ordinary shuffle.
+    The keys' days go to the scan, so a load reads little of a large table, and their hashes to a
+    broadcast join, so it shuffles none. A load with too many keys for that meets an ordinary join.
     """
-    if near is None or near.count() > MAX_BROADCAST_KEYS:
-        return scans
-    key_hash = F.xxhash64(*near.columns)
-    hashes = F.broadcast(near.select(key_hash.alias("_wanted")))
-    return [rows.join(hashes, key_hash == F.col("_wanted"), "left_semi") for rows in scans]
+
+    @cache
+    def extent() -> Row:
+        day = F.unix_date("date") if "date" in keys.columns else F.lit(None).cast("int")
+        return keys.select(F.count("*"), F.sort_array(F.collect_set(day))).first()
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        (n_keys, days), date = extent(), F.col("date")
+        if len(days) > MAX_LISTED_DAYS:
+            ends = (F.date_from_unix_date(F.lit(day)) for day in (days[0], days[-1]))
+            rows = rows.where(date.between(*ends) | date.isNull())
+        elif days:
+            listed = [F.date_from_unix_date(F.lit(day)) for day in days]
+            rows = rows.where(date.isin(listed) | date.isNull())
+        if n_keys > MAX_BROADCAST_KEYS:
+            return rows
+        key_hash = F.xxhash64(*keys.columns)
+        hashes = F.broadcast(keys.select(key_hash.alias("_wanted")))
+        return rows.join(hashes, key_hash == F.col("_wanted"), "left_semi")
+
+    return narrowed
+
+
+def _partition(folder: str, load_no: int) -> str:
+    return f"{folder}/{LOAD_NO}={load_no}"

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tickloom import schemas
 from tickloom.analytics.trading import latest_rows
 from tickloom.config import DEFAULTS, StrategyConfig
+from tickloom.operators.cleaning import valid_bars
 from tickloom.operators.features import feature_store, returns_panel
 from tickloom.operators.portfolio import portfolio_targets
 from tickloom.operators.sentiment import Classifier
@@ -18,9 +19,9 @@ from tickloom.plans.controls import KillSwitch, environment_switch, log_problems
 from tickloom.plans.incremental import AccountBook, DailySentimentTable
 from tickloom.runtime import cached
 from tickloom.schemas import DAY_KEY
-from tickloom.sources.loads import LOAD_NO, AppendTable, UpsertTable
-from tickloom.streaming.core import RAW_BARS, RAW_NEWS, TARGET_FEED, start_loads
-from tickloom.streaming.feeds import NewBars, NewScores
+from tickloom.sources.loads import LOAD_NO, AppendTable, UpsertTable, near
+from tickloom.streaming.core import RAW_BARS, RAW_NEWS, TARGET_FEED, start_first_copies, start_loads
+from tickloom.streaming.feeds import ARTICLE_KEY, Scoring
 
 
 class LiveTargetStream:
@@ -41,23 +42,24 @@ class LiveTargetStream:
         kill_switch: KillSwitch = environment_switch,
     ) -> None:
         self.folder = folder
-        self.new_bars = NewBars(spark, folder)
-        self.new_scores = NewScores(spark, folder, classifier)
+        self.scoring = Scoring(classifier)
         self.config = config
         self.kill_switch = kill_switch
         self.recent_bars = UpsertTable(spark, f"{folder}/recent_bars", schemas.BARS, ["ticker"])
         self.daily = DailySentimentTable(spark, f"{folder}/daily")
         self.targets = UpsertTable(spark, f"{folder}/targets", schemas.LIVE_TARGETS, ["ticker"])
+        self.tables = self.recent_bars, self.daily.table, self.targets
 
     def start(
         self, raw_bars: DataFrame, raw_news: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """Start, or continue from the checkpoint. The kill switch is checked before every batch."""
         stop_if(self.kill_switch, "live targets")
-        bars = raw_bars.withColumn("feed", F.lit(RAW_BARS.name))
-        news = raw_news.withColumn("feed", F.lit(RAW_NEWS.name))
+        bars = raw_bars.withColumns({"feed": F.lit(RAW_BARS.name), "bar_date": F.col("date")})
+        news = self.scoring.before(raw_news).withColumn("feed", F.lit(RAW_NEWS.name))
         arrivals = bars.unionByName(news, allowMissingColumns=True)
-        return start_loads(arrivals, self.folder, self._apply, every)
+        either_key = ["feed", "bar_date", *ARTICLE_KEY]
+        return start_first_copies(arrivals, either_key, self.folder, self._apply, every)
 
     def read(self) -> DataFrame:
         """The current row of every ticker with at least two clean bars."""
@@ -65,16 +67,15 @@ class LiveTargetStream:
 
     def _apply(self, load_no: int, arrivals: DataFrame) -> None:
         stop_if(self.kill_switch, "live targets")
-        raw_bars, raw_news = (arrivals.where(F.col("feed") == feed.name) for feed in self.feeds)
-        new_bars = self.new_bars.of(load_no, raw_bars)
-        new_scores = self.new_scores.of(load_no, raw_news)
+        bars, news = (arrivals.where(F.col("feed") == feed.name) for feed in self.feeds)
+        new_bars, new_scores = valid_bars(bars), self.scoring.after(news)
         touched = new_bars.select("ticker").union(new_scores.select("ticker")).distinct()
         self.recent_bars.commit(load_no, lambda: self._recent(load_no, touched, new_bars))
         self.daily.update(load_no, new_scores)
         self.targets.commit(load_no, lambda: self._latest_targets(load_no))
 
     def _recent(self, load_no: int, touched: DataFrame, new_bars: DataFrame) -> DataFrame:
-        stored = self.recent_bars.read(before=load_no, near=touched).drop(LOAD_NO)
+        stored = self.recent_bars.read(before=load_no, only=near(touched)).drop(LOAD_NO)
         old_bars = stored.join(touched, "ticker", "left_semi")
         bars = old_bars.unionByName(new_bars.select(*schemas.BARS.names))
         age = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("date")))
@@ -82,7 +83,7 @@ class LiveTargetStream:
 
     def _latest_targets(self, load_no: int) -> DataFrame:
         bars = self.recent_bars.changes(load_no)
-        daily = self.daily.read(near=bars.select(*DAY_KEY))
+        daily = self.daily.read(only=near(bars.select(*DAY_KEY)))
         features = returns_panel(feature_store(bars, daily), self.config)
         return latest_rows(portfolio_targets(alpha_signals(features, self.config), self.config))
 
@@ -97,6 +98,7 @@ class LedgerStream:
         self.folder = folder
         self.book = AccountBook(spark, folder, config)
         self.refused = AppendTable(spark, f"{folder}/refused", refused)
+        self.tables = *self.book.tables, self.refused
 
     def start(self, targets: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or continue from the checkpoint with every account's capital and weight."""

@@ -31,6 +31,7 @@ class RegimeAlertStream:
     """
 
     feeds = (RAW_BARS,)
+    tables = ()
 
     def __init__(self, spark: SparkSession, folder: str, config: StrategyConfig = DEFAULTS) -> None:
         self.spark = spark

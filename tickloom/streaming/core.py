@@ -7,12 +7,14 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tickloom import schemas
 from tickloom.operators.copies import first_copies
 from tickloom.runtime import cached, checkpointed
-from tickloom.sources.loads import UpsertTable
+from tickloom.sources.loads import AppendTable
+
+_COPIES = "_copies"
 
 
 @dataclass(frozen=True)
@@ -47,27 +49,11 @@ class StreamingJob(Protocol):
 
     feeds: Sequence[Feed]
     folder: str
+    tables: Sequence[AppendTable]
     start: Callable[..., StreamingQuery]
     read: Callable[[], DataFrame]
 
 
-class SeenKeys:
-    """The keys that a stream has brought, each stored under the number of its first batch."""
-
-    def __init__(self, spark: SparkSession, path: str, *keys: StructField) -> None:
-        self.keys = [key.name for key in keys]
-        self.table = UpsertTable(spark, path, StructType(list(keys)), self.keys)
-
-    def first_arrivals(self, load_no: int, batch: DataFrame) -> DataFrame:
-        """The earliest row of each key that no earlier batch had; the same rows on a replay."""
-        earlier = self.table.read(before=load_no, near=batch.select(*self.keys)).alias("earlier")
-        same_key = [F.col(f"batch.{key}").eqNullSafe(F.col(f"earlier.{key}")) for key in self.keys]
-        copies = first_copies(batch, self.keys).alias("batch")
-        new = checkpointed(copies.join(earlier, same_key, "left_anti"))
-        self.table.commit(load_no, lambda: new)
-        return new
-
-
 def stream_writer(stream: DataFrame, folder: str, every: str | None) -> DataStreamWriter:
     """A writer that runs ``every`` so often, or without that until it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -88,4 +74,31 @@ def start_loads(
         with cached(batch):
             apply(batch_id, batch)
 
-    return stream_writer(stream, folder, every).foreachBatch(on_batch).start()
+    return stream_writer(stream, folder, every).outputMode("update").foreachBatch(on_batch).start()
+
+
+def start_first_copies(
+    stream: DataFrame,
+    keys: Sequence[str],
+    folder: str,
+    apply: Callable[[int, DataFrame], None],
+    every: str | None,
+) -> StreamingQuery:
+    """Like ``start_loads``, but with only the earliest row of each key that no earlier batch had.
+
+    Spark's state store counts the copies of every key, so a batch looks up its own keys and reads
+    no others. A key is new if all its copies are in the batch. Unlike ``dropDuplicates`` this keeps
+    the earliest copy, and adds up a key's copies before the shuffle, however many they are.
+    """
+
+    def on_batch(load_no: int, batch: DataFrame) -> None:
+        earlier = F.sum(F.coalesce(_COPIES, F.lit(-1))).alias("earlier")
+        known = batch.groupBy(*keys).agg(earlier).where(F.col("earlier") > 0).alias("known")
+        copies = first_copies(batch.where(F.col(_COPIES).isNull()).drop(_COPIES), keys).alias("own")
+        same_key = [F.col(f"own.{key}").eqNullSafe(F.col(f"known.{key}")) for key in keys]
+        # Computed even for a load that is already stored, since only that commits the state.
+        apply(load_no, checkpointed(copies.join(known, same_key, "left_anti")))
+
+    counts = stream.groupBy(*keys).agg(F.count("*").alias(_COPIES))
+    both = stream.unionByName(counts, allowMissingColumns=True)
+    return start_loads(both, folder, on_batch, every)

@@ -1,5 +1,7 @@
 """Cleaning bars and news, and keeping daily sentiment current, as they arrive."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,43 +15,35 @@ from tickloom.plans.incremental import DailySentimentTable
 from tickloom.runtime import checkpointed
 from tickloom.schemas import DAY_KEY
 from tickloom.sources.loads import LOAD_NO, AppendTable
-from tickloom.sources.responses import parse_news_pages, result_elements, unreadable_pages
-from tickloom.streaming.core import NEWS_PAGES, RAW_BARS, RAW_NEWS, SeenKeys, start_loads
+from tickloom.sources.responses import parse_bodies, result_elements
+from tickloom.streaming.core import NEWS_PAGES, RAW_BARS, RAW_NEWS, start_first_copies
 
-_ARTICLE_KEY = schemas.TICKER, schemas.ARTICLES["id"]
+ARTICLE_KEY = ["ticker", "id"]
 
+_SCORES = [*DAY_KEY, "id", "ingest_seq", "sentiment_score"]
 
-class NewBars:
-    """Takes from each batch of raw bars the first copies that are valid."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.seen = SeenKeys(spark, f"{folder}/seen_bars", schemas.TICKER, schemas.DATE)
+@dataclass(frozen=True)
+class Scoring:
+    """Scoring on either side of deduplication.
 
-    def of(self, load_no: int, raw_bars: DataFrame) -> DataFrame:
-        """The clean bars that this batch adds."""
-        bars = raw_bars.select("ingest_seq", *schemas.BARS.names)
-        return valid_bars(self.seen.first_arrivals(load_no, bars))
+    A cheap classifier runs first, which keeps text out of the shuffle; any other runs last.
+    """
 
+    classifier: Classifier | None
 
-class NewScores:
-    """Takes from each batch of raw news the scores of the first copies that are dated."""
+    def before(self, raw_news: DataFrame) -> DataFrame:
+        """The articles as they are to be deduplicated."""
+        news = normalise_news(raw_news)
+        return self._scores(news) if is_cheap(self.classifier) else news
 
-    def __init__(self, spark: SparkSession, folder: str, classifier: Classifier | None) -> None:
-        self.seen = SeenKeys(spark, f"{folder}/seen_articles", *_ARTICLE_KEY)
-        self.classifier = classifier
+    def after(self, first_copies: DataFrame) -> DataFrame:
+        """The ticker, date and ``sentiment_score`` of each of those that is dated."""
+        dated = first_copies.where(F.col("date").isNotNull())
+        return dated if is_cheap(self.classifier) else checkpointed(self._scores(dated))
 
-    def of(self, load_no: int, raw_news: DataFrame) -> DataFrame:
-        """The ticker, date and ``sentiment_score`` of each article that this batch adds.
-
-        A cheap classifier runs first, which keeps text out of the shuffle; any other runs last.
-        """
-        news, scores = normalise_news(raw_news), [*DAY_KEY, "id", "ingest_seq", "sentiment_score"]
-        if is_cheap(self.classifier):
-            return self._kept(load_no, score_news(news, self.classifier).select(*scores))
-        return checkpointed(score_news(self._kept(load_no, news), self.classifier).select(*scores))
-
-    def _kept(self, load_no: int, news: DataFrame) -> DataFrame:
-        return self.seen.first_arrivals(load_no, news).where(F.col("date").isNotNull())
+    def _scores(self, news: DataFrame) -> DataFrame:
+        return score_news(news, self.classifier).select(*_SCORES)
 
 
 class CleanBarStream:
@@ -60,18 +54,19 @@ class CleanBarStream:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
         self.bars = AppendTable(spark, f"{folder}/bars", schemas.BARS)
-        self.new_bars = NewBars(spark, folder)
+        self.tables = (self.bars,)
 
     def start(self, raw_bars: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or continue from the checkpoint."""
-        return start_loads(raw_bars, self.folder, self._apply, every)
+        bars = raw_bars.select("ingest_seq", *schemas.BARS.names)
+        return start_first_copies(bars, DAY_KEY, self.folder, self._apply, every)
 
     def read(self) -> DataFrame:
         """The clean bars so far."""
         return self.bars.read().drop(LOAD_NO)
 
-    def _apply(self, load_no: int, raw_bars: DataFrame) -> None:
-        self.bars.commit(load_no, lambda: self.new_bars.of(load_no, raw_bars))
+    def _apply(self, load_no: int, new_bars: DataFrame) -> None:
+        self.bars.commit(load_no, lambda: valid_bars(new_bars))
 
 
 class DailySentimentStream:
@@ -81,19 +76,21 @@ class DailySentimentStream:
 
     def __init__(self, spark: SparkSession, folder: str, classifier: Classifier | None) -> None:
         self.folder = folder
-        self.new_scores = NewScores(spark, folder, classifier)
+        self.scoring = Scoring(classifier)
         self.daily = DailySentimentTable(spark, f"{folder}/daily")
+        self.tables = (self.daily.table,)
 
     def start(self, raw_news: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or continue from the checkpoint."""
-        return start_loads(raw_news, self.folder, self._apply, every)
+        news = self.scoring.before(raw_news)
+        return start_first_copies(news, ARTICLE_KEY, self.folder, self._apply, every)
 
     def read(self) -> DataFrame:
         """The daily sentiment so far."""
         return self.daily.read()
 
-    def _apply(self, load_no: int, raw_news: DataFrame) -> None:
-        self.daily.update(load_no, self.new_scores.of(load_no, raw_news))
+    def _apply(self, load_no: int, new_articles: DataFrame) -> None:
+        self.daily.update(load_no, self.scoring.after(new_articles))
 
 
 class NewsPageStream:
@@ -107,19 +104,25 @@ class NewsPageStream:
         self.folder = folder
         self.articles = AppendTable(spark, f"{folder}/articles", articles)
         self.unreadable = AppendTable(spark, f"{folder}/unreadable_pages", pages)
-        self.seen = SeenKeys(spark, f"{folder}/seen_articles", *_ARTICLE_KEY)
+        self.tables = self.articles, self.unreadable
 
     def start(self, news_pages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or continue from the checkpoint."""
-        return start_loads(news_pages, self.folder, self._apply, every)
+        # An unreadable page travels with the articles, as one without any field.
+        placeholders = {
+            "results": F.when(F.col("readable"), F.col("results")).otherwise(F.array(F.lit(None))),
+            "unreadable": F.when(~F.col("readable"), F.col("response_id")),
+        }
+        pages = parse_bodies(news_pages, schemas.NEWS_ELEMENT).withColumns(placeholders)
+        rows = normalise_news(result_elements(pages, "page_no", "unreadable"))
+        either_key = ["unreadable", *ARTICLE_KEY]
+        return start_first_copies(rows, either_key, self.folder, self._apply, every)
 
     def read(self) -> DataFrame:
         """The clean articles so far."""
         return self.articles.read().drop(LOAD_NO)
 
-    def _apply(self, load_no: int, batch: DataFrame) -> None:
-        pages = checkpointed(parse_news_pages(batch))
-        new = self.seen.first_arrivals(load_no, normalise_news(result_elements(pages)))
-        self.articles.commit(load_no, lambda: new.where(F.col("date").isNotNull()))
-        self.unreadable.commit(load_no, lambda: unreadable_pages(pages))
+    def _apply(self, load_no: int, new_rows: DataFrame) -> None:
+        self.articles.commit(load_no, lambda: new_rows.dropna(subset="date"))
+        self.unreadable.commit(load_no, lambda: new_rows.dropna(subset="unreadable"))
         log_problems(self.unreadable.changes(load_no), "Unreadable news pages")
