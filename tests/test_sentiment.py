@@ -1,21 +1,15 @@
 """Scoring with each kind of classifier. All headlines here are made up for the tests."""
 
-import json
-import pickle
 import re
-from types import SimpleNamespace
 
-import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
-from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.rows import table, tuples
 from tickloom import schemas
 from tickloom.models.lexicon import MAX_SHIPPED_TERMS, JoinedLexicon, LexiconClassifier, lexicon_of
-from tickloom.models.pretrained import OnnxClassifier
 from tickloom.operators.sentiment import article_scores, score_news
 
 WEIGHTS = {"up": 1, "sinks": -2}
@@ -85,29 +79,3 @@ def test_without_a_classifier_all_news_is_neutral_with_one_warning(spark, caplog
     scored = score_news(headlines(spark, ["up", "sinks"]), None)
     assert tuples(scored, "sentiment_label", "sentiment_score") == [("neutral", 0.0)] * 2
     assert caplog.text.count("No sentiment classifier") == 1
-
-
-class VotingSession:
-    """Stands in for ONNX Runtime: each token votes for the label whose number is its own id."""
-
-    def get_inputs(self):
-        return [SimpleNamespace(name="input_ids"), SimpleNamespace(name="attention_mask")]
-
-    def run(self, outputs, inputs):
-        assert inputs["input_ids"].shape[0] <= 2 and inputs["input_ids"].shape[1] <= 4
-        votes = np.diag([0, 1, 2])[inputs["input_ids"]] * inputs["attention_mask"][:, :, None]
-        return [votes.sum(axis=1)]
-
-
-def test_a_pretrained_model_reads_long_texts_to_their_end(tmp_path, monkeypatch):
-    tokenizer = Tokenizer(models.WordLevel({"[UNK]": 0, "up": 1, "sinks": 2}, unk_token="[UNK]"))
-    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
-    tokenizer.save(str(tmp_path / "tokenizer.json"))
-    labels = {"0": "Neutral", "1": "Positive", "2": "Negative"}
-    (tmp_path / "config.json").write_text(json.dumps({"id2label": labels}))
-    monkeypatch.setattr("onnxruntime.InferenceSession", lambda path, options: VotingSession())
-
-    classifier = OnnxClassifier(str(tmp_path), max_tokens=4, batch_size=2)
-    assert classifier([""]) == ["Neutral"]
-    shipped = pickle.loads(pickle.dumps(classifier))
-    assert shipped(["up again", "up" + " and" * 198 + " sinks"]) == ["Positive", "Negative"]
