@@ -23,6 +23,7 @@ STATEMENTS = {
     queries.archived_pages: statements.ARCHIVED_PAGES_SQL,
     queries.duplicate_classes: statements.DUPLICATE_CLASSES_SQL,
     queries.likelihood_scores: statements.WORD_MODEL_SCORES_SQL,
+    queries.ranked_documents: statements.RANKED_DOCUMENTS_SQL,
 }
 REPORTS = [
     *STATEMENTS,
@@ -30,6 +31,7 @@ REPORTS = [
     queries.benchmark_leaks,
     queries.token_digests,
     queries.main_texts,
+    queries.nearest_vectors,
 ]
 
 ITEM, COPIED, LONG = prose(30, 1), prose(200, 2), prose(50_000, 3, "bb")
@@ -55,7 +57,7 @@ def rows_of(folder: str, name: str) -> list[dict]:
 def results(spark, sample_dir, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
     """Start all runs at once: on such small tables one leaves most cores idle."""
     empty, odd = tmp_path_factory.mktemp("empty"), tmp_path_factory.mktemp("odd")
-    for name in ("documents", "pages", "labels", "benchmark"):
+    for name in ("documents", "pages", "labels", "benchmark", "embeddings"):
         schema = pq.read_schema(Path(sample_dir, f"{name}.parquet"))
         pq.write_table(schema.empty_table(), empty / f"{name}.parquet")
     docs = pa.table(list(zip(*ODD_DOCUMENTS)), names=["doc_id", "text", "lang"])
@@ -145,6 +147,19 @@ def test_main_texts_are_the_articles(results, sample_dir):
         assert found[page["page_id"]] == " ".join(words)
 
 
+def test_nearly_all_exact_neighbours_are_found_with_their_scores(results, sample_dir):
+    found, exact = (
+        {(row["query_id"], row["vec_id"]): row["score"] for row in rows.to_pylist()}
+        for rows in (
+            results[queries.nearest_vectors, "sample"].result(),
+            run_sql(statements.EXACT_NEIGHBOURS_SQL, sample_dir),
+        )
+    )
+    both = found.keys() & exact.keys()
+    assert len(found) == len(exact) and len(both) >= 0.99 * len(exact)
+    assert all(found[pair] == pytest.approx(exact[pair], abs=1e-12) for pair in both)
+
+
 def test_every_stage_of_the_pipeline_takes_effect(results, tokenizer):
     kept = results[corpus_pipeline.run, "odd"].result().sort_by("doc_id")
     texts = [COPIED, f"{prose(50, 5)} password=[SECRET]", LONG]

@@ -7,6 +7,7 @@ from tickloom.llm.bpe import Tokenizer, encode_and_decode
 from tickloom.llm.decontamination import find_leaks
 from tickloom.llm.html_extraction import extract_main_text, fit_content_weights, label_by_markup
 from tickloom.llm.language_id import identify_languages, train_language_models
+from tickloom.llm.lexical_search import rank_documents
 from tickloom.llm.lm_scoring import score_texts, train_language_model
 from tickloom.llm.near_duplicates import jaccard_classes
 from tickloom.llm.quality import judge_quality
@@ -15,6 +16,7 @@ from tickloom.llm.secret_model import train_secret_model
 from tickloom.llm.secret_scan import BASE_KINDS, MODEL_KIND, scan_secrets
 from tickloom.llm.tables import in_fold, read_table
 from tickloom.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+from tickloom.llm.vector_search import build_index, nearest_neighbours
 from tickloom.llm.warc import read_warc, write_warc
 from tickloom.runtime import scratch_folder
 
@@ -127,3 +129,15 @@ def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = ["n_tokens", "n_known", train_tokens]
     scored = score_texts(docs, model)
     return scored.select("doc_id", "held_out", *counts, "base_score", "score", "n_subwords")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, by BM25."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return rank_documents(docs, benchmark)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty embeddings, of all, that are nearest to each whose id is divisible by 20."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0))

@@ -122,3 +122,52 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, train_tokens
 FROM tokens LEFT JOIN counts USING (token), totals
 GROUP BY doc_id, held_out, train_tokens
 """
+
+RANKED_DOCUMENTS_SQL = r"""
+WITH texts AS (
+    SELECT 'document' AS kind, doc_id AS id, text FROM documents
+    UNION ALL
+    SELECT DISTINCT 'item', item_id, text FROM benchmark
+), counts AS MATERIALIZED (
+    SELECT *, count(*) AS tf FROM (
+        SELECT kind, id, row_no, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+        )) AS term
+        FROM (SELECT *, row_number() OVER () AS row_no FROM texts)
+    ) GROUP BY ALL
+), postings AS (
+    SELECT *, sum(tf) OVER (PARTITION BY row_no) AS n, count(*) OVER (PARTITION BY term) AS df,
+        count(DISTINCT row_no) OVER () AS n_documents, sum(tf) OVER () AS n_terms
+    FROM counts WHERE kind = 'document'
+), scores AS (
+    SELECT item.row_no, item.id AS item_id, doc.id AS doc_id, sum(
+        floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT * (
+            (1000000000 * doc.tf) // (1000 * doc.tf + 20 * (50 + (50 * n * n_documents) // n_terms))
+        )
+    )::BIGINT AS score
+    FROM counts AS item JOIN postings AS doc USING (term)
+    WHERE item.kind = 'item'
+    GROUP BY item.row_no, item.id, doc.row_no, doc.id
+)
+SELECT item_id, row_number() OVER (PARTITION BY row_no ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
+
+# The search is approximate, so the tests measure its recall against this statement.
+EXACT_NEIGHBOURS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: x <> 0)) > 0
+), scores AS (
+    SELECT query.vec_id AS query_id, other.vec_id, list_dot_product(query.v, other.v) AS score
+    FROM vectors AS query JOIN vectors AS other ON query.vec_id <> other.vec_id
+    WHERE query.vec_id % 20 = 0
+)
+SELECT query_id,
+    row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id, score
+FROM scores QUALIFY rank <= 20
+"""
