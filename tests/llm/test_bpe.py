@@ -33,8 +33,24 @@ def test_cutting_at_every_safe_place_changes_no_id(tokenizer, plain):
     check()
 
 
+def test_long_texts_without_blanks_from_all_of_unicode_get_tiktoken_s_ids(tokenizer, plain):
+    every = [chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    used_planes = every[:0x33000] + every[0xDF800:0xDFA00]
+    visible = [character for character in used_planes + every[::97] if not character.isspace()]
+    texts = ["'s".join(visible), "".join(visible), "x1" * 20_000 + "a\u0558's"]
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == list(map(plain.encode_ordinary, texts))
+
+
+def test_long_runs_of_white_space_get_tiktoken_s_ids_and_cannot_exhaust_it(tokenizer, plain):
+    runs = [blank * 20_000 for blank in ("  ", "\xa0\xa0", "\n\u3000", " \x1c", "\u2028 ")]
+    texts = [f"{lead}{run}{tail}" for run in runs for lead, tail in [("", "a"), ("a", ""), "1!"]]
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == list(map(plain.encode_ordinary, texts))
+    endless = pa.array(["\xa0" * 1_100_000])
+    assert tokenizer.decode(tokenizer.encode_each(endless)) == endless.cast(pa.binary())
+
+
 def test_many_short_strings_are_encoded_apart(tokenizer, plain):
-    strings = [" a\xa0", " \xa0b", "", "\r", "<|endoftext|>"]
+    strings = [" a\xa0", " \xa0b", "", "\r", "<|endoftext|>", " it's ", "a\xa0\xa0b", " 12"]
     expected = [plain.encode_ordinary(string) for string in strings]
     assert tokenizer.encode_each(pa.array(strings)).to_pylist() == expected
 

@@ -10,7 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +24,22 @@ DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The pattern that the rank files were made with. Each of its matches is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Unicode's white space. Characters are spelled out here, not named by class, since Python's tables
+# of classes and tiktoken's may follow different versions of Unicode.
+_WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
 # Places that no match of the pattern spans or looks across: before white space that follows
-# anything else, and before punctuation that follows a letter or a digit.
-_SAFE_CUT = re.compile(r"(?<=\S)[ \t\r\n]|(?<=[^\W_])[.,;:!?/、。，]")
+# anything else, before punctuation that follows a letter or a digit, and between those two.
+_SAFE_CUT = re.compile(
+    f"(?<=[^{_WHITE}])[{_WHITE}]|(?<=[0-9A-Za-zぁ-ゖァ-ヺ一-龥])[.,;:!?/、。，]"
+    "|(?<=[A-Za-z])[0-9]|(?<=[0-9])[A-Za-z]"
+)
+
+# The pattern's match in a long run of white space, on which tiktoken can run out of stack.
+_LONG_BLANK = re.compile(f"((?<![{_WHITE}])[{_WHITE}]{{1024,}}(?![^{_WHITE}]))")
+
+# Where no two white space characters meet, the pattern needs no look-ahead, and so no stack.
+_TWO_BLANKS, _NO_LOOK_AHEAD = f"[{_WHITE}]{{2}}", SPLIT_PATTERN.replace(r"\s+(?!\S)|\s+", r"\s")
 
 
 @dataclass
@@ -71,37 +84,41 @@ class Tokenizer:
 
     def encode_each(self, strings: pa.Array) -> pa.ListArray:
         """Like ``encode``, but faster for many short strings. They must hold no line feed."""
-        lines = "\n".join([*strings.to_numpy(zero_copy_only=False), ""])
-        ids = self._by_line.encode_to_numpy(lines, allowed_special="all")
-        breaks = np.flatnonzero(ids == self.size)
+        is_plain = ~np.asarray(pc.match_substring_regex(strings, _TWO_BLANKS))
+        lines = "\n".join([*strings.filter(is_plain).to_numpy(zero_copy_only=False), ""])
+        ids = self._plain.encode_to_numpy(lines, disallowed_special=())
+        breaks = np.flatnonzero(ids == self.ranks[b"\n"])
         bounds = np.concatenate([[0], breaks - np.arange(len(breaks))])
-        return lists(np.delete(ids, breaks).astype(np.int32), bounds)
+        encoded = lists(np.delete(ids, breaks).astype(np.int32), bounds)
+        if is_plain.all():
+            return encoded
+        both = pa.concat_arrays([self.encode(strings.filter(~is_plain)), encoded])
+        return both.take(np.argsort(np.argsort(is_plain, kind="stable")))
 
     def _encode_pieces(self, text: str) -> Iterator[np.ndarray]:
         for piece in safe_pieces(text, self.piece_chars):
-            if len(piece) <= 2 * self.piece_chars:
-                yield self._by_pattern.encode_to_numpy(piece, disallowed_special=())
-            else:
-                # A very long match would overflow the stack of tiktoken's own pattern matcher.
-                for match in regex.findall(SPLIT_PATTERN, piece):
-                    yield self._unsplit.encode_to_numpy(match, disallowed_special=())
-
-    def _encoding(self, pattern: str, special: dict[str, int]) -> tiktoken.Encoding:
+            # A piece that is not overlong cannot exhaust the stack, and is spared the search.
+            parts = _LONG_BLANK.split(piece) if len(piece) > 2 * self.piece_chars else [piece]
+            for place, part in enumerate(parts):
+                encoding = self._unsplit if place % 2 else self._by_pattern
+                yield encoding.encode_to_numpy(part, disallowed_special=())
+
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
         return tiktoken.Encoding(
-            "local", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens=special
+            "local", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={}
         )
 
     @cached_property
     def _by_pattern(self) -> tiktoken.Encoding:
-        return self._encoding(SPLIT_PATTERN, {})
+        return self._encoding(SPLIT_PATTERN)
 
     @cached_property
-    def _by_line(self) -> tiktoken.Encoding:
-        return self._encoding(SPLIT_PATTERN, {"\n": self.size})
+    def _plain(self) -> tiktoken.Encoding:
+        return self._encoding(_NO_LOOK_AHEAD)
 
     @cached_property
     def _unsplit(self) -> tiktoken.Encoding:
-        return self._encoding(r"(?s).+", {})
+        return self._encoding(r"(?s).+")
 
 
 def safe_pieces(text: str, piece_chars: int) -> Iterator[str]:
