@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import io
+import os
 import random
 from collections import Counter
 
@@ -60,6 +61,22 @@ def test_no_pages_give_no_records_and_an_old_folder_is_refused(spark, tmp_path):
         write_warc(pages, folder)
 
 
+def test_a_folder_without_a_scheme_is_resolved_as_spark_resolves_it(spark, tmp_path, monkeypatch):
+    """Spark's working directory stays behind when Python's changes."""
+    folder = os.path.relpath(tmp_path / "archives")
+    elsewhere = tmp_path.joinpath(*"far below the first one".split())
+    elsewhere.mkdir(parents=True)
+    monkeypatch.chdir(elsewhere)
+    write_warc(table(spark, PAGES, [(1, None, "text")]), folder)
+    assert [row.page_id for row in read_warc(spark, folder).collect()] == [1]
+
+
+def test_a_header_of_any_size_is_read_back():
+    url = "http://a.test/" + "x" * (40 << 20)
+    (read,) = read_records(io.BytesIO(record(b"page", **{"WARC-Target-URI": url})))
+    assert read.payload == b"page" and len(read.headers["warc-target-uri"]) == len(url)
+
+
 # These records are damaged on purpose.
 INTACT = gzip.decompress(record(b"some payload"))
 WRONG_DIGEST = {"WARC-Payload-Digest": "sha1:" + "0" * 40}

@@ -1,7 +1,6 @@
 """Write pages as deduplicated WARC archives, and read archives into a table of records."""
 
 import io
-import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -10,7 +9,7 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType, LocalFileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ from tickloom.errors import InvalidConfig
 from tickloom.llm.batches import CHUNK_BYTES, runs, whole_text
 from tickloom.llm.tables import stored
 from tickloom.llm.warc_records import Record, gzip_record, header_block, read_records, sha1_label
+from tickloom.sources.files import qualified
 
 # The standard's name for a revisit record whose payload equals that of another record.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -54,12 +54,13 @@ def write_warc(
     The payload is the whole html in UTF-8, and empty for null. Among equal payloads of at least
     ``min_revisit_bytes``, the row with the largest ``page_id`` is a response and the others revisit
     it. Rows that tie for the largest id are all responses, and a null id is the smallest. A null
-    or empty url is written as ``about:blank``. Other columns are ignored.
+    or empty url is written as ``about:blank``. Other columns are ignored. A folder without a scheme
+    lies on Spark's default file system.
 
     Each task writes one file under a hidden name and then renames it to a name that depends on its
     partition alone, so a retried task leaves neither a partial archive nor a second one.
     """
-    files, path = _locate(folder)
+    files, path = _locate(qualified(pages.sparkSession, folder))
     if files.get_file_info(path).type != FileType.NotFound:
         raise InvalidConfig(f"{folder} exists; archives are written to a new folder")
     files.create_dir(path)
@@ -199,7 +200,5 @@ def _whole_number(value: str | None) -> int | None:
 
 
 def _locate(location: str) -> tuple[FileSystem, str]:
-    """The Arrow file system and the path for a location as Hadoop spells it."""
-    if ":" not in location.partition("/")[0]:
-        return LocalFileSystem(), os.path.abspath(location)
+    """The Arrow file system and the path for a qualified location as Hadoop spells it."""
     return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe=":/@"))

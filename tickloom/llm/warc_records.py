@@ -12,7 +12,6 @@ _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _STEP_BYTES = 16_384
-_MAX_HEADER_BYTES = 1 << 24
 
 
 class DamagedRecord(ValueError):
@@ -94,7 +93,7 @@ def _unframe(member: _Member) -> tuple[dict[str, str], bytes]:
         raise DamagedRecord("the member is no WARC record")
     while _BLANK_LINE not in start:
         more = member.read(len(start))
-        if not more or len(start) > _MAX_HEADER_BYTES:
+        if not more:
             raise DamagedRecord("the header does not end")
         start += more
     headers, rest = _split_header(start)
