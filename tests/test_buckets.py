@@ -36,7 +36,7 @@ def shuffles(rows) -> int:
     return len(nodes(explained(rows), "Exchange"))
 
 
-def test_no_stage_shuffles_from_the_clean_bars_to_the_report(large, awkward_dir, tmp_path, monkeypatch):
+def test_no_stage_shuffles_from_the_bars_to_the_report(large, awkward_dir, tmp_path, monkeypatch):
     written = {}
 
     def recording(rows, path):

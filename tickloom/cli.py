@@ -10,20 +10,25 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tickloom import schemas
+from tickloom.analytics.capacity import CAPITALS, VOLUME_SHARE
 from tickloom.config import StrategyConfig
 from tickloom.errors import InvalidConfig, TickloomError
 from tickloom.models import text_classifier
+from tickloom.models.factors import N_FACTORS
 from tickloom.models.lexicon import lexicon_of
 from tickloom.operators.cleaning import clean_news
 from tickloom.operators.sentiment import Classifier
 from tickloom.plans import ingest, stages
+from tickloom.plans.archive import archive_news
 from tickloom.plans.catch_up import StoredRun
 from tickloom.plans.incremental import FeatureTables
 from tickloom.plans.runs import Run
 from tickloom.queries.catalog import QUERIES
 from tickloom.runtime import build_session, cached
+from tickloom.sources import workspace as datasets
+from tickloom.sources.compaction import MAX_FILE_ROWS, compact_files
 from tickloom.sources.inputs import Inputs
-from tickloom.sources.workspace import IMPORTED_SENTIMENT, LEDGER, PARQUET, Dataset, Workspace
+from tickloom.sources.workspace import PARQUET, Dataset, Workspace
 from tickloom.streaming.accounts import LedgerStream, LiveTargetStream
 from tickloom.streaming.alerts import RegimeAlertStream
 from tickloom.streaming.core import StreamingJob
@@ -61,9 +66,18 @@ class Jobs:
         """Store the raw bars that cleaning drops, with the reasons."""
         ingest.quarantine_bars(self.workspace, self._inputs().raw_bars())
 
+    def adjust_splits(self) -> None:
+        """Find stock splits in the clean bars, and store the bars restated for them."""
+        stages.adjust_splits(self.workspace)
+
     def panel(self) -> None:
-        """Build returns, volatility and liquidity from the clean bars."""
-        stages.build_panel(self.workspace, self.config)
+        """Build returns, volatility and liquidity from the clean, or the --adjusted, bars."""
+        source = datasets.ADJUSTED_BARS if self.options.adjusted else datasets.CLEAN_BARS
+        stages.build_panel(self.workspace, self.config, source)
+
+    def risk_model(self) -> None:
+        """Fit --factors common risk factors to the panel."""
+        stages.build_risk_model(self.workspace, self.options.factors)
 
     def features(self) -> None:
         """Score the clean news and merge its daily sentiment with the panel."""
@@ -72,7 +86,7 @@ class Jobs:
     def import_sentiment(self) -> None:
         """Merge the panel with <input>/<ticker>_sentiment_daily.csv files instead."""
         ingest.import_sentiment_files(self.workspace, self._inputs().folder)
-        stages.merge_features(self.workspace, IMPORTED_SENTIMENT)
+        stages.merge_features(self.workspace, datasets.IMPORTED_SENTIMENT)
 
     def train_classifier(self) -> None:
         """Learn a classifier from the labelled news, as a new version in <output>/classifier."""
@@ -105,7 +119,12 @@ class Jobs:
 
     def shared_capital(self) -> None:
         """Book the ledger of 'backtest' as one portfolio with a single capital."""
-        stages.store_portfolio(self.workspace, self.workspace.read(LEDGER), self.config)
+        stages.store_portfolio(self.workspace, self.workspace.read(datasets.LEDGER), self.config)
+
+    def capacity(self) -> None:
+        """Book the targets at several --capitals, trading at most a --volume-share each day."""
+        options = self.options
+        stages.measure_capacity(self.workspace, options.capitals, options.volume_share, self.config)
 
     def run(self) -> None:
         """Run every job from 'clean' to 'backtest', on all tickers or on the scopes."""
@@ -141,6 +160,16 @@ class Jobs:
         streams = [feed.stream(spark, landing, self.options.batch_bytes) for feed in job.feeds]
         job.start(*streams, every=self.options.every).awaitTermination()
 
+    def archive_news(self) -> None:
+        """Append the raw news to <output>/archive, by month of publication."""
+        archive_news(self._inputs().raw_news(), f"{self.workspace.root}/archive")
+
+    def compact_files(self) -> None:
+        """Merge the small files of the Parquet dataset --input, in place, and report on them."""
+        spark, limit = self.workspace.spark, self.options.max_file_rows
+        report = compact_files(spark, self._required("input"), limit)
+        self.workspace.write(Dataset("reports/compaction", PARQUET, "compact-files"), report)
+
     def compact_loads(self) -> None:
         """Merge the loads of the tables that 'refresh', 'catch-up' and 'stream' keep."""
         unscored = replace(self, options=argparse.Namespace(classifier="none"))
@@ -255,6 +284,11 @@ def _parser() -> argparse.ArgumentParser:
     single = parser.add_argument_group("options of single jobs")
     single.add_argument("--resume", action="store_true", help="keep a run's finished stages")
     single.add_argument("--strict", action="store_true", help="fail on a download without bars")
+    single.add_argument("--adjusted", action="store_true", help="use split-adjusted bars")
+    single.add_argument("--factors", type=int, default=N_FACTORS)
+    single.add_argument("--capitals", type=int, nargs="+", default=CAPITALS)
+    single.add_argument("--volume-share", type=float, default=VOLUME_SHARE)
+    single.add_argument("--max-file-rows", type=int, default=MAX_FILE_ROWS)
     single.add_argument("--load-no", type=int, help="higher than that of every earlier load")
     single.add_argument("--stream", help=", ".join(STREAMS))
     single.add_argument("--every", help="keep a stream running, with a batch this often")

@@ -47,9 +47,12 @@ def merge_sentiment(panel: DataFrame, daily_sentiment: DataFrame) -> DataFrame:
     a day's sentiment is the row just before its bar.
     """
     news = daily_sentiment.select(*DAY_KEY, F.struct("date", *_SENTIMENT).alias("_news"))
+    # A union keeps the buckets only if its key is a column of its own, and not one of each table.
+    own, news = (rows.withColumnRenamed("ticker", "_ticker") for rows in (panel, news))
     is_bar = F.col("_news").isNull()
-    before = F.lag("_news").over(Window.partitionBy("ticker").orderBy("date", is_bar))
-    bars = panel.unionByName(news, allowMissingColumns=True).withColumn("_before", before)
+    before = F.lag("_news").over(Window.partitionBy("_ticker").orderBy("date", is_bar))
+    days = own.unionByName(news, allowMissingColumns=True).withColumn("_before", before)
     same_day = F.when(F.col("_before.date") == F.col("date"), F.col("_before"))
     values = [same_day[name].alias(name) for name in _SENTIMENT]
-    return bars.where(is_bar).select(*panel.columns, *values).fillna(0, _SENTIMENT)
+    bars = days.where(is_bar).withColumnRenamed("_ticker", "ticker")
+    return bars.select(*panel.columns, *values).fillna(0, _SENTIMENT)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.scopes import Scopes
 from tickloom.runtime import checkpointed
-from tickloom.sources.loads import UpsertTable
+from tickloom.sources.loads import NO_LOAD, UpsertTable
 
 # A lookback counts rows. So many calendar days nearly always hold them, holidays and gaps included.
 _DAYS_PER_ROW, _SPARE_DAYS = 2, 10
@@ -33,6 +33,8 @@ def rows_before(table: UpsertTable, before: int, starts: DataFrame, count: int)
     They are looked for in a short stretch of the calendar first. Only the tickers that have too few
     there, as after a suspension, have their whole history read.
     """
+    if table.latest_load(before) == NO_LOAD:
+        return table.read(before)
 
     def latest(tickers: DataFrame, earliest: Column) -> DataFrame:
         stretch = {"start_date": earliest, "end_date": F.date_sub("start_date", 1)}

@@ -6,12 +6,15 @@ shuffles a row.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.analytics import shared_capital
+from tickloom.analytics import capacity, shared_capital
 from tickloom.config import DEFAULTS, StrategyConfig
+from tickloom.models.factors import N_FACTORS, fit_factor_model
+from tickloom.operators.adjustment import MIN_SPLIT_JUMP, split_adjusted
 from tickloom.operators.features import merge_sentiment, returns_panel
 from tickloom.operators.ledger import booking_order, position_ledger
 from tickloom.operators.metrics import metrics_summary, performance_metrics, tearsheet_series
@@ -22,7 +25,7 @@ from tickloom.operators.splits import walk_forward_splits
 from tickloom.operators.validation import bookable_rows, judge_targets, sanity_checks
 from tickloom.plans.controls import KillSwitch, environment_switch, log_problems, stop_if
 from tickloom.runtime import spread
-from tickloom.schemas import LEDGER_VALUES
+from tickloom.schemas import BARS, DAY_KEY, LEDGER_VALUES
 from tickloom.sources import workspace as datasets
 from tickloom.sources.inputs import Inputs
 from tickloom.sources.workspace import Dataset, Workspace
@@ -30,9 +33,20 @@ from tickloom.sources.workspace import Dataset, Workspace
 logger = logging.getLogger(__name__)
 
 
-def build_panel(workspace: Workspace, config: StrategyConfig = DEFAULTS) -> DataFrame:
-    """Store returns, volatility and liquidity of the clean bars, as Parquet and as CSV."""
-    bars = workspace.read(datasets.CLEAN_BARS)
+def adjust_splits(workspace: Workspace, min_jump: float = MIN_SPLIT_JUMP) -> DataFrame:
+    """Store the clean bars once more, restated for stock splits, and the splits that were found."""
+    bars = spread(workspace.read(datasets.CLEAN_BARS), "ticker")
+    adjusted = workspace.write(datasets.ADJUSTED_BARS, split_adjusted(bars, min_jump))
+    splits = adjusted.where(F.col("split_ratio") != 1).select(*DAY_KEY, "split_ratio")
+    workspace.write(datasets.STOCK_SPLITS, splits)
+    return adjusted
+
+
+def build_panel(
+    workspace: Workspace, config: StrategyConfig = DEFAULTS, source: Dataset = datasets.CLEAN_BARS
+) -> DataFrame:
+    """Store returns, volatility and liquidity of the clean or adjusted bars, also as CSV."""
+    bars = workspace.read(source).select(*BARS.names)
     panel = workspace.write(datasets.PANEL, returns_panel(spread(bars, "ticker"), config))
     workspace.write(datasets.PANEL_CSV, panel)
     return panel
@@ -142,6 +156,26 @@ def store_portfolio(
     return portfolio
 
 
+def measure_capacity(
+    workspace: Workspace,
+    capitals: Sequence[int] = capacity.CAPITALS,
+    volume_share: float = capacity.VOLUME_SHARE,
+    config: StrategyConfig = DEFAULTS,
+) -> DataFrame:
+    """Book the stored targets within a share of the volume. Stores the fills and their report."""
+    targets = spread(workspace.read(datasets.TARGETS), "ticker")
+    booked = capacity.daily_fills(targets, capitals, volume_share, config)
+    fills = workspace.write(datasets.DAILY_FILLS, booked)
+    return workspace.write(datasets.CAPACITY, capacity.capacity_report(fills))
+
+
+def build_risk_model(workspace: Workspace, n_factors: int = N_FACTORS) -> DataFrame:
+    """Fit factors to the stored panel. Stores their values by date, and the loadings it returns."""
+    model = fit_factor_model(workspace.read(datasets.PANEL), n_factors)
+    workspace.write(datasets.RISK_FACTORS, model.factors)
+    return workspace.write(datasets.RISK_LOADINGS, model.loadings)
+
+
 def run_backtest(
     workspace: Workspace,
     config: StrategyConfig = DEFAULTS,

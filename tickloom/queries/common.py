@@ -11,6 +11,7 @@ from tickloom.operators.validation import bookable_rows
 from tickloom.plans.strategy import Strategy
 from tickloom.runtime import spread
 from tickloom.sources.inputs import Inputs
+from tickloom.sources.workspace import Dataset, Workspace
 
 
 def lexicon(inputs: Inputs) -> Classifier:
@@ -42,3 +43,10 @@ def feed_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of the folder's target feed."""
     return position_ledger(feed_targets(spark, data_dir).drop("close"))
+
+
+def workspace_with(dataset: Dataset, rows: DataFrame) -> Workspace:
+    """A new workspace that holds the input of the job to run."""
+    workspace = Workspace.scratch(rows.sparkSession)
+    workspace.write(dataset, rows)
+    return workspace

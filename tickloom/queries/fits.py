@@ -9,9 +9,17 @@ from tickloom.models import calibration, forecasts, hidden_regimes, risk_parity,
 from tickloom.models.regime_threshold import fit_regime_threshold
 from tickloom.operators.cleaning import clean_news
 from tickloom.operators.splits import walk_forward_splits
-from tickloom.queries.common import default_strategy, feed_ledger, lexicon, market_panel
+from tickloom.plans import stages
+from tickloom.queries.common import (
+    default_strategy,
+    feed_ledger,
+    lexicon,
+    market_panel,
+    workspace_with,
+)
 from tickloom.runtime import checkpointed, scratch_folder
 from tickloom.sources.inputs import Inputs
+from tickloom.sources.workspace import PANEL
 
 TEST_FROM = date(2023, 1, 1)
 """By default, pooled models learn from what was known before this day and are tested after it."""
@@ -42,6 +50,11 @@ def risk_parity_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_parity.risk_parity_allocation(feed_ledger(spark, data_dir))
 
 
+def factor_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's loadings on five common factors, and the share of its risk that is its own."""
+    return stages.build_risk_model(workspace_with(PANEL, market_panel(spark, data_dir)))
+
+
 def train_sentiment_classifier(
     spark: SparkSession, data_dir: str, test_from: date = TEST_FROM
 ) -> DataFrame:

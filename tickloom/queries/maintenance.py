@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from tickloom import schemas
 from tickloom.operators.cleaning import clean_market
 from tickloom.plans import incremental
+from tickloom.plans.archive import MONTH, archive_news
 from tickloom.queries.common import clean_bars, feed_targets, lexicon
-from tickloom.runtime import checkpointed, scratch_folder
+from tickloom.runtime import broadcast_if_small, checkpointed, scratch_folder
 from tickloom.schemas import DAY_KEY
+from tickloom.sources.compaction import compact_files
+from tickloom.sources.formats import parquet_scan
 from tickloom.sources.inputs import Inputs
 from tickloom.sources.loads import LOAD_NO
 from tickloom.sources.responses import flatten_bars, parse_bar_responses
@@ -89,5 +92,17 @@ def ledger_carry_forward(
     )
 
 
+def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of the raw news after compaction, with the files in each row's month."""
+    raw_news, path = Inputs(spark, data_dir).raw_news(), f"{scratch_folder(spark)}/archive"
+    rows = raw_news.select(*raw_news.drop("loaded_at").columns, "loaded_at", F.lit("").alias(MONTH))
+    if raw_news.isEmpty():
+        return rows.withColumn("month_files", F.lit(0).cast("long"))
+    archive_news(raw_news, path)
+    months = compact_files(spark, path).select(MONTH, F.col("files_after").alias("month_files"))
+    archived = parquet_scan(spark, path, rows.schema).join(broadcast_if_small(months), MONTH)
+    return archived.select(*rows.columns, "month_files")
+
+
 def _two_loads(column: str, cut: date) -> dict[int, Column]:
     return {FIRST_LOAD: F.col(column) < cut, SECOND_LOAD: F.col(column) >= cut}

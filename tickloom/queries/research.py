@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.analytics import news_impact, regimes, scenarios, signal_research, sweeps, trading
+from tickloom.analytics import (
+    news_impact,
+    regimes,
+    round_trips,
+    scenarios,
+    signal_research,
+    skill,
+    sweeps,
+    trading,
+)
 from tickloom.operators import portfolio, signals
 from tickloom.operators.features import returns_panel
 from tickloom.operators.splits import walk_forward_splits
@@ -99,6 +108,16 @@ def trade_blotter(spark: SparkSession, data_dir: str) -> DataFrame:
     return trading.trade_blotter(default_strategy(spark, data_dir).ledger("adv_dollars_20d"))
 
 
+def round_trip_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each part of a position from its purchase to its sale, with what it earned and cost."""
+    return round_trips.round_trip_trades(default_strategy(spark, data_dir).ledger())
+
+
+def timing_skill_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each account's timing is luck, allowing for the number of tickers tried."""
+    return skill.timing_skill_test(default_strategy(spark, data_dir).ledger())
+
+
 def next_rebalance_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each account would trade at its next rebalance."""
     return trading.next_rebalance_orders(default_strategy(spark, data_dir).ledger())

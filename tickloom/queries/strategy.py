@@ -12,23 +12,34 @@ from tickloom.operators.cleaning import clean_news
 from tickloom.plans import stages
 from tickloom.plans.catch_up import StoredRun
 from tickloom.plans.runs import Run
-from tickloom.queries.common import clean_bars, default_strategy, lexicon, market_panel
+from tickloom.queries.common import (
+    clean_bars,
+    default_strategy,
+    lexicon,
+    market_panel,
+    workspace_with,
+)
 from tickloom.runtime import scratch_folder
 from tickloom.schemas import DAY_KEY
 from tickloom.sources import workspace as datasets
 from tickloom.sources.inputs import Inputs
-from tickloom.sources.workspace import Dataset, Workspace
+from tickloom.sources.workspace import Workspace
+
+
+def split_adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean bars in today's shares, with the stock splits found among them."""
+    return stages.adjust_splits(workspace_with(datasets.CLEAN_BARS, clean_bars(spark, data_dir)))
 
 
 def returns_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns, volatility and liquidity per ticker and day."""
-    return stages.build_panel(_workspace_with(datasets.CLEAN_BARS, clean_bars(spark, data_dir)))
+    return stages.build_panel(workspace_with(datasets.CLEAN_BARS, clean_bars(spark, data_dir)))
 
 
 def feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The returns panel with each day's news sentiment."""
     inputs = Inputs(spark, data_dir)
-    workspace = _workspace_with(datasets.PANEL, market_panel(spark, data_dir))
+    workspace = workspace_with(datasets.PANEL, market_panel(spark, data_dir))
     workspace.write(datasets.CLEAN_NEWS, clean_news(inputs.raw_news()))
     return stages.build_feature_store(workspace, lexicon(inputs))
 
@@ -36,19 +47,19 @@ def feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def alpha_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature store with the three signals, the volatility regime and their blend."""
     features = default_strategy(spark, data_dir).features()
-    return stages.build_signals(_workspace_with(datasets.FEATURES, features))
+    return stages.build_signals(workspace_with(datasets.FEATURES, features))
 
 
 def alpha_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted CSV export of the signals, as read back."""
     signals = default_strategy(spark, data_dir).signals()
-    return stages.export_alpha_report(_workspace_with(datasets.SIGNALS, signals))
+    return stages.export_alpha_report(workspace_with(datasets.SIGNALS, signals))
 
 
 def portfolio_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's liquidity flag, target weight and execution cost."""
     signals = default_strategy(spark, data_dir).signals()
-    return stages.build_targets(_workspace_with(datasets.SIGNALS, signals)).select(
+    return stages.build_targets(workspace_with(datasets.SIGNALS, signals)).select(
         *DAY_KEY,
         *("close", "ret_1d", "regime", "alpha_combined"),
         *("liquidity_ok", "target_weight_raw", "exec_cost_bps"),
@@ -99,17 +110,16 @@ def strategy_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_capital_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily account of one portfolio in which all tickers share the capital."""
-    workspace = _workspace_with(datasets.LEDGER, default_strategy(spark, data_dir).ledger())
+    workspace = workspace_with(datasets.LEDGER, default_strategy(spark, data_dir).ledger())
     return stages.store_portfolio(workspace, workspace.read(datasets.LEDGER))
 
 
+def strategy_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's results at three capitals, when it may trade a twentieth of the volume."""
+    targets = default_strategy(spark, data_dir).targets()
+    return stages.measure_capacity(workspace_with(datasets.TARGETS, targets))
+
+
 def point_in_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each Friday's target and account from the data loaded by then, beside those of hindsight."""
     return point_in_time.point_in_time_backtest(default_strategy(spark, data_dir))
-
-
-def _workspace_with(dataset: Dataset, rows: DataFrame) -> Workspace:
-    """A new workspace that holds the input of the job to run."""
-    workspace = Workspace.scratch(rows.sparkSession)
-    workspace.write(dataset, rows)
-    return workspace

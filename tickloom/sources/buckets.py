@@ -66,7 +66,7 @@ def bucketed_scan(spark: SparkSession, path: str, schema: StructType | None = No
 
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
-    """A new table name that is free again afterwards. Dropping an external table keeps its files."""
+    """A table name that is free again afterwards. Dropping an external table keeps its files."""
     name = f"tickloom_{uuid.uuid4().hex}"
     try:
         yield name

@@ -1,5 +1,9 @@
 """Asking any file system that Spark can read what it holds."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -43,3 +47,15 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless there is one."""
     file_system, location = _locate(spark, path)
     file_system.createNewFile(location)
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """A new path with a random name, which is removed again if the block ends without an error.
+
+    Only the block itself can have written there.
+    """
+    path = f"{prefix}{uuid.uuid4().hex}"
+    yield path
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)

@@ -66,7 +66,8 @@ class AppendTable:
         merged = next(self._complete(self._compacted, before), NO_LOAD)
         loads = list(self._complete(self.path, before, after=merged))
         if merged != NO_LOAD:
-            base = parquet_scan(self.spark, _partition(self._compacted, merged), self._stored_schema)
+            copy = _partition(self._compacted, merged)
+            base = parquet_scan(self.spark, copy, self._stored_schema)
         elif loads:
             base = self.changes(loads.pop())
         else:

@@ -55,6 +55,7 @@ RAW_BARS = Dataset("raw/bars", CSV, "ingest", schemas.INGESTED_BARS)
 RAW_NEWS = Dataset("raw/news", CSV, "ingest", schemas.RAW_NEWS)
 CLEAN_BARS = Dataset("clean/bars", BY_TICKER, "clean")
 CLEAN_BARS_CSV = Dataset("clean/bars_csv", CSV, "clean", schemas.BARS)
+ADJUSTED_BARS = Dataset("clean/adjusted_bars", BY_TICKER, "adjust-splits")
 CLEAN_NEWS = Dataset("clean/news", PARQUET, "clean")
 CLEAN_NEWS_CSV = Dataset("clean/news_csv", CSV, "clean", schemas.CLEAN_NEWS)
 PANEL = Dataset("features/panel", BY_TICKER, "panel")
@@ -75,6 +76,11 @@ METRICS_JSON = Dataset("backtest/metrics_json", ROUNDED_JSON, "backtest")
 PORTFOLIO_WEIGHTS = Dataset("shared_capital/weights", PARQUET, "shared-capital")
 PORTFOLIO_LEDGER = Dataset("shared_capital/ledger", PARQUET, "shared-capital")
 PORTFOLIO_METRICS = Dataset("shared_capital/metrics", ROUNDED_JSON, "shared-capital")
+DAILY_FILLS = Dataset("capacity/fills", BY_TICKER, "capacity")
+CAPACITY = Dataset("capacity/report", PARQUET, "capacity")
+RISK_FACTORS = Dataset("risk_model/factors", PARQUET, "risk-model")
+RISK_LOADINGS = Dataset("risk_model/loadings", PARQUET, "risk-model")
+STOCK_SPLITS = Dataset("reports/stock_splits", PARQUET, "adjust-splits")
 ALPHA_REPORT = Dataset("reports/alphas", CSV, "export", schemas.ALPHA_REPORT)
 TEARSHEET = Dataset("reports/tearsheet", PARQUET, "backtest")
 SUMMARY = Dataset("reports/summary", PARQUET, "backtest")
