@@ -45,33 +45,30 @@ def capped_position(
 ) -> DataFrame:
     """Add the ``previous_weight`` and ``position_weight`` to rows marked with ``is_rebalance``.
 
-    The rebalance rows of one account, or of one segment of it, are gathered into an array for the
-    fold, while every other row stays on its own. Targets that may repeat a date must come from
-    ``bookable_rows`` or ``Series.split``, which bound that array.
+    The rows of one account, or of one segment of it, are gathered into two arrays, and only that of
+    the rebalances is sorted and folded. Targets that may repeat a date must come from
+    ``bookable_rows`` or ``Series.split``, which bound those arrays.
     """
     accounts = booking_order(targets, by)
     groups = accounts.groups(targets)
     values = [name for name in targets.columns if name not in (*groups, *accounts.order)]
-    hold = F.when(~F.col("is_rebalance"), F.col(accounts.order[-1])).alias("hold")
-    gathered = targets.groupBy(*groups, hold).agg(
-        F.sort_array(F.collect_list(F.struct(*accounts.order, *values))).alias("row"),
+    row, trades = F.struct(*accounts.order, *values), F.col("is_rebalance")
+    gathered = targets.groupBy(*groups).agg(
+        F.sort_array(F.collect_list(F.when(trades, row))).alias("trades"),
+        F.collect_list(F.when(trades, None).otherwise(row)).alias("holds"),
         F.first(F.lit(max_turnover)).alias("cap"),
         F.first(F.lit(opening_weight)).alias("opening"),
     )
-    wanted = F.when(F.col("hold").isNull(), F.col("row.target_weight_raw"))
+    gathered = gathered.withColumn("wanted", F.col("trades.target_weight_raw"))
     if is_split(targets):
-        trades = gathered.where(is_cut()).select(*groups, wanted.alias("wanted"), "cap", "opening")
-        handed_on = _segment_openings(checkpointed(trades.dropna(subset="wanted")), accounts)
+        cut = gathered.where(is_cut()).select(*groups, "wanted", "cap", "opening")
+        handed_on = _segment_openings(checkpointed(cut.where(F.size("wanted") > 0)), accounts)
         gathered = gathered.join(handed_on, groups, "left")
         gathered = gathered.withColumn("opening", F.coalesce("handed_on", "opening"))
 
-    folded = F.when(F.col("hold").isNull(), scan(F.col("wanted"), F.col("opening"), _rebalance))
-    rows = F.arrays_zip("row", folded.otherwise(F.array()).alias("traded_to"))
-    traded = (
-        gathered.withColumn("wanted", wanted)
-        .select(*groups, F.inline(rows))
-        .select(*groups, "row.*", "traded_to")
-    )
+    weights = scan(F.col("wanted"), F.col("opening"), _rebalance)
+    rows = F.arrays_zip(F.concat("trades", "holds").alias("row"), weights.alias("traded_to"))
+    traded = gathered.select(*groups, F.inline(rows)).select(*groups, "row.*", "traded_to")
     held = latest(F.col("traded_to"))
     held_weights = {"previous_weight": held.before(), "position_weight": held}
     return accounts.accumulate(traded, **held_weights).select(
