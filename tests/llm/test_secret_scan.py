@@ -3,7 +3,15 @@
 Every credential in this file is made up for the tests.
 """
 
+import argparse
+import http.client
+import inspect
+import json
+import logging
 import re
+import unittest.case
+import urllib.parse
+import xml.dom.minidom
 from dataclasses import replace
 
 import numpy as np
@@ -79,6 +87,8 @@ def test_the_value_after_a_cue_is_masked_whatever_its_characters(spark, model):
         'set passphrase = "{}" there': "correct horse battery",
         "the password is {}, he said": "Tr0ub4dor&3",
         "see db://admin:{}@host/main": "h#nt3r!x",
+        'if pwd == "{}": enter()': "S3cr3t!pw",
+        "login(pwd={},user=ada)": "x7$Kq2!m",
     }
     clean = ["the password is required", "a token of thanks", "the secret garden", "pwd="]
     docs = documents(spark, [*(text.format(value) for text, value in cued.items()), *clean])
@@ -86,6 +96,29 @@ def test_the_value_after_a_cue_is_masked_whatever_its_characters(spark, model):
     assert values(redact_secrets(docs, model), "text", "doc_id") == expected
 
 
+def test_harmless_json_prose_addresses_and_code_are_not_masked(spark, model):
+    texts = [
+        json.dumps({"token": None, "rows": [{"n": n} for n in range(1200)]}, separators=(",", ":")),
+        "token: " + "这是一段很普通的文字，里面没有任何秘密。" * 150,
+        "see https://example.com/docs/v2/getting-started",
+        "token = tokenizer.next_token()",
+        "if password == other: pass",
+    ]
+    assert values(redact_secrets(documents(spark, texts), model), "text", "doc_id") == texts
+
+
+def test_false_alarms_are_rare_in_code_and_addresses_that_no_generator_made(model):
+    modules = argparse, http.client, json, logging, unittest.case, urllib.parse, xml.dom.minidom
+    sites = ["docs.example.org", "www.example.com", "example.net"]
+    paths = ["3/library/index.html", "blog/2021/05/release-notes", "api/v1/users", "wiki/Route_66"]
+    addresses = " and ".join(f"https://{site}/{path}" for site in sites for path in paths)
+    record = json.dumps({"userName": "ada", "createdAt": "2024-01-05", "maxRetryCount": 3})
+    code = "\n".join(map(inspect.getsource, modules))
+    for text, share in [(code, 0.05), (f"{addresses} {record}", 0)]:
+        found = [own for _, own, covered in candidates(text, base_spans(text)) if not covered]
+        assert len(found) > 12 and np.mean(model.probabilities(found) >= model.threshold) <= share
+
+
 def test_the_recall_holds_when_whole_texts_are_scanned(spark, model):
     other = documents(spark, [prose(400, seed) for seed in range(100, 110)])
     secrets = labelled_findings(other, planted=3000, seed=1).where("is_secret")
@@ -111,6 +144,16 @@ def test_numbers_stay_harmless_beside_other_numbers_and_capitals(model):
     assert np.mean(model.probabilities(crowded) >= model.threshold) <= 0.02
 
 
+def test_the_network_equals_a_filter_slid_by_hand(model):
+    w, codes = model.weights, np.random.default_rng(2).integers(128, size=secret_model._WIDTH)
+    patches = [w["embedding"][codes[at : at + 4]].ravel() for at in range(len(codes) - 3)]
+    responses = np.array([np.maximum(own @ w["filters"] + w["filter_bias"], 0) for own in patches])
+    before, value, after = np.split(responses, [20, 60])
+    pooled = np.concatenate([before.max(0), value.max(0), after.max(0), value.mean(0)])
+    logit = np.maximum(pooled @ w["hidden"] + w["hidden_bias"], 0) @ w["output"] + w["bias"]
+    assert secret_model._forward(w, codes[None])[-1] == pytest.approx(logit, abs=1e-3)
+
+
 def test_gradients_equal_finite_differences(model):
     weights = {name: layer.astype(float) for name, layer in model.weights.items()}
     rng = np.random.default_rng(1)

@@ -24,9 +24,11 @@ _FINDING_TYPE = pa.struct(
 )
 
 # In a format, {x8} is eight characters of alphabet x and {x8-12} is eight to twelve of them.
-# {word} is a word of the corpus, and {Word} one with a capital.
+# {word} is a word of the corpus, and {Word} one with a capital. Alphabet n favours common letters.
 _ALPHABETS = {
     "c": string.ascii_lowercase,
+    "C": string.ascii_uppercase,
+    "n": "".join(letter * (26 - rank) for rank, letter in enumerate("etaoinsrhldcumfpgwybvkxjqz")),
     "d": string.digits,
     "h": string.digits + "abcdef",
     "H": string.digits + "ABCDEF",
@@ -58,6 +60,29 @@ _HARMLESS_FORMATS = (
     "//{word}.org/{word}/{d2-6}", "/{word}/{word}{d1}/{word}", "{word}{Word}", "{word}.{Word}",
     "{Word}{Word}{Word}", "get{Word}{Word}By{Word}", "{word}-{word}-{word}-{d4}", "INV-{d4}-{d4-6}",
 )
+# The shapes of web addresses and of names in code, and what stands before them.
+_ADDRESS_FORMATS = (
+    "//{c4-10}.com/{c3-8}/v{d1}/{c3-9}-{c3-9}", "//www.{word}.{c2-3}/{c2-9}/{word}{d1}/",
+    "//{c3-8}.{c4-10}.org/20{d2}/{d2}/{c2-9}-{word}-{c2-9}-{c2-9}.html",
+    "//{c4-9}.com/{Word}/{c3-9}/{c4-6}/{d2-6}", "//{c2}.{c5-9}.org/{c4}/{C1}{c3-9}_{Word}_{d4}",
+    "//{c3-5}.{c4-9}.{c2-3}/{d1}/{c4-9}/{c2-12}.{c3-4}", "//{word}.io/{c3-6}/{c2-8}{C1}{c3-9}",
+    "//{c3-8}.{c3-8}.{c3}/{c3-9}/{c3-9}/{c2-5}{d3-4}/{c3-9}_{c3-9}/{c3-9}.{c3}",
+    "//{n3-9}.{c2-3}/{n3-6}/{C1}{n2-9}_{d1-4}",
+)
+_ADDRESS_CUES = ("https:", "https:", "http:", "(https:", '"https:', 'href="http:', "see https:")
+_CODE_FORMATS = (
+    "{n2-8}{C1}{n3-9}", "{n2-8}{Word}{C1}{n2-9}", "{n2-9}.{n2-6}{C1}{n2-9}{C1}{n1-8}",
+    "{C1}{n2-9}{C1}{n2-9}", "{C1}{n2-9}{C1}{n3-10}{Word}", "{C3-5}{n3-8}{C1}{n3-8}",
+    "{Word}{C1}{n2-10}{C1}{n1-9}{C1}{n2-9}{C1}{n2-6}", "{n2-9}.{C1}{n3-8}{C1}{n3-9}",
+    "{word}.{n2-8}.{Word}{C1}{n3-9}", "{n1-8}.{n3-9}{C1}{n3-9}.{n3-9}", "{n1-6}.{n3-9}{C2-4}",
+    "{n3-6}{Word}.{n3-9}{C1}{n3-9}", "{n4}.{word}{C1}{n3-8}.{n0-6}_{n2-6}_{n3-8}",
+    "_{C1}{n3-9}{C1}{n3-9}", "{n3-8}_{n3-6}{d1-3}", "{n2-8}.{n3-6}{d2}", "{C3-8}_{C1-8}{d1}_{C3-9}",
+    "_{n2-8}_{n2-5}{d1-2}_{n3-9}", "{n3-6}/{n3-8}/{n2-8}{d1}/{Word}{C1}{n2-8}.{c2-4}",
+)
+_CODE_CUES = (
+    "{n1-9} = ", "    {n2-9} = ", ", {n2-8}=", "{n2-12}(", "{n2-9}_{n2-9}, ", "{C1}{n3-9}, ", '{"',
+    '{d1-3},"', '{n2-8}":"', '{l2-8}", "', " " * 20, "{n3-9}):\n        ", "\n          {n2-6} ",
+)
 # Shapes that only their context gives away.
 _AMBIGUOUS_FORMATS = (
     "{h8}-{h4}-{h4}-{h4}-{h12}", "{h8-20}", "{a8-14}", "{U8-14}", "{Word}{d2-4}{word}",
@@ -72,13 +97,13 @@ _PASSWORD_FORMATS = ("{a1-4}{s1}{p4-12}", "{Word}{s1}{d1-4}", "{word}{d1-4}{s0-1
 _PASSPHRASE_FORMATS = ("{word}{word}{word}", "{word}-{word}", "{c6-24}")
 _ASSIGNING_CUES = (
     "passphrase: ", "passphrase=", 'passphrase = "', "pwd=", "pwd: ", "DB_PASS=", "password=",
-    "password: ", 'password": "', 'SECRET_KEY = "',
+    "password: ", 'password": "', 'SECRET_KEY = "', 'pwd == "',
 )
 # Only quotes tell where a value with blanks ends.
 _QUOTED_FORMATS = ("{word} {word} {word}", "{word} {word}")
 _QUOTING_CUES = tuple(cue for cue in _SECRET_CUES + _ASSIGNING_CUES if cue.endswith(('"', "'")))
 # Prose about credentials, in which the next word is no secret.
-_PROSE_FORMATS = ("{word}", "{word}", "{Word}", "{c1-4}", "{c2-12}", "{d1-3}", "{word})", "{word}?")
+_PROSE_FORMATS = ("{word}", "{word}", "{Word}", "{c1-4}", "{c2-12}", "{d1-3}", "{word}!", "{word}?")
 _PROSE_CUES = (
     "password ", "password is ", "passphrase ", "secret ", "secret is ", "token ", "token is ",
     "bearer ", "auth ", "credential ", "credentials ", "api key ", "private key is ", "pwd ",
@@ -160,6 +185,10 @@ def _planted(rng: random.Random, prose: list[str], names: list[str]) -> tuple[st
             (_QUOTED_FORMATS, _QUOTING_CUES),
         ]
         formats, cues = rng.choice(chosen) if is_secret else (_PROSE_FORMATS, _PROSE_CUES)
+    elif not is_secret and rng.random() < 0.4:
+        formats, cues = _CODE_FORMATS, _CODE_CUES
+    elif not is_secret and rng.random() < 0.25:
+        formats, cues = _ADDRESS_FORMATS, _ADDRESS_CUES
     mailbox, at, value = "", "", _FIELD.sub(fill, rng.choice(formats))
     if not is_secret:
         mailbox, at, value = (value.upper() if rng.random() < 0.15 else value).rpartition("@")
@@ -168,5 +197,7 @@ def _planted(rng: random.Random, prose: list[str], names: list[str]) -> tuple[st
     closing = cue[-1] if cue.endswith(('"', "'")) else rng.choice(["", "", "", ".", ",", "@", "\n"])
     if cue.startswith("://"):
         closing = "@"
+    elif not closing and rng.random() < 0.3:
+        closing = rng.choice([")", ":", "(", "):"] if cues is _CODE_CUES else [")", ";"])
     lead, tail = surroundings(), surroundings()
     return f"{lead} {cue}"[-BEFORE_CHARS:], value, f"{closing} {tail}"[:AFTER_CHARS], is_secret

@@ -57,14 +57,20 @@ def train_secret_model(
     confidence: float = 0.95,
     max_findings: int = 20_000,
     epochs: int = 10,
+    max_value_chars: int = 400,
 ) -> SecretModel:
     """Fit on a sample of at most ``max_findings`` rows of before, value, after and ``is_secret``.
 
     Three fifths train the network, one fifth calibrates it by Platt scaling, and the last sets the
     threshold: even odds, or lower if ``min_recall`` cannot otherwise be claimed with the given
     ``confidence``. Unlabelled rows are ignored, repeated ones count once, and null text is empty.
+    The sample holds the first ``max_value_chars`` of a value; a scan always reads all of it.
     """
-    texts = [whole_text(name).alias(name) for name in Candidate._fields]
+    texts = [
+        F.right(whole_text("before"), F.lit(BEFORE_CHARS)).alias("before"),
+        F.left(whole_text("value"), F.lit(max_value_chars)).alias("value"),
+        F.left(whole_text("after"), F.lit(AFTER_CHARS)).alias("after"),
+    ]
     labelled = findings.select(*texts, F.col("is_secret").cast("boolean")).dropna().distinct()
     rows = bounded_sample(labelled, max_findings).collect()
     if len({row.is_secret for row in rows}) < 2:

@@ -32,18 +32,29 @@ _RUN_FROM_SIGN = re.compile(
 )
 _MIN_CANDIDATE_CHARS = 8
 
-# The value after a credential cue is a candidate too, whatever its characters and its length: all
-# between its quotes, up to the host of an address, or else up to the next blank.
+# The value after a credential cue is a candidate too, whatever its length: all between its quotes,
+# up to the host of an address, or else up to the next blank, separator, bracket or quote.
 _CUE = re.compile(
     r"""(?: pass(?:word|wd|phrase) | pwd | secret | token | credentials?
           | (?<![a-z]) (?:bearer | auth) | (?<=_) pass | (?<![a-z]) pass (?=["']?[ \t]*[:=])
           | (?:api|access|private) [ _-]? key )
-        (?:[ _-]? key)?+ (?:["']? [ \t]*+ (?:=>|:=|[:=]) [ \t]*+ | [ \t]++ (?:is :? [ \t]++)?+)
+        (?:[ _-]? key)?+
+        (?: ["']? [ \t]*+ (?: => | := | [:=](?!=) | ===?(?=[ \t]*["']) ) [ \t]*+
+          | [ \t]++ (?:is :? [ \t]++)?+ )
       | (?P<address> :// [^\s:/@]*+ : (?=[^\s/]+@) )""",
     re.IGNORECASE | re.ASCII | re.VERBOSE,
 )
-_CUED_VALUE = re.compile(r""""((?:\\.|[^"\n])*+)"|'((?:\\.|[^'\n])*+)'|["']?(\S*[^\s.,;"'])""")
+# Printable ASCII without those, and the Latin, Greek and Cyrillic letters. Scripts that are written
+# without blanks end a value, or it would run on to the end of the paragraph.
+_BARE = r"[!#-&*+\--:=?-Z\\^_a-z|~À-ԯ]"
+_CUED_VALUE = re.compile(rf""""((?:\\.|[^"\n])*+)"|'((?:\\.|[^'\n])*+)'|["']?({_BARE}+)(?<![.:])""")
 _ADDRESS_PASSWORD = re.compile(r"([^\s/]+)@")
+# Code that stands where a value would: a call, a subscript, a constant, a type or an operator.
+_CODE = re.compile(
+    r"[a-z_.]++[(\[]"
+    rf"|(?:null|none|nil|undefined|true|false|string|str|bytes|int|[=!+*/|&-]+)[.:]?(?!{_BARE})",
+    re.IGNORECASE,
+)
 
 _SPANS = "array<struct<kind: string, start: long, end: long, value_at: long, probability: double>>"
 _PLACES = dict.fromkeys(["start", "end", "value_at"], pa.int64())
@@ -81,7 +92,8 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
 def redact_secrets(docs: DataFrame, model: SecretModel, mask: str = "[SECRET]") -> DataFrame:
     """Replace each secret that ``scan_secrets`` finds by ``mask``, and overlapping ones by one.
 
-    Every row stays. Texts without a secret, null ones included, are unchanged.
+    What an assignment takes from a call or a subscript is code, and is left as it is. Every row
+    stays. Texts without a secret, null ones included, are unchanged.
     """
 
     def redact(batch: pa.Array) -> pa.Array:
@@ -121,7 +133,8 @@ def cued_values(text: str) -> Iterator[tuple[int, int]]:
         pattern = _ADDRESS_PASSWORD if cue["address"] else _CUED_VALUE
         if cue.end() >= done and (hit := pattern.match(text, cue.end())) and hit[hit.lastindex]:
             start, done = hit.span(hit.lastindex)
-            yield start, done
+            if not _CODE.match(text, cue.end()):
+                yield start, done
 
 
 def _runs(text: str) -> Iterator[tuple[int, int]]:
@@ -149,6 +162,7 @@ def _find_secrets(texts: list[str], model: SecretModel) -> list[list[Span]]:
 def _masked(text: str, spans: list[Span], mask: str) -> str | None:
     """The redacted text, or None if there is nothing to redact and so nothing to send back."""
     parts, done = [], 0
+    spans = [s for s in spans if s.kind != "assign" or not _CODE.match(text, s.value_at)]
     for span in sorted(spans, key=lambda span: span.value_at):
         if span.value_at >= done:
             parts += [text[done : span.value_at], mask]
