@@ -1,5 +1,7 @@
 """The best region of a page is its article, with and without markup that says so."""
 
+import re
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -72,6 +74,20 @@ CASES = {
         f"{FIRST} {SECOND}",
     ),
     "wrapped in a form": (f"<form><nav>{MENU}</nav><article>{FIRST}</article></form>", FIRST),
+    "form after text": (f"<p>Welcome</p><form><article>{FIRST}</article></form>", FIRST),
+    "state in a class": (f'<article class="post comments-open"><p>{FIRST}</article>', FIRST),
+    "layout wrappers": (
+        '<a href="#c">Skip to content</a><div class="content-sidebar-wrap">'
+        f'<div class="page-sidebar"><article><p>{FIRST}</article></div></div>',
+        FIRST,
+    ),
+    "topics in ids": (
+        page(
+            f'<p>{FIRST}<h2 id="related-work">Work</h2><section id="social-history">Past</section>'
+            '<pre>x <span class="hljs-comment"># why</span></pre><ul class="related-posts"><li>More'
+        ),
+        f"{FIRST} Work Past x # why",
+    ),
     "cut off": (f'<article><p>{FIRST}<script>var x = "<p>', FIRST),
     "plain text": ("just  some words", "just some words"),
     "endless number": (f"<main>a &#{'9' * 5000}; b", "a � b"),
@@ -94,6 +110,31 @@ def test_labels_decide_what_a_tag_costs(spark):
         assert learned.main_text(html).split()[-1] == last_word
 
 
+def test_learned_weights_find_articles_without_semantic_tags_or_class_names(spark, sample_dir):
+    pages = spark.read.parquet(f"{sample_dir}/pages.parquet")
+    learned = fit_content_weights(label_by_markup(pages.where("page_id % 2 = 0")))
+    held_out = [row.html for row in pages.where("page_id % 2 = 1").collect()]
+
+    def share_right(weights: ContentWeights) -> float:
+        bare = (re.sub(r' class="\w*"', "", html) for html in held_out)
+        bare = (re.sub("(article|nav|footer|aside|header)>", "div>", html) for html in bare)
+        pairs = zip(map(weights.main_text, bare), map(learned.main_text, held_out))
+        return sum(found == article for found, article in pairs) / len(held_out)
+
+    assert share_right(learned) >= 0.98 and share_right(ContentWeights.from_counts({})) < 0.5
+
+
+def test_labels_decide_which_names_mark_furniture(spark):
+    def site(extra: str = "") -> str:
+        return f'<div class="sidebar"><p>{FIRST}{extra}<p>{SECOND}</div><p class="reklame">Kauf</p>'
+
+    label = site(), site().index("<p>"), site().index("</div>")
+    schema = "html string, content_start long, content_end long"
+    learned = fit_content_weights(table(spark, schema, [label] * 60))
+    assert "reklame" in learned.furniture and "sidebar" not in learned.furniture
+    assert learned.main_text(site('<p class="reklame">Jetzt</p>')) == f"{FIRST} {SECOND}"
+
+
 def test_odd_pages_have_defined_results(spark, weights):
     deep = page("<div><p><b>😀 word" * 30_000)
     pages = table(spark, PAGES, [(None, None, None), (None, None, ""), *[(1, None, deep)] * 2])

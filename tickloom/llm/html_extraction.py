@@ -2,6 +2,9 @@
 
 Every word of a page scores above zero and every tag below, by how often labelled pages have its
 like inside their content. One linear scan finds the contiguous region with the highest total.
+
+A token's like goes by its kind and its zone. Which tag and class names make a zone furniture, such
+as a menu or an advert, is learned from the same pages, starting from a list of the usual ones.
 """
 
 from collections import Counter
@@ -14,10 +17,10 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.batches import map_texts, whole_text
 from tickloom.llm.html_tokens import (
+    ASSUMED_FURNITURE,
     BLOCK_TAGS,
     FURNITURE,
     INLINE_TAGS,
-    LINK_WORDS,
     MAIN,
     OUTSIDE,
     UNMARKED,
@@ -32,35 +35,50 @@ _TAG_COST = {MAIN: 3.25, OUTSIDE: 3.25, UNMARKED: 3.25, FURNITURE: 0.001}
 # of observations that this assumption is worth.
 _ASSUMED = {MAIN: 0.98, OUTSIDE: 0.1, UNMARKED: 0.1, FURNITURE: 0.001}
 _ASSUMED_COUNT = 2
-_PROSE_KINDS = (INLINE_TAGS - {"a"}) | {WORDS, *"p br blockquote pre h1 h2 h3 h4 h5 h6".split()}
+_PROSE_TAGS = (INLINE_TAGS - {"a"}) | set("p br blockquote pre h1 h2 h3 h4 h5 h6".split())
+# Less than this chance makes a new name furniture. On a page without a landmark no word is worth
+# less, since its article may lie in a kind of block that the labelled pages use for other things.
+_SLIGHT_CHANCE = 0.02
+# Names are counted as a zone of their own. The weights keep the most frequent short ones.
+_NAMES, _MAX_NAMES, _MAX_NAME_CHARS = "names", 100_000, 40
 # A region worth less than this part of one certain word is no content.
 _MIN_SCORE = 0.3
 
 
 @dataclass(frozen=True)
 class ContentWeights:
-    """The score of one word or one tag, by its zone and kind."""
+    """The score of one word or one tag, by its zone and kind, and the names of ``furniture``."""
 
     scores: dict[tuple[str, str], float]
+    furniture: frozenset[str]
 
     @classmethod
     def from_counts(cls, counts: dict[tuple[str, str], tuple[int, int]]) -> "ContentWeights":
         """From how often each zone and kind was content, and how often it was seen."""
-        names = [*BLOCK_TAGS, *INLINE_TAGS, "other"]
-        tags = [*names, *(f"/{name}" for name in names)]
+
+        def chance(zone: str, kind: str, assumed: float) -> float:
+            inside, seen = counts.get((zone, kind), (0, 0))
+            return (inside + _ASSUMED_COUNT * assumed) / (seen + _ASSUMED_COUNT)
+
         scores = {}
         for zone, cost in _TAG_COST.items():
-            for kind in (WORDS, LINK_WORDS, *tags):
-                is_prose = zone == UNMARKED and kind.lstrip("/") in _PROSE_KINDS
-                assumed = _ASSUMED[MAIN if is_prose else zone]
-                inside, seen = counts.get((zone, kind), (0, 0))
-                chance = (inside + _ASSUMED_COUNT * assumed) / (seen + _ASSUMED_COUNT)
-                scores[zone, kind] = chance if kind in (WORDS, LINK_WORDS) else cost * (chance - 1)
-        return cls(scores)
+            as_prose = _ASSUMED[MAIN if zone == UNMARKED else zone]
+            least = _SLIGHT_CHANCE if zone == UNMARKED else 0.0
+            scores[zone, f"{WORDS}a"] = chance(zone, f"{WORDS}a", _ASSUMED[zone])
+            for block in BLOCK_TAGS:
+                scores[zone, WORDS + block] = max(chance(zone, WORDS + block, as_prose), least)
+            for tag in (*BLOCK_TAGS, *INLINE_TAGS, "other"):
+                assumed = as_prose if tag in _PROSE_TAGS else _ASSUMED[zone]
+                for kind in (tag, f"/{tag}"):
+                    scores[zone, kind] = cost * (chance(zone, kind, assumed) - 1)
+        seen_names = (kind for zone, kind in counts if zone == _NAMES)
+        furniture = {name for name in seen_names if chance(_NAMES, name, 0.5) < _SLIGHT_CHANCE}
+        furniture |= {name for name in ASSUMED_FURNITURE if chance(_NAMES, name, 0.0) < 0.5}
+        return cls(scores, frozenset(furniture))
 
     def main_text(self, html: str) -> str:
         """The text of the best region, without any furniture that lies inside it."""
-        tokens = tokenize(html)
+        tokens, _ = tokenize(html, self.furniture)
         total, region = best_region([self.scores[t.zone, t.kind] * t.size for t in tokens])
         text = "".join([token.text for token in tokens[region]])
         return " ".join(text.split()) if total >= _MIN_SCORE else ""
@@ -94,14 +112,14 @@ def fit_content_weights(labelled: DataFrame) -> ContentWeights:
 
     Rows with a null in these or in ``html`` are ignored. Without any row, assumed weights remain.
     Each token also counts as if its page marked nothing, which trains the weights for such pages.
+    Of the class names, the 100,000 most frequent ones of up to 40 characters get a weight.
     """
 
     def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
         for batch in batches:
             for html, start, end in zip(batch["html"], *(c.to_pylist() for c in batch.columns[1:])):
-                for offset, zone, kind, size, _ in tokenize(html.as_py()):
-                    counts[zone, kind, start <= offset < end and zone != FURNITURE] += size
+                _count_page(counts, html.as_py(), start, end)
         if counts:
             columns = [*zip(*counts), list(counts.values())]
             yield pa.record_batch(columns, names=["zone", "kind", "is_content", "n"])
@@ -110,12 +128,15 @@ def fit_content_weights(labelled: DataFrame) -> ContentWeights:
     counted = rows.withColumn("html", whole_text("html")).mapInArrow(
         count_tokens, "zone string, kind string, is_content boolean, n long"
     )
+    also = F.when(F.col("zone") == _NAMES, _NAMES).otherwise(UNMARKED)
     totals = (
-        counted.withColumn("zone", F.explode(F.array_distinct(F.array("zone", F.lit(UNMARKED)))))
+        counted.where(F.length("kind") <= _MAX_NAME_CHARS)
+        .withColumn("zone", F.explode(F.array_distinct(F.array("zone", also))))
         .groupBy("zone", "kind")
-        .agg(F.sum(F.col("n") * F.col("is_content").cast("int")), F.sum("n"))
+        .agg(F.sum(F.col("n") * F.col("is_content").cast("int")), F.sum("n").alias("seen"))
+        .orderBy(F.col("zone") == _NAMES, F.desc("seen"), "kind")
     )
-    return ContentWeights.from_counts({row[:2]: row[2:] for row in totals.collect()})
+    return ContentWeights.from_counts({row[:2]: row[2:] for row in totals.take(_MAX_NAMES)})
 
 
 def extract_main_text(pages: DataFrame, weights: ContentWeights) -> DataFrame:
@@ -131,3 +152,22 @@ def extract_main_text(pages: DataFrame, weights: ContentWeights) -> DataFrame:
 
     extracted = pages.withColumn("text", map_texts(whole_text("html"), extract, "string"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _count_page(counts: Counter, html: str, start: int, end: int) -> None:
+    """Count a labelled page's tokens and names, by zone, kind and whether they are content.
+
+    A range cannot leave out an advert in its midst. So what is assumed to be furniture counts as
+    content only where it holds the whole range.
+    """
+    tokens, elements = tokenize(html, ASSUMED_FURNITURE)
+    wrappers = {n for names, first, last in elements if first <= start < end <= last for n in names}
+    if wrappers & ASSUMED_FURNITURE:
+        tokens, _ = tokenize(html, ASSUMED_FURNITURE - wrappers)
+    for offset, zone, kind, size, _ in tokens:
+        counts[zone, kind, start <= offset < end and zone != FURNITURE] += size
+    for names, first, last in elements:
+        shared = min(last, end) - max(first, start)
+        is_assumed = not ASSUMED_FURNITURE.isdisjoint(names)
+        is_content = shared >= end - start if is_assumed else shared > 0
+        counts.update((_NAMES, name, is_content) for name in names)

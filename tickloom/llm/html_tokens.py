@@ -2,14 +2,16 @@
 
 import re
 from collections import Counter
+from collections.abc import Set
 from html import unescape
 from typing import NamedTuple
 
 # Zones: inside <article> or <main>; outside them; anywhere on a page that has neither; and inside
 # a menu, an advert or the like.
 MAIN, OUTSIDE, UNMARKED, FURNITURE = "main", "outside", "unmarked", "furniture"
-# The kinds of a run of words. The kind of a tag is its name, after a slash if it closes.
-WORDS, LINK_WORDS = "#words", "#link words"
+# The kind of a tag is its name, after a slash if it closes. That of a run of words is this sign and
+# the name of the block around it, or of the link.
+WORDS = "#"
 
 # HTML elements by how they lay out text, and those that have no end tag or may omit it.
 BLOCK_TAGS = frozenset(
@@ -22,17 +24,29 @@ INLINE_TAGS = frozenset(
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _SELF_ENDING_TAGS = frozenset("dd dt li option td th tr".split())
+# These lay out text as a div does. Counted as one, they teach the weights of pages that lack them.
+_SECTION_TAGS = frozenset("article aside footer form header main nav section".split())
 
-# Elements, and words in class names, ids and roles, that mark what is not part of an article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form label menu nav select".split())
+# Elements, and words in class names, ids and roles, that are assumed to mark what is not part of an
+# article, for as long as no labelled page says otherwise.
+_FURNITURE_TAGS = frozenset(
+    "<aside <button <dialog <footer <form <label <menu <nav <select".split()
+)
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar "
     "navigation newsletter notice pagination popup promo related replies share sidebar signup "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
-# A class name that starts with one of these describes a layout or a topic, as in has-sidebar.
-_QUALIFIERS = frozenset("category has is no tag with without".split())
+ASSUMED_FURNITURE = _FURNITURE_TAGS | _FURNITURE_WORDS
+# A class name with one of these before its last word describes a layout or a topic: has-sidebar.
+_QUALIFIERS = frozenset("category content has is layout no tag with without".split())
+# Words at the end of a class name that only say what shape the thing before them has: ad-slot.
+_SHAPE_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons column container content form icons "
+    "inner item items left links list media panel posts right section slot stories text thread "
+    "top unit wrap wrapper".split()
+)
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
@@ -56,26 +70,47 @@ class Token(NamedTuple):
     text: str
 
 
-def tokenize(html: str) -> list[Token]:
+class Element(NamedTuple):
+    """An element with the ``names`` that may mark furniture, and where it starts and ends."""
+
+    names: list[str]
+    start: int
+    end: int
+
+
+class _Open(NamedTuple):
+    """An open element. It ``buries`` an article inside it, which a mere form does not."""
+
+    tag: str
+    zone: str
+    block: str
+    buries: bool
+    names: list[str]
+    start: int
+
+
+def tokenize(html: str, furniture: Set[str]) -> tuple[list[Token], list[Element]]:
     """Read a whole page in one pass, however broken. Comments and scripts give no token."""
-    page = _Page(html, landmarks_escape=False)
+    page = _Page(html, furniture, landmarks_escape=False)
     if page.buried_landmark and not page.has_landmark:
-        # Some sites wrap everything in a form, or in an element named after its sidebar.
-        if not any(token.text.strip() for token in page.tokens):
-            page = _Page(html, landmarks_escape=True)
+        # Some sites wrap everything in an element that is named after its sidebar.
+        if not any(token.text.strip() and token.kind != f"{WORDS}a" for token in page.tokens):
+            page = _Page(html, furniture, landmarks_escape=True)
     if page.has_landmark:
-        return page.tokens
-    return [t._replace(zone=UNMARKED) if t.zone == OUTSIDE else t for t in page.tokens]
+        return page.tokens, page.elements
+    unmarked = [t._replace(zone=UNMARKED) if t.zone == OUTSIDE else t for t in page.tokens]
+    return unmarked, page.elements
 
 
 class _Page:
-    """The tokens of a page, read with a stack of its open elements and their zones."""
+    """The tokens and named elements of a page, read with a stack of its open elements."""
 
-    def __init__(self, html: str, landmarks_escape: bool) -> None:
+    def __init__(self, html: str, furniture: Set[str], landmarks_escape: bool) -> None:
         self.tokens: list[Token] = []
+        self.elements: list[Element] = []
         self.has_landmark = self.buried_landmark = False
-        self._landmarks_escape = landmarks_escape
-        self._stack, self._open = [("", OUTSIDE)], Counter()
+        self._furniture, self._landmarks_escape = furniture, landmarks_escape
+        self._stack, self._open = [_Open("", OUTSIDE, "body", False, [], 0)], Counter([""])
         done = 0
         for markup in _MARKUP.finditer(html):
             start, (_, slash, name, attributes) = markup.start(), markup.groups()
@@ -87,70 +122,84 @@ class _Page:
                 self._start_tag(start, name.lower(), attributes)
             done = markup.end()
         self._text(done, html[done:])
+        self._close(len(html), "")
 
     def _text(self, offset: int, raw: str) -> None:
-        text, zone = unescape(_shorten_numbers(raw)), self._stack[-1][1]
-        kind = LINK_WORDS if self._open["a"] else WORDS
-        shown = "" if zone == FURNITURE else text
-        self.tokens.append(Token(offset, zone, kind, len(text.split()), shown))
-
-    def _start_tag(self, offset: int, name: str, attributes: str) -> None:
-        if name in BLOCK_TAGS and name != "br":
-            self._close("p")
-        if name in _SELF_ENDING_TAGS and self._stack[-1][0] == name:
-            self._close(name)
-        self._tag(offset, "", name)
-        if name not in _VOID_TAGS and not attributes.endswith(("'/", '"/', " /")):
-            self._stack.append((name, self._zone_inside(name, attributes)))
-            self._open[name] += 1
-
-    def _end_tag(self, offset: int, name: str) -> None:
-        self._close(name)
-        self._tag(offset, "/", name)
-
-    def _tag(self, offset: int, slash: str, name: str) -> None:
-        is_block = name in BLOCK_TAGS
-        kind = slash + (name if is_block or name in INLINE_TAGS else "other")
-        self.tokens.append(Token(offset, self._stack[-1][1], kind, 1, " " if is_block else ""))
-
-    def _close(self, name: str) -> None:
+        text, around = unescape(_shorten_numbers(raw)), self._stack[-1]
+        kind = WORDS + ("a" if self._open["a"] else around.block)
+        shown = "" if around.zone == FURNITURE else text
+        self.tokens.append(Token(offset, around.zone, kind, len(text.split()), shown))
+
+    def _start_tag(self, offset: int, tag: str, attributes: str) -> None:
+        if tag in BLOCK_TAGS and tag != "br":
+            self._close(offset, "p")
+        if tag in _SELF_ENDING_TAGS and self._stack[-1].tag == tag:
+            self._close(offset, tag)
+        self._tag(offset, "", tag)
+        if tag not in _VOID_TAGS and not attributes.endswith(("'/", '"/', " /")):
+            self._stack.append(self._opened(offset, tag, attributes))
+            self._open[tag] += 1
+
+    def _end_tag(self, offset: int, tag: str) -> None:
+        self._close(offset, tag)
+        self._tag(offset, "/", tag)
+
+    def _tag(self, offset: int, slash: str, tag: str) -> None:
+        text = " " if tag in BLOCK_TAGS else ""
+        self.tokens.append(Token(offset, self._stack[-1].zone, slash + _kind(tag), 1, text))
+
+    def _close(self, offset: int, tag: str) -> None:
         """End the innermost element of this name, if one is open, and all that it holds."""
-        closed = None if self._open[name] else name
-        while closed != name:
-            closed = self._stack.pop()[0]
-            self._open[closed] -= 1
-
-    def _zone_inside(self, name: str, attributes: str) -> str:
-        around = self._stack[-1][1]
-        if name in ("html", "body"):
-            return around
-        if name != "main" and (name in _FURNITURE_TAGS or attributes and _is_furniture(attributes)):
-            return FURNITURE
-        if name == "article" and around == FURNITURE and not self._landmarks_escape:
-            self.buried_landmark = True
-        elif name in ("article", "main"):
-            self.has_landmark = True
-            return MAIN
+        is_open = self._open[tag] > 0
+        while is_open:
+            closed = self._stack.pop()
+            self._open[closed.tag] -= 1
+            is_open = closed.tag != tag
+            if closed.names:
+                self.elements.append(Element(closed.names, closed.start, offset))
+
+    def _opened(self, offset: int, tag: str, attributes: str) -> _Open:
+        around = self._stack[-1]
+        zone, buries = around.zone, around.buries
+        is_whole_page = tag in ("html", "body", "main")
+        names, is_hidden = ([], False) if is_whole_page else _marks(tag, attributes)
         # Inside an article, a header holds the headline.
-        is_header = name == "header" or attributes and "header" in _named_words(attributes)
-        return FURNITURE if is_header and around != MAIN else around
-
-
-def _is_furniture(attributes: str) -> bool:
-    for name, value in _ATTRIBUTE.findall(attributes.lower()):
-        if name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
-            return True
-    return not _FURNITURE_WORDS.isdisjoint(_named_words(attributes))
-
-
-def _named_words(attributes: str) -> list[str]:
-    """The words in an element's class names, id and role."""
-    words = []
-    for name, value in _ATTRIBUTE.findall(attributes):
-        for label in value.split() if name.lower() in ("class", "id", "role") else ():
-            parts = [part.lower() for part in _NAME_PART.findall(label)]
-            words += parts if _QUALIFIERS.isdisjoint(parts) else []
-    return words
+        is_masthead = zone != MAIN and (tag == "header" or "header" in names)
+        if is_hidden or is_masthead or not self._furniture.isdisjoint(names):
+            zone, buries = FURNITURE, buries or tag != "form"
+        elif tag == "article" and buries and not self._landmarks_escape:
+            self.buried_landmark = True
+        elif tag in ("article", "main"):
+            zone, buries, self.has_landmark = MAIN, False, True
+        block = _kind(tag) if tag in BLOCK_TAGS else around.block
+        return _Open(tag, zone, block, buries, names, offset)
+
+
+def _kind(tag: str) -> str:
+    if tag in _SECTION_TAGS:
+        return "div"
+    return tag if tag in BLOCK_TAGS or tag in INLINE_TAGS else "other"
+
+
+def _marks(tag: str, attributes: str) -> tuple[list[str], bool]:
+    """The element's names, and whether it is hidden.
+
+    A class name, id or role counts by the word that says what it is: a cookie-banner is a banner,
+    but related-work is work. In running text, where compounds are styles, only single words count.
+    """
+    names, is_hidden = [f"<{tag}"] if f"<{tag}" in _FURNITURE_TAGS else [], False
+    for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
+        name = name.lower()
+        if name == "hidden" or name == "style" and "display:none" in value.lower().replace(" ", ""):
+            is_hidden = True
+        for label in value.split() if name in ("class", "id", "role") else ():
+            words = [word.lower() for word in _NAME_PART.findall(label)]
+            while words and words[-1] in _SHAPE_WORDS:
+                words.pop()
+            is_style = tag in INLINE_TAGS and len(words) > 1
+            if words and _QUALIFIERS.isdisjoint(words) and not is_style:
+                names.append(words[-1])
+    return names, is_hidden
 
 
 def _shorten_numbers(raw: str) -> str:
