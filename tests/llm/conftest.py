@@ -1,6 +1,7 @@
 """Fixtures for the tests of the corpus operators."""
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tickloom.llm.bpe import Tokenizer
 
@@ -8,3 +9,16 @@ from tickloom.llm.bpe import Tokenizer
 @pytest.fixture(scope="session")
 def tokenizer() -> Tokenizer:
     return Tokenizer.load()
+
+
+@pytest.fixture
+def skewed(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> SparkSession:
+    """A session that broadcasts nothing, and in which a few kilobytes make a partition hot."""
+    monkeypatch.setattr("tickloom.runtime.MAX_BROADCAST_ROWS", -1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    return session

@@ -8,9 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.plans import explained
 from tests.rows import table, tuples
 from tickloom.llm.batches import runs, whole_groups
-from tickloom.llm.graphs import connected_components
+from tickloom.llm.graphs import _large_star, _small_star, connected_components
 from tickloom.llm.tables import bounded_sample, count_floors
 from tickloom.llm.words import hashed_words
 
@@ -56,3 +57,12 @@ def test_components_join_a_shuffled_chain_and_a_hub(spark):
     edges = [*itertools.pairwise(chain), *((150, n) for n in range(100, 200)), (7, 7), (500, 500)]
     found = connected_components(table(spark, "src long, dst long", edges + edges))
     assert tuples(found) == [(n, 0) for n in range(1, 24)] + [(n, 100) for n in range(101, 200)]
+
+
+def test_a_hub_s_edges_are_split_among_tasks(skewed):
+    node = F.xxhash64("id")
+    hub = F.when(F.col("id") % 2 == 0, 0).otherwise(F.xxhash64(node))
+    edges = skewed.range(8000, numPartitions=4).select(node, hub)
+    for step in (_large_star(edges.toDF("high", "low")), _small_star(edges.toDF("low", "high"))):
+        step.collect()
+        assert "skew=true" in explained(step, "simple")

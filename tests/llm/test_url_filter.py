@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import PAGES, by_id
+from tests.plans import explained
 from tests.rows import table, tuples
 from tickloom.llm.graphs import personalised_pagerank
 from tickloom.llm.queries import URL_RULES
@@ -50,13 +51,30 @@ def test_distrust_flows_against_links_and_trust_along_them(spark):
         (6, "http://poker.test/", ""),
     ]
     rules = rule_table(spark, URL_RULES)
-    judged = judge_urls(table(spark, PAGES, rows), rules, Propagation(steps=2))
+    listed = [("Casino.test", "block"), ("poker.test", "block"), ("poker.test", "allow"), (None,)]
+    seeds = table(spark, "host string, verdict string", listed)
+    judged = judge_urls(table(spark, PAGES, rows), rules, Propagation(steps=2), seeds)
     found = by_id(judged, "page_id")
     assert {page for page, row in found.items() if row.verdict == "block"} == {0, 1, 2, 6}
     assert [found[page].distrust for page in range(4)] == pytest.approx([1, 0.85, 0.85**2, 0])
     assert found[5].trust == found[5].distrust == 0.85
 
 
+def test_the_pages_of_a_hot_host_are_split_among_tasks(skewed):
+    host = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
+    url = F.format_string("http://%s.net/es/%s", host, F.sha1(F.col("id").cast("string")))
+    pages = skewed.range(6000, numPartitions=4).select(url.alias("url"), F.lit("").alias("html"))
+    judged = judge_urls(pages, rule_table(skewed, URL_RULES), Propagation(steps=0))
+    assert {row.verdict for row in judged.collect()} == {"block"}
+    assert "skew=true" in explained(judged, "simple")
+
+
+def test_a_name_with_too_many_labels_is_still_tied_to_its_domain(spark):
+    host = "x." * 200 + "test"
+    edges = tuples(host_edges(table(spark, PAGES, [(0, f"http://{host}/")])))
+    assert (host, "x." * 126 + "test") in edges and len(edges) == 2 * 126
+
+
 def test_edges_are_links_to_other_hosts_and_ties_to_parent_domains(spark):
     html = "<a href=//b.test>1</a> <a href='/own'>2</a> <a data-href='//c.test'>"
     rows = [(0, "http://m.a.test/", html + linking("m.a.test")), (1, "http://10.0.0.1/")]

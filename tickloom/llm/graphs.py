@@ -9,7 +9,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.tables import stored
+from tickloom.llm.tables import per_key, stored
 
 _STEPS_PER_TABLE = 2
 _ROWS_PER_TASK = 200_000
@@ -28,7 +28,7 @@ def personalised_pagerank(
     seeds = stored(seeds.select("graph", "node", F.lit(1.0).alias("rank")))
     # The session's partitions suit the corpus. A graph may be far smaller, and pays at every step.
     tasks = math.ceil((1 + edges.count() + seeds.count()) / _ROWS_PER_TASK)
-    degrees = edges.groupBy("graph", "node").agg((damping / F.count("*")).alias("share"))
+    degrees = per_key(edges, ["graph", "node"], share=damping / F.count("*"))
     links = stored(edges.join(degrees, ["graph", "node"]).coalesce(tasks))
     ranks = injected = stored(seeds.coalesce(tasks))
     for step in range(1, steps + 1):
@@ -55,7 +55,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("high").agg(F.min("low").alias("lowest"))
+    return per_key(pairs, ["high"], lowest=F.min("low"))
 
 
 def _large_star(pairs: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """DataFrame helpers that the corpus operators share."""
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.llm.batches import whole_text
 from tickloom.runtime import scratch_folder
 
 
@@ -73,3 +74,25 @@ def count_floors(counts: DataFrame, group: Column, limit: int) -> dict[object, i
                 floors[name] = highest + 1
                 break
     return floors
+
+
+def per_key(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """An aggregate that comes before or after a join in which one key may hold many rows.
+
+    Adaptive execution splits a join's hot partition only if no aggregate shares its partitioning.
+    Grouping by a struct of the keys gives this one a shuffle of its own.
+    """
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return rows.groupBy(F.struct(*keys).alias("_key")).agg(*named).select("_key.*", *aggregates)
+
+
+def text_key() -> Column:
+    """A digest of the whole text, under which results for it can be stored without the text."""
+    return F.unhex(F.sha2(whole_text(), 256)).alias("key")
+
+
+def with_text_results(docs: DataFrame, results: DataFrame, name: str) -> DataFrame:
+    """Add as ``name`` what a table of ``text_key`` and one value has for each text, else null."""
+    key = spare_name(docs) + name
+    keyed = docs.withColumn(key, text_key())
+    return keyed.drop(name).join(stored(results.toDF(key, name)), key, "left").drop(key)

@@ -13,17 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.graphs import personalised_pagerank
-from tickloom.llm.tables import spare_name, stored
+from tickloom.llm.tables import per_key, spare_name, stored
 from tickloom.runtime import broadcast_if_small
 
 ALLOW, BLOCK = "allow", "block"
 
-# Words that mark the name of a gambling, adult, pharmacy or spam site.
-SUSPECT_WORDS = (
-    "adult", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "spam", "viagra",
-    "xxx",
-)
-
 _URL = r"://([^/?#]*)([^?#]*)"
 _LINK_TO_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?(?:https?:)?//([^/?#\s"'<>]+)"""
 # The most labels that a domain name can have.
@@ -41,7 +35,6 @@ class Propagation:
     damping: float = 0.85
     steps: int = 20
     min_distrust: float = 0.5
-    suspect_words: tuple[str, ...] = SUSPECT_WORDS
     domain_ties: bool = True
 
 
@@ -53,24 +46,39 @@ def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> Da
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, propagation: Propagation = Propagation()
+    pages: DataFrame,
+    rules: DataFrame,
+    propagation: Propagation = Propagation(),
+    seeds: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and the host's ``trust`` and ``distrust``.
 
-    The verdict is that of the fitting rule, or else that of the host. A url that is null or has no
-    ``://`` has an empty host and path, and is allowed, as is any host that nothing is known about.
-    Null html has no links, and repeated links count once. The html is scanned whole, once, and is
-    shuffled only if the caller keeps it and the hosts are too many to broadcast.
+    The verdict is that of the fitting rule, or else that of the host. Standing spreads from the
+    hosts most of whose pages the rules allow or block, and from ``seeds``, a table of ``host`` and
+    ``verdict`` that goes before those; a host that it lists both ways is blocked.
+
+    A url that is null or has no ``://`` has an empty host and path, and is allowed, as is any host
+    that nothing is known about. A name of over 127 labels is no domain name: its last 127 stand for
+    its parent. Null html has no links, and repeated links count once. The html is scanned whole,
+    once, and is shuffled only if the caller keeps it and the hosts are too many to broadcast. Then
+    the pages of a very large host are split among tasks.
     """
     urls = split_urls(pages)
-    host_rules = broadcast_if_small(stored(_rules_by_host(urls, rules)))
-    ruled = _with_rule(urls, host_rules)
-    edges = host_edges(pages, propagation.domain_ties)
-    standing = host_standing(edges, seed_hosts(ruled, propagation.suspect_words), propagation)
-    scores = broadcast_if_small(stored(standing.select("host", "trust", "distrust")))
-    judged = ruled.drop("trust", "distrust").join(scores, "host", "left")
-    verdict = F.coalesce("verdict", _host_verdict(propagation))
-    return judged.fillna(0.0, ["trust", "distrust"]).withColumn("verdict", verdict)
+    host_rules = stored(_rules_by_host(urls, rules))
+    starts = _with_listed(_ruled_seeds(urls, rules, host_rules), seeds)
+    standing = host_standing(host_edges(pages, propagation.domain_ties), starts, propagation)
+    holder = spare_name(urls)
+    hosts = host_rules.join(standing, "host", "full").select("host", F.struct("*").alias(holder))
+
+    known = F.col(holder)
+    rule = _fitting(known["rules"])
+    results = {
+        "rule": rule["rule"],
+        "verdict": F.coalesce(rule["verdict"], known["verdict"], F.lit(ALLOW)),
+        **{name: F.zeroifnull(known[name]) for name in ("trust", "distrust")},
+    }
+    judged = urls.join(broadcast_if_small(stored(hosts)), "host", "left")
+    return judged.withColumns(results).drop(holder)
 
 
 def split_urls(pages: DataFrame) -> DataFrame:
@@ -89,28 +97,13 @@ def host_edges(pages: DataFrame, domain_ties: bool = True) -> DataFrame:
     if domain_ties:
         names = urls.select("host").distinct().where(~F.col("host").rlike(r"^[0-9.:]+$"))
         domains = names.select(F.explode(_domains(F.col("host"))).alias("src"))
-        parent = F.regexp_extract("src", r"^[^.]*\.([^.]+\..+)", 1)
+        above = F.regexp_extract("src", r"^[^.]*\.([^.]+\..+)", 1)
+        parent = F.substring_index(above, ".", -_MAX_LABELS)
         ties = domains.withColumn("dst", parent).where(F.col("dst") != "")
         edges = edges.union(ties).union(ties.select("dst", "src"))
     return edges.where(F.col("src") != F.col("dst")).distinct()
 
 
-def seed_hosts(ruled: DataFrame, suspect_words: Sequence[str] = SUSPECT_WORDS) -> DataFrame:
-    """The hosts that start with a ``verdict``.
-
-    A host is a blocked seed if a word of its name is suspect or the rules block most of its pages.
-    It is a trusted seed if they allow most of them.
-    """
-
-    def mostly(verdict: str) -> Column:
-        return 2 * F.count_if(F.col("verdict") == verdict) > F.count("*")
-
-    words = F.lit(list(suspect_words)).cast("array<string>")
-    suspect = F.arrays_overlap(F.split("host", "[^a-z]+"), words)
-    verdict = F.when(suspect | mostly(BLOCK), BLOCK).when(mostly(ALLOW), ALLOW)
-    return ruled.groupBy("host").agg(verdict.alias("verdict")).dropna()
-
-
 def host_standing(
     edges: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()
 ) -> DataFrame:
@@ -152,20 +145,45 @@ def _rules_by_host(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return fitting.groupBy("host").agg(F.sort_array(F.collect_set("entry"), False).alias("rules"))
 
 
-def _with_rule(urls: DataFrame, host_rules: DataFrame) -> DataFrame:
-    rules = spare_name(urls)
-    best = F.get(F.filter(rules, lambda rule: F.col("path").startswith(rule["path"])), 0)
-    joined = urls.join(host_rules.withColumnRenamed("rules", rules), "host", "left")
-    return joined.withColumns({"rule": best["rule"], "verdict": best["verdict"]}).drop(rules)
+def _fitting(rules: Column) -> Column:
+    return F.get(F.filter(rules, lambda rule: F.col("path").startswith(rule["path"])), 0)
+
+
+def _ruled_seeds(urls: DataFrame, rules: DataFrame, host_rules: DataFrame) -> DataFrame:
+    """The hosts most of whose pages get one ``verdict`` from the rules.
+
+    Pages are counted before the join, by as much of their path as any rule can tell apart.
+    """
+
+    def mostly(verdict: str) -> Column:
+        ruled = F.when(_fitting(F.col("rules"))["verdict"] == verdict, F.col("count"))
+        return 2 * F.sum(ruled) > F.sum("count")
+
+    telling = rules.select(F.max(F.length("path"))).first()[0] or 0
+    sections = urls.groupBy("host", F.substring("path", 1, telling).alias("path")).count()
+    verdict = F.when(mostly(BLOCK), BLOCK).when(mostly(ALLOW), ALLOW)
+    ruled = sections.join(broadcast_if_small(host_rules), "host")
+    return per_key(ruled, ["host"], verdict=verdict).dropna()
+
+
+def _with_listed(derived: DataFrame, listed: DataFrame | None) -> DataFrame:
+    if listed is None:
+        return derived
+    valid = listed.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != ""))
+    hosts = valid.groupBy(_ascii_lower(F.col("host")).alias("host"))
+    verdict = F.when(F.bool_or(F.col("verdict") == BLOCK), BLOCK).otherwise(ALLOW)
+    own = hosts.agg(verdict.alias("verdict"))
+    return derived.join(own, "host", "anti").union(own)
 
 
 def _domains(host: Column) -> Column:
     """The host and every domain above it."""
     labels = F.least(F.size(F.split(host, r"\.")), F.lit(_MAX_LABELS))
-    return F.transform(
+    above = F.transform(
         F.sequence(F.lit(1), labels),
         lambda kept: F.call_function("substring_index", host, F.lit("."), -kept),
     )
+    return F.array_union(above, F.array(host))
 
 
 def _ascii_lower(text: Column) -> Column:
