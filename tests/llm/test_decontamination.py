@@ -74,6 +74,28 @@ def test_every_partial_quote_that_is_similar_enough_is_found(spark):
     assert sum([leak.item_id for leak in row.leaks] == [row.doc_id] for row in found) == len(rows)
 
 
+def test_nearly_all_that_a_check_of_every_alignment_accepts_is_found_and_nothing_else(spark):
+    def shingle_set(words):
+        return set(zip(words, words[1:], words[2:]))
+
+    def best_similarity(item, words):
+        starts = range(1 - len(item), len(words))
+        stretches = (shingle_set(words[max(at, 0) : at + len(item)]) for at in starts)
+        wanted = shingle_set(item)
+        return max(len(wanted & own) / len(wanted | own) for own in stretches)
+
+    items = {size: [f"w{size}x{place}" for place in range(size)] for size in range(20, 70)}
+    texts = {size: " ".join(own) for size, own in items.items()}
+    rows = [(n, planted(edited(texts[n], k % 4, n * k), n + k)) for n in items for k in range(12)]
+    found = find_leaks(table(spark, DOCUMENTS, rows), table(spark, BENCHMARK, texts.items()))
+    verdicts = []
+    for row in found.collect():
+        best = best_similarity(items[row.doc_id], row.text.split())
+        assert all(0.5 <= leak.similarity <= best + 1e-12 for leak in row.leaks)
+        verdicts += [row.contaminated] * (best >= 0.5)
+    assert len(verdicts) > 500 and np.mean(verdicts) >= 0.97
+
+
 def test_a_shared_template_weighs_less_than_an_item_s_own_words(spark):
     template, own = prose(40, 1), prose(20, 2, "cc")
     endings = [own, *(prose(20, seed) for seed in range(10, 19))]

@@ -17,16 +17,16 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import bounds_of, lists, look_up, map_texts, ranges, structs, whole_text
 from tickloom.llm.simhash import MAX_WEIGHT, ExactIndex, HammingIndex, window_fingerprints
-from tickloom.llm.tables import spare_name, stored
+from tickloom.llm.tables import spare_name, stored, text_key, with_text_results
 from tickloom.llm.words import hashed_words, shingles
 
 _LEAKS = "array<struct<similarity: double, item_id: long, first_word: long>>"
@@ -69,8 +69,8 @@ def find_leaks(
     A leak is an item's best ``similarity``, its ``item_id`` and the ``first_word`` of the earliest
     stretch that reaches it. Null and empty texts are clean, as all are if the benchmark is empty.
     An item that is null or shorter than a shingle matches nothing, and a repeated one counts once.
-    Documents are not shuffled, unless the items share over a million shingles. Their counts are
-    then joined to the candidate stretches, with the same results.
+    One pass shuffles nothing. Several store only their hits, which are joined to the rows once.
+    Counts of over a million shared shingles are joined to the candidates, with the same results.
     """
     found = _with_leaks(docs, benchmark, search, "leaks")
     return found.withColumn("contaminated", F.size("leaks") > 0)
@@ -237,51 +237,53 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch, name:
     word_rarity, shared = _word_rarity(items, n_items), stored(_shared(items, "shingles"))
     shipped = _rarity(shared, n_items) if shared.count() <= _MAX_SHARED_FEATURES else None
     passes = math.ceil((n_words or 0) / search.words_per_pass)
-    found = docs.withColumn(name, F.array().cast(_LEAKS))
-    for turn in range(passes):
+    nothing = F.array().cast(_LEAKS)
+
+    def matcher(turn: int) -> _Matcher:
         due = items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(passes)) == turn)
         own = due.select(F.explode("shingles").alias("feature"))
         rarity = shipped or _rarity(shared.join(own, "feature", "left_semi"), n_items)
-        matcher = _Matcher(due.drop("shingles").toArrow(), word_rarity, rarity, search)
-        # Storing between passes keeps a task from holding more than one index.
-        found = stored(found) if turn else found
-        if shipped:
-            leaks = F.concat(name, map_texts(whole_text(), matcher.leaks, _LEAKS))
-            found = found.withColumn(name, F.sort_array(leaks, False))
-        else:
-            found = _with_joined_leaks(found, matcher, shared, name)
-    return found
-
-
-def _with_joined_leaks(
-    docs: DataFrame, matcher: _Matcher, shared: DataFrame, name: str
-) -> DataFrame:
-    """Add the matcher's leaks to those in ``name``, weighing its candidates by a join."""
-    row, own = (spare_name(docs) + part for part in ("row", "own"))
-    candidates = map_texts(whole_text(), matcher.candidates, _STRETCHES)
-    numbered = stored(docs.withColumns({own: candidates, row: F.monotonically_increasing_id()}))
+        return _Matcher(due.drop("shingles").toArrow(), word_rarity, rarity, search)
+
+    def leaks(turn: int) -> Column:
+        return map_texts(whole_text(), matcher(turn).leaks, _LEAKS)
+
+    def hits(turn: int) -> DataFrame:
+        if not shipped:
+            return _joined_leaks(docs, matcher(turn), shared)
+        return docs.select(text_key(), F.posexplode(leaks(turn)).alias("place", "leak")).distinct()
 
+    if not passes:
+        return docs.withColumn(name, nothing)
+    if passes == 1 and shipped:
+        return docs.withColumn(name, F.sort_array(leaks(0), False))
+    # A pass is a job of its own, so no task holds more than one index. It stores only its hits.
+    found = reduce(DataFrame.union, (stored(hits(n).select("key", "leak")) for n in range(passes)))
+    by_text = found.groupBy("key").agg(F.sort_array(F.collect_list("leak"), False))
+    return with_text_results(docs, by_text, name).withColumn(name, F.coalesce(name, nothing))
+
+
+def _joined_leaks(docs: DataFrame, matcher: _Matcher, shared: DataFrame) -> DataFrame:
+    """Each text's ``key`` with each ``leak`` of the matcher, weighing candidates by a join."""
+    candidates = F.posexplode(map_texts(whole_text(), matcher.candidates, _STRETCHES))
     n_items = F.lit(matcher.shingle_rarity.n_items)
     weight = F.log1p(n_items / F.coalesce("n", F.lit(1))) / F.log1p(n_items)
     weights = F.collect_list(F.when(F.col("feature").isNotNull(), weight))
     # Adding in sorted order lets equally similar stretches tie to the last bit.
     others = F.aggregate(F.sort_array(weights), F.lit(0.0), lambda total, one: total + one)
     leak = F.struct("similarity", "item_id", "first_word")
-    verified = (
-        numbered.select(row, F.posexplode(own).alias("place", "stretch"))
-        .select(row, "place", "stretch.*")
+    return (
+        docs.select(text_key(), candidates.alias("place", "stretch"))
+        .dropDuplicates(["key", "place"])
+        .select("key", "place", "stretch.*")
         .withColumn("feature", F.explode_outer("others"))
         .join(shared, "feature", "left")
-        .groupBy(row, "place", "item", "item_id", "first_word", "common", "whole")
+        .groupBy("key", "place", "item", "item_id", "first_word", "common", "whole")
         .agg((F.col("common") / (F.col("whole") + others)).alias("similarity"))
         .where(F.col("similarity") >= matcher.search.min_similarity)
-        .groupBy(row, "item")
+        .groupBy("key", "item")
         .agg(F.max_by(leak, F.struct("similarity", -F.col("first_word"))).alias("leak"))
-        .groupBy(row)
-        .agg(F.collect_list("leak").alias(own))
     )
-    leaks = F.sort_array(F.concat(name, F.coalesce(own, F.array().cast(_LEAKS))), False)
-    return numbered.drop(own).join(verified, row, "left").withColumn(name, leaks).drop(row, own)
 
 
 def _hashed_items(benchmark: DataFrame, width: int) -> DataFrame:

@@ -9,6 +9,7 @@ A string of up to seven bytes is held as one integer: a 1, followed by the bytes
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from tickloom.llm.batches import (
     text_chunks,
     whole_text,
 )
-from tickloom.llm.tables import spare_name, stored, with_fields
+from tickloom.llm.tables import spare_name, stored, text_key, with_fields, with_text_results
 
 UNDETERMINED = "und"
 
@@ -84,10 +85,6 @@ class LanguageModels:
     order: int
     trees: dict[str, ContextTree]
 
-    def passes(self) -> Iterator["LanguageModels"]:
-        """The models of each pass over the texts. These need only one."""
-        yield self
-
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each language (column) needs for each whole text (row)."""
         lengths = np.zeros((len(texts), len(self.trees)))
@@ -172,7 +169,8 @@ def identify_languages(docs: DataFrame, models: Models) -> DataFrame:
     """Add ``lang_pred``, its posterior ``score`` and its ``code_bits``, from the whole text alone.
 
     A text that is null or has no letter gets ``und``, 0 and null, as every text does if no
-    language was learned. A tie goes to the language whose name sorts first. Nothing is shuffled.
+    language was learned. A tie goes to the language whose name sorts first. Nothing is shuffled,
+    unless the languages need several passes, whose results are then joined to the rows once.
     """
     name = spare_name(docs)
     return with_fields(_with_prediction(docs, models, name), F.col(name)).drop(name)
@@ -185,12 +183,17 @@ def keep_identified(docs: DataFrame, models: Models, min_score: float = 0.65) ->
 
 
 def _with_prediction(docs: DataFrame, models: Models, name: str) -> DataFrame:
-    passes = models.passes()
-    found = docs.withColumn(name, _prediction(next(passes)))
-    for due in passes:
-        # Storing between passes keeps a task from holding more than one group of trees.
-        found = stored(found).withColumn(name, _merged(F.col(name), _prediction(due)))
-    return found
+    if isinstance(models, LanguageModels):
+        return docs.withColumn(name, _prediction(models))
+    # A pass is a job of its own, so no task holds more than one group of trees. It stores no text.
+    passes = (
+        stored(docs.select(text_key(), F.lit(turn).alias("turn"), _prediction(due).alias("own")))
+        for turn, due in enumerate(models.passes())
+    )
+    found = reduce(DataFrame.union, passes).dropDuplicates(["key", "turn"])
+    in_turn = F.sort_array(F.collect_list(F.struct("turn", "own")))["own"]
+    best = F.aggregate(F.slice(in_turn, 2, len(models.groups)), in_turn[0], _merged)
+    return with_text_results(docs, found.groupBy("key").agg(best), name)
 
 
 def _merged(earlier: Column, later: Column) -> Column:
