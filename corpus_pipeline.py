@@ -4,6 +4,9 @@
 
 Each stage works on all that the one before kept. Its result is written as Parquet to the cluster's
 shared folder and read back, so a lost executor repeats part of one stage at most.
+
+Every stage hands on extra columns unchanged, whatever their names, unless it says that it writes a
+column of that name. Null ids and repeated rows are rows like any other.
 """
 
 import sys
@@ -19,7 +22,7 @@ from tickloom.llm.near_duplicates import drop_near_duplicates
 from tickloom.llm.secret_labels import labelled_findings
 from tickloom.llm.secret_model import train_secret_model
 from tickloom.llm.secret_scan import redact_secrets
-from tickloom.llm.tables import read_table, stored
+from tickloom.llm.tables import read_table, spare_name, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,11 +55,14 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids`` and ``n_tokens``; a null or empty text has none.
 
-    ``round_trips`` says that the ids decode to exactly the text's bytes.
+    ``round_trips`` says that the ids decode to exactly the text's bytes. These three replace any
+    columns of their names.
     """
+    aside = spare_name(docs)
     intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    encoded = encode_and_decode(docs, Tokenizer.load())
-    return encoded.withColumn("round_trips", intact).drop("text", "decoded")
+    encoded = encode_and_decode(docs.withColumnRenamed("decoded", aside), Tokenizer.load())
+    checked = encoded.withColumn("round_trips", intact).drop("text", "decoded")
+    return checked.withColumnRenamed(aside, "decoded")
 
 
 STAGES = [
