@@ -14,6 +14,7 @@ from tests.rows import table, values
 from tickloom.llm import lm_scoring
 from tickloom.llm.attention import END, Architecture, AttentionModel
 from tickloom.llm.batches import bounds_of
+from tickloom.llm.learning import RowGradient
 from tickloom.llm.lm_scoring import Training, score_texts, train_language_model
 
 N_SYMBOLS = 11
@@ -67,9 +68,18 @@ def test_gradients_equal_finite_differences(network):
         return -moved.log_probabilities(symbols, bounds).sum() / len(symbols)
 
     for name, gradient in network._gradients(windows, scored).items():
-        move = 1e-6 * rng.standard_normal(gradient.shape)
+        move = 1e-6 * rng.standard_normal(network.weights[name].shape)
+        rows, gradient = gradient if isinstance(gradient, RowGradient) else (..., gradient)
         change = loss(name, move) - loss(name, -move)
-        assert change == pytest.approx(2 * np.vdot(gradient, move), 1e-4)
+        assert change == pytest.approx(2 * np.vdot(gradient, move[rows]), 1e-4)
+
+
+def test_a_step_touches_only_the_rows_of_its_own_symbols():
+    model = AttentionModel.from_counts(np.ones(4096), SHAPE)
+    ((_, windows, scored),) = model._batches(np.array([7, 9, 7]), np.array([0, 3]), 1)
+    gradients = model._gradients(windows, scored)
+    assert gradients["symbols"].rows.tolist() == [END, 7, 9]
+    assert len(gradients["choices"].rows) <= 2 * 12
 
 
 def test_attention_learns_what_only_an_earlier_symbol_tells():
@@ -92,8 +102,9 @@ def test_scores_are_exact_whichever_words_are_shipped(spark, tokenizer):
     seen = [*(prose(400, seed) for seed in range(60)), *odd]
     model = train_language_model(documents(spark, seen), tokenizer, Training(words_per_task=5000))
     fresh = prose(300, 99)
-    texts = [*seen[-5:], " \n", "never 漢字 seen", prose(40_000, 98), fresh, fresh[::-1]]
-    docs = table(spark, DOCUMENTS, [(None, text, None, str(at)) for at, text in enumerate(texts)])
+    texts = [*seen[-5:], " \n", "never 漢字 seen", prose(40_000, 98), "\xa0" * 1_100_000]
+    texts += [fresh, fresh[::-1]]
+    docs = table(spark, DOCUMENTS, [(None, own, None, f"{at:02}") for at, own in enumerate(texts)])
     docs = docs.withColumn("score", F.lit("clashes"))
     shipped, joined = (score_texts(docs, model, n).orderBy("source").collect() for n in (10**6, 3))
 
@@ -117,7 +128,7 @@ def test_scores_are_exact_whichever_words_are_shipped(spark, tokenizer):
 def test_every_token_of_a_large_corpus_is_trained_on_once(spark, tokenizer, monkeypatch):
     read = Counter()
 
-    def record(network, speller, dealt, first_rate, last_rate):
+    def record(network, speller, dealt, *schedule):
         for passage in dealt.collect():
             read.update(tokens(passage.text)[: None if passage.closes else -1])
         return network

@@ -1,12 +1,9 @@
 """A small causal self-attention language model in NumPy.
 
 One block of masked attention and a feed-forward layer, each with a residual connection, reads
-windows of symbols. The next symbol is predicted by a hierarchical softmax: a walk down a Huffman
-tree with one logistic choice per node. Its probabilities add up to 1 exactly, but a symbol costs
-about as many dot products as it has bits, not one for each entry of the vocabulary.
+windows of symbols. The next symbol is predicted by a hierarchical softmax.
 """
 
-import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -15,18 +12,19 @@ import numpy as np
 
 from tickloom.errors import InvalidConfig
 from tickloom.llm.batches import bounds_of, ranges
-from tickloom.llm.learning import Adam, Weights, random_weights, sigmoid, sum_by_row
+from tickloom.llm.learning import Adam, RowGradient, Weights, random_weights
+from tickloom.llm.tree_softmax import HuffmanTree
 
 # The symbol that ends a sequence, and that stands for everything before its start.
 END = 0
 
 # Scores are capped, which spares the softmax a pass to find each row's maximum.
 _MAX_LOGIT = 30.0
-# No symbol counts as less likely than one in this many, so that no score is infinite.
-_MAX_ODDS = 1e300
-# Windows per gradient step, per pass through the network, and per pass down the tree.
-_TRAINING_WINDOWS, _ATTENTION_WINDOWS, _SCORING_WINDOWS = 64, 256, 32_768
-_BLOCK_ROWS = 32
+# Windows per pass through the network, which then fits the processor's cache, and down the tree.
+_ATTENTION_WINDOWS, _SCORING_WINDOWS = 256, 8192
+# A gradient step takes this share of the windows that will have been read by the end of its pass,
+# within these bounds. So later steps are larger and less noisy (Smith et al., 2018).
+_STEP_SHARE, _STEP_WINDOWS = 1 / 400, (64, 2048)
 
 
 @dataclass(frozen=True)
@@ -47,34 +45,6 @@ class Architecture:
             raise InvalidConfig("the stride must be from 1 to the length of the context")
 
 
-@dataclass(frozen=True)
-class HuffmanTree:
-    """The path of each symbol, between ``bounds``: ``nodes``, and ``signs`` of the choices."""
-
-    bounds: np.ndarray
-    nodes: np.ndarray
-    signs: np.ndarray
-    log_odds: np.ndarray
-
-    @classmethod
-    def from_counts(cls, counts: np.ndarray) -> "HuffmanTree":
-        """The tree of two or more symbols with positive counts."""
-        heap = [(count, symbol, [symbol]) for symbol, count in enumerate(counts.tolist())]
-        heapq.heapify(heap)
-        paths, log_odds = [[] for _ in heap], []
-        for node in range(len(counts) - 1):
-            (rare, key, left), (frequent, _, right) = heapq.heappop(heap), heapq.heappop(heap)
-            for sign, symbols in ((1, left), (-1, right)):
-                for symbol in symbols:
-                    paths[symbol] += (node, sign)
-            log_odds.append(np.log(rare / frequent))
-            heapq.heappush(heap, (rare + frequent, key, left + right))
-        steps = np.concatenate(paths)
-        bounds = bounds_of([len(path) // 2 for path in paths])
-        nodes, signs = steps[::2].astype(np.int32), steps[1::2].astype(np.float32)
-        return cls(bounds, nodes, signs, np.array(log_odds, np.float32))
-
-
 @dataclass(frozen=True)
 class AttentionModel:
     """Scores sequences of symbols, which are given end to end, with the bounds of each."""
@@ -102,23 +72,34 @@ class AttentionModel:
 
     def log_probabilities(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural logarithm of each whole sequence's probability."""
-        totals = np.zeros(len(bounds) - 1)
+        totals, stride = np.zeros(len(bounds) - 1), self.shape.stride
         for owner, windows, scored in self._batches(symbols, bounds, _SCORING_WINDOWS):
-            losses = self._losses(self._states(windows), windows[:, -self.shape.stride :].ravel())
-            by_window = (losses.reshape(scored.shape) * scored) @ np.ones(self.shape.stride)
+            states = np.concatenate([self._forward(part)[-1] for part in _parts(windows)])
+            losses = self.tree.losses(self.weights["choices"], states, windows[:, -stride:].ravel())
+            by_window = (losses.reshape(scored.shape) * scored) @ np.ones(stride)
             totals -= np.bincount(owner, by_window, len(totals))
         return totals
 
     def trained(
-        self, symbols: np.ndarray, bounds: np.ndarray, first_rate: float, last_rate: float
+        self,
+        symbols: np.ndarray,
+        bounds: np.ndarray,
+        first_rate: float,
+        last_rate: float,
+        read_before: int = 0,
     ) -> "AttentionModel":
-        """A copy of the model after one pass of gradient descent over the sequences."""
+        """A copy of the model after one pass of gradient descent over the sequences.
+
+        ``read_before`` is the number of symbols that led to this model, one after the other.
+        """
         model = replace(self, weights={name: layer.copy() for name, layer in self.weights.items()})
-        optimiser = Adam(model.weights)
-        batches = list(self._batches(symbols, bounds, _TRAINING_WINDOWS))
-        rates = np.linspace(first_rate, last_rate, len(batches), endpoint=False).tolist()
-        for (_, windows, scored), rate in zip(batches, rates):
+        optimiser, done = Adam(model.weights), 0
+        n_windows = (read_before + len(symbols)) / self.shape.stride
+        size = int(np.clip(_STEP_SHARE * n_windows, *_STEP_WINDOWS))
+        for _, windows, scored in self._batches(symbols, bounds, size):
+            rate = first_rate + (last_rate - first_rate) * done / len(symbols)
             optimiser.step(model._gradients(windows, scored), rate)
+            done += int(np.count_nonzero(scored))
         return model
 
     def flat_weights(self) -> np.ndarray:
@@ -135,25 +116,17 @@ class AttentionModel:
         self, symbols: np.ndarray, bounds: np.ndarray, size: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Each window's sequence, its symbols and one more, and which of its predictions count."""
-        stride = self.shape.stride
-        counts = -(-np.diff(bounds) // stride)
+        stride, span, lengths = self.shape.stride, self.shape.context + 1, np.diff(bounds)
+        # With a window's worth of ends around each sequence, no window reaches into another.
+        padded = np.insert(symbols, np.repeat(bounds, span), END)
+        every_window = np.lib.stride_tricks.sliding_window_view(padded, span)
+        counts = -(-lengths // stride)
         owners = np.repeat(np.arange(len(counts)), counts)
-        firsts = bounds[owners] + stride * ranges(np.zeros_like(counts), counts)
-        for start in range(0, len(owners), size):
-            owner, first = owners[start : start + size], firsts[start : start + size, None]
-            places = first + np.arange(stride - self.shape.context - 1, stride)
-            inside = (places >= bounds[owner, None]) & (places < bounds[owner + 1, None])
-            windows = np.where(inside, symbols.take(places, mode="clip"), END)
-            yield owner, windows, inside[:, -stride:]
-
-    def _states(self, windows: np.ndarray) -> np.ndarray:
-        """The network's output for each prediction, from parts that fit the processor's cache."""
-        stride = self.shape.stride
-        states = np.empty((len(windows) * stride, self.shape.width), self.weights["symbols"].dtype)
-        for start in range(0, len(windows), _ATTENTION_WINDOWS):
-            stop = start + _ATTENTION_WINDOWS
-            states[start * stride : stop * stride] = self._forward(windows[start:stop])[-1]
-        return states
+        skipped = stride * ranges(np.zeros_like(counts), counts)
+        firsts = bounds_of(lengths + span)[owners] + skipped + stride
+        for due in (slice(start, start + size) for start in range(0, len(owners), size)):
+            remaining = lengths[owners[due]] - skipped[due]
+            yield owners[due], every_window[firsts[due]], np.arange(stride) < remaining[:, None]
 
     def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
         w, stride, width = self.weights, self.shape.stride, self.shape.width
@@ -162,80 +135,68 @@ class AttentionModel:
         asking = read[:, -stride:].reshape(-1, width)
         # With one head, the key and value projections can be applied to the fewer asking positions.
         queries = (asking @ self._affinity()).reshape(-1, stride, width)
-        attention = queries @ read.swapaxes(1, 2)
-        np.exp(attention.clip(-_MAX_LOGIT, _MAX_LOGIT, out=attention), out=attention)
-        attention *= self._causal_mask
-        flat = attention.reshape(len(asking), -1)
-        totals = flat @ np.ones((self.shape.context, 1), flat.dtype)
-        gathered = (attention @ read).reshape(-1, width)
-        gathered /= totals
+        keys = read.swapaxes(1, 2).copy()
+        shares = queries @ keys
+        np.exp(shares.clip(-_MAX_LOGIT, _MAX_LOGIT, out=shares), out=shares)
+        shares *= self._causal_mask
+        shares /= _row_totals(shares)
+        gathered = (shares @ read).reshape(-1, width)
         attended = gathered @ w["value"]
         attended += asking
         expanded = attended @ w["expand"]
-        states = np.maximum(expanded, 0, out=expanded) @ w["contract"]
+        states = expanded.clip(0, np.inf, out=expanded) @ w["contract"]
         states += attended
-        return read, asking, queries, attention, totals, gathered, attended, expanded, states
+        return read, keys, asking, queries, shares, gathered, attended, expanded, states
 
-    def _losses(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Minus the log probability of each target.
+    def _gradients(self, windows: np.ndarray, scored: np.ndarray) -> dict:
+        """The gradient of the mean loss of the scored predictions.
 
-        Rows with one target share a path, so they go down it in blocks, by one matrix product each.
+        For the two tables that have a row for each symbol, it holds only the rows that were used.
         """
-        tree, counts = self.tree, np.bincount(targets)
-        order = np.argsort(targets.astype(np.min_scalar_type(len(counts))), kind="stable")
-        n_blocks, cuts = -(-counts // _BLOCK_ROWS), bounds_of(counts)
-        symbols = np.repeat(np.arange(len(counts)), n_blocks)
-        firsts = cuts[symbols] + _BLOCK_ROWS * ranges(np.zeros_like(n_blocks), n_blocks)
-        depths, losses = np.diff(tree.bounds)[symbols], np.empty(len(targets), states.dtype)
-        for depth in np.unique(depths):
-            symbol, first = symbols[depths == depth, None], firsts[depths == depth, None]
-            rows = order.take(np.minimum(first + np.arange(_BLOCK_ROWS), cuts[symbol + 1] - 1))
-            steps = tree.bounds[symbol] + np.arange(depth)
-            nodes, wrong = tree.nodes[steps], -tree.signs[steps, None]
-            against = np.empty((depth, *rows.shape), states.dtype)
-            choosers, by_block = states.take(rows, axis=0).swapaxes(1, 2), against.swapaxes(0, 1)
-            np.matmul(wrong * self.weights["choices"][nodes], choosers, out=by_block)
-            by_block += wrong * tree.log_odds[nodes, None]
-            np.exp(against, out=against)
-            against += 1
-            losses[rows] = np.log(np.minimum(against.prod(axis=0, dtype=np.float64), _MAX_ODDS))
-        return losses
-
-    def _gradients(self, windows: np.ndarray, scored: np.ndarray) -> Weights:
-        """The gradient of the mean loss of the scored predictions."""
-        w, tree, stride, width = self.weights, self.tree, self.shape.stride, self.shape.width
-        forward = self._forward(windows)
-        read, asking, queries, attention, totals, gathered, attended, expanded, states = forward
-        targets = windows[:, -stride:].ravel()
-        depths = np.diff(tree.bounds)[targets] * scored.ravel()
-        steps = ranges(tree.bounds[targets], depths)
-        row = np.repeat(np.arange(len(targets)), depths)
-        nodes, signs = tree.nodes[steps], tree.signs[steps]
-        choices, chooser = w["choices"].take(nodes, axis=0), states.take(row, axis=0)
-        logits = np.einsum("nw,nw->n", choices, chooser) + tree.log_odds[nodes]
-        d_logits = (-signs * sigmoid(-signs * logits) / int(scored.sum()))[:, None]
-
-        d_states = sum_by_row(row, d_logits * choices, len(targets))
-        d_expanded = (d_states @ w["contract"].T) * (expanded > 0)
-        d_attended = d_states + d_expanded @ w["expand"].T
-        d_gathered = (d_attended @ w["value"].T).reshape(-1, stride, width)
-        shares = attention / totals.reshape(-1, stride, 1)
-        d_shares = d_gathered @ read.swapaxes(1, 2)
-        d_scores = shares * (d_shares - (shares * d_shares).sum(axis=2, keepdims=True))
+        passes = [self._forward(part) for part in _parts(windows)]
+        states = np.concatenate([own[-1] for own in passes])
+        targets = windows[:, -self.shape.stride :].ravel()
+        d_states, d_choices = self.tree.gradients(
+            self.weights["choices"], states, targets, np.flatnonzero(scored)
+        )
+        d_parts = _parts(d_states.reshape(len(windows), -1))
+        parts = [self._backward(*own) for own in zip(passes, d_parts, strict=True)]
+        d_symbols = RowGradient.of_lookups(_parts(windows[:, :-1]), [p.pop("read") for p in parts])
+        count = int(np.count_nonzero(scored))
+        gradients = {name: sum(part[name] for part in parts) / count for name in parts[0]}
+        d_affinity = gradients.pop("affinity") / self.shape.width**0.5
+        return gradients | {
+            "symbols": RowGradient(d_symbols.rows, d_symbols.values / count),
+            "query": d_affinity @ self.weights["key"],
+            "key": d_affinity.T @ self.weights["query"],
+            "choices": RowGradient(d_choices.rows, d_choices.values / count),
+        }
+
+    def _backward(self, forward: tuple[np.ndarray, ...], d_states: np.ndarray) -> Weights:
+        w, stride, width = self.weights, self.shape.stride, self.shape.width
+        read, keys, asking, queries, shares, gathered, attended, expanded, _ = forward
+        d_states = d_states.reshape(-1, width)
+        d_expanded = d_states @ w["contract"].T.copy()
+        d_expanded *= expanded > 0
+        d_attended = d_expanded @ w["expand"].T.copy()
+        d_attended += d_states
+        d_gathered = (d_attended @ w["value"].T.copy()).reshape(-1, stride, width)
+        d_scores = d_gathered @ keys
+        d_scores -= _row_totals(shares * d_scores)
+        d_scores *= shares
         d_queries = (d_scores @ read).reshape(-1, width)
-        d_read = shares.swapaxes(1, 2) @ d_gathered + d_scores.swapaxes(1, 2) @ queries
-        d_asking = d_attended + d_queries @ self._affinity().T
+        d_read = shares.swapaxes(1, 2) @ d_gathered
+        d_read += d_scores.swapaxes(1, 2) @ queries
+        d_asking = d_queries @ self._affinity().T.copy()
+        d_asking += d_attended
         d_read[:, -stride:] += d_asking.reshape(-1, stride, width)
-        d_affinity = asking.T @ d_queries / width**0.5
         return {
-            "symbols": sum_by_row(windows[:, :-1], d_read, len(w["symbols"])),
+            "read": d_read,
             "places": d_read.sum(axis=0),
-            "query": d_affinity @ w["key"],
-            "key": d_affinity.T @ w["query"],
+            "affinity": asking.T @ d_queries,
             "value": gathered.T @ d_attended,
             "expand": attended.T @ d_expanded,
             "contract": expanded.T @ d_states,
-            "choices": sum_by_row(nodes, d_logits * chooser, len(w["choices"])),
         }
 
     def _affinity(self) -> np.ndarray:
@@ -244,3 +205,14 @@ class AttentionModel:
     @cached_property
     def _causal_mask(self) -> np.ndarray:
         return np.tri(self.shape.context, dtype=np.float32)[-self.shape.stride :]
+
+
+def _parts(windows: np.ndarray) -> list[np.ndarray]:
+    starts = range(0, len(windows), _ATTENTION_WINDOWS)
+    return [windows[start : start + _ATTENTION_WINDOWS] for start in starts]
+
+
+def _row_totals(values: np.ndarray) -> np.ndarray:
+    """Each row's sum in all its places. For such short rows a product is the fastest way."""
+    width = values.shape[-1]
+    return (values.reshape(-1, width) @ np.ones((width, width), values.dtype)).reshape(values.shape)

@@ -1,5 +1,8 @@
 """What the small NumPy networks share: their weights and the optimiser."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 import numpy as np
 
 Weights = dict[str, np.ndarray]
@@ -25,6 +28,27 @@ def sum_by_row(rows: np.ndarray, values: np.ndarray, n_rows: int) -> np.ndarray:
     return np.array([np.bincount(rows, column, n_rows) for column in columns], values.dtype).T
 
 
+class RowGradient(NamedTuple):
+    """The gradient of a large table, as the ``values`` of the different ``rows`` that were used."""
+
+    rows: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of_lookups(cls, rows: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> "RowGradient":
+        """``sum_by_row`` over several lookups, without a pass over the rows that none has used."""
+        is_used = np.bincount(np.concatenate(rows, axis=None)) > 0
+        places, width = np.cumsum(is_used) - 1, values[0].shape[-1]
+        totals = np.zeros((places[-1] + 1, width), values[0].dtype)
+        # Pairs of numbers are added as complex ones, in half the steps.
+        packed = totals if width % 2 else totals.view(np.result_type(totals, 1j))
+        cells = np.arange(packed.size).reshape(packed.shape)
+        for own, added in zip(rows, values, strict=True):
+            wanted = cells.take(places.take(own), axis=0)
+            np.add.at(packed.ravel(), wanted.ravel(), added.view(packed.dtype).ravel())
+        return cls(np.flatnonzero(is_used), totals)
+
+
 class Adam:
     """The Adam optimiser (Kingma and Ba, 2015), which updates ``weights`` in place."""
 
@@ -33,12 +57,14 @@ class Adam:
         self._means = {name: np.zeros_like(layer) for name, layer in weights.items()}
         self._squares = {name: np.zeros_like(layer) for name, layer in weights.items()}
 
-    def step(self, gradients: Weights, rate: float) -> None:
-        """Move each weight by about ``rate`` at most."""
+    def step(self, gradients: dict[str, np.ndarray | RowGradient], rate: float) -> None:
+        """Move each weight by about ``rate`` at most. Rows without a gradient are not touched."""
         self._steps += 1
         unbiased = rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for name, gradient in gradients.items():
-            mean, square = self._means[name], self._squares[name]
+            rows, gradient = gradient if isinstance(gradient, RowGradient) else (..., gradient)
+            mean, square = self._means[name][rows], self._squares[name][rows]
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient * gradient - square)
-            self._weights[name] -= unbiased * mean / (np.sqrt(square) + 1e-5)
+            self._means[name][rows], self._squares[name][rows] = mean, square
+            self._weights[name][rows] -= unbiased * mean / (np.sqrt(square) + 1e-5)

@@ -46,11 +46,12 @@ class Training:
     """How the attention model's pass of gradient descent over all training text is arranged.
 
     The passages are read in ``phases``. In each, tasks train copies of the model on about
-    ``words_per_task`` words, and the copies are averaged.
+    ``words_per_task`` words, and the copies are averaged. Larger tasks and more phases make more
+    steps in a row, and so a better model.
     """
 
     phases: int = 3
-    words_per_task: int = 200_000
+    words_per_task: int = 1_500_000
     rate: float = 0.02
 
 
@@ -116,7 +117,8 @@ def train_language_model(
     for phase in range(training.phases):
         due = passages.where(F.pmod("draw", F.lit(training.phases)) == phase)
         dealt = due.withColumn("task", F.pmod(F.hash("draw"), F.lit(tasks)))
-        network = _train_copies(network, speller, dealt, rates[phase], rates[phase + 1])
+        read_before = int(symbol_counts.sum()) * phase // (training.phases * tasks)
+        network = _train_copies(network, speller, dealt, *rates[phase : phase + 2], read_before)
     return LanguageModel(vocabulary, n_tokens, n_distinct, speller, network)
 
 
@@ -217,7 +219,12 @@ def _passages(docs: DataFrame) -> DataFrame:
 
 
 def _train_copies(
-    network: AttentionModel, speller: Speller, dealt: DataFrame, first_rate: float, last_rate: float
+    network: AttentionModel,
+    speller: Speller,
+    dealt: DataFrame,
+    first_rate: float,
+    last_rate: float,
+    read_before: int,
 ) -> AttentionModel:
     """Train a copy of the network on each ``task``'s passages, and average the copies."""
 
@@ -226,8 +233,10 @@ def _train_copies(
         tokens = _tokens(passages["text"].combine_chunks())
         sizes = tokens.value_lengths().to_numpy() - 1 + passages["closes"].to_numpy()
         words = tokens.values.take(ranges(tokens.offsets.to_numpy()[:-1], sizes))
-        symbols, bounds = speller.spell(_subwords(words, speller.tokenizer), bounds_of(sizes))
-        weights = network.trained(symbols, bounds, first_rate, last_rate).flat_weights()
+        coded = pc.dictionary_encode(words)
+        subwords = _subwords(coded.dictionary, speller.tokenizer).take(coded.indices)
+        spelled = speller.spell(subwords, bounds_of(sizes))
+        weights = network.trained(*spelled, first_rate, last_rate, read_before).flat_weights()
         votes = np.full(len(weights), len(passages))
         return pa.table({"place": np.arange(len(weights)), "weight": weights, "votes": votes})
 
