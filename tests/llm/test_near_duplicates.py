@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import DOCUMENTS, documents, edited, prose
 from tests.rows import table, tuples
 from tickloom.errors import InvalidConfig
+from tickloom.llm import lsh_forest
 from tickloom.llm.lsh_forest import Forest
 from tickloom.llm.near_duplicates import drop_near_duplicates, jaccard_classes
 
@@ -59,6 +60,24 @@ def test_links_and_classes_equal_those_of_all_pairs(spark, monkeypatch, tight):
     assert tuples(jaccard_classes(documents(spark, texts), forest=forest)) == all_pairs(texts)
 
 
+def test_a_tight_group_twice_as_large_shuffles_about_twice_the_rows(spark, monkeypatch):
+    texts, tiles, make_tiles = [], [], lsh_forest._tiles
+    for size in (150, 300):
+        original = prose(200, size)
+        texts += [edited(original, 3 if seed < 3 else 1, seed) for seed in range(size)]
+
+    def recorded(*arguments):
+        tiles.append(make_tiles(*arguments))
+        return tiles[-1]
+
+    monkeypatch.setattr(lsh_forest, "_tiles", recorded)
+    found = jaccard_classes(documents(spark, texts), forest=Forest(small_node=3, block_sets=16))
+    assert tuples(found) == all_pairs(texts)
+    in_small = F.col("id.doc_id") < 150
+    small, large = tiles[0].select(F.count_if(in_small), F.count_if(~in_small)).first()
+    assert large < 2.5 * small and large < 2 * 300 * Forest().trees
+
+
 def test_one_row_of_each_class_stays_whatever_its_id(spark):
     a, b, c, d = (prose(100, seed) for seed in range(4))
     rows = [(5, a), (5, a), (7, edited(a, 1, 1)), (None, a), (5, b), (None, c), (None, c), (7, d)]

@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 
 from tickloom.errors import InvalidConfig
 from tickloom.llm.batches import bounds_of, lists, ranges, raw_bytes, runs, whole_groups
-from tickloom.llm.tables import let, stored
+from tickloom.llm.tables import let, per_key, stored
 from tickloom.llm.words import distinct, mix
 from tickloom.runtime import broadcast_if_small, spread
 
@@ -31,6 +31,7 @@ from tickloom.runtime import broadcast_if_small, spread
 # sets and the shingles of a group.
 MIN_LOAD = 512
 
+_VISITOR = ["id", "size", "home", "clique"]
 _SYMBOL_BYTES = 2
 _PAIRS_AT_ONCE = 32_768
 _SHINGLES_AT_ONCE = 2048
@@ -96,23 +97,31 @@ class Forest:
         return (1 - self.target_recall) / 10
 
 
-def plan_visits(sets: DataFrame, forest: Forest) -> DataFrame:
-    """For each set with a candidate, its own ``home`` and the homes that it ``visits``.
+def place_sets(sets: DataFrame, forest: Forest) -> DataFrame:
+    """Each set that shares a node: its ``nodes``, its ``home``, and the crowd that it belongs to.
 
-    ``sets`` is a stored table of ``id``, ``size`` and ``signature``. For every candidate pair, both
-    sets visit the greater of their two homes.
+    ``sets`` is a stored table of ``id``, ``size`` and ``signature``. A crowd is named by its
+    ``anchor``, and has as many homes as ``parts``.
     """
     placed = _matched_nodes(sets, forest).join(sets.select("id", "size", "signature"), "id")
-    members = _with_homes(stored(placed), forest)
-    tiles = spread(_tiles(members, forest), "tile").sortWithinPartitions("tile")
+    return stored(_with_homes(stored(placed), forest))
+
+
+def plan_visits(members: DataFrame, cliques: DataFrame | None, forest: Forest) -> DataFrame:
+    """For each placed set with a candidate, its own ``home`` and the homes that it ``visits``.
+
+    For every candidate pair, both sets visit the greater of their two homes. Sets to which a table
+    of ``cliques`` gives one ``clique`` are known to be similar, and are no candidates.
+    """
+    tiles = spread(_tiles(members, cliques, forest), "tile").sortWithinPartitions("tile")
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_screen(batch, forest) for batch in whole_groups(batches, "tile"))
 
-    schema = StructType([tiles.schema[name] for name in ("id", "size", "home")])
+    schema = StructType([tiles.schema[name] for name in _VISITOR])
     found = tiles.mapInArrow(screen, schema.add("visits", ArrayType(LongType())))
     visits = F.array_distinct(F.flatten(F.collect_set("visits")))
-    return found.groupBy("id", "size", "home").agg(visits.alias("visits"))
+    return found.groupBy(_VISITOR).agg(visits.alias("visits"))
 
 
 def parts_for(capacity: int) -> Column:
@@ -143,9 +152,7 @@ def _matched_nodes(sets: DataFrame, forest: Forest) -> DataFrame:
         .withColumn("prefix", F.explode(F.sequence(F.lit(shortest), F.lit(longest))))
         .select("id", "tree", "prefix", node(F.col("prefix")).alias("node"))
     )
-    tries = paths.groupBy("node").agg(
-        F.count("*").alias("members"), F.min(F.xxhash64("id")).alias("anchor")
-    )
+    tries = per_key(paths, ["node"], members=F.count("*"), anchor=F.min(F.xxhash64("id")))
     may_stop = (F.col("prefix") == longest) | (F.col("members") <= forest.small_node)
     stops = paths.join(tries.where(F.col("members") > 1).hint("merge"), "node").where(may_stop)
 
@@ -164,22 +171,38 @@ def _with_homes(placed: DataFrame, forest: Forest) -> DataFrame:
     Crowded homes get greater numbers, so that a stray set visits the crowd and not the reverse.
     """
     anchored = placed.withColumn("anchor", F.array_min("nodes.anchor"))
-    crowds = anchored.groupBy("anchor").agg(
-        parts_for(forest.block_sets).alias("parts"), F.floor(F.log2(F.count("*"))).alias("crowding")
-    )
+    crowding = F.floor(F.log2(F.count("*")))
+    crowds = per_key(anchored, ["anchor"], parts=parts_for(forest.block_sets), crowding=crowding)
     name = F.xxhash64("anchor", F.pmod(F.hash("id"), "parts"))
     home = F.shiftleft("crowding", 56) + F.shiftrightunsigned(name, 8)
     return anchored.join(crowds, "anchor").withColumn("home", home)
 
 
-def _tiles(members: DataFrame, forest: Forest) -> DataFrame:
-    """Deal each node's sets into blocks, and copy them to a ``tile`` for each pair of blocks."""
-    blocks = F.ceil(F.col("members") / forest.block_sets)
-    own, other = F.pmod("home", blocks), F.col("other")
-    carried = ["id", "size", "signature", "home"]
+def _tiles(members: DataFrame, cliques: DataFrame | None, forest: Forest) -> DataFrame:
+    """Deal each node's sets into blocks, and copy them to a ``tile`` for each pair of blocks.
+
+    The node's largest clique, its ``core``, gets blocks of its own, which never meet each other.
+    """
+    carried = [*_VISITOR, "signature"]
+    if cliques is None:
+        placed = members.withColumn("clique", F.xxhash64("id")).select(*carried, F.inline("nodes"))
+        placed = placed.withColumn("core", F.lit(None).cast("struct<count: long, clique: long>"))
+    else:
+        known = members.join(broadcast_if_small(cliques.select("id", "clique")), "id", "left")
+        placed = known.select(*carried, F.inline("nodes"))
+        crowded = placed.where(F.col("members") > forest.block_sets).dropna(subset="clique")
+        sizes = crowded.groupBy("node", "clique").count()
+        cores = stored(sizes.groupBy("node").agg(F.max(F.struct("count", "clique")).alias("core")))
+        placed = placed.join(broadcast_if_small(cores), "node", "left")
+        placed = placed.withColumn("clique", F.coalesce("clique", F.xxhash64("id")))
+
+    in_core, n_core = F.col("clique") == F.col("core.clique"), F.zeroifnull("core.count")
+    inner, outer = (F.ceil(n / forest.block_sets) for n in (n_core, F.col("members") - n_core))
+    own = F.when(in_core, outer + F.pmod("home", inner)).otherwise(F.pmod("home", outer))
+    met, other = F.when(in_core, outer).otherwise(outer + inner), F.col("other")
     return (
-        members.select(*carried, F.inline("nodes"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        placed.where(met > 0)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
         .select(
             *carried,
             F.xxhash64("node", F.least(own, other), F.greatest(own, other)).alias("tile"),
@@ -191,6 +214,7 @@ def _tiles(members: DataFrame, forest: Forest) -> DataFrame:
 def _screen(tiles: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
     """The homes that each row must visit, for candidates whose sizes and signatures are close."""
     tile, side, size = (tiles[name].to_numpy() for name in ("tile", "side", "size"))
+    clique = tiles["clique"].to_numpy()
     homes, home = np.unique(tiles["home"].to_numpy(), return_inverse=True)
     symbols = raw_bytes(tiles["signature"])[0][::_SYMBOL_BYTES].reshape(len(tiles), -1).copy()
     rows = np.arange(len(tiles))
@@ -200,10 +224,11 @@ def _screen(tiles: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
         pairs = np.stack([np.repeat(rows[run], n_later[run]), ranges(rows[run] + 1, n_later[run])])
         sizes_allow = size[pairs].min(axis=0) / size[pairs].max(axis=0) >= forest.threshold
         pairs = pairs[:, sizes_allow & (side[pairs].sum(axis=0) == 0)]
+        pairs = pairs[:, clique[pairs[0]] != clique[pairs[1]]]
         agreement = (symbols[pairs[0]] == symbols[pairs[1]]).sum(axis=1, dtype=np.uint16)
         pairs = pairs[:, agreement >= forest.min_agreement]
         visits.append(distinct((pairs * len(homes) + home[pairs].max(axis=0)).ravel()))
     visitor, visited = np.divmod(distinct(np.concatenate(visits)), len(homes))
     visitors, n_visits = np.unique(visitor, return_counts=True)
-    found = tiles.select(["id", "size", "home"]).take(visitors)
+    found = tiles.select(_VISITOR).take(visitors)
     return found.append_column("visits", lists(homes[visited], bounds_of(n_visits)))

@@ -2,7 +2,8 @@
 
 Documents with equal shingle sets are first collapsed, an LSH forest proposes candidates among the
 different sets, and the candidates are verified on all their shingles. Links are counted and merged
-where they are found, so the rows that a group of near copies costs do not follow its pairs.
+where they are found, so the rows that a group of near copies costs do not follow its pairs. Those
+of a large group that lie close to its centre are not compared with each other at all.
 """
 
 from collections.abc import Iterator
@@ -25,8 +26,8 @@ from tickloom.llm.batches import (
     whole_text,
 )
 from tickloom.llm.graphs import connected_components
-from tickloom.llm.lsh_forest import MIN_LOAD, Forest, parts_for, plan_visits
-from tickloom.llm.tables import spare_name, stored
+from tickloom.llm.lsh_forest import MIN_LOAD, Forest, parts_for, place_sets, plan_visits
+from tickloom.llm.tables import per_key, spare_name, stored
 from tickloom.llm.words import distinct, hashed_words, shingles
 from tickloom.runtime import broadcast_if_small, spread
 
@@ -99,8 +100,11 @@ def _classify(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
         .groupBy("digest", "size", "signature")
         .agg(F.min("row").alias("id"), F.count("*").alias("copies"))
     )
-    visits = stored(plan_visits(sets, forest).join(sets.select("id", "copies"), "id"))
-    verified = stored(_verify(_meetings(docs, visits, shingle_words, forest), forest))
+    members, copies = place_sets(sets, forest), sets.select("id", "copies")
+    cliques = _cliques(docs, members, shingle_words, forest)
+    visits = stored(plan_visits(members, cliques, forest).join(copies, "id"))
+    verified = _verify(_meetings(docs, visits, shingle_words, forest), forest)
+    verified = stored(verified if cliques is None else verified.union(_settled(cliques, copies)))
 
     links = verified.groupBy("id").agg(F.sum("links").alias("links"))
     roots = connected_components(verified.select("id", "linked_to").toDF("src", "dst"))
@@ -116,23 +120,58 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [distinct(shingles(own, min(width, len(own)))) for own in np.split(words, bounds[1:-1])]
 
 
+def _with_shingles(sets: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Add the ``shingles`` to a stored table of sets, from the texts that have their ``id``."""
+
+    def shingle(texts: pa.Array) -> pa.Array:
+        found = _shingle_sets(texts, shingle_words)
+        return lists(np.concatenate(found).view(np.int64), bounds_of([len(own) for own in found]))
+
+    wanted = broadcast_if_small(sets.select("id"))
+    texts = docs.select(_row_id().alias("id"), "text").join(wanted, "id", "semi")
+    shingled = map_texts(whole_text(), shingle, "array<long>").alias("shingles")
+    return texts.dropDuplicates(["id"]).select("id", shingled).join(sets, "id")
+
+
+def _cliques(
+    docs: DataFrame, members: DataFrame, shingle_words: int, forest: Forest
+) -> DataFrame | None:
+    """The ``id`` and ``clique`` of the sets at the centre of a large crowd; None without any crowd.
+
+    Its pivot is the shingles that most sets of one of its homes have. The Jaccard distance is a
+    metric, so all sets within half the allowed distance of the pivot are similar to each other.
+    """
+    crowded = members.where(F.col("parts") > 1).select("id", "anchor", "parts")
+    if not crowded.count():
+        return None
+    crowded = stored(_with_shingles(crowded, docs, shingle_words))
+
+    def majority(home: pa.Table) -> pa.Table:
+        held, votes = np.unique(home["shingles"].combine_chunks().flatten(), return_counts=True)
+        return pa.table({"anchor": home["anchor"][:1], "pivot": [held[2 * votes > len(home)]]})
+
+    one_home = crowded.where(F.pmod(F.hash("id"), "parts") == 0).select("anchor", "shingles")
+    pivots = one_home.groupBy("anchor").applyInArrow(majority, "anchor long, pivot array<long>")
+    shared = F.size(F.array_intersect("shingles", "pivot"))
+    similarity = shared / (F.size("shingles") + F.size("pivot") - shared)
+    central = crowded.join(pivots, "anchor").where(2 * similarity > 1 + forest.threshold)
+    return stored(central.select("id", F.xxhash64("anchor").alias("clique")))
+
+
+def _settled(cliques: DataFrame, copies: DataFrame) -> DataFrame:
+    """What ``_verify`` would find within each clique: every set is linked to all the others."""
+    members = copies.join(broadcast_if_small(cliques), "id")
+    totals = per_key(members, ["clique"], total=F.sum("copies"), linked_to=F.min("id"))
+    links = (F.col("total") - F.col("copies")).alias("links")
+    return members.join(totals, "clique").select("id", links, "linked_to")
+
+
 def _meetings(docs: DataFrame, visits: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
     """The shingles of each candidate set, once for each ``meeting`` that it attends.
 
     A meeting is one shift of a home's visitors, the guests, with all who live there, the hosts.
     """
-
-    def shingle(texts: pa.Array) -> pa.Array:
-        sets = _shingle_sets(texts, shingle_words)
-        return lists(np.concatenate(sets).view(np.int64), bounds_of([len(own) for own in sets]))
-
-    wanted = broadcast_if_small(visits.select("id"))
-    texts = docs.select(_row_id().alias("id"), "text").join(wanted, "id", "semi")
-    visitors = (
-        texts.dropDuplicates(["id"])
-        .withColumn("shingles", map_texts(whole_text(), shingle, "array<long>"))
-        .join(visits, "id")
-    )
+    visitors = _with_shingles(visits, docs, shingle_words)
     busy_homes = (
         visits.withColumn("visited", F.explode("visits"))
         .groupBy("visited")
@@ -152,6 +191,7 @@ def _meetings(docs: DataFrame, visits: DataFrame, shingle_words: int, forest: Fo
             (F.col("shift") == own_shift).alias("is_guest"),
             "id",
             "copies",
+            "clique",
             "shingles",
         )
     )
@@ -181,11 +221,12 @@ def _similar_pairs(meeting: pa.RecordBatch, forest: Forest) -> np.ndarray:
     guests = np.flatnonzero(meeting["is_guest"].to_numpy(zero_copy_only=False))
     hosts, sets = np.flatnonzero(is_host), meeting["shingles"]
     sizes, index = sets.value_lengths().to_numpy(), _ShingleIndex(sets.take(hosts))
-    pairs = [np.empty((2, 0), np.int64)]
+    pairs, clique = [np.empty((2, 0), np.int64)], meeting["clique"].to_numpy()
     for run in runs(np.maximum(sizes[guests], MIN_LOAD), forest.block_sets * MIN_LOAD // 2):
         some = guests[run, None]
         shared = index.overlaps(sets.take(guests[run]))
         similar = shared / (sizes[some] + sizes[hosts] - shared) >= forest.threshold
+        similar &= clique[some] != clique[hosts]
         guest, host = np.nonzero(similar & (~is_host[some] | (some < hosts)))
         pairs.append(np.stack([some[guest, 0], hosts[host]]))
     return np.concatenate(pairs, axis=1)
