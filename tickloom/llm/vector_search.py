@@ -9,6 +9,7 @@ A vector takes no part if it is null, empty or zero, or holds a null or a number
 Vectors of different dimensions have no inner product, so each is searched among its like.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,10 +17,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import FloatType
 
 from tickloom.errors import InvalidConfig
-from tickloom.functions.numeric import is_finite
 from tickloom.llm.batches import runs
 from tickloom.llm.bit_codes import CODE, Estimator, Quantizer
 from tickloom.llm.leaders import Leaders, best_per_query, growing_slices
@@ -27,6 +28,7 @@ from tickloom.llm.tables import bounded_sample, stored, with_fields
 from tickloom.runtime import broadcast_if_small, spread
 
 _TILE = ["dimension", "shard", "block"]
+_RESULTS = pa.schema({"query": pa.int64(), "id": pa.int64(), "score": pa.float64()})
 # A vector counts as at least this many numbers, so that one limit bounds rows and numbers alike.
 _MIN_LOAD = 64
 _VALUES_AT_ONCE, _ESTIMATES_AT_ONCE = 1 << 15, 1 << 19
@@ -118,7 +120,7 @@ def nearest_neighbours(
         dealt(asked, "query", "block", "shard"), allowMissingColumns=True
     )
     grouped = spread(tiles, *_TILE).groupBy(_TILE)
-    best = best_per_query(grouped.applyInArrow(search, "query long, id long, score double"), k)
+    best = best_per_query(grouped.applyInArrow(search, from_arrow_schema(_RESULTS)), k)
     names = broadcast_if_small(asked.select("query", F.col("vec_id").alias("query_id")))
     named = best.join(names, "query")
     return named.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
@@ -128,7 +130,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
     """The id, the embedding and the ``dimension`` of the vectors that take part."""
     is_single = vectors.schema["embedding"].dataType.elementType == FloatType()
     embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
-    usable = F.forall(embedding, is_finite) & F.exists(embedding, lambda value: value != 0)
+    largest = F.greatest(F.array_max(embedding), -F.array_min(embedding))
+    # A search in vain gives null where the array holds a null, and NaN is above infinity.
+    usable = ~F.array_contains(embedding, math.inf) & (largest > 0) & (largest < math.inf)
     return vectors.where(usable).select(
         F.col("vec_id").cast("long"), embedding, F.size(embedding).alias("dimension")
     )
@@ -144,9 +148,10 @@ def _search_tile(tile: pa.Table, quantizer: Quantizer, k: int, deviations: float
     """The best results of a block of queries within one shard."""
     (rows,) = tile.sort_by("vec_id").combine_chunks().to_batches()
     block, shard = rows.filter(rows["query"].is_valid()), rows.filter(rows["query"].is_null())
+    shard = shard.append_column("place", pa.array(np.arange(len(shard))))
     at_once = max(_VALUES_AT_ONCE // max(quantizer.centroids.shape[1], _MIN_LOAD), 1)
-    results = [Leaders(0, k, -np.inf).results(block["query"])]
-    for queries in growing_slices([block], at_once, at_once):
+    results = []
+    for queries in growing_slices([block] if shard else [], at_once, at_once):
         wanted, leaders = _matrix(queries["embedding"]), Leaders(len(queries), k, -np.inf)
         estimator = Estimator(quantizer, wanted)
         for some in growing_slices([shard], k, min(_ESTIMATES_AT_ONCE // at_once, 16 * at_once)):
@@ -155,22 +160,30 @@ def _search_tile(tile: pa.Table, quantizer: Quantizer, k: int, deviations: float
             scores = _inner_products(_matrix(some["embedding"]), row, wanted, query)
             # Ids rise along the shard, so a later row that only ties with the bar has lost.
             better = np.flatnonzero(scores > leaders.bars[query])
-            ids = some["vec_id"].take(row[better])
-            is_own = pc.equal(ids, queries["vec_id"].take(query[better])).fill_null(False)
-            kept = ~np.asarray(is_own)
-            leaders.offer(query[better][kept], ids.filter(kept), scores[better][kept])
-        results.append(leaders.results(queries["query"]))
-    return pa.Table.from_batches(results)
+            ids, askers = some["vec_id"].take(row[better]), queries["vec_id"].take(query[better])
+            better = better[np.asarray(pc.not_equal(ids, askers).fill_null(True))]
+            leaders.offer(query[better], some["place"].take(row[better]), scores[better])
+        results.append(_rescored(leaders.results(pa.array(range(len(queries)))), queries, shard))
+    return pa.Table.from_batches(results, _RESULTS)
 
 
 def _inner_products(
     left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray
 ) -> np.ndarray:
-    """The products of pairs of rows, added in order, so that equal vectors tie exactly."""
-    totals = np.zeros(len(left_rows))
-    for left_column, right_column in zip(left.T.copy(), right.T.copy()):
-        totals += left_column.take(left_rows) * right_column.take(right_rows)
-    return totals
+    """The products of pairs of rows, a cacheful at a time."""
+    products, step = np.empty(len(left_rows)), max(_VALUES_AT_ONCE // left.shape[1], 1)
+    for part in (slice(start, start + step) for start in range(0, len(products), step)):
+        products[part] = np.vecdot(left.take(left_rows[part], 0), right.take(right_rows[part], 0))
+    return products
+
+
+def _rescored(
+    best: pa.RecordBatch, queries: pa.RecordBatch, shard: pa.RecordBatch
+) -> pa.RecordBatch:
+    """The results with their products added in order, so that equal vectors tie on any machine."""
+    asking, found = queries.take(best["query"]), shard.take(best["id"])
+    terms = _matrix(asking["embedding"]) * _matrix(found["embedding"]) if best else np.zeros((0, 1))
+    return pa.record_batch([asking["query"], found["vec_id"], terms.cumsum(1)[:, -1]], _RESULTS)
 
 
 def _matrix(embeddings: pa.ListArray) -> np.ndarray:
