@@ -1,9 +1,9 @@
 """Operators that turn crawled pages and raw documents into training data for language models.
 
-Operators read the columns ``doc_id`` and ``text``, or ``page_id``, ``url`` and ``html``. Unless one
-says otherwise, it returns one row for each input row, repeated or not, with its results added as
-columns. Other columns pass through, a result replaces an input column of the same name, and an
-empty table gives an empty table.
+Unless an operator says otherwise, it reads the columns ``doc_id`` and ``text``, or ``page_id``,
+``url`` and ``html``, and returns one row for each input row, repeated or not, with its results
+added as columns. Other columns pass through, a result replaces an input column of the same name,
+and an empty table gives an empty table.
 
 Nothing else in Tickloom imports this package.
 """
