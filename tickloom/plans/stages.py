@@ -2,7 +2,7 @@
 
 A job whose input is missing fails with the name of the job to run first. A rerun replaces its
 earlier output. The stored tables are bucketed by ticker, so no job from the panel to the report
-shuffles a row.
+shuffles a bar.
 """
 
 import logging
