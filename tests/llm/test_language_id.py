@@ -13,6 +13,7 @@ from tests.rows import table, tuples, values
 from tickloom.llm import language_id
 from tickloom.llm.language_id import (
     LanguageModels,
+    PriceList,
     identify_languages,
     keep_identified,
     train_language_models,
@@ -63,11 +64,24 @@ def test_code_lengths_are_exact_wherever_pieces_end(models, monkeypatch):
         np.testing.assert_allclose(models.code_lengths(pa.array(texts)), expected)
 
 
+@pytest.mark.parametrize("n_listed", [0, 300])
+def test_listed_grams_and_the_rest_add_up_wherever_pieces_end(models, monkeypatch, n_listed):
+    texts = pa.array([prose(30, 99), "", "b", "unseen \0 bytes ☃", prose(9, 98, "cc"), ""])
+    tree, expected = models.trees["aa"], models.code_lengths(texts)[:, 0]
+    listed = tree.grams[len(tree.grams) - n_listed :]
+    prices = PriceList(ORDER, listed, tree.bits(listed, ORDER)[None])
+    monkeypatch.setattr(language_id, "_CHUNK_BYTES", 7)
+    for row, whole in zip(prices.partly_coded(texts), expected, strict=True):
+        grams, counts = map(np.array, row["rest"].values.flatten())
+        assert row["bits"][0].as_py() + counts @ tree.bits(grams, ORDER) == whole
+
+
 @pytest.mark.parametrize("max_grams", [600, 4000])
-def test_results_are_the_same_however_few_grams_a_pass_takes(spark, max_grams):
+def test_results_are_the_same_however_few_grams_travel_to_the_tasks(spark, max_grams):
     twin = [(None, text, "zz") for _, text, lang in TRAINING if lang == "aa"]
     training = table(spark, DOCUMENTS, TRAINING + twin)
     texts = [None, "", "12", "n", "k ☃", *(prose(30, 99, lang) for lang in SYLLABLES)]
+    texts += [texts[-1], prose(5000, 3, "bb")]
     docs, split = documents(spark, texts), train_language_models(training, ORDER, max_grams)
     expected = by_id(identify_languages(docs, train_language_models(training, ORDER)))
     found = by_id(identify_languages(docs, split))
@@ -78,14 +92,27 @@ def test_results_are_the_same_however_few_grams_a_pass_takes(spark, max_grams):
     assert by_id(keep_identified(docs, split)).keys() == clear
 
 
-def test_trees_beyond_the_budget_go_whole_and_alone_and_give_distributions(spark, models):
-    split = train_language_models(table(spark, DOCUMENTS, TRAINING), ORDER, max_grams=600)
-    for lang, due in zip(SYLLABLES, split.passes(), strict=True):
-        (tree,) = due.trees.values()
-        assert np.array_equal(tree.grams, models.trees[lang].grams)
-        for context in (b"aba", b"r d", b"???"):
-            grams = int.from_bytes(b"\1" + context + b"\0") + np.arange(256)
-            assert np.exp2(-tree.bits(grams, ORDER)).sum() == pytest.approx(1)
+def test_trees_beyond_the_budget_stay_in_tables_and_give_the_same_distributions(spark, models):
+    split = train_language_models(table(spark, DOCUMENTS, TRAINING), ORDER, max_grams=400)
+    assert min(len(tree.grams) for tree in models.trees.values()) > 400
+    assert 0 < split.frequent.bits.size <= 400
+    firsts = [int.from_bytes(b"\1" + context + b"\0") for context in (b"???", b"aba", b"r d")]
+    grams = np.add.outer(firsts, np.arange(256)).ravel()
+    priced = split.trees.priced(table(spark, "gram long", [(gram,) for gram in grams.tolist()]))
+    by_language = np.transpose(values(priced, "bits", "gram"))
+    for bits, tree in zip(by_language, models.trees.values(), strict=True):
+        assert np.array_equal(bits, tree.bits(grams, ORDER))
+        assert np.exp2(-bits).reshape(-1, 256).sum(axis=1) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("order", [0, 6])
+def test_a_hundred_languages_with_any_names_are_told_apart_from_tables(spark, order):
+    names = ["", "gram", "GRAM", "a.b", "`", *map(str, range(95))]
+    rows = [(at, chr(0x4E00 + at) * 20, name) for at, name in enumerate(names)]
+    docs = table(spark, DOCUMENTS, rows)
+    split = train_language_models(docs, order, max_grams=200)
+    assert values(identify_languages(docs, split), "lang_pred", "doc_id") == names
+    assert identify_languages(docs.limit(0), split).collect() == []
 
 
 def test_held_out_texts_are_identified_by_their_text_alone(spark, models):

@@ -4,12 +4,12 @@ Each language has a tree of byte contexts. A byte is coded in the longest contex
 after paying for an escape from each longer one. The trees stay frozen while texts are scored, and
 a text gets the language that codes it in the fewest bits.
 
-A string of up to seven bytes is held as one integer: a 1, followed by the bytes.
+Trees that are small enough travel to the tasks. Larger ones stay in tables: tasks then get the
+prices of the most frequent grams, and a join prices the others. The code lengths are the same.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,63 +19,32 @@ from pyspark.sql import functions as F
 
 from tickloom.errors import InvalidConfig
 from tickloom.llm.batches import (
+    lists,
     look_up,
     map_texts,
     raw_bytes,
-    runs,
     segment_sums,
     structs,
     text_chunks,
     whole_text,
 )
-from tickloom.llm.tables import spare_name, stored, text_key, with_fields, with_text_results
+from tickloom.llm.context_trees import ROOT, ContextTree, StoredTrees, last_bytes
+from tickloom.llm.tables import (
+    count_floors,
+    spare_name,
+    stored,
+    text_key,
+    with_fields,
+    with_text_results,
+)
 
 UNDETERMINED = "und"
 
-_ROOT = 1
 # What precedes the first byte of a text. UTF-8 never uses this byte.
 _BEFORE_TEXT = 0xFF
 _CHUNK_BYTES = 2 << 20
-
-
-@dataclass(frozen=True)
-class ContextTree:
-    """One language's costs in bits, by escape method C with full exclusion."""
-
-    grams: np.ndarray
-    gram_bits: np.ndarray
-    contexts: np.ndarray
-    escape_bits: np.ndarray
-
-    @classmethod
-    def from_counts(cls, grams: np.ndarray, counts: np.ndarray) -> "ContextTree":
-        """Build the tree from sorted grams, each a context and the byte that followed it."""
-        contexts, first, node, distinct = np.unique(
-            grams >> 8, return_index=True, return_inverse=True, return_counts=True
-        )
-        totals = np.bincount(node, counts, len(contexts)) + distinct
-        # An escape rules out the context's own bytes in the next shorter one. As the statistics
-        # are frozen, the share of the shorter context that remains can be priced into the escape.
-        shorter = np.searchsorted(grams, _suffix(grams, np.maximum(_length(grams) - 1, 1)))
-        ruled_out = np.bincount(node, counts[shorter], len(contexts))
-        remaining = np.where(
-            contexts == _ROOT, 1 - distinct / 256, 1 - ruled_out / totals[node[shorter[first]]]
-        )
-        escape_bits = np.log2(totals / distinct * remaining)
-        return cls(grams, np.log2(totals[node] / counts), contexts, escape_bits)
-
-    def bits(self, grams: np.ndarray, order: int) -> np.ndarray:
-        """What the last byte of each gram costs after the ``order`` bytes before it."""
-        bits, uncoded = np.zeros(len(grams)), np.arange(len(grams))
-        for length in range(order + 1, 0, -1):
-            tried = _suffix(grams[uncoded], length)
-            cost = look_up(self.grams, self.gram_bits, tried, np.nan)
-            escaped = np.isnan(cost)
-            cost[escaped] = look_up(self.contexts, self.escape_bits, tried[escaped] >> 8, 0.0)
-            bits[uncoded] += cost
-            uncoded = uncoded[escaped]
-        bits[uncoded] += 8
-        return bits
+_PREDICTION = "struct<lang_pred: string, score: double, code_bits: double>"
+_PARTLY_CODED = "has_letter boolean, bits array<double>, rest array<struct<gram: long, n: long>>"
 
 
 @dataclass(frozen=True)
@@ -98,8 +67,7 @@ class LanguageModels:
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The cheapest language of each text, its posterior and its code length."""
-        has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
-        known = has_letter & bool(self.trees)
+        known = _has_letter(texts) & bool(self.trees)
         lengths = self.code_lengths(texts) if self.trees else np.zeros((len(texts), 1))
         best = lengths.min(axis=1)
         names = pa.array([*self.trees, UNDETERMINED])
@@ -111,22 +79,41 @@ class LanguageModels:
 
 
 @dataclass(frozen=True)
-class StoredLanguageModels:
-    """The stored ``counts`` of languages whose trees are built one of the ``groups`` at a time."""
+class PriceList:
+    """The ``bits`` that each language (row) needs for some sorted ``grams`` of full length."""
 
     order: int
-    counts: DataFrame
-    groups: list[list[str]]
+    grams: np.ndarray
+    bits: np.ndarray
 
-    def passes(self) -> Iterator[LanguageModels]:
-        """The models of each pass over the texts, in the order of the languages' names."""
-        for group in self.groups:
-            due = self.counts.where(F.col("lang").isin(group)).toArrow().sort_by("gram")
-            trees = {}
-            for lang in group:
-                own = due.filter(pc.equal(due["lang"], lang))
-                trees[lang] = ContextTree.from_counts(own["gram"].to_numpy(), own["n"].to_numpy())
-            yield LanguageModels(self.order, trees)
+    def partly_coded(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's ``bits`` by language for its listed grams, and the counts of the ``rest``."""
+        lengths, rest = np.zeros((len(texts), len(self.bits))), [np.empty((3, 0), np.int64)]
+        for grams, bounds in _gram_pieces(texts, self.order):
+            coded = pc.dictionary_encode(grams)
+            distinct, places = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+            entries = look_up(self.grams, np.arange(len(self.grams)), distinct, -1).take(places)
+            listed, others = entries[entries >= 0], np.flatnonzero(entries < 0)
+            listed_bounds = bounds - np.searchsorted(others, bounds)
+            for column, bits in enumerate(self.bits):
+                lengths[:, column] += segment_sums(bits.take(listed), listed_bounds)
+            owners = np.searchsorted(bounds, others, "right") - 1
+            cells, n = np.unique(owners * len(distinct) + places[others], return_counts=True)
+            rest.append(np.stack([cells // len(distinct), distinct[cells % len(distinct)], n]))
+        (owner, gram, n), rows = np.concatenate(rest, axis=1), np.arange(len(texts) + 1)
+        return structs(
+            has_letter=_has_letter(texts),
+            bits=lists(lengths.ravel(), len(self.bits) * rows),
+            rest=lists(structs(gram=gram, n=n), np.searchsorted(owner, rows)),
+        )
+
+
+@dataclass(frozen=True)
+class StoredLanguageModels:
+    """Stored ``trees``, and the prices of as many ``frequent`` grams as may travel to the tasks."""
+
+    trees: StoredTrees
+    frequent: PriceList
 
 
 Models = LanguageModels | StoredLanguageModels
@@ -135,8 +122,8 @@ Models = LanguageModels | StoredLanguageModels
 def train_language_models(docs: DataFrame, order: int = 3, max_grams: int = 2_000_000) -> Models:
     """Count the contexts of up to ``order`` bytes in every whole text that has a ``lang``.
 
-    Trees are always whole. A pass over the texts takes trees of ``max_grams`` entries in all to the
-    tasks, or a single larger one. More languages take more passes, so that limit changes no result.
+    Trees are always whole. At most ``max_grams`` prices, of one gram in one language each, pass
+    through the driver to the tasks. Any others are joined, so that limit changes no result.
     """
     if not 0 <= order <= 6:
         raise InvalidConfig("the context order must be from 0 to 6")
@@ -153,16 +140,21 @@ def train_language_models(docs: DataFrame, order: int = 3, max_grams: int = 2_00
 
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
     longest = labelled.mapInArrow(count_grams, "lang string, gram long, n long")
-    suffixes = [F.col("gram") % (256**length) + 256**length for length in range(1, order + 2)]
+    suffixes = [last_bytes(length) for length in range(1, order + 2)]
     counts = stored(
         longest.select("lang", F.explode(F.array(*suffixes)).alias("gram"), "n")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
     )
     sizes = dict(sorted(counts.groupBy("lang").count().collect()))
-    groups = [list(sizes)[run] for run in runs(np.array(list(sizes.values())), max_grams)]
-    models = StoredLanguageModels(order, counts, groups)
-    return models if len(groups) > 1 else next(models.passes(), LanguageModels(order, {}))
+    if sum(sizes.values()) > max_grams:
+        tables = StoredTrees.from_counts(counts, order, list(sizes))
+        return StoredLanguageModels(tables, _price_list(counts, tables, max_grams // len(sizes)))
+    fetched, trees = counts.toArrow().sort_by("gram"), {}
+    for lang in sizes:
+        own = fetched.filter(pc.equal(fetched["lang"], lang))
+        trees[lang] = ContextTree.from_counts(own["gram"].to_numpy(), own["n"].to_numpy())
+    return LanguageModels(order, trees)
 
 
 def identify_languages(docs: DataFrame, models: Models) -> DataFrame:
@@ -170,7 +162,7 @@ def identify_languages(docs: DataFrame, models: Models) -> DataFrame:
 
     A text that is null or has no letter gets ``und``, 0 and null, as every text does if no
     language was learned. A tie goes to the language whose name sorts first. Nothing is shuffled,
-    unless the languages need several passes, whose results are then joined to the rows once.
+    unless the trees are stored. Texts are then still coded once, and none is stored again.
     """
     name = spare_name(docs)
     return with_fields(_with_prediction(docs, models, name), F.col(name)).drop(name)
@@ -182,33 +174,43 @@ def keep_identified(docs: DataFrame, models: Models, min_score: float = 0.65) ->
     return _with_prediction(docs, models, name).where(F.col(name)["score"] > min_score).drop(name)
 
 
-def _with_prediction(docs: DataFrame, models: Models, name: str) -> DataFrame:
-    if isinstance(models, LanguageModels):
-        return docs.withColumn(name, _prediction(models))
-    # A pass is a job of its own, so no task holds more than one group of trees. It stores no text.
-    passes = (
-        stored(docs.select(text_key(), F.lit(turn).alias("turn"), _prediction(due).alias("own")))
-        for turn, due in enumerate(models.passes())
-    )
-    found = reduce(DataFrame.union, passes).dropDuplicates(["key", "turn"])
-    in_turn = F.sort_array(F.collect_list(F.struct("turn", "own")))["own"]
-    best = F.aggregate(F.slice(in_turn, 2, len(models.groups)), in_turn[0], _merged)
-    return with_text_results(docs, found.groupBy("key").agg(best), name)
+def _price_list(counts: DataFrame, trees: StoredTrees, limit: int) -> PriceList:
+    """The prices of the most frequent grams of full length, ``limit`` of them at most."""
+    longest = counts.where(F.col("gram") >= 256 ** (trees.order + 1))
+    totals = longest.groupBy("gram").agg(F.sum("n").alias("n"))
+    (floor,) = count_floors(totals, F.lit("all"), limit).values()
+    prices = trees.priced(totals.where(F.col("n") >= floor)).toArrow().sort_by("gram")
+    bits = pc.list_flatten(prices["bits"]).to_numpy().reshape(-1, len(trees.languages))
+    return PriceList(trees.order, prices["gram"].to_numpy(), bits.T.copy())
 
 
-def _merged(earlier: Column, later: Column) -> Column:
-    """The prediction among the languages of both. A tie goes to the earlier one."""
-    best = F.when(later["code_bits"] < earlier["code_bits"], later).otherwise(earlier)
+def _with_prediction(docs: DataFrame, models: Models, name: str) -> DataFrame:
+    if isinstance(models, LanguageModels):
+        predicted = map_texts(whole_text(), models.predict, _PREDICTION, _CHUNK_BYTES)
+        return docs.withColumn(name, predicted)
+    best = F.col("best")
+    lengths = _joined_code_lengths(docs, models).withColumn("best", F.array_min("bits"))
+    lang = F.lit(models.trees.languages)[F.array_position("bits", best) - 1]
+    odds = F.aggregate("bits", F.lit(0.0), lambda total, bits: total + F.pow(2.0, best - bits))
+    found = lengths.select("key", F.struct(lang, 1 / odds, best).cast(_PREDICTION))
+    undetermined = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None)).cast(_PREDICTION)
+    return with_text_results(docs, found, name).withColumn(name, F.coalesce(name, undetermined))
 
-    def odds(part: Column) -> Column:
-        return F.try_divide(F.pow(2.0, best["code_bits"] - part["code_bits"]), part["score"])
 
-    return best.withField("score", F.coalesce(1 / (odds(earlier) + odds(later)), F.lit(0.0)))
+def _joined_code_lengths(docs: DataFrame, models: StoredLanguageModels) -> DataFrame:
+    """The ``key`` of each different text that has a letter, and its ``bits`` by language."""
+    own = map_texts(whole_text(), models.frequent.partly_coded, _PARTLY_CODED, _CHUNK_BYTES)
+    texts = docs.select(text_key(), own.alias("own")).select("key", "own.*").where("has_letter")
+    coded = stored(texts.dropDuplicates(["key"]))
+    rest = coded.select("key", F.inline("rest"))
+    charges = F.transform("bits", lambda bits: F.col("n") * bits).alias("bits")
+    parts = rest.join(models.trees.priced(rest), "gram").select("key", charges)
+    sums = (F.sum(F.col("bits")[lang]) for lang in range(len(models.trees.languages)))
+    return parts.union(coded.select("key", "bits")).groupBy("key").agg(F.array(*sums).alias("bits"))
 
 
-def _prediction(models: LanguageModels) -> Column:
-    returns = "lang_pred string, score double, code_bits double"
-    return map_texts(whole_text(), models.predict, returns, _CHUNK_BYTES)
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
 
 
 def _gram_pieces(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -220,17 +222,9 @@ def _gram_pieces(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.n
         firsts = bounds - (start - lead)
         firsts = firsts[(firsts >= 0) & (firsts < len(piece))]
         grams = np.zeros((len(piece), 8), np.uint8)
-        grams[:, order + 1] = _ROOT
+        grams[:, order + 1] = ROOT
         for distance in range(order + 1):
             grams[:, distance] = piece
             piece = np.roll(piece, 1)
             piece[firsts] = _BEFORE_TEXT
         yield grams.view("<i8")[lead:, 0], np.clip(bounds - start, 0, len(piece) - lead)
-
-
-def _length(grams: np.ndarray) -> np.ndarray:
-    return np.searchsorted(256 ** np.arange(1, 8), grams, "right")
-
-
-def _suffix(grams: np.ndarray, length: np.ndarray | int) -> np.ndarray:
-    return (grams & (256**length - 1)) + 256**length
