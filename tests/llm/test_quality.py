@@ -85,6 +85,30 @@ def test_each_stratum_gets_a_cutoff_that_limits_its_false_rejections(spark):
         assert kept >= 0.95 if good else kept < (0.99 if stratum in ("y", "z") else 0.75)
 
 
+def test_the_cutoff_is_the_one_that_trying_every_level_finds(spark):
+    def best_cutoff(good, bad, error):
+        certified = []
+        for level in range(-16, 42):
+            cutoff = 2 ** (level / 8) if level < 41 else math.inf
+            n, (lost, caught) = len(good), (sum(x > cutoff for x in own) for own in (good, bad))
+            chance = sum(math.comb(n, k) * 0.05**k * 0.95 ** (n - k) for k in range(lost + 1))
+            if chance <= error or cutoff == math.inf:
+                certified.append((lost - caught, abs(level), cutoff, lost))
+        return min(certified)[2:]
+
+    # The risk decides in the first stratum, the errors in the second, and the third is too small.
+    rng, rows, labels, expected = random.Random(3), [], [], []
+    for stratum, size, centres in [("a", 400, (0, 0.3)), ("b", 200, (0.5, 3)), ("c", 30, (0, 2))]:
+        good, bad = ([rng.lognormvariate(centre, 0.3) for _ in range(size)] for centre in centres)
+        for place, severity in enumerate(good + bad):
+            labels.append((len(rows), int(place < size)))
+            rows.append((len(rows), stratum, severity, False))
+        expected.append((stratum, *best_cutoff(good, bad, 0.05 / 3)))
+    cutoffs = calibrate_cutoffs(table(spark, MEASURED, rows), table(spark, LABELS, labels))
+    found = tuples(cutoffs, "stratum", "cutoff", "good_rejected")
+    assert found == [(name, pytest.approx(cutoff), lost) for name, cutoff, lost in expected]
+
+
 def test_a_document_at_its_cutoff_is_kept(spark):
     rows = [(0, "x", 2.0, False), (1, "x", 2.01, False), (2, "new", 9.0, False)]
     measured = table(spark, MEASURED, rows)
