@@ -71,6 +71,16 @@ def test_scopes_that_are_too_many_to_list_still_bound_the_scan(large, sample_dir
     assert "LessThanOrEqual(date,2022-12-31)" in bars and "LeftSemi" in plan
 
 
+def test_scopes_are_broadcast_by_their_count_and_not_by_an_estimate(large, sample_dir, monkeypatch):
+    scopes = table(large, schemas.RUN_SCOPES, [(f"M{n:04}", *YEAR) for n in range(1_500)])
+    bars = Inputs(large, sample_dir).raw_bars()
+    for limit, shuffles in [(1_500, 0), (1_499, 2)]:
+        monkeypatch.setattr("tickloom.runtime.MAX_BROADCAST_ROWS", limit)
+        wanted = Scopes(scopes)
+        for cut in (wanted.days_of, wanted.tickers_of):
+            assert len(nodes(explained(cut(bars)), "Exchange")) == shuffles
+
+
 def test_sorted_feeds_give_the_same_rows_from_a_fraction_of_the_files(large, sample_dir, tmp_path):
     arrived = Inputs(large, sample_dir)
     by_ticker = ingest.sort_feeds(arrived, str(tmp_path))

@@ -16,6 +16,8 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tickloom.runtime import broadcast_if_small
+
 MAX_LISTED_SCOPES = 1_000
 """Up to this many scopes are named in the predicates. More are covered by ranges of tickers."""
 
@@ -37,23 +39,29 @@ class Scopes:
         if self._listed is not None:
             return rows.where(_is_one_of(scope.ticker for scope in self._listed))
         nearby = rows.where(_any(tickers for tickers, _ in self._ticker_ranges))
-        return nearby.join(self.table, "ticker", "left_semi").select(*rows.columns)
+        return nearby.join(self._joinable, "ticker", "left_semi").select(*rows.columns)
 
     def days_of(self, rows: DataFrame) -> DataFrame:
         """The rows whose date lies in a scope of their ticker, both ends included.
 
-        Where a join is needed, Spark broadcasts scopes that are small enough, and otherwise splits
-        the partition of a very large ticker.
+        Where a join is needed, scopes that are few enough are broadcast, so no unwanted row is
+        shuffled. With more, Spark splits the partition of a very large ticker.
         """
         alternatives, is_exact = self._alternatives
         nearby = rows.where(_any(tickers & dates for tickers, dates in alternatives))
         if is_exact:
             return nearby
-        ranges = self.table.select(F.struct("ticker", "start_date", "end_date").alias("_scope"))
+        ranges = self._joinable.select(F.struct("*").alias("_scope"))
         scope = F.col("_scope")
         in_range = F.col("date").between(scope["start_date"], scope["end_date"])
         return nearby.join(ranges, (F.col("ticker") == scope["ticker"]) & in_range, "left_semi")
 
+    @cached_property
+    def _joinable(self) -> DataFrame:
+        """The scopes are counted, as Spark takes derived ones to be as large as their source."""
+        narrow = self.table.select("ticker", "start_date", "end_date")
+        return broadcast_if_small(narrow) if self._listed is None else F.broadcast(narrow)
+
     @cached_property
     def _in_days(self) -> DataFrame:
         first, last = (F.unix_date(name) for name in ("start_date", "end_date"))
