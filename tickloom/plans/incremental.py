@@ -25,9 +25,10 @@ from tickloom.operators.scopes import scope_filter
 from tickloom.operators.sentiment import Classifier, score_news
 from tickloom.operators.series import running_max
 from tickloom.plans.controls import log_problems
+from tickloom.plans.lookback import first_days, last_rows, onward, rows_before, rows_from
 from tickloom.runtime import checkpointed, spread
 from tickloom.schemas import BAR_VALUES, DAY_KEY
-from tickloom.sources.loads import LOAD_NO, AppendTable, KeyFilter, UpsertTable, near
+from tickloom.sources.loads import LOAD_NO, NO_LOAD, AppendTable, KeyFilter, UpsertTable, near
 
 
 def _with_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,6 +61,10 @@ class CleanBarTable:
         """Merge a load. A bad first copy is stored too, and so blocks later good ones."""
         self.table.commit(load_no, lambda: self._first_copies(load_no, raw_bars))
 
+    def latest_load(self, before: float = math.inf) -> int:
+        """The number of the last complete load, or ``NO_LOAD``."""
+        return self.table.latest_load(before)
+
     def read(self, before: float = math.inf, only: KeyFilter | None = None) -> DataFrame:
         """The clean bars, each with the ``load_no`` that brought it."""
         return cleaning.valid_bars(self.table.read(before, only)).drop("ingest_seq")
@@ -199,7 +204,11 @@ class SentimentTables:
 
 
 class FeatureTables:
-    """A feature store that follows new and late bars and news."""
+    """A feature store that follows new and late bars and news.
+
+    A load recomputes each ticker that it touches from one lookback before its first changed day,
+    so the work for a new day does not grow with the length of the history.
+    """
 
     def __init__(
         self,
@@ -215,7 +224,7 @@ class FeatureTables:
         self.tables = self.bars.table, *self.sentiment.tables, self.table
 
     def refresh(self, load_no: int, raw_bars: DataFrame, raw_news: DataFrame) -> None:
-        """Merge a load, recompute the tickers that it touches, and upsert the rows that differ."""
+        """Merge a load, recompute the days that it can reach, and upsert the rows that differ."""
         require_in_step(self.bars.table, self.table, load_no)
         self.bars.merge(load_no, raw_bars)
         self.sentiment.merge(load_no, raw_news)
@@ -225,20 +234,23 @@ class FeatureTables:
         """The feature store. A day that has lost its row is stored without values, and left out."""
         return self.table.read(before, only).where(F.col("close").isNotNull()).drop(LOAD_NO)
 
+    def _features(self, bars: DataFrame, daily: DataFrame) -> DataFrame:
+        return returns_panel(spread(feature_store(bars, daily), "ticker"), self.config)
+
     def _changed_rows(self, load_no: int) -> DataFrame:
-        new_bars = self.bars.table.changes(load_no).select("ticker")
-        new_days = self.sentiment.daily.table.changes(load_no).select("ticker")
-        touched = checkpointed(new_bars.union(new_days).distinct())
-        nearby = near(touched)
-        bars, daily, stored = (
-            rows.drop(LOAD_NO).join(touched, "ticker", "left_semi")
-            for rows in (
-                self.bars.read(before=load_no + 1, only=nearby),
-                self.sentiment.daily.read(before=load_no + 1, only=nearby),
-                self.read(before=load_no, only=nearby),
-            )
-        )
-        rebuilt = returns_panel(spread(feature_store(bars, daily), "ticker"), self.config)
+        config, daily, after = self.config, self.sentiment.daily, load_no + 1
+        if self.table.latest_load(before=load_no) == NO_LOAD:
+            return self._features(self.bars.read(after), daily.read(after))
+        new_bars = self.bars.table.changes(load_no).select(*DAY_KEY)
+        starts = first_days(new_bars.union(daily.table.changes(load_no).select(*DAY_KEY)))
+        lookback = config.forward_horizon + max(config.vol_lookback, config.volume_lookback)
+        earlier = checkpointed(rows_before(self.bars, load_no, starts, lookback))
+        # A change also reaches back, into the forward returns of the last bars before it.
+        relabelled = last_rows(earlier, config.forward_horizon).select("ticker", "date")
+        reached = onward(first_days(relabelled.union(starts)))
+        bars = rows_from(self.bars, after, starts).unionByName(earlier)
+        rebuilt = reached(self._features(bars, daily.read(after, reached)))
+        stored = self.read(load_no, reached)
         values = F.struct(*(name for name in schemas.FEATURES.names if name not in DAY_KEY))
         return (
             rebuilt.select(*DAY_KEY, values.alias("new"))

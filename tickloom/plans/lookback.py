@@ -5,29 +5,51 @@ history that lies further back is not read.
 """
 
 from datetime import date
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.scopes import Scopes
 from tickloom.runtime import checkpointed
-from tickloom.sources.loads import NO_LOAD, UpsertTable
+from tickloom.sources.loads import NO_LOAD, KeyFilter
 
 # A lookback counts rows. So many calendar days nearly always hold them, holidays and gaps included.
 _DAYS_PER_ROW, _SPARE_DAYS = 2, 10
 
 
+class History(Protocol):
+    """Rows by ticker and date that change load by load, as those of an ``UpsertTable``."""
+
+    def latest_load(self, before: float) -> int:
+        """The number of the last complete load ``before`` another, or ``NO_LOAD``."""
+
+    def read(self, before: float, only: KeyFilter | None = None) -> DataFrame:
+        """The rows as they stood ``before`` a load."""
+
+
 def first_days(rows: DataFrame) -> DataFrame:
     """The ``starts`` that are each ticker's earliest date in ``rows``."""
     return checkpointed(rows.groupBy("ticker").agg(F.min("date").alias("start_date")))
 
 
-def rows_from(table: UpsertTable, before: int, starts: DataFrame) -> DataFrame:
+def onward(starts: DataFrame) -> KeyFilter:
+    """Keeps each ticker's rows from its start on."""
+    return Scopes(starts.withColumn("end_date", _day(date.max))).days_of
+
+
+def last_rows(rows: DataFrame, count: int) -> DataFrame:
+    """Each ticker's last ``count`` rows, with their ``_age``, which is 1 for the very last."""
+    age = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("date")))
+    return rows.withColumn("_age", age).where(F.col("_age") <= count)
+
+
+def rows_from(table: History, before: int, starts: DataFrame) -> DataFrame:
     """Each ticker's rows from its start on, as they stood ``before`` a load."""
-    return table.read(before, Scopes(starts.withColumn("end_date", _day(date.max))).days_of)
+    return table.read(before, onward(starts))
 
 
-def rows_before(table: UpsertTable, before: int, starts: DataFrame, count: int) -> DataFrame:
+def rows_before(table: History, before: int, starts: DataFrame, count: int) -> DataFrame:
     """Each ticker's last ``count`` rows before its start, or all if it has fewer.
 
     They are looked for in a short stretch of the calendar first. Only the tickers that have too few
@@ -38,9 +60,7 @@ def rows_before(table: UpsertTable, before: int, starts: DataFrame, count: int)
 
     def latest(tickers: DataFrame, earliest: Column) -> DataFrame:
         stretch = {"start_date": earliest, "end_date": F.date_sub("start_date", 1)}
-        rows = table.read(before, Scopes(tickers.withColumns(stretch)).days_of)
-        age = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("date")))
-        return rows.withColumn("_age", age).where(F.col("_age") <= count)
+        return last_rows(table.read(before, Scopes(tickers.withColumns(stretch)).days_of), count)
 
     if_regular = F.date_sub("start_date", _DAYS_PER_ROW * count + _SPARE_DAYS)
     recent = checkpointed(latest(starts, if_regular))
