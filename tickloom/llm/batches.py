@@ -1,6 +1,7 @@
 """Arrow and NumPy plumbing for code that runs inside tasks, in pieces of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,21 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def releasing(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a function over a task's batches hand its freed memory back to the system at the end.
+
+    Spark keeps Python workers between tasks, and an idle one would otherwise go on holding it.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return run
+
+
 def map_texts(
     text: Column,
     work: Callable[[pa.Array], pa.Array],
@@ -28,7 +44,7 @@ def map_texts(
         for texts in batches:
             yield from map(work, text_chunks(texts, chunk_bytes))
 
-    return F.arrow_udf(apply, returns)(text)
+    return F.arrow_udf(releasing(apply), returns)(text)
 
 
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:

@@ -23,6 +23,7 @@ from tickloom.llm.batches import (
     look_up,
     map_texts,
     raw_bytes,
+    releasing,
     segment_sums,
     structs,
     text_chunks,
@@ -139,7 +140,7 @@ def train_language_models(docs: DataFrame, order: int = 3, max_grams: int = 2_00
                         yield pa.record_batch({"lang": langs, "gram": gram, "n": n})
 
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
-    longest = labelled.mapInArrow(count_grams, "lang string, gram long, n long")
+    longest = labelled.mapInArrow(releasing(count_grams), "lang string, gram long, n long")
     suffixes = [last_bytes(length) for length in range(1, order + 2)]
     counts = stored(
         longest.select("lang", F.explode(F.array(*suffixes)).alias("gram"), "n")

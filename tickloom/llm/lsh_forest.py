@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from tickloom.errors import InvalidConfig
-from tickloom.llm.batches import bounds_of, lists, ranges, raw_bytes, runs, whole_groups
+from tickloom.llm.batches import bounds_of, lists, ranges, raw_bytes, releasing, runs, whole_groups
 from tickloom.llm.tables import let, per_key, stored
 from tickloom.llm.words import distinct, mix
 from tickloom.runtime import broadcast_if_small, spread
@@ -119,7 +119,7 @@ def plan_visits(members: DataFrame, cliques: DataFrame | None, forest: Forest) -
         return (_screen(batch, forest) for batch in whole_groups(batches, "tile"))
 
     schema = StructType([tiles.schema[name] for name in _VISITOR])
-    found = tiles.mapInArrow(screen, schema.add("visits", ArrayType(LongType())))
+    found = tiles.mapInArrow(releasing(screen), schema.add("visits", ArrayType(LongType())))
     visits = F.array_distinct(F.flatten(F.collect_set("visits")))
     return found.groupBy(_VISITOR).agg(visits.alias("visits"))
 

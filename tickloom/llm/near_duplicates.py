@@ -20,6 +20,7 @@ from tickloom.llm.batches import (
     look_up,
     map_texts,
     ranges,
+    releasing,
     runs,
     structs,
     whole_groups,
@@ -212,7 +213,8 @@ def _verify(meetings: DataFrame, forest: Forest) -> DataFrame:
             yield pa.record_batch(columns).filter(links > 0)
 
     ordered = spread(meetings, "meeting").sortWithinPartitions("meeting", "id")
-    return ordered.mapInArrow(verify, f"id {_ID_TYPE}, links long, linked_to {_ID_TYPE}")
+    schema = f"id {_ID_TYPE}, links long, linked_to {_ID_TYPE}"
+    return ordered.mapInArrow(releasing(verify), schema)
 
 
 def _similar_pairs(meeting: pa.RecordBatch, forest: Forest) -> np.ndarray:
