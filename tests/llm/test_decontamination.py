@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCUMENTS, by_id, documents, edited, prose
+from tests.plans import explained, nodes
 from tests.rows import table, tuples, values
 from tickloom.llm import decontamination
 from tickloom.llm.decontamination import LeakSearch, drop_contaminated, find_leaks
@@ -32,14 +33,16 @@ def test_fingerprints_equal_a_vote_in_each_window():
             assert (found == np.packbits(majority).view(np.uint64)).all()
 
 
+@pytest.mark.parametrize("max_copies", [0, 1, 17, 1 << 16])
 @pytest.mark.parametrize("radius", [0, 3, 4, 11])
-def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
+def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius, max_copies):
     rng = np.random.default_rng(radius)
     prints = rng.integers(1 << 64, size=300, dtype=np.uint64)
     noise = np.packbits(rng.random((6000, 64)) < rng.random((6000, 1)) / 4).view(np.uint64)
     queries = rng.choice(prints, len(noise)) ^ noise
     expected = np.argwhere(np.bitwise_count(queries[:, None] ^ prints) <= radius)
-    assert (np.unique(HammingIndex(prints, radius).search(queries).T, axis=0) == expected).all()
+    found = HammingIndex(prints, radius, max_copies).search(queries)
+    assert (np.unique(found.T, axis=0) == expected).all()
 
 
 def test_copies_are_found_in_one_pass_or_in_several(spark):
@@ -59,6 +62,22 @@ def test_copies_are_found_in_one_pass_or_in_several(spark):
     assert sorted(in_passes) == sorted(found)
 
 
+def test_a_million_benchmark_words_take_one_reading_of_the_corpus(spark, tmp_path):
+    words = F.transform(F.sequence(F.lit(1), F.lit(100)), lambda at: F.concat_ws("x", "id", at))
+    items = spark.range(10_000).select("id", F.array_join(words, " ")).toDF("item_id", "text")
+    quoted = tuples(items.where("item_id % 250 = 0"))
+    rows = [(n, planted(text, n), "copy") for n, text in quoted]
+    rows += [(n, planted(edited(text, 2, n), n), "edit") for n, text in quoted]
+    rows += [(n, prose(200, n), "clean") for n, _ in quoted]
+    table(spark, DOCUMENTS, rows).coalesce(1).write.parquet(str(tmp_path / "documents"))
+    found = find_leaks(spark.read.parquet(str(tmp_path / "documents")), items)
+    plan = explained(found)
+    counts = [len(nodes(plan, name)) for name in ("Scan parquet", "ArrowEvalPython", "Exchange")]
+    assert counts == [1, 1, 0]
+    for row in found.collect():
+        assert [leak.item_id for leak in row.leaks] == [row.doc_id] * (row.lang != "clean")
+
+
 def test_every_partial_quote_that_is_similar_enough_is_found(spark):
     items = {size: [f"w{size}x{place}" for place in range(size)] for size in range(10, 70)}
     rows = []
@@ -134,3 +153,9 @@ def test_odd_rows_and_items_have_defined_results(spark):
     kept = drop_contaminated(docs, benchmark)
     assert tuples(kept, "doc_id", "leaks") == [(1, "mine"), (2, "mine"), (3, "mine")]
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
+
+
+def test_a_pass_without_items_finds_nothing(spark):
+    docs, benchmark = documents(spark, [ITEMS[30], None]), table(spark, BENCHMARK, [(1, ITEMS[30])])
+    found = find_leaks(docs, benchmark, LeakSearch(words_per_pass=15))
+    assert tuples(found, "doc_id", "contaminated") == [(0, True), (1, False)]

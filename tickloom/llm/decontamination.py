@@ -15,7 +15,7 @@ them, so that a prompt template which all items share is little evidence for any
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -39,10 +39,13 @@ _STRETCH = pa.struct(
     dict.fromkeys(["item", "item_id", "first_word"], pa.int64())
     | {"common": pa.float64(), "whole": pa.float64(), "others": pa.list_(pa.int64())}
 )
+_WINDOWS = "array<struct<size: int, radius: int, prints: array<long>>>"
+_WINDOW = pa.struct({"size": pa.int32(), "radius": pa.int32(), "prints": pa.list_(pa.int64())})
 # Up to this many counts of shared shingles travel to the tasks. More are joined instead.
 _MAX_SHARED_FEATURES = 1_000_000
 _WEIGHT_SLOTS = 1 << 20
-_WORDS_AT_ONCE = 8192
+# The copies of fingerprints that the indexes of one pass may hold, at 48 bytes each.
+_MAX_FILED_COPIES = 3_000_000
 
 
 @dataclass(frozen=True)
@@ -52,13 +55,14 @@ class LeakSearch:
     A verbatim copy is found at any ``radius``, as is an unbroken part of one that reaches
     ``min_similarity``. A wider radius finds more edited copies, and compares about ten times as
     many fingerprints with every four bits. A pass over the documents searches for items of about
-    ``words_per_pass`` words in all, and a larger benchmark takes more passes.
+    ``words_per_pass`` words in all, which bounds what is broadcast to some 20 bytes for each of
+    those words. A larger benchmark takes more passes.
     """
 
     min_similarity: float = 0.5
     shingle_words: int = 3
     radius: int = 11
-    words_per_pass: int = 50_000
+    words_per_pass: int = 2_000_000
 
 
 def find_leaks(
@@ -111,14 +115,56 @@ class _Rarity:
 
 
 @dataclass(frozen=True)
-class _Matcher:
-    """Some of the items. Their indexes are built where they are used."""
+class _Sketcher:
+    """Fingerprints words and weighs shingles, alike for items and for documents."""
 
-    items: pa.Table
     word_rarity: _Rarity
     shingle_rarity: _Rarity
     search: LeakSearch
 
+    def item_windows(self, items: pa.Array) -> pa.Array:
+        """For the words of each item, the fingerprints of all its windows, by size and radius."""
+        words = (own.values.to_numpy().view(np.uint64) for own in items)
+        return pa.array([list(self._windows(own)) for own in words], pa.list_(_WINDOW))
+
+    def _windows(self, words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        radii = {_window_size(self._shortest_quote(words)): 0}
+        radii[_window_size(len(words))] = self.search.radius
+        places = {size: np.arange(len(words) - size + 1) for size in radii}
+        for size, prints in self._fingerprints(words, places).items():
+            yield size, radii[size], prints.view(np.int64)
+
+    def _shortest_quote(self, words: np.ndarray) -> int:
+        """No fewer of an item's words in a row hold ``min_similarity`` of its weight."""
+        own = shingles(words, self.search.shingle_words)
+        # The margin keeps rounding from ruling out a quote that is exactly at the threshold.
+        needed = self.search.min_similarity * self._weight(set(own.tolist())) * (1 - 1e-9)
+        totals = np.append(0, self.shingle_rarity.weights(own).cumsum())
+        stops = np.searchsorted(totals, totals[:-1] + needed)
+        lengths = (stops - np.arange(len(own)))[stops < len(totals)]
+        return max(int(lengths.min(initial=len(own))), 1) + self.search.shingle_words - 1
+
+    def _weight(self, features: set[int]) -> float:
+        return math.fsum(self.shingle_rarity.weights(np.fromiter(features, np.uint64)))
+
+    def _fingerprints(self, words: np.ndarray, windows: dict) -> dict[int, np.ndarray]:
+        slots = words.view(np.int64) & (_WEIGHT_SLOTS - 1)
+        return window_fingerprints(words, self._word_weights.take(slots), windows)
+
+    @cached_property
+    def _word_weights(self) -> np.ndarray:
+        """Whole-number weights by the low bits of a word's hash."""
+        shared, table = self.word_rarity.features, np.full(_WEIGHT_SLOTS, MAX_WEIGHT, np.uint8)
+        table[shared & (_WEIGHT_SLOTS - 1)] = np.ceil(MAX_WEIGHT * self.word_rarity.weights(shared))
+        return table
+
+
+@dataclass(frozen=True)
+class _Matcher(_Sketcher):
+    """Searches for some of the items. Each worker indexes their ``windows`` once."""
+
+    items: pa.Table
+
     def leaks(self, texts: pa.Array) -> pa.Array:
         """The leaks of each text. This needs the rarities of all shingles."""
         best = [{} for _ in range(len(texts))]
@@ -136,8 +182,8 @@ class _Matcher:
         """
         possible = [[] for _ in range(len(texts))]
         for row, item, first_word, stretch in self._stretches(texts):
-            wanted, found = self._item_shingles[item], set(stretch.tolist())
-            common, whole = self._weight(wanted & found), self._item_weights[item]
+            wanted, found = self._item_shingles(item), set(stretch.tolist())
+            common, whole = self._weight(wanted & found), self._weight(wanted)
             if common / whole >= self.search.min_similarity:
                 others = np.fromiter(found - wanted, np.uint64).view(np.int64)
                 item_id = self.items["item_id"][item].as_py()
@@ -151,7 +197,7 @@ class _Matcher:
         all_shingles = shingles(words, width)
         for row, item, start in sorted(set(self._alignments(words, bounds))):
             first = max(start, bounds[row])
-            stop = min(start + len(self._item_words[item]), bounds[row + 1])
+            stop = min(start + len(self._item_words(item)), bounds[row + 1])
             yield row, item, first - bounds[row], all_shingles[first : max(stop - width + 1, first)]
 
     def _alignments(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -169,65 +215,33 @@ class _Matcher:
                 aligned = starts - places[entry]
                 yield from zip(rows.tolist(), items[entry].tolist(), aligned.tolist())
 
-    def _shortest_quote(self, words: np.ndarray) -> int:
-        """No fewer of an item's words in a row hold ``min_similarity`` of its weight."""
-        own = shingles(words, self.search.shingle_words)
-        # The margin keeps rounding from ruling out a quote that is exactly at the threshold.
-        needed = self.search.min_similarity * self._weight(set(own.tolist())) * (1 - 1e-9)
-        totals = np.append(0, self.shingle_rarity.weights(own).cumsum())
-        stops = np.searchsorted(totals, totals[:-1] + needed)
-        lengths = (stops - np.arange(len(own)))[stops < len(totals)]
-        return max(int(lengths.min(initial=len(own))), 1) + self.search.shingle_words - 1
-
     def _similarity(self, item: int, stretch: np.ndarray) -> float:
-        wanted, found = self._item_shingles[item], set(stretch.tolist())
+        wanted, found = self._item_shingles(item), set(stretch.tolist())
         if wanted.isdisjoint(found):
             return 0.0
         return self._weight(wanted & found) / self._weight(wanted | found)
 
-    def _weight(self, features: set[int]) -> float:
-        return math.fsum(self.shingle_rarity.weights(np.fromiter(features, np.uint64)))
-
-    def _fingerprints(self, words: np.ndarray, windows: dict) -> dict[int, np.ndarray]:
-        slots = words.view(np.int64) & (_WEIGHT_SLOTS - 1)
-        return window_fingerprints(words, self._word_weights.take(slots), windows)
-
-    @cached_property
-    def _word_weights(self) -> np.ndarray:
-        """Whole-number weights by the low bits of a word's hash."""
-        shared, table = self.word_rarity.features, np.full(_WEIGHT_SLOTS, MAX_WEIGHT, np.uint8)
-        table[shared & (_WEIGHT_SLOTS - 1)] = np.ceil(MAX_WEIGHT * self.word_rarity.weights(shared))
-        return table
-
-    @cached_property
-    def _item_words(self) -> list[np.ndarray]:
-        return [words.values.to_numpy().view(np.uint64) for words in self.items["words"]]
+    def _item_words(self, item: int) -> np.ndarray:
+        return self.items["words"][item].values.to_numpy().view(np.uint64)
 
-    @cached_property
-    def _item_shingles(self) -> list[set[int]]:
-        width = self.search.shingle_words
-        return [set(shingles(words, width).tolist()) for words in self._item_words]
-
-    @cached_property
-    def _item_weights(self) -> list[float]:
-        return list(map(self._weight, self._item_shingles))
+    def _item_shingles(self, item: int) -> set[int]:
+        return set(shingles(self._item_words(item), self.search.shingle_words).tolist())
 
     @cached_property
     def _indexes(self) -> dict[int, list[tuple[HammingIndex | ExactIndex, np.ndarray, np.ndarray]]]:
         """By window size: each index, with each fingerprint's item and place in that item."""
-        windows = defaultdict(list)
-        for item, words in enumerate(self._item_words):
-            radii = {_window_size(self._shortest_quote(words)): 0}
-            radii[_window_size(len(words))] = self.search.radius
-            for size, radius in radii.items():
-                places = np.arange(len(words) - size + 1)
-                prints = self._fingerprints(words, {size: places})[size]
-                windows[size, radius].append((prints, np.full(len(places), item), places))
+        windows = self.items["windows"].combine_chunks()
+        sizes, radii, prints = windows.flatten().flatten()
+        sizes, radii, counts = sizes.to_numpy(), radii.to_numpy(), prints.value_lengths().to_numpy()
+        owners = windows.value_parent_indices().to_numpy().astype(np.int32)
+        copies = _MAX_FILED_COPIES // max(int(counts[radii > 0].sum()), 1)
         indexes = defaultdict(list)
-        for (size, radius), parts in windows.items():
-            prints, items, places = map(np.concatenate, zip(*parts))
-            index = HammingIndex(prints, radius) if radius else ExactIndex(prints)
-            indexes[size].append((index, items, places))
+        for size, radius in sorted(set(zip(sizes.tolist(), radii.tolist()))):
+            due = (sizes == size) & (radii == radius)
+            filed = prints.filter(due).flatten().to_numpy().view(np.uint64)
+            index = HammingIndex(filed, radius, copies) if radius else ExactIndex(filed)
+            places = ranges(np.zeros_like(counts[due]), counts[due]).astype(np.int32)
+            indexes[size].append((index, owners[due].repeat(counts[due]), places))
         return indexes
 
 
@@ -243,10 +257,16 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch, name:
         due = items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(passes)) == turn)
         own = due.select(F.explode("shingles").alias("feature"))
         rarity = shipped or _rarity(shared.join(own, "feature", "left_semi"), n_items)
-        return _Matcher(due.drop("shingles").toArrow(), word_rarity, rarity, search)
+        sketcher = _Sketcher(word_rarity, rarity, search)
+
+        def windows(words: pa.Array) -> pa.Array:
+            return sketcher.item_windows(words)
+
+        sketched = due.withColumn("windows", F.arrow_udf(windows, _WINDOWS)("words"))
+        return _Matcher(word_rarity, rarity, search, sketched.drop("shingles").toArrow())
 
     def leaks(turn: int) -> Column:
-        return map_texts(whole_text(), matcher(turn).leaks, _LEAKS)
+        return _matched(docs, matcher(turn), _Matcher.leaks, _LEAKS)
 
     def hits(turn: int) -> DataFrame:
         if not shipped:
@@ -263,9 +283,17 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch, name:
     return with_text_results(docs, by_text, name).withColumn(name, F.coalesce(name, nothing))
 
 
+def _matched(
+    docs: DataFrame, matcher: _Matcher, work: Callable[[_Matcher, pa.Array], pa.Array], returns: str
+) -> Column:
+    """Apply the matcher to each text. As a broadcast, it keeps its indexes from task to task."""
+    shipped = docs.sparkSession.sparkContext.broadcast(matcher)
+    return map_texts(whole_text(), lambda texts: work(shipped.value, texts), returns)
+
+
 def _joined_leaks(docs: DataFrame, matcher: _Matcher, shared: DataFrame) -> DataFrame:
     """Each text's ``key`` with each ``leak`` of the matcher, weighing candidates by a join."""
-    candidates = F.posexplode(map_texts(whole_text(), matcher.candidates, _STRETCHES))
+    candidates = F.posexplode(_matched(docs, matcher, _Matcher.candidates, _STRETCHES))
     n_items = F.lit(matcher.shingle_rarity.n_items)
     weight = F.log1p(n_items / F.coalesce("n", F.lit(1))) / F.log1p(n_items)
     weights = F.collect_list(F.when(F.col("feature").isNotNull(), weight))

@@ -44,11 +44,16 @@ class HammingIndex:
 
     Fingerprints are cut into four blocks. Two within the radius differ by at most a quarter of it
     in some block, so each block has a table that files it under all values that close to its own.
+    If those are more than ``max_copies``, it is filed under the closest only, and a query makes up
+    the rest of the distance by probing values close to its own. The pairs found are the same.
     """
 
-    def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
-        values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
-        flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
+    def __init__(
+        self, fingerprints: np.ndarray, radius: int, max_copies: int = _BLOCK_VALUES
+    ) -> None:
+        reach = radius // _BLOCKS
+        filed_reach = sum(len(_flips(bits)) <= max_copies for bits in range(1, reach + 1))
+        flips, self._probes = _flips(filed_reach), _flips(reach - filed_reach)
         self._radius, self._tables = radius, []
         for block in _blocks(fingerprints):
             slots = (block[:, None] ^ flips).ravel()
@@ -62,12 +67,16 @@ class HammingIndex:
         for block, (bounds, entries, filed) in zip(_blocks(queries), self._tables):
             # In the order of their slots, the queries read the table from front to back.
             order = np.argsort(block, kind="stable")
-            starts = bounds[:-1].take(block[order])
-            sizes = bounds[1:].take(block[order]) - starts
-            for run in runs(sizes, _COMPARISONS_AT_ONCE):
-                query, places = np.repeat(order[run], sizes[run]), ranges(starts[run], sizes[run])
-                near = np.bitwise_count(queries.take(query) ^ filed.take(places)) <= self._radius
-                found.append(np.stack([query[near], entries[places[near]]]))
+            slots, asked = block.take(order).astype(np.intp), queries.take(order)
+            for probe in self._probes:
+                starts = bounds[:-1].take(slots ^ probe)
+                sizes = bounds[1:].take(slots ^ probe) - starts
+                for run in runs(sizes, _COMPARISONS_AT_ONCE):
+                    places = ranges(starts[run], sizes[run])
+                    apart = np.bitwise_count(asked[run].repeat(sizes[run]) ^ filed.take(places))
+                    if len(near := np.flatnonzero(apart <= self._radius)):
+                        query = order[run][sizes[run].cumsum().searchsorted(near, "right")]
+                        found.append(np.stack([query, entries[places[near]]]))
         return np.concatenate(found, axis=1)
 
 
@@ -86,5 +95,11 @@ class ExactIndex:
         return np.stack([np.repeat(hits, sizes), self._entries[ranges(starts[hits], sizes)]])
 
 
+def _flips(bits: int) -> np.ndarray:
+    """The masks that change at most so many bits of a block."""
+    values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
+    return values[np.bitwise_count(values) <= bits]
+
+
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T.copy()
