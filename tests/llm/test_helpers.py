@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.plans import explained
 from tests.rows import table, tuples
-from tickloom.llm.batches import runs, whole_groups
+from tickloom.llm.batches import BATCH_BYTES, BATCH_BYTES_SETTING, bound_batches, runs, whole_groups
 from tickloom.llm.graphs import _large_star, _small_star, connected_components
 from tickloom.llm.tables import bounded_sample, count_floors
 from tickloom.llm.words import hashed_words
@@ -40,6 +40,22 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     assert len(set(zip(spelled, hashes))) == len(set(spelled)) == len(set(hashes))
 
 
+def test_batches_of_long_texts_are_bounded_unless_the_session_names_a_size(spark):
+    def batch_rows(texts: pa.Array) -> pa.Array:
+        return pa.array(np.full(len(texts), len(texts)))
+
+    def largest_batch(session) -> int:
+        bound_batches(session)
+        text = F.rpad(F.col("id").cast("string"), BATCH_BYTES // 10, "x")
+        sizes = session.range(30, numPartitions=1).select(F.arrow_udf(batch_rows, "long")(text))
+        return max(tuples(sizes))[0]
+
+    chosen = spark.newSession()
+    chosen.conf.set(BATCH_BYTES_SETTING, str(8 * BATCH_BYTES))
+    assert largest_batch(spark.newSession()) <= 11
+    assert largest_batch(chosen) == 30
+
+
 def test_a_sample_is_bounded_and_ignores_the_order_of_rows(spark):
     sample = tuples(bounded_sample(spark.range(5000), 500))
     assert len(sample) == 500

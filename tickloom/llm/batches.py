@@ -6,10 +6,12 @@ from functools import wraps
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 4 * CHUNK_BYTES
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(column: str = "text") -> Column:
@@ -17,6 +19,15 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few chunks at a time, unless it names a batch size itself.
+
+    An executor holds each batch three times: as waiting rows, as Arrow vectors and in Python.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def releasing(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
     """Make a function over a task's batches hand its freed memory back to the system at the end.
 
@@ -44,6 +55,7 @@ def map_texts(
         for texts in batches:
             yield from map(work, text_chunks(texts, chunk_bytes))
 
+    bound_batches(SparkSession.active())
     return F.arrow_udf(releasing(apply), returns)(text)
 
 
