@@ -19,13 +19,13 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
-def bound_batches(spark: SparkSession) -> None:
+def bound_batches(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> None:
     """Have the session send Python a few chunks at a time, unless it names a batch size itself.
 
     An executor holds each batch three times: as waiting rows, as Arrow vectors and in Python.
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+        spark.conf.set(BATCH_BYTES_SETTING, str(batch_bytes))
 
 
 def releasing(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:

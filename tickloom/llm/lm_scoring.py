@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.attention import END, Architecture, AttentionModel
 from tickloom.llm.batches import (
+    bound_batches,
     bounds_of,
     lists,
     map_texts,
@@ -102,6 +103,7 @@ def train_language_model(
                 counted = pc.value_counts(_tokens(texts).values)
                 yield pa.record_batch(counted.flatten(), names=["word", "n"])
 
+    bound_batches(docs.sparkSession, 4 * _CHUNK_BYTES)
     partial = docs.select(whole_text().alias("text")).mapInArrow(count_words, "word string, n long")
     subwords = map_texts(F.col("word"), lambda words: _subwords(words, tokenizer), "array<int>")
     counts = partial.groupBy("word").agg(F.sum("n").alias("n"))
