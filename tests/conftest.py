@@ -5,12 +5,12 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward_tables import write_awkward_tables
 from tickloom import build_session
 from tickloom.operators.series import MAX_ROWS_SETTING
-from tickloom.sources.workspace import Workspace
+from tickloom.sources.workspace import Dataset, Workspace
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -70,3 +70,16 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def workspace(spark: SparkSession, tmp_path: Path) -> Workspace:
     return Workspace(spark, str(tmp_path / "workspace"))
+
+
+@pytest.fixture
+def stored_plans(monkeypatch: pytest.MonkeyPatch) -> dict[str, DataFrame]:
+    """The rows that workspaces are given to store during a test, by their dataset's folder."""
+    plans, write = {}, Workspace.write
+
+    def recording(workspace: Workspace, dataset: Dataset, rows: DataFrame) -> DataFrame:
+        plans[dataset.folder] = rows
+        return write(workspace, dataset, rows)
+
+    monkeypatch.setattr(Workspace, "write", recording)
+    return plans

@@ -25,3 +25,15 @@ def rows_scanned(rows: DataFrame) -> int:
     scans = (leaves.apply(place) for place in range(leaves.size()))
     files = [scan for scan in scans if scan.nodeName().startswith("Scan parquet")]
     return sum(scan.metrics().apply("numOutputRows").value() for scan in files)
+
+
+def rows_shuffled(rows: DataFrame, column: str) -> int:
+    """Run a plan of the session ``large``, and count the rows that it shuffles with ``column``."""
+    rows.collect()
+    total, waiting = 0, [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        waiting += [node.children().apply(place) for place in range(node.children().size())]
+        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+    return total
