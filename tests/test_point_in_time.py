@@ -6,10 +6,11 @@ from datetime import UTC, datetime, time, timedelta
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.rows import MONDAY, table
+from tests.rows import MONDAY, table, weekdays
 from tickloom import schemas
 from tickloom.analytics.point_in_time import known_targets
 from tickloom.config import StrategyConfig
+from tickloom.operators.features import returns_panel
 from tickloom.plans.strategy import Strategy
 from tickloom.runtime import checkpointed
 
@@ -38,3 +39,33 @@ def test_late_and_replaced_rows_count_from_the_week_in_which_they_were_loaded(sp
         expected = snapshot.targets().where(on_friday).select(known.columns).dropna().toArrow()
         assert expected.num_rows == 1
         assert_same_rows(known.where(on_friday), expected)
+
+
+def test_fridays_share_a_snapshot_until_a_late_row_revises_their_past(spark, monkeypatch):
+    def loaded(day, is_late):
+        return datetime.combine(day + timedelta(7 * is_late), time(), UTC)
+
+    def counting_panel(bars, config):
+        seen.append((bars.select("ticker").distinct().count(), bars.count()))
+        return returns_panel(bars, config)
+
+    # Made-up feeds of twenty weeks, in which one bar and one article come a week late.
+    rng, days, seen = random.Random(2), weekdays(100), []
+    bars = [
+        (seq, "T", day, 1, 1, 1, rng.uniform(9, 11), 1, loaded(day, seq == 33))
+        for seq, day in enumerate(days)
+    ]
+    news = [(1, "T", "a", f"{days[64]}T12:00:00Z", "positive", None, None, loaded(days[64], True))]
+    feeds = table(spark, schemas.RAW_BARS, bars), table(spark, schemas.RAW_NEWS, news)
+    config = StrategyConfig(**LOOKBACKS, z_window=8, min_adv_dollars=0.0)
+    monkeypatch.setattr("tickloom.analytics.point_in_time.returns_panel", counting_panel)
+    known = checkpointed(known_targets(Strategy(*feeds, list, config)))
+    ((snapshots, rows),) = seen
+    assert snapshots == 3 and rows <= len(days) + 2 * config.bars_per_decision
+    assert known.count() == 20
+    for friday in (days[34], days[39], days[64], days[69]):
+        cutoff = loaded(friday + timedelta(3), False)
+        snapshot = Strategy(*(feed.where(feed.loaded_at < cutoff) for feed in feeds), list, config)
+        on_friday = F.col("date") == friday
+        expected = snapshot.targets().where(on_friday).select(known.columns)
+        assert_same_rows(known.where(on_friday), expected)

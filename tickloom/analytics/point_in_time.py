@@ -1,7 +1,8 @@
 """Each Friday's decision, replayed from only the rows that were loaded by that weekend.
 
-A decision depends on a fixed number of recent bars. So instead of a whole snapshot per Friday,
-each bar is repeated only for the weeks in which it can be among those, about seventeen by default.
+No decision depends on a later day, so a ticker's Fridays share one snapshot until a late row revises
+its past. And a decision depends on a fixed number of recent bars, so each bar is repeated only for
+the revisions during the weeks in which it can be among those, about seventeen by default.
 """
 
 from collections.abc import Sequence
@@ -16,12 +17,14 @@ from tickloom.operators.features import returns_panel
 from tickloom.operators.ledger import capped_position, value_accounts
 from tickloom.operators.portfolio import portfolio_targets
 from tickloom.operators.scopes import scope_filter
-from tickloom.operators.sentiment import score_news
+from tickloom.operators.sentiment import is_cheap, score_news
 from tickloom.operators.signals import alpha_signals
 from tickloom.plans.strategy import Strategy
 from tickloom.runtime import spread
 from tickloom.schemas import BAR_VALUES, DAY_KEY
 
+_BARS_PER_WEEK = 5
+
 
 def point_in_time_backtest(strategy: Strategy) -> DataFrame:
     """Per ticker and Friday: an account that trades on what was known, beside that of hindsight.
@@ -49,30 +52,50 @@ def known_targets(strategy: Strategy) -> DataFrame:
 
     A Friday whose own bar was missing or invalid by then has no row.
     """
-    config, scopes, week = strategy.config, strategy.scopes, F.col("week")
-    raw_bars = strategy.raw_bars if scopes is None else scope_filter(strategy.raw_bars, scopes)
-    arrived = F.filter("moves", lambda move: move["week"] <= week)
-    total, count = (F.aggregate(arrived[n], F.lit(0.0), lambda a, b: a + b) for n in ("sum", "n"))
-    snapshots = (
-        _bar_versions(raw_bars, config.bars_per_decision)
-        .join(_sentiment_moves(strategy).hint("merge"), DAY_KEY, "left")
-        .withColumn("week", F.explode(F.sequence("first_week", "last_week")))
-        .select(
-            # To the operators, each snapshot of a ticker is a ticker of its own.
-            F.concat_ws(" ", week, "ticker").alias("ticker"),
-            F.when(_is_friday() & (week == _week(F.col("date"))), F.col("ticker")).alias("decides"),
-            "date",
-            *BAR_VALUES,
-            F.try_divide(total, count).alias("sent_mean"),
-        )
-    )
-    alphas = alpha_signals(returns_panel(spread(snapshots, "ticker"), config), config)
+    config = strategy.config
+    alphas = alpha_signals(returns_panel(_snapshots(strategy), config), config)
     decisions = portfolio_targets(alphas, config).dropna(subset="decides")
     return decisions.select(
         F.col("decides").alias("ticker"), "date", "alpha_combined", "target_weight_raw"
     )
 
 
+def _snapshots(strategy: Strategy) -> DataFrame:
+    """The bars and sentiment that were known between one revision of a ticker's past and the next.
+
+    To the operators, each snapshot is a ticker of its own. ``decides`` holds the real ticker on the
+    Fridays that the snapshot stands for.
+    """
+    scopes, needed, week = strategy.scopes, strategy.config.bars_per_decision, F.col("week")
+    raw_bars = strategy.raw_bars if scopes is None else scope_filter(strategy.raw_bars, scopes)
+    first, last = F.col("first_week"), F.col("last_week")
+
+    def while_used(weeks: Column | str) -> Column:
+        return F.filter(weeks, lambda other: (other > first) & (other <= last))
+
+    late_bar = F.array_compact(F.array(F.when(first > _due_week(), first), "replaced"))
+    own = F.concat(late_bar, F.coalesce(while_used(F.col("moves.week")), F.array()))
+    of_ticker = F.collect_list(F.when(F.size(own) > 0, own)).over(Window.partitionBy("ticker"))
+    bars = (
+        _bar_versions(raw_bars, needed)
+        .join(_sentiment_moves(strategy).hint("merge"), DAY_KEY, "left")
+        .transform(spread, "ticker")
+        .withColumn("revisions", F.sort_array(F.array_distinct(F.flatten(of_ticker))))
+        .withColumn("earlier", F.size(F.filter("revisions", lambda other: other <= first)))
+    )
+    weeks = F.posexplode(F.concat(F.array(first), while_used("revisions"))).alias("later", "week")
+    arrived = F.filter("moves", lambda move: move["week"] <= week)
+    total, count = (F.aggregate(arrived[n], F.lit(0.0), lambda a, b: a + b) for n in ("sum", "n"))
+    snapshots = bars.select("*", weeks).select(
+        F.concat_ws(" ", F.col("earlier") + F.col("later"), "ticker").alias("ticker"),
+        F.when(_is_friday() & (week == _due_week()), F.col("ticker")).alias("decides"),
+        "date",
+        *BAR_VALUES,
+        F.try_divide(total, count).alias("sent_mean"),
+    )
+    return spread(snapshots, "ticker", grows_to=raw_bars.count() * needed // _BARS_PER_WEEK)
+
+
 def _is_friday() -> Column:
     return is_rebalance_day(F.col("date"), "W-FRI")
 
@@ -82,6 +105,11 @@ def _week(day: Column) -> Column:
     return F.floor((F.unix_date(day) + 3) / 7)
 
 
+def _due_week() -> Column:
+    """The first week whose decision could use a bar. One dated on a weekend belongs to the next."""
+    return _week(F.date_add("date", 2))
+
+
 def _weekly_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's first copy among those ``loaded`` in one week, so the calendar bounds them."""
     loaded = rows.withColumn("loaded", _week(utc_date(F.col("loaded_at"))))
@@ -97,8 +125,7 @@ def _versions(copies: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _bar_versions(raw_bars: DataFrame, needed: int) -> DataFrame:
     """The valid versions of each bar, with the first and last week whose decision may use them."""
-    # A bar dated on a weekend belongs to the next Friday.
-    first_week = F.greatest("loaded", _week(F.date_add("date", 2)))
+    first_week = F.greatest("loaded", _due_week())
     ticker = Window.partitionBy("ticker")
     # A bar is outdated once enough later ones have arrived for good. Looking further ahead for
     # those could only outdate it sooner, and keeping it too long changes no decision.
@@ -115,7 +142,11 @@ def _sentiment_moves(strategy: Strategy) -> DataFrame:
     """Per ticker and day, the ``moves`` by which each week changed its scores' sum and number."""
     news = normalise_news(strategy.raw_news)
     keys = article_key(news) or ["ingest_seq"]
-    scored = score_news(_weekly_copies(news, keys), strategy.classifier)
+    if is_cheap(strategy.classifier):
+        used = dict.fromkeys([*keys, *DAY_KEY, "ingest_seq", "loaded_at", "sentiment_score"])
+        scored = _weekly_copies(score_news(news, strategy.classifier).select(*used), keys)
+    else:
+        scored = score_news(_weekly_copies(news, keys), strategy.classifier)
     events = F.stack(F.lit(2), "loaded", F.lit(1), "replaced", F.lit(-1)).alias("week", "sign")
     return (
         _versions(scored, keys)

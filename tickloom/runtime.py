@@ -1,5 +1,6 @@
 """Sessions, shared scratch space and the guards that keep work on the executors."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -14,6 +15,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 MAX_BROADCAST_ROWS = 500_000
 
+ROWS_PER_TASK = 1_000_000
+"""About as many rows of numbers as one task can sort a few times over in memory."""
+
+_MAX_WAVES = 100
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -88,12 +94,15 @@ def partition_count(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, grows_to: int = 0) -> DataFrame:
     """Hash-partition ``rows`` ahead of work that costs much per byte.
 
     Adaptive execution merges partitions by their size alone; an explicit count keeps them apart.
+    If the work repeats rows, ``grows_to`` says how many there will be, and the count rises to suit.
     """
-    return rows.repartition(partition_count(rows.sparkSession), *keys)
+    count = partition_count(rows.sparkSession)
+    waves = min(math.ceil(grows_to / (count * ROWS_PER_TASK)), _MAX_WAVES)
+    return rows.repartition(count * max(waves, 1), *keys)
 
 
 def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
