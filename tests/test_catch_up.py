@@ -7,6 +7,7 @@ from calendar import timegm
 import pytest
 
 from tests.compare import assert_same_rows
+from tests.plans import rows_shuffled
 from tests.rows import FRIDAY, MONDAY, table, tuples, weekdays
 from tickloom import schemas
 from tickloom.config import StrategyConfig
@@ -86,3 +87,18 @@ def test_a_load_writes_only_the_days_that_it_reaches_and_equals_a_whole_run(spar
     assert_same_rows(run.features.read().drop("load_no"), whole.features())
     assert_same_rows(run.read_ledger(), whole.ledger())
     assert_same_rows(run.metrics.read().drop("load_no"), whole.metrics().drop("n_days"))
+
+
+def test_the_restated_ledger_shuffles_only_the_rows_that_a_load_changed(large, tmp_path):
+    run, days = StoredRun(large, str(tmp_path), None), weekdays(301)
+
+    def booked(own_days, nav):
+        rows = [{"ticker": "T", "date": day, "nav": nav} for day in own_days]
+        return lambda: table(large, run.ledger.schema, rows)
+
+    run.ledger.commit(1, booked(days[:300], 1))
+    run.ledger.commit(2, booked(days[299:], 2))
+    ledger = run.restated_ledger(2)
+    expected = [*((day, 1, 1) for day in days[:299]), (days[299], 2, 1), (days[300], 2, None)]
+    assert tuples(ledger, "date", "nav", "previous_nav") == expected
+    assert rows_shuffled(ledger, "ticker") < 10

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickloom import schemas
 from tickloom.config import DEFAULTS, StrategyConfig
 from tickloom.functions import market
+from tickloom.runtime import spread
 from tickloom.schemas import DAY_KEY
 
 _SENTIMENT = ["sent_mean", "sent_sum", "sent_count"]
@@ -40,18 +41,22 @@ def feature_store(panel: DataFrame, daily_sentiment: DataFrame) -> DataFrame:
     return panel.join(daily, DAY_KEY, "left").fillna(0, _SENTIMENT)
 
 
-def merge_sentiment(panel: DataFrame, daily_sentiment: DataFrame) -> DataFrame:
+def merge_sentiment(
+    panel: DataFrame, daily_sentiment: DataFrame, spread_out: bool = False
+) -> DataFrame:
     """``feature_store`` for tables that are bucketed by ticker, which it does not shuffle.
 
     Spark would partition them anew for a join on ticker and date. Sorted into one sequence instead,
-    a day's sentiment is the row just before its bar.
+    a day's sentiment is the row just before its bar. For other tables pass ``spread_out``: they are
+    shuffled once, by ticker, which also serves the windows that follow.
     """
     news = daily_sentiment.select(*DAY_KEY, F.struct("date", *_SENTIMENT).alias("_news"))
     # A union keeps the buckets only if its key is a column of its own, and not one of each table.
     own, news = (rows.withColumnRenamed("ticker", "_ticker") for rows in (panel, news))
     is_bar = F.col("_news").isNull()
     before = F.lag("_news").over(Window.partitionBy("_ticker").orderBy("date", is_bar))
-    days = own.unionByName(news, allowMissingColumns=True).withColumn("_before", before)
+    both = own.unionByName(news, allowMissingColumns=True)
+    days = (spread(both, "_ticker") if spread_out else both).withColumn("_before", before)
     same_day = F.when(F.col("_before.date") == F.col("date"), F.col("_before"))
     values = [same_day[name].alias(name) for name in _SENTIMENT]
     bars = days.where(is_bar).withColumnRenamed("_ticker", "ticker")

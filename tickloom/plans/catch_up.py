@@ -10,7 +10,7 @@ from tickloom import schemas
 from tickloom.config import DEFAULTS, StrategyConfig
 from tickloom.functions.windows import history, so_far
 from tickloom.operators.cleaning import clean_market
-from tickloom.operators.features import feature_store, returns_panel
+from tickloom.operators.features import feature_store, merge_sentiment, returns_panel
 from tickloom.operators.ledger import position_ledger
 from tickloom.operators.metrics import METRICS
 from tickloom.operators.portfolio import portfolio_targets
@@ -24,7 +24,7 @@ from tickloom.plans.lookback import first_days, rows_before, rows_from
 from tickloom.runtime import checkpointed, spread
 from tickloom.schemas import DAY_KEY
 from tickloom.sources import responses
-from tickloom.sources.loads import LOAD_NO, AppendTable, UpsertTable, near
+from tickloom.sources.loads import LOAD_NO, NO_LOAD, AppendTable, UpsertTable, near
 
 _LEDGER = StructType([*(field for field in schemas.LEDGER if field != schemas.INGEST_SEQ), TOTALS])
 _METRICS = StructType([schemas.TICKER, *(StructField(name, DoubleType()) for name in METRICS)])
@@ -86,7 +86,7 @@ class StoredRun:
         log_problems(self.failed_downloads.changes(load_no), "Price downloads without bars")
         log_problems(self.unreadable_pages.changes(load_no), "Unreadable news pages")
 
-        known = self.sentiment.articles.read(before=load_no)
+        known = self.sentiment.articles.versions(before=load_no)
         after_known = F.col("ingest_seq") + (known.agg(F.max("ingest_seq")).first()[0] or 0)
         articles = responses.flatten_news(pages).withColumn("ingest_seq", after_known)
         self._apply(load_no, responses.flatten_bars(prices), articles)
@@ -95,15 +95,34 @@ class StoredRun:
         """Every ticker's daily account as it stands."""
         return self.ledger.read().drop(LOAD_NO, TOTALS.name)
 
+    def restated_ledger(self, load_no: int) -> DataFrame:
+        """The ledger after a load, with each row's ``previous_nav``; null if the row is new."""
+        return self.ledger.with_previous(load_no, "nav").drop(LOAD_NO, TOTALS.name)
+
     def _apply(self, load_no: int, raw_bars: DataFrame, raw_news: DataFrame) -> None:
-        self.bars.upsert(load_no, clean_market(raw_bars))
+        is_first = self.metrics.latest_load(before=load_no) == NO_LOAD
+        self.bars.upsert(load_no, clean_market(raw_bars, sifted=is_first))
         self.sentiment.merge(load_no, raw_news)
+        if is_first:
+            self._size_all_days(load_no)
+        else:
+            self._size_changed_days(load_no)
+        self.ledger.commit(load_no, lambda: self._rebooked(load_no))
+        self.metrics.commit(load_no, lambda: metrics_from_totals(self.ledger.changes(load_no)))
+
+    def _size_all_days(self, load_no: int) -> None:
+        """Store the features and targets of a first load, which has no changes to trace."""
+        bars = self.bars.table.changes(load_no).select(*schemas.BARS.names)
+        days = merge_sentiment(bars, self.sentiment.daily.read(before=load_no + 1), spread_out=True)
+        self.features.commit(load_no, lambda: returns_panel(days, self.config))
+        stop_if(self.kill_switch, "targets")
+        self.targets.commit(load_no, lambda: self._sized(self.features.changes(load_no)))
+
+    def _size_changed_days(self, load_no: int) -> None:
         recent = cache(lambda: checkpointed(self._features(self._recent_days(load_no))))
         self.features.commit(load_no, lambda: recent().where("features_change"))
         stop_if(self.kill_switch, "targets")
         self.targets.commit(load_no, lambda: self._sized(recent()).where("target_changes"))
-        self.ledger.commit(load_no, lambda: self._rebooked(load_no))
-        self.metrics.commit(load_no, lambda: metrics_from_totals(self.ledger.changes(load_no)))
 
     def _recent_days(self, load_no: int) -> DataFrame:
         """Bars and sentiment from a lookback before each ticker's first change, changes marked."""

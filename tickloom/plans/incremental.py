@@ -194,7 +194,8 @@ class SentimentTables:
         news = cleaning.normalise_news(raw_news)
         seen = self.articles.read(before=load_no, only=near(news.select(*self._KEY)))
         seen = seen.select(*self._KEY, "ingest_seq", "date", "sentiment_score")
-        copies = cleaning.dedup_news(news)
+        # Later loads are shuffled by key in any case, to meet the stored articles.
+        copies = cleaning.dedup_news(news, sifted=self.articles.latest_load(load_no) == NO_LOAD)
         return score_news(_first_arrivals(copies, seen, self._KEY), self.classifier).withColumns(
             {
                 "replaced_date": F.col("stored.date"),

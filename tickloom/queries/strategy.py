@@ -4,7 +4,6 @@ from contextlib import suppress
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom.analytics import point_in_time
 from tickloom.errors import JobStopped
@@ -103,9 +102,8 @@ def strategy_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     run = StoredRun(spark, scratch_folder(spark), lexicon(inputs))
     run.begin(1, inputs.raw_bars(), inputs.raw_news())
-    earlier = run.read_ledger().select(*DAY_KEY, F.col("nav").alias("previous_nav"))
     run.catch_up(2, inputs.bar_responses(), inputs.news_pages())
-    return run.read_ledger().join(earlier, DAY_KEY, "left")
+    return run.restated_ledger(2)
 
 
 def shared_capital_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

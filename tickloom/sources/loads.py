@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.errors import InvalidConfig
+from tickloom.operators.sieve import key_hash, sift
 from tickloom.sources.files import is_complete, list_names
 from tickloom.sources.formats import empty_table, parquet_scan, parquet_sink
 
@@ -118,6 +119,24 @@ class UpsertTable(AppendTable):
 
     keys: Sequence[str]
 
+    def versions(self, before: float = math.inf) -> DataFrame:
+        """``read`` without any join: replaced rows are included, until they are compacted away."""
+        return AppendTable(self.spark, self.path, self.schema).read(before)
+
+    def with_previous(self, load_no: int, column: str) -> DataFrame:
+        """The table after a load, with each row's ``previous_<column>``; null if its key is new.
+
+        This is for tables with one row per key. Rows that the load left alone are their own
+        previous ones, and nearly all of them are never shuffled.
+        """
+        keys, changes = list(self.keys), self.changes(load_no)
+        previous = F.col(column).alias(f"previous_{column}")
+        far, nearby = sift(self.read(before=load_no), keys, changes.select(key_hash(keys)))
+        same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
+        kept = far.unionByName(nearby.alias("old").join(changes.alias("new"), same_key, "anti"))
+        restated = changes.join(nearby.select(*keys, previous), keys, "left")
+        return kept.select("*", previous).unionByName(restated)
+
     def _combined(self, base: DataFrame, later: DataFrame, n_loads: int) -> DataFrame:
         """Only the later loads are ranked. The base, which holds most rows, is merely filtered."""
         same_key = [F.col(f"base.{key}").eqNullSafe(F.col(f"later.{key}")) for key in self.keys]
