@@ -9,6 +9,7 @@ from tickloom import schemas
 from tickloom.operators import sieve
 from tickloom.operators.cleaning import clean_market, clean_news
 from tickloom.plans import ingest
+from tickloom.queries import ingestion, strategy
 from tickloom.sources.inputs import Inputs
 from tickloom.sources.workspace import CLEAN_NEWS, Workspace
 
@@ -34,3 +35,11 @@ def test_cleaning_a_scope_shuffles_only_the_text_of_repeats(large, tmp_path, sto
     stored = ingest.store_clean_news(Workspace(large, str(tmp_path)), articles(large), scopes)
     assert stored.count() == 500
     assert rows_shuffled(stored_plans[CLEAN_NEWS.folder], "title") <= 20
+
+
+@pytest.mark.parametrize("query", [strategy.feature_store, ingestion.score_news])
+def test_the_scoring_jobs_shuffle_little_text(large, sample_dir, stored_plans, query):
+    query(large, sample_dir)
+    with_text = [rows for rows in stored_plans.values() if "title" in rows.columns]
+    shuffled = sum(rows_shuffled(rows, "title") for rows in with_text)
+    assert 0 < shuffled < Inputs(large, sample_dir).raw_news().count() / 5

@@ -25,14 +25,14 @@ def default_strategy(spark: SparkSession, data_dir: str) -> Strategy:
     return Strategy(inputs.raw_bars(), inputs.raw_news(), lexicon(inputs))
 
 
-def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_bars(spark: SparkSession, data_dir: str, sifted: bool = False) -> DataFrame:
     """The folder's bars after cleaning."""
-    return clean_market(Inputs(spark, data_dir).raw_bars())
+    return clean_market(Inputs(spark, data_dir).raw_bars(), sifted)
 
 
-def market_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_panel(spark: SparkSession, data_dir: str, sifted: bool = False) -> DataFrame:
     """The returns panel of the folder's bars."""
-    return returns_panel(spread(clean_bars(spark, data_dir), "ticker"))
+    return returns_panel(spread(clean_bars(spark, data_dir, sifted), "ticker"))
 
 
 def feed_targets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def clean_news(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean article's text, with the lexicon's label and score for it."""
     inputs = Inputs(spark, data_dir)
-    news = cleaning.clean_news(inputs.raw_news())
+    news = cleaning.clean_news(inputs.raw_news(), sifted=True)
     scored = stages.store_scored_news(Workspace.scratch(spark), news, lexicon(inputs))
     text = sentiment.article_text(scored).alias("text")
     return scored.select("ingest_seq", "ticker", "id", "date", text, *schemas.SENTIMENT.names)
@@ -56,7 +56,7 @@ def score_news(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neutral_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean articles as the scoring job stores them when it has no classifier."""
-    news = cleaning.clean_news(Inputs(spark, data_dir).raw_news())
+    news = cleaning.clean_news(Inputs(spark, data_dir).raw_news(), sifted=True)
     return stages.store_scored_news(Workspace.scratch(spark), news, classifier=None)
 
 

@@ -38,8 +38,8 @@ def returns_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The returns panel with each day's news sentiment."""
     inputs = Inputs(spark, data_dir)
-    workspace = workspace_with(datasets.PANEL, market_panel(spark, data_dir))
-    workspace.write(datasets.CLEAN_NEWS, clean_news(inputs.raw_news()))
+    workspace = workspace_with(datasets.PANEL, market_panel(spark, data_dir, sifted=True))
+    workspace.write(datasets.CLEAN_NEWS, clean_news(inputs.raw_news(), sifted=True))
     return stages.build_feature_store(workspace, lexicon(inputs))
 
 
