@@ -3,6 +3,7 @@
 import math
 
 from tests.compare import assert_same_rows
+from tests.plans import rows_shuffled
 from tests.rows import table, tuples, weekdays
 from tickloom import schemas
 from tickloom.config import StrategyConfig
@@ -58,3 +59,14 @@ def test_a_load_recomputes_one_lookback_and_equals_a_whole_build(spark, tmp_path
     assert by_ticker(store.table.changes(2))["NEXT"] == 2
     whole = Strategy(*feeds(history + fresh, 179, 180, 198), title_as_label, CONFIG)
     assert_same_rows(store.read(), whole.features())
+
+
+def test_marking_new_days_does_not_shuffle_the_untouched_history(large, tmp_path):
+    store, no_news = FeatureTables(large, str(tmp_path), None), table(large, schemas.RAW_NEWS, [])
+    for load_no, days in enumerate([range(200), [200]], start=1):
+        bars = table(large, schemas.RAW_BARS, [bar(day, "T", day) for day in days])
+        store.refresh(load_no, bars, no_news)
+    marked = store.marking_new(2)
+    assert tuples(marked.where("is_new"), "date") == [(DAYS[200],)]
+    assert_same_rows(marked.drop("is_new"), store.read())
+    assert rows_shuffled(marked, "ticker") < 10

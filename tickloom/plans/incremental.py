@@ -19,14 +19,14 @@ from tickloom.config import DEFAULTS, StrategyConfig
 from tickloom.errors import MissingInput
 from tickloom.functions.accounting import drawdown
 from tickloom.operators import cleaning
-from tickloom.operators.features import feature_store, returns_panel
+from tickloom.operators.features import merge_sentiment, returns_panel
 from tickloom.operators.ledger import booking_order, position_ledger
 from tickloom.operators.scopes import scope_filter
 from tickloom.operators.sentiment import Classifier, score_news
 from tickloom.operators.series import running_max
 from tickloom.plans.controls import log_problems
 from tickloom.plans.lookback import first_days, last_rows, onward, rows_before, rows_from
-from tickloom.runtime import checkpointed, spread
+from tickloom.runtime import checkpointed
 from tickloom.schemas import BAR_VALUES, DAY_KEY
 from tickloom.sources.loads import LOAD_NO, NO_LOAD, AppendTable, KeyFilter, UpsertTable, near
 
@@ -71,7 +71,7 @@ class CleanBarTable:
 
     def _first_copies(self, load_no: int, raw_bars: DataFrame) -> DataFrame:
         seen = self.table.read(before=load_no, only=near(raw_bars.select(*DAY_KEY)))
-        copies = cleaning.dedup_bars(raw_bars)
+        copies = cleaning.dedup_bars(raw_bars, sifted=self.latest_load(load_no) == NO_LOAD)
         return _first_arrivals(copies, seen.select(*DAY_KEY, "ingest_seq"), DAY_KEY)
 
 
@@ -235,8 +235,13 @@ class FeatureTables:
         """The feature store. A day that has lost its row is stored without values, and left out."""
         return self.table.read(before, only).where(F.col("close").isNotNull()).drop(LOAD_NO)
 
+    def marking_new(self, load_no: int) -> DataFrame:
+        """The feature store after a load, with ``is_new`` on the days that had no row before it."""
+        rows = self.table.with_previous(load_no, "close").where(F.col("close").isNotNull())
+        return rows.select(*schemas.FEATURES.names, F.isnull("previous_close").alias("is_new"))
+
     def _features(self, bars: DataFrame, daily: DataFrame) -> DataFrame:
-        return returns_panel(spread(feature_store(bars, daily), "ticker"), self.config)
+        return returns_panel(merge_sentiment(bars, daily, spread_out=True), self.config)
 
     def _changed_rows(self, load_no: int) -> DataFrame:
         config, daily, after = self.config, self.sentiment.daily, load_no + 1

@@ -75,8 +75,7 @@ def feature_store_refresh(
     features = incremental.FeatureTables(spark, scratch_folder(spark), lexicon(inputs))
     for load_no, in_load in _two_loads("loaded_at", cut).items():
         features.refresh(load_no, raw_bars.where(in_load), raw_news.where(in_load))
-    earlier = features.read(before=SECOND_LOAD).select(*DAY_KEY, F.lit(False).alias("is_new"))
-    return features.read().join(earlier, DAY_KEY, "left").fillna(True, "is_new")
+    return features.marking_new(SECOND_LOAD)
 
 
 def ledger_carry_forward(
