@@ -9,10 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows, run_sql
+from tests.plans import explained, nodes
 from tests.rows import FRIDAY, MONDAY, table, tuples, values
 from tickloom import schemas
 from tickloom.errors import JobStopped
 from tickloom.queries import plain_sql
+from tickloom.runtime import checkpointed
 from tickloom.sources.inputs import Inputs
 from tickloom.streaming.accounts import LedgerStream, LiveTargetStream
 from tickloom.streaming.alerts import RegimeAlertStream
@@ -127,3 +129,21 @@ def test_the_kill_switch_stops_live_targets_and_a_restart_loses_nothing(spark, t
 def test_slices_cover_a_table_in_order(spark):
     slices = [values(part, "id", "id") for part in arrival_slices(spark.range(100), "id", 4)]
     assert sum(slices, []) == list(range(100)) and min(map(len, slices)) > 20
+
+
+def test_repeats_take_one_shuffle_and_state_on_disk_in_any_session(spark, tmp_path, monkeypatch):
+    def recording(rows):
+        plans.append(explained(rows))
+        return checkpointed(rows)
+
+    session, provider = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    session.conf.unset(provider)
+    monkeypatch.setattr("tickloom.streaming.core.checkpointed", recording)
+    job, plans = CleanBarStream(session, str(tmp_path)), []
+    copies = [(seq, "T", MONDAY, 1, 1, 1, seq, 1) for seq in (2, 1)]
+    query = job.start(land(session, tmp_path, RAW_BARS, copies))
+    query.awaitTermination()
+    assert tuples(job.read(), "close") == [(1,)]
+    assert [len(nodes(plan, "Exchange")) for plan in plans] == [1]
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    assert session.conf.get(provider, None) is None

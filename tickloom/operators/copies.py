@@ -20,10 +20,15 @@ def arrival_columns(rows: DataFrame) -> list[str]:
     return next((names for names in _ARRIVAL_COLUMNS if present.issuperset(names)), [])
 
 
-def first_values(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
-    """Aggregates that give every column but ``keys`` as it is in a group's earliest row."""
+def first_values(rows: DataFrame, keys: Sequence[str], among: Column | None = None) -> list[Column]:
+    """Aggregates that give every column but ``keys`` as it is in a group's earliest row.
+
+    With ``among``, only the rows for which it holds take part.
+    """
     order = _earliest_first(rows, keys)
     arrival = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+    if among is not None:
+        arrival = F.when(among, arrival)
     return [F.min_by(name, arrival).alias(name) for name in rows.columns if name not in keys]
 
 

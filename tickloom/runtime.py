@@ -20,6 +20,14 @@ ROWS_PER_TASK = 1_000_000
 
 _MAX_WAVES = 100
 
+# A stream's state grows with the number of tickers, which takes a store that lives on disk.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -29,12 +37,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A stream's state grows with the number of tickers, which takes a store that lives on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    **_STATE_ON_DISK,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # One plan can outgrow the default of 100, and evicted code is compiled and warmed up anew.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every expression costs several JVM calls each.
@@ -88,6 +92,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """New streams started in the block keep their state in RocksDB, unless the session objects.
+
+    Spark's default holds every key on the heap. What the session has set itself is left alone.
+    """
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_ON_DISK[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def partition_count(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -9,7 +9,7 @@ from tickloom import schemas
 from tickloom.analytics.trading import latest_rows
 from tickloom.config import DEFAULTS, StrategyConfig
 from tickloom.operators.cleaning import valid_bars
-from tickloom.operators.features import feature_store, returns_panel
+from tickloom.operators.features import merge_sentiment, returns_panel
 from tickloom.operators.portfolio import portfolio_targets
 from tickloom.operators.sentiment import Classifier
 from tickloom.operators.series import Series, running_max
@@ -17,7 +17,8 @@ from tickloom.operators.signals import alpha_signals
 from tickloom.operators.validation import has_finite_values
 from tickloom.plans.controls import KillSwitch, environment_switch, log_problems, stop_if
 from tickloom.plans.incremental import AccountBook, DailySentimentTable
-from tickloom.runtime import cached
+from tickloom.plans.lookback import first_days, onward
+from tickloom.runtime import cached, checkpointed
 from tickloom.schemas import DAY_KEY
 from tickloom.sources.loads import LOAD_NO, AppendTable, UpsertTable, near
 from tickloom.streaming.core import RAW_BARS, RAW_NEWS, TARGET_FEED, start_first_copies, start_loads
@@ -57,7 +58,7 @@ class LiveTargetStream:
         stop_if(self.kill_switch, "live targets")
         bars = raw_bars.withColumns({"feed": F.lit(RAW_BARS.name), "bar_date": F.col("date")})
         news = self.scoring.before(raw_news).withColumn("feed", F.lit(RAW_NEWS.name))
-        arrivals = bars.unionByName(news, allowMissingColumns=True)
+        arrivals = bars.unionByName(news, allowMissingColumns=True).drop("loaded_at")
         either_key = ["feed", "bar_date", *ARTICLE_KEY]
         return start_first_copies(arrivals, either_key, self.folder, self._apply, every)
 
@@ -75,6 +76,7 @@ class LiveTargetStream:
         self.targets.commit(load_no, lambda: self._latest_targets(load_no))
 
     def _recent(self, load_no: int, touched: DataFrame, new_bars: DataFrame) -> DataFrame:
+        touched = checkpointed(touched)
         stored = self.recent_bars.read(before=load_no, only=near(touched)).drop(LOAD_NO)
         old_bars = stored.join(touched, "ticker", "left_semi")
         bars = old_bars.unionByName(new_bars.select(*schemas.BARS.names))
@@ -83,8 +85,8 @@ class LiveTargetStream:
 
     def _latest_targets(self, load_no: int) -> DataFrame:
         bars = self.recent_bars.changes(load_no)
-        daily = self.daily.read(only=near(bars.select(*DAY_KEY)))
-        features = returns_panel(feature_store(bars, daily), self.config)
+        daily = self.daily.read(only=onward(first_days(bars)))
+        features = returns_panel(merge_sentiment(bars, daily, spread_out=True), self.config)
         return latest_rows(portfolio_targets(alpha_signals(features, self.config), self.config))
 
 

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickloom import schemas
-from tickloom.operators.copies import first_copies
-from tickloom.runtime import cached, checkpointed
+from tickloom.operators.copies import first_values
+from tickloom.runtime import cached, checkpointed, state_on_disk
 from tickloom.sources.loads import AppendTable
 
 _COPIES = "_copies"
@@ -74,7 +74,7 @@ def start_loads(
         with cached(batch):
             apply(batch_id, batch)
 
-    return stream_writer(stream, folder, every).outputMode("update").foreachBatch(on_batch).start()
+    return _start_batches(stream, folder, on_batch, every)
 
 
 def start_first_copies(
@@ -91,14 +91,20 @@ def start_first_copies(
     the earliest copy, and adds up a key's copies before the shuffle, however many they are.
     """
 
-    def on_batch(load_no: int, batch: DataFrame) -> None:
-        earlier = F.sum(F.coalesce(_COPIES, F.lit(-1))).alias("earlier")
-        known = batch.groupBy(*keys).agg(earlier).where(F.col("earlier") > 0).alias("known")
-        copies = first_copies(batch.where(F.col(_COPIES).isNull()).drop(_COPIES), keys).alias("own")
-        same_key = [F.col(f"own.{key}").eqNullSafe(F.col(f"known.{key}")) for key in keys]
+    def on_batch(batch: DataFrame, load_no: int) -> None:
+        earlier = F.sum(F.coalesce(_COPIES, F.lit(-1))).alias("_earlier")
+        values = first_values(stream, keys, among=F.col(_COPIES).isNull())
+        new = batch.groupBy(*keys).agg(earlier, *values).where(F.col("_earlier") == 0)
         # Computed even for a load that is already stored, since only that commits the state.
-        apply(load_no, checkpointed(copies.join(known, same_key, "left_anti")))
+        apply(load_no, checkpointed(new.select(*stream.columns)))
 
     counts = stream.groupBy(*keys).agg(F.count("*").alias(_COPIES))
     both = stream.unionByName(counts, allowMissingColumns=True)
-    return start_loads(both, folder, on_batch, every)
+    with state_on_disk(stream.sparkSession):
+        return _start_batches(both, folder, on_batch, every)
+
+
+def _start_batches(
+    stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], None], every: str | None
+) -> StreamingQuery:
+    return stream_writer(stream, folder, every).outputMode("update").foreachBatch(on_batch).start()
