@@ -17,7 +17,7 @@ from tickloom.operators.portfolio import size_positions
 from tickloom.operators.rolling import trailing_statistic, zscore
 from tickloom.operators.series import Series, latest
 from tickloom.operators.signals import VOLATILITY, clipped_scores, with_blend, with_regime
-from tickloom.operators.splits import SPLIT_KEY, rows_by_split
+from tickloom.operators.splits import SPLIT_KEY, dated_by_stretch, rows_by_split
 from tickloom.operators.validation import BOOKED_VALUES
 from tickloom.runtime import broadcast_if_small, checkpointed
 from tickloom.schemas import DAY_KEY, LEDGER_VALUES, SWEPT_PARAMETERS
@@ -27,6 +27,9 @@ logger = logging.getLogger(__name__)
 SHARPE_TIE = 1e-9
 """Sharpe ratios this close to the best count as equally good."""
 
+SWEPT_FEATURES = ["date", "close", "ret_1d", "adv_dollars_20d", "sent_mean"]
+"""What a sweep reads of each ticker's features."""
+
 _LOOKBACKS = ["vol_lookback", "mom_lookback", "rev_lookback", "z_window"]
 _ACCOUNT = ("ticker", "config_id")
 _NAMED_IN_LOG = 20
@@ -76,16 +79,36 @@ def parameter_sweep(
 
 
 def walk_forward_config_choice(ledgers: DataFrame, splits: DataFrame) -> DataFrame:
-    """Per split, the configuration with the best Sharpe ratio in training, and its test result."""
+    """Per split, the configuration with the best Sharpe ratio in training, and its test result.
+
+    Each ledger row is added up once, into the moments of its stretch; periods then merge those.
+    """
     returns, in_test = F.col("strategy_ret_1d"), F.col("in_test")
-    scores = (
-        rows_by_split(ledgers, splits)
-        .groupBy(*SPLIT_KEY, "config_id")
+    days, mean = F.col("days"), F.col("mean")
+    stretches = (
+        dated_by_stretch(ledgers, splits)
+        .groupBy(*_ACCOUNT, "date")
         .agg(
-            performance.sharpe(F.when(~in_test, returns)).alias("train_sharpe"),
-            performance.sharpe(F.when(in_test, returns)).alias("test_sharpe"),
+            F.count(returns).alias("days"),
+            F.avg(returns).alias("mean"),
+            F.var_pop(returns).alias("variance"),
         )
     )
+    period = Window.partitionBy(*SPLIT_KEY, "config_id", "in_test")
+    period_mean = F.try_divide(F.sum(days * mean).over(period), F.sum(days).over(period))
+    squares = days * (F.col("variance") + (mean - F.col("period_mean")) ** 2)
+
+    def sharpe(in_period: Column) -> Column:
+        total, count = (F.sum(F.when(in_period, value)) for value in (squares, days))
+        deviation = F.sqrt(F.try_divide(total, count - 1))
+        return performance.sharpe_of(F.max(F.when(in_period, F.col("period_mean"))), deviation)
+
+    scores = (
+        rows_by_split(stretches, splits)
+        .withColumn("period_mean", period_mean)
+        .groupBy(*SPLIT_KEY, "config_id")
+        .agg(sharpe(~in_test).alias("train_sharpe"), sharpe(in_test).alias("test_sharpe"))
+    )
     best = F.max("train_sharpe").over(Window.partitionBy(*SPLIT_KEY))
     chosen = ["config_id", "train_sharpe", "test_sharpe"]
     return (
@@ -107,7 +130,7 @@ def _signals_by_set(features: DataFrame, sets: DataFrame, base: StrategyConfig)
         return day.withField("rise", rise).withField("fall", fall)
 
     # The calendar bounds a history, and in an array any lookback is a plain index.
-    day = F.struct("date", "close", "ret_1d", "adv_dollars_20d", "sent_mean")
+    day = F.struct(*SWEPT_FEATURES)
     rows = (
         features.groupBy("ticker")
         .agg(F.sort_array(F.collect_list(day)).alias("days"))

@@ -46,17 +46,19 @@ class Strategy:
         """The clean articles with their scores."""
         return article_scores(self.raw_news, self.classifier, self.scopes)
 
-    def bars_with_sentiment(self) -> DataFrame:
+    def bars_with_sentiment(self, variants: int = 1) -> DataFrame:
         """The clean bars with each day's sentiment, partitioned by ticker.
 
         Both sides leave their aggregates partitioned by ticker and date, so joining them ahead of
         the panel's windows needs no shuffle, where joining afterwards would need two.
         """
-        return spread(feature_store(self.bars(), daily_sentiment(self.article_scores())), "ticker")
+        days = feature_store(self.bars(), daily_sentiment(self.article_scores()))
+        repeated = variants * self.raw_bars.count() if variants > 1 else 0
+        return spread(days, "ticker", grows_to=repeated)
 
-    def features(self) -> DataFrame:
-        """The feature store."""
-        panel = returns_panel(self.bars_with_sentiment(), self.config)
+    def features(self, variants: int = 1) -> DataFrame:
+        """The feature store, in partitions that leave room for so many ``variants`` of each row."""
+        panel = returns_panel(self.bars_with_sentiment(variants), self.config)
         return panel.select(*schemas.FEATURES.names)
 
     def signals(self) -> DataFrame:

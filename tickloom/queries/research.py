@@ -92,14 +92,17 @@ def news_timing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's metrics under every valid parameter set."""
     configs = sweeps.accepted_configs(Inputs(spark, data_dir).strategy_configs())
-    return sweeps.parameter_sweep(default_strategy(spark, data_dir).features(), configs)
+    features = default_strategy(spark, data_dir).features(variants=configs.count())
+    return sweeps.parameter_sweep(features, configs)
 
 
 def walk_forward_config_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker and split, the parameter set that did best so far, and how it did next."""
-    features = checkpointed(default_strategy(spark, data_dir).features())
+    store = default_strategy(spark, data_dir).features()
+    features = checkpointed(store.select("ticker", *sweeps.SWEPT_FEATURES))
     configs = sweeps.accepted_configs(Inputs(spark, data_dir).strategy_configs())
-    ledgers = sweeps.sweep_ledgers(spread(features, "ticker"), configs)
+    histories = spread(features, "ticker", grows_to=features.count() * configs.count())
+    ledgers = sweeps.sweep_ledgers(histories, configs)
     return sweeps.walk_forward_config_choice(ledgers, walk_forward_splits(features))
 
 
