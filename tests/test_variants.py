@@ -11,7 +11,8 @@ from tests.plans import explained
 from tests.rows import table, tuples, weekdays
 from tickloom.analytics import sweeps
 from tickloom.operators.splits import rows_by_split, walk_forward_splits
-from tickloom.queries import research
+from tickloom.queries import backtests, research
+from tickloom.sources.inputs import Inputs
 
 
 def most_partitions(rows) -> int:
@@ -45,3 +46,9 @@ def test_periods_merge_stretches_and_give_the_sharpe_ratio_of_their_rows(spark,
 def test_a_sweep_takes_more_tasks_rather_than_larger_ones(large, sample_dir, monkeypatch, query):
     monkeypatch.setattr("tickloom.runtime.ROWS_PER_TASK", 5_000)
     assert most_partitions(query(large, sample_dir)) >= 24
+
+
+def test_cost_scenarios_are_partitioned_for_all_twelve_ledgers(large, sample_dir, monkeypatch):
+    monkeypatch.setattr("tickloom.runtime.ROWS_PER_TASK", 5_000)
+    needed = 12 * Inputs(large, sample_dir).target_feed().count() / 5_000
+    assert most_partitions(backtests.cost_sensitivity(large, sample_dir)) >= needed > 8

@@ -31,6 +31,9 @@ from tickloom.operators.validation import BOOKED_VALUES
 from tickloom.runtime import checkpointed, spread
 from tickloom.schemas import DAY_KEY
 
+COST_PERCENTS = (0, 100, 200, 400)
+CAP_PERCENTS = (10, 25, 100)
+
 _ACCOUNT = ("ticker", "variant")
 
 
@@ -105,13 +108,14 @@ def news_timing_comparison(
 
 def cost_sensitivity(
     targets: DataFrame,
-    cost_percents: Sequence[int] = (0, 100, 200, 400),
-    cap_percents: Sequence[int] = (10, 25, 100),
+    cost_percents: Sequence[int] = COST_PERCENTS,
+    cap_percents: Sequence[int] = CAP_PERCENTS,
     config: StrategyConfig = DEFAULTS,
 ) -> DataFrame:
     """Rebook validated targets for each level of trading costs and each turnover cap.
 
-    Costs never change a weight, so the weights are worked out once per cap.
+    Costs never change a weight, so the weights are worked out once per cap. Rows are repeated in
+    the partitions that they come in, so tell ``bookable_rows`` how many variants there are.
     """
     rows = rebalance_calendar(targets, config.rebalance_freq)
     rows = rows.withColumn("cap_percent", F.explode(F.lit(list(cap_percents))))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.errors import InvalidTargets
 from tickloom.functions.numeric import is_finite
 from tickloom.operators.series import Series, latest, running_max
+from tickloom.runtime import spread
 from tickloom.schemas import TARGET_VALUES
 
 REQUIRED_COLUMNS = ["ticker", "date", *TARGET_VALUES]
@@ -58,13 +59,15 @@ def sanity_checks(targets: DataFrame, strict: bool = False) -> DataFrame:
     return report
 
 
-def bookable_rows(targets: DataFrame) -> DataFrame:
+def bookable_rows(targets: DataFrame, variants: int = 1) -> DataFrame:
     """The rows with finite numbers of the tickers that pass ``sanity_checks``.
 
     Such a ticker's arrival order is its booking order, so the ledger can reuse the partitioning
-    of the check, and its segments if there are any.
+    of the check, and its segments if there are any. The partitions leave room for booking so many
+    ``variants`` of each row.
     """
-    accepted = judge_targets(targets).where(~F.col("_rejected") & has_finite_values())
+    judged = judge_targets(_with_previous_date(targets, variants))
+    accepted = judged.where(~F.col("_rejected") & has_finite_values())
     return accepted.drop("_previous_date", "_rejected")
 
 
@@ -93,13 +96,16 @@ def _arrivals(targets: DataFrame) -> Series:
     return Series(("ticker",), ("ingest_seq" if "ingest_seq" in targets.columns else "date",))
 
 
-def _with_previous_date(targets: DataFrame) -> DataFrame:
+def _with_previous_date(targets: DataFrame, variants: int = 1) -> DataFrame:
     require_target_columns(targets)
     if "_previous_date" in targets.columns:
         return targets
     arrivals = _arrivals(targets)
     previous_date = latest(F.col("date")).before()
-    return arrivals.accumulate(arrivals.split(targets), _previous_date=previous_date)
+    rows = arrivals.split(targets)
+    if variants > 1:
+        rows = spread(rows, *arrivals.groups(rows), grows_to=variants * targets.count())
+    return arrivals.accumulate(rows, _previous_date=previous_date)
 
 
 def _first_true(conditions: dict[str, Column]) -> Column:

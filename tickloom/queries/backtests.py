@@ -52,7 +52,8 @@ def walk_forward_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's result at four levels of trading costs and three turnover caps."""
-    return scenarios.cost_sensitivity(feed_targets(spark, data_dir).drop("close"))
+    variants = len(scenarios.COST_PERCENTS) * len(scenarios.CAP_PERCENTS)
+    return scenarios.cost_sensitivity(feed_targets(spark, data_dir, variants).drop("close"))
 
 
 def buy_and_hold_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,9 +35,9 @@ def market_panel(spark: SparkSession, data_dir: str, sifted: bool = False) -> Da
     return returns_panel(spread(clean_bars(spark, data_dir, sifted), "ticker"))
 
 
-def feed_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the folder's target feed that can be booked."""
-    return bookable_rows(Inputs(spark, data_dir).target_feed())
+def feed_targets(spark: SparkSession, data_dir: str, variants: int = 1) -> DataFrame:
+    """The rows of the folder's target feed that can be booked, in so many ``variants`` each."""
+    return bookable_rows(Inputs(spark, data_dir).target_feed(), variants)
 
 
 def feed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
